@@ -1,4 +1,8 @@
-"""The swipe log's proto3 payload, converted a whole Arrow batch at a time by the ``protobuf`` package."""
+"""The swipe log's proto3 payload.
+
+Writing has one shortest form, which built-in functions produce. Reading must accept whatever a producer may send,
+so it is left to the ``protobuf`` package, one Arrow batch at a time.
+"""
 
 from collections.abc import Iterator
 
@@ -51,25 +55,34 @@ def _decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(rows, to_arrow_type(schemas.SWIPE))
 
 
-def _encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    message_class, _ = _swipe_message()
-    for swipes in batches:
-        rows = zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in swipes.flatten()))
-        messages = (
-            message_class(user_id=user, target_id=target, is_like=liked, event_timestamp=time)
-            for user, target, liked, time in rows
-        )
-        yield pa.array([message.SerializeToString() for message in messages], pa.binary())
-
-
 def parse_swipe(payload: Column) -> Column:
     """A struct of the four swipe fields; null for a null or malformed payload. No bytes mean all defaults."""
     # Declared non-deterministic so that the optimizer never copies the call into a filter and decodes twice.
     return F.arrow_udf(_decode, schemas.SWIPE).asNondeterministic()(payload)
 
 
+def _varint(number: Column, bits: int) -> Column:
+    """A non-zero number in groups of seven bits, lowest first. All but the last byte have their top bit set."""
+    every_byte = F.lit(bytes(range(256)))
+
+    def byte_at(shift: int) -> Column:
+        rest = F.shiftrightunsigned(number, shift)
+        value = F.when(rest.between(1, 127), rest).otherwise(rest.bitwiseAND(127) + 128).cast("int")
+        return F.when(rest == 0, b"").otherwise(F.substring(every_byte, value + 1, 1))
+
+    return F.concat(*map(byte_at, range(0, bits, 7)))
+
+
 def swipe_payload() -> Column:
-    """The row's four swipe fields as a message. A null is sent as the field's default, that is, left out."""
-    defaults = zip(schemas.SWIPE.names, ("", "", False, 0))
-    swipe = F.struct(*[F.coalesce(name, F.lit(default)).alias(name) for name, default in defaults])
-    return F.arrow_udf(_encode, schemas.BYTES)(swipe)
+    """The row's four swipe fields as the shortest message. A field that is null, empty, false or 0 is left out."""
+
+    def field(number: int, name: str, kind: str) -> Column:
+        if kind == "TYPE_STRING":
+            leading = F.octet_length(name)
+            encoded = F.concat(F.lit(bytes([number << 3 | 2])), _varint(leading, 31), F.col(name).cast("binary"))
+        else:
+            leading = F.col(name).cast("bigint")
+            encoded = F.concat(F.lit(bytes([number << 3])), _varint(leading, 1 if kind == "TYPE_BOOL" else 64))
+        return F.when(leading != 0, encoded).otherwise(b"")
+
+    return F.concat(*[field(*definition) for definition in SWIPE_FIELDS])

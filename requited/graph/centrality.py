@@ -15,12 +15,13 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     state = WorkingTable(graph.users.select("node", "out_degree", F.lit(1.0).alias("score")), "pagerank", **measures)
     users = state.count
     for _ in range(iterations if users else 0):
-        shares = state.rows.where("out_degree > 0").select("node", (F.col("score") / F.col("out_degree")).alias("share"))
+        shares = state.rows.select("node", F.try_divide("score", "out_degree").alias("share"))
         received = graph.edges.join(at_end(shares, "src"), "src").select(F.col("dst").alias("node"), "src_share")
         base = 1 - damping + damping * state.measured["unspent"] / users
         score = base + damping * F.coalesce(F.sum("src_share"), F.lit(0.0))
         everyone = state.rows.select("node", "out_degree").unionByName(received, allowMissingColumns=True)
-        state.update(everyone.groupBy("node").agg(F.max("out_degree").alias("out_degree"), score.alias("score")), **measures)
+        scores = everyone.groupBy("node").agg(F.max("out_degree").alias("out_degree"), score.alias("score"))
+        state.update(scores, **measures)
     return graph.users.join(state.rows, "node").select("user_id", (F.col("score") / max(users, 1)).alias("score"))
 
 
@@ -29,7 +30,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Starting from the degree, a node's estimate drops to the largest k for which k neighbours have an estimate of at
     least k, until nothing changes (Montresor et al., 2013). Neighbours are counted per estimate before the
-    shuffle, so those of a hub never meet in one task.
+    shuffle, so those of a hub never meet in one task. Once changes are rare, only their neighbours are recounted.
     """
     graph = NumberedGraph(edges)
     arcs = both_ways(graph.edges)
@@ -39,15 +40,17 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     state = WorkingTable(start, "cores", **changes)
     highest_first = Window.partitionBy("src").orderBy(F.desc("dst_core"))
     while state.measured["changes"]:
-        bars = (
-            arcs.join(at_end(state.rows, "dst"), "dst")
-            .groupBy("src", "dst_core")
-            .agg(F.count("*").alias("neighbours"))
-        )
-        supported = bars.withColumn("support", F.least("dst_core", F.sum("neighbours").over(highest_first)))
+        recounted = arcs
+        if state.measured["changes"] < state.count / 20:
+            fallen = state.rows.where("changed").select(F.col("node").alias("dst"))
+            affected = materialize(arcs.join(fallen, "dst").select("src").distinct(), "affected")
+            recounted = arcs.join(affected, "src")
+        bars = recounted.join(at_end(state.rows, "dst"), "dst").groupBy("src", "dst_core").count()
+        supported = bars.withColumn("support", F.least("dst_core", F.sum("count").over(highest_first)))
         estimates = supported.groupBy(F.col("src").alias("node")).agg(F.max("support").alias("estimate"))
-        changed = (F.col("estimate") < F.col("core")).alias("changed")
-        state.update(state.rows.join(estimates, "node").select("node", F.col("estimate").alias("core"), changed), **changes)
+        core = F.least("core", "estimate")
+        revised = state.rows.join(estimates, "node", "left").select("node", core, core < F.col("core"))
+        state.update(revised.toDF("node", "core", "changed"), **changes)
     return graph.users.join(state.rows, "node").select("user_id", partners, F.col("core").alias("core_number"))
 
 
@@ -58,9 +61,9 @@ def hops_from_hub(edges: DataFrame) -> DataFrame:
     """
     arcs = materialize(both_ways(edges), "arcs")
     degrees = arcs.groupBy(F.col("src").alias("user_id")).count()
-    hub = degrees.orderBy(F.desc("count"), "user_id").limit(1)
+    hub = degrees.orderBy(F.desc("count"), "user_id").limit(1).select("user_id")
     reached = GrowingTable(edges.sparkSession, "levels")
-    frontier, size = reached.add(hub.select("user_id", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via_user_id")))
+    frontier, size = reached.add(hub.withColumns({"hops": F.lit(0), "via_user_id": F.lit(None).cast("string")}))
     behind, hops = frontier, 0
     while size:
         hops += 1

@@ -53,4 +53,5 @@ def like_communities(edges: DataFrame) -> DataFrame:
     labelled = graph.edges.join(at_end(labels, "src"), "src").join(at_end(labels, "dst"), "dst")
     inside = labelled.select("src", "dst", (F.col("src_label") == F.col("dst_label")).cast("int").alias("inside"))
     shares = both_ways(inside).groupBy(F.col("src").alias("user_id")).agg(F.avg("inside").alias("inside_share"))
-    return graph.named_groups(labels, "community_id", "community_size").join(graph.with_ids(shares, "user_id"), "user_id")
+    members = graph.named_groups(labels, "community_id", "community_size")
+    return members.join(graph.with_ids(shares, "user_id"), "user_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requited.graph.edges import NumberedGraph, at_end, both_ways
-from requited.sources.scratch import GrowingTable, WorkingTable
+from requited.sources.scratch import GrowingTable, WorkingTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,8 +64,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop the edges of nodes that lack a way in or a way out."""
-    passable = WorkingTable(edges.select("src").intersect(edges.select("dst")), "passable").rows
-    return edges.join(passable.toDF("src"), "src", "semi").join(passable.toDF("dst"), "dst", "semi").select("src", "dst")
+    passable = materialize(edges.select("src").distinct().intersect(edges.select("dst").distinct()), "passable")
+    return edges.join(passable.toDF("dst"), "dst", "semi").join(passable, "src", "semi")
 
 
 def _smallest_in_reach(edges: DataFrame) -> DataFrame:
@@ -81,9 +81,10 @@ def _smallest_in_reach(edges: DataFrame) -> DataFrame:
         along_edges = arcs.join(news, "src").select(F.col("dst").alias("node"), "label")
         # What reaches my label reaches me. This shortcut crosses a long chain in few steps.
         shortcuts = labels.toDF("node", "via").join(labels.toDF("via", "label"), "via").drop("via")
-        offers = labels.withColumn("held", F.col("label")).unionByName(along_edges.union(shortcuts), True)
-        best = offers.groupBy("node").agg(F.min("label").alias("label"), (F.min("label") < F.min("held")).alias("changed"))
-        state.update(best, **changes)
+        held = labels.withColumn("held", F.col("label"))
+        offers = held.unionByName(along_edges.union(shortcuts), allowMissingColumns=True)
+        changed = (F.min("label") < F.min("held")).alias("changed")
+        state.update(offers.groupBy("node").agg(F.min("label").alias("label"), changed), **changes)
     is_forward, label = F.col("node") % 2 == 0, F.shiftright("label", 1)
     both = state.rows.groupBy(F.shiftright("node", 1).alias("original")).agg(
         F.min(F.when(is_forward, label)), F.min(F.when(~is_forward, label))

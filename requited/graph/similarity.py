@@ -17,7 +17,7 @@ class _Sets:
     def __init__(self, memberships: DataFrame, min_size: int):
         named = WorkingTable(memberships.toDF("owner_id", "member_id"), "memberships")
         sizes = named.rows.groupBy("owner_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-        self.owners = sorted_with_serial(sizes, ["owner_id"]).select(F.col("_serial").alias("owner"), "owner_id", "size")
+        self.owners = sorted_with_serial(sizes, ["owner_id"]).selectExpr("_serial AS owner", "owner_id", "size")
         named.update(named.rows.join(self.owners, "owner_id").drop("owner_id"))
         counts = named.rows.groupBy("member_id").agg(F.count("*").alias("holders"))
         members = sorted_with_serial(counts, ["holders", "member_id"]).withColumnRenamed("_serial", "member")
@@ -129,8 +129,8 @@ def _with_prolific_fans(pairs: DataFrame, prolific: DataFrame, min_shared: int,
     pairs = materialize(pairs.where(F.col("shared") + at_most >= min_shared), "voted-pairs")
 
     # Kinds with enough fans in common also meet outside the most prolific ``min_shared`` - 1 fans of each.
-    kind_fans = prolific.join(kinds.select(F.col("kind").alias("owner"), "fans"), "owner").select("member", "owner", "fans")
-    kind_fans = materialize(kind_fans, "kind-fans")
+    kind_fans = prolific.join(kinds.select(F.col("kind").alias("owner"), "fans"), "owner")
+    kind_fans = materialize(kind_fans.select("member", "owner", "fans"), "kind-fans")
     busiest = top_per_group(kind_fans, ["owner"], [F.desc("member")], min_shared - 1, "place")
     rarer = kind_fans.join(busiest, ["member", "owner"], "anti")
     meeting = rarer.toDF("member", "one", "one_size").join(rarer.toDF("member", "other", "other_size"), "member")

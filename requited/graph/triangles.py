@@ -31,11 +31,9 @@ def triangles(edges: DataFrame) -> DataFrame:
     """One row per cycle in which A likes B, B likes C and C likes A, with the smallest id as A."""
     graph = NumberedGraph(edges)
     members = ("pivot", "second", "third")
-    rotations = [
-        F.struct(*[F.col(members[(turn + seat) % 3]).alias(name) for seat, name in enumerate(("user_a", "user_b", "user_c"))])
-        for turn in range(3)
-    ]
-    return graph.with_ids(_cycles(graph.edges), *members).select(F.least(*rotations).alias("cycle")).select("cycle.*")
+    rotations = [F.array(*members[turn:], *members[:turn]) for turn in range(3)]
+    cycles = graph.with_ids(_cycles(graph.edges), *members).select(F.least(*rotations).alias("cycle"))
+    return cycles.select(*[F.col("cycle")[seat] for seat in range(3)]).toDF("user_a", "user_b", "user_c")
 
 
 def estimate_triangles(edges: DataFrame, relative_error: float = 0.02) -> DataFrame:

@@ -16,7 +16,6 @@ from requited.operators.like_history import LIKE_LIFETIME, pair_likes
 from requited.operators.matching import latest_ingest_time
 from requited.sources.scratch import materialize
 
-_DIRECTION = ["user_id", "target_id"]
 # How fast past activity stops telling whether a user is still around.
 _ACTIVITY_FADES_IN = 10 * DAY
 
@@ -28,27 +27,42 @@ def _split_in_time(swipes: DataFrame, earlier_share: float) -> tuple[DataFrame,
 
 
 def _with_history(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add what ``history`` knows of the swiper (``user_*``), the target (``target_*``) and the two together."""
+    """Add what ``history`` knows of the swiper (``user_*``), the target (``target_*``) and the two together.
+
+    Features are keyed by 64-bit hashes of the ids, which makes their shuffles several times smaller.
+    """
+    user, target = F.xxhash64("user_id"), F.xxhash64("target_id")
+    pair = {"lo": F.least(user, target), "hi": F.greatest(user, target)}
+    sent_by = {"lo": user <= target, "hi": user > target}
     age = F.unix_micros(latest_ingest_time(history)) - F.unix_micros("ingest_time")
-    aged = history.where(has_both_ids()).withColumn("weight", F.exp(-age / micros(_ACTIVITY_FADES_IN)))
-    made = aged.select(*_DIRECTION, F.col("is_like").alias("gave"), "weight")
-    got = aged.select("target_id", "user_id", "is_like").toDF(*_DIRECTION, "got")
-    relations = made.unionByName(got, allowMissingColumns=True).groupBy(*_DIRECTION).agg(
-        F.bool_or("gave").alias("gave"), F.bool_or("got").alias("got"), F.max("weight").alias("weight")
+    aged = history.where(has_both_ids()).withColumns({**pair, "weight": F.exp(-age / micros(_ACTIVITY_FADES_IN))})
+    relations = aged.groupBy(*pair).agg(
+        *[F.bool_or(F.when(sent, F.col("is_like"))).alias(f"{side}_liked") for side, sent in sent_by.items()],
+        *[F.max(F.when(sent, F.col("weight").cast("float"))).alias(f"{side}_weight") for side, sent in sent_by.items()],
     )
     relations = materialize(relations, "relations")
-    people = relations.groupBy(F.col("user_id").alias("id")).agg(
-        F.count("gave").alias("decisions"),
-        F.count_if("gave").alias("likes"),
-        F.count("got").alias("viewers"),
-        F.count_if("got").alias("fans"),
-        F.count_if(F.col("gave") & F.col("got")).alias("mutuals"),
-        F.sum("weight").alias("activity"),
+
+    def seen_by(side: str, other: str) -> Column:
+        fields = {"key": side, "gave": f"{side}_liked", "got": f"{other}_liked", "weight": f"{side}_weight"}
+        return F.struct(*[F.col(source).alias(name) for name, source in fields.items()])
+
+    people = (
+        relations.select(F.inline(F.array(seen_by("lo", "hi"), seen_by("hi", "lo"))))
+        .groupBy("key")
+        .agg(
+            F.count("gave").alias("decisions"),
+            F.count_if("gave").alias("likes"),
+            F.count("got").alias("viewers"),
+            F.count_if("got").alias("fans"),
+            F.count_if(F.col("gave") & F.col("got")).alias("mutuals"),
+            F.sum("weight").alias("activity"),
+        )
     )
     people = materialize(people, "people")
-    rows = rows.join(relations.drop("weight"), _DIRECTION, "left")
+    rows = rows.withColumns({**pair, "user_key": user, "target_key": target}).join(relations, [*pair], "left")
+    rows = rows.withColumn("own", F.when(sent_by["lo"], seen_by("lo", "hi")).otherwise(seen_by("hi", "lo")))
     for role in ("user", "target"):
-        rows = rows.join(people.toDF(*[f"{role}_{name}" for name in people.columns]), f"{role}_id", "left")
+        rows = rows.join(people.toDF(*[f"{role}_{name}" for name in people.columns]), f"{role}_key", "left")
     return rows
 
 
@@ -56,12 +70,12 @@ def _taste_features() -> list[Column]:
     return [
         smoothed_log_odds("user_likes", "user_decisions"),
         smoothed_log_odds("target_fans", "target_viewers"),
-        *[F.col(name).eqNullSafe(liked) for name in ("gave", "got") for liked in (True, False)],
+        *[F.col(name).eqNullSafe(liked) for name in ("own.gave", "own.got") for liked in (True, False)],
     ]
 
 
 def predict_likes(lake: DataFrame, swipes: DataFrame) -> DataFrame:
-    """The complete ``swipes`` with a ``like_probability``, from the swiper's habits, the target's appeal and their past."""
+    """Each complete swipe's ``like_probability``, from the swiper's habits, the target's appeal and their past."""
     is_decision = has_both_ids() & F.col("is_like").isNotNull()
     decisions = lake.where(is_decision)
     earlier, later = _split_in_time(decisions, 0.7)

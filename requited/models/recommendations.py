@@ -39,13 +39,14 @@ def recommend_targets(swipes: DataFrame, size: int = 10) -> DataFrame:
     votes = materialize(in_pool.union(overall.select(everyone, "dst", "votes")), "votes")
     readers = likers.rows.select("src", F.explode(F.array("pool", everyone)).alias("pool"))
     ruled_out = graph.edges.select("src", "dst").union(likers.rows.select("src", "src"))
-    offers = _first_open_places(votes, readers, ruled_out, size).groupBy("src", "dst").agg(F.max("votes").alias("votes"))
+    listed = _first_open_places(votes, readers, ruled_out, size)
+    offers = listed.groupBy("src", "dst").agg(F.max("votes").alias("votes"))
 
     pool_sizes = materialize(likers.rows.groupBy("pool").count(), "pool-sizes")
     best = top_per_group(offers, ["src"], [F.desc("votes"), "dst"], size, "rec_rank")
     scored = best.join(likers.rows, "src").join(pool_sizes, "pool")
     score = F.col("votes") / (F.col("count") + _PRIOR_USERS)
-    numbered = scored.select(F.col("src").alias("user_id"), "rec_rank", F.col("dst").alias("target_id"), score.alias("score"))
+    numbered = scored.select("src", "rec_rank", "dst", score).toDF("user_id", "rec_rank", "target_id", "score")
     return graph.with_ids(numbered, "user_id", "target_id")
 
 
@@ -66,6 +67,6 @@ def _first_open_places(votes: DataFrame, readers: DataFrame, ruled_out: DataFram
 
 def with_later_likes(recommendations: DataFrame, later_swipes: DataFrame) -> DataFrame:
     """Mark the recommendations that the user went on to like."""
-    liked = later_swipes.where("is_like").select("user_id", "target_id", F.col("is_like").alias("liked_later")).distinct()
-    marked = recommendations.join(liked, ["user_id", "target_id"], "left").fillna(False, ["liked_later"])
-    return marked.select(*recommendations.columns, "liked_later")
+    liked = later_swipes.where("is_like").select("user_id", "target_id", "is_like").distinct()
+    marked = recommendations.join(liked, ["user_id", "target_id"], "left")
+    return marked.select(*recommendations.columns, F.col("is_like").isNotNull().alias("liked_later"))

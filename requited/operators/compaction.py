@@ -74,12 +74,12 @@ def layout_report(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
     It equals the file count where all files span all ids, and is at most 1 where their ranges are disjoint.
     """
     rows = lake.read()
-    has_files = bool(lake.pieces())
-    path, size = (F.col(f"_metadata.file_{name}") if has_files else F.lit(0).cast("bigint") for name in ("path", "size"))
-    files = rows.select(*PARTITION, *CLUSTER_BY, path.alias("path"), size.alias("bytes"))
-    files = files.groupBy(*PARTITION, "path", "bytes").agg(
+    file = F.col("_metadata") if lake.pieces() else F.lit(None).cast("struct<file_path: string, file_size: bigint>")
+    located = rows.select(*PARTITION, *CLUSTER_BY, file["file_path"].alias("path"), file["file_size"].alias("bytes"))
+    files = located.groupBy(*PARTITION, "path", "bytes").agg(
         F.count("*").alias("rows"),
-        *[extreme(name).alias(f"{end}_{name}") for name in CLUSTER_BY for end, extreme in (("min", F.min), ("max", F.max))],
+        *[F.min(name).alias(f"min_{name}") for name in CLUSTER_BY],
+        *[F.max(name).alias(f"max_{name}") for name in CLUSTER_BY],
     )
     scales = dict(zip(CLUSTER_BY, rank_scales(rows, CLUSTER_BY, rows.count())))
 

@@ -29,8 +29,7 @@ class DailyMatcher:
         self.lifetime = lifetime
 
     def finished_days(self) -> list[date]:
-        names = [name for name in self.root.child_names() if name.startswith("run_date=")]
-        return [date.fromisoformat(name.partition("=")[2]) for name in names]
+        return [date.fromisoformat(day) for day in self.root.partition_values("run_date")]
 
     def run_day(self, day: date, requests: DataFrame, slice_likes: int | None = SLICE_LIKES) -> None:
         """Match the requests of one UTC day against the waits that the previous run left."""

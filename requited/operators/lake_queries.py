@@ -5,21 +5,29 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from requited import schemas
 from requited.functions.times import MICROSECOND, in_utc, instant, is_plausible_ms
 from requited.sources.lake import Lake
-from requited.sources.tables import TableNotFoundError
+
+
+class UnreadableTableError(OSError):
+    """There is no lake table at the location, as opposed to an empty one."""
 
 
 def read_lake(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a lake, or of a plain Parquet export of one. A location without a table is an error."""
+    """The rows of a lake, or of a plain Parquet export of one. A missing or unreadable table is an error."""
     lake = Lake(spark, location)
     if not lake.root.exists():
-        raise TableNotFoundError(f"no table at {location}")
-    return lake.read() if lake.exists() else spark.read.parquet(location).select(*schemas.LAKE.names)
+        raise UnreadableTableError(f"no table at {location}")
+    try:
+        return lake.read() if lake.exists() else spark.read.parquet(location).select(*schemas.LAKE.names)
+    except (AnalysisException, Py4JJavaError) as error:
+        raise UnreadableTableError(f"{location} cannot be read as a lake table") from error
 
 
 def ingested_between(start: datetime, end: datetime) -> Column:

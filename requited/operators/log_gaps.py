@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from requited.functions.times import floor_div
 
 
-def offset_gaps(records: DataFrame, block_offsets: int = 1_000_000) -> DataFrame:
+def offset_gaps(records: DataFrame, block_offsets: int = 50_000) -> DataFrame:
     """One row per run of missing offsets between two records of a log partition.
 
     A log has few partitions, so neighbours are compared inside blocks of offsets and then between the blocks' ends.

@@ -3,8 +3,9 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requited.functions.pairs import PAIR, has_both_ids, sender, unordered_pair
@@ -12,11 +13,8 @@ from requited.functions.times import floor_div, instant, utc_date
 from requited.operators.enrichment import SEGMENT, unambiguous_users
 from requited.operators.like_history import LIKE_LIFETIME, LikeHistory, pair_likes, request_likes
 from requited.operators.matching import detect_matches, is_matched, is_pending, latest_ingest_time
-from requited.operators.ordering import with_preceding
 from requited.sources.scratch import materialize
 
-_DELAY_BLOCK_MS = 60_000
-
 
 def compare_lifetimes(requests: DataFrame, lifetimes: Mapping[str, timedelta | None]) -> DataFrame:
     """One row of totals per named lifetime. All replays read the same shuffle of the likes."""
@@ -80,23 +78,32 @@ def funnel_by_segment(requests: DataFrame, users: DataFrame, lifetime: timedelta
 def match_delay_percentiles(
     requests: DataFrame, percents: Sequence[int] = (50, 90, 99), lifetime: timedelta = LIKE_LIFETIME
 ) -> DataFrame:
-    """Exact nearest-rank percentiles of the wait before a match, per day, from running counts of distinct delays."""
+    """Exact nearest-rank percentiles of the wait before a match, per day.
+
+    A histogram by minutes of delay shows which minute holds each wanted rank. Only those minutes are then sorted.
+    """
     matches = LikeHistory(request_likes(requests)).waits(lifetime).where(is_matched())
     day = utc_date(F.timestamp_micros("reply_us")).alias("match_date")
     delay = floor_div(F.col("reply_us") - F.col("liked_us"), 1000).alias("delay_ms")
     delays = materialize(matches.groupBy(day, delay).count(), "delays")
-    block = floor_div(F.col("delay_ms"), _DELAY_BLOCK_MS)
-    ranked = with_preceding(delays, ["delay_ms"], block, {"shorter": (F.sum, "count")}, within=["match_date"])
-    at_most = F.coalesce("shorter", F.lit(0)) + F.col("count")
-    percentiles = [
-        F.min(F.when(at_most * 100 >= F.col("matches") * percent, F.col("delay_ms"))).alias(f"p{percent}_ms")
-        for percent in percents
-    ]
-    days = delays.groupBy("match_date").agg(F.sum("count").alias("matches"))
+    delays = delays.withColumn("minute", floor_div(F.col("delay_ms"), 60_000))
+
+    names = {f"p{percent}_ms": percent for percent in percents} | {"max_ms": 100}
+    ranks = {name: floor_div(F.col("matches") * percent + 99, 100) for name, percent in names.items()}
+    whole_day = Window.partitionBy("match_date")
+    minutes = (
+        delays.groupBy("match_date", "minute")
+        .agg(F.sum("count").alias("size"))
+        .withColumn("matches", F.sum("size").over(whole_day))
+        .withColumn("shorter", F.sum("size").over(whole_day.orderBy("minute")) - F.col("size"))
+        .where(reduce(or_, [(rank - F.col("shorter")).between(1, F.col("size")) for rank in ranks.values()]))
+    )
+    at_most = F.col("shorter") + F.sum("count").over(Window.partitionBy("match_date", "minute").orderBy("delay_ms"))
     return (
-        ranked.join(days, "match_date")
+        delays.join(minutes, ["match_date", "minute"])
+        .withColumn("at_most", at_most)
         .groupBy("match_date", "matches")
-        .agg(*percentiles, F.max("delay_ms").alias("max_ms"))
+        .agg(*[F.min(F.when(F.col("at_most") >= rank, F.col("delay_ms"))).alias(name) for name, rank in ranks.items()])
     )
 
 

@@ -20,7 +20,9 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def top_per_group(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
     """Each group's first ``k`` rows, numbered in the column ``rank``.
 
     Spark applies such a rank filter before the shuffle as well, so a task sends at most ``k`` rows per group.

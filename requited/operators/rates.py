@@ -46,7 +46,7 @@ def match_stats(velocity: DataFrame) -> DataFrame:
     return velocity.agg(
         _or_zero(F.sum("matches")).alias("total_matches"),
         F.max("second_start").alias("current_second"),
-        _or_zero(F.max_by("matches", "second_start")).alias("matches_per_second"),
+        _or_zero(F.max_by("matches", F.struct("second_start", "matches"))).alias("matches_per_second"),
         _or_zero(F.max("matches")).alias("peak_rate"),
         F.min_by("second_start", peak_order).alias("peak_second"),
     )

@@ -92,6 +92,12 @@ def rejected(decoded: DataFrame, source_log: str) -> DataFrame:
     return invalid.select(*schemas.REJECTED_RECORD.names)
 
 
+def as_deliveries(records: DataFrame) -> DataFrame:
+    """The match log's valid records as a subscriber would receive them."""
+    matches = decode_matches(records).where(is_valid()).withColumnRenamed("log_time", "received_at")
+    return matches.withColumn("delivery_id", F.coalesce("origin_id", "log_offset")).select(schemas.MATCH_DELIVERY.names)
+
+
 def distinct_matches(records: DataFrame) -> DataFrame:
     """Each match of an at-least-once log as its first record gave it, and how often it was delivered."""
     details = ("user_a_id", "user_b_id", "match_timestamp")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from requited.functions.times import MINUTE
 from requited.operators import engagement, sketches, traffic, trends
-from requited.plans.sql_parts import UNAMBIGUOUS_USERS, both_sides
+from requited.plans.sql_parts import UNAMBIGUOUS_USERS, both_sides, trends_of
 from requited.sources.inputs import read_input
 from requited.sources.scratch import materialize
 
@@ -18,11 +18,7 @@ def daily_swipe_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.register_trends_view(read_input(spark, sf_dir, "swipe_lake"))
 
 
-DAILY_SWIPE_TRENDS_SQL = """
-SELECT date_trunc('day', ingest_time) AS swipe_date, region, subscription_tier,
-       count(*) AS total_swipes, count(*) FILTER (is_like) AS total_likes
-FROM swipe_lake GROUP BY ALL
-"""
+DAILY_SWIPE_TRENDS_SQL = trends_of("swipe_lake")
 
 
 def weekly_trend_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,7 +114,8 @@ GROUP BY region, n
 
 def user_engagement_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per user with swipes sent, attention received and matches."""
-    return engagement.engagement_summary(read_input(spark, sf_dir, "swipe_lake"), read_input(spark, sf_dir, "match_feed"))
+    lake, deliveries = read_input(spark, sf_dir, "swipe_lake"), read_input(spark, sf_dir, "match_feed")
+    return engagement.engagement_summary(lake, deliveries)
 
 
 USER_ENGAGEMENT_SUMMARY_SQL = f"""
@@ -136,7 +133,8 @@ WHERE user_id IS NOT NULL GROUP BY user_id
 
 def retention_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly retention of swipers, with and without a match in their first week."""
-    return engagement.retention_cohorts(read_input(spark, sf_dir, "swipe_lake"), read_input(spark, sf_dir, "match_feed"))
+    lake, deliveries = read_input(spark, sf_dir, "swipe_lake"), read_input(spark, sf_dir, "match_feed")
+    return engagement.retention_cohorts(lake, deliveries)
 
 
 RETENTION_COHORTS_SQL = f"""
@@ -147,7 +145,8 @@ WITH active AS (
 ), notified AS (
     SELECT DISTINCT owner_id, date_trunc('week', received_at)::DATE AS match_week FROM {both_sides("match_feed")}
 )
-SELECT *, max(active_users) FILTER (weeks_since = 0) OVER (PARTITION BY cohort_week, matched_first_week) AS cohort_users,
+SELECT *,
+       max(active_users) FILTER (weeks_since = 0) OVER (PARTITION BY cohort_week, matched_first_week) AS cohort_users,
        active_users / cohort_users AS retention
 FROM (SELECT cohort_week, owner_id IS NOT NULL AS matched_first_week, ((week - cohort_week) // 7)::INT AS weeks_since,
              count(*) AS active_users

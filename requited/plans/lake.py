@@ -3,18 +3,23 @@
 from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requited.operators import lake_queries, lake_repair
 from requited.operators.compaction import TARGET_FILE_BYTES, compact, layout_report
+from requited.operators.enrichment import enrich_swipes
 from requited.operators.ordering import join_groups
-from requited.plans.sql_parts import INGESTED_SWIPES, STORED_LAKE, UNAMBIGUOUS_USERS
+from requited.operators.records import decode_swipes
+from requited.plans.sql_parts import INGESTED_SWIPES, STORED_LAKE, UNAMBIGUOUS_USERS, trends_of
+from requited.sources.catalog import CatalogLake
 from requited.sources.inputs import read_input, read_users
 from requited.sources.lake import PARTITION, Lake
+from requited.sources.logs import SWIPE_TOPIC, FileLog
 from requited.sources.warehouse import Warehouse
-from requited.streaming.consumers import start_lake_ingestion
+from requited.streaming.consumers import start_catalog_ingestion, start_lake_ingestion
 from requited.streaming.end_to_end import run_analytics_path
 from requited.streaming.replay import Replay
 
@@ -35,11 +40,10 @@ def _stored_lake(spark: SparkSession, sf_dir: str) -> Lake:
 
 
 def _fragmented_lake(spark: SparkSession, sf_dir: str) -> Lake:
-    """The whole history, with its likes and its other rows appended separately: several unsorted files a partition."""
+    """The whole history in three appends (likes, passes, neither), which leave several files in a partition."""
     lake, history = Warehouse.fresh(spark).lake, read_input(spark, sf_dir, "swipe_lake")
-    liked = F.col("is_like").eqNullSafe(True)
-    lake.store(history.where(liked))
-    lake.store(history.where(~liked))
+    for decision in (True, False, None):
+        lake.store(history.where(F.col("is_like").eqNullSafe(decision)))
     return lake
 
 
@@ -55,21 +59,34 @@ def lake_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 LAKE_INGEST_STREAM_SQL = f"WITH RECURSIVE {INGESTED_SWIPES} SELECT * FROM ingested"
 
 
+def catalog_ingest_stream(spark: SparkSession, sf_dir: str, table_format: str = "parquet") -> DataFrame:
+    """Stream the swipe log into a table in a new catalog namespace, and read that namespace's trends view."""
+    replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
+    log, users = FileLog(spark, replay.location, SWIPE_TOPIC), read_input(spark, sf_dir, "user_dim")
+    lake = CatalogLake(spark, f"swipes_{uuid4().hex}", table_format)
+    lake.set_up(replay.output)
+    replay.feed(lambda _: start_catalog_ingestion(log, users, lake, replay.run))
+    return lake.trends()
+
+
+CATALOG_INGEST_STREAM_SQL = f"WITH RECURSIVE {INGESTED_SWIPES} {trends_of('ingested')}"
+
+
 def swipe_log_to_trends_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the swipe log to the existing lake, compacting and verifying at every stop, and serve the trends."""
     replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"), min_segments=2)
     warehouse = Warehouse.fresh(spark, swipe_log=replay.location)
-    warehouse.lake.store(read_input(spark, sf_dir, "swipe_lake"))
+    history, users = read_input(spark, sf_dir, "swipe_lake"), read_input(spark, sf_dir, "user_dim")
+    warehouse.lake.store(history)
     for _ in replay.deliveries():
-        trends = run_analytics_path(warehouse, read_input(spark, sf_dir, "user_dim"))
+        owed = history.unionByName(enrich_swipes(decode_swipes(warehouse.swipe_log.read()), users))
+        trends = run_analytics_path(warehouse, users, expected_rows=owed.count())
     return trends
 
 
 SWIPE_LOG_TO_TRENDS_END_TO_END_SQL = f"""
-WITH RECURSIVE {INGESTED_SWIPES}
-SELECT date_trunc('day', ingest_time) AS swipe_date, region, subscription_tier,
-       count(*) AS total_swipes, count(*) FILTER (is_like) AS total_likes
-FROM ({STORED_LAKE} UNION ALL BY NAME SELECT * FROM ingested) GROUP BY ALL
+WITH RECURSIVE {INGESTED_SWIPES}, combined AS ({STORED_LAKE} UNION ALL BY NAME SELECT * FROM ingested)
+{trends_of("combined")}
 """
 
 
@@ -94,8 +111,8 @@ def lake_layout_report(spark: SparkSession, sf_dir: str, target_file_bytes: int
     before = layout_report(lake, target_file_bytes)
     compact(lake, target_file_bytes)
     gains = ("files", "total_bytes", "files_per_user_lookup", "files_per_target_lookup")
-    after = layout_report(lake, target_file_bytes).select(*PARTITION, *[F.col(name).alias(f"{name}_after") for name in gains])
-    return join_groups(before, after, PARTITION)
+    after = layout_report(lake, target_file_bytes).select(*PARTITION, *gains)
+    return join_groups(before, after.withColumnsRenamed({name: f"{name}_after" for name in gains}), PARTITION)
 
 
 def table_setup_and_reset(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,8 +169,8 @@ WHERE ingest_time >= '{SLICE_RANGE[0]}' AND ingest_time < '{SLICE_RANGE[1]}' AND
 def who_swiped_whom(spark: SparkSession, sf_dir: str, lookups: Mapping[str, Mapping[str, str]] = LOOKUPS) -> DataFrame:
     """The lake rows that answer each named lookup by swiper, by target or by both."""
     lake = read_input(spark, sf_dir, "swipe_lake")
-    hits = [lake_queries.who_swiped(lake, **ids).select(F.lit(name).alias("lookup"), "*") for name, ids in lookups.items()]
-    return reduce(DataFrame.unionByName, hits)
+    hits = [lake_queries.who_swiped(lake, **ids).withColumn("lookup", F.lit(name)) for name, ids in lookups.items()]
+    return reduce(DataFrame.unionByName, hits).select("lookup", *lake.columns)
 
 
 WHO_SWIPED_WHOM_SQL = " UNION ALL ".join(
@@ -178,10 +195,13 @@ LEFT JOIN users u ON u.user_id = if(l.subscription_tier IS NULL AND l.region IS
 """
 
 
-def lake_backfill(spark: SparkSession, sf_dir: str, time_range: tuple[datetime, datetime] = BACKFILL_RANGE) -> DataFrame:
+def lake_backfill(
+    spark: SparkSession, sf_dir: str, time_range: tuple[datetime, datetime] = BACKFILL_RANGE
+) -> DataFrame:
     """Reload a time range of the lake from the swipe log, and read the whole lake back."""
     lake = _stored_lake(spark, sf_dir)
-    lake_repair.backfill(lake, read_input(spark, sf_dir, "swipe_log"), read_input(spark, sf_dir, "user_dim"), *time_range)
+    records, users = read_input(spark, sf_dir, "swipe_log"), read_input(spark, sf_dir, "user_dim")
+    lake_repair.backfill(lake, records, users, *time_range)
     return lake.read()
 
 

@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requited.operators.matching import latest_ingest_time
+from requited.operators.records import decode_swipes
 from requited.plans.sql_parts import DECODED_MATCHES, DECODED_SWIPES, REQUEST_WAITS, both_sides, replayed
 from requited.sources.inputs import read_input
 from requited.sources.logs import EARLIEST
 from requited.sources.warehouse import Warehouse
 from requited.streaming.consumers import read_notifications, start_match_consumer
 from requited.streaming.end_to_end import run_live_path
-from requited.streaming.matcher import LikeExpiry, publish_match_stream, published_matches, start_matcher
+from requited.streaming.matcher import LikeExpiry, publish_match_stream, published_matches, start_matcher, waiting_likes
 from requited.streaming.replay import Replay, replay_by_offset
 from requited.streaming.resequencer import Resequencer
 from requited.streaming.runtime import finish
 from requited.streaming.wait_state import WaitPolicy
 
 _LOG_ORDER = "log_partition, log_offset"
+_ROWS_PER_STATE_KEY = 1000
 
 
 def _in_order_policy(replay: Replay) -> WaitPolicy:
-    """Nothing is late in a stream that arrives in time order, and it cannot hold more waits than rows."""
-    return WaitPolicy(lateness=timedelta(0), capacity=replay.row_count)
+    """Nothing is late in a stream that arrives in time order. Its batches are large, so pairs share state keys."""
+    return WaitPolicy(lateness=timedelta(0), buckets=replay.row_count // _ROWS_PER_STATE_KEY + 1)
 
 
 def match_detection_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,6 +91,24 @@ FROM waits WHERE reply_id IS NULL AND deadline <= (SELECT max(ingest_time) FROM
 """
 
 
+def live_pending_likes_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the live matcher over the swipe log, and list who is waiting for whom straight from its state store."""
+    records = read_input(spark, sf_dir, "swipe_log")
+    replay = Replay(records, F.unix_micros("log_time"))
+    sink, policy = Warehouse.fresh(spark).match_log, _in_order_policy(replay)
+    replay.feed(lambda delivered: publish_match_stream(decode_swipes(delivered), sink, policy, replay.run))
+    return waiting_likes(spark, replay.run, policy, records.agg(F.max("log_time")).scalar())
+
+
+LIVE_PENDING_LIKES_STREAM_SQL = f"""
+WITH RECURSIVE {DECODED_SWIPES}, {replayed("steps", "decoded_swipes", _LOG_ORDER)}
+SELECT log_partition, log_offset, user_id AS waiting_user_id, target_id AS awaited_user_id,
+       log_time AS waiting_since, log_time + INTERVAL 360 HOUR AS expires_at
+FROM steps ANTI JOIN (SELECT * FROM steps WHERE outcome = 'matched') USING (lo, hi, wait_no)
+WHERE outcome = 'stored' AND expires_at > (SELECT max(log_time) FROM swipe_log)
+"""
+
+
 def timeline_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restore the timeline backup, consume the match log into it, and read the timeline back."""
     replay = Replay(read_input(spark, sf_dir, "match_log"), F.unix_micros("log_time"))
@@ -112,7 +132,8 @@ def match_notification_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay(read_input(spark, sf_dir, "match_log"), F.unix_micros("log_time"))
     warehouse = Warehouse.fresh(spark, match_log=replay.location)
     replay.feed(lambda _: start_match_consumer(warehouse, every=None))
-    return read_notifications(warehouse.notifications).withColumnsRenamed({"user_a_id": "user_a", "user_b_id": "user_b"})
+    feed = read_notifications(warehouse.notifications)
+    return feed.withColumnsRenamed({"user_a_id": "user_a", "user_b_id": "user_b"})
 
 
 MATCH_NOTIFICATION_STREAM_SQL = f"""

@@ -97,6 +97,13 @@ decoded_matches AS MATERIALIZED (
 )"""
 
 
+def trends_of(lake: str) -> str:
+    return f"""
+SELECT date_trunc('day', ingest_time) AS swipe_date, region, subscription_tier,
+       count(*) AS total_swipes, count(*) FILTER (is_like) AS total_likes
+FROM {lake} GROUP BY ALL"""
+
+
 def both_sides(matches: str) -> str:
     """A subquery with two rows per match: its ``side``, ``owner_id``, ``partner_id`` and timeline key."""
     return f"""(

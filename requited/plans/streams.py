@@ -5,7 +5,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requited.plans.sql_parts import INGESTED_SWIPES, both_sides
+from requited.plans.sql_parts import INGESTED_SWIPES, both_sides, trends_of
 from requited.sources.inputs import read_input
 from requited.streaming import counters
 from requited.streaming.hot_keys import HotKeys
@@ -32,12 +32,7 @@ def daily_trends_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _result(counters.trend_counters(spark, replay.output, read_input(spark, sf_dir, "user_dim")), replay)
 
 
-DAILY_TRENDS_STREAM_SQL = f"""
-WITH RECURSIVE {INGESTED_SWIPES}
-SELECT date_trunc('day', ingest_time) AS swipe_date, region, subscription_tier,
-       count(*) AS total_swipes, count(*) FILTER (is_like) AS total_likes
-FROM ingested GROUP BY ALL
-"""
+DAILY_TRENDS_STREAM_SQL = f"WITH RECURSIVE {INGESTED_SWIPES} {trends_of('ingested')}"
 
 
 def swipe_dedup_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,29 +5,45 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+# Applied to everything that the library writes, whoever built the session.
+STEP_SETTINGS = {
     # One user can be on a third of all rows, so splitting a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default INT96 timestamps carry no statistics, so a time filter could not skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# A small write to many partitions spends its time opening files, so it stays spread over the cores.
+PARTITIONED_WRITE_SETTINGS = {**STEP_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB"}
+
+# State grows with the traffic, so it is kept off the heap, and a batch uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SESSION_SETTINGS = {**STEP_SETTINGS, "spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's back."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -14,6 +14,7 @@ from requited.sources.tables import AppendTable, Batch
 SWIPE_TOPIC, MATCH_TOPIC = "swipes", "matches"
 EARLIEST, LATEST = "earliest", "latest"
 KAFKA_SCHEME = "kafka://"
+MAX_BATCH_RECORDS = 10_000_000
 
 
 def per_partition(values: dict[str, int]) -> Column:
@@ -33,17 +34,15 @@ class FileLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def subscribe(self, checkpoint: str, start: str = EARLIEST, max_per_batch: int | None = None) -> DataFrame:
-        """The log as a stream. ``start`` only applies until the checkpoint holds a position.
+    def subscribe(self, checkpoint: str, start: str = EARLIEST) -> DataFrame:
+        """The log as a stream of whole publications. ``start`` only applies until the checkpoint holds a position.
 
-        Records that have vanished are skipped. ``max_per_batch`` counts files here; it can split one publication
-        over several batches, so leave it unset for a consumer that depends on the order of records.
+        Files that have vanished are skipped.
         """
-        limit = {"maxFilesPerTrigger": max_per_batch} if max_per_batch else {}
-        records = self.table.stream(ignoreMissingFiles=True, **limit)
+        records = self.table.stream(ignoreMissingFiles=True)
         choose_floor = {EARLIEST: dict, LATEST: lambda: _end_offsets(self.read())}[start]
         floor = pinned(SharedPath(self.table.spark, checkpoint), f"{self.topic}-start", choose_floor)
-        return records.where(F.col("log_offset") >= F.coalesce(per_partition(floor), "log_offset")) if floor else records
+        return records.where(F.coalesce(F.col("log_offset") >= per_partition(floor), F.lit(True)))
 
     def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Append ``record_key``, ``payload``, ``log_time`` and ``origin_id`` rows, at most once per batch.
@@ -52,13 +51,13 @@ class FileLog:
         """
         if self.table.has(batch):
             return
-        ends = self.table.progress()
+        last_commit, ends = self.table.last_commit(), self.table.progress()
         routed = records.withColumn("log_partition", F.pmod(F.hash("record_key"), F.lit(self.partitions)))
         with scratch_scope():
             numbered = with_position(routed, ["log_time", "origin_id"], "position", within=["log_partition"])
             offset = F.coalesce(per_partition(ends), F.lit(0)) + F.col("position") - 1
             placed = numbered.withColumns({"topic": F.lit(self.topic), "log_offset": offset})
-            self.table.append(placed, batch, _end_offsets(placed))
+            self.table.append(placed, batch, _end_offsets(placed), after=last_commit)
 
 
 def _end_offsets(records: DataFrame) -> dict[str, int]:
@@ -73,6 +72,7 @@ class KafkaLog:
     spark: SparkSession
     servers: str
     topic: str
+    max_batch_records: int = MAX_BATCH_RECORDS
 
     def _options(self) -> dict[str, str]:
         return {
@@ -85,11 +85,10 @@ class KafkaLog:
     def read(self) -> DataFrame:
         return from_kafka_rows(self.spark.read.load(format="kafka", **self._options()))
 
-    def subscribe(self, checkpoint: str, start: str = EARLIEST, max_per_batch: int | None = None) -> DataFrame:
-        """The topic as a stream of at most ``max_per_batch`` records per batch. Lost offsets are tolerated."""
-        limit = {"maxOffsetsPerTrigger": max_per_batch} if max_per_batch else {}
-        rows = self.spark.readStream.load(format="kafka", startingOffsets=start, **self._options(), **limit)
-        return from_kafka_rows(rows)
+    def subscribe(self, checkpoint: str, start: str = EARLIEST) -> DataFrame:
+        """The topic as a stream. ``start`` only applies until the checkpoint holds a position."""
+        reader = self.spark.readStream.options(startingOffsets=start, maxOffsetsPerTrigger=self.max_batch_records)
+        return from_kafka_rows(reader.load(format="kafka", **self._options()))
 
     def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
         writer = to_kafka_rows(records).write.option("kafka.bootstrap.servers", self.servers)

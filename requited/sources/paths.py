@@ -1,6 +1,7 @@
 """Paths on whichever file system the cluster uses, reached through Hadoop's client."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from functools import cached_property
@@ -19,12 +20,12 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.uri}/{name}")
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    def _apache(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.{class_name}")
 
-    @cached_property
+    @property
     def _path(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.uri)
+        return self._apache("hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):
@@ -40,11 +41,14 @@ class SharedPath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def child_names(self) -> list[str]:
-        """Names of the entries of this folder; none if it is absent."""
+    def partition_values(self, column: str) -> list[str]:
+        """The values of this folder's ``<column>=<value>`` entries; none if it is absent."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        entries = self._apache("hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        # Fetched as one string, because every call into the JVM takes a moment and a folder can have many entries.
+        listing = self._apache("commons.lang3.ArrayUtils").toString(entries)
+        return sorted(re.findall(f"/{column}=([^/,]*)[,}}]", listing))
 
     def file_sizes(self, pattern: str) -> dict[str, int]:
         """Bytes of each file that a glob matches, by its path below this folder."""
@@ -80,6 +84,7 @@ class SharedPath:
         if misplaced.exists():
             self._file_system.rename(misplaced._path, self._path)
             return False
+        self.uri = target.uri
         return True
 
     def new_draft(self) -> "Draft":
@@ -88,7 +93,7 @@ class SharedPath:
 
 
 class Draft(SharedPath):
-    """A path under a fresh random name. Only such paths, made by this process, can be removed."""
+    """A path that this process makes, under a fresh random name at first. No other path can be removed."""
 
     def __init__(self, parent: SharedPath, label: str):
         super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from requited.session import STEP_SETTINGS, temporary_settings
 from requited.sources.paths import Draft, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not configured:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="requited-"))
         configured = context.getCheckpointDir()
@@ -56,7 +57,8 @@ def _intermediate_folder(spark: SparkSession, label: str) -> Draft:
 
 
 def _store(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location)
+    with temporary_settings(rows.sparkSession, STEP_SETTINGS):
+        rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -2,8 +2,8 @@
 
 Spark writes into a hidden draft folder, which one rename then turns into ``commit=<n>``. A small note in that
 folder records the last micro-batch of every writer, so a batch that is replayed after a stop is skipped.
-Published files are never changed or removed. Like Spark's streaming checkpoints, this needs a file system with
-an atomic rename.
+Published files are never changed. Like Spark's streaming checkpoints, this needs a file system with an atomic
+rename.
 """
 
 from collections import Counter, defaultdict
@@ -13,18 +13,13 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from requited.session import temporary_settings
+from requited.session import PARTITIONED_WRITE_SETTINGS, STEP_SETTINGS, temporary_settings
 from requited.sources.inputs import no_rows
 from requited.sources.paths import Draft, SharedPath
 
 COMMIT_NOTE = "_commit.json"
 
-WRITE_SETTINGS = {
-    # The default INT96 timestamps carry no statistics, so a time filter could not skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A small write to many partitions spends its time opening files; keep it spread over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB",
-}
+Progress = Mapping[str, Any]
 
 
 class Batch(NamedTuple):
@@ -34,31 +29,48 @@ class Batch(NamedTuple):
     number: int
 
 
-class TableNotFoundError(LookupError):
-    """Nothing was ever created at the location."""
+class Piece(NamedTuple):
+    """The files that one commit wrote to one partition."""
+
+    commit: int
+    partition: str
+    files: int
+    size: int
+    pieces_in_commit: int
+    label: str
 
 
 class WriteConflictError(RuntimeError):
     """Another job changed what this write was based on. Nothing was stored; the job can be run again."""
 
 
-class AppendTable:
-    """A table that only grows. It stays a plain folder of files, which a stream can follow."""
+class CommitFolders:
+    """What all tables share: numbered commit folders, and the note in the latest one."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"):
+    file_format = "parquet"
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = SharedPath(spark, location)
         self.schema = schema
-        self.file_format = file_format
-        self._known_commit: int | None = None
+        self.partition_by = list(partition_by)
+
+    def last_commit(self) -> int:
+        return max(self._commits(), default=0)
 
     def exists(self) -> bool:
-        return self._last_commit() > 0
+        return self.last_commit() > 0
 
     def create(self) -> None:
-        """Create the table, empty, unless it exists."""
+        """Create the table, empty, unless it exists. One that exists in another shape is an error."""
         if not self.exists():
-            self._commit(self.root.new_draft(), 0, self._note(0))
+            self._commit(self.root.new_draft(), 0)
+        if self.stored_definition() != self._definition():
+            raise ValueError(f"{self.root.uri} holds a different table: {self.stored_definition()}")
+
+    def stored_definition(self) -> dict[str, Any]:
+        """The ``columns`` and ``partition_by`` that the table was created with."""
+        return self._note()["definition"]
 
     def has(self, batch: Batch | None) -> bool:
         """Whether this batch is stored already."""
@@ -68,74 +80,68 @@ class AppendTable:
         """Small values that writers stored together with their rows, such as a stream's clock."""
         return self._note()["progress"]
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
-        if not self.has(batch):
-            base = self._last_commit()
-            self._commit(self._draft(rows), base, self._next_note(base, batch, progress))
-
-    def read(self) -> DataFrame:
-        return self._load(self.spark.read) if self.root.exists() else no_rows(self.spark, self.schema)
-
-    def stream(self, **options: Any) -> DataFrame:
-        self.root.make_folder()
-        return self._load(self.spark.readStream.options(**options))
-
-    def _load(self, reader) -> DataFrame:
-        return reader.load(self.root.uri, self.file_format, self.schema, recursiveFileLookup=True)
+    def _definition(self) -> dict[str, Any]:
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        return {"columns": types, "partition_by": self.partition_by}
 
     def _folder(self, commit: int) -> SharedPath:
         return self.root / f"commit={commit}"
 
     def _commits(self) -> list[int]:
-        return [int(name.partition("=")[2]) for name in self.root.child_names() if name.startswith("commit=")]
-
-    def _last_commit(self) -> int:
-        if self._known_commit is None:
-            self._known_commit = max(self._commits(), default=0)
-        while self._folder(self._known_commit + 1).exists():
-            self._known_commit += 1
-        return self._known_commit
+        return [int(number) for number in self.root.partition_values("commit")]
 
     def _note(self, commit: int | None = None) -> dict[str, Any]:
-        commit = self._last_commit() if commit is None else commit
-        return (self._folder(commit) / COMMIT_NOTE).read_json() if commit else {"batches": {}, "progress": {}}
+        commit = self.last_commit() if commit is None else commit
+        if not commit:
+            return {"definition": self._definition(), "batches": {}, "progress": {}}
+        return (self._folder(commit) / COMMIT_NOTE).read_json()
 
-    def _next_note(self, base: int, batch: Batch | None, progress: Mapping[str, Any] | None) -> dict[str, Any]:
-        note = self._note(base)
-        note["batches"].update([batch] if batch else [])
-        note["progress"].update(progress or {})
-        return note
-
-    def _draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+    def _draft(self, rows: DataFrame) -> Draft:
         draft = self.root.new_draft()
-        with temporary_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.select(*self.schema.names).write.partitionBy(*partition_by).save(draft.uri, self.file_format)
+        with temporary_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if self.partition_by else STEP_SETTINGS):
+            rows.select(*self.schema.names).write.save(draft.uri, self.file_format, partitionBy=self.partition_by)
         return draft
 
-    def _commit(self, draft: Draft, base: int, note: Mapping[str, Any]) -> None:
+    def _commit(
+        self, draft: Draft, base: int, batch: Batch | None = None, progress: Progress | None = None, **more: Any
+    ) -> None:
+        note = {**self._note(base), **more}
+        note["batches"].update([batch] if batch else [])
+        note["progress"].update(progress or {})
         (draft / COMMIT_NOTE).write_json(note)
-        if not draft.publish_as(self._folder(base + 1)):
+        if self.has(batch) or not draft.publish_as(self._folder(base + 1)):
             draft.discard()
             raise WriteConflictError(f"another job wrote to {self.root.uri} at the same time")
 
 
-class Piece(NamedTuple):
-    """The files that one commit wrote to one partition."""
+class AppendTable(CommitFolders):
+    """A table that only grows. It stays a plain folder of files, which a stream can follow."""
 
-    commit: int
-    partition: str
-    files: int
-    size: int
-    pieces_in_commit: int
-    label: str
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"):
+        super().__init__(spark, location, schema)
+        self.file_format = file_format
+
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, progress: Progress | None = None, after: int | None = None
+    ) -> None:
+        """Add ``rows``. With ``after``, the write fails unless it directly follows that commit."""
+        if not self.has(batch):
+            draft = self._draft(rows)
+            self._commit(draft, self.last_commit() if after is None else after, batch, progress)
 
+    def read(self) -> DataFrame:
+        return self._load(self.spark.read) if self.root.exists() else no_rows(self.spark, self.schema)
 
-class SnapshotTable(AppendTable):
-    """A table whose rows can also be replaced: the latest commit's note lists the pieces that count."""
+    def stream(self, **options: Any) -> DataFrame:
+        self.root.make_folder()
+        return self._load(self.spark.readStream.options(**options))
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: Sequence[str] = ()):
-        super().__init__(spark, location, schema)
-        self.partition_by = tuple(partition_by)
+    def _load(self, reader) -> DataFrame:
+        return reader.load(self.root.uri, self.file_format, self.schema, recursiveFileLookup=True)
+
+
+class SnapshotTable(CommitFolders):
+    """A table whose rows can also be replaced: the latest commit's note lists the pieces that count."""
 
     def pieces(self, commit: int | None = None) -> list[Piece]:
         return [Piece(*fields) for fields in self._note(commit).get("pieces", [])]
@@ -146,17 +152,15 @@ class SnapshotTable(AppendTable):
         if not pieces:
             return no_rows(self.spark, self.schema)
         wanted = Counter(piece.commit for piece in pieces)
-        folders = {
-            (self._folder(p.commit) / ("" if wanted[p.commit] == p.pieces_in_commit else p.partition)).uri
-            for p in pieces
-        }
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root.uri)
-        return reader.parquet(*sorted(folders)).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
-        self.replace([], rows, batch, progress)
+        def folder(piece: Piece) -> str:
+            is_whole_commit = wanted[piece.commit] == piece.pieces_in_commit
+            return (self._folder(piece.commit) / ("" if is_whole_commit else piece.partition)).uri
+
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root.uri)
+        return reader.parquet(*sorted(set(map(folder, pieces)))).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None, progress: Mapping[str, Any] | None = None) -> None:
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None, progress: Progress | None = None) -> None:
         self.replace(self.pieces(), rows, batch, progress)
 
     def replace(
@@ -164,33 +168,48 @@ class SnapshotTable(AppendTable):
         old: Sequence[Piece],
         rows: DataFrame,
         batch: Batch | None = None,
-        progress: Mapping[str, Any] | None = None,
+        progress: Progress | None = None,
         label: str = "",
     ) -> list[Piece]:
         """Swap the pieces ``old`` for ``rows`` in one step and return the new ones. Concurrent appends are kept."""
         if self.has(batch):
             return []
-        draft = self._draft(rows, self.partition_by)
+        draft = self._draft(rows)
         sizes = defaultdict(list)
         for path, size in draft.file_sizes("*/" * len(self.partition_by) + "part-*").items():
             sizes[path.rpartition("/")[0]].append(size)
-        base = self._last_commit()
+        base = self.last_commit()
         current = set(self.pieces(base))
-        if not current.issuperset(old) or self.has(batch):
+        if not current.issuperset(old):
             draft.discard()
-            raise WriteConflictError(f"another job wrote the same rows of {self.root.uri}")
+            raise WriteConflictError(f"another job replaced the same rows of {self.root.uri}")
         added = [Piece(base + 1, name, len(files), sum(files), len(sizes), label) for name, files in sizes.items()]
-        pieces = sorted(current.difference(old)) + added
-        self._commit(draft, base, {**self._next_note(base, batch, progress), "pieces": pieces})
+        self._commit(draft, base, batch, progress, pieces=sorted(current.difference(old)) + added)
         return added
 
     def retired_folders(self) -> list[str]:
-        """Commit folders that the table no longer uses, for the operator's retention policy to remove."""
-        last = self._last_commit()
+        """Commit folders that the table no longer uses. They stay for older readers, until retention removes them."""
+        last = self.last_commit()
         used = {piece.commit for piece in self.pieces(last)}
         return [self._folder(commit).uri for commit in sorted(self._commits()) if commit < last and commit not in used]
 
 
+class StateTable(SnapshotTable):
+    """One stream's private state. Nobody else reads it, so what this run wrote is removed once it is replaced."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: Sequence[str] = ()):
+        super().__init__(spark, location, schema, partition_by)
+        self._written: list[Draft] = []
+
+    def _commit(self, draft: Draft, *args: Any, **more: Any) -> None:
+        super()._commit(draft, *args, **more)
+        retired = set(self.retired_folders())
+        for folder in self._written:
+            if folder.uri in retired:
+                folder.discard()
+        self._written = [folder for folder in [*self._written, draft] if folder.uri not in retired]
+
+
 class UpsertTable:
     """A table with one row per key, merged on read, so an upsert costs as much as its own rows.
 
@@ -216,21 +235,24 @@ class UpsertTable:
         self.changes.create()
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.changes.append(self.merged(rows).sortWithinPartitions(*self.keys), batch)
+        self._write([], rows, batch)
         if len(self.changes.pieces()) >= self.FOLD_AT_PIECES:
             self.fold()
 
     def read(self) -> DataFrame:
         pieces = self.changes.pieces()
         rows = self.changes.read(pieces)
-        return self.merged(rows) if len(pieces) > 1 else rows
-
-    def merged(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*self._merge())
+        return self._merged(rows) if len(pieces) > 1 else rows
 
     def fold(self) -> None:
         """Merge the recent upserts into one. An older piece joins in only once they have outgrown it."""
         pieces = self.changes.pieces()
         while len(pieces) > 2 and pieces[0].size > sum(piece.size for piece in pieces[1:]):
             pieces = pieces[1:]
-        self.changes.replace(pieces, self.merged(self.changes.read(pieces)).sortWithinPartitions(*self.keys))
+        self._write(pieces, self.changes.read(pieces))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self._merge())
+
+    def _write(self, old: Sequence[Piece], rows: DataFrame, batch: Batch | None = None) -> None:
+        self.changes.replace(old, self._merged(rows).sortWithinPartitions(*self.keys), batch)

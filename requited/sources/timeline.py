@@ -12,8 +12,8 @@ _VERSIONED_ITEM = schemas.columns(schemas.TIMELINE_ITEM, written=schemas.LOG_POS
 
 def write_position(**known: Column) -> Column:
     """The ``written`` column of a put. Fields left out are null, which sorts before any value."""
-    fields = [known.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schemas.LOG_POSITION]
-    return F.struct(*fields).alias("written")
+    fields = [known.get(name, F.lit(None)) for name in schemas.LOG_POSITION.names]
+    return F.struct(*fields).cast(schemas.LOG_POSITION).alias("written")
 
 
 def _latest_write() -> list[Column]:

@@ -9,7 +9,7 @@ from requited.sources.lake import Lake
 from requited.sources.logs import MATCH_TOPIC, SWIPE_TOPIC, open_log
 from requited.sources.paths import SharedPath
 from requited.sources.scratch import new_folder
-from requited.sources.tables import AppendTable
+from requited.sources.tables import AppendTable, SnapshotTable
 from requited.sources.timeline import Timeline
 
 
@@ -67,11 +67,12 @@ class Warehouse:
     def describe(self) -> DataFrame:
         """The row count and the sorted column names of the lake and the timeline, as they are stored now."""
 
-        def summary(name: str, rows: DataFrame) -> DataFrame:
-            names = F.lit(",".join(sorted(rows.columns))).alias("column_names")
-            return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), names)
+        def summary(name: str, table: SnapshotTable, rows: DataFrame) -> DataFrame:
+            names = F.lit(",".join(sorted(table.stored_definition()["columns"].keys() & rows.columns)))
+            return rows.agg(F.lit(name), F.count("*"), names).toDF("table_name", "row_count", "column_names")
 
-        return summary("lake", self.lake.read()).unionByName(summary("timeline", self.timeline.items()))
+        lake = summary("lake", self.lake, self.lake.read())
+        return lake.unionByName(summary("timeline", self.timeline.changes, self.timeline.items()))
 
     def _lake_resets(self) -> int:
         return self.lake.progress().get("resets", 0)

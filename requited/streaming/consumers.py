@@ -8,13 +8,15 @@ from requited import schemas
 from requited.operators.enrichment import enrich_swipes
 from requited.operators.records import decode_matches, decode_swipes, encode_matches, encode_swipes, is_valid, rejected
 from requited.operators.timelines import timeline_puts
+from requited.sources.catalog import CatalogLake
+from requited.sources.lake import PARTITION
 from requited.sources.logs import Log
 from requited.sources.tables import AppendTable, Batch
 from requited.sources.timeline import write_position
 from requited.sources.warehouse import Warehouse
 from requited.streaming.runtime import DEFAULT_INTERVAL, StreamRun, cached, start_batches
 
-# The match column behind each key of a notification.
+# The key under which each column appears in a notification.
 NOTIFICATION_KEYS = {
     "log_partition": "logPartition",
     "log_offset": "logOffset",
@@ -44,28 +46,33 @@ def _publish(records: DataFrame, log: Log, run: StreamRun | None) -> StreamingQu
 
 
 def start_lake_ingestion(
-    warehouse: Warehouse, users: DataFrame, every: str | None = DEFAULT_INTERVAL, max_per_batch: int | None = None
+    warehouse: Warehouse, users: DataFrame, every: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append the swipe log to the lake exactly once, from its earliest record. Undecodable records stay, as nulls."""
     warehouse.set_up()
-    run = StreamRun(warehouse.lake_checkpoint(), every, max_per_batch)
+    run = StreamRun(warehouse.lake_checkpoint(), every)
 
     def append(records: DataFrame, batch: Batch) -> None:
         warehouse.lake.store(enrich_swipes(decode_swipes(records), users), batch)
 
-    return start_batches(warehouse.swipe_log.subscribe(run.checkpoint, max_per_batch=max_per_batch), append, run)
+    return start_batches(warehouse.swipe_log.subscribe(run.checkpoint), append, run)
 
 
-def start_match_consumer(
-    warehouse: Warehouse, every: str | None = DEFAULT_INTERVAL, max_per_batch: int | None = None
-) -> StreamingQuery:
+def start_catalog_ingestion(log: Log, users: DataFrame, lake: CatalogLake, run: StreamRun) -> StreamingQuery:
+    """The same ingestion into a catalog table, whose own streaming sink makes it exactly once."""
+    rows = enrich_swipes(decode_swipes(log.subscribe(run.checkpoint)), users)
+    writer = rows.writeStream.format(lake.table_format).partitionBy(*PARTITION).trigger(**run.trigger())
+    return writer.toTable(lake.table, checkpointLocation=run.checkpoint)
+
+
+def start_match_consumer(warehouse: Warehouse, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Put each match into both users' timelines, and only then announce it. Invalid records are set aside.
 
     The consumer resumes from its saved position, or else starts at the earliest record. Each of the three writes
     skips a batch that it already has, so a stop between them loses and doubles nothing.
     """
     warehouse.set_up()
-    run = StreamRun(warehouse.checkpoint("match-consumer"), every, max_per_batch)
+    run = StreamRun(warehouse.checkpoint("match-consumer"), every)
     quarantine = warehouse.quarantine("match-consumer")
 
     def consume(records: DataFrame, batch: Batch) -> None:
@@ -76,7 +83,7 @@ def start_match_consumer(
             warehouse.notifications.append(matches.withColumnsRenamed(NOTIFICATION_KEYS), batch)
             quarantine.append(rejected(decoded, "match_log"), batch)
 
-    return start_batches(warehouse.match_log.subscribe(run.checkpoint, max_per_batch=max_per_batch), consume, run)
+    return start_batches(warehouse.match_log.subscribe(run.checkpoint), consume, run)
 
 
 def read_notifications(feed: AppendTable) -> DataFrame:

@@ -117,11 +117,9 @@ class UserMatchCounters:
         credits = F.array(
             credit("user_a_id", "matches"), credit("user_b_id", "matches"), credit("user_a_id", "liked_first")
         )
-        counts = (
-            deliveries.select("match_id", F.inline(credits))
-            .dropDuplicates()
-            .select("user_id", *[(F.col("counter") == name).cast("int").alias(name) for name in ("matches", "liked_first")])
-        )
+        new_credits = deliveries.select("match_id", F.inline(credits)).dropDuplicates()
+        increments = [(F.col("counter") == name).cast("int").alias(name) for name in ("matches", "liked_first")]
+        counts = new_credits.select("user_id", *increments)
         times = deliveries.select(
             F.explode(F.array("user_a_id", "user_b_id")).alias("user_id"),
             F.col("match_timestamp").alias("first_match_timestamp"),

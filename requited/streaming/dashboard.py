@@ -1,13 +1,15 @@
 """The tables behind the live dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from requited.operators.rates import match_stats, rate_chart, recent_deliveries
+from requited.functions.times import SECOND, micros
+from requited.operators.rates import CHART_POINTS, match_stats, rate_chart, recent_deliveries
 from requited.schemas import INT, LONG, MATCH_DELIVERY, TEXT, TIME, columns
 from requited.sources.tables import Batch, SnapshotTable
 from requited.streaming.counters import velocity_counters
-from requited.streaming.runtime import StreamRun, cached, start_batches
+from requited.streaming.runtime import StreamRun, start_batches
 
 _STATS = columns(total_matches=LONG, current_second=TIME, matches_per_second=LONG, peak_rate=LONG, peak_second=TIME)
 _CHART_POINT = columns(point_no=INT, second_start=TIME, matches=LONG)
@@ -17,8 +19,8 @@ _LISTED_MATCH = columns(columns(list_no=INT), MATCH_DELIVERY, time_label=TEXT)
 class Dashboard:
     """After each batch: fresh ``stats``, the ``chart`` of the last seconds and the list of ``recent`` matches.
 
-    The figures are derived from the stored count of every second, because a late delivery can raise any second
-    to a new peak. That table grows with the calendar, not with the traffic.
+    The count of every second stays stored, because a late delivery can raise any second to a new peak. A batch
+    only reads the seconds from just before its own earliest delivery onward.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -27,19 +29,25 @@ class Dashboard:
         self.chart = SnapshotTable(spark, f"{location}/chart", _CHART_POINT)
         self.recent = SnapshotTable(spark, f"{location}/recent", _LISTED_MATCH)
 
-    def set_up(self) -> None:
-        """Show zeros until the first match arrives."""
+    def start(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
         if not self.stats.exists():
             self.stats.overwrite(match_stats(self.velocity.read()))
-
-    def start(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
-        self.set_up()
         return start_batches(deliveries, self._refresh, run)
 
+    def read(self) -> DataFrame:
+        return self.stats.read()
+
     def _refresh(self, deliveries: DataFrame, batch: Batch) -> None:
+        received, earliest_us = deliveries.agg(F.count("*"), F.min(F.unix_micros("received_at"))).first()
+        if not received:
+            return
         self.velocity.add(deliveries, batch)
         listed = self.recent.read().select(*MATCH_DELIVERY.names)
         self.recent.overwrite(recent_deliveries(deliveries.unionByName(listed)), batch)
-        with cached(self.velocity.read()) as series:
-            self.chart.overwrite(rate_chart(series), batch)
-            self.stats.overwrite(match_stats(series), batch)
+
+        since = F.timestamp_micros(F.lit(earliest_us - CHART_POINTS * micros(SECOND)))
+        affected = self.velocity.read().where(F.col("second_start") >= since)
+        self.chart.overwrite(rate_chart(affected), batch)
+        total = self.stats.progress().get("total", 0) + received
+        stats = match_stats(affected.union(self.stats.read().select("peak_second", "peak_rate").dropna()))
+        self.stats.overwrite(stats.withColumn("total_matches", F.lit(total).cast("bigint")), batch, {"total": total})

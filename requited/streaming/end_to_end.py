@@ -1,6 +1,9 @@
 """The service's two paths, each behind one entry point."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from requited.operators.compaction import compact
 from requited.operators.trends import register_trends_view
@@ -16,6 +19,16 @@ class RowCountError(RuntimeError):
     """The lake does not hold as many rows as were written to it."""
 
 
+def start_live_path(
+    warehouse: Warehouse, requests: DataFrame, every: str | None = DEFAULT_INTERVAL, policy: WaitPolicy = WaitPolicy()
+) -> Iterator[StreamingQuery]:
+    """Start the intake, the matcher and the match consumer, each when the caller asks for the next."""
+    intake, matcher = (StreamRun(warehouse.checkpoint(stage), every) for stage in ("intake", "matcher"))
+    yield publish_swipes(requests, warehouse.swipe_log, intake)
+    yield from start_matcher(warehouse.swipe_log, warehouse.match_log, matcher, EARLIEST, policy)
+    yield start_match_consumer(warehouse, every)
+
+
 def run_live_path(
     warehouse: Warehouse, requests: DataFrame, every: str | None = DEFAULT_INTERVAL, policy: WaitPolicy = WaitPolicy()
 ) -> None:
@@ -23,31 +36,24 @@ def run_live_path(
 
     The stages run side by side until stopped. With ``every=None`` each catches up in turn, and the call returns.
     """
-    intake, matcher = (StreamRun(warehouse.checkpoint(stage), every) for stage in ("intake", "matcher"))
-    stages = (
-        lambda: [publish_swipes(requests, warehouse.swipe_log, intake)],
-        lambda: start_matcher(warehouse.swipe_log, warehouse.match_log, matcher, EARLIEST, policy),
-        lambda: [start_match_consumer(warehouse, every)],
-    )
-    running = []
-    for start in stages:
-        running += start()
-        if every is None:
-            finish(*running)
-    finish(*running)
-
-
-def run_analytics_path(warehouse: Warehouse, users: DataFrame) -> DataFrame:
-    """Bring the lake up to date with the swipe log, compact it, verify its row count and return the trends view."""
+    stages = start_live_path(warehouse, requests, every, policy)
+    if every:
+        finish(*stages)
+    else:
+        for stage in stages:
+            finish(stage)
+
+
+def run_analytics_path(warehouse: Warehouse, users: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    """Bring the lake up to date with the swipe log, compact it, verify it and return the trends view.
+
+    The compacted lake must hold ``expected_rows`` or, if that is not given, as many rows as ingestion left in it.
+    """
     lake = warehouse.lake
-    rows_at_start = lake.read().count()
-    ingestion = start_lake_ingestion(warehouse, users, every=None)
-    finish(ingestion)
-    records = sum(progress.numInputRows for progress in ingestion.recentProgress)
-    compaction = compact(lake)
+    finish(start_lake_ingestion(warehouse, users, every=None))
+    expected_rows = lake.read().count() if expected_rows is None else expected_rows
+    compact(lake)
     rows = lake.read()
-    stored = rows.count()
-    # Every record gives a row, and more than one where the dimension repeats its swiper.
-    if stored < rows_at_start + records or compaction.rows_after != compaction.rows_before:
-        raise RowCountError(f"{stored} rows after adding {records} records to {rows_at_start} rows; {compaction}")
+    if (stored_rows := rows.count()) != expected_rows:
+        raise RowCountError(f"{lake.root.uri} holds {stored_rows} rows instead of {expected_rows}")
     return register_trends_view(rows)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requited.operators.ordering import top_per_group
 from requited.schemas import LONG, TEXT, columns
-from requited.sources.tables import Batch, SnapshotTable
+from requited.sources.tables import Batch, StateTable
 from requited.streaming.runtime import StreamRun, start_batches
 
 _COUNTER = columns(key_role=TEXT, key_id=TEXT, swipes=LONG)
@@ -20,7 +20,7 @@ class HotKeys:
     """
 
     def __init__(self, spark: SparkSession, location: str, counters: int = 999):
-        self.summary = SnapshotTable(spark, location, _COUNTER)
+        self.summary = StateTable(spark, location, _COUNTER)
         self._counters = counters
 
     def start(self, swipes: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -29,10 +29,12 @@ class HotKeys:
     def add(self, swipes: DataFrame, batch: Batch) -> None:
         roles = swipes.select(F.col("user_id").alias("swiper"), F.col("target_id").alias("target"))
         keys = roles.unpivot([], None, "key_role", "key_id").dropna().withColumn("swipes", F.lit(1))
-        counts = keys.unionByName(self.summary.read()).groupBy("key_role", "key_id").agg(F.sum("swipes").alias("swipes"))
+        with_summary = keys.unionByName(self.summary.read())
+        counts = with_summary.groupBy("key_role", "key_id").agg(F.sum("swipes").alias("swipes"))
         leaders = top_per_group(counts, ["key_role"], [F.desc("swipes"), "key_id"], self._counters + 1, "place")
         first_left_out = F.when(F.col("place") > self._counters, F.col("swipes")).otherwise(0)
-        reduced = leaders.withColumn("swipes", F.col("swipes") - F.max(first_left_out).over(Window.partitionBy("key_role")))
+        discount = F.max(first_left_out).over(Window.partitionBy("key_role"))
+        reduced = leaders.withColumn("swipes", F.col("swipes") - discount)
         self.summary.overwrite(reduced.where(F.col("swipes") > 0), batch, {"rows": self._rows() + swipes.count()})
 
     def read(self, share: float = 0.01) -> DataFrame:

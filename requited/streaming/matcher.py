@@ -40,7 +40,8 @@ def match_stream(swipes: DataFrame, policy: WaitPolicy, run: StreamRun) -> DataF
 
 
 def publish_match_stream(swipes: DataFrame, sink: Log, policy: WaitPolicy, run: StreamRun) -> StreamingQuery:
-    return start_stateful(encode_matches(match_stream(swipes, policy, run), "matched_at", "origin_id"), sink.publish, run)
+    records = encode_matches(match_stream(swipes, policy, run), "matched_at", "origin_id")
+    return start_stateful(records, sink.publish, run, emits_when_idle=False)
 
 
 def start_matcher(
@@ -55,8 +56,8 @@ def start_matcher(
 
     Undecodable records go to ``quarantine``. Without one the matcher is strict and fails on the first of them.
     """
-    swipes = decode_swipes(source.subscribe(run.checkpoint, start, run.max_per_batch), strict=quarantine is None)
-    queries = [publish_match_stream(swipes, sink, policy, run.part("matches"))]
+    swipes = decode_swipes(source.subscribe(run.checkpoint, start), strict=quarantine is None)
+    queries = [publish_match_stream(swipes, sink, policy, run)]
     if quarantine is not None:
         queries.append(start_batches(rejected(swipes, "swipe_log"), quarantine.append, run.part("quarantine")))
     return queries
@@ -80,6 +81,23 @@ def published_matches(log: Log) -> DataFrame:
     )
 
 
+def waiting_likes(spark: SparkSession, run: StreamRun, policy: WaitPolicy, now: Column) -> DataFrame:
+    """The waits in a matcher's checkpoint that are still live at ``now``, with the position of each like."""
+    expires_at = F.timestamp_micros(F.col("liked_us") + micros(policy.lifetime))
+    return (
+        stored_waits(spark, run)
+        .where(expires_at > now)
+        .select(
+            F.col("log_partition").cast("int"),
+            "log_offset",
+            sender().alias("waiting_user_id"),
+            recipient().alias("awaited_user_id"),
+            F.timestamp_micros("liked_us").alias("waiting_since"),
+            expires_at.alias("expires_at"),
+        )
+    )
+
+
 def _as_expired(waits: DataFrame, lifetime: timedelta) -> DataFrame:
     return waits.select(
         F.col("origin_id").alias("request_id"),
@@ -105,6 +123,6 @@ class LikeExpiry:
         return start_stateful(expired, self.expiries.append, self.run)
 
     def expired_by(self, now: Column) -> DataFrame:
-        """With the stream stopped: the stored expiries, and those due by ``now`` that the watermark still holds back."""
+        """With the stream stopped: the stored expiries, and those due by ``now`` that the watermark holds back."""
         waiting = _as_expired(stored_waits(self.expiries.spark, self.run), self.policy.lifetime)
         return self.expiries.read().unionByName(waiting.where(F.col("expired_at") <= now))

@@ -1,6 +1,5 @@
 """Stream state that is a stretch of recent rows, for jobs that join each micro-batch with their recent past."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 from typing import Any
 
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from requited.functions.times import micros, period_number
 from requited.schemas import LONG, columns
-from requited.sources.tables import Batch, SnapshotTable
+from requited.sources.tables import Batch, StateTable
 
 # Stream clocks are epoch microseconds. These lie beyond every real time and leave room for arithmetic.
 BEGINNING, END = -(2**62), 2**62
@@ -24,16 +23,16 @@ def latest_us(rows: DataFrame, time: str, so_far: int = BEGINNING) -> int:
 class RecentRows:
     """Rows from a moving horizon onward, in partitions of ``period``.
 
-    A batch writes only its own rows, and forgetting just unlists whole partitions. Advance this state after the
+    A batch writes only its own rows, and forgetting drops whole partitions. Advance this state after the
     batch's outputs are stored: a batch that is repeated then meets the same state again, or is known to be done.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, time: str, period: timedelta):
-        self._table = SnapshotTable(spark, location, columns(schema, period=LONG), ["period"])
+        self._table = StateTable(spark, location, columns(schema, period=LONG), ["period"])
         self._time = time
         self._period = period
 
-    def has(self, batch: Batch | None) -> bool:
+    def has(self, batch: Batch) -> bool:
         return self._table.has(batch)
 
     def progress(self) -> dict[str, Any]:
@@ -42,7 +41,7 @@ class RecentRows:
     def read(self) -> DataFrame:
         return self._table.read().where(F.unix_micros(self._time) >= self.progress()["horizon"]).drop("period")
 
-    def advance(self, new_rows: DataFrame, horizon: int, batch: Batch | None, progress: Mapping[str, Any]) -> None:
+    def advance(self, new_rows: DataFrame, horizon: int, batch: Batch, **progress: Any) -> None:
         """Add rows, and forget all that lie before ``horizon``."""
         first_period = horizon // micros(self._period)
         past = [piece for piece in self._table.pieces() if int(piece.partition.partition("=")[2]) < first_period]

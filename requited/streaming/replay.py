@@ -8,19 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from requited.sources.logs import per_partition
+from requited.sources.logs import MAX_BATCH_RECORDS, per_partition
 from requited.sources.paths import SharedPath
 from requited.sources.scratch import new_folder
 from requited.streaming.runtime import StreamRun, finish
 
-SEGMENT_ROWS = 10_000_000
+_ROWS_PER_STATE_PARTITION = 100_000_000
 
 
 class Replay:
     """A whole table, cut into segments that are delivered one by one to a folder which a stream follows.
 
     Segments are consecutive ranges of the numeric column ``arrival``; rows that tie in it arrive together.
-    There are as many as keep each near ``SEGMENT_ROWS`` rows or below, which bounds every micro-batch.
+    There are enough to keep each within about ``MAX_BATCH_RECORDS`` rows, which bounds every micro-batch.
     ``run`` and ``output`` are a fresh checkpoint and location for the job that is fed.
     """
 
@@ -31,17 +31,17 @@ class Replay:
         root = SharedPath(self._spark, new_folder(self._spark, "replay"))
         self._staged, self._delivered = root / "staged", root / "delivered"
         self._delivered.make_folder()
-        self.run = StreamRun((root / "checkpoint").uri, every=None)
+        state_partitions = max(self._spark.sparkContext.defaultParallelism, self.row_count // _ROWS_PER_STATE_PARTITION)
+        self.run = StreamRun((root / "checkpoint").uri, every=None, state_partitions=state_partitions)
         self.output = (root / "output").uri
 
-        segments = max(min_segments, math.ceil(self.row_count / SEGMENT_ROWS))
+        segments = max(min_segments, math.ceil(self.row_count / MAX_BATCH_RECORDS))
         timed = rows.withColumn("arrival", arrival.cast("double"))
         cuts = timed.approxQuantile("arrival", [cut / segments for cut in range(1, segments)], 0.05 / segments)
         splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
         segmented = Bucketizer(splits=splits, inputCol="arrival", outputCol="segment").transform(timed)
         segmented.drop("arrival").write.partitionBy("segment").parquet(self._staged.uri)
-        names = [name for name in self._staged.child_names() if name.startswith("segment=")]
-        self._waiting = sorted(names, key=lambda name: float(name.partition("=")[2]))
+        self._waiting = [f"segment={number}" for number in sorted(self._staged.partition_values("segment"), key=float)]
 
     @property
     def location(self) -> str:

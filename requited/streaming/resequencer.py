@@ -15,7 +15,7 @@ from requited.sources.tables import AppendTable, Batch
 from requited.streaming.recent_rows import BEGINNING, END, RecentRows
 from requited.streaming.runtime import StreamRun, cached, start_batches
 
-_BLOCK_OFFSETS = 100_000
+_BLOCK_OFFSETS = 10_000
 
 
 class Resequencer:
@@ -47,7 +47,7 @@ class Resequencer:
         """The log has ended: release all that is held."""
         remaining = self.held.read()
         self.ordered.append(remaining, Batch("close", 0))
-        self.held.advance(remaining, END, Batch("close", 0), {})
+        self.held.advance(remaining, END, Batch("close", 0))
 
     def _handle(self, records: DataFrame, batch: Batch) -> None:
         if self.held.has(batch):
@@ -66,7 +66,7 @@ class Resequencer:
             self._quarantine.append(rejected(judged, "swipe_log"), batch)
             self.ordered.append(due, batch)
             horizon = max(complete_before, self.held.progress()["horizon"])
-            self.held.advance(likes, horizon, batch, {"clocks": new_clocks})
+            self.held.advance(likes, horizon, batch, clocks=new_clocks)
 
     def _judge(self, records: DataFrame, clocks: dict[str, int]) -> DataFrame:
         block = floor_div(F.col("log_offset"), _BLOCK_OFFSETS)

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from requited.session import STATE_SETTINGS, temporary_settings
 from requited.sources.paths import SharedPath, pinned
 from requited.sources.scratch import scratch_scope
 from requited.sources.tables import Batch
@@ -18,19 +19,22 @@ DEFAULT_INTERVAL = "5 seconds"
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a stream keeps its position, how often it runs, and how much of a log it takes at a time.
+    """Where a stream keeps its position, and how often it runs. With ``every=None`` it catches up and stops.
 
-    With ``every=None`` it catches up and stops.
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first start.
     """
 
     checkpoint: str
     every: str | None = DEFAULT_INTERVAL
-    max_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def part(self, name: str) -> "StreamRun":
         """The settings for one of a job's several streams."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def trigger(self) -> dict[str, Any]:
+        return {"processingTime": self.every} if self.every else {"availableNow": True}
+
     def pinned(self, spark: SparkSession, name: str, choose: Callable[[], Any]) -> Any:
         """A value that must stay the same for as long as the checkpoint lives."""
         return pinned(SharedPath(spark, self.checkpoint), name, choose)
@@ -51,22 +55,29 @@ def start_batches(rows: DataFrame, handle: Callable[[DataFrame, Batch], None], r
         with scratch_scope():
             handle(batch_rows, Batch(writer, number))
 
-    trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
-    return rows.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=run.checkpoint)
+    return rows.writeStream.foreachBatch(on_batch).trigger(**run.trigger()).start(checkpointLocation=run.checkpoint)
 
 
-def start_stateful(rows: DataFrame, store: Callable[[DataFrame, Batch], None], run: StreamRun) -> StreamingQuery:
+def start_stateful(
+    rows: DataFrame, store: Callable[[DataFrame, Batch], None], run: StreamRun, emits_when_idle: bool = True
+) -> StreamingQuery:
     """Like :func:`start_batches` for a plan that uses the state store.
 
-    State only advances when every row of the batch is computed, even if ``store`` has seen the batch before.
+    Unless the plan ``emits_when_idle``, no batch is run just because the watermark has moved; the next batch with
+    rows evicts the old state.
     """
 
     def handle(batch_rows: DataFrame, batch: Batch) -> None:
+        # State only advances when every row is computed, even if ``store`` has seen the batch before.
         with cached(batch_rows):
             if batch_rows.count():
                 store(batch_rows, batch)
 
-    return start_batches(rows, handle, run)
+    settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_when_idle)}
+    if run.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
+    with temporary_settings(rows.sparkSession, settings):
+        return start_batches(rows, handle, run)
 
 
 @contextmanager

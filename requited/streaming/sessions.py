@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from requited.functions.times import MINUTE, micros, period_number
 from requited.schemas import LONG, TEXT, TIME, columns
 from requited.sources.scratch import materialize
-from requited.sources.tables import AppendTable, Batch, SnapshotTable
+from requited.sources.tables import AppendTable, Batch, StateTable
 from requited.streaming.recent_rows import BEGINNING, latest_us
 from requited.streaming.runtime import StreamRun, start_batches
 
@@ -53,7 +53,8 @@ def _join_up(activity: DataFrame, gap: timedelta) -> DataFrame:
     bounds = numbered.select(
         "user_id", "slot", F.min("start").over(session).alias("start"), F.max("end").over(session).alias("end")
     )
-    return slotted.drop("start", "end").join(bounds, ["user_id", "slot"]).groupBy(*_STRETCH, "target_id").agg(*_totals())
+    in_sessions = slotted.drop("start", "end").join(bounds, ["user_id", "slot"])
+    return in_sessions.groupBy(*_STRETCH, "target_id").agg(*_totals())
 
 
 def _as_sessions(activity: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ class Sessions:
 
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = 30 * MINUTE):
         self.closed = AppendTable(spark, f"{location}/closed", SESSION)
-        self.open = SnapshotTable(spark, f"{location}/open", _ACTIVITY)
+        self.open = StateTable(spark, f"{location}/open", _ACTIVITY)
         self._gap = gap
 
     def start(self, swipes: DataFrame, run: StreamRun) -> StreamingQuery:

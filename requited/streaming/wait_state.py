@@ -1,48 +1,51 @@
 """The matching rule on a stream, with each pair's live wait in Spark's state store.
 
-Pairs are hashed into buckets, and a bucket is the state key. Calling Python once per bucket instead of once per
-pair is more than ten times faster, and a popular user's pairs still spread over all buckets.
+The state of a pair is the like that started its wait. A popular user's pairs spread over all partitions. One pair's
+likes of one micro-batch do meet in a task, as a few numbers each, so the batch size bounds them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
 from requited.functions.pairs import PAIR
-from requited.functions.times import micros
+from requited.functions.times import MILLISECOND, interval_text, micros
 from requited.operators.like_history import LIKE_LIFETIME, pair_likes
 from requited.operators.wait_rule import find_waits
-from requited.schemas import FLAG, INT, LONG, TEXT, columns
+from requited.schemas import FLAG, LONG, TEXT, columns
 from requited.sources.inputs import no_rows
 from requited.streaming.runtime import StreamRun
 
-WAITS_PER_BUCKET = 500
-
-_TIE_BREAK = columns(origin_id=LONG, log_partition=INT, log_offset=LONG)
-_LIKE = columns(_TIE_BREAK, user_lo=TEXT, user_hi=TEXT, from_lo=FLAG, liked_us=LONG, repeats=LONG)
-_BUCKET_STATE = columns(**{field.name: ArrayType(field.dataType) for field in _LIKE})
+_TIE_BREAK = ("origin_id", "log_partition", "log_offset")
+_NUMBERS = columns(from_lo=FLAG, liked_us=LONG, repeats=LONG, **dict.fromkeys(_TIE_BREAK, LONG))
+_LIKE = columns(_NUMBERS, user_lo=TEXT, user_hi=TEXT)
+_STATE = columns(**{field.name: ArrayType(field.dataType) for field in _LIKE})
 
 
 @dataclass(frozen=True)
 class WaitPolicy:
-    """How long likes wait, how late they may arrive, and how much state to plan for.
+    """How long likes wait, how late they may arrive, and how their state is keyed.
 
     A like that is more than ``lateness`` behind the stream's latest is ignored, and an expired wait leaves the
-    store that much after its deadline. ``capacity`` is the most waits expected at once; it fixes the number of
-    buckets when the checkpoint is created. Exceeding it costs speed, never results.
+    store that much after its deadline. With ``None``, no like is ignored and an abandoned wait stays stored.
+
+    Each pair has its own state key unless ``buckets`` is set, in which case pairs share that many keys by hash.
+    Python is called once per key, so sharing is many times faster when every batch is a sizeable part of all the
+    state, as in a backfill, and slower for short live batches. A checkpoint keeps the value it was started with.
     """
 
     lifetime: timedelta = LIKE_LIFETIME
-    lateness: timedelta = timedelta(days=7)
-    capacity: int = 1_000_000_000
+    lateness: timedelta | None = timedelta(days=7)
+    buckets: int | None = None
 
 
 def ended_waits(swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun) -> DataFrame:
@@ -51,25 +54,23 @@ def ended_waits(swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun
     The column ``time`` is the clock. Likes of one instant are ordered by ``origin_id``, ``log_partition`` and
     ``log_offset``, as far as ``swipes`` has them. ``repeats`` counts the waiter's further likes.
     """
-    buckets = run.pinned(swipes.sparkSession, "buckets", lambda: policy.capacity // WAITS_PER_BUCKET + 1)
-    tie_break = [
-        F.coalesce(*{field.name} & {*swipes.columns}, F.lit(0)).cast(field.dataType).alias(field.name)
-        for field in _TIE_BREAK
-    ]
-    # Spark drops rows at the watermark as well as behind it, hence one more millisecond.
-    delay = f"{micros(policy.lateness) // 1000 + 1} milliseconds"
-    likes = pair_likes(swipes, time, time, *tie_break, F.lit(0).cast("bigint").alias("repeats"))
-    return (
-        likes.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(buckets)))
-        .withWatermark(time, delay)
-        .groupBy("bucket")
-        .applyInPandasWithState(
-            partial(_advance_bucket, micros(policy.lifetime)),
-            columns(_LIKE, matched=FLAG),
-            _BUCKET_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+
+    def or_zero(name: str) -> Column:
+        return (F.coalesce(name, F.lit(0)) if name in swipes.columns else F.lit(0)).cast("bigint").alias(name)
+
+    buckets = run.pinned(swipes.sparkSession, "buckets", lambda: policy.buckets)
+    key = F.pmod(F.xxhash64(*PAIR), F.lit(buckets)) if buckets else F.xxhash64(*PAIR)
+    likes = pair_likes(swipes, time, time, *map(or_zero, [*_TIE_BREAK, "repeats"])).withColumn("key", key)
+    evicts = policy.lateness is not None
+    if evicts:
+        # Spark drops rows at the watermark as well as behind it, hence one more millisecond.
+        likes = likes.withWatermark(time, interval_text(policy.lateness + MILLISECOND))
+    return likes.groupBy("key").applyInPandasWithState(
+        partial(_advance, micros(policy.lifetime), evicts),
+        columns(_LIKE, matched=FLAG),
+        _STATE,
+        "append",
+        GroupStateTimeout.EventTimeTimeout if evicts else GroupStateTimeout.NoTimeout,
     )
 
 
@@ -77,38 +78,48 @@ def stored_waits(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The waits in the state store of a stream built on :func:`ended_waits`, one row each."""
     if not run.has_state(spark):
         return no_rows(spark, _LIKE)
-    buckets = run.read_state(spark).select("value.groupState.*")
-    return buckets.select(F.inline(F.arrays_zip(*_LIKE.names)))
+    return run.read_state(spark).select("value.groupState.*").select(F.inline(F.arrays_zip(*_LIKE.names)))
+
+
+def _as_numbers(parts: Iterable[Mapping]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The parts' likes as numeric columns, where ``pair`` is a row number in the returned table of ids."""
+    pairs: dict[tuple[str, str], int] = {}
+    numbers = [
+        {
+            "pair": np.array([pairs.setdefault(ids, len(pairs)) for ids in zip(part["user_lo"], part["user_hi"])]),
+            **{name: np.array(part[name]) for name in _NUMBERS.names},
+        }
+        for part in parts
+    ]
+    likes = {name: np.concatenate([part[name] for part in numbers]) for name in numbers[0]}
+    return likes, np.array(list(pairs), dtype=object)
 
 
-def _advance_bucket(
-    lifetime_us: int, _bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+def _advance(
+    lifetime_us: int, evicts: bool, _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Replay the likes behind a bucket's stored waits, followed by its likes in this micro-batch."""
+    """Replay the likes behind a key's stored waits, followed by its likes in this micro-batch."""
     stored = [dict(zip(_LIKE.names, state.get))] if state.exists else []
-    parts = [*stored, *(chunk for chunk in chunks if len(chunk))]
-    likes = {
-        field.name: np.concatenate([np.asarray(part[field.name], object if field.dataType == TEXT else None) for part in parts])
-        for field in _LIKE
-    }
-    seen = {}
-    pair = np.array([seen.setdefault(ids, len(seen)) for ids in zip(likes["user_lo"], likes["user_hi"])])
-    is_new = np.arange(len(pair)) >= sum(len(part["liked_us"]) for part in stored)
-    order = np.lexsort([*(likes[name] for name in reversed(_TIE_BREAK.names)), likes["liked_us"], is_new, pair])
-    new_pair = np.diff(pair[order], prepend=-1) != 0
-
+    likes, ids = _as_numbers(chain(stored, filter(len, chunks)))
+    is_new = np.arange(len(likes["pair"])) >= sum(len(part["liked_us"]) for part in stored)
+    order = np.lexsort([*map(likes.get, reversed(_TIE_BREAK)), likes["liked_us"], is_new, likes["pair"]])
+    new_pair = np.diff(likes["pair"][order], prepend=-1) != 0
     waits = find_waits(new_pair, likes["from_lo"][order], likes["liked_us"][order], lifetime_us)
+
     first, last = order[waits.first], order[waits.last]
-    result = {name: values[np.where(waits.matched, last, first)] for name, values in likes.items()}
-    result["repeats"] = likes["repeats"][first] + waits.last - waits.first - waits.matched
-    deadline_ms = -((likes["liked_us"][first] + lifetime_us) // -1000)
-    is_pairs_last = np.append(new_pair[1:], True)[waits.last]
-    live = is_pairs_last & ~waits.matched & (deadline_ms > state.getCurrentWatermarkMs())
+    rows = {name: likes[name][np.where(waits.matched, last, first)] for name in _NUMBERS.names}
+    rows["repeats"] = likes["repeats"][first] + waits.last - waits.first - waits.matched
+    rows["user_lo"], rows["user_hi"] = ids[likes["pair"][first]].T
+    deadline_ms = (likes["liked_us"][first] + lifetime_us + 999) // 1000
+    live = np.append(new_pair[1:], True)[waits.last] & ~waits.matched
+    if evicts:
+        live &= deadline_ms > state.getCurrentWatermarkMs()
 
     if live.any():
-        state.update(tuple(values[live].tolist() for values in result.values()))
-        state.setTimeoutTimestamp(int(deadline_ms[live].min()))
+        state.update(tuple(rows[name][live].tolist() for name in _LIKE.names))
+        if evicts:
+            state.setTimeoutTimestamp(int(deadline_ms[live].min()))
     else:
         state.remove()
     if not live.all():
-        yield pd.DataFrame({name: values[~live] for name, values in {**result, "matched": waits.matched}.items()})
+        yield pd.DataFrame({name: values[~live] for name, values in {**rows, "matched": waits.matched}.items()})

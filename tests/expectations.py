@@ -127,7 +127,8 @@ def check_active_users_approx(rows, tables):
     assert Counter((row["ingest_date"], row["region"]) for row in rows) == Counter(users.keys())
 
     def truth(row, span):
-        return len(set().union(*[users.get((row["ingest_date"] - age * DAY, row["region"]), ()) for age in range(span)]))
+        keys = [(row["ingest_date"] - age * DAY, row["region"]) for age in range(span)]
+        return len({user for key in keys for user in users.get(key, ())})
 
     assert_close_counts([(row[f"users_{span}d"], truth(row, span)) for row in rows for span in (1, 7, 28)], 0.95)
 
@@ -328,7 +329,8 @@ def check_swipe_volume_forecast(rows, tables):
     assert all(0 <= row["forecast_swipes"] < math.inf for row in rows)
     if counts.total() >= 1000:
         actual = [row["actual_swipes"] for row in rows]
-        own, naive = (math.dist(actual, [row[f"{kind}_swipes"] for row in rows]) for kind in ("forecast", "previous_week"))
+        own = math.dist(actual, [row["forecast_swipes"] for row in rows])
+        naive = math.dist(actual, [row["previous_week_swipes"] for row in rows])
         assert own < naive, own / naive
         return own / naive
 
