@@ -61,16 +61,15 @@ def parse_swipe(payload: Column) -> Column:
     return F.arrow_udf(_decode, schemas.SWIPE).asNondeterministic()(payload)
 
 
-def _varint(number: Column, bits: int) -> Column:
-    """A non-zero number in groups of seven bits, lowest first. All but the last byte have their top bit set."""
-    every_byte = F.lit(bytes(range(256)))
+def _varint(number: Column) -> Column:
+    """A number in groups of seven bits, lowest first. All but the last byte have their top bit set."""
 
-    def byte_at(shift: int) -> Column:
-        rest = F.shiftrightunsigned(number, shift)
-        value = F.when(rest.between(1, 127), rest).otherwise(rest.bitwiseAND(127) + 128).cast("int")
-        return F.when(rest == 0, b"").otherwise(F.substring(every_byte, value + 1, 1))
+    def append_group(so_far: Column, shift: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", number, shift)
+        byte = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
+        return F.concat(so_far, F.unhex(F.hex(byte)))
 
-    return F.concat(*map(byte_at, range(0, bits, 7)))
+    return F.aggregate(F.sequence(F.lit(0), F.octet_length(F.bin(number)) - 1, F.lit(7)), F.lit(b""), append_group)
 
 
 def swipe_payload() -> Column:
@@ -78,11 +77,10 @@ def swipe_payload() -> Column:
 
     def field(number: int, name: str, kind: str) -> Column:
         if kind == "TYPE_STRING":
-            leading = F.octet_length(name)
-            encoded = F.concat(F.lit(bytes([number << 3 | 2])), _varint(leading, 31), F.col(name).cast("binary"))
+            wire_type, leading, text = 2, F.octet_length(name), F.col(name).cast("binary")
         else:
-            leading = F.col(name).cast("bigint")
-            encoded = F.concat(F.lit(bytes([number << 3])), _varint(leading, 1 if kind == "TYPE_BOOL" else 64))
-        return F.when(leading != 0, encoded).otherwise(b"")
+            wire_type, leading, text = 0, F.col(name).cast("bigint"), F.lit(b"")
+        tag = F.lit(bytes([number << 3 | wire_type]))
+        return F.when(leading != 0, F.concat(tag, _varint(leading), text)).otherwise(b"")
 
     return F.concat(*[field(*definition) for definition in SWIPE_FIELDS])

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requited.functions.times import instant, utc_date
-from requited.operators.like_history import LIKE, LIKE_LIFETIME, SLICE_LIKES, WAIT, LikeHistory, request_likes
+from requited.operators.like_history import HOT_PAIR_LIKES, LIKE, LIKE_LIFETIME, WAIT, LikeHistory, request_likes
 from requited.operators.matching import is_matched, is_pending, matches_of
 from requited.schemas import DATE, TEXT, columns
 from requited.sources.inputs import no_rows
 from requited.sources.paths import SharedPath
-from requited.sources.scratch import new_folder
+from requited.sources.scratch import new_folder, scratch_scope
 
 _STORED_WAIT = columns(WAIT, run_date=DATE, status=TEXT)
 
@@ -31,7 +31,8 @@ class DailyMatcher:
     def finished_days(self) -> list[date]:
         return [date.fromisoformat(day) for day in self.root.partition_values("run_date")]
 
-    def run_day(self, day: date, requests: DataFrame, slice_likes: int | None = SLICE_LIKES) -> None:
+    @scratch_scope()
+    def run_day(self, day: date, requests: DataFrame, hot_likes: int | None = HOT_PAIR_LIKES) -> None:
         """Match the requests of one UTC day against the waits that the previous run left."""
         finished = self.finished_days()
         if day in finished:
@@ -43,7 +44,7 @@ class DailyMatcher:
         if finished:
             likes = likes.unionByName(self._pending_after(finished[-1]))
         status = F.when(is_matched(), "matched").when(is_pending(self.lifetime, end), "pending").otherwise("expired")
-        waits = LikeHistory(likes, slice_likes).waits(self.lifetime).withColumn("status", status)
+        waits = LikeHistory(likes, hot_likes).waits(self.lifetime).withColumn("status", status)
         draft = self.root.new_draft()
         waits.write.partitionBy("status").parquet(draft.uri)
         if not draft.publish_as(self.root / f"run_date={day}"):
@@ -56,7 +57,7 @@ class DailyMatcher:
         dated.hint("rebalance", "day").write.partitionBy("day").parquet(by_day)
         for day, size in sorted(dated.groupBy("day").count().collect()):
             own_requests = self.spark.read.schema(requests.schema).parquet(f"{by_day}/day={day}")
-            self.run_day(day, own_requests, SLICE_LIKES if size >= SLICE_LIKES else None)
+            self.run_day(day, own_requests, HOT_PAIR_LIKES if size >= HOT_PAIR_LIKES else None)
 
     def matches(self) -> DataFrame:
         return matches_of(self._waits().where(F.col("status") == "matched"))

@@ -25,8 +25,9 @@ LIKE_LIFETIME = timedelta(days=15)
 LIKE = columns(user_lo=TEXT, user_hi=TEXT, from_lo=FLAG, liked_us=LONG, like_id=LONG)
 WAIT = columns(LIKE, reply_us=LONG, reply_id=LONG)
 
+HOT_PAIR_LIKES = 100_000
 SLICE_LIKES = 1_000_000
-_PROBES_PER_SLICE = 200
+_PROBES_PER_HOT_PAIR = 100
 _ORDER = ("liked_us", "like_id")
 _SLICE = (*PAIR, "stretch", "period")
 
@@ -48,14 +49,14 @@ def request_likes(requests: DataFrame) -> DataFrame:
 class LikeHistory:
     """Likes in the shape of ``LIKE``, ready to be replayed under any lifetime (``None`` for no expiry).
 
-    ``like_id`` orders a pair's likes of the same instant and must tell them apart. Pairs with about ``slice_likes``
-    likes or more are sliced; ``None`` skips the search for them where the table is known to be smaller than that.
+    ``like_id`` orders a pair's likes of the same instant and must tell them apart. Pairs with about ``hot_likes``
+    likes or more are cut into slices of at most ``slice_likes``; ``None`` skips the search for such pairs.
     """
 
-    def __init__(self, likes: DataFrame, slice_likes: int | None = SLICE_LIKES):
+    def __init__(self, likes: DataFrame, hot_likes: int | None = HOT_PAIR_LIKES, slice_likes: int = SLICE_LIKES):
         self._ordinary = likes.select(*LIKE.names)
         self._hot = None
-        hot_pairs = _find_hot_pairs(self._ordinary, slice_likes) if slice_likes else None
+        hot_pairs = _find_hot_pairs(self._ordinary, hot_likes) if hot_likes else None
         if hot_pairs and hot_pairs.count:
             ordered = sorted_with_serial(self._ordinary.join(hot_pairs.rows, [*PAIR], "semi"), [*PAIR, *_ORDER])
             self._hot = ordered.select(*LIKE.names, floor_div(F.col("_serial"), slice_likes).alias("stretch"))
@@ -80,7 +81,7 @@ class LikeHistory:
 
 
 def _replay(likes: DataFrame, keys: Sequence[str], lifetime: timedelta | None, rule: Callable, **added) -> DataFrame:
-    ordered = likes.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys, *_ORDER)
+    ordered = likes.repartition(*keys).sortWithinPartitions(*keys, *_ORDER)
     lifetime_us = None if lifetime is None else micros(lifetime)
     return ordered.mapInArrow(partial(rule, keys=keys, lifetime_us=lifetime_us), columns(likes.schema, **added))
 
@@ -89,11 +90,11 @@ _outcomes = partial(_replay, rule=outcome_batches, wait_us=LONG, wait_id=LONG, o
 _waits = partial(_replay, rule=wait_batches, reply_us=LONG, reply_id=LONG)
 
 
-def _find_hot_pairs(likes: DataFrame, slice_likes: int) -> WorkingTable:
+def _find_hot_pairs(likes: DataFrame, hot_likes: int) -> WorkingTable:
     """Estimate pair sizes. The estimate only picks a pair's route; both routes replay every like exactly."""
-    share = min(1.0, _PROBES_PER_SLICE / slice_likes)
+    share = min(1.0, _PROBES_PER_HOT_PAIR / hot_likes)
     sizes = likes.select(*PAIR).sample(share, seed=0).groupBy(*PAIR).count()
-    return WorkingTable(sizes.where(F.col("count") >= slice_likes * share).select(*PAIR), "hot-pairs")
+    return WorkingTable(sizes.where(F.col("count") >= hot_likes * share).select(*PAIR), "hot-pairs")
 
 
 def outline_positions(from_lo: np.ndarray) -> np.ndarray:

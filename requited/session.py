@@ -16,8 +16,8 @@ STEP_SETTINGS = {
 # A small write to many partitions spends its time opening files, so it stays spread over the cores.
 PARTITIONED_WRITE_SETTINGS = {**STEP_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB"}
 
-# State grows with the traffic, so it is kept off the heap, and a batch uploads only its changes.
-STATE_SETTINGS = {
+# Unless the session says otherwise, stream state is kept off the heap, and a batch uploads only its changes.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from requited.session import STATE_SETTINGS, temporary_settings
+from requited.session import STATE_DEFAULTS, temporary_settings
 from requited.sources.paths import SharedPath, pinned
 from requited.sources.scratch import scratch_scope
 from requited.sources.tables import Batch
@@ -42,9 +42,9 @@ class StreamRun:
     def has_state(self, spark: SparkSession) -> bool:
         return (SharedPath(spark, self.checkpoint) / "state").exists()
 
-    def read_state(self, spark: SparkSession, **options: Any) -> DataFrame:
+    def read_state(self, spark: SparkSession) -> DataFrame:
         """The stream's state store as of its last finished batch, with the columns ``key`` and ``value``."""
-        return spark.read.load(self.checkpoint, "statestore", **options)
+        return spark.read.load(self.checkpoint, "statestore")
 
 
 def start_batches(rows: DataFrame, handle: Callable[[DataFrame, Batch], None], run: StreamRun) -> StreamingQuery:
@@ -73,7 +73,8 @@ def start_stateful(
             if batch_rows.count():
                 store(batch_rows, batch)
 
-    settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_when_idle)}
+    settings = {key: rows.sparkSession.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(emits_when_idle)
     if run.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
     with temporary_settings(rows.sparkSession, settings):

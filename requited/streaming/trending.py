@@ -13,15 +13,13 @@ from requited.sources.tables import AppendTable
 from requited.streaming.runtime import StreamRun, start_stateful
 
 TRENDING_TARGET = columns(window_start=TIME, target_id=TEXT, fans=LONG, likes=LONG)
-# Spark numbers stateful operators from the sink backwards, so the first of the two aggregations is number 1.
-_PER_FAN_OPERATOR = 1
 
 
 class TrendingTargets:
     """Appends a window's crowded targets when the watermark closes it, which also frees its state.
 
-    Two chained aggregations count distinct fans exactly: the first keeps a small state row per window, target
-    and fan, so a crowd spreads over all partitions, and the second counts those rows.
+    The state is one small row per window, target and fan, so a crowd spreads over all partitions. A window's rows
+    all leave the store in the same batch, where counting them gives the exact number of fans.
     """
 
     def __init__(
@@ -47,14 +45,14 @@ class TrendingTargets:
             .groupBy(F.window("ingest_time", *self._window), "target_id", "user_id")
             .count()
         )
-        return start_stateful(self._crowded(per_fan), self.closed.append, self.run)
+        return start_stateful(per_fan, lambda rows, batch: self.closed.append(self._crowded(rows), batch), self.run)
 
     def read(self) -> DataFrame:
         """With the stream stopped: the closed windows, and the open ones as its state store has them."""
         spark = self.closed.spark
         if not self.run.has_state(spark):
             return self.closed.read()
-        per_fan = self.run.read_state(spark, operatorId=_PER_FAN_OPERATOR).select("key.*", "value.count")
+        per_fan = self.run.read_state(spark).select("key.*", "value.count")
         return self.closed.read().unionByName(self._crowded(per_fan))
 
     def _crowded(self, per_fan: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def busy_pairs():
 def test_sliced_hot_pairs_equal_a_sequential_replay(spark, lifetime, slice_likes):
     requests = busy_pairs()
     expected = models.replay([(time, number, user, target) for number, user, target, *_, time in requests], lifetime)
-    history = LikeHistory(request_likes(frame(spark, SWIPE_REQUEST, requests)), slice_likes)
+    history = LikeHistory(request_likes(frame(spark, SWIPE_REQUEST, requests)), hot_likes=50, slice_likes=slice_likes)
 
     outcomes = history.outcomes(lifetime).select("like_id", "outcome", "wait_id")
     assert_rows(outcomes, [(number, *result) for number, result in expected.items()])
