@@ -116,7 +116,8 @@ def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
 @command(_REQUESTS, *_PACE)
 def live_path(warehouse: Warehouse, args: Namespace) -> None:
     """Run intake, matcher and match consumer together."""
-    end_to_end.run_live_path(warehouse, _request_stream(warehouse, args), args.every)
+    run = StreamRun(warehouse.checkpoints.uri, args.every)
+    end_to_end.run_live_path(warehouse, _request_stream(warehouse, args), run)
 
 
 @command(_USERS, *_PACE)
@@ -198,7 +199,7 @@ def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     ("tables", {"help": "folder with the input tables"}),
     ("--output", {"help": "new Parquet location for the whole result"}),
 )
-def run(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
+def run_job(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     """Run a ready-made job over a folder of tables."""
     result = JOBS[args.job](warehouse.spark, args.tables)
     return result.write.parquet(args.output) if args.output else result

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from requited.graph.edges import NumberedGraph, at_end, both_ways
+from requited.graph.edges import NumberedGraph, at_end, both_ways, degree
 from requited.sources.scratch import GrowingTable, WorkingTable, materialize
 
 
@@ -34,9 +34,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     graph = NumberedGraph(edges)
     arcs = both_ways(graph.edges)
-    partners = (F.col("out_degree") + F.col("in_degree")).alias("partners")
     changes = {"changes": F.count_if("changed")}
-    start = graph.users.select("node", partners.alias("core"), F.lit(True).alias("changed"))
+    start = graph.users.select("node", degree().alias("core"), F.lit(True).alias("changed"))
     state = WorkingTable(start, "cores", **changes)
     highest_first = Window.partitionBy("src").orderBy(F.desc("dst_core"))
     while state.measured["changes"]:
@@ -51,7 +50,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         core = F.least("core", "estimate")
         revised = state.rows.join(estimates, "node", "left").select("node", core, core < F.col("core"))
         state.update(revised.toDF("node", "core", "changed"), **changes)
-    return graph.users.join(state.rows, "node").select("user_id", partners, F.col("core").alias("core_number"))
+    users = graph.users.join(state.rows, "node")
+    return users.select("user_id", degree().alias("partners"), F.col("core").alias("core_number"))
 
 
 def hops_from_hub(edges: DataFrame) -> DataFrame:

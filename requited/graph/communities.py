@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requited.graph.edges import NumberedGraph, at_end, both_ways
-from requited.sources.scratch import WorkingTable
+from requited.graph.edges import NumberedGraph, at_end, both_ways, degree
+from requited.sources.scratch import WorkingTable, materialize, scratch_scope
 
 # Some nodes sit each step out. Otherwise neighbours would keep swapping pools with each other.
 _MOVING_PERCENT = 80
@@ -16,34 +16,40 @@ def find_pools(graph: NumberedGraph, max_steps: int = 20, settled_share: float =
     A node moves to the pool that has the most edges to it beyond what that pool's volume leads one to expect. This
     correction stops a hub from drawing everyone into one pool. It ends when few nodes still want to move.
     """
-    arcs = both_ways(graph.edges.select("src", "dst"))
-    total_volume = 2.0 * graph.edge_count
-    degree = (F.col("out_degree") + F.col("in_degree")).alias("degree")
-    start = graph.users.select("node", degree, F.col("node").alias("label"))
-    state = WorkingTable(start, "pools", restless=F.count("*"))
-    volumes = WorkingTable(start.select("label", F.col("degree").alias("volume")), "volumes")
+    # Labels and turns come from the user's id, so the pools do not depend on how Spark partitioned the data.
+    seed = F.shiftrightunsigned(F.xxhash64("user_id"), 1)
+    start = graph.users.select("node", degree().alias("degree"), seed.alias("seed"), seed.alias("label"))
+    state = WorkingTable(start, "pools")
     for step in range(max_steps):
+        with scratch_scope():
+            may_move = F.pmod(F.xxhash64("seed", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
+            label = F.when(may_move, F.col("wish")).otherwise(F.col("home"))
+            restless = F.count_if(F.col("wish") != F.col("home"))
+            state.update(_best_moves(graph, state.rows).withColumn("label", label), restless=restless)
         if state.measured["restless"] <= settled_share * state.count:
             break
-        labels = state.rows.select("node", "label")
-        neighbouring = arcs.join(labels.toDF("dst", "label"), "dst").select("src", "label", F.lit(1).alias("links"))
-        options = (
-            labels.withColumn("links", F.lit(0))
-            .union(neighbouring)
-            .groupBy("node", "label")
-            .agg(F.sum("links").alias("links"))
-            .join(volumes.rows, "label")
-            .join(state.rows.select("node", "degree", F.col("label").alias("home")), "node")
-        )
-        others_volume = F.col("volume") - F.when(F.col("label") == F.col("home"), F.col("degree")).otherwise(0)
-        tie_break = F.pmod(F.xxhash64("label"), F.lit(2**20)) / 2**21 / total_volume
-        gain = F.col("links") - F.col("degree") / total_volume * others_volume + tie_break
-        wishes = options.groupBy("node", "degree", "home").agg(F.max_by("label", gain).alias("wish"))
-        may_move = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
-        moved = wishes.withColumn("label", F.when(may_move, F.col("wish")).otherwise(F.col("home")))
-        state.update(moved, restless=F.count_if(F.col("wish") != F.col("home")))
-        volumes.update(state.rows.groupBy("label").agg(F.sum("degree").alias("volume")))
-    return state.rows.select("node", "label")
+    # Whoever sat the last step out gets their wish now.
+    return state.rows.select("node", F.col("wish").alias("label"))
+
+
+def _best_moves(graph: NumberedGraph, nodes: DataFrame) -> DataFrame:
+    """Each node's present pool (``home``), and the best of that and its neighbours' pools (``wish``)."""
+    total_volume = 2.0 * graph.edge_count
+    volumes = materialize(nodes.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
+    labels = nodes.select("node", "label")
+    neighbouring = both_ways(graph.edges).join(labels.toDF("dst", "label"), "dst").select("src", "label", F.lit(1))
+    options = (
+        labels.withColumn("links", F.lit(0))
+        .union(neighbouring)
+        .groupBy("node", "label")
+        .agg(F.sum("links").alias("links"))
+        .join(volumes, "label")
+        .join(nodes.select("node", "degree", "seed", F.col("label").alias("home")), "node")
+    )
+    others_volume = F.col("volume") - F.when(F.col("label") == F.col("home"), F.col("degree")).otherwise(0)
+    tie_break = F.col("label") / 2.0**64
+    gain = F.col("links") * total_volume - F.col("degree").cast("double") * others_volume + tie_break
+    return options.groupBy("node", "degree", "seed", "home").agg(F.max_by("label", gain).alias("wish"))
 
 
 def like_communities(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The graphs that swipes and matches form, and their compact numbered form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requited.functions.pairs import is_like_of_another, unordered_pair
@@ -30,6 +30,10 @@ def at_end(nodes: DataFrame, end: str) -> DataFrame:
     return nodes.toDF(*[end if name == "node" else f"{end}_{name}" for name in nodes.columns])
 
 
+def degree() -> Column:
+    return F.col("out_degree") + F.col("in_degree")
+
+
 class NumberedGraph:
     """A graph whose users are replaced by numbers, which are far cheaper to shuffle and compare than ids.
 
@@ -44,7 +48,7 @@ class NumberedGraph:
         degrees = ends.groupBy("user_id").agg(
             F.count_if(F.col("end") == 0).alias("out_degree"), F.count_if(F.col("end") == 1).alias("in_degree")
         )
-        order = [(F.col("out_degree") + F.col("in_degree")).desc(), F.xxhash64("user_id"), "user_id"]
+        order = [degree().desc(), F.xxhash64("user_id"), "user_id"]
         self.users = sorted_with_serial(degrees, order).select(F.col("_serial").alias("node"), *degrees.columns)
         numbers = self.users.select("user_id", "node")
         numbered = named.rows.join(numbers.toDF("src", "from_node"), "src").join(numbers.toDF("dst", "to_node"), "dst")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requited.functions.pairs import PAIR, has_both_ids, is_like_of_another, recipient, sender
-from requited.functions.times import DAY, micros
+from requited.functions.times import DAY, HOUR, micros, period_number
 from requited.models.classifier import count_or_zero, fit_probability, smoothed_log_odds
 from requited.operators.like_history import LIKE_LIFETIME, pair_likes
 from requited.operators.matching import latest_ingest_time
@@ -21,9 +21,10 @@ _ACTIVITY_FADES_IN = 10 * DAY
 
 
 def _split_in_time(swipes: DataFrame, earlier_share: float) -> tuple[DataFrame, DataFrame]:
-    time = F.unix_micros("ingest_time")
-    cut = swipes.agg(F.percentile_approx(time, earlier_share)).first()[0] or 0
-    return swipes.where(time <= cut), swipes.where(time > cut)
+    """Cut at the end of the hour by which ``earlier_share`` of the rows have arrived."""
+    hour = period_number("ingest_time", HOUR)
+    cut = swipes.agg(F.percentile(hour, earlier_share)).first()[0] or 0
+    return swipes.where(hour <= cut), swipes.where(hour > cut)
 
 
 def _with_history(rows: DataFrame, history: DataFrame) -> DataFrame:

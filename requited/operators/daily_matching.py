@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requited.functions.times import instant, utc_date
-from requited.operators.like_history import HOT_PAIR_LIKES, LIKE, LIKE_LIFETIME, WAIT, LikeHistory, request_likes
-from requited.operators.matching import is_matched, is_pending, matches_of
-from requited.schemas import DATE, TEXT, columns
+from requited.operators.like_history import HOT_PAIR_LIKES, LIKE_LIFETIME, LikeHistory, request_likes
+from requited.operators.matching import is_matched, is_pending, match_columns
+from requited.schemas import DATE, LONG, TEXT, TIME, columns
+from requited.session import PARTITIONED_WRITE_SETTINGS, temporary_settings
 from requited.sources.inputs import no_rows
 from requited.sources.paths import SharedPath
 from requited.sources.scratch import new_folder, scratch_scope
 
-_STORED_WAIT = columns(WAIT, run_date=DATE, status=TEXT)
+_MATCH = columns(request_id=LONG, first_request_id=LONG, user_a_id=TEXT, user_b_id=TEXT, matched_at=TIME, match_id=TEXT)
+_WAIT = columns(_MATCH, waiting_since=TIME)
 
 
 class DailyMatcher:
@@ -44,9 +46,10 @@ class DailyMatcher:
         if finished:
             likes = likes.unionByName(self._pending_after(finished[-1]))
         status = F.when(is_matched(), "matched").when(is_pending(self.lifetime, end), "pending").otherwise("expired")
-        waits = LikeHistory(likes, hot_likes).waits(self.lifetime).withColumn("status", status)
+        waits = LikeHistory(likes, hot_likes).waits(self.lifetime)
+        since = F.timestamp_micros("liked_us").alias("waiting_since")
         draft = self.root.new_draft()
-        waits.write.partitionBy("status").parquet(draft.uri)
+        waits.select(*match_columns(), since, status.alias("status")).write.partitionBy("status").parquet(draft.uri)
         if not draft.publish_as(self.root / f"run_date={day}"):
             draft.discard()
 
@@ -54,19 +57,20 @@ class DailyMatcher:
         """Run every day of ``requests`` in order. They are split by day once, so each run reads only its own."""
         by_day = new_folder(self.spark, "requests-by-day")
         dated = requests.withColumn("day", utc_date("ingest_time"))
-        dated.hint("rebalance", "day").write.partitionBy("day").parquet(by_day)
+        with temporary_settings(self.spark, PARTITIONED_WRITE_SETTINGS):
+            dated.hint("rebalance", "day").write.partitionBy("day").parquet(by_day)
         for day, size in sorted(dated.groupBy("day").count().collect()):
             own_requests = self.spark.read.schema(requests.schema).parquet(f"{by_day}/day={day}")
             self.run_day(day, own_requests, HOT_PAIR_LIKES if size >= HOT_PAIR_LIKES else None)
 
     def matches(self) -> DataFrame:
-        return matches_of(self._waits().where(F.col("status") == "matched"))
+        return self._waits().where(F.col("status") == "matched").select(*_MATCH.names)
 
     def summary(self) -> DataFrame:
         """Per run: the waits it started (``stored``), ``matched``, saw ``expired`` and left ``pending``."""
         days = F.lit([day.isoformat() for day in self.finished_days()]).cast("array<date>")
         runs = self.spark.range(1).select(F.explode(days).alias("run_date"))
-        started_that_day = utc_date(F.timestamp_micros("liked_us")) == F.col("run_date")
+        started_that_day = utc_date("waiting_since") == F.col("run_date")
         return (
             self._waits()
             .unionByName(runs, allowMissingColumns=True)
@@ -79,8 +83,11 @@ class DailyMatcher:
 
     def _waits(self) -> DataFrame:
         self.root.make_folder()
-        return self.spark.read.schema(_STORED_WAIT).parquet(self.root.uri)
+        return self.spark.read.schema(columns(_WAIT, run_date=DATE, status=TEXT)).parquet(self.root.uri)
 
     def _pending_after(self, day: date) -> DataFrame:
+        """The likes behind the waits that this day's run left open."""
         folder = self.root / f"run_date={day}" / "status=pending"
-        return self.spark.read.schema(LIKE).parquet(folder.uri) if folder.exists() else no_rows(self.spark, LIKE)
+        waits = self.spark.read.schema(_WAIT).parquet(folder.uri) if folder.exists() else no_rows(self.spark, _WAIT)
+        likes = waits.select("first_request_id", "user_a_id", "user_b_id", "waiting_since", F.lit(True))
+        return request_likes(likes.toDF("request_id", "user_id", "target_id", "ingest_time", "is_like"))

@@ -1,9 +1,9 @@
 """Reading and checking the lake."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -40,12 +40,21 @@ def swipes_in(lake: Lake, start: datetime, end: datetime, regions: Collection[st
     return lake.read_partitions(*days, regions).where(ingested_between(start, end))
 
 
+def _has_ids(user_id: str | None = None, target_id: str | None = None) -> Column:
+    wanted = {"user_id": user_id, "target_id": target_id}
+    return reduce(and_, [F.col(name) == value for name, value in wanted.items() if value is not None], F.lit(True))
+
+
 def who_swiped(swipes: DataFrame, user_id: str | None = None, target_id: str | None = None) -> DataFrame:
-    """Swipes by a user, on a target, or both. The filters reach the scan, which skips clustered files by them."""
-    for column, wanted in (("user_id", user_id), ("target_id", target_id)):
-        if wanted is not None:
-            swipes = swipes.where(F.col(column) == wanted)
-    return swipes
+    """Swipes by a user, on a target, or both. The filter reaches the scan, which skips clustered files by it."""
+    return swipes.where(_has_ids(user_id, target_id))
+
+
+def run_lookups(swipes: DataFrame, lookups: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Several named :func:`who_swiped` lookups in one scan. A row appears under each ``lookup`` that it answers."""
+    conditions = {name: _has_ids(**ids) for name, ids in lookups.items()}
+    answered = F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
+    return swipes.where(reduce(or_, conditions.values())).select(F.explode(answered).alias("lookup"), "*")
 
 
 def verify_lake(rows: DataFrame, preview_rows: int = 5) -> DataFrame:

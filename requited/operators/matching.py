@@ -25,21 +25,21 @@ def latest_ingest_time(swipes: DataFrame) -> Column:
     return swipes.agg(F.max("ingest_time")).scalar()
 
 
-def matches_of(waits: DataFrame) -> DataFrame:
-    """The waits that were answered, as matches. User A waited and user B replied."""
-    return waits.where(is_matched()).select(
+def match_columns() -> tuple[Column, ...]:
+    """A wait in the terms of a match: user A waited, user B replied. What stems from the reply is null without one."""
+    return (
         F.col("reply_id").alias("request_id"),
         F.col("like_id").alias("first_request_id"),
         sender().alias("user_a_id"),
         recipient().alias("user_b_id"),
         F.timestamp_micros("reply_us").alias("matched_at"),
-        match_id("reply_id").alias("match_id"),
+        F.when(is_matched(), match_id("reply_id")).alias("match_id"),
     )
 
 
 def detect_matches(requests: DataFrame, lifetime: timedelta | None = LIKE_LIFETIME) -> DataFrame:
     """One row per match. A match uses up both likes, so a pair needs two fresh ones to match again."""
-    return matches_of(LikeHistory(request_likes(requests)).waits(lifetime))
+    return LikeHistory(request_likes(requests)).waits(lifetime).where(is_matched()).select(*match_columns())
 
 
 def swipe_outcomes(requests: DataFrame, lifetime: timedelta | None = LIKE_LIFETIME) -> DataFrame:

@@ -1,24 +1,26 @@
 """Rates over time and the dashboard's figures. Rows are counted per second first; the rest works on those counts."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requited import schemas
-from requited.functions.times import DAY, SECOND, floor_div, period_number, period_start, time_of_day_label
+from requited.functions.times import DAY, SECOND, floor_div, instant, period_number, period_start, time_of_day_label
 from requited.operators.ordering import with_preceding
 
 # How much the dashboard shows: entries in its list of matches, and seconds in its chart.
 RECENT_MATCHES, CHART_POINTS = 50, 60
 
 
-def count_per_second(rows: DataFrame, time: str, name: str) -> DataFrame:
-    """One row per UTC second that holds any row."""
-    return rows.groupBy(period_start(time, SECOND).alias("second_start")).agg(F.count("*").alias(name))
+def _count_per_bucket(rows: DataFrame, time: str, bucket: timedelta, name: str) -> DataFrame:
+    """One row per bucket that holds any row, under the UTC second at which the bucket starts."""
+    return rows.groupBy(period_start(time, bucket).alias("second_start")).agg(F.count("*").alias(name))
 
 
-def match_velocity(deliveries: DataFrame) -> DataFrame:
-    """Matches received per second. A redelivery counts again."""
-    return count_per_second(deliveries, "received_at", "matches")
+def match_velocity(deliveries: DataFrame, bucket: timedelta = SECOND) -> DataFrame:
+    """Matches received per second, or per longer bucket, in a table or a stream. A redelivery counts again."""
+    return _count_per_bucket(deliveries, "received_at", bucket, "matches")
 
 
 def _with_earlier_seconds(series: DataFrame, **aggregates) -> DataFrame:
@@ -52,10 +54,11 @@ def match_stats(velocity: DataFrame) -> DataFrame:
     )
 
 
-def rate_chart(velocity: DataFrame, points: int = CHART_POINTS) -> DataFrame:
-    """The last ``points`` seconds, oldest first, with 0 for idle ones."""
-    latest = velocity.orderBy(F.desc("second_start")).limit(points)
-    end = latest.agg(F.unix_seconds(F.max("second_start")).alias("end")).dropna()
+def rate_chart(velocity: DataFrame, points: int = CHART_POINTS, as_of: datetime | None = None) -> DataFrame:
+    """The ``points`` seconds up to ``as_of`` (by default the last match), oldest first, with 0 for idle ones."""
+    past = velocity.where(F.col("second_start") <= instant(as_of)) if as_of else velocity
+    latest = past.orderBy(F.desc("second_start")).limit(points)
+    end = latest.agg(F.unix_seconds(instant(as_of) if as_of else F.max("second_start")).alias("end")).dropna()
     numbered = end.select("end", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point_no"))
     seconds = numbered.withColumn("second_start", F.timestamp_seconds(F.col("end") - points + F.col("point_no")))
     chart = seconds.join(latest, "second_start", "left")
@@ -76,11 +79,11 @@ def recent_deliveries(deliveries: DataFrame, count: int = RECENT_MATCHES) -> Dat
     )
 
 
-def swipe_throughput(swipes: DataFrame) -> DataFrame:
-    """Swipes per second, with the running total and the mean rate since the first second, idle ones included."""
-    series = count_per_second(swipes, "ingest_time", "swipes")
+def swipe_throughput(swipes: DataFrame, bucket: timedelta = SECOND) -> DataFrame:
+    """Swipes per bucket, with the running total and the mean rate per second since the start, idle time included."""
+    series = _count_per_bucket(swipes, "ingest_time", bucket, "swipes")
     total = _or_zero("total") + F.col("swipes")
-    elapsed = F.unix_seconds("second_start") - F.unix_seconds(F.coalesce("start", "second_start")) + 1
+    elapsed = F.unix_seconds("second_start") - F.unix_seconds(F.coalesce("start", "second_start")) + bucket // SECOND
     return _with_earlier_seconds(series, total=(F.sum, "swipes"), start=(F.min, "second_start")).select(
         "second_start",
         "swipes",

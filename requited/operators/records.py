@@ -11,6 +11,7 @@ from requited.sources.scratch import materialize
 from requited.sources.tables import AppendTable
 
 POSITIONED_SWIPE = schemas.columns(schemas.LOG_POSITION, schemas.SWIPE)
+DISTINCT_MATCH = schemas.columns(schemas.MATCH, first_seen=schemas.TIME, deliveries=schemas.LONG)
 
 
 class UndecodableRecordError(ValueError):

@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requited.functions.pairs import is_between_two_users
 from requited.functions.times import is_plausible_ms
+from requited.schemas import BYTES, DATE, TEXT, columns
 from requited.sources.lake import PARTITION
+from requited.sources.tables import UpsertTable
+
+_DAILY_SKETCH = columns(ingest_date=DATE, region=TEXT, users=BYTES)
 
 # HyperLogLog with 2^13 registers: at most 8 KB a sketch, and a standard error of about 1.1%.
 _REGISTER_BITS = 13
@@ -20,24 +24,32 @@ def _user_sketch(only_where: Column | bool = True) -> Column:
     return F.hll_sketch_agg(F.when(F.lit(only_where), F.xxhash64("user_id")), _REGISTER_BITS)
 
 
-def daily_user_sketches(lake: DataFrame) -> DataFrame:
-    """One sketch of the active swipers per day and region."""
-    return lake.where(F.col("user_id").isNotNull()).groupBy(*PARTITION).agg(_user_sketch().alias("users"))
+class ActiveUsers:
+    """A stored sketch of the active swipers per day and region. Adding the same swipes twice changes nothing."""
 
+    def __init__(self, spark: SparkSession, location: str):
+        self.sketches = UpsertTable(
+            spark, location, _DAILY_SKETCH, PARTITION, lambda: [F.hll_union_agg("users").alias("users")]
+        )
 
-def active_users(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
-    """Distinct swipers in the given numbers of days up to each day, from the daily sketches alone."""
-    aged = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("users")))).alias(f"users_{days}d")
-        for days in spans
-    ]
-    return (
-        aged.groupBy(F.date_add("ingest_date", "age").alias("ingest_date"), "region")
-        .agg(*estimates, F.min("age").alias("youngest"))
-        .where(F.col("youngest") == 0)
-        .drop("youngest")
-    )
+    def add(self, lake_rows: DataFrame) -> None:
+        swipes = lake_rows.where(F.col("user_id").isNotNull())
+        self.sketches.upsert(swipes.groupBy(*PARTITION).agg(_user_sketch().alias("users")))
+
+    def estimates(self, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
+        """Distinct swipers in the given numbers of days up to each stored day, from the sketches alone."""
+        aged = self.sketches.read().withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+
+        def users_within(days: int) -> Column:
+            merged = F.hll_union_agg(F.when(F.col("age") < days, F.col("users")))
+            return F.hll_sketch_estimate(merged).alias(f"users_{days}d")
+
+        return (
+            aged.groupBy(F.date_add("ingest_date", "age").alias("ingest_date"), "region")
+            .agg(*map(users_within, spans), F.min("age").alias("youngest"))
+            .where(F.col("youngest") == 0)
+            .drop("youngest")
+        )
 
 
 def audience_estimates(swipes: DataFrame) -> DataFrame:

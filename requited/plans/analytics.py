@@ -8,7 +8,7 @@ from requited.functions.times import MINUTE
 from requited.operators import engagement, sketches, traffic, trends
 from requited.plans.sql_parts import UNAMBIGUOUS_USERS, both_sides, trends_of
 from requited.sources.inputs import read_input
-from requited.sources.scratch import materialize
+from requited.sources.scratch import new_folder
 
 _LIKES = "(SELECT * FROM swipe_lake WHERE is_like AND user_id <> target_id)"
 
@@ -156,8 +156,9 @@ FROM (SELECT cohort_week, owner_id IS NOT NULL AS matched_first_week, ((week - c
 
 def active_users_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily, weekly and four-weekly active swipers per region, from stored daily sketches."""
-    daily = materialize(sketches.daily_user_sketches(read_input(spark, sf_dir, "swipe_lake")), "daily-user-sketches")
-    return sketches.active_users(daily)
+    active = sketches.ActiveUsers(spark, new_folder(spark, "active-users"))
+    active.add(read_input(spark, sf_dir, "swipe_lake"))
+    return active.estimates()
 
 
 def fan_counts_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -168,9 +168,7 @@ WHERE ingest_time >= '{SLICE_RANGE[0]}' AND ingest_time < '{SLICE_RANGE[1]}' AND
 
 def who_swiped_whom(spark: SparkSession, sf_dir: str, lookups: Mapping[str, Mapping[str, str]] = LOOKUPS) -> DataFrame:
     """The lake rows that answer each named lookup by swiper, by target or by both."""
-    lake = read_input(spark, sf_dir, "swipe_lake")
-    hits = [lake_queries.who_swiped(lake, **ids).withColumn("lookup", F.lit(name)) for name, ids in lookups.items()]
-    return reduce(DataFrame.unionByName, hits).select("lookup", *lake.columns)
+    return lake_queries.run_lookups(read_input(spark, sf_dir, "swipe_lake"), lookups)
 
 
 WHO_SWIPED_WHOM_SQL = " UNION ALL ".join(

@@ -148,7 +148,7 @@ def swipe_to_timeline_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay(read_input(spark, sf_dir, "swipe_requests"), F.unix_micros("ingest_time"), min_segments=2)
     warehouse = Warehouse.fresh(spark)
     for _ in replay.deliveries():
-        run_live_path(warehouse, replay.stream(), every=None, policy=_in_order_policy(replay))
+        run_live_path(warehouse, replay.stream(), replay.run, _in_order_policy(replay))
     return warehouse.timeline.items()
 
 

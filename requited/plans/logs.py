@@ -8,8 +8,8 @@ from requited.operators import records
 from requited.operators.log_gaps import offset_gaps
 from requited.plans.sql_parts import DECODED_MATCHES, DECODED_SWIPES
 from requited.sources.inputs import read_input
-from requited.sources.scratch import materialize, new_folder
-from requited.sources.tables import AppendTable
+from requited.sources.scratch import new_folder
+from requited.sources.tables import AppendTable, SnapshotTable
 from requited.sources.warehouse import Warehouse
 from requited.streaming.consumers import publish_deliveries, publish_swipes
 
@@ -83,7 +83,9 @@ FROM decoded_swipes
 
 def decode_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a table with each match of the match log once, and return it."""
-    return materialize(records.distinct_matches(read_input(spark, sf_dir, "match_log")), "matches")
+    table = SnapshotTable(spark, new_folder(spark, "matches"), records.DISTINCT_MATCH)
+    table.overwrite(records.distinct_matches(read_input(spark, sf_dir, "match_log")))
+    return table.read()
 
 
 DECODE_MATCHES_SQL = f"""

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 # Applied to everything that the library writes, whoever built the session.
 STEP_SETTINGS = {
+    # Spark turns this off around a stateful stream, but the batch steps behind its sink need it.
+    "spark.sql.adaptive.enabled": "true",
     # One user can be on a third of all rows, so splitting a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 timestamps carry no statistics, so a time filter could not skip files.

@@ -64,8 +64,7 @@ class SharedPath:
             stream.close()
 
     def write_json(self, value: Any) -> None:
-        """Create the file; an existing one is an error."""
-        stream = self._file_system.create(self._path, False)
+        stream = self._file_system.create(self._path)
         try:
             stream.write(json.dumps(value).encode())
         finally:
@@ -104,10 +103,10 @@ class Draft(SharedPath):
 
 def pinned(folder: SharedPath, name: str, choose: Callable[[], Any]) -> Any:
     """A value that is chosen on first use and read back ever after, such as a stream's starting position."""
-    stored = folder / f"_{name}.json"
+    stored = folder / f"_{name}"
     if not stored.exists():
         draft = folder.new_draft()
-        draft.write_json(choose())
+        (draft / "value.json").write_json(choose())
         if not draft.publish_as(stored):
             draft.discard()
-    return stored.read_json()
+    return (stored / "value.json").read_json()

@@ -8,9 +8,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from requited.session import STEP_SETTINGS, temporary_settings
 from requited.sources.paths import Draft, SharedPath
@@ -56,32 +58,37 @@ def _intermediate_folder(spark: SparkSession, label: str) -> Draft:
     return folder
 
 
-def _store(rows: DataFrame, location: str) -> DataFrame:
+def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
     with temporary_settings(rows.sparkSession, STEP_SETTINGS):
-        rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+        rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+def _store_and_measure(rows: DataFrame, folder: SharedPath, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in {"count": F.count("*"), **measures}.items()]
+    return _store(rows.observe(observation, *named), folder), observation.get
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
-    return _store(rows, _intermediate_folder(rows.sparkSession, label).uri)
+    return _store(rows, _intermediate_folder(rows.sparkSession, label))
 
 
 class WorkingTable:
-    """The current state of an iterative job. Storing a new state removes the one before it."""
+    """The current state of an iterative job. Storing a new state removes the one before it.
+
+    ``rows`` is that state. Its ``count`` and the aggregates in ``measured`` were taken while it was written.
+    """
 
     def __init__(self, rows: DataFrame, label: str, **measures: Column):
-        self._label = label
+        self._home = _intermediate_folder(rows.sparkSession, label)
         self._folder: Draft | None = None
         self.update(rows, **measures)
 
     def update(self, rows: DataFrame, **measures: Column) -> None:
-        """Store ``rows``. Their ``count`` and the aggregates in ``measures`` are taken during the write."""
-        observation = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        previous, self._folder = self._folder, _intermediate_folder(rows.sparkSession, self._label)
-        self.rows = _store(rows.observe(observation, F.count("*").alias("count"), *named), self._folder.uri)
-        self.measured = observation.get
+        previous, self._folder = self._folder, Draft(self._home, "state")
+        self.rows, self.measured = _store_and_measure(rows, self._folder, **measures)
         self.count = self.measured["count"]
         if previous:
             previous.discard()
@@ -91,17 +98,14 @@ class GrowingTable:
     """Results that an iterative job settles step by step, read at the end as one table."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self._location = _intermediate_folder(spark, label).uri
-        self._steps = 0
+        self._home = _intermediate_folder(spark, label)
+        self._schema: StructType | None = None
 
     def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Store one step's rows; returns them and their number."""
-        observation = Observation()
-        self._steps += 1
         self._schema = rows.schema
-        stored = _store(rows.observe(observation, F.count("*").alias("count")), f"{self._location}/{self._steps}")
-        return stored, observation.get["count"]
+        stored, measured = _store_and_measure(rows, Draft(self._home, "step"))
+        return stored, measured["count"]
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self._location)
+        return self._home.spark.read.load(self._home.uri, "parquet", self._schema, recursiveFileLookup=True)

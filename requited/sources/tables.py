@@ -19,7 +19,10 @@ from requited.sources.paths import Draft, SharedPath
 
 COMMIT_NOTE = "_commit.json"
 
+Note = dict[str, Any]
 Progress = Mapping[str, Any]
+# Checks and edits the note that is about to be published under the given commit number.
+Revision = Callable[[Note, int], None]
 
 
 class Batch(NamedTuple):
@@ -30,7 +33,7 @@ class Batch(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """The files that one commit wrote to one partition."""
+    """The files that one commit wrote to one partition. ``label`` is the writer's remark on their layout."""
 
     commit: int
     partition: str
@@ -44,6 +47,14 @@ class WriteConflictError(RuntimeError):
     """Another job changed what this write was based on. Nothing was stored; the job can be run again."""
 
 
+def _is_noted(batch: Batch | None, note: Note) -> bool:
+    return batch is not None and note["batches"].get(batch.writer, -1) >= batch.number
+
+
+def _pieces_in(note: Note) -> list[Piece]:
+    return [Piece(*fields) for fields in note.get("pieces", [])]
+
+
 class CommitFolders:
     """What all tables share: numbered commit folders, and the note in the latest one."""
 
@@ -64,7 +75,7 @@ class CommitFolders:
     def create(self) -> None:
         """Create the table, empty, unless it exists. One that exists in another shape is an error."""
         if not self.exists():
-            self._commit(self.root.new_draft(), 0)
+            self._commit(self.root.new_draft())
         if self.stored_definition() != self._definition():
             raise ValueError(f"{self.root.uri} holds a different table: {self.stored_definition()}")
 
@@ -74,7 +85,7 @@ class CommitFolders:
 
     def has(self, batch: Batch | None) -> bool:
         """Whether this batch is stored already."""
-        return batch is not None and self._note()["batches"].get(batch.writer, -1) >= batch.number
+        return _is_noted(batch, self._note())
 
     def progress(self) -> dict[str, Any]:
         """Small values that writers stored together with their rows, such as a stream's clock."""
@@ -90,7 +101,7 @@ class CommitFolders:
     def _commits(self) -> list[int]:
         return [int(number) for number in self.root.partition_values("commit")]
 
-    def _note(self, commit: int | None = None) -> dict[str, Any]:
+    def _note(self, commit: int | None = None) -> Note:
         commit = self.last_commit() if commit is None else commit
         if not commit:
             return {"definition": self._definition(), "batches": {}, "progress": {}}
@@ -103,15 +114,25 @@ class CommitFolders:
         return draft
 
     def _commit(
-        self, draft: Draft, base: int, batch: Batch | None = None, progress: Progress | None = None, **more: Any
+        self, draft: Draft, batch: Batch | None = None, progress: Progress | None = None, revise: Revision | None = None
     ) -> None:
-        note = {**self._note(base), **more}
-        note["batches"].update([batch] if batch else [])
-        note["progress"].update(progress or {})
-        (draft / COMMIT_NOTE).write_json(note)
-        if self.has(batch) or not draft.publish_as(self._folder(base + 1)):
+        """Publish a draft as the next commit. If another writer takes that number first, build on theirs."""
+        try:
+            while True:
+                base = self.last_commit()
+                note = self._note(base)
+                if _is_noted(batch, note):
+                    raise WriteConflictError(f"another job wrote the same batch to {self.root.uri}")
+                note["batches"].update([batch] if batch else [])
+                note["progress"].update(progress or {})
+                if revise:
+                    revise(note, base + 1)
+                (draft / COMMIT_NOTE).write_json(note)
+                if draft.publish_as(self._folder(base + 1)):
+                    return
+        except WriteConflictError:
             draft.discard()
-            raise WriteConflictError(f"another job wrote to {self.root.uri} at the same time")
+            raise
 
 
 class AppendTable(CommitFolders):
@@ -125,9 +146,13 @@ class AppendTable(CommitFolders):
         self, rows: DataFrame, batch: Batch | None = None, progress: Progress | None = None, after: int | None = None
     ) -> None:
         """Add ``rows``. With ``after``, the write fails unless it directly follows that commit."""
+
+        def check_predecessor(_note: Note, commit: int) -> None:
+            if after not in (None, commit - 1):
+                raise WriteConflictError(f"another job appended to {self.root.uri} first")
+
         if not self.has(batch):
-            draft = self._draft(rows)
-            self._commit(draft, self.last_commit() if after is None else after, batch, progress)
+            self._commit(self._draft(rows), batch, progress, check_predecessor)
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read) if self.root.exists() else no_rows(self.spark, self.schema)
@@ -143,8 +168,8 @@ class AppendTable(CommitFolders):
 class SnapshotTable(CommitFolders):
     """A table whose rows can also be replaced: the latest commit's note lists the pieces that count."""
 
-    def pieces(self, commit: int | None = None) -> list[Piece]:
-        return [Piece(*fields) for fields in self._note(commit).get("pieces", [])]
+    def pieces(self) -> list[Piece]:
+        return _pieces_in(self._note())
 
     def read(self, pieces: Sequence[Piece] | None = None) -> DataFrame:
         """The current rows, or those of some pieces. No other folder is listed or opened."""
@@ -178,19 +203,22 @@ class SnapshotTable(CommitFolders):
         sizes = defaultdict(list)
         for path, size in draft.file_sizes("*/" * len(self.partition_by) + "part-*").items():
             sizes[path.rpartition("/")[0]].append(size)
-        base = self.last_commit()
-        current = set(self.pieces(base))
-        if not current.issuperset(old):
-            draft.discard()
-            raise WriteConflictError(f"another job replaced the same rows of {self.root.uri}")
-        added = [Piece(base + 1, name, len(files), sum(files), len(sizes), label) for name, files in sizes.items()]
-        self._commit(draft, base, batch, progress, pieces=sorted(current.difference(old)) + added)
+        added: list[Piece] = []
+
+        def swap(note: Note, commit: int) -> None:
+            current = set(_pieces_in(note))
+            if not current.issuperset(old):
+                raise WriteConflictError(f"another job replaced the same rows of {self.root.uri}")
+            added[:] = [Piece(commit, name, len(files), sum(files), len(sizes), label) for name, files in sizes.items()]
+            note["pieces"] = sorted(current.difference(old)) + added
+
+        self._commit(draft, batch, progress, swap)
         return added
 
     def retired_folders(self) -> list[str]:
         """Commit folders that the table no longer uses. They stay for older readers, until retention removes them."""
         last = self.last_commit()
-        used = {piece.commit for piece in self.pieces(last)}
+        used = {piece.commit for piece in _pieces_in(self._note(last))}
         return [self._folder(commit).uri for commit in sorted(self._commits()) if commit < last and commit not in used]
 
 
@@ -201,8 +229,8 @@ class StateTable(SnapshotTable):
         super().__init__(spark, location, schema, partition_by)
         self._written: list[Draft] = []
 
-    def _commit(self, draft: Draft, *args: Any, **more: Any) -> None:
-        super()._commit(draft, *args, **more)
+    def _commit(self, draft: Draft, *details: Any) -> None:
+        super()._commit(draft, *details)
         retired = set(self.retired_folders())
         for folder in self._written:
             if folder.uri in retired:

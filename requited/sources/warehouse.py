@@ -27,6 +27,7 @@ class Warehouse:
         self.spark = spark
         self.root = SharedPath(spark, location)
         self.namespace = self.root / namespace
+        self.checkpoints = self.root / "checkpoints" / namespace
         self.swipe_log = open_log(spark, swipe_log or (self.root / "logs" / SWIPE_TOPIC).uri, SWIPE_TOPIC)
         self.match_log = open_log(spark, match_log or (self.root / "logs" / MATCH_TOPIC).uri, MATCH_TOPIC)
         self.lake = Lake(spark, self.table_location("lake"))
@@ -42,7 +43,7 @@ class Warehouse:
         return (self.namespace / name).uri
 
     def checkpoint(self, job: str) -> str:
-        return (self.root / "checkpoints" / self.namespace.name / job).uri
+        return (self.checkpoints / job).uri
 
     def quarantine(self, job: str) -> AppendTable:
         """The records that one job has set aside."""

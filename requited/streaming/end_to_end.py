@@ -11,7 +11,7 @@ from requited.sources.logs import EARLIEST
 from requited.sources.warehouse import Warehouse
 from requited.streaming.consumers import publish_swipes, start_lake_ingestion, start_match_consumer
 from requited.streaming.matcher import start_matcher
-from requited.streaming.runtime import DEFAULT_INTERVAL, StreamRun, finish
+from requited.streaming.runtime import StreamRun, finish
 from requited.streaming.wait_state import WaitPolicy
 
 
@@ -20,24 +20,21 @@ class RowCountError(RuntimeError):
 
 
 def start_live_path(
-    warehouse: Warehouse, requests: DataFrame, every: str | None = DEFAULT_INTERVAL, policy: WaitPolicy = WaitPolicy()
+    warehouse: Warehouse, requests: DataFrame, run: StreamRun, policy: WaitPolicy = WaitPolicy()
 ) -> Iterator[StreamingQuery]:
     """Start the intake, the matcher and the match consumer, each when the caller asks for the next."""
-    intake, matcher = (StreamRun(warehouse.checkpoint(stage), every) for stage in ("intake", "matcher"))
-    yield publish_swipes(requests, warehouse.swipe_log, intake)
-    yield from start_matcher(warehouse.swipe_log, warehouse.match_log, matcher, EARLIEST, policy)
-    yield start_match_consumer(warehouse, every)
+    yield publish_swipes(requests, warehouse.swipe_log, run.part("intake"))
+    yield from start_matcher(warehouse.swipe_log, warehouse.match_log, run.part("matcher"), EARLIEST, policy)
+    yield start_match_consumer(warehouse, run.every)
 
 
-def run_live_path(
-    warehouse: Warehouse, requests: DataFrame, every: str | None = DEFAULT_INTERVAL, policy: WaitPolicy = WaitPolicy()
-) -> None:
+def run_live_path(warehouse: Warehouse, requests: DataFrame, run: StreamRun, policy: WaitPolicy = WaitPolicy()) -> None:
     """Take a stream of requests through the swipe log, the matcher and the match log to timelines and notifications.
 
-    The stages run side by side until stopped. With ``every=None`` each catches up in turn, and the call returns.
+    The stages run side by side until stopped. If ``run`` only catches up, they do so in turn and the call returns.
     """
-    stages = start_live_path(warehouse, requests, every, policy)
-    if every:
+    stages = start_live_path(warehouse, requests, run, policy)
+    if run.every:
         finish(*stages)
     else:
         for stage in stages:

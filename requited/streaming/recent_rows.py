@@ -42,7 +42,8 @@ class RecentRows:
         return self._table.read().where(F.unix_micros(self._time) >= self.progress()["horizon"]).drop("period")
 
     def advance(self, new_rows: DataFrame, horizon: int, batch: Batch, **progress: Any) -> None:
-        """Add rows, and forget all that lie before ``horizon``."""
+        """Add rows, and forget all that lie before ``horizon``, which never moves back."""
+        horizon = max(horizon, self.progress()["horizon"])
         first_period = horizon // micros(self._period)
         past = [piece for piece in self._table.pieces() if int(piece.partition.partition("=")[2]) < first_period]
         kept = new_rows.where(F.unix_micros(self._time) >= horizon)

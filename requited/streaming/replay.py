@@ -40,6 +40,9 @@ class Replay:
         cuts = timed.approxQuantile("arrival", [cut / segments for cut in range(1, segments)], 0.05 / segments)
         splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
         segmented = Bucketizer(splits=splits, inputCol="arrival", outputCol="segment").transform(timed)
+        if segments > min_segments:
+            # Otherwise every task could leave a small file in each of a long replay's many segments.
+            segmented = segmented.hint("rebalance", "segment")
         segmented.drop("arrival").write.partitionBy("segment").parquet(self._staged.uri)
         self._waiting = [f"segment={number}" for number in sorted(self._staged.partition_values("segment"), key=float)]
 

@@ -11,9 +11,10 @@ from requited.functions.times import DAY, MINUTE, floor_div, micros
 from requited.operators.ordering import with_preceding
 from requited.operators.records import POSITIONED_SWIPE, decode_swipes, is_valid, rejected
 from requited.sources.logs import per_partition
+from requited.sources.scratch import materialize
 from requited.sources.tables import AppendTable, Batch
 from requited.streaming.recent_rows import BEGINNING, END, RecentRows
-from requited.streaming.runtime import StreamRun, cached, start_batches
+from requited.streaming.runtime import StreamRun, start_batches
 
 _BLOCK_OFFSETS = 10_000
 
@@ -60,15 +61,15 @@ class Resequencer:
         new_clocks = {key: max(clocks.get(key, BEGINNING), shown.get(key, BEGINNING)) for key in self._partitions}
         complete_before = min(new_clocks.values(), default=BEGINNING) - self._lateness_us
 
-        with cached(self._judge(records, clocks)) as judged:
-            likes = judged.where(is_valid() & F.col("is_like")).select(*POSITIONED_SWIPE.names)
-            due = self.held.read().unionByName(likes).where(F.unix_micros("log_time") < complete_before)
-            self._quarantine.append(rejected(judged, "swipe_log"), batch)
-            self.ordered.append(due, batch)
-            horizon = max(complete_before, self.held.progress()["horizon"])
-            self.held.advance(likes, horizon, batch, clocks=new_clocks)
+        judged = materialize(self._judge(records, clocks).where(~is_valid() | F.col("is_like")), "judged")
+        likes = judged.where(is_valid()).select(*POSITIONED_SWIPE.names)
+        due = self.held.read().unionByName(likes).where(F.unix_micros("log_time") < complete_before)
+        self._quarantine.append(rejected(judged, "swipe_log"), batch)
+        self.ordered.append(due, batch)
+        self.held.advance(likes, complete_before, batch, clocks=new_clocks)
 
     def _judge(self, records: DataFrame, clocks: dict[str, int]) -> DataFrame:
+        """Decode the records, and give the late ones that ``reason``."""
         block = floor_div(F.col("log_offset"), _BLOCK_OFFSETS)
         timed = with_preceding(records, ["log_offset"], block, {"shown": (F.max, "log_time")}, ["log_partition"])
         clock = F.greatest(F.unix_micros("shown"), per_partition(clocks))

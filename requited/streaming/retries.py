@@ -53,7 +53,7 @@ class RetryFilter:
             return
         with_past = requests.unionByName(self.seen.read(), allowMissingColumns=True)
         self.kept.append(drop_retries(with_past, self._quiet).where(F.col("request_id").isNotNull()), batch)
-        horizon = max(self.seen.progress()["horizon"], latest_us(requests, "ingest_time") - micros(self._quiet) + 1)
+        horizon = latest_us(requests, "ingest_time") - micros(self._quiet) + 1
         recent = requests.where(F.unix_micros("ingest_time") >= horizon)
         last_sightings = recent.groupBy(*SWIPE.names).agg(F.max("ingest_time").alias("ingest_time"))
         self.seen.advance(last_sightings, horizon, batch)

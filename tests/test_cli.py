@@ -69,5 +69,5 @@ def test_an_unreadable_table_is_an_error(cli, tmp_path):
 
 
 def test_a_job_runs_by_name(cli, spark, awkward_dir, tmp_path):
-    cli("run", "recent_matches", awkward_dir, "--output", str(tmp_path / "result"))
+    cli("run-job", "recent_matches", awkward_dir, "--output", str(tmp_path / "result"))
     assert spark.read.parquet(str(tmp_path / "result")).count() == 50

@@ -1,6 +1,7 @@
 """Every ready-made job, over whole tables, against its SQL statement or its check."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -12,12 +13,23 @@ from tests.helpers import assert_equals_sql
 tables_in = cache(expectations.Tables)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    """The selected jobs' results. Small jobs mostly wait, so a few run at a time, each in its own session."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.function is test_job}
+
+    def compute(name):
+        return JOBS[name](spark.newSession(), tables_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compute, name) for name in JOBS if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job(spark, tables_dir, name):
-    job = JOBS[name]
-    result = job(spark, tables_dir)
-    if statement := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None):
+def test_job(results, tables_dir, name):
+    result = results[name].result()
+    if statement := getattr(sys.modules[JOBS[name].__module__], f"{name.upper()}_SQL", None):
         assert_equals_sql(result, statement, tables_dir)
     else:
-        getattr(expectations, f"check_{name}")(result.toArrow().to_pylist(), tables_in(tables_dir))
-    assert not spark.streams.active
+        getattr(expectations, f"check_{name}")(result.to_pylist(), tables_in(tables_dir))

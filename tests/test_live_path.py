@@ -160,7 +160,8 @@ def test_a_stopped_merge_can_be_repeated_and_pages_sort_by_number(spark, warehou
 
 def test_the_live_path_runs_continuously(spark, tmp_path, warehouse):
     requests = AppendTable(spark, str(tmp_path / "requests"), schemas.SWIPE_REQUEST)
-    stages = list(start_live_path(warehouse, requests.stream(), every="200 milliseconds"))
+    run = StreamRun(warehouse.checkpoints.uri, every="200 milliseconds")
+    stages = list(start_live_path(warehouse, requests.stream(), run))
     try:
         for request in swipes("A>B B>A@1"):
             requests.append(frame(spark, schemas.SWIPE_REQUEST, [request]))

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -27,6 +28,17 @@ def test_a_batch_is_appended_once_however_often_it_is_tried(spark, tmp_path, row
     assert_rows(table.read(), [("writer", 0), ("other", 0), ("writer", 1)])
 
 
+def test_writers_that_commit_at_the_same_time_all_succeed(spark, tmp_path, rows):
+    def write(number):
+        table = SnapshotTable(spark, str(tmp_path), COUNTER)
+        table.create()
+        table.replace([], rows(("a", number)))
+
+    with ThreadPoolExecutor(8) as writers:
+        list(writers.map(write, range(8)))
+    assert_rows(SnapshotTable(spark, str(tmp_path), COUNTER).read(), [("a", number) for number in range(8)])
+
+
 def test_an_append_that_must_follow_a_commit_notices_another_writer(spark, tmp_path, rows):
     table = AppendTable(spark, str(tmp_path), COUNTER)
     table.append(rows(("a", 1)))
