@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from requited.graph.edges import NumberedGraph, at_end, both_ways, degree
+from requited.graph.edges import Adjacency, NumberedGraph, both_ways, degree
 from requited.sources.scratch import GrowingTable, WorkingTable, materialize
 
+_RARE_CHANGES = 0.05
+
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each user's ``score``; they sum to 1. The score of users who like nobody is shared among everyone."""
     graph = NumberedGraph(edges)
+    adjacency = Adjacency(graph.edges)
     # Scores are kept at a mean of 1 and scaled at the end.
     measures = {"unspent": F.sum(F.when(F.col("out_degree") == 0, F.col("score")).otherwise(0.0))}
     state = WorkingTable(graph.users.select("node", "out_degree", F.lit(1.0).alias("score")), "pagerank", **measures)
     users = state.count
     for _ in range(iterations if users else 0):
-        shares = state.rows.select("node", F.try_divide("score", "out_degree").alias("share"))
-        received = graph.edges.join(at_end(shares, "src"), "src").select(F.col("dst").alias("node"), "src_share")
+        received = adjacency.send(state.rows.select("node", F.try_divide("score", "out_degree").alias("share")))
         base = 1 - damping + damping * state.measured["unspent"] / users
-        score = base + damping * F.coalesce(F.sum("src_share"), F.lit(0.0))
+        score = base + damping * F.coalesce(F.sum("share"), F.lit(0.0))
         everyone = state.rows.select("node", "out_degree").unionByName(received, allowMissingColumns=True)
         scores = everyone.groupBy("node").agg(F.max("out_degree").alias("out_degree"), score.alias("score"))
         state.update(scores, **measures)
@@ -33,20 +35,19 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     shuffle, so those of a hub never meet in one task. Once changes are rare, only their neighbours are recounted.
     """
     graph = NumberedGraph(edges)
-    arcs = both_ways(graph.edges)
+    adjacency = Adjacency(both_ways(graph.edges))
     changes = {"changes": F.count_if("changed")}
     start = graph.users.select("node", degree().alias("core"), F.lit(True).alias("changed"))
     state = WorkingTable(start, "cores", **changes)
-    highest_first = Window.partitionBy("src").orderBy(F.desc("dst_core"))
+    highest_first = Window.partitionBy("node").orderBy(F.desc("core"))
     while state.measured["changes"]:
-        recounted = arcs
-        if state.measured["changes"] < state.count / 20:
-            fallen = state.rows.where("changed").select(F.col("node").alias("dst"))
-            affected = materialize(arcs.join(fallen, "dst").select("src").distinct(), "affected")
-            recounted = arcs.join(affected, "src")
-        bars = recounted.join(at_end(state.rows, "dst"), "dst").groupBy("src", "dst_core").count()
-        supported = bars.withColumn("support", F.least("dst_core", F.sum("count").over(highest_first)))
-        estimates = supported.groupBy(F.col("src").alias("node")).agg(F.max("support").alias("estimate"))
+        heard = adjacency.send(state.rows.select("node", "core"))
+        if state.measured["changes"] < state.count * _RARE_CHANGES:
+            affected = adjacency.send(state.rows.where("changed").select("node")).distinct()
+            heard = heard.join(materialize(affected, "affected"), "node")
+        bars = heard.groupBy("node", "core").count()
+        supported = bars.withColumn("support", F.least("core", F.sum("count").over(highest_first)))
+        estimates = supported.groupBy("node").agg(F.max("support").alias("estimate"))
         core = F.least("core", "estimate")
         revised = state.rows.join(estimates, "node", "left").select("node", core, core < F.col("core"))
         state.update(revised.toDF("node", "core", "changed"), **changes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requited.graph.edges import NumberedGraph, at_end, both_ways, degree
+from requited.graph.edges import Adjacency, NumberedGraph, at_end, both_ways, degree
 from requited.sources.scratch import WorkingTable, materialize, scratch_scope
 
 # Some nodes sit each step out. Otherwise neighbours would keep swapping pools with each other.
@@ -16,6 +16,7 @@ def find_pools(graph: NumberedGraph, max_steps: int = 20, settled_share: float =
     A node moves to the pool that has the most edges to it beyond what that pool's volume leads one to expect. This
     correction stops a hub from drawing everyone into one pool. It ends when few nodes still want to move.
     """
+    adjacency = Adjacency(both_ways(graph.edges))
     # Labels and turns come from the user's id, so the pools do not depend on how Spark partitioned the data.
     seed = F.shiftrightunsigned(F.xxhash64("user_id"), 1)
     start = graph.users.select("node", degree().alias("degree"), seed.alias("seed"), seed.alias("label"))
@@ -25,22 +26,21 @@ def find_pools(graph: NumberedGraph, max_steps: int = 20, settled_share: float =
             may_move = F.pmod(F.xxhash64("seed", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
             label = F.when(may_move, F.col("wish")).otherwise(F.col("home"))
             restless = F.count_if(F.col("wish") != F.col("home"))
-            state.update(_best_moves(graph, state.rows).withColumn("label", label), restless=restless)
+            moves = _best_moves(state.rows, adjacency, 2.0 * graph.edge_count)
+            state.update(moves.withColumn("label", label), restless=restless)
         if state.measured["restless"] <= settled_share * state.count:
             break
     # Whoever sat the last step out gets their wish now.
     return state.rows.select("node", F.col("wish").alias("label"))
 
 
-def _best_moves(graph: NumberedGraph, nodes: DataFrame) -> DataFrame:
+def _best_moves(nodes: DataFrame, adjacency: Adjacency, total_volume: float) -> DataFrame:
     """Each node's present pool (``home``), and the best of that and its neighbours' pools (``wish``)."""
-    total_volume = 2.0 * graph.edge_count
     volumes = materialize(nodes.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
     labels = nodes.select("node", "label")
-    neighbouring = both_ways(graph.edges).join(labels.toDF("dst", "label"), "dst").select("src", "label", F.lit(1))
     options = (
         labels.withColumn("links", F.lit(0))
-        .union(neighbouring)
+        .union(adjacency.send(labels).withColumn("links", F.lit(1)))
         .groupBy("node", "label")
         .agg(F.sum("links").alias("links"))
         .join(volumes, "label")

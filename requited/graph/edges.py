@@ -34,6 +34,24 @@ def degree() -> Column:
     return F.col("out_degree") + F.col("in_degree")
 
 
+class Adjacency:
+    """Edges packed into lists per source, for jobs that send values along the same edges many times.
+
+    Each step then shuffles and sorts one row per list instead of one per edge. A hub's targets are dealt by hash
+    into as many lists as keep each near ``list_length``.
+    """
+
+    def __init__(self, edges: DataFrame, list_length: int = 1000):
+        hubs = materialize(edges.groupBy("src").count().where(F.col("count") > list_length), "hubs")
+        list_number = F.pmod(F.xxhash64("dst"), F.ceil(F.col("count") / list_length))
+        lists = edges.join(hubs, "src", "left").groupBy("src", list_number).agg(F.collect_list("dst").alias("targets"))
+        self._lists = materialize(lists.select(F.col("src").alias("node"), "targets"), "adjacency")
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """A copy of each row of ``values`` for every edge out of its ``node``, under the node at the other end."""
+        return self._lists.join(values, "node").withColumn("node", F.explode("targets")).select(*values.columns)
+
+
 class NumberedGraph:
     """A graph whose users are replaced by numbers, which are far cheaper to shuffle and compare than ids.
 

@@ -4,10 +4,14 @@ No join here forces a broadcast, because the dimension grows with the user base.
 measured size allows, and beyond that shuffles both sides and splits the partitions of very active users.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requited import schemas
+from requited.operators.joins import narrowed_to
 from requited.sources.scratch import materialize
 
 SEGMENT = ("region", "subscription_tier")
@@ -23,6 +27,18 @@ def enrich_swipes(swipes: DataFrame, users: DataFrame) -> DataFrame:
     return swipes.join(blank_region_as_null(users), "user_id", "left").select(*schemas.LAKE.names)
 
 
+def batch_enricher(users: DataFrame, large_dimension: int = 5_000_000) -> Callable[[DataFrame], DataFrame]:
+    """:func:`enrich_swipes` for a stream's batches. A large dimension is first narrowed to each batch's swipers."""
+    if users.count() < large_dimension:
+        return partial(enrich_swipes, users=users)
+
+    def enrich(swipes: DataFrame) -> DataFrame:
+        stored = materialize(swipes.select(*schemas.SWIPE.names, "ingest_time", "ingest_date"), "swipes")
+        return enrich_swipes(stored, narrowed_to(users, stored, ["user_id"]))
+
+    return enrich
+
+
 def unambiguous_users(users: DataFrame) -> DataFrame:
     """One row for each user whose dimension rows all agree. The source enforces no key, so some do not."""
     variants = users.where(F.col("user_id").isNotNull()).select("user_id", F.struct(*SEGMENT).alias("segment"))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from requited.operators.joins import join_groups
 from requited.sources.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
@@ -13,13 +14,6 @@ Aggregate = Callable[[Column | str], Column]
 _COMBINE = {F.sum: lambda one, other: F.coalesce(one + other, one, other), F.max: F.greatest, F.min: F.least}
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which a null key is a value like any other, as it is in ``groupBy``."""
-    renamed = {key: f"_group_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
-
-
 def top_per_group(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:

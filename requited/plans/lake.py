@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from requited.operators import lake_queries, lake_repair
 from requited.operators.compaction import TARGET_FILE_BYTES, compact, layout_report
 from requited.operators.enrichment import enrich_swipes
-from requited.operators.ordering import join_groups
+from requited.operators.joins import join_groups
 from requited.operators.records import decode_swipes
 from requited.plans.sql_parts import INGESTED_SWIPES, STORED_LAKE, UNAMBIGUOUS_USERS, trends_of
 from requited.sources.catalog import CatalogLake

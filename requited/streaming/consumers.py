@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requited import schemas
-from requited.operators.enrichment import enrich_swipes
+from requited.operators.enrichment import batch_enricher, enrich_swipes
 from requited.operators.records import decode_matches, decode_swipes, encode_matches, encode_swipes, is_valid, rejected
 from requited.operators.timelines import timeline_puts
 from requited.sources.catalog import CatalogLake
@@ -51,9 +51,10 @@ def start_lake_ingestion(
     """Append the swipe log to the lake exactly once, from its earliest record. Undecodable records stay, as nulls."""
     warehouse.set_up()
     run = StreamRun(warehouse.lake_checkpoint(), every)
+    enrich = batch_enricher(users)
 
     def append(records: DataFrame, batch: Batch) -> None:
-        warehouse.lake.store(enrich_swipes(decode_swipes(records), users), batch)
+        warehouse.lake.store(enrich(decode_swipes(records)), batch)
 
     return start_batches(warehouse.swipe_log.subscribe(run.checkpoint), append, run)
 

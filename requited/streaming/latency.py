@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requited.functions.pairs import has_both_ids
 from requited.functions.times import DAY, MINUTE, floor_div, micros, period_number
+from requited.operators.joins import narrowed_to
 from requited.operators.ordering import with_preceding
 from requited.schemas import LONG, TEXT, TIME, columns
-from requited.sources.scratch import materialize
 from requited.sources.tables import AppendTable, Batch
 from requited.streaming.recent_rows import BEGINNING, RecentRows
 from requited.streaming.runtime import StreamRun, start_batches
@@ -79,7 +79,6 @@ class NotificationLatency:
         ]
         clocks = events.agg(*latest).first().asDict()
         decidable = events.unionByName(self._likes_and_unanswered()).where(time < clocks["like_clock"])
-        due = materialize(decidable.where(~is_like), "due-deliveries")
-        their_likes = decidable.where(is_like).join(due, [*_DIRECTION], "semi")
-        self.answered.append(_latest_like_before(due.unionByName(their_likes), self._reach), batch)
+        relevant = narrowed_to(decidable, decidable.where(~is_like), _DIRECTION)
+        self.answered.append(_latest_like_before(relevant, self._reach), batch)
         self.events.advance(events, min(clocks.values()) - micros(self._reach), batch, **clocks)

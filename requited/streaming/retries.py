@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requited.functions.times import HOUR, micros, period_number
+from requited.operators.joins import narrowed_to
 from requited.schemas import SWIPE, SWIPE_REQUEST, TIME, columns
 from requited.sources.tables import AppendTable, Batch
 from requited.streaming.recent_rows import RecentRows, latest_us
@@ -51,7 +52,8 @@ class RetryFilter:
     def _handle(self, requests: DataFrame, batch: Batch) -> None:
         if self.seen.has(batch):
             return
-        with_past = requests.unionByName(self.seen.read(), allowMissingColumns=True)
+        # Earlier sightings take part without a request id, which keeps them out of the result.
+        with_past = requests.unionByName(narrowed_to(self.seen.read(), requests, SWIPE.names), allowMissingColumns=True)
         self.kept.append(drop_retries(with_past, self._quiet).where(F.col("request_id").isNotNull()), batch)
         horizon = latest_us(requests, "ingest_time") - micros(self._quiet) + 1
         recent = requests.where(F.unix_micros("ingest_time") >= horizon)

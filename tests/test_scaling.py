@@ -8,9 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from requited import schemas
-from requited.operators.enrichment import enrich_swipes
+from requited.graph.edges import Adjacency
+from requited.operators.enrichment import batch_enricher, enrich_swipes
 from requited.operators.ordering import with_position, with_preceding
-from requited.operators.records import distinct_matches, encode_swipes
+from requited.operators.records import decode_swipes, distinct_matches, encode_swipes
 from requited.plans.index import JOBS
 from requited.session import temporary_settings
 from requited.sources.inputs import read_input
@@ -53,6 +54,18 @@ def test_preceding_aggregates_equal_a_window(readings):
     assert bag(with_preceding(readings, ["step"], F.floor(F.col("step") / 7), aggregates, ["group"])) == bag(expected)
 
 
+def test_a_hub_reaches_all_its_targets_through_split_lists(spark):
+    edges = spark.range(300).selectExpr("if(id < 200, 0, id) AS src", "id + 1 AS dst")
+    values = edges.selectExpr("src AS node", "src AS value").distinct()
+    assert bag(Adjacency(edges, list_length=10).send(values)) == bag(edges, "dst", "src")
+
+
+def test_narrowing_a_large_dimension_changes_no_row(spark, awkward_dir):
+    swipes = decode_swipes(read_input(spark, awkward_dir, "swipe_log"))
+    users = read_input(spark, awkward_dir, "user_dim")
+    assert bag(batch_enricher(users, large_dimension=1)(swipes)) == bag(enrich_swipes(swipes, users))
+
+
 def test_matching_shuffles_only_the_likes_and_only_once(spark, awkward_dir):
     plan = plan_of(JOBS["detect_matches"](spark, awkward_dir))
     assert plan.count("Exchange") == 1
