@@ -15,7 +15,7 @@ from requited.operators import compaction, lake_queries, lake_repair, records
 from requited.operators.daily_matching import DailyMatcher
 from requited.operators.trends import register_trends_view
 from requited.plans.index import JOBS
-from requited.session import build_session
+from requited.session import build_session, local_session
 from requited.sources.inputs import read_users
 from requited.sources.logs import EARLIEST, LATEST
 from requited.sources.scratch import scratch_scope
@@ -231,8 +231,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(f"requited {args.function.__name__}", "local[*]" if args.local else None)
-    location = str(Path(LOCAL_WAREHOUSE).resolve()) if args.local else args.warehouse
+    name = f"requited {args.function.__name__}"
+    if args.local:
+        spark, location = local_session(name), str(Path(LOCAL_WAREHOUSE).resolve())
+    else:
+        spark, location = build_session(name), args.warehouse
     try:
         with scratch_scope():
             result = args.function(Warehouse(spark, location, args.namespace, args.swipe_log, args.match_log), args)

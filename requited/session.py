@@ -1,5 +1,6 @@
 """Spark session settings. Results never depend on them; speed and memory use do."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,13 +27,26 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-SESSION_SETTINGS = {**STEP_SETTINGS, "spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+SESSION_SETTINGS = {
+    **STEP_SETTINGS,
+    # Recording the call site of every column expression slows down the planning of every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the library's defaults, on the cluster that ``spark-submit`` names."""
+    return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(name: str, cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, with one shuffle partition per core."""
+    cores = cores or os.cpu_count()
+    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(name, {**local, **(settings or {})})
 
 
 @contextmanager

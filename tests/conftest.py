@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from requited.session import build_session
+from requited.session import local_session
 from requited.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables, write_tables
 
@@ -28,14 +28,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to catch any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("requited tests", "local[*]", settings)
+    session = local_session("requited tests", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
