@@ -16,6 +16,7 @@ from requited.operators.daily_matching import DailyMatcher
 from requited.operators.trends import register_trends_view
 from requited.plans.index import JOBS
 from requited.session import build_session, local_session
+from requited.sources.catalog import CatalogLake
 from requited.sources.inputs import read_users
 from requited.sources.logs import EARLIEST, LATEST
 from requited.sources.scratch import scratch_scope
@@ -126,6 +127,21 @@ def ingest(warehouse: Warehouse, args: Namespace) -> None:
     finish(consumers.start_lake_ingestion(warehouse, read_users(warehouse.spark, args.users), args.every))
 
 
+@command(
+    ("catalog_namespace", {"help": "such as my_catalog.raw"}),
+    ("--format", {"default": "parquet", "help": "the table format, such as iceberg (default: %(default)s)"}),
+    _USERS,
+    *_PACE,
+)
+def ingest_to_catalog(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Stream the swipe log into a catalog table instead of the warehouse's lake."""
+    lake = CatalogLake(warehouse.spark, args.catalog_namespace, args.format)
+    lake.set_up()
+    run = StreamRun(warehouse.checkpoint(lake.table), args.every)
+    finish(consumers.start_catalog_ingestion(warehouse.swipe_log, read_users(warehouse.spark, args.users), lake, run))
+    return lake.trends()
+
+
 @command(_USERS)
 def analytics_path(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Catch up on ingestion, compact and verify the lake, and show the trends."""
@@ -152,8 +168,11 @@ def layout(warehouse: Warehouse, _args: Namespace) -> DataFrame:
 
 @command()
 def retired(warehouse: Warehouse, _args: Namespace) -> str:
-    """List the folders that the lake and the timeline no longer use."""
-    return "\n".join(warehouse.lake.retired_folders() + warehouse.timeline.changes.retired_folders())
+    """List the folders that the lake, the timeline and the dashboard no longer use."""
+    board = Dashboard(warehouse.spark, warehouse.table_location("dashboard"))
+    keyed = [warehouse.timeline.changes, board.velocity.table.changes]
+    tables = [warehouse.lake, *keyed, board.stats, board.chart, board.recent]
+    return "\n".join(folder for table in tables for folder in table.retired_folders())
 
 
 @command(("location", {"nargs": "?", "help": "default: the warehouse's lake"}))
@@ -228,6 +247,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

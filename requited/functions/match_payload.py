@@ -52,6 +52,7 @@ def match_timestamp(fields: Column) -> Column:
 
 
 def has_missing_field(fields: Column) -> Column:
+    """Whether one of the four keys is absent or null. Their case matters."""
     return reduce(or_, [fields[key].isNull() for key in MATCH_KEYS.values()])
 
 

@@ -30,10 +30,12 @@ def pair_label() -> Column:
 
 
 def sender() -> Column:
+    """Who sent a like that is stored under its pair's key."""
     return F.when(F.col("from_lo"), F.col("user_lo")).otherwise(F.col("user_hi"))
 
 
 def recipient() -> Column:
+    """Who received a like that is stored under its pair's key."""
     return F.when(F.col("from_lo"), F.col("user_hi")).otherwise(F.col("user_lo"))
 
 

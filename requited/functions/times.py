@@ -27,6 +27,7 @@ def in_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A timestamp literal that does not depend on the machine's time zone."""
     return F.timestamp_micros(F.lit(micros(in_utc(moment) - EPOCH)))
 
 
@@ -55,6 +56,7 @@ def week_start(date: Column | str) -> Column:
 
 
 def is_plausible_ms(value: Column) -> Column:
+    """Whether a client's clock value can be epoch milliseconds, rather than seconds, nanoseconds or a default."""
     return (value >= FIRST_PLAUSIBLE_MS) & (value < END_OF_PLAUSIBLE_MS)
 
 

@@ -31,6 +31,7 @@ def at_end(nodes: DataFrame, end: str) -> DataFrame:
 
 
 def degree() -> Column:
+    """All edges of a row of :attr:`NumberedGraph.users`, in either direction."""
     return F.col("out_degree") + F.col("in_degree")
 
 

@@ -19,6 +19,7 @@ def logistic(log_odds: Column) -> Column:
 
 
 def clamp(value: Column, limit: float) -> Column:
+    """``value``, kept between minus and plus ``limit``."""
     return F.greatest(F.lit(-limit), F.least(F.lit(limit), value))
 
 

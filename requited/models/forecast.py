@@ -1,4 +1,4 @@
-"""Forecasting hourly swipe volume."""
+"""Forecasting hourly swipe volume. After the first count, the work is on one row per hour."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,52 +8,57 @@ from requited.sources.scratch import WorkingTable
 
 _DAY_HOURS, _WEEK_DAYS = DAY // HOUR, 7
 _WEEK_HOURS = _WEEK_DAYS * _DAY_HOURS
-# Each week further back counts this much of the one after it.
-_WEEKLY_FADE = 0.8
-# The weight of an hour's own history, against the smoother product of weekday and time of day.
-_OWN_HOUR_WEIGHT = 0.2
+# The share of the past weekly growth that is expected to go on.
+_TREND_DAMPING = 0.5
 
 
 def backtest_volume(swipes: DataFrame) -> DataFrame:
-    """Forecast the data's last seven UTC days from the days before, next to the truth and the week before.
+    """Forecast the data's last seven UTC days from the whole weeks before, next to the truth and the week before.
 
-    The forecast is the weekday's usual volume times the share that this time of day usually has. Pooling hours
-    that way removes most of the noise that copying last week would carry over.
+    The forecast is a level times a weekly shape. The level is the last week's plus a damped trend. The shape blends
+    each hour's own average with the smoother product of weekday and time of day, and trusts the former as far as
+    the two differ by more than noise (James-Stein shrinkage).
     """
     counts = swipes.groupBy(period_number("ingest_time", HOUR).alias("hour")).agg(F.count("*").alias("swipes"))
     hourly = WorkingTable(counts, "hourly", first=F.min("hour"), last=F.max("hour"))
-    end = ((hourly.measured["last"] or 0) // _DAY_HOURS + 1) * _DAY_HOURS
-    test_start = end - _WEEK_HOURS
-    start = min(hourly.measured["first"] // _DAY_HOURS * _DAY_HOURS, test_start) if hourly.count else end
-    hours = swipes.sparkSession.range(start, end).toDF("hour").join(hourly.rows, "hour", "left").fillna(0)
+    first_day, last_day = ((hourly.measured[end] or 0) // _DAY_HOURS for end in ("first", "last"))
+    weeks = max(2, (last_day + 1 - first_day) // _WEEK_DAYS) if hourly.count else 0
+    end = (last_day + 1) * _DAY_HOURS
+    hours = swipes.sparkSession.range(end - weeks * _WEEK_HOURS, end).toDF("hour").join(hourly.rows, "hour", "left")
 
+    weeks_back = F.col("weeks_back")
+    shaped = WorkingTable(
+        _with_shapes(hours.fillna(0).withColumn("weeks_back", floor_div(end - 1 - F.col("hour"), _WEEK_HOURS))),
+        "shapes",
+        level=F.avg(F.when(weeks_back == 1, F.col("swipes"))),
+        growth=F.regr_slope("swipes", F.when(weeks_back > 0, -weeks_back)),
+        noise_share=F.try_divide(F.sum("noise"), F.sum((F.col("own") - F.col("smooth")) ** 2)),
+    )
+    level, growth, noise_share = (shaped.measured[name] for name in ("level", "growth", "noise_share"))
+    next_level = max(0.0, (level or 0.0) + _TREND_DAMPING * (growth or 0.0))
+    smoothing = 1.0 if noise_share is None else min(1.0, noise_share)
+    shape = F.coalesce(smoothing * F.col("smooth") + (1 - smoothing) * F.col("own"), F.lit(1.0))
+    return shaped.rows.where(weeks_back == 0).select(
+        F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"),
+        F.col("swipes").alias("actual_swipes"),
+        "previous_week_swipes",
+        (next_level * shape).alias("forecast_swipes"),
+    )
+
+
+def _with_shapes(hours: DataFrame) -> DataFrame:
+    """Add two estimates of each hour's volume relative to its week, from earlier weeks, and the first one's noise."""
     hour = F.col("hour")
-    weight = F.when(hour < test_start, F.pow(_WEEKLY_FADE, floor_div(test_start - 1 - hour, _WEEK_HOURS)))
     same_hour_of_week = Window.partitionBy(F.pmod(hour, F.lit(_WEEK_HOURS)))
     same_time_of_day = Window.partitionBy(F.pmod(hour, F.lit(_DAY_HOURS)))
     same_weekday = Window.partitionBy(F.pmod(floor_div(hour, _DAY_HOURS), F.lit(_WEEK_DAYS)))
-
-    def usual(among):
-        return F.try_divide(F.sum(weight * F.col("swipes")).over(among), F.sum(weight).over(among))
-
-    profiled = hours.withColumns(
+    weekly_mean = F.avg("swipes").over(Window.partitionBy("weeks_back"))
+    known = hours.withColumn("relative", F.when(F.col("weeks_back") > 0, F.try_divide("swipes", weekly_mean)))
+    return known.withColumns(
         {
-            "own": usual(same_hour_of_week),
-            "time_of_day": usual(same_time_of_day),
-            "weekday": usual(same_weekday),
-            "week_before": F.lag("swipes", default=0).over(same_hour_of_week.orderBy(hour)),
+            "own": F.avg("relative").over(same_hour_of_week),
+            "noise": F.var_samp("relative").over(same_hour_of_week) / F.count("relative").over(same_hour_of_week),
+            "smooth": F.avg("relative").over(same_time_of_day) * F.avg("relative").over(same_weekday),
+            "previous_week_swipes": F.lag("swipes").over(same_hour_of_week.orderBy(hour)),
         }
     )
-    weekday_factor = F.coalesce(F.try_divide("weekday", F.avg("time_of_day").over(same_weekday)), F.lit(1.0))
-    pooled = F.coalesce("time_of_day", F.lit(0.0)) * weekday_factor
-    forecast = _OWN_HOUR_WEIGHT * F.coalesce("own", pooled) + (1 - _OWN_HOUR_WEIGHT) * pooled
-    return (
-        profiled.withColumn("forecast_swipes", forecast)
-        .where(hour >= test_start)
-        .select(
-            F.timestamp_micros(hour * micros(HOUR)).alias("hour_start"),
-            F.col("swipes").alias("actual_swipes"),
-            F.col("week_before").alias("previous_week_swipes"),
-            "forecast_swipes",
-        )
-    )

@@ -14,7 +14,7 @@ from requited.functions.times import DAY, HOUR, micros, period_number
 from requited.models.classifier import count_or_zero, fit_probability, smoothed_log_odds
 from requited.operators.like_history import LIKE_LIFETIME, pair_likes
 from requited.operators.matching import latest_ingest_time
-from requited.sources.scratch import materialize
+from requited.sources.scratch import materialize, scratch_scope
 
 # How fast past activity stops telling whether a user is still around.
 _ACTIVITY_FADES_IN = 10 * DAY
@@ -80,7 +80,8 @@ def predict_likes(lake: DataFrame, swipes: DataFrame) -> DataFrame:
     is_decision = has_both_ids() & F.col("is_like").isNotNull()
     decisions = lake.where(is_decision)
     earlier, later = _split_in_time(decisions, 0.7)
-    probability = fit_probability(_with_history(later, earlier), "is_like", _taste_features())
+    with scratch_scope():
+        probability = fit_probability(_with_history(later, earlier), "is_like", _taste_features())
     scored = _with_history(swipes.where(is_decision), decisions)
     return scored.select(*swipes.columns, probability.alias("like_probability"))
 
@@ -117,6 +118,7 @@ def predict_replies(lake: DataFrame, swipes: DataFrame, lifetime: timedelta = LI
         F.log((count_or_zero("target_decisions") + 2) / (count_or_zero("target_viewers") + 2)),
     ]
     earlier, later = _split_in_time(lake, 0.45)
-    probability = fit_probability(_with_history(opening_likes(later, lifetime), earlier), "liked_back", features)
+    with scratch_scope():
+        probability = fit_probability(_with_history(opening_likes(later, lifetime), earlier), "liked_back", features)
     openings = opening_likes(swipes, lifetime)
     return _with_history(openings, lake).select(*openings.columns, probability.alias("probability"))

@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 
 class CompactionReport(NamedTuple):
+    """File and row counts of the rewritten partitions."""
+
     partitions_rewritten: int = 0
     files_before: int = 0
     files_after: int = 0

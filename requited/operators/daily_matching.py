@@ -12,7 +12,7 @@ from requited.schemas import DATE, LONG, TEXT, TIME, columns
 from requited.session import PARTITIONED_WRITE_SETTINGS, temporary_settings
 from requited.sources.inputs import no_rows
 from requited.sources.paths import SharedPath
-from requited.sources.scratch import new_folder, scratch_scope
+from requited.sources.scratch import intermediate_folder, scratch_scope
 
 _MATCH = columns(request_id=LONG, first_request_id=LONG, user_a_id=TEXT, user_b_id=TEXT, matched_at=TIME, match_id=TEXT)
 _WAIT = columns(_MATCH, waiting_since=TIME)
@@ -31,6 +31,7 @@ class DailyMatcher:
         self.lifetime = lifetime
 
     def finished_days(self) -> list[date]:
+        """The days that have been run, in order."""
         return [date.fromisoformat(day) for day in self.root.partition_values("run_date")]
 
     @scratch_scope()
@@ -53,9 +54,10 @@ class DailyMatcher:
         if not draft.publish_as(self.root / f"run_date={day}"):
             draft.discard()
 
+    @scratch_scope()
     def catch_up(self, requests: DataFrame) -> None:
         """Run every day of ``requests`` in order. They are split by day once, so each run reads only its own."""
-        by_day = new_folder(self.spark, "requests-by-day")
+        by_day = intermediate_folder(self.spark, "requests-by-day").uri
         dated = requests.withColumn("day", utc_date("ingest_time"))
         with temporary_settings(self.spark, PARTITIONED_WRITE_SETTINGS):
             dated.hint("rebalance", "day").write.partitionBy("day").parquet(by_day)
@@ -64,6 +66,7 @@ class DailyMatcher:
             self.run_day(day, own_requests, HOT_PAIR_LIKES if size >= HOT_PAIR_LIKES else None)
 
     def matches(self) -> DataFrame:
+        """The matches of all runs, which equal those of one replay of the same requests."""
         return self._waits().where(F.col("status") == "matched").select(*_MATCH.names)
 
     def summary(self) -> DataFrame:

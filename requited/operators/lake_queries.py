@@ -31,6 +31,7 @@ def read_lake(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ingested_between(start: datetime, end: datetime) -> Column:
+    """From ``start`` inclusive to ``end`` exclusive."""
     return (F.col("ingest_time") >= instant(start)) & (F.col("ingest_time") < instant(end))
 
 
@@ -74,6 +75,7 @@ def verify_lake(rows: DataFrame, preview_rows: int = 5) -> DataFrame:
 
 
 def is_unenriched() -> Column:
+    """Whether the row has a swiper but neither tier nor region."""
     return F.col("user_id").isNotNull() & F.col("subscription_tier").isNull() & F.col("region").isNull()
 
 

@@ -21,9 +21,11 @@ from requited.operators.wait_rule import MATCHED, outcome_batches, wait_batches
 from requited.schemas import FLAG, LONG, TEXT, columns
 from requited.sources.scratch import WorkingTable
 
+# How long an unanswered like waits for a reply.
 LIKE_LIFETIME = timedelta(days=15)
+
+# ``from_lo`` tells whether the like was sent by ``user_lo``; times are epoch microseconds.
 LIKE = columns(user_lo=TEXT, user_hi=TEXT, from_lo=FLAG, liked_us=LONG, like_id=LONG)
-WAIT = columns(LIKE, reply_us=LONG, reply_id=LONG)
 
 HOT_PAIR_LIKES = 100_000
 SLICE_LIKES = 1_000_000
@@ -43,6 +45,7 @@ def pair_likes(swipes: DataFrame, time: str, *extra: Column | str) -> DataFrame:
 
 
 def request_likes(requests: DataFrame) -> DataFrame:
+    """The likes among swipe requests, in the shape of ``LIKE``."""
     return pair_likes(requests, "ingest_time", F.col("request_id").alias("like_id"))
 
 

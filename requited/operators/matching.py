@@ -11,6 +11,7 @@ from requited.operators.like_history import LIKE_LIFETIME, LikeHistory, request_
 
 
 def is_matched() -> Column:
+    """Whether a wait was answered."""
     return F.col("reply_us").isNotNull()
 
 
@@ -22,6 +23,7 @@ def is_pending(lifetime: timedelta | None, as_of: Column) -> Column:
 
 
 def latest_ingest_time(swipes: DataFrame) -> Column:
+    """The table's own "now", as a scalar subquery."""
     return swipes.agg(F.max("ingest_time")).scalar()
 
 

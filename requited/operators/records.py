@@ -43,6 +43,7 @@ def _absent_payload() -> Column:
 
 
 def is_valid() -> Column:
+    """Whether a decoded record has no reason to be rejected."""
     return F.col("reason").isNull()
 
 

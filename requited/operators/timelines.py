@@ -34,6 +34,7 @@ def fan_out(matches: DataFrame) -> DataFrame:
 
 
 def timeline_puts(matches: DataFrame, written: Column) -> DataFrame:
+    """Each match's two timeline items, with the position that decides which write is the last."""
     return fan_out(matches).select(*schemas.TIMELINE_ITEM.names, written)
 
 

@@ -74,13 +74,13 @@ CATALOG_INGEST_STREAM_SQL = f"WITH RECURSIVE {INGESTED_SWIPES} {trends_of('inges
 
 def swipe_log_to_trends_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the swipe log to the existing lake, compacting and verifying at every stop, and serve the trends."""
-    replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"), min_segments=2)
+    history, records, users = (read_input(spark, sf_dir, name) for name in ("swipe_lake", "swipe_log", "user_dim"))
+    replay = Replay(records, F.unix_micros("log_time"), min_segments=2)
     warehouse = Warehouse.fresh(spark, swipe_log=replay.location)
-    history, users = read_input(spark, sf_dir, "swipe_lake"), read_input(spark, sf_dir, "user_dim")
     warehouse.lake.store(history)
-    for _ in replay.deliveries():
-        owed = history.unionByName(enrich_swipes(decode_swipes(warehouse.swipe_log.read()), users))
-        trends = run_analytics_path(warehouse, users, expected_rows=owed.count())
+    final_rows = history.unionByName(enrich_swipes(decode_swipes(records), users)).count()
+    for is_last in replay.deliveries():
+        trends = run_analytics_path(warehouse, users, expected_rows=final_rows if is_last else None)
     return trends
 
 

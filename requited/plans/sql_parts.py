@@ -98,6 +98,7 @@ decoded_matches AS MATERIALIZED (
 
 
 def trends_of(lake: str) -> str:
+    """The daily trends of a table of lake rows."""
     return f"""
 SELECT date_trunc('day', ingest_time) AS swipe_date, region, subscription_tier,
        count(*) AS total_swipes, count(*) FILTER (is_like) AS total_likes

@@ -12,7 +12,7 @@ from requited.streaming.hot_keys import HotKeys
 from requited.streaming.latency import NotificationLatency
 from requited.streaming.replay import Replay
 from requited.streaming.retries import RetryFilter
-from requited.streaming.runtime import finish
+from requited.streaming.runtime import StreamJob, finish
 from requited.streaming.sessions import Sessions
 from requited.streaming.trending import TrendingTargets
 
@@ -21,7 +21,7 @@ def _requests_by_time(spark: SparkSession, sf_dir: str) -> Replay:
     return Replay(read_input(spark, sf_dir, "swipe_requests"), F.unix_micros("ingest_time"))
 
 
-def _result(job, replay: Replay) -> DataFrame:
+def _result(job: StreamJob, replay: Replay) -> DataFrame:
     replay.feed(lambda rows: job.start(rows, replay.run))
     return job.read()
 
@@ -114,12 +114,12 @@ GROUP BY user_id, target_id
 
 def match_latency_join_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each notification, the like that triggered it and the time between the two."""
-    deliveries = Replay(read_input(spark, sf_dir, "match_feed"), F.unix_micros("received_at"))
     lake = read_input(spark, sf_dir, "swipe_lake").select("user_id", "target_id", "is_like", "ingest_time")
     swipes = Replay(lake, F.unix_micros("ingest_time"))
-    latency = NotificationLatency(spark, deliveries.output)
-    for _ in zip_longest(deliveries.deliveries(), swipes.deliveries()):
-        finish(latency.start(deliveries.stream(), swipes.stream(), deliveries.run))
+    feed = Replay(read_input(spark, sf_dir, "match_feed"), F.unix_micros("received_at"), swipes.segments)
+    latency = NotificationLatency(spark, feed.output)
+    for _ in zip_longest(feed.deliveries(), swipes.deliveries()):
+        finish(latency.start(feed.stream(), swipes.stream(), feed.run))
     return latency.read()
 
 

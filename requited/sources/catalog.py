@@ -14,6 +14,8 @@ from requited.sources.lake import PARTITION
 
 @dataclass(frozen=True)
 class CatalogLake:
+    """A namespace, such as ``catalog.raw``, with the table ``swipes`` and the trends view over it."""
+
     spark: SparkSession
     namespace: str
     table_format: str = "parquet"
@@ -46,5 +48,6 @@ class CatalogLake:
         )
 
     def trends(self) -> DataFrame:
+        """The trends view over all that has been committed so far."""
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.trends_view)

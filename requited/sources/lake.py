@@ -21,11 +21,14 @@ class Partition(NamedTuple):
 
 
 def partition_of(piece: Piece) -> Partition:
+    """The day and region that a piece's folder names stand for."""
     day, region = (unquote(folder.partition("=")[2]) for folder in piece.partition.split("/"))
     return Partition(date.fromisoformat(day), None if region == _NULL_FOLDER else region)
 
 
 class Lake(SnapshotTable):
+    """Rows of ``schemas.LAKE``. There is no key, and an empty region is stored as null."""
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, schemas.LAKE, PARTITION)
 

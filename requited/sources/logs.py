@@ -11,9 +11,12 @@ from requited.sources.paths import SharedPath, pinned
 from requited.sources.scratch import scratch_scope
 from requited.sources.tables import AppendTable, Batch
 
+# The names of the service's two topics.
 SWIPE_TOPIC, MATCH_TOPIC = "swipes", "matches"
+
 EARLIEST, LATEST = "earliest", "latest"
 KAFKA_SCHEME = "kafka://"
+# The most records in one micro-batch, which bounds what a single state key can receive.
 MAX_BATCH_RECORDS = 10_000_000
 
 
@@ -96,6 +99,7 @@ class KafkaLog:
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
+    """The connector's rows as log records. ``origin_id`` travels in a header."""
     origin = F.get(F.filter("headers", lambda header: header["key"] == "origin_id"), 0)["value"]
     return rows.select(
         F.col("timestamp").alias("log_time"),
@@ -109,6 +113,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
+    """Records as the connector takes them. Kafka chooses the partition, the offset and the time."""
     origin = F.struct(F.lit("origin_id").alias("key"), F.col("origin_id").cast("string").cast("binary").alias("value"))
     return records.select(
         F.col("record_key").alias("key"), F.col("payload").alias("value"), F.array(origin).alias("headers")

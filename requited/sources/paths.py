@@ -5,7 +5,7 @@ import re
 import uuid
 from collections.abc import Callable
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +17,8 @@ class SharedPath:
         self.spark = spark
         self.uri = uri.rstrip("/")
 
-    def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self.uri}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.uri}/{name}")
 
     def _apache(self, class_name: str):
         return getattr(self.spark._jvm, f"org.apache.{class_name}")
@@ -70,8 +70,20 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_as(self, target: "SharedPath") -> bool:
-        """Give a finished draft its final name in one step. False if that name is taken."""
+    def fresh(self, label: str) -> "OwnPath":
+        """An unused, random name in this folder."""
+        return OwnPath(self.spark, f"{self.uri}/{label}-{uuid.uuid4().hex}")
+
+    def new_draft(self) -> "OwnPath":
+        """An unused name in this folder that Spark's readers skip."""
+        return self.fresh("_draft")
+
+
+class OwnPath(SharedPath):
+    """A folder that this process made with :meth:`SharedPath.fresh`, or part of one. No other is moved or removed."""
+
+    def publish_as(self, target: SharedPath) -> bool:
+        """Give a finished folder its final name in one step. False if that name is taken."""
         if target.exists():
             return False
         if not self._file_system.rename(self._path, target._path):
@@ -86,17 +98,6 @@ class SharedPath:
         self.uri = target.uri
         return True
 
-    def new_draft(self) -> "Draft":
-        """An unused name in this folder that Spark's readers skip."""
-        return Draft(self, "_draft")
-
-
-class Draft(SharedPath):
-    """A path that this process makes, under a fresh random name at first. No other path can be removed."""
-
-    def __init__(self, parent: SharedPath, label: str):
-        super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")
-
     def discard(self) -> None:
         self._file_system.delete(self._path, True)
 

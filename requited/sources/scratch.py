@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from requited.session import STEP_SETTINGS, temporary_settings
-from requited.sources.paths import Draft, SharedPath
+from requited.sources.paths import OwnPath, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[Draft]] = ContextVar("made_in_scope")
+_made_in_scope: ContextVar[list[OwnPath]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -35,14 +35,14 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused location in the shared folder."""
-    return Draft(shared_folder(spark), label).uri
+    """An unused location in the shared folder, for a job's lasting output."""
+    return shared_folder(spark).fresh(label).uri
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends. For work that stores its results."""
-    made: list[Draft] = []
+    made: list[OwnPath] = []
     token = _made_in_scope.set(made)
     try:
         yield
@@ -52,8 +52,9 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def _intermediate_folder(spark: SparkSession, label: str) -> Draft:
-    folder = Draft(shared_folder(spark), label)
+def intermediate_folder(spark: SparkSession, label: str) -> OwnPath:
+    """An unused location in the shared folder that lasts until the current :func:`scratch_scope`, if any, ends."""
+    folder = shared_folder(spark).fresh(label)
     _made_in_scope.get([]).append(folder)
     return folder
 
@@ -72,7 +73,7 @@ def _store_and_measure(rows: DataFrame, folder: SharedPath, **measures: Column)
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
-    return _store(rows, _intermediate_folder(rows.sparkSession, label))
+    return _store(rows, intermediate_folder(rows.sparkSession, label))
 
 
 class WorkingTable:
@@ -82,12 +83,13 @@ class WorkingTable:
     """
 
     def __init__(self, rows: DataFrame, label: str, **measures: Column):
-        self._home = _intermediate_folder(rows.sparkSession, label)
-        self._folder: Draft | None = None
+        self._home = intermediate_folder(rows.sparkSession, label)
+        self._folder: OwnPath | None = None
         self.update(rows, **measures)
 
     def update(self, rows: DataFrame, **measures: Column) -> None:
-        previous, self._folder = self._folder, Draft(self._home, "state")
+        """Store ``rows``, which may be computed from the current state, as the new state."""
+        previous, self._folder = self._folder, self._home.fresh("state")
         self.rows, self.measured = _store_and_measure(rows, self._folder, **measures)
         self.count = self.measured["count"]
         if previous:
@@ -98,13 +100,13 @@ class GrowingTable:
     """Results that an iterative job settles step by step, read at the end as one table."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._home = _intermediate_folder(spark, label)
+        self._home = intermediate_folder(spark, label)
         self._schema: StructType | None = None
 
     def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Store one step's rows; returns them and their number."""
         self._schema = rows.schema
-        stored, measured = _store_and_measure(rows, Draft(self._home, "step"))
+        stored, measured = _store_and_measure(rows, self._home.fresh("step"))
         return stored, measured["count"]
 
     def read(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from requited.session import PARTITIONED_WRITE_SETTINGS, STEP_SETTINGS, temporary_settings
 from requited.sources.inputs import no_rows
-from requited.sources.paths import Draft, SharedPath
+from requited.sources.paths import OwnPath, SharedPath
 
 COMMIT_NOTE = "_commit.json"
 
@@ -33,7 +33,7 @@ class Batch(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """The files that one commit wrote to one partition. ``label`` is the writer's remark on their layout."""
+    """The files that one commit wrote to one partition. ``label`` is the writer's own remark on them."""
 
     commit: int
     partition: str
@@ -67,6 +67,7 @@ class CommitFolders:
         self.partition_by = list(partition_by)
 
     def last_commit(self) -> int:
+        """The number of the latest commit, or 0 if the table does not exist."""
         return max(self._commits(), default=0)
 
     def exists(self) -> bool:
@@ -107,14 +108,18 @@ class CommitFolders:
             return {"definition": self._definition(), "batches": {}, "progress": {}}
         return (self._folder(commit) / COMMIT_NOTE).read_json()
 
-    def _draft(self, rows: DataFrame) -> Draft:
+    def _draft(self, rows: DataFrame) -> OwnPath:
         draft = self.root.new_draft()
         with temporary_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if self.partition_by else STEP_SETTINGS):
             rows.select(*self.schema.names).write.save(draft.uri, self.file_format, partitionBy=self.partition_by)
         return draft
 
     def _commit(
-        self, draft: Draft, batch: Batch | None = None, progress: Progress | None = None, revise: Revision | None = None
+        self,
+        draft: OwnPath,
+        batch: Batch | None = None,
+        progress: Progress | None = None,
+        revise: Revision | None = None,
     ) -> None:
         """Publish a draft as the next commit. If another writer takes that number first, build on theirs."""
         try:
@@ -158,6 +163,7 @@ class AppendTable(CommitFolders):
         return self._load(self.spark.read) if self.root.exists() else no_rows(self.spark, self.schema)
 
     def stream(self, **options: Any) -> DataFrame:
+        """The rows as a stream, to which each commit appears whole."""
         self.root.make_folder()
         return self._load(self.spark.readStream.options(**options))
 
@@ -169,6 +175,7 @@ class SnapshotTable(CommitFolders):
     """A table whose rows can also be replaced: the latest commit's note lists the pieces that count."""
 
     def pieces(self) -> list[Piece]:
+        """The pieces that make up the table now, oldest first."""
         return _pieces_in(self._note())
 
     def read(self, pieces: Sequence[Piece] | None = None) -> DataFrame:
@@ -186,6 +193,7 @@ class SnapshotTable(CommitFolders):
         return reader.parquet(*sorted(set(map(folder, pieces)))).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, progress: Progress | None = None) -> None:
+        """Replace all rows in one step."""
         self.replace(self.pieces(), rows, batch, progress)
 
     def replace(
@@ -227,9 +235,9 @@ class StateTable(SnapshotTable):
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: Sequence[str] = ()):
         super().__init__(spark, location, schema, partition_by)
-        self._written: list[Draft] = []
+        self._written: list[OwnPath] = []
 
-    def _commit(self, draft: Draft, *details: Any) -> None:
+    def _commit(self, draft: OwnPath, *details: Any) -> None:
         super()._commit(draft, *details)
         retired = set(self.retired_folders())
         for folder in self._written:
@@ -263,6 +271,7 @@ class UpsertTable:
         self.changes.create()
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge ``rows`` into the table, at most once per batch."""
         self._write([], rows, batch)
         if len(self.changes.pieces()) >= self.FOLD_AT_PIECES:
             self.fold()

@@ -32,4 +32,5 @@ class Timeline(UpsertTable):
         self.upsert(items.select(*schemas.TIMELINE_ITEM.names, write_position()), Batch("restore", 0))
 
     def items(self) -> DataFrame:
+        """The current item under every key."""
         return self.read().select(*schemas.TIMELINE_ITEM.names)

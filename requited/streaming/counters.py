@@ -29,6 +29,7 @@ class Counters:
         self._changes = changes
 
     def add(self, rows: DataFrame, batch: Batch) -> None:
+        """Count these rows, unless their batch was counted before."""
         self.table.upsert(self._changes(rows), batch)
 
     def load_history(self, rows: DataFrame) -> None:

@@ -27,6 +27,7 @@ class HotKeys:
         return start_batches(swipes, self.add, run)
 
     def add(self, swipes: DataFrame, batch: Batch) -> None:
+        """Merge these swipes into the summary, unless their batch was merged before."""
         roles = swipes.select(F.col("user_id").alias("swiper"), F.col("target_id").alias("target"))
         keys = roles.unpivot([], None, "key_role", "key_id").dropna().withColumn("swipes", F.lit(1))
         with_summary = keys.unionByName(self.summary.read())

@@ -54,7 +54,7 @@ class NotificationLatency:
 
     def __init__(self, spark: SparkSession, location: str, reach: timedelta = DAY):
         self.answered = AppendTable(spark, f"{location}/answered", LATENCY)
-        self.events = RecentRows(spark, f"{location}/events", _EVENT, "time", reach / 2)
+        self.events = RecentRows(spark, f"{location}/events", _EVENT, "time")
         self._reach = reach
 
     def start(self, deliveries: DataFrame, swipes: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -81,4 +81,4 @@ class NotificationLatency:
         decidable = events.unionByName(self._likes_and_unanswered()).where(time < clocks["like_clock"])
         relevant = narrowed_to(decidable, decidable.where(~is_like), _DIRECTION)
         self.answered.append(_latest_like_before(relevant, self._reach), batch)
-        self.events.advance(events, min(clocks.values()) - micros(self._reach), batch, **clocks)
+        self.events.advance(events, max(clocks.values()), min(clocks.values()) - micros(self._reach), batch, **clocks)

@@ -40,6 +40,7 @@ def match_stream(swipes: DataFrame, policy: WaitPolicy, run: StreamRun) -> DataF
 
 
 def publish_match_stream(swipes: DataFrame, sink: Log, policy: WaitPolicy, run: StreamRun) -> StreamingQuery:
+    """Start publishing the matches in a stream of decoded swipe records to ``sink``."""
     records = encode_matches(match_stream(swipes, policy, run), "matched_at", "origin_id")
     return start_stateful(records, sink.publish, run, emits_when_idle=False)
 

@@ -1,14 +1,11 @@
 """Stream state that is a stretch of recent rows, for jobs that join each micro-batch with their recent past."""
 
-from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from requited.functions.times import micros, period_number
-from requited.schemas import LONG, columns
 from requited.sources.tables import Batch, StateTable
 
 # Stream clocks are epoch microseconds. These lie beyond every real time and leave room for arithmetic.
@@ -21,31 +18,32 @@ def latest_us(rows: DataFrame, time: str, so_far: int = BEGINNING) -> int:
 
 
 class RecentRows:
-    """Rows from a moving horizon onward, in partitions of ``period``.
+    """Rows from a moving horizon onward. A batch writes only its own, and they go once the horizon has passed them.
 
-    A batch writes only its own rows, and forgetting drops whole partitions. Advance this state after the
-    batch's outputs are stored: a batch that is repeated then meets the same state again, or is known to be done.
+    Every batch scans this state, so it suits batches of a minute or more. Advance it after the batch's outputs are
+    stored: a batch that is repeated then meets the same state again, or is known to be done.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, time: str, period: timedelta):
-        self._table = StateTable(spark, location, columns(schema, period=LONG), ["period"])
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, time: str):
+        self._table = StateTable(spark, location, schema)
         self._time = time
-        self._period = period
 
     def has(self, batch: Batch) -> bool:
+        """Whether this batch has been handled to its end."""
         return self._table.has(batch)
 
     def progress(self) -> dict[str, Any]:
+        """The ``horizon``, and whatever else the last :meth:`advance` was given."""
         return {"horizon": BEGINNING, **self._table.progress()}
 
     def read(self) -> DataFrame:
-        return self._table.read().where(F.unix_micros(self._time) >= self.progress()["horizon"]).drop("period")
+        return self._from(self._table.read(), self.progress()["horizon"])
 
-    def advance(self, new_rows: DataFrame, horizon: int, batch: Batch, **progress: Any) -> None:
-        """Add rows, and forget all that lie before ``horizon``, which never moves back."""
+    def advance(self, new_rows: DataFrame, latest: int, horizon: int, batch: Batch, **progress: Any) -> None:
+        """Add rows, none later than ``latest``, and forget all before ``horizon``, which never moves back."""
         horizon = max(horizon, self.progress()["horizon"])
-        first_period = horizon // micros(self._period)
-        past = [piece for piece in self._table.pieces() if int(piece.partition.partition("=")[2]) < first_period]
-        kept = new_rows.where(F.unix_micros(self._time) >= horizon)
-        kept = kept.withColumn("period", period_number(self._time, self._period))
-        self._table.replace(past, kept, batch, {**progress, "horizon": horizon})
+        past = [piece for piece in self._table.pieces() if int(piece.label) < horizon]
+        self._table.replace(past, self._from(new_rows, horizon), batch, {**progress, "horizon": horizon}, str(latest))
+
+    def _from(self, rows: DataFrame, horizon: int) -> DataFrame:
+        return rows.where(F.unix_micros(self._time) >= horizon)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requited.sources.logs import MAX_BATCH_RECORDS, per_partition
-from requited.sources.paths import SharedPath
-from requited.sources.scratch import new_folder
+from requited.sources.scratch import shared_folder
 from requited.streaming.runtime import StreamRun, finish
 
 _ROWS_PER_STATE_PARTITION = 100_000_000
@@ -28,14 +27,14 @@ class Replay:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self.row_count = rows.count()
-        root = SharedPath(self._spark, new_folder(self._spark, "replay"))
+        root = shared_folder(self._spark).fresh("replay")
         self._staged, self._delivered = root / "staged", root / "delivered"
         self._delivered.make_folder()
         state_partitions = max(self._spark.sparkContext.defaultParallelism, self.row_count // _ROWS_PER_STATE_PARTITION)
         self.run = StreamRun((root / "checkpoint").uri, every=None, state_partitions=state_partitions)
         self.output = (root / "output").uri
 
-        segments = max(min_segments, math.ceil(self.row_count / MAX_BATCH_RECORDS))
+        self.segments = segments = max(min_segments, math.ceil(self.row_count / MAX_BATCH_RECORDS))
         timed = rows.withColumn("arrival", arrival.cast("double"))
         cuts = timed.approxQuantile("arrival", [cut / segments for cut in range(1, segments)], 0.05 / segments)
         splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
@@ -48,20 +47,25 @@ class Replay:
 
     @property
     def location(self) -> str:
-        """The folder that holds what has been delivered."""
+        """The folder to which segments are delivered."""
         return self._delivered.uri
 
     def stream(self) -> DataFrame:
+        """The delivered rows as a stream."""
         return self._spark.readStream.load(self.location, "parquet", self._schema, recursiveFileLookup=True)
 
     def deliveries(self) -> Iterator[bool]:
-        """Deliver the next segment on every iteration, and tell whether it was the last. An empty table has one."""
+        """Deliver the next segment on every iteration, and tell whether it is the last. An empty table has one.
+
+        The job must consume each segment within its iteration, after which the copy is removed.
+        """
         if not self._waiting:
             yield True
         while self._waiting:
-            name = self._waiting.pop(0)
-            (self._staged / name).publish_as(self._delivered / name)
+            segment = self._staged / self._waiting.pop(0)
+            segment.publish_as(self._delivered / segment.name)
             yield not self._waiting
+            segment.discard()
 
     def feed(self, start: Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]) -> None:
         """After each delivery, start the job from its checkpoint and wait until it has caught up and stopped."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from requited.functions.times import DAY, MINUTE, floor_div, micros
+from requited.functions.times import MINUTE, floor_div, micros
 from requited.operators.ordering import with_preceding
 from requited.operators.records import POSITIONED_SWIPE, decode_swipes, is_valid, rejected
 from requited.sources.logs import per_partition
@@ -36,7 +36,7 @@ class Resequencer:
         lateness: timedelta = 10 * MINUTE,
     ):
         self.ordered = AppendTable(spark, f"{location}/ordered", POSITIONED_SWIPE)
-        self.held = RecentRows(spark, f"{location}/held", POSITIONED_SWIPE, "log_time", DAY)
+        self.held = RecentRows(spark, f"{location}/held", POSITIONED_SWIPE, "log_time")
         self._partitions = {str(partition) for partition in partitions}
         self._quarantine = quarantine
         self._lateness_us = micros(lateness)
@@ -48,7 +48,7 @@ class Resequencer:
         """The log has ended: release all that is held."""
         remaining = self.held.read()
         self.ordered.append(remaining, Batch("close", 0))
-        self.held.advance(remaining, END, Batch("close", 0))
+        self.held.advance(remaining, END, END, Batch("close", 0))
 
     def _handle(self, records: DataFrame, batch: Batch) -> None:
         if self.held.has(batch):
@@ -66,7 +66,7 @@ class Resequencer:
         due = self.held.read().unionByName(likes).where(F.unix_micros("log_time") < complete_before)
         self._quarantine.append(rejected(judged, "swipe_log"), batch)
         self.ordered.append(due, batch)
-        self.held.advance(likes, complete_before, batch, clocks=new_clocks)
+        self.held.advance(likes, max(shown.values(), default=BEGINNING), complete_before, batch, clocks=new_clocks)
 
     def _judge(self, records: DataFrame, clocks: dict[str, int]) -> DataFrame:
         """Decode the records, and give the late ones that ``reason``."""

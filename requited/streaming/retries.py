@@ -40,7 +40,7 @@ class RetryFilter:
 
     def __init__(self, spark: SparkSession, location: str, quiet: timedelta = HOUR):
         self.kept = AppendTable(spark, f"{location}/kept", SWIPE_REQUEST)
-        self.seen = RecentRows(spark, f"{location}/seen", _SIGHTING, "ingest_time", quiet / 4)
+        self.seen = RecentRows(spark, f"{location}/seen", _SIGHTING, "ingest_time")
         self._quiet = quiet
 
     def start(self, requests: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -55,7 +55,8 @@ class RetryFilter:
         # Earlier sightings take part without a request id, which keeps them out of the result.
         with_past = requests.unionByName(narrowed_to(self.seen.read(), requests, SWIPE.names), allowMissingColumns=True)
         self.kept.append(drop_retries(with_past, self._quiet).where(F.col("request_id").isNotNull()), batch)
-        horizon = latest_us(requests, "ingest_time") - micros(self._quiet) + 1
+        clock = latest_us(requests, "ingest_time")
+        horizon = clock - micros(self._quiet) + 1
         recent = requests.where(F.unix_micros("ingest_time") >= horizon)
         last_sightings = recent.groupBy(*SWIPE.names).agg(F.max("ingest_time").alias("ingest_time"))
-        self.seen.advance(last_sightings, horizon, batch)
+        self.seen.advance(last_sightings, clock, horizon, batch)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from requited.sources.paths import SharedPath, pinned
 from requited.sources.scratch import scratch_scope
 from requited.sources.tables import Batch
 
+# Time between the micro-batches of a live stream.
 DEFAULT_INTERVAL = "5 seconds"
 
 
@@ -47,6 +48,16 @@ class StreamRun:
         return spark.read.load(self.checkpoint, "statestore")
 
 
+class StreamJob(Protocol):
+    """A job that follows one stream and stores its result."""
+
+    def start(self, rows: DataFrame, run: StreamRun, /) -> StreamingQuery:
+        """Start the job, or resume it from the checkpoint of ``run``."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
 def start_batches(rows: DataFrame, handle: Callable[[DataFrame, Batch], None], run: StreamRun) -> StreamingQuery:
     """Call ``handle`` for each micro-batch. After a stop the last batch may come again, under the same name."""
     writer = run.pinned(rows.sparkSession, "writer", lambda: uuid4().hex)

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from requited import schemas
 from requited.functions.times import DAY
-from requited.sources.paths import SharedPath
+from requited.sources.paths import OwnPath
 from tests.models import swipe_message
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -88,12 +88,12 @@ def plan_of(rows):
 @contextmanager
 def stopped_before_commit(folder_name):
     """Expect the block to fail, as a job that dies just before it publishes a write to this table."""
-    publish = SharedPath.publish_as
+    publish = OwnPath.publish_as
 
     def fail_there(draft, target):
         if target.uri.split("/")[-2] == folder_name and "=" in target.name:
             raise OSError("stopped for the test")
         return publish(draft, target)
 
-    with patch.object(SharedPath, "publish_as", fail_there), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(OwnPath, "publish_as", fail_there), pytest.raises(Exception, match="stopped for the test"):
         yield

@@ -58,6 +58,23 @@ def test_the_life_of_a_lake(cli, warehouse, requests, stored):
     assert "empty" in cli("verify")
 
 
+def test_history_is_loaded_once_and_matches_can_be_replayed(cli, warehouse, awkward_dir):
+    for _ in range(2):
+        cli("load-lake", f"{awkward_dir}/swipe_lake.parquet")
+    assert warehouse.lake.read().count() == 720
+    cli("publish-matches", f"{awkward_dir}/match_feed.parquet")
+    cli("consume-matches", "--restore", f"{awkward_dir}/match_timeline.parquet", "--once")
+    assert warehouse.notifications.read().count() == 90
+
+
+def test_ingestion_into_the_catalog_with_a_dimension_from_it(cli, spark, requests):
+    frame(spark, schemas.USER, [("A", "plus", "NORTH")]).write.saveAsTable("known_users")
+    cli("publish-swipes", requests)
+    for _ in range(2):
+        assert "NORTH" in cli("ingest-to-catalog", "history", "--users", "known_users", "--once")
+    assert spark.sql("SELECT sum(total_swipes) FROM history.daily_swipe_trends").first()[0] == 3
+
+
 def test_strict_decoding_ends_with_the_position_of_the_bad_record(cli, warehouse, tmp_path):
     add_records(warehouse.swipe_log, record(41, None, partition=2))
     assert "partition 2 at offset 41" in cli("decode-strict", str(tmp_path / "decoded"), status=1)

@@ -66,6 +66,15 @@ def test_a_regular_week_is_forecast_exactly_whatever_the_test_week_holds(spark):
     assert [row.forecast_swipes for row in forecast] == pytest.approx([usual(hour) for hour in range(168)])
 
 
+def test_a_growing_service_with_one_special_evening_beats_copying_last_week(spark):
+    def usual(hour):
+        return (10 + hour // 168) * (5 if hour % 168 > 162 else 1)
+
+    rows = [swipe(None, None, None, START + hour * HOUR) for hour in range(5 * 168) for _ in range(usual(hour))]
+    for row in backtest_volume(frame(spark, schemas.LAKE, rows)).collect():
+        assert abs(row.forecast_swipes - row.actual_swipes) < abs(row.previous_week_swipes - row.actual_swipes)
+
+
 @pytest.mark.parametrize("kinds", [1, 5, 6])
 def test_every_segment_is_used_if_there_are_enough_distinct_swipers(spark, kinds):
     volumes = [1] * 200 + list(range(1, kinds + 1))
