@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from requited.functions.pairs import PAIR, has_both_ids, unordered_pair
 from requited.functions.times import floor_div, micros
-from requited.operators.ordering import sorted_with_serial
+from requited.operators.ordering import sorted_with_serial, top_per_group
 from requited.operators.wait_rule import MATCHED, outcome_batches, wait_batches
 from requited.schemas import FLAG, LONG, TEXT, columns
 from requited.sources.scratch import WorkingTable
@@ -29,6 +29,7 @@ LIKE = columns(user_lo=TEXT, user_hi=TEXT, from_lo=FLAG, liked_us=LONG, like_id=
 
 HOT_PAIR_LIKES = 100_000
 SLICE_LIKES = 1_000_000
+LOOKAHEAD_LIKES = 500
 _PROBES_PER_HOT_PAIR = 100
 _ORDER = ("liked_us", "like_id")
 _SLICE = (*PAIR, "stretch", "period")
@@ -148,21 +149,34 @@ def _renewals(slices: DataFrame, open_waits: DataFrame, lifetime: timedelta) ->
     )
 
 
+def _likely_renewals(slices: DataFrame, outlines: DataFrame, renewals: DataFrame, lifetime: timedelta) -> DataFrame:
+    """In slices with a single sender, the first likes after each whole lifetime from the pair's first renewal.
+
+    A steady sender's later renewals are among them, which spares a pass for each.
+    """
+    firsts = renewals.groupBy(*PAIR).agg(F.min("liked_us").alias("renewed_us"))
+    searched = outlines.where("one_sided").select(*_SLICE, "one_sided").distinct().join(firsts, [*PAIR])
+    lifetimes = floor_div(F.col("liked_us") - F.col("renewed_us"), micros(lifetime))
+    later = slices.join(searched, [*_SLICE]).withColumn("lifetimes", lifetimes).where("lifetimes > 0")
+    return top_per_group(later, [*PAIR, "lifetimes"], _ORDER, LOOKAHEAD_LIKES, "place").select(*outlines.columns)
+
+
 def _independent_slices(hot_likes: DataFrame, lifetime: timedelta | None) -> DataFrame:
     """Hot likes in slices of bounded size and duration, each led by the ``carried`` like of its open wait."""
     period = F.lit(0) if lifetime is None else floor_div(F.col("liked_us"), micros(lifetime))
     slices = hot_likes.withColumn("period", period)
     outlined = slices.groupBy(*_SLICE).applyInArrow(_outline, columns(slices.schema, one_sided=FLAG))
     outlines = WorkingTable(outlined, "outlines")
-    open_waits = WorkingTable(_open_waits(outlines.rows, lifetime), "open-waits")
+    open_waits = WorkingTable(_open_waits(outlines.rows, lifetime), "open-waits", one_sided=F.bool_or("one_sided"))
     # Where nobody replies for a whole slice, the next wait can start at any like, so the outline may lack it.
     # Each pass settles at least one more expiry per pair, and a pair has at most one per lifetime.
-    while lifetime is not None:
+    while lifetime is not None and open_waits.measured["one_sided"]:
         renewals = _renewals(slices, open_waits.rows, lifetime)
         lacking = WorkingTable(renewals.join(outlines.rows, [*PAIR, *_ORDER], "anti"), "renewals")
         if not lacking.count:
             break
-        outlines.update(outlines.rows.unionByName(lacking.rows))
-        open_waits.update(_open_waits(outlines.rows, lifetime))
+        likely = _likely_renewals(slices, outlines.rows, lacking.rows, lifetime)
+        outlines.update(outlines.rows.unionByName(lacking.rows).unionByName(likely).distinct())
+        open_waits.update(_open_waits(outlines.rows, lifetime), one_sided=F.bool_or("one_sided"))
     carried = open_waits.rows.drop("one_sided").withColumn("carried", F.lit(True))
     return slices.withColumn("carried", F.lit(False)).unionByName(carried)

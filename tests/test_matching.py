@@ -113,8 +113,9 @@ def busy_pairs():
 
 
 @pytest.mark.parametrize("lifetime", [None, 15 * DAY, timedelta(hours=100)])
-@pytest.mark.parametrize("slice_likes", [17, 120])
-def test_sliced_hot_pairs_equal_a_sequential_replay(spark, lifetime, slice_likes):
+@pytest.mark.parametrize(("slice_likes", "lookahead"), [(17, 500), (17, 1), (120, 1)])
+def test_sliced_hot_pairs_equal_a_sequential_replay(spark, monkeypatch, lifetime, slice_likes, lookahead):
+    monkeypatch.setattr("requited.operators.like_history.LOOKAHEAD_LIKES", lookahead)
     requests = busy_pairs()
     expected = models.replay([(time, number, user, target) for number, user, target, *_, time in requests], lifetime)
     history = LikeHistory(request_likes(frame(spark, SWIPE_REQUEST, requests)), hot_likes=50, slice_likes=slice_likes)
