@@ -4,13 +4,14 @@ Ids often share a prefix, so interleaving their bytes clusters badly. Each id is
 ranks that hold about equally many rows, and the bits of the two ranks are interleaved.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requited.functions.search import constant_array, count_up_to
+
 RANK_BITS = 10
 RANKS = 2**RANK_BITS
 _PROBES = 16 * RANKS
@@ -23,14 +24,7 @@ class RankScale:
     boundaries: Sequence[str]
 
     def rank(self, value: Column) -> Column:
-        """The number of boundaries up to ``value``, by binary search. A null has rank 0."""
-        boundaries = F.from_json(F.lit(json.dumps(self.boundaries)), "array<string>")
-        strides = F.lit([2**bit for bit in reversed(range(RANK_BITS))])
-
-        def advance(rank: Column, stride: Column) -> Column:
-            return F.when(F.get(boundaries, rank + stride - 1) <= value, rank + stride).otherwise(rank)
-
-        return F.aggregate(strides, F.lit(0), advance)
+        return count_up_to(value, self.boundaries, "string")
 
 
 def rank_scales(rows: DataFrame, names: Sequence[str], row_count: int) -> list[RankScale]:
@@ -45,5 +39,5 @@ def rank_scales(rows: DataFrame, names: Sequence[str], row_count: int) -> list[R
 
 def interleave(high: Column, low: Column) -> Column:
     """Alternate the bits of two ranks. A number's binary digits, read in base 4, leave a gap after each bit."""
-    spread = F.from_json(F.lit(json.dumps([int(f"{rank:b}", 4) for rank in range(RANKS)])), "array<int>")
+    spread = constant_array([int(f"{rank:b}", 4) for rank in range(RANKS)], "int")
     return F.get(spread, high) * 2 + F.get(spread, low)

@@ -3,16 +3,25 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from requited.functions.search import count_up_to
+from requited.session import STEP_SETTINGS, temporary_settings
 from requited.sources.logs import MAX_BATCH_RECORDS, per_partition
 from requited.sources.scratch import shared_folder
 from requited.streaming.runtime import StreamRun, finish
 
 _ROWS_PER_STATE_PARTITION = 100_000_000
+_FEW_SEGMENTS = 10
+
+
+def _segment_number(rows: DataFrame, arrival: Column, segments: int) -> Column:
+    """Cut ``arrival`` at its quantiles into ranges of about equally many rows."""
+    fractions = [cut / segments for cut in range(1, segments)]
+    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.05 / segments)
+    return count_up_to(arrival, cuts, "double")
 
 
 class Replay:
@@ -27,23 +36,22 @@ class Replay:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self.row_count = rows.count()
+        self.segments = max(min_segments, math.ceil(self.row_count / MAX_BATCH_RECORDS))
+
         root = shared_folder(self._spark).fresh("replay")
-        self._staged, self._delivered = root / "staged", root / "delivered"
-        self._delivered.make_folder()
         state_partitions = max(self._spark.sparkContext.defaultParallelism, self.row_count // _ROWS_PER_STATE_PARTITION)
         self.run = StreamRun((root / "checkpoint").uri, every=None, state_partitions=state_partitions)
         self.output = (root / "output").uri
+        self._staged, self._delivered = root / "staged", root / "delivered"
+        self._delivered.make_folder()
 
-        self.segments = segments = max(min_segments, math.ceil(self.row_count / MAX_BATCH_RECORDS))
-        timed = rows.withColumn("arrival", arrival.cast("double"))
-        cuts = timed.approxQuantile("arrival", [cut / segments for cut in range(1, segments)], 0.05 / segments)
-        splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-        segmented = Bucketizer(splits=splits, inputCol="arrival", outputCol="segment").transform(timed)
-        if segments > min_segments:
-            # Otherwise every task could leave a small file in each of a long replay's many segments.
+        segmented = rows.withColumn("segment", _segment_number(rows, arrival.cast("double"), self.segments))
+        if self.segments > _FEW_SEGMENTS:
+            # Otherwise every task could leave a small file in every segment.
             segmented = segmented.hint("rebalance", "segment")
-        segmented.drop("arrival").write.partitionBy("segment").parquet(self._staged.uri)
-        self._waiting = [f"segment={number}" for number in sorted(self._staged.partition_values("segment"), key=float)]
+        with temporary_settings(self._spark, STEP_SETTINGS):
+            segmented.write.partitionBy("segment").parquet(self._staged.uri)
+        self._waiting = [f"segment={number}" for number in sorted(self._staged.partition_values("segment"), key=int)]
 
     @property
     def location(self) -> str:

@@ -16,7 +16,7 @@ def test_a_stream_of_requests_gives_the_same_log_as_a_table(spark, tmp_path, awk
     requests = read_input(spark, awkward_dir, "swipe_requests")
     at_once, streamed = (FileLog(spark, str(tmp_path / name), "swipes") for name in ("table", "stream"))
     publish_swipes(requests, at_once)
-    replay = Replay(requests, F.unix_micros("ingest_time"), min_segments=4)
+    replay = Replay(requests, F.unix_micros("ingest_time"), min_segments=11)
     replay.feed(lambda stream: publish_swipes(stream, streamed, replay.run))
     assert bag(streamed.read()) == bag(at_once.read())
 
