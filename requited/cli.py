@@ -20,7 +20,7 @@ from requited.sources.catalog import CatalogLake
 from requited.sources.inputs import read_users
 from requited.sources.logs import EARLIEST, LATEST
 from requited.sources.scratch import scratch_scope
-from requited.sources.tables import AppendTable, Batch, WriteConflictError
+from requited.sources.tables import Batch, SnapshotTable, WriteConflictError
 from requited.sources.warehouse import Warehouse
 from requited.streaming import consumers, end_to_end
 from requited.streaming.dashboard import Dashboard
@@ -197,7 +197,7 @@ def reenrich(warehouse: Warehouse, args: Namespace) -> None:
 @command(("output", {"help": "where to store the decoded swipes"}))
 def decode_strict(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Decode the swipe log up to each partition's first bad record, and fail if there is one."""
-    output = AppendTable(warehouse.spark, args.output, records.POSITIONED_SWIPE)
+    output = SnapshotTable(warehouse.spark, args.output, records.POSITIONED_SWIPE)
     report = records.decode_until_failure(warehouse.swipe_log.read(), output)
     records.raise_on_failure(report)
     return report

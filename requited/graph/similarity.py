@@ -1,87 +1,61 @@
 """Targets who share their fans, and swipers who share their targets. Both are exact, hubs included."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requited.functions.pairs import unordered_pair
-from requited.operators.ordering import sorted_with_serial, top_per_group, with_position
-from requited.sources.scratch import WorkingTable, materialize
+from requited.graph.sets import Kinds, NumberedSets, count_shared
+from requited.operators.joins import join_in_tiles
+from requited.operators.ordering import top_per_group, with_position
+from requited.sources.scratch import materialize
 
 
-class _Sets:
-    """One set of members per owner, with both as numbers. Owners are numbered in id order, members rarest first.
+def lookalike_swipers(edges: DataFrame, min_targets: int = 10, min_jaccard: float = 0.5) -> DataFrame:
+    """Pairs of users whose liked targets have a Jaccard similarity of at least ``min_jaccard``.
 
-    ``entries`` has ``owner``, ``size``, ``member`` and ``holders``, the number of sets that hold the member.
+    Users with identical targets are compared as one, however many they are, and only spelled out in the result.
     """
-
-    def __init__(self, memberships: DataFrame, min_size: int):
-        named = WorkingTable(memberships.toDF("owner_id", "member_id"), "memberships")
-        sizes = named.rows.groupBy("owner_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-        self.owners = sorted_with_serial(sizes, ["owner_id"]).selectExpr("_serial AS owner", "owner_id", "size")
-        named.update(named.rows.join(self.owners, "owner_id").drop("owner_id"))
-        counts = named.rows.groupBy("member_id").agg(F.count("*").alias("holders"))
-        members = sorted_with_serial(counts, ["holders", "member_id"]).withColumnRenamed("_serial", "member")
-        named.update(named.rows.join(members, "member_id").select("owner", "size", "member", "holders"))
-        self.entries = named.rows
-
-    def described(self, pairs: DataFrame) -> DataFrame:
-        """Add ``one_id``, ``other_id`` and ``jaccard`` to pairs of owners with ``shared`` members."""
-        for side in ("one", "other"):
-            pairs = pairs.join(self.owners.toDF(side, f"{side}_id", f"{side}_size"), side)
-        either = F.col("one_size") + F.col("other_size") - F.col("shared")
-        return pairs.withColumn("jaccard", F.col("shared") / either)
-
-
-def _count_shared(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Members in common, for pairs with any. The smaller set's members are looked up, so no set is ever collected."""
-    one_is_smaller = F.col("one_size") <= F.col("other_size")
-    probes = pairs.select(
-        "one",
-        "other",
-        F.when(one_is_smaller, F.col("one")).otherwise(F.col("other")).alias("smaller"),
-        F.when(one_is_smaller, F.col("other")).otherwise(F.col("one")).alias("larger"),
-    )
-    held = entries.select("owner", "member")
+    sets = NumberedSets(edges.select("src", "dst"), min_targets)
+    kinds = Kinds(sets.entries)
+    different = count_shared(_lookalike_candidates(kinds.entries, min_jaccard), kinds.entries)
+    identical = kinds.of_owner.where("owner = kind").select("kind", "size", "kind", "size", "size")
+    alike = different.union(identical).withColumn("jaccard", _jaccard()).where(F.col("jaccard") >= min_jaccard)
+
+    users = kinds.of_owner.join(sets.owners, "owner").select("kind", "owner_id")
+    halves = materialize(alike.join(users.toDF("one", "one_id"), "one"), "lookalikes")
     return (
-        probes.join(held.toDF("smaller", "member"), "smaller")
-        .join(held.toDF("larger", "member"), ["larger", "member"], "semi")
-        .groupBy("one", "other")
-        .agg(F.count("*").alias("shared"))
+        join_in_tiles(halves, users.toDF("other", "other_id"), "other")
+        .where((F.col("one") != F.col("other")) | (F.col("one_id") < F.col("other_id")))
+        .select(*unordered_pair("one_id", "other_id"), F.col("shared").alias("shared_targets"), "jaccard")
     )
 
 
-def _mirrored(pairs: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other").alias("one"), F.col("one").alias("other"))
-    return pairs.select(F.inline(F.array_distinct(F.array(F.struct("one", "other"), reverse))), "shared")
+def _jaccard() -> Column:
+    return F.col("shared") / (F.col("one_size") + F.col("other_size") - F.col("shared"))
 
 
-def lookalike_swipers(edges: DataFrame, min_targets: int = 10, min_jaccard: float = 0.5) -> DataFrame:
-    """Pairs of users whose liked targets have a Jaccard similarity of at least ``min_jaccard``.
+def _lookalike_candidates(entries: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs of sets that can be this similar, by prefix and positional filtering (Xiao et al., 2008).
 
-    Two such sets must meet among the rarest members of each, early enough for the remainder to make up the overlap
-    (Xiao et al., 2008). Candidates come from those members alone, so a popular target pairs up nobody. They are
-    then verified against the whole sets.
+    Two such sets must meet among the rarest members of each, early enough for the ``rest`` to make up the overlap.
+    Popular targets come last in every set, so they pair up nobody.
     """
-    sets = _Sets(edges.select("src", "dst"), min_targets)
-    ranked = with_position(sets.entries, ["member"], "position", within=["owner"])
-    ranked = ranked.withColumn("rest", F.col("size") - F.col("position") + 1)
     threshold = min_jaccard - 1e-9
-    rare = ranked.where((F.col("holders") > 1) & (F.col("rest") >= threshold * F.col("size")))
-    rare = materialize(rare.select("member", "owner", "size", "rest"), "rare-targets")
     overlap_share = threshold / (1 + threshold)
-    as_smaller = rare.where(F.col("rest") >= overlap_share * 2 * F.col("size"))
-    candidates = (
-        as_smaller.toDF("member", "one", "one_size", "one_rest")
-        .join(rare.toDF("member", "other", "other_size", "other_rest"), "member")
-        .where(F.struct("one_size", "one") < F.struct("other_size", "other"))
-        .where(F.least("one_rest", "other_rest") >= overlap_share * (F.col("one_size") + F.col("other_size")))
-        .select("one", "other", "one_size", "other_size")
-        .distinct()
+    ranked = with_position(entries, ["member"], "position", within=["owner"])
+    ranked = ranked.select("member", "owner", "size", (F.col("size") - F.col("position") + 1).alias("rest"))
+    as_larger = materialize(ranked.where(F.col("rest") >= threshold * F.col("size")), "rare-targets")
+    as_smaller = as_larger.where(F.col("rest") >= overlap_share * 2 * F.col("size"))
+    meetings = join_in_tiles(
+        as_smaller.toDF("member", "one", "one_size", "one_rest"),
+        as_larger.toDF("member", "other", "other_size", "other_rest"),
+        "member",
     )
     return (
-        sets.described(_count_shared(candidates, sets.entries))
-        .where(F.col("jaccard") >= min_jaccard)
-        .select(*unordered_pair("one_id", "other_id"), F.col("shared").alias("shared_targets"), "jaccard")
+        meetings.where(F.struct("one_size", "one") < F.struct("other_size", "other"))
+        .where(F.least("one_rest", "other_rest") >= overlap_share * (F.col("one_size") + F.col("other_size")))
+        .select("one", "one_size", "other", "other_size")
+        .distinct()
     )
 
 
@@ -91,7 +65,7 @@ def similar_targets(edges: DataFrame, min_shared: int = 3, size: int = 10, proli
     An ordinary fan votes for each two of their few targets. A prolific fan's targets are never paired up; such
     fans are added to the counts afterwards by :func:`_with_prolific_fans`, so every fan counts.
     """
-    sets = _Sets(edges.select("dst", "src"), min_shared)
+    sets = NumberedSets(edges.select("dst", "src"), min_shared)
     is_prolific = F.col("holders") > prolific_likes
     ordinary = sets.entries.where(~is_prolific).select("member", "owner")
     votes = ordinary.toDF("member", "one").join(ordinary.toDF("member", "other"), "member")
@@ -100,54 +74,59 @@ def similar_targets(edges: DataFrame, min_shared: int = 3, size: int = 10, proli
     if prolific.isEmpty():
         candidates = _mirrored(pairs.where(F.col("shared") >= min_shared))
     else:
-        candidates = _with_prolific_fans(pairs, prolific, min_shared, size)
+        candidates = _with_prolific_fans(pairs, Kinds(prolific), min_shared, size)
+
     best = top_per_group(candidates, ["one"], [F.desc("shared"), "other"], size, "similar_rank")
-    return sets.described(best).select(
+    for side in ("one", "other"):
+        best = best.join(sets.owners.toDF(side, f"{side}_id", f"{side}_size"), side)
+    return best.select(
         F.col("one_id").alias("target_id"),
         "similar_rank",
         F.col("other_id").alias("similar_id"),
         F.col("shared").alias("shared_fans"),
-        "jaccard",
+        _jaccard().alias("jaccard"),
     )
 
 
-def _with_prolific_fans(pairs: DataFrame, prolific: DataFrame, min_shared: int, size: int) -> DataFrame:
+def _mirrored(pairs: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("other").alias("one"), F.col("one").alias("other"))
+    return pairs.select(F.inline(F.array(F.struct("one", "other"), reverse)), "shared")
+
+
+def _with_prolific_fans(pairs: DataFrame, kinds: Kinds, min_shared: int, size: int) -> DataFrame:
     """Complete the counts of ``pairs``, and add the pairs that prolific fans alone can bring into a top list.
 
-    Targets with the same prolific fans are of one *kind*, and overlaps are counted between kinds. Targets of one
+    Targets with the same prolific fans are of one kind, and overlaps are counted between kinds. Targets of one
     kind tie unless ordinary fans lift them, so without those only its first ``size`` + 1 ids can make any list.
     """
-    fingerprint = [F.bit_xor(F.xxhash64("member", F.lit(seed))).alias(f"hash_{seed}") for seed in (1, 2)]
-    signed = materialize(prolific.groupBy("owner").agg(F.count("*").alias("fans"), *fingerprint), "signatures")
-    signature = signed.drop("owner").columns
-    kinds = materialize(signed.groupBy(*signature).agg(F.min("owner").alias("kind")), "kinds")
-    kind_of = materialize(signed.join(kinds, signature).select("owner", "kind", "fans"), "kind-of")
-
     for side in ("one", "other"):
-        pairs = pairs.join(kind_of.toDF(side, f"{side}_kind", f"{side}_fans"), side, "left")
-    at_most = F.least(F.coalesce("one_fans", F.lit(0)), F.coalesce("other_fans", F.lit(0)))
+        pairs = pairs.join(kinds.of_owner.toDF(side, f"{side}_kind", f"{side}_size"), side, "left")
+    at_most = F.least(F.coalesce("one_size", F.lit(0)), F.coalesce("other_size", F.lit(0)))
     pairs = materialize(pairs.where(F.col("shared") + at_most >= min_shared), "voted-pairs")
 
-    # Kinds with enough fans in common also meet outside the most prolific ``min_shared`` - 1 fans of each.
-    kind_fans = prolific.join(kinds.select(F.col("kind").alias("owner"), "fans"), "owner")
-    kind_fans = materialize(kind_fans.select("member", "owner", "fans"), "kind-fans")
-    busiest = top_per_group(kind_fans, ["owner"], [F.desc("member")], min_shared - 1, "place")
-    rarer = kind_fans.join(busiest, ["member", "owner"], "anti")
-    meeting = rarer.toDF("member", "one", "one_size").join(rarer.toDF("member", "other", "other_size"), "member")
-    voted = pairs.select("one_kind", "one_fans", "other_kind", "other_fans").dropna()
-    overlaps = _count_shared(meeting.drop("member").union(voted).distinct(), kind_fans)
-    overlaps = materialize(overlaps.toDF("one_kind", "other_kind", "overlap"), "kind-overlaps")
-
+    voted_kinds = pairs.select("one_kind", "one_size", "other_kind", "other_size").dropna()
+    overlaps = count_shared(_could_share(kinds.entries, min_shared).union(voted_kinds).distinct(), kinds.entries)
+    overlaps = overlaps.select("one", "other", "shared").toDF("one_kind", "other_kind", "overlap")
+    overlaps = materialize(overlaps, "kind-overlaps")
     completed = pairs.join(overlaps, ["one_kind", "other_kind"], "left").select(
         "one", "other", (F.col("shared") + F.coalesce("overlap", F.lit(0))).alias("shared")
     )
-    firsts = top_per_group(kind_of, ["kind"], ["owner"], size + 1, "place").select("kind", "owner")
+
+    firsts = top_per_group(kinds.of_owner, ["kind"], ["owner"], size + 1, "place").select("kind", "owner")
     offered = overlaps.where(F.col("overlap") >= min_shared).join(firsts.toDF("other_kind", "other"), "other_kind")
-    shortlist = top_per_group(offered, ["one_kind"], [F.desc("overlap"), "other"], size + 1, "place")
-    unvoted = kind_of.toDF("one", "one_kind", "fans").join(materialize(shortlist, "shortlists"), "one_kind")
+    shortlists = top_per_group(offered, ["one_kind"], [F.desc("overlap"), "other"], size + 1, "place")
+    unvoted = kinds.of_owner.toDF("one", "one_kind", "size").join(materialize(shortlists, "shortlists"), "one_kind")
     return (
         _mirrored(completed.where(F.col("shared") >= min_shared))
         .union(unvoted.where(F.col("one") != F.col("other")).select("one", "other", "overlap"))
         .groupBy("one", "other")
         .agg(F.max("shared").alias("shared"))
     )
+
+
+def _could_share(entries: DataFrame, members: int) -> DataFrame:
+    """Pairs of sets that may have this many members in common: they meet outside their ``members`` - 1 busiest."""
+    busiest = top_per_group(entries, ["owner"], [F.desc("member")], members - 1, "place")
+    rarer = entries.join(busiest, ["member", "owner"], "anti").select("member", "owner", "size")
+    one, other = (rarer.toDF("member", side, f"{side}_size") for side in ("one", "other"))
+    return join_in_tiles(one, other, "member").drop("member")

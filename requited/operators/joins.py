@@ -1,4 +1,4 @@
-"""Two join patterns that several jobs need."""
+"""Join patterns that several jobs need."""
 
 from collections.abc import Sequence
 
@@ -23,3 +23,17 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     """
     hashes = materialize(batch.select(F.xxhash64(*keys).alias("_wanted")).distinct(), "batch-keys")
     return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "semi")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1000) -> DataFrame:
+    """A many-to-many join in which a crowded key's output is produced by many tasks.
+
+    Adaptive execution only sees a join's input, which can be small where the output is not. Here the key's left
+    rows are dealt into tiles of about ``tile_rows``, and its right rows are copied to every tile.
+    """
+    tiles = F.ceil(F.count("*") / tile_rows).alias("_tiles")
+    crowded = materialize(left.groupBy(key).agg(tiles).where("_tiles > 1"), "crowded-keys")
+    tile_count = F.coalesce("_tiles", F.lit(1))
+    dealt = left.join(crowded, key, "left").withColumn("_tiles", F.pmod(F.xxhash64(*left.columns), tile_count))
+    copied = right.join(crowded, key, "left").withColumn("_tiles", F.explode(F.sequence(F.lit(0), tile_count - 1)))
+    return dealt.join(copied, [key, "_tiles"]).drop("_tiles")

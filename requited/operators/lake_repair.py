@@ -36,7 +36,11 @@ def reenrich(lake: Lake, users: DataFrame) -> None:
 
 
 def backfill(lake: Lake, records: DataFrame, users: DataFrame, start: datetime, end: datetime) -> None:
-    """Replace what the lake holds from ``start`` up to ``end`` by the swipe log's records of that time."""
+    """Replace what the lake holds from ``start`` up to ``end`` by the swipe log's records of that time.
+
+    Only partitions with rows in the range are rewritten. They are found by ``ingest_time``, in case imported
+    history is filed under another day; file statistics spare that search from reading the other days' rows.
+    """
     pieces = lake.pieces()
     stale = _holding(pieces, lake.read(pieces).where(ingested_between(start, end)))
     in_range = records.where((F.col("log_time") >= instant(start)) & (F.col("log_time") < instant(end)))

@@ -8,7 +8,7 @@ from requited.functions import match_payload as match_json
 from requited.functions.swipe_payload import parse_swipe, swipe_payload
 from requited.functions.times import utc_date
 from requited.sources.scratch import materialize
-from requited.sources.tables import AppendTable
+from requited.sources.tables import SnapshotTable
 
 POSITIONED_SWIPE = schemas.columns(schemas.LOG_POSITION, schemas.SWIPE)
 DISTINCT_MATCH = schemas.columns(schemas.MATCH, first_seen=schemas.TIME, deliveries=schemas.LONG)
@@ -116,7 +116,7 @@ def distinct_matches(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_until_failure(records: DataFrame, output: AppendTable) -> DataFrame:
+def decode_until_failure(records: DataFrame, output: SnapshotTable) -> DataFrame:
     """Store each partition's swipes up to its first null or malformed payload, and report where it stops.
 
     A partition is not read by one task: its first bad offset is an aggregate that the records are compared with.
@@ -127,7 +127,7 @@ def decode_until_failure(records: DataFrame, output: AppendTable) -> DataFrame:
     stops = materialize(bad.groupBy("log_partition").agg(F.min("log_offset").alias("failed_offset")), "stops")
     blocked = (F.col("log_offset") >= F.col("failed_offset")).eqNullSafe(True)
     marked = parsed.join(stops, "log_partition", "left")
-    output.append(marked.where(~blocked).select(*schemas.LOG_POSITION.names, "swipe.*"))
+    output.overwrite(marked.where(~blocked).select(*schemas.LOG_POSITION.names, "swipe.*"))
     status = F.when(F.col("failed_offset").isNull(), "ok").otherwise("failed")
     return marked.groupBy("log_partition", status.alias("status"), "failed_offset").agg(
         F.count_if(~blocked).alias("decoded"),

@@ -9,7 +9,7 @@ from requited.operators.log_gaps import offset_gaps
 from requited.plans.sql_parts import DECODED_MATCHES, DECODED_SWIPES
 from requited.sources.inputs import read_input
 from requited.sources.scratch import new_folder
-from requited.sources.tables import AppendTable, SnapshotTable
+from requited.sources.tables import SnapshotTable
 from requited.sources.warehouse import Warehouse
 from requited.streaming.consumers import publish_deliveries, publish_swipes
 
@@ -51,7 +51,7 @@ FROM match_feed
 
 def decode_swipes_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each log partition's swipes up to its first bad record, and report how far each got."""
-    output = AppendTable(spark, new_folder(spark, "decoded-swipes"), records.POSITIONED_SWIPE)
+    output = SnapshotTable(spark, new_folder(spark, "decoded-swipes"), records.POSITIONED_SWIPE)
     return records.decode_until_failure(read_input(spark, sf_dir, "swipe_log"), output)
 
 

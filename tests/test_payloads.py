@@ -7,7 +7,7 @@ import pytest
 
 from requited import schemas
 from requited.operators import records
-from requited.sources.tables import AppendTable
+from requited.sources.tables import SnapshotTable
 from tests.awkward_tables import IDS
 from tests.helpers import START, assert_rows, frame, like_record, record
 from tests.models import swipe_message
@@ -128,7 +128,7 @@ def test_matches_are_encoded_with_minimal_escapes(spark):
 def test_strict_decoding_stops_each_partition_at_its_first_bad_record(spark, tmp_path):
     broken = [like_record(4, "a", "b"), record(5, b""), record(7, b"\x0a"), like_record(8, "b", "a"), record(9, None)]
     log = frame(spark, schemas.LOG_RECORD, [*broken, like_record(8, "c", "d", partition=1)])
-    output = AppendTable(spark, str(tmp_path), records.POSITIONED_SWIPE)
+    output = SnapshotTable(spark, str(tmp_path), records.POSITIONED_SWIPE)
     report = records.decode_until_failure(log, output)
 
     assert_rows(report, [(0, "failed", 7, 2, 1, 3), (1, "ok", None, 1, 1, 0)])

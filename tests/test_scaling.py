@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from requited import schemas
 from requited.graph.edges import Adjacency
 from requited.operators.enrichment import batch_enricher, enrich_swipes
+from requited.operators.joins import join_in_tiles
 from requited.operators.ordering import with_position, with_preceding
 from requited.operators.records import decode_swipes, distinct_matches, encode_swipes
 from requited.plans.index import JOBS
@@ -54,6 +55,11 @@ def test_preceding_aggregates_equal_a_window(readings):
     assert bag(with_preceding(readings, ["step"], F.floor(F.col("step") / 7), aggregates, ["group"])) == bag(expected)
 
 
+def test_a_tiled_join_equals_a_plain_one(readings):
+    left, right = readings.select("group", "step"), readings.select("group", "value").where("value < 3")
+    assert bag(join_in_tiles(left, right, "group", tile_rows=150)) == bag(left.join(right, "group"))
+
+
 def test_a_hub_reaches_all_its_targets_through_split_lists(spark):
     edges = spark.range(300).selectExpr("if(id < 200, 0, id) AS src", "id + 1 AS dst")
     values = edges.selectExpr("src AS node", "src AS value").distinct()
