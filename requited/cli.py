@@ -26,6 +26,7 @@ from requited.streaming import consumers, end_to_end
 from requited.streaming.dashboard import Dashboard
 from requited.streaming.matcher import start_matcher
 from requited.streaming.runtime import DEFAULT_INTERVAL, StreamRun, finish
+from requited.streaming.wait_state import WaitPolicy
 
 LOCAL_WAREHOUSE = "warehouse"
 
@@ -36,6 +37,7 @@ _COMMANDS: list[tuple[Command, Sequence[Option]]] = []
 
 _USERS = ("--users", {"required": True, "help": "the user dimension: a Parquet location or a catalog table"})
 _REQUESTS = ("requests", {"help": "Parquet location of swipe requests"})
+_BUCKETS = ("--state-buckets", {"type": int, "help": "let pairs share this many state keys; faster for large batches"})
 _PACE = (
     ("--every", {"default": DEFAULT_INTERVAL, "help": "time between micro-batches (default: %(default)s)"}),
     ("--once", {"dest": "every", "action": "store_const", "const": None, "help": "catch up, then stop"}),
@@ -79,13 +81,15 @@ def publish_matches(warehouse: Warehouse, args: Namespace) -> None:
     ("--start", {"choices": [LATEST, EARLIEST], "default": LATEST, "help": "where a new checkpoint begins"}),
     ("--checkpoint", {"help": "default: inside the warehouse"}),
     ("--strict", {"action": "store_true", "help": "fail on an undecodable record instead of setting it aside"}),
+    _BUCKETS,
     *_PACE,
 )
 def match(warehouse: Warehouse, args: Namespace) -> None:
     """Run the live matcher from the swipe log to the match log."""
     run = StreamRun(args.checkpoint or warehouse.checkpoint("matcher"), args.every)
     quarantine = None if args.strict else warehouse.quarantine("matcher")
-    finish(*start_matcher(warehouse.swipe_log, warehouse.match_log, run, args.start, quarantine=quarantine))
+    policy = WaitPolicy(buckets=args.state_buckets)
+    finish(*start_matcher(warehouse.swipe_log, warehouse.match_log, run, args.start, policy, quarantine))
 
 
 @command(("day", {"type": date.fromisoformat, "help": "UTC date, such as 2025-03-01"}), _REQUESTS)
@@ -114,11 +118,11 @@ def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return tables.read()
 
 
-@command(_REQUESTS, *_PACE)
+@command(_REQUESTS, _BUCKETS, *_PACE)
 def live_path(warehouse: Warehouse, args: Namespace) -> None:
     """Run intake, matcher and match consumer together."""
     run = StreamRun(warehouse.checkpoints.uri, args.every)
-    end_to_end.run_live_path(warehouse, _request_stream(warehouse, args), run)
+    end_to_end.run_live_path(warehouse, _request_stream(warehouse, args), run, WaitPolicy(buckets=args.state_buckets))
 
 
 @command(_USERS, *_PACE)

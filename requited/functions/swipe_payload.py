@@ -69,7 +69,9 @@ def _varint(number: Column) -> Column:
         byte = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
         return F.concat(so_far, F.unhex(F.hex(byte)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.octet_length(F.bin(number)) - 1, F.lit(7)), F.lit(b""), append_group)
+    shifts = F.sequence(F.lit(0), F.octet_length(F.bin(number)) - 1, F.lit(7))
+    several_groups = F.aggregate(shifts, F.lit(b""), append_group)
+    return F.when(number.between(0, 127), F.unhex(F.hex(number))).otherwise(several_groups)
 
 
 def swipe_payload() -> Column:

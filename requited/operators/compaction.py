@@ -77,8 +77,8 @@ def layout_report(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
     """
     rows = lake.read()
     file = F.col("_metadata") if lake.pieces() else F.lit(None).cast("struct<file_path: string, file_size: bigint>")
-    located = rows.select(*PARTITION, *CLUSTER_BY, file["file_path"].alias("path"), file["file_size"].alias("bytes"))
-    files = located.groupBy(*PARTITION, "path", "bytes").agg(
+    located = rows.withColumns({"file": F.xxhash64(file["file_path"]), "bytes": file["file_size"]})
+    files = located.groupBy("file", "bytes", *PARTITION).agg(
         F.count("*").alias("rows"),
         *[F.min(name).alias(f"min_{name}") for name in CLUSTER_BY],
         *[F.max(name).alias(f"max_{name}") for name in CLUSTER_BY],

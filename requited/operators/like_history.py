@@ -1,25 +1,18 @@
 """Replaying a table of likes through the matching rule, with pairs of any size.
 
 An ordinary pair costs one shuffle and one sort. A *hot* pair, which may hold a large share of the table, is cut
-into slices that are replayed in parallel. All that a slice needs from the past is the like behind the wait that
-is open when it begins. Those likes are found by replaying a short outline of every slice.
+into slices that are replayed in parallel.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requited.functions.pairs import PAIR, has_both_ids, unordered_pair
-from requited.functions.times import floor_div, micros
-from requited.operators.ordering import sorted_with_serial, top_per_group
-from requited.operators.wait_rule import MATCHED, outcome_batches, wait_batches
+from requited.operators.hot_pairs import SLICE, find_hot_pairs, in_stretches, independent_slices
+from requited.operators.wait_rule import replay_outcomes, replay_waits
 from requited.schemas import FLAG, LONG, TEXT, columns
-from requited.sources.scratch import WorkingTable
 
 # How long an unanswered like waits for a reply.
 LIKE_LIFETIME = timedelta(days=15)
@@ -29,10 +22,6 @@ LIKE = columns(user_lo=TEXT, user_hi=TEXT, from_lo=FLAG, liked_us=LONG, like_id=
 
 HOT_PAIR_LIKES = 100_000
 SLICE_LIKES = 1_000_000
-LOOKAHEAD_LIKES = 500
-_PROBES_PER_HOT_PAIR = 100
-_ORDER = ("liked_us", "like_id")
-_SLICE = (*PAIR, "stretch", "period")
 
 
 def pair_likes(swipes: DataFrame, time: str, *extra: Column | str) -> DataFrame:
@@ -60,123 +49,25 @@ class LikeHistory:
     def __init__(self, likes: DataFrame, hot_likes: int | None = HOT_PAIR_LIKES, slice_likes: int = SLICE_LIKES):
         self._ordinary = likes.select(*LIKE.names)
         self._hot = None
-        hot_pairs = _find_hot_pairs(self._ordinary, hot_likes) if hot_likes else None
-        if hot_pairs and hot_pairs.count:
-            ordered = sorted_with_serial(self._ordinary.join(hot_pairs.rows, [*PAIR], "semi"), [*PAIR, *_ORDER])
-            self._hot = ordered.select(*LIKE.names, floor_div(F.col("_serial"), slice_likes).alias("stretch"))
-            self._ordinary = self._ordinary.join(hot_pairs.rows, [*PAIR], "anti")
+        hot_pairs = find_hot_pairs(self._ordinary, hot_likes) if hot_likes else None
+        if hot_pairs is not None:
+            self._hot = in_stretches(self._ordinary.join(hot_pairs, [*PAIR], "semi"), slice_likes)
+            self._ordinary = self._ordinary.join(hot_pairs, [*PAIR], "anti")
 
     def outcomes(self, lifetime: timedelta | None = LIKE_LIFETIME) -> DataFrame:
         """One row per like, with its ``outcome`` and the like that started its wait (``wait_us``, ``wait_id``)."""
-        result = _outcomes(self._ordinary, PAIR, lifetime)
+        result = replay_outcomes(self._ordinary, PAIR, lifetime)
         if self._hot is None:
             return result
-        sliced = _outcomes(_independent_slices(self._hot, lifetime), _SLICE, lifetime)
+        sliced = replay_outcomes(independent_slices(self._hot, lifetime), SLICE, lifetime)
         return result.unionByName(sliced.where(~F.col("carried")).select(*result.columns))
 
     def waits(self, lifetime: timedelta | None = LIKE_LIFETIME) -> DataFrame:
         """One row per wait: the like that started it and, if it was matched, ``reply_us`` and ``reply_id``."""
-        result = _waits(self._ordinary, PAIR, lifetime)
+        result = replay_waits(self._ordinary, PAIR, lifetime)
         if self._hot is None:
             return result
-        per_slice = _waits(_independent_slices(self._hot, lifetime), _SLICE, lifetime)
+        per_slice = replay_waits(independent_slices(self._hot, lifetime), SLICE, lifetime)
+        # A wait that runs through several slices is reported by each of them.
         replies = [F.max(name).alias(name) for name in ("reply_us", "reply_id")]
         return result.unionByName(per_slice.groupBy(*LIKE.names).agg(*replies))
-
-
-def _replay(likes: DataFrame, keys: Sequence[str], lifetime: timedelta | None, rule: Callable, **added) -> DataFrame:
-    ordered = likes.repartition(*keys).sortWithinPartitions(*keys, *_ORDER)
-    lifetime_us = None if lifetime is None else micros(lifetime)
-    return ordered.mapInArrow(partial(rule, keys=keys, lifetime_us=lifetime_us), columns(likes.schema, **added))
-
-
-_outcomes = partial(_replay, rule=outcome_batches, wait_us=LONG, wait_id=LONG, outcome=TEXT)
-_waits = partial(_replay, rule=wait_batches, reply_us=LONG, reply_id=LONG)
-
-
-def _find_hot_pairs(likes: DataFrame, hot_likes: int) -> WorkingTable:
-    """Estimate pair sizes. The estimate only picks a pair's route; both routes replay every like exactly."""
-    share = min(1.0, _PROBES_PER_HOT_PAIR / hot_likes)
-    sizes = likes.select(*PAIR).sample(share, seed=0).groupBy(*PAIR).count()
-    return WorkingTable(sizes.where(F.col("count") >= hot_likes * share).select(*PAIR), "hot-pairs")
-
-
-def outline_positions(from_lo: np.ndarray) -> np.ndarray:
-    """At most 18 likes of a slice, shorter than the lifetime, that leave the same wait open as the whole slice.
-
-    Take the slice as runs of likes by one sender. A wait from before can only reach the first two runs. After any
-    later run of several likes its sender is waiting, whatever came earlier, and from there every two single likes
-    cancel out. So the first two runs, the last long one and the final one suffice, with one more wherever the
-    senders would otherwise stop alternating.
-    """
-    starts = np.flatnonzero(np.append(True, from_lo[1:] != from_lo[:-1]))
-    ends = np.append(starts[1:], len(from_lo)) - 1
-    final = len(starts) - 1
-    last_long = np.flatnonzero(ends[:final] > starts[:final]).max(initial=0)
-    runs = sorted({0, min(1, final), last_long, final})
-    runs += [run + 1 for run, following in zip(runs, runs[1:]) if (following - run) % 2 == 0]
-    return np.unique([starts[runs], np.minimum(starts[runs] + 1, ends[runs]), ends[runs]])
-
-
-def _outline(likes: pa.Table) -> pa.Table:
-    ordered = likes.sort_by([(name, "ascending") for name in _ORDER])
-    from_lo = ordered["from_lo"].to_numpy()
-    outline = ordered.take(outline_positions(from_lo))
-    return outline.append_column("one_sided", pa.array(np.full(outline.num_rows, from_lo.all() == from_lo.any())))
-
-
-def _open_waits(outlines: DataFrame, lifetime: timedelta | None) -> DataFrame:
-    """For each slice that begins with a wait open, the like that started it."""
-    in_order = Window.partitionBy(*PAIR).orderBy(*_ORDER)
-    steps = _outcomes(outlines, PAIR, lifetime).withColumn(
-        "next", F.lead(F.struct("stretch", "period", "one_sided")).over(in_order)
-    )
-    ends_slice = (F.col("next.stretch") != F.col("stretch")) | (F.col("next.period") != F.col("period"))
-    return steps.where(ends_slice & (F.col("outcome") != MATCHED)).select(
-        *PAIR, "from_lo", F.col("wait_us").alias("liked_us"), F.col("wait_id").alias("like_id"), "next.*"
-    )
-
-
-def _renewals(slices: DataFrame, open_waits: DataFrame, lifetime: timedelta) -> DataFrame:
-    """In slices with a single sender, the first like that finds the carried wait expired."""
-    deadlines = open_waits.where("one_sided").select(*_SLICE, (F.col("liked_us") + micros(lifetime)).alias("deadline"))
-    return (
-        slices.join(deadlines, [*_SLICE])
-        .where(F.col("liked_us") >= F.col("deadline"))
-        .groupBy(*_SLICE)
-        .agg(F.min(F.struct(*_ORDER, "from_lo")).alias("first"))
-        .select(*_SLICE, "first.*", F.lit(True).alias("one_sided"))
-    )
-
-
-def _likely_renewals(slices: DataFrame, outlines: DataFrame, renewals: DataFrame, lifetime: timedelta) -> DataFrame:
-    """In slices with a single sender, the first likes after each whole lifetime from the pair's first renewal.
-
-    A steady sender's later renewals are among them, which spares a pass for each.
-    """
-    firsts = renewals.groupBy(*PAIR).agg(F.min("liked_us").alias("renewed_us"))
-    searched = outlines.where("one_sided").select(*_SLICE, "one_sided").distinct().join(firsts, [*PAIR])
-    lifetimes = floor_div(F.col("liked_us") - F.col("renewed_us"), micros(lifetime))
-    later = slices.join(searched, [*_SLICE]).withColumn("lifetimes", lifetimes).where("lifetimes > 0")
-    return top_per_group(later, [*PAIR, "lifetimes"], _ORDER, LOOKAHEAD_LIKES, "place").select(*outlines.columns)
-
-
-def _independent_slices(hot_likes: DataFrame, lifetime: timedelta | None) -> DataFrame:
-    """Hot likes in slices of bounded size and duration, each led by the ``carried`` like of its open wait."""
-    period = F.lit(0) if lifetime is None else floor_div(F.col("liked_us"), micros(lifetime))
-    slices = hot_likes.withColumn("period", period)
-    outlined = slices.groupBy(*_SLICE).applyInArrow(_outline, columns(slices.schema, one_sided=FLAG))
-    outlines = WorkingTable(outlined, "outlines")
-    open_waits = WorkingTable(_open_waits(outlines.rows, lifetime), "open-waits", one_sided=F.bool_or("one_sided"))
-    # Where nobody replies for a whole slice, the next wait can start at any like, so the outline may lack it.
-    # Each pass settles at least one more expiry per pair, and a pair has at most one per lifetime.
-    while lifetime is not None and open_waits.measured["one_sided"]:
-        renewals = _renewals(slices, open_waits.rows, lifetime)
-        lacking = WorkingTable(renewals.join(outlines.rows, [*PAIR, *_ORDER], "anti"), "renewals")
-        if not lacking.count:
-            break
-        likely = _likely_renewals(slices, outlines.rows, lacking.rows, lifetime)
-        outlines.update(outlines.rows.unionByName(lacking.rows).unionByName(likely).distinct())
-        open_waits.update(_open_waits(outlines.rows, lifetime), one_sided=F.bool_or("one_sided"))
-    carried = open_waits.rows.drop("one_sided").withColumn("carried", F.lit(True))
-    return slices.withColumn("carried", F.lit(False)).unionByName(carried)

@@ -6,13 +6,21 @@ Each step depends on the deadline left by the one before, which no window functi
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from requited.functions.times import micros
+from requited.schemas import LONG, TEXT, columns
+
+LIKE_ORDER = ("liked_us", "like_id")
 STORED, DUPLICATE, MATCHED = "stored", "duplicate", "matched"
 
 
@@ -84,3 +92,22 @@ def wait_batches(
         undecided = [] if waits.matched[-1] else [rows.slice(rows.num_rows - 1)]
         yield rows.slice(0, rows.num_rows - len(undecided))
     yield from undecided
+
+
+def _replay(
+    likes: DataFrame, keys: Sequence[str], lifetime: timedelta | None, rule: Callable, added: StructType
+) -> DataFrame:
+    """Sort the likes by group and stream them through ``rule``. No group is ever held in memory."""
+    ordered = likes.repartition(*keys).sortWithinPartitions(*keys, *LIKE_ORDER)
+    lifetime_us = None if lifetime is None else micros(lifetime)
+    return ordered.mapInArrow(partial(rule, keys=keys, lifetime_us=lifetime_us), columns(likes.schema, added))
+
+
+def replay_outcomes(likes: DataFrame, keys: Sequence[str], lifetime: timedelta | None) -> DataFrame:
+    """Each like with ``wait_us``, ``wait_id`` and ``outcome``. Every group of ``keys`` starts without a wait."""
+    return _replay(likes, keys, lifetime, outcome_batches, columns(wait_us=LONG, wait_id=LONG, outcome=TEXT))
+
+
+def replay_waits(likes: DataFrame, keys: Sequence[str], lifetime: timedelta | None) -> DataFrame:
+    """Each like that started a wait, with ``reply_us`` and ``reply_id``. Every group starts without a wait."""
+    return _replay(likes, keys, lifetime, wait_batches, columns(reply_us=LONG, reply_id=LONG))

@@ -31,7 +31,7 @@ def requests(stored):
 
 def test_the_live_path_stage_by_stage(cli, warehouse, requests):
     cli("publish-swipes", requests, "--follow", "--once")
-    cli("match", "--start", "earliest", "--once")
+    cli("match", "--start", "earliest", "--state-buckets", "2", "--once")
     cli("consume-matches", "--once")
     cli("live-path", requests, "--once")
     assert_rows(warehouse.notifications.read().select("userA", "userB"), [("A", "B")])

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from requited.functions.times import DAY, HOUR
 from requited.operators.daily_matching import DailyMatcher
-from requited.operators.like_history import LikeHistory, outline_positions, request_likes
+from requited.operators.hot_pairs import outline_positions
+from requited.operators.like_history import LikeHistory, request_likes
 from requited.operators.matching import detect_matches, pending_likes, swipe_outcomes
 from requited.operators.wait_rule import outcome_batches, wait_batches
 from requited.schemas import SWIPE_REQUEST
@@ -76,6 +77,11 @@ def test_rule_does_not_depend_on_arrow_batches(likes, batch_size, lifetime):
 
 def test_an_outline_leaves_the_same_wait_open_as_its_slice():
     lifetime = 100
+
+    def wait_left_open(likes):
+        outcome, wait_id = models.replay(likes, lifetime)[likes[-1][1]]
+        return None if outcome == "matched" else wait_id
+
     for length in range(2, 11):
         for senders in product([True, False], repeat=length):
             if len(set(senders)) == 1:
@@ -84,8 +90,7 @@ def test_an_outline_leaves_the_same_wait_open_as_its_slice():
             outline = [likes[position] for position in outline_positions(np.array(senders))]
             for since, waiter in product(range(length + 1), [True, False]):
                 carried = (since, -1, waiter, not waiter)
-                whole, short = (models.replay([carried, *part], lifetime)[length - 1] for part in (likes, outline))
-                assert (whole[0] == "matched" == short[0]) or ("matched" not in whole + short and whole[1] == short[1])
+                assert wait_left_open([carried, *outline]) == wait_left_open([carried, *likes])
 
 
 def test_an_outline_is_short():
@@ -115,7 +120,7 @@ def busy_pairs():
 @pytest.mark.parametrize("lifetime", [None, 15 * DAY, timedelta(hours=100)])
 @pytest.mark.parametrize(("slice_likes", "lookahead"), [(17, 500), (17, 1), (120, 1)])
 def test_sliced_hot_pairs_equal_a_sequential_replay(spark, monkeypatch, lifetime, slice_likes, lookahead):
-    monkeypatch.setattr("requited.operators.like_history.LOOKAHEAD_LIKES", lookahead)
+    monkeypatch.setattr("requited.operators.hot_pairs.LOOKAHEAD_LIKES", lookahead)
     requests = busy_pairs()
     expected = models.replay([(time, number, user, target) for number, user, target, *_, time in requests], lifetime)
     history = LikeHistory(request_likes(frame(spark, SWIPE_REQUEST, requests)), hot_likes=50, slice_likes=slice_likes)
