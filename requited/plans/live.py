@@ -2,19 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requited.operators.matching import latest_ingest_time
 from requited.operators.records import decode_swipes
 from requited.plans.sql_parts import DECODED_MATCHES, DECODED_SWIPES, REQUEST_WAITS, both_sides, replayed
 from requited.sources.inputs import read_input
-from requited.sources.logs import EARLIEST
+from requited.sources.logs import EARLIEST, MAX_BATCH_RECORDS
 from requited.sources.warehouse import Warehouse
 from requited.streaming.consumers import read_notifications, start_match_consumer
 from requited.streaming.end_to_end import run_live_path
 from requited.streaming.matcher import LikeExpiry, publish_match_stream, published_matches, start_matcher, waiting_likes
-from requited.streaming.replay import Replay, replay_by_offset
+from requited.streaming.replay import Replay, progress_by_offset
 from requited.streaming.resequencer import Resequencer
 from requited.streaming.runtime import finish
 from requited.streaming.wait_state import WaitPolicy
@@ -23,17 +23,21 @@ _LOG_ORDER = "log_partition, log_offset"
 _ROWS_PER_STATE_KEY = 1000
 
 
-def _in_order_policy(replay: Replay) -> WaitPolicy:
-    """Nothing is late in a stream that arrives in time order. Its batches are large, so pairs share state keys."""
-    return WaitPolicy(lateness=timedelta(0), buckets=replay.row_count // _ROWS_PER_STATE_KEY + 1)
+def _matcher_replay(rows: DataFrame, arrival: Column, min_segments: int = 3) -> tuple[Replay, WaitPolicy]:
+    """A replay in batches that the matcher can take whatever the skew, and the policy to match it with.
+
+    Likes reach the matcher in time order, so none is late. The batches are large, so pairs share state keys.
+    """
+    replay = Replay(rows, arrival, min_segments, MAX_BATCH_RECORDS)
+    return replay, WaitPolicy(lateness=timedelta(0), buckets=replay.row_count // _ROWS_PER_STATE_KEY + 1)
 
 
 def match_detection_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the live matcher over the swipe log, and read back the matches that it published."""
-    replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
+    replay, policy = _matcher_replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
     warehouse = Warehouse.fresh(spark, swipe_log=replay.location)
     source, sink, quarantine = warehouse.swipe_log, warehouse.match_log, warehouse.quarantine("matcher")
-    replay.feed(lambda _: start_matcher(source, sink, replay.run, EARLIEST, _in_order_policy(replay), quarantine))
+    replay.feed(lambda _: start_matcher(source, sink, replay.run, EARLIEST, policy, quarantine))
     return published_matches(sink).drop("matched_at")
 
 
@@ -47,19 +51,17 @@ FROM steps WHERE outcome = 'matched'
 
 def out_of_order_matching_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match on a swipe log whose partitions race each other, by putting its likes back in time order first."""
-    replay, partitions = replay_by_offset(read_input(spark, sf_dir, "swipe_log"))
+    records = read_input(spark, sf_dir, "swipe_log")
+    arrival, partitions = progress_by_offset(records)
+    replay, policy = _matcher_replay(records, arrival)
     warehouse = Warehouse.fresh(spark)
     resequencer = Resequencer(spark, warehouse.table_location("likes"), partitions, warehouse.quarantine("matcher"))
-
-    def match_released_likes() -> None:
-        likes, run = resequencer.ordered.stream(), replay.run.part("matcher")
-        finish(publish_match_stream(likes, warehouse.match_log, _in_order_policy(replay), run))
-
     for is_last in replay.deliveries():
         finish(resequencer.start(replay.stream(), replay.run.part("resequencer")))
         if is_last:
             resequencer.close()
-        match_released_likes()
+        likes = resequencer.ordered.stream()
+        finish(publish_match_stream(likes, warehouse.match_log, policy, replay.run.part("matcher")))
     return published_matches(warehouse.match_log).drop("match_timestamp", "match_id")
 
 
@@ -77,8 +79,8 @@ FROM steps WHERE outcome = 'matched'
 def like_expiry_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likes that ran out unanswered by the time the requests end."""
     requests = read_input(spark, sf_dir, "swipe_requests")
-    replay = Replay(requests, F.unix_micros("ingest_time"))
-    expiry = LikeExpiry(spark, replay.output, replay.run, _in_order_policy(replay))
+    replay, policy = _matcher_replay(requests, F.unix_micros("ingest_time"))
+    expiry = LikeExpiry(spark, replay.output, replay.run, policy)
     replay.feed(expiry.start)
     return expiry.expired_by(latest_ingest_time(requests))
 
@@ -94,8 +96,8 @@ FROM waits WHERE reply_id IS NULL AND deadline <= (SELECT max(ingest_time) FROM
 def live_pending_likes_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the live matcher over the swipe log, and list who is waiting for whom straight from its state store."""
     records = read_input(spark, sf_dir, "swipe_log")
-    replay = Replay(records, F.unix_micros("log_time"))
-    sink, policy = Warehouse.fresh(spark).match_log, _in_order_policy(replay)
+    replay, policy = _matcher_replay(records, F.unix_micros("log_time"))
+    sink = Warehouse.fresh(spark).match_log
     replay.feed(lambda delivered: publish_match_stream(decode_swipes(delivered), sink, policy, replay.run))
     return waiting_likes(spark, replay.run, policy, records.agg(F.max("log_time")).scalar())
 
@@ -145,10 +147,11 @@ FROM decoded_matches WHERE reason IS NULL
 
 def swipe_to_timeline_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send the requests down the whole live path, and read back the timeline that results."""
-    replay = Replay(read_input(spark, sf_dir, "swipe_requests"), F.unix_micros("ingest_time"), min_segments=2)
+    requests = read_input(spark, sf_dir, "swipe_requests")
+    replay, policy = _matcher_replay(requests, F.unix_micros("ingest_time"), min_segments=2)
     warehouse = Warehouse.fresh(spark)
     for _ in replay.deliveries():
-        run_live_path(warehouse, replay.stream(), replay.run, _in_order_policy(replay))
+        run_live_path(warehouse, replay.stream(), replay.run, policy)
     return warehouse.timeline.items()
 
 

@@ -130,7 +130,8 @@ def log_offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 LOG_OFFSET_GAPS_SQL = """
 SELECT source_log, log_partition, lag(log_offset) OVER in_order + 1 AS first_missing, log_offset - 1 AS last_missing,
        last_missing - first_missing + 1 AS missing, lag(log_time) OVER in_order AS time_before, log_time AS time_after
-FROM (SELECT 'swipe_log' AS source_log, * FROM swipe_log UNION ALL SELECT 'match_log', * FROM match_log)
+FROM (SELECT 'swipe_log' AS source_log, * FROM swipe_log
+      UNION ALL BY NAME SELECT 'match_log' AS source_log, * FROM match_log)
 WINDOW in_order AS (PARTITION BY source_log, log_partition ORDER BY log_offset)
 QUALIFY missing > 0
 """

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requited.functions.search import count_up_to
 from requited.session import STEP_SETTINGS, temporary_settings
-from requited.sources.logs import MAX_BATCH_RECORDS, per_partition
+from requited.sources.logs import per_partition
 from requited.sources.scratch import shared_folder
 from requited.streaming.runtime import StreamRun, finish
 
+_BATCH_ROWS_PER_CORE = 2_000_000
 _ROWS_PER_STATE_PARTITION = 100_000_000
 _FEW_SEGMENTS = 10
 
@@ -28,18 +29,19 @@ class Replay:
     """A whole table, cut into segments that are delivered one by one to a folder which a stream follows.
 
     Segments are consecutive ranges of the numeric column ``arrival``; rows that tie in it arrive together.
-    There are enough to keep each within about ``MAX_BATCH_RECORDS`` rows, which bounds every micro-batch.
-    ``run`` and ``output`` are a fresh checkpoint and location for the job that is fed.
+    There are enough to keep each within about ``max_rows`` (by default two million per core), which bounds every
+    micro-batch. ``run`` and ``output`` are a fresh checkpoint and location for the job that is fed.
     """
 
-    def __init__(self, rows: DataFrame, arrival: Column, min_segments: int = 3):
+    def __init__(self, rows: DataFrame, arrival: Column, min_segments: int = 3, max_rows: int | None = None):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self.row_count = rows.count()
-        self.segments = max(min_segments, math.ceil(self.row_count / MAX_BATCH_RECORDS))
+        cores = self._spark.sparkContext.defaultParallelism
+        self.segments = max(min_segments, math.ceil(self.row_count / (max_rows or cores * _BATCH_ROWS_PER_CORE)))
 
         root = shared_folder(self._spark).fresh("replay")
-        state_partitions = max(self._spark.sparkContext.defaultParallelism, self.row_count // _ROWS_PER_STATE_PARTITION)
+        state_partitions = max(cores, self.row_count // _ROWS_PER_STATE_PARTITION)
         self.run = StreamRun((root / "checkpoint").uri, every=None, state_partitions=state_partitions)
         self.output = (root / "output").uri
         self._staged, self._delivered = root / "staged", root / "delivered"
@@ -82,10 +84,9 @@ class Replay:
             finish(*started if isinstance(started, Sequence) else [started])
 
 
-def replay_by_offset(records: DataFrame, min_segments: int = 3) -> tuple[Replay, list[int]]:
-    """A replay that takes each log partition through its offsets at its own pace, and the partitions it has."""
+def progress_by_offset(records: DataFrame) -> tuple[Column, list[int]]:
+    """An arrival order that takes each log partition through its offsets at its own pace, and the partitions."""
     ranges = records.groupBy("log_partition").agg(F.min("log_offset"), F.max("log_offset")).collect()
     first = per_partition({str(partition): low for partition, low, _ in ranges})
     length = per_partition({str(partition): high - low + 1 for partition, low, high in ranges})
-    progress = (F.col("log_offset") - first) / length
-    return Replay(records, progress, min_segments), [partition for partition, _, _ in ranges]
+    return (F.col("log_offset") - first) / length, [partition for partition, _, _ in ranges]
