@@ -57,7 +57,10 @@ GROUP BY 1, 2, 3, 4
 
 
 def serial_swipers(spark: SparkSession, sf_dir: str, bucket: timedelta = MINUTE, min_targets: int = 5) -> DataFrame:
-    """Users who like many different people within one minute."""
+    """Users who like many different people within one minute.
+
+    Such bursts suggest that nobody is looking at the profiles.
+    """
     bursts = traffic.serial_swipers(read_input(spark, sf_dir, "swipe_lake"), bucket, min_targets)
     return bursts.withColumnRenamed("bucket_start", "minute_start")
 
@@ -96,7 +99,10 @@ QUALIFY fan_rank <= 10
 
 
 def like_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How unevenly each region spreads its likes over the people it swipes on."""
+    """How unevenly each region spreads its likes over the people it swipes on.
+
+    It reports the top 1%'s share of fans and the Gini coefficient.
+    """
     return traffic.like_concentration(read_input(spark, sf_dir, "swipe_lake"))
 
 
@@ -132,7 +138,10 @@ WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def retention_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Weekly retention of swipers, with and without a match in their first week."""
+    """Weekly retention of swipers, with and without a match in their first week.
+
+    It shows how much an early match goes with staying.
+    """
     lake, deliveries = read_input(spark, sf_dir, "swipe_lake"), read_input(spark, sf_dir, "match_feed")
     return engagement.retention_cohorts(lake, deliveries)
 
@@ -162,7 +171,10 @@ def active_users_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fan_counts_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every target's estimated viewers and fans, over the lake and the new requests together."""
+    """Every target's estimated viewers and fans, over the lake and the new requests together.
+
+    Memory per target is bounded, however popular it is.
+    """
     old, new = (
         read_input(spark, sf_dir, table).select("user_id", "target_id", "is_like")
         for table in ("swipe_lake", "swipe_requests")

@@ -40,7 +40,10 @@ FROM ({MATCH_VELOCITY_STREAM_SQL})
 
 
 def running_match_peak(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The running total and the highest rate so far, for every second in which a match arrived."""
+    """The running total and the highest rate so far, for every second in which a match arrived.
+
+    These are the dashboard's counters, replayed over history.
+    """
     return rates.running_peak(rates.match_velocity(read_input(spark, sf_dir, "match_feed")))
 
 
@@ -53,7 +56,10 @@ WINDOW so_far AS (ORDER BY second_start)
 
 
 def throughput_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The chart of the last 60 one-second match rates."""
+    """The chart of the last 60 one-second match rates.
+
+    Idle seconds read 0.
+    """
     return rates.rate_chart(rates.match_velocity(read_input(spark, sf_dir, "match_feed")))
 
 

@@ -18,7 +18,10 @@ def _match_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def like_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The cycles in which A likes B, B likes C and C likes A."""
+    """The cycles in which A likes B, B likes C and C likes A.
+
+    Everyone in one is liked, yet those likes alone make no match. A is the smallest id.
+    """
     return triangles.triangles(_like_graph(spark, sf_dir))
 
 
@@ -31,12 +34,18 @@ WHERE a.src < b.src AND a.src < c.src
 
 
 def like_triangle_count_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The size of the like graph and an estimate of its number of triangles."""
+    """The size of the like graph and an estimate of its number of triangles.
+
+    It is much cheaper than listing them, and the same on every run.
+    """
     return triangles.estimate_triangles(_like_graph(spark, sf_dir))
 
 
 def similar_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each person, the ten people most often liked by the same users."""
+    """For each person, the ten people most often liked by the same users.
+
+    At least three fans must be shared.
+    """
     return similarity.similar_targets(_like_graph(spark, sf_dir))
 
 
@@ -51,7 +60,10 @@ QUALIFY similar_rank <= 10
 
 
 def lookalike_swipers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of accounts that like nearly the same people. No qualifying pair is missed."""
+    """Pairs of accounts that like nearly the same people. No qualifying pair is missed.
+
+    They are a sign of coordinated swiping.
+    """
     return similarity.lookalike_swipers(_like_graph(spark, sf_dir))
 
 
@@ -65,7 +77,10 @@ GROUP BY a.src, b.src, a.size, b.size HAVING jaccard >= 0.5
 
 
 def match_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The connected parts of the match graph."""
+    """The connected parts of the match graph.
+
+    Each is named by its smallest id.
+    """
     return components.connected_components(_match_graph(spark, sf_dir))
 
 
@@ -90,7 +105,11 @@ def match_hops_from_hub(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def like_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pools of users who mostly like one another."""
+    """Pools of users who mostly like one another.
+
+    They are the natural markets for matching. Each user gets a community, its size, and the share of their likes
+    that stay inside it.
+    """
     return communities.like_communities(_like_graph(spark, sf_dir))
 
 

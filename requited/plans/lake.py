@@ -48,7 +48,10 @@ def _fragmented_lake(spark: SparkSession, sf_dir: str) -> Lake:
 
 
 def lake_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the swipe log into an empty lake, and read the lake back."""
+    """Stream the swipe log into an empty lake, and read the lake back.
+
+    Each record is decoded, joined with its swiper's tier and region, and stored exactly once.
+    """
     replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
     warehouse = Warehouse.fresh(spark, swipe_log=replay.location)
     users = read_users(spark, f"{sf_dir}/user_dim.parquet")
@@ -60,7 +63,10 @@ LAKE_INGEST_STREAM_SQL = f"WITH RECURSIVE {INGESTED_SWIPES} SELECT * FROM ingest
 
 
 def catalog_ingest_stream(spark: SparkSession, sf_dir: str, table_format: str = "parquet") -> DataFrame:
-    """Stream the swipe log into a table in a new catalog namespace, and read that namespace's trends view."""
+    """Stream the swipe log into a table in a new catalog namespace, and read that namespace's trends view.
+
+    This is the route for deployments with a table format such as Iceberg.
+    """
     replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
     log, users = FileLog(spark, replay.location, SWIPE_TOPIC), read_input(spark, sf_dir, "user_dim")
     lake = CatalogLake(spark, f"swipes_{uuid4().hex}", table_format)
@@ -96,7 +102,10 @@ def lake_verify(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lake_zorder_compaction(spark: SparkSession, sf_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compact a lake that was written in several appends, and read it back."""
+    """Compact a lake that was written in several appends, and read it back.
+
+    Small files are merged and clustered on both ids, so that lookups skip files. The rows stay the same.
+    """
     lake = _fragmented_lake(spark, sf_dir)
     compact(lake, target_file_bytes)
     return lake.read()
@@ -106,7 +115,10 @@ LAKE_ZORDER_COMPACTION_SQL = STORED_LAKE
 
 
 def lake_layout_report(spark: SparkSession, sf_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Each partition's files and id overlap as appended, and the same figures (``*_after``) once compacted."""
+    """Each partition's files and id overlap as appended, and the same figures (``*_after``) once compacted.
+
+    For choosing what to compact and seeing the gain.
+    """
     lake = _fragmented_lake(spark, sf_dir)
     before = layout_report(lake, target_file_bytes)
     compact(lake, target_file_bytes)
@@ -116,7 +128,10 @@ def lake_layout_report(spark: SparkSession, sf_dir: str, target_file_bytes: int
 
 
 def table_setup_and_reset(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Set up a warehouse, load it, set it up again and reset its lake; both tables' state after each step."""
+    """Set up a warehouse, load it, set it up again and reset its lake; both tables' state after each step.
+
+    It shows that setting up is harmless to repeat, and that only an explicit reset drops anything.
+    """
     warehouse = Warehouse.fresh(spark)
 
     def load() -> None:
@@ -178,7 +193,10 @@ WHO_SWIPED_WHOM_SQL = " UNION ALL ".join(
 
 
 def lake_reenrich(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fill in the tier and region of swipers who were unknown at ingest, and read the whole lake back."""
+    """Fill in the tier and region of swipers who were unknown at ingest, and read the whole lake back.
+
+    Repaired rows move to their region's partition; rows that had a tier or a region keep both.
+    """
     lake = _stored_lake(spark, sf_dir)
     lake_repair.reenrich(lake, read_input(spark, sf_dir, "user_dim"))
     return lake.read()
@@ -196,7 +214,10 @@ LEFT JOIN users u ON u.user_id = if(l.subscription_tier IS NULL AND l.region IS
 def lake_backfill(
     spark: SparkSession, sf_dir: str, time_range: tuple[datetime, datetime] = BACKFILL_RANGE
 ) -> DataFrame:
-    """Reload a time range of the lake from the swipe log, and read the whole lake back."""
+    """Reload a time range of the lake from the swipe log, and read the whole lake back.
+
+    What the lake held for that range is replaced, so the job can be repeated.
+    """
     lake = _stored_lake(spark, sf_dir)
     records, users = read_input(spark, sf_dir, "swipe_log"), read_input(spark, sf_dir, "user_dim")
     lake_repair.backfill(lake, records, users, *time_range)
@@ -212,7 +233,10 @@ SELECT * FROM ingested WHERE ingest_time >= '{BACKFILL_RANGE[0]}' AND ingest_tim
 
 
 def lake_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily counts of undecodable, unenriched, repeated and otherwise doubtful rows."""
+    """Daily counts of undecodable, unenriched, repeated and otherwise doubtful rows.
+
+    Ingestion validates nothing, so this is how bad input is noticed.
+    """
     return lake_queries.quality_report(read_input(spark, sf_dir, "swipe_lake"))
 
 

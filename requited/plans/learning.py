@@ -39,10 +39,17 @@ def swiper_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def swipe_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A forecast of hourly volume for the lake's last week, next to the actual counts."""
+    """A forecast of hourly volume for the lake's last week, next to the actual counts.
+
+    For capacity planning; it is made from the earlier weeks alone.
+    """
     return forecast.backtest_volume(read_input(spark, sf_dir, "swipe_lake"))
 
 
 def automated_account_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How automated each swiper looks, from pace, like rate, time of day and choice of targets."""
+    """How automated each swiper looks, from pace, like rate, time of day and choice of targets.
+
+    Each swiper gets the four signals, the strongest of them, and a score from 0 to 1 that ranks accounts for
+    inspection.
+    """
     return automation.automation_scores(read_input(spark, sf_dir, "swipe_lake"))

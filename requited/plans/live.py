@@ -33,7 +33,10 @@ def _matcher_replay(rows: DataFrame, arrival: Column, min_segments: int = 3) ->
 
 
 def match_detection_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the live matcher over the swipe log, and read back the matches that it published."""
+    """Run the live matcher over the swipe log, and read back the matches that it published.
+
+    Waiting likes are kept in the state store until they match or expire. Undecodable records are set aside.
+    """
     replay, policy = _matcher_replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
     warehouse = Warehouse.fresh(spark, swipe_log=replay.location)
     source, sink, quarantine = warehouse.swipe_log, warehouse.match_log, warehouse.quarantine("matcher")
@@ -50,7 +53,10 @@ FROM steps WHERE outcome = 'matched'
 
 
 def out_of_order_matching_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Match on a swipe log whose partitions race each other, by putting its likes back in time order first."""
+    """Match on a swipe log whose partitions race each other, by putting its likes back in time order first.
+
+    A record more than ten minutes behind its own partition is quarantined as late.
+    """
     records = read_input(spark, sf_dir, "swipe_log")
     arrival, partitions = progress_by_offset(records)
     replay, policy = _matcher_replay(records, arrival)
@@ -77,7 +83,10 @@ FROM steps WHERE outcome = 'matched'
 
 
 def like_expiry_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The likes that ran out unanswered by the time the requests end."""
+    """The likes that ran out unanswered by the time the requests end.
+
+    Each is emitted when the stream's time passes its deadline, even if the pair never swipes again.
+    """
     requests = read_input(spark, sf_dir, "swipe_requests")
     replay, policy = _matcher_replay(requests, F.unix_micros("ingest_time"))
     expiry = LikeExpiry(spark, replay.output, replay.run, policy)
@@ -112,7 +121,10 @@ WHERE outcome = 'stored' AND expires_at > (SELECT max(log_time) FROM swipe_log)
 
 
 def timeline_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Restore the timeline backup, consume the match log into it, and read the timeline back."""
+    """Restore the timeline backup, consume the match log into it, and read the timeline back.
+
+    Each match puts one item for each of its users, and the last write to a key wins.
+    """
     replay = Replay(read_input(spark, sf_dir, "match_log"), F.unix_micros("log_time"))
     warehouse = Warehouse.fresh(spark, match_log=replay.location)
     warehouse.timeline.restore(read_input(spark, sf_dir, "match_timeline"))
@@ -130,7 +142,10 @@ QUALIFY row_number() OVER (
 
 
 def match_notification_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Consume the match log, and read back the notifications that followed the timeline writes."""
+    """Consume the match log, and read back the notifications that followed the timeline writes.
+
+    Nobody is told of a match that their timeline does not show yet.
+    """
     replay = Replay(read_input(spark, sf_dir, "match_log"), F.unix_micros("log_time"))
     warehouse = Warehouse.fresh(spark, match_log=replay.location)
     replay.feed(lambda _: start_match_consumer(warehouse, every=None))

@@ -19,7 +19,10 @@ def _hex(name: str) -> Column:
 
 
 def swipe_intake_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish all requests to a new swipe log, and read that log back."""
+    """Publish all requests to a new swipe log, and read that log back.
+
+    Nothing is validated. Records are Protobuf, keyed by swiper, so each user's swipes keep their order.
+    """
     log = Warehouse.fresh(spark).swipe_log
     publish_swipes(read_input(spark, sf_dir, "swipe_requests"), log)
     return log.read().select(
@@ -34,7 +37,10 @@ def swipe_intake_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the notification history to a new match log for a replay, and read that log back."""
+    """Publish the notification history to a new match log for a replay, and read that log back.
+
+    Records are JSON, keyed by match id.
+    """
     log = Warehouse.fresh(spark).match_log
     publish_deliveries(read_input(spark, sf_dir, "match_feed"), log)
     as_text = [F.col(name).cast("string") for name in ("record_key", "payload")]
@@ -50,7 +56,10 @@ FROM match_feed
 
 
 def decode_swipes_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store each log partition's swipes up to its first bad record, and report how far each got."""
+    """Store each log partition's swipes up to its first bad record, and report how far each got.
+
+    It shows where a strict matcher would stop, and how much is blocked behind that.
+    """
     output = SnapshotTable(spark, new_folder(spark, "decoded-swipes"), records.POSITIONED_SWIPE)
     return records.decode_until_failure(read_input(spark, sf_dir, "swipe_log"), output)
 
@@ -82,7 +91,10 @@ FROM decoded_swipes
 
 
 def decode_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write a table with each match of the match log once, and return it."""
+    """Write a table with each match of the match log once, and return it.
+
+    The log delivers at least once; a match's first valid record counts.
+    """
     table = SnapshotTable(spark, new_folder(spark, "matches"), records.DISTINCT_MATCH)
     table.overwrite(records.distinct_matches(read_input(spark, sf_dir, "match_log")))
     return table.read()
@@ -98,7 +110,10 @@ QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY log_time, log_partitio
 
 
 def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quarantine the undecodable records of both logs, and list them with their reason."""
+    """Quarantine the undecodable records of both logs, and list them with their reason.
+
+    Their bytes are kept, so that a faulty producer can be traced.
+    """
     swipes = records.rejected(records.decode_swipes(read_input(spark, sf_dir, "swipe_log")), "swipe_log")
     matches = records.rejected(records.decode_matches(read_input(spark, sf_dir, "match_log")), "match_log")
     quarantine = Warehouse.fresh(spark).quarantine("audit")
@@ -119,7 +134,10 @@ FROM decoded_matches WHERE reason IS NOT NULL
 
 
 def log_offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ranges of offsets that either log has lost."""
+    """The ranges of offsets that either log has lost.
+
+    Ingestion tolerates such losses silently, so this is where they show.
+    """
 
     def gaps(log: str) -> DataFrame:
         return offset_gaps(read_input(spark, sf_dir, log)).select(F.lit(log).alias("source_log"), "*")

@@ -16,7 +16,11 @@ RESTART = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 def detect_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every mutual-like match among the swipe requests."""
+    """Every mutual-like match among the swipe requests.
+
+    It gives what the live matcher would, for backfills and audits. User A waited and user B replied; ``match_id``
+    is the same on every run.
+    """
     return matching.detect_matches(read_input(spark, sf_dir, "swipe_requests"))
 
 
@@ -29,7 +33,10 @@ FROM waits WHERE reply_id IS NOT NULL
 
 
 def swipe_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What the matcher did with each request, and which wait it concerned."""
+    """What the matcher did with each request, and which wait it concerned.
+
+    For answering why two users did or did not match: a request is invalid, a pass, stored, a duplicate or matched.
+    """
     return matching.swipe_outcomes(read_input(spark, sf_dir, "swipe_requests"))
 
 
@@ -45,7 +52,10 @@ LEFT JOIN steps w ON w.lo = s.lo AND w.hi = s.hi AND w.turn = s.wait_no
 
 
 def pending_likes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The likes that are still waiting for an answer when the requests end."""
+    """The likes that are still waiting for an answer when the requests end.
+
+    This is the matcher's state as a table: who waits for whom, since when and until when.
+    """
     return matching.pending_likes(read_input(spark, sf_dir, "swipe_requests"))
 
 
@@ -57,7 +67,10 @@ FROM waits WHERE reply_id IS NULL AND deadline > (SELECT max(ingest_time) FROM s
 
 
 def pair_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Likes in each direction and passes, for every pair of users."""
+    """Likes in each direction and passes, for every pair of users.
+
+    Both directions meet under one key, which shows mutual interest whatever its timing.
+    """
     return matching.pair_activity(read_input(spark, sf_dir, "swipe_requests"))
 
 
@@ -74,7 +87,10 @@ GROUP BY user_lo, user_hi
 
 
 def incremental_daily_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the daily matcher once per day of requests, and report what each run did."""
+    """Run the daily matcher once per day of requests, and report what each run did.
+
+    Each run reads only its own day and the stored waits, so history is never replayed.
+    """
     matcher = DailyMatcher(spark, new_folder(spark, "daily-matcher"))
     matcher.catch_up(read_input(spark, sf_dir, "swipe_requests"))
     return matcher.summary()
@@ -98,7 +114,10 @@ SELECT *, (sum(stored - matched - expired) OVER (ORDER BY run_date))::BIGINT AS
 
 
 def expiry_what_if(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Matches and waiting state if likes lived 1, 7, 15 or 30 days, or for ever."""
+    """Matches and waiting state if likes lived 1, 7, 15 or 30 days, or for ever.
+
+    It shows what a longer lifetime gains in matches and costs in state.
+    """
     return match_analysis.compare_lifetimes(read_input(spark, sf_dir, "swipe_requests"), COMPARED_LIFETIMES)
 
 
@@ -119,7 +138,10 @@ EXPIRY_WHAT_IF_SQL = " UNION ALL ".join(
 
 
 def matcher_cold_start_diff(spark: SparkSession, sf_dir: str, restart: datetime = RESTART) -> DataFrame:
-    """The matches to repair after the matcher came back without its state."""
+    """The matches to repair after the matcher came back without its state.
+
+    A match is lost if only the full history makes it, and extra if only the restarted matcher does.
+    """
     return match_analysis.cold_start_difference(read_input(spark, sf_dir, "swipe_requests"), restart)
 
 
@@ -133,7 +155,10 @@ FROM cold c JOIN whole w USING (request_id) WHERE (c.outcome = 'matched') <> (w.
 
 
 def match_funnel_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From swipes to likes to matches, by the swiper's region and tier."""
+    """From swipes to likes to matches, by the swiper's region and tier.
+
+    It shows in which segments likes go unanswered.
+    """
     requests, users = read_input(spark, sf_dir, "swipe_requests"), read_input(spark, sf_dir, "user_dim")
     return match_analysis.funnel_by_segment(requests, users)
 
@@ -165,7 +190,10 @@ FROM (SELECT matched_at::DATE AS match_date, count(*) AS n,
 
 
 def match_lake_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs whose announced matches differ in number from those that their likes in the lake make."""
+    """Pairs whose announced matches differ in number from those that their likes in the lake make.
+
+    This audits the live path against the analytics path.
+    """
     lake, deliveries = read_input(spark, sf_dir, "swipe_lake"), read_input(spark, sf_dir, "match_feed")
     return match_analysis.reconcile_matches(lake, deliveries)
 

@@ -27,7 +27,10 @@ def _result(job: StreamJob, replay: Replay) -> DataFrame:
 
 
 def daily_trends_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The daily trends as a stored table that is updated straight from the swipe log."""
+    """The daily trends as a stored table that is updated straight from the swipe log.
+
+    It is fresh without a scan of the lake, and a late record updates its own day.
+    """
     replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.col("log_offset"))
     return _result(counters.trend_counters(spark, replay.output, read_input(spark, sf_dir, "user_dim")), replay)
 
@@ -63,7 +66,10 @@ FROM {both_sides("match_feed")} GROUP BY owner_id
 
 
 def trending_targets_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """People with ten or more fans within an hour, in windows that slide by a quarter of an hour."""
+    """People with ten or more fans within an hour, in windows that slide by a quarter of an hour.
+
+    For spotting a crowd while it gathers.
+    """
     replay = _requests_by_time(spark, sf_dir)
     trending = TrendingTargets(spark, replay.output, replay.run)
     replay.feed(trending.start)
@@ -113,7 +119,10 @@ GROUP BY user_id, target_id
 
 
 def match_latency_join_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each notification, the like that triggered it and the time between the two."""
+    """For each notification, the like that triggered it and the time between the two.
+
+    This is the delay that users feel. The trigger is user B's latest like of user A in the 24 hours before.
+    """
     lake = read_input(spark, sf_dir, "swipe_lake").select("user_id", "target_id", "is_like", "ingest_time")
     swipes = Replay(lake, F.unix_micros("ingest_time"))
     feed = Replay(read_input(spark, sf_dir, "match_feed"), F.unix_micros("received_at"), swipes.segments)
@@ -150,6 +159,9 @@ GROUP BY event_hour
 
 
 def hot_keys_approx_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The swipers and targets with about 1% of all requests or more, from a summary of fixed size."""
+    """The swipers and targets with about 1% of all requests or more, from a summary of fixed size.
+
+    These are the keys that skew every other job.
+    """
     replay = Replay(read_input(spark, sf_dir, "swipe_requests"), F.col("request_id"))
     return _result(HotKeys(spark, replay.output), replay)

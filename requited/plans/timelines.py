@@ -11,7 +11,10 @@ PAGE_BEFORE_MS = 1_737_158_400_000
 
 
 def match_fan_out(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each match from both sides, marking the rows that would overwrite one another in a timeline."""
+    """Each match from both sides, marking the rows that would overwrite one another in a timeline.
+
+    A timeline keeps one item per user and millisecond; this form loses nothing.
+    """
     return timelines.lossless_fan_out(read_input(spark, sf_dir, "match_feed"))
 
 
@@ -41,7 +44,10 @@ QUALIFY item_no <= 10
 
 
 def timeline_backfill_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Restore the timeline backup and merge the notification history into it."""
+    """Restore the timeline backup and merge the notification history into it.
+
+    Each item is reported as inserted, updated, unchanged or untouched.
+    """
     timeline = Warehouse.fresh(spark).timeline
     timeline.restore(read_input(spark, sf_dir, "match_timeline"))
     return timelines.merge_deliveries(timeline, read_input(spark, sf_dir, "match_feed"))
@@ -61,7 +67,10 @@ FROM match_timeline t FULL JOIN puts p USING (pk, sk)
 
 
 def timeline_mirror_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Timeline items that the other user of the match cannot see."""
+    """Timeline items that the other user of the match cannot see.
+
+    They stem from half-finished or overwritten writes.
+    """
     return timelines.mirror_audit(read_input(spark, sf_dir, "match_timeline"))
 
 
