@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -85,6 +86,14 @@ def plan_of(rows):
     return output.getvalue()
 
 
+def forget_last_batch(checkpoint):
+    """As if the stream had died after its sinks' commits, but before Spark noted the batch as done."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(note.name) for note in commits.iterdir() if note.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+
+
 @contextmanager
 def stopped_before_commit(folder_name):
     """Expect the block to fail, as a job that dies just before it publishes a write to this table."""

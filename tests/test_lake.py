@@ -1,4 +1,3 @@
-from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -15,7 +14,17 @@ from requited.sources.lake import partition_of
 from requited.streaming.consumers import start_lake_ingestion
 from requited.streaming.end_to_end import RowCountError, run_analytics_path
 from requited.streaming.runtime import finish
-from tests.helpers import START, add_records, assert_rows, bag, frame, like_record, record, stopped_before_commit
+from tests.helpers import (
+    START,
+    add_records,
+    assert_rows,
+    bag,
+    forget_last_batch,
+    frame,
+    like_record,
+    record,
+    stopped_before_commit,
+)
 
 
 def lake_row(user, region, tier=None, time=START):
@@ -50,9 +59,7 @@ def test_ingestion_is_exactly_once_across_a_failure_and_a_lost_commit_record(war
     with stopped_before_commit("lake"):
         finish(start_lake_ingestion(warehouse, users, every=None))
     finish(start_lake_ingestion(warehouse, users, every=None))
-    # As if the process had died after the lake's commit but before Spark noted the batch as done.
-    for note in Path(warehouse.lake_checkpoint(), "commits").iterdir():
-        note.unlink()
+    forget_last_batch(warehouse.lake_checkpoint())
     add_records(warehouse.swipe_log, like_record(6, "torn", "a"))
     finish(start_lake_ingestion(warehouse, users, every=None))
 

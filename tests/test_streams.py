@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 
 from requited import schemas
 from requited.functions.times import DAY, HOUR, MINUTE, SECOND
-from requited.plans import dashboard, streams
+from requited.operators.matching import latest_ingest_time
+from requited.plans import dashboard, live, streams
+from requited.session import temporary_settings
 from requited.sources.inputs import read_input
 from requited.sources.tables import AppendTable, Batch
+from requited.streaming.counters import UserMatchCounters
 from requited.streaming.dashboard import Dashboard
 from requited.streaming.hot_keys import HotKeys
 from requited.streaming.latency import NotificationLatency
+from requited.streaming.matcher import LikeExpiry
 from requited.streaming.replay import Replay
 from requited.streaming.retries import RetryFilter
 from requited.streaming.runtime import StreamRun, finish
 from requited.streaming.sessions import Sessions
 from requited.streaming.trending import TrendingTargets
-from tests.helpers import START, assert_equals_sql, assert_rows, frame, stopped_before_commit
+from requited.streaming.wait_state import WaitPolicy
+from tests.helpers import START, assert_equals_sql, assert_rows, forget_last_batch, frame, stopped_before_commit
 
 
 def cut_between_ties(rows, *order, segments=5):
@@ -41,6 +46,26 @@ def span_of(rows, time):
     return last - first
 
 
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_expiries_do_not_depend_on_batches_chunks_or_state_keys(spark, awkward_dir, buckets):
+    requests = read_input(spark, awkward_dir, "swipe_requests")
+    replay = cut_between_ties(requests, "ingest_time", "request_id", segments=4)
+    expiry = LikeExpiry(spark, replay.output, replay.run, WaitPolicy(lateness=0 * SECOND, buckets=buckets))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        feed_with_a_failure(replay, lambda stream, _: expiry.start(stream), "output")
+    assert_equals_sql(expiry.expired_by(latest_ingest_time(requests)), live.LIKE_EXPIRY_STREAM_SQL, awkward_dir)
+
+
+def test_a_repeated_batch_is_not_counted_twice(spark, awkward_dir):
+    replay = Replay(read_input(spark, awkward_dir, "match_feed"), F.col("delivery_id"), min_segments=2)
+    counts = UserMatchCounters(spark, replay.output)
+    for _ in replay.deliveries():
+        finish(counts.start(replay.stream(), replay.run))
+        forget_last_batch(replay.run.checkpoint)
+        finish(counts.start(replay.stream(), replay.run))
+    assert_equals_sql(counts.read(), streams.USER_MATCH_COUNTS_STREAM_SQL, awkward_dir)
+
+
 def test_retry_filter_keeps_only_the_last_hour(spark, awkward_dir):
     replay = cut_between_ties(read_input(spark, awkward_dir, "swipe_requests"), "ingest_time", "request_id")
     retries = RetryFilter(spark, replay.output)
