@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from requited import schemas
 from requited.operators import compaction, lake_queries, lake_repair, records
@@ -22,14 +22,28 @@ from requited.sources.logs import EARLIEST, LATEST
 from requited.sources.scratch import scratch_scope
 from requited.sources.tables import Batch, SnapshotTable, WriteConflictError
 from requited.sources.warehouse import Warehouse
-from requited.streaming import consumers, end_to_end
+from requited.streaming import consumers, counters, end_to_end
 from requited.streaming.dashboard import Dashboard
-from requited.streaming.matcher import start_matcher
-from requited.streaming.runtime import DEFAULT_INTERVAL, StreamRun, finish
+from requited.streaming.hot_keys import HotKeys
+from requited.streaming.matcher import LikeExpiry, start_matcher
+from requited.streaming.retries import RetryFilter
+from requited.streaming.runtime import DEFAULT_INTERVAL, StreamJob, StreamRun, finish
+from requited.streaming.sessions import Sessions
+from requited.streaming.trending import TrendingTargets
 from requited.streaming.wait_state import WaitPolicy
 
 LOCAL_WAREHOUSE = "warehouse"
 
+REQUEST_STREAMS: dict[str, Callable[[SparkSession, str], StreamJob]] = {
+    "client_hours": counters.client_hour_counters,
+    "expired_likes": LikeExpiry,
+    "hot_keys": HotKeys,
+    "latest_decisions": counters.latest_decisions,
+    "sessions": Sessions,
+    "trending_targets": TrendingTargets,
+    "without_retries": RetryFilter,
+}
+
 Command = Callable[[Warehouse, Namespace], Any]
 Option = tuple[str, dict[str, Any]]
 
@@ -118,6 +132,14 @@ def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return tables.read()
 
 
+@command(("table", {"choices": REQUEST_STREAMS}), _REQUESTS, *_PACE)
+def track(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Keep one analytics table up to date from a stream of requests."""
+    job = REQUEST_STREAMS[args.table](warehouse.spark, warehouse.table_location(args.table))
+    finish(job.start(_request_stream(warehouse, args), StreamRun(warehouse.checkpoint(args.table), args.every)))
+    return job.read()
+
+
 @command(_REQUESTS, _BUCKETS, *_PACE)
 def live_path(warehouse: Warehouse, args: Namespace) -> None:
     """Run intake, matcher and match consumer together."""

@@ -89,9 +89,9 @@ def like_expiry_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     requests = read_input(spark, sf_dir, "swipe_requests")
     replay, policy = _matcher_replay(requests, F.unix_micros("ingest_time"))
-    expiry = LikeExpiry(spark, replay.output, replay.run, policy)
-    replay.feed(expiry.start)
-    return expiry.expired_by(latest_ingest_time(requests))
+    expiry = LikeExpiry(spark, replay.output, policy)
+    replay.feed(lambda stream: expiry.start(stream, replay.run))
+    return expiry.expired_by(latest_ingest_time(requests), replay.run)
 
 
 LIKE_EXPIRY_STREAM_SQL = f"""

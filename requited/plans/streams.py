@@ -71,9 +71,9 @@ def trending_targets_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     For spotting a crowd while it gathers.
     """
     replay = _requests_by_time(spark, sf_dir)
-    trending = TrendingTargets(spark, replay.output, replay.run)
-    replay.feed(trending.start)
-    return trending.read()
+    trending = TrendingTargets(spark, replay.output)
+    replay.feed(lambda swipes: trending.start(swipes, replay.run))
+    return trending.with_open_windows(replay.run)
 
 
 TRENDING_TARGETS_STREAM_SQL = """

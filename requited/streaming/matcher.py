@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requited.functions.pairs import match_id, recipient, sender
-from requited.functions.times import micros
+from requited.functions.times import MINUTE, micros
 from requited.operators.records import decode_matches, decode_swipes, encode_matches, is_valid, rejected
 from requited.schemas import LONG, TEXT, TIME, columns
 from requited.sources.logs import LATEST, Log
@@ -112,18 +112,20 @@ def _as_expired(waits: DataFrame, lifetime: timedelta) -> DataFrame:
 class LikeExpiry:
     """Appends a row when the stream's time passes an unanswered like's deadline, and frees that like's state."""
 
-    def __init__(self, spark: SparkSession, location: str, run: StreamRun, policy: WaitPolicy):
+    def __init__(self, spark: SparkSession, location: str, policy: WaitPolicy = WaitPolicy(lateness=MINUTE)):
         self.expiries = AppendTable(spark, location, EXPIRED_LIKE)
-        self.run = run
         self.policy = policy
 
-    def start(self, requests: DataFrame) -> StreamingQuery:
+    def start(self, requests: DataFrame, run: StreamRun) -> StreamingQuery:
         swipes = requests.withColumnRenamed("request_id", "origin_id")
-        ended = ended_waits(swipes, "ingest_time", self.policy, self.run)
+        ended = ended_waits(swipes, "ingest_time", self.policy, run)
         expired = _as_expired(ended.where(~F.col("matched")), self.policy.lifetime)
-        return start_stateful(expired, self.expiries.append, self.run)
+        return start_stateful(expired, self.expiries.append, run)
 
-    def expired_by(self, now: Column) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self.expiries.read()
+
+    def expired_by(self, now: Column, run: StreamRun) -> DataFrame:
         """With the stream stopped: the stored expiries, and those due by ``now`` that the watermark holds back."""
-        waiting = _as_expired(stored_waits(self.expiries.spark, self.run), self.policy.lifetime)
+        waiting = _as_expired(stored_waits(self.expiries.spark, run), self.policy.lifetime)
         return self.expiries.read().unionByName(waiting.where(F.col("expired_at") <= now))

@@ -26,33 +26,34 @@ class TrendingTargets:
         self,
         spark: SparkSession,
         location: str,
-        run: StreamRun,
         min_fans: int = 10,
         length: timedelta = HOUR,
         slide: timedelta = 15 * MINUTE,
         lateness: timedelta = MINUTE,
     ):
         self.closed = AppendTable(spark, location, TRENDING_TARGET)
-        self.run = run
         self._min_fans = min_fans
         self._window = (interval_text(length), interval_text(slide))
         self._lateness = interval_text(lateness)
 
-    def start(self, swipes: DataFrame) -> StreamingQuery:
+    def start(self, swipes: DataFrame, run: StreamRun) -> StreamingQuery:
         per_fan = (
             swipes.where(is_like_of_another())
             .withWatermark("ingest_time", self._lateness)
             .groupBy(F.window("ingest_time", *self._window), "target_id", "user_id")
             .count()
         )
-        return start_stateful(per_fan, lambda rows, batch: self.closed.append(self._crowded(rows), batch), self.run)
+        return start_stateful(per_fan, lambda rows, batch: self.closed.append(self._crowded(rows), batch), run)
 
     def read(self) -> DataFrame:
+        return self.closed.read()
+
+    def with_open_windows(self, run: StreamRun) -> DataFrame:
         """With the stream stopped: the closed windows, and the open ones as its state store has them."""
         spark = self.closed.spark
-        if not self.run.has_state(spark):
+        if not run.has_state(spark):
             return self.closed.read()
-        per_fan = self.run.read_state(spark).select("key.*", "value.count")
+        per_fan = run.read_state(spark).select("key.*", "value.count")
         return self.closed.read().unionByName(self._crowded(per_fan))
 
     def _crowded(self, per_fan: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from requited import schemas
-from requited.cli import main
+from requited.cli import REQUEST_STREAMS, main
 from tests.helpers import add_records, assert_rows, frame, record, swipes
 
 
@@ -40,6 +40,14 @@ def test_the_live_path_stage_by_stage(cli, warehouse, requests):
     assert "|2025-03-03|1 " in cli("match-day", "2025-03-03", requests)
 
 
+@pytest.mark.parametrize("table", REQUEST_STREAMS)
+def test_tracking_a_table(cli, stored, table):
+    crowd = " ".join(f"fan{number}>star" for number in range(10))
+    requests = stored("requests", schemas.SWIPE_REQUEST, swipes(f"{crowd} A>B@16"))
+    header, *rows = [line for line in cli("track", table, requests, "--once").splitlines() if line.startswith("|")]
+    assert header and rows
+
+
 def test_the_life_of_a_lake(cli, warehouse, requests, stored):
     users = stored("users", schemas.USER, [("A", "plus", "NORTH")])
     more_users = stored("more-users", schemas.USER, [("B", "plus", "SOUTH"), ("C", "basic", "SOUTH")])

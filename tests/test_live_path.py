@@ -88,12 +88,12 @@ def test_without_a_lateness_bound_no_like_is_ignored(warehouse, run):
 
 def test_an_expiry_is_appended_when_the_stream_passes_it(spark, tmp_path, run):
     requests = AppendTable(spark, str(tmp_path / "requests"), schemas.SWIPE_REQUEST)
-    expiry = LikeExpiry(spark, str(tmp_path / "expiries"), run, WaitPolicy(lateness=MINUTE))
+    expiry = LikeExpiry(spark, str(tmp_path / "expiries"))
     for request in swipes("A>B A>B@3 A>B@4 C>D@16"):
-        assert expiry.expiries.read().isEmpty()
+        assert expiry.read().isEmpty()
         requests.append(frame(spark, schemas.SWIPE_REQUEST, [request]))
-        finish(expiry.start(requests.stream()))
-    assert_rows(expiry.expiries.read(), [(0, "A", "B", START + 15 * DAY, 2)])
+        finish(expiry.start(requests.stream(), run))
+    assert_rows(expiry.read(), [(0, "A", "B", START + 15 * DAY, 2)])
     assert_rows(stored_waits(spark, run).select("user_lo"), [("C",)])
 
 

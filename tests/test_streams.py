@@ -50,10 +50,11 @@ def span_of(rows, time):
 def test_expiries_do_not_depend_on_batches_chunks_or_state_keys(spark, awkward_dir, buckets):
     requests = read_input(spark, awkward_dir, "swipe_requests")
     replay = cut_between_ties(requests, "ingest_time", "request_id", segments=4)
-    expiry = LikeExpiry(spark, replay.output, replay.run, WaitPolicy(lateness=0 * SECOND, buckets=buckets))
+    expiry = LikeExpiry(spark, replay.output, WaitPolicy(lateness=0 * SECOND, buckets=buckets))
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        feed_with_a_failure(replay, lambda stream, _: expiry.start(stream), "output")
-    assert_equals_sql(expiry.expired_by(latest_ingest_time(requests)), live.LIKE_EXPIRY_STREAM_SQL, awkward_dir)
+        feed_with_a_failure(replay, expiry.start, "output")
+    expired = expiry.expired_by(latest_ingest_time(requests), replay.run)
+    assert_equals_sql(expired, live.LIKE_EXPIRY_STREAM_SQL, awkward_dir)
 
 
 def test_a_repeated_batch_is_not_counted_twice(spark, awkward_dir):
@@ -106,16 +107,16 @@ def test_latency_does_not_depend_on_which_stream_runs_ahead(spark, awkward_dir,
 def test_trending_windows_are_written_as_they_close(spark, tmp_path):
     requests = AppendTable(spark, str(tmp_path / "requests"), schemas.SWIPE_REQUEST)
     run = StreamRun(str(tmp_path / "checkpoint"), every=None, state_partitions=2)
-    trending = TrendingTargets(spark, str(tmp_path / "trending"), run, min_fans=2)
+    trending = TrendingTargets(spark, str(tmp_path / "trending"), min_fans=2)
     first_batch = [("a", 0), ("a", 20), ("star", 20)]
     for likes in (first_batch, [("", 44), ("b", 300), ("c", 359)]):
         rows = [(0, user, "star", True, 0, START + minutes * MINUTE + SECOND) for user, minutes in likes]
         requests.append(frame(spark, schemas.SWIPE_REQUEST, rows))
-        finish(trending.start(requests.stream()))
+        finish(trending.start(requests.stream(), run))
 
     closed = [(START - 15 * MINUTE, "star", 2, 3), (START, "star", 2, 3), (START + 15 * MINUTE, "star", 2, 2)]
-    assert_rows(trending.closed.read(), closed)
-    assert_rows(trending.read(), [*closed, (START + 5 * HOUR, "star", 2, 2)])
+    assert_rows(trending.read(), closed)
+    assert_rows(trending.with_open_windows(run), [*closed, (START + 5 * HOUR, "star", 2, 2)])
 
 
 def test_hot_keys_keep_their_error_bound_with_few_counters(spark, tmp_path):
