@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
 from requited.functions.pairs import PAIR
-from requited.functions.times import MILLISECOND, interval_text, micros
+from requited.functions.times import EPOCH, MILLISECOND, instant, interval_text, micros
 from requited.operators.like_history import LIKE_LIFETIME, pair_likes
 from requited.operators.wait_rule import find_waits
 from requited.schemas import FLAG, LONG, TEXT, columns
@@ -63,7 +63,8 @@ def ended_waits(swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun
     likes = pair_likes(swipes, time, time, *map(or_zero, [*_TIE_BREAK, "repeats"])).withColumn("key", key)
     evicts = policy.lateness is not None
     if evicts:
-        # Spark drops rows at the watermark as well as behind it, hence one more millisecond.
+        # Spark drops rows at the watermark as well as behind it, and the watermark starts at the epoch.
+        likes = likes.withColumn(time, F.greatest(time, instant(EPOCH + MILLISECOND)))
         likes = likes.withWatermark(time, interval_text(policy.lateness + MILLISECOND))
     return likes.groupBy("key").applyInPandasWithState(
         partial(_advance, micros(policy.lifetime), evicts),
@@ -110,7 +111,7 @@ def _advance(
     rows = {name: likes[name][np.where(waits.matched, last, first)] for name in _NUMBERS.names}
     rows["repeats"] = likes["repeats"][first] + waits.last - waits.first - waits.matched
     rows["user_lo"], rows["user_hi"] = ids[likes["pair"][first]].T
-    deadline_ms = (likes["liked_us"][first] + lifetime_us + 999) // 1000
+    deadline_ms = np.maximum(1, (likes["liked_us"][first] + lifetime_us + 999) // 1000)
     live = np.append(new_pair[1:], True)[waits.last] & ~waits.matched
     if evicts:
         live &= deadline_ms > state.getCurrentWatermarkMs()

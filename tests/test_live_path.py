@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from requited import schemas
-from requited.functions.times import DAY, HOUR, MICROSECOND, MINUTE
+from requited.functions.times import DAY, EPOCH, HOUR, MICROSECOND, MINUTE
 from requited.operators.timelines import merge_deliveries, timeline_pages
 from requited.sources.logs import EARLIEST, LATEST
 from requited.sources.tables import AppendTable
@@ -79,6 +79,13 @@ def test_expired_waits_leave_the_state_store(spark, warehouse, run):
     assert_rows(stored_waits(spark, run).select("user_lo"), [("c",), ("e",)])
 
 
+def test_likes_at_and_before_the_epoch_count(warehouse, run):
+    for offset, (user, target, days) in enumerate([("a", "b", 30), ("b", "a", 20), ("c", "d", 1), ("d", "c", 0)]):
+        add_records(warehouse.swipe_log, like_record(offset, user, target, EPOCH - days * DAY))
+        matches = catch_up(warehouse, run, policy=WaitPolicy(lateness=timedelta(0)))
+    assert_rows(matches, [(1, "a", "b"), (3, "c", "d")])
+
+
 def test_without_a_lateness_bound_no_like_is_ignored(warehouse, run):
     for offset, (user, target, day) in enumerate([("a", "b", 0), ("c", "d", 90), ("e", "f", 91), ("b", "a", 1)]):
         add_records(warehouse.swipe_log, like_record(offset, user, target, START + day * DAY))
