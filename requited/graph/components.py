@@ -8,26 +8,39 @@ from requited.sources.scratch import GrowingTable, WorkingTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each user's ``component_id`` (the smallest id in it) and ``component_size``, ignoring direction.
+    """Each user's ``component_id`` (the smallest id in it) and ``component_size``, ignoring direction."""
+    graph = NumberedGraph(edges)
+    return graph.named_groups(component_labels(graph.edges), "component_id", "component_size")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Every ``node`` of a stored table of edges, with the smallest node of its component as ``label``.
 
     Every node joins its smallest neighbour, and the resulting trees shrink to single nodes, until no edge is left.
     """
-    graph = NumberedGraph(edges)
-    remaining = WorkingTable(graph.edges, "uncontracted")
-    labels = graph.users.select("node", F.col("node").alias("label"))
+    roots = _join_smallest_neighbours(edges)
+    labels = roots.toDF("node", "label")
+    remaining = WorkingTable(_between_trees(edges, roots), "uncontracted")
     while remaining.count:
-        smallest = F.least("src", F.min("dst"))
-        roots = _follow_to_roots(both_ways(remaining.rows).groupBy("src").agg(smallest).toDF("node", "root"))
+        roots = _join_smallest_neighbours(remaining.rows)
         labels = labels.join(roots.toDF("label", "root"), "label", "left")
         labels = labels.select("node", F.coalesce("root", "label").alias("label"))
-        between_trees = (
-            remaining.rows.join(at_end(roots, "src"), "src")
-            .join(at_end(roots, "dst"), "dst")
-            .where(F.col("src_root") != F.col("dst_root"))
-            .select(F.least("src_root", "dst_root").alias("src"), F.greatest("src_root", "dst_root").alias("dst"))
-        )
-        remaining.update(between_trees.distinct())
-    return graph.named_groups(labels, "component_id", "component_size")
+        remaining.update(_between_trees(remaining.rows, roots))
+    return labels
+
+
+def _join_smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return _follow_to_roots(both_ways(edges).groupBy("src").agg(F.least("src", F.min("dst"))).toDF("node", "root"))
+
+
+def _between_trees(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    return (
+        edges.join(at_end(roots, "src"), "src")
+        .join(at_end(roots, "dst"), "dst")
+        .where(F.col("src_root") != F.col("dst_root"))
+        .select(F.least("src_root", "dst_root").alias("src"), F.greatest("src_root", "dst_root").alias("dst"))
+        .distinct()
+    )
 
 
 def _follow_to_roots(parents: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ STEP_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A stored intermediate table replaces its lineage, so the shuffle files behind it need not wait for a collection.
+INTERMEDIATE_SETTINGS = {**STEP_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # A small write to many partitions spends its time opening files, so it stays spread over the cores.
 PARTITIONED_WRITE_SETTINGS = {**STEP_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB"}
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from requited.session import STEP_SETTINGS, temporary_settings
+from requited.session import INTERMEDIATE_SETTINGS, temporary_settings
 from requited.sources.paths import OwnPath, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -60,7 +60,7 @@ def intermediate_folder(spark: SparkSession, label: str) -> OwnPath:
 
 
 def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    with temporary_settings(rows.sparkSession, STEP_SETTINGS):
+    with temporary_settings(rows.sparkSession, INTERMEDIATE_SETTINGS):
         rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
