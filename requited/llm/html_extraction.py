@@ -146,16 +146,16 @@ class _Part:
     ``parts`` are the children that may belong to an article, and ``weight`` is the prose that they usually hold.
     """
 
-    __slots__ = ("item", "tag", "parts", "weight", "link_weight", "has_landmark", "headline")
+    __slots__ = ("item", "model", "tag", "parts", "weight", "link_weight", "has_landmark", "headline")
 
     def __init__(self, item: Item, known: Item | None, in_landmark: bool = False):
-        self.item, self.tag, self.parts = item, item.tag, []
+        self.item, self.model, self.tag, self.parts = item, known or item, item.tag, []
         self.has_landmark, self.headline = self.tag in _LANDMARKS, None
         if self.tag == SLOT:
-            self._weigh_slot(known or item)
+            self._weigh_slot(self.model)
             return
-        model, in_landmark = known.children if known else [], in_landmark or self.has_landmark
-        for child, counterpart in align(in_groups_of(item.children, model), model):
+        expected, in_landmark = known.children if known else [], in_landmark or self.has_landmark
+        for child, counterpart in align(in_groups_of(item.children, expected), expected):
             if child and (part := _Part(child, counterpart, in_landmark)._content(in_landmark)):
                 self.parts += part.parts if part.tag == GROUP else [part]
         self.weight = sum(part.weight for part in self.parts)
@@ -185,8 +185,8 @@ class _Part:
 
     def is_thread(self) -> bool:
         """Whether it mostly consists of like boxes with several fields, as comments and teasers do."""
-        if self.tag in _BOXES and self.item.repeated and len(self.item.children) > 1:
-            return self.item.children[0].tag not in _HEADINGS
+        if self.tag in _BOXES and self.model.repeated and len(self.model.children) > 1:
+            return self.model.children[0].tag not in _HEADINGS
         return self.tag not in _PROSE and any(part.weight > 0.8 * self.weight and part.is_thread() for part in self.parts)
 
     def blocks(self) -> list[tuple[int, str, int]]:

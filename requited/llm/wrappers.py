@@ -83,19 +83,19 @@ class Item:
 def page_expression(html: str) -> Item:
     """The expression of a single page, in which adjacent repeats are already folded."""
     path = [Item(PAGE, PAGE)]
-    longest = ""
     for position, (kind, value, link_chars) in enumerate(tokens(html)):
         if kind == OPEN:
             path.append(Item(value, " ".join(value.split()[:2]) if " " in value else value))
         elif kind == TEXT:
             _append(path[-1].children, Item(SLOT, SLOT, blocks=[(position, value, link_chars)]))
-            longest = value if len(value) > len(longest) else longest
         elif (element := path.pop()).children:
             element.children = _fold_rounds(element.children)
             _append(path[-1].children, element)
-    page, page_hash = path[0], xxh3_64_intdigest(longest.encode())
+    page = path[0]
     page.children = _fold_rounds(page.children)
-    for item in page.walk():
+    items = page.walk()
+    page_hash = _identity(items)
+    for item in items:
         item.pages = 1
         if item.blocks:
             _, texts, link_chars = zip(*item.blocks)
@@ -174,6 +174,15 @@ def from_json(text: str) -> Item:
     return item(json.loads(text))
 
 
+def _identity(items: list[Item]) -> int:
+    """A hash on which copies of a page agree even if their menus and adverts rotate."""
+    for tags in (("article", "main"), ("h1", "p"), (PAGE,)):
+        if core := [item for item in items if item.tag in tags]:
+            break
+    texts = [text for element in core for item in element.walk() for _, text, _ in item.blocks]
+    return xxh3_64_intdigest("\n".join(texts).encode())
+
+
 def _opening(item: Item) -> tuple[str, ...]:
     return (item.key, item.children[0].key) if item.children else (item.key,)
 
