@@ -1,12 +1,16 @@
 """How central users are: influence through likes, depth in the matched core, and distance from the hub."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from requited.graph.edges import Adjacency, NumberedGraph, both_ways, degree
-from requited.sources.scratch import GrowingTable, WorkingTable, materialize
+from requited.graph.components import component_labels
+from requited.graph.edges import Adjacency, NumberedGraph, at_end, both_ways, degree
+from requited.sources.scratch import GrowingTable, WorkingTable, materialize, scratch_scope
 
-_RARE_CHANGES = 0.05
+# Following all chains at once costs about as much as this many plain rounds.
+_ROUNDS_PER_SHORTCUT = 16
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -32,27 +36,40 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Starting from the degree, a node's estimate drops to the largest k for which k neighbours have an estimate of at
     least k, until nothing changes (Montresor et al., 2013). Neighbours are counted per estimate before the
-    shuffle, so those of a hub never meet in one task. Once changes are rare, only their neighbours are recounted.
+    shuffle, so those of a hub never meet in one task. A drop moves one link a round, so now and then it is
+    passed down whole chains in one go.
     """
     graph = NumberedGraph(edges)
     adjacency = Adjacency(both_ways(graph.edges))
     changes = {"changes": F.count_if("changed")}
-    start = graph.users.select("node", degree().alias("core"), F.lit(True).alias("changed"))
-    state = WorkingTable(start, "cores", **changes)
+    state = WorkingTable(graph.users.select("node", degree().alias("core")), "cores")
     highest_first = Window.partitionBy("node").orderBy(F.desc("core"))
-    while state.measured["changes"]:
-        heard = adjacency.send(state.rows.select("node", "core"))
-        if state.measured["changes"] < state.count * _RARE_CHANGES:
-            affected = adjacency.send(state.rows.where("changed").select("node")).distinct()
-            heard = heard.join(materialize(affected, "affected"), "node")
-        bars = heard.groupBy("node", "core").count()
+    for number in count(1):
+        bars = adjacency.send(state.rows.select("node", "core")).groupBy("node", "core").count()
         supported = bars.withColumn("support", F.least("core", F.sum("count").over(highest_first)))
         estimates = supported.groupBy("node").agg(F.max("support").alias("estimate"))
         core = F.least("core", "estimate")
-        revised = state.rows.join(estimates, "node", "left").select("node", core, core < F.col("core"))
+        revised = state.rows.join(estimates, "node").select("node", core, core < F.col("core"))
         state.update(revised.toDF("node", "core", "changed"), **changes)
-    users = graph.users.join(state.rows, "node")
-    return users.select("user_id", degree().alias("partners"), F.col("core").alias("core_number"))
+        if not state.measured["changes"]:
+            users = graph.users.join(state.rows, "node")
+            return users.select("user_id", degree().alias("partners"), F.col("core").alias("core_number"))
+        if number % _ROUNDS_PER_SHORTCUT == 0:
+            with scratch_scope():
+                state.update(_drop_along_chains(state.rows.select("node", "core"), graph.edges))
+
+
+def _drop_along_chains(estimates: DataFrame, edges: DataFrame) -> DataFrame:
+    """A node with no supporter to spare drops as soon as one of them does, so all that are linked drop together."""
+    arcs = both_ways(edges).join(at_end(estimates, "src"), "src").join(at_end(estimates, "dst"), "dst")
+    supporters = F.count_if(F.col("dst_core") >= F.col("src_core"))
+    counted = arcs.groupBy("src", "src_core").agg(supporters).toDF("node", "core", "supporters")
+    fragile = materialize(counted.where("supporters <= core"), "fragile")
+    links = edges.join(at_end(fragile, "src"), "src").join(at_end(fragile, "dst"), "dst").where("src_core = dst_core")
+    chains = materialize(component_labels(materialize(links.select("src", "dst"), "links")), "chains")
+    broken = chains.join(fragile.where("supporters < core"), "node").select("label").distinct()
+    dropping = chains.join(broken, "label").select("node", F.lit(1).alias("drop"))
+    return estimates.join(dropping, "node", "left").selectExpr("node", "core - coalesce(drop, 0) AS core")
 
 
 def hops_from_hub(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Pools of users who mostly deal with one another."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,48 +11,56 @@ from requited.sources.scratch import WorkingTable, materialize, scratch_scope
 
 # Some nodes sit each step out. Otherwise neighbours would keep swapping pools with each other.
 _MOVING_PERCENT = 80
+# A step that gains nothing is undone and tried with other nodes sitting out, this many times in all.
+_ATTEMPTS = 3
 
 
-def find_pools(graph: NumberedGraph, max_steps: int = 20, settled_share: float = 0.05) -> DataFrame:
+def find_pools(graph: NumberedGraph) -> DataFrame:
     """A ``label`` for every node, by label propagation that raises modularity (Barber and Clark, 2009).
 
     A node moves to the pool that has the most edges to it beyond what that pool's volume leads one to expect. This
-    correction stops a hub from drawing everyone into one pool. It ends when few nodes still want to move.
+    correction stops a hub from drawing everyone into one pool. It ends when modularity no longer rises.
     """
     adjacency = Adjacency(both_ways(graph.edges))
     # Labels and turns come from the user's id, so the pools do not depend on how Spark partitioned the data.
     seed = F.shiftrightunsigned(F.xxhash64("user_id"), 1)
-    start = graph.users.select("node", degree().alias("degree"), seed.alias("seed"), seed.alias("label"))
-    state = WorkingTable(start, "pools")
-    for step in range(max_steps):
+    best = graph.users.select("node", degree(), seed, seed, seed).toDF("node", "degree", "seed", "home", "wish")
+    state, best_quality, failures = WorkingTable(best, "pools"), -math.inf, 0
+    for step in count():
         with scratch_scope():
             may_move = F.pmod(F.xxhash64("seed", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
-            label = F.when(may_move, F.col("wish")).otherwise(F.col("home"))
-            restless = F.count_if(F.col("wish") != F.col("home"))
-            moves = _best_moves(state.rows, adjacency, 2.0 * graph.edge_count)
-            state.update(moves.withColumn("label", label), restless=restless)
-        if state.measured["restless"] <= settled_share * state.count:
-            break
-    # Whoever sat the last step out gets their wish now.
-    return state.rows.select("node", F.col("wish").alias("label"))
+            moved = best.withColumn("label", F.when(may_move, F.col("wish")).otherwise(F.col("home")))
+            # Up to constants, the sum of the gains is the modularity.
+            measures = {"quality": F.sum(F.col("gain").cast("decimal(38)")), "restless": F.expr("count_if(wish <> home)")}
+            state.update(_best_moves(moved, adjacency, 2.0 * graph.edge_count), **measures)
+        if (state.measured["quality"] or 0) > best_quality:
+            best, best_quality, failures = state.rows.select(*best.columns), state.measured["quality"], 0
+        else:
+            best, failures = state.rows.select("node", "degree", "seed", "former.*"), failures + 1
+        if failures == _ATTEMPTS or not (failures or state.measured["restless"]):
+            return best.select("node", F.col("home").alias("label"))
 
 
 def _best_moves(nodes: DataFrame, adjacency: Adjacency, total_volume: float) -> DataFrame:
-    """Each node's present pool (``home``), and the best of that and its neighbours' pools (``wish``)."""
+    """Each node's present pool (``home``), its ``gain`` there, and the best of that and its neighbours' pools (``wish``)."""
     volumes = materialize(nodes.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
     labels = nodes.select("node", "label")
+    facts = nodes.select("node", "degree", "seed", F.col("label").alias("home"), F.struct("home", "wish").alias("former"))
     options = (
         labels.withColumn("links", F.lit(0))
         .union(adjacency.send(labels).withColumn("links", F.lit(1)))
         .groupBy("node", "label")
         .agg(F.sum("links").alias("links"))
         .join(volumes, "label")
-        .join(nodes.select("node", "degree", "seed", F.col("label").alias("home")), "node")
+        .join(facts, "node")
     )
-    others_volume = F.col("volume") - F.when(F.col("label") == F.col("home"), F.col("degree")).otherwise(0)
+    is_home = F.col("label") == F.col("home")
+    others_volume = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
+    gain = F.col("links") * total_volume - F.col("degree").cast("double") * others_volume
     tie_break = F.col("label") / 2.0**64
-    gain = F.col("links") * total_volume - F.col("degree").cast("double") * others_volume + tie_break
-    return options.groupBy("node", "degree", "seed", "home").agg(F.max_by("label", gain).alias("wish"))
+    return options.groupBy(*facts.columns).agg(
+        F.max_by("label", gain + tie_break).alias("wish"), F.max(F.when(is_home, gain)).alias("gain")
+    )
 
 
 def like_communities(edges: DataFrame) -> DataFrame:

@@ -1,32 +1,58 @@
 """Choosing at most one featured partner per user."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requited.functions.pairs import PAIR, is_like_of_another
+from requited.functions.times import floor_div
 from requited.operators.matching import pair_activity
-from requited.sources.scratch import GrowingTable, WorkingTable
+from requited.operators.ordering import sorted_with_serial
+from requited.sources.scratch import GrowingTable, WorkingTable, materialize, scratch_scope
+
+_CHOICE = (*PAIR, "last_like_at")
 
 
-def exclusive_pairs(swipes: DataFrame) -> DataFrame:
+def exclusive_pairs(swipes: DataFrame, block_pairs: int = 500_000) -> DataFrame:
     """The pairs that a greedy pass over mutual likes picks, freshest first, skipping users who are taken.
 
-    A pair that is the first choice of both its users is picked whatever happens elsewhere. Picking all of those at
-    once and repeating gives the same result as the sequential pass (Blelloch et al., 2012).
+    The order is cut into blocks, and all blocks make the pass at once, as far as no earlier block can overrule them.
+    Then the pairs of the taken users are dropped. A round settles its whole first block, however long the chains in
+    it, and every pair that is the first choice of both its users (Blelloch et al., 2012).
     """
     mutual = pair_activity(swipes.where(is_like_of_another())).where("mutual")
-    candidates = WorkingTable(mutual.select(*PAIR, F.col("last_swipe_at").alias("last_like_at")), "candidates")
+    ordered = sorted_with_serial(mutual.select(*PAIR, "last_swipe_at").toDF(*_CHOICE), [F.desc("last_like_at"), *PAIR])
+    candidates = WorkingTable(ordered.withColumn("block", floor_div(F.col("_serial"), block_pairs)), "candidates")
     chosen = GrowingTable(swipes.sparkSession, "chosen")
-    precedence = F.struct((-F.unix_micros("last_like_at")).alias("staleness"), *PAIR, "last_like_at")
     each_user = F.explode(F.array(*PAIR)).alias("user_id")
     while True:
-        offers = candidates.rows.select(each_user, precedence.alias("pair"))
-        first_choices = offers.groupBy("user_id").agg(F.min("pair").alias("pair")).select("pair.*")
-        agreed = first_choices.groupBy(*PAIR, "last_like_at").count().where(F.col("count") == 2)
-        picked, _ = chosen.add(agreed.drop("count"))
-        free = candidates.rows
-        for user in PAIR:
-            free = free.join(picked.select(each_user).toDF(user), user, "anti")
-        candidates.update(free)
+        with scratch_scope():
+            free = contested = candidates.rows
+            first_blocks = materialize(free.select(each_user, "block").groupBy("user_id").min("block"), "first-blocks")
+            for user in PAIR:
+                contested = contested.join(first_blocks.toDF(user, f"{user}_block"), user)
+            is_own = (F.least(*[f"{user}_block" for user in PAIR]) == F.col("block")).alias("is_own")
+            blocks = contested.repartition("block").sortWithinPartitions("_serial").select(*_CHOICE, "block", is_own)
+            picked, _ = chosen.add(blocks.mapInArrow(_pick_in_blocks, free.select(*_CHOICE).schema))
+            for user in PAIR:
+                free = free.join(picked.select(each_user).toDF(user), user, "anti")
+            candidates.update(free)
         if not candidates.count:
             return chosen.read()
+
+
+def _pick_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The greedy pass. A pair is in doubt if an earlier block has one of its users, or an earlier doubtful pair does."""
+    current, taken, doubtful = None, set(), set()
+    for batch in batches:
+        picks = []
+        for block, is_own, *users in zip(*[batch[name].to_pylist() for name in ("block", "is_own", *PAIR)]):
+            if block != current:
+                current, taken, doubtful = block, set(), set()
+            is_free = taken.isdisjoint(users)
+            picks.append(is_free and is_own and doubtful.isdisjoint(users))
+            if is_free:
+                (taken if picks[-1] else doubtful).update(users)
+        yield batch.select(_CHOICE).filter(picks)

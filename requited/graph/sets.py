@@ -11,7 +11,8 @@ class NumberedSets:
     """The sets of at least ``min_size`` members among (owner, member) rows, with both as numbers.
 
     ``owners`` has ``owner``, ``owner_id`` and ``size``, numbered in id order. ``entries`` has ``member``, ``owner``,
-    ``size`` and ``holders``, the number of sets with that member. The rarer a member, the smaller its number.
+    ``size``, ``holders`` (the number of sets with that member) and a ``fingerprint`` of the member's id. The rarer a
+    member, the smaller its number.
     """
 
     def __init__(self, memberships: DataFrame, min_size: int):
@@ -21,15 +22,15 @@ class NumberedSets:
         table.update(table.rows.join(self.owners, "owner_id").drop("owner_id"))
         counts = table.rows.groupBy("member_id").agg(F.count("*").alias("holders"))
         members = sorted_with_serial(counts, ["holders", "member_id"]).withColumnRenamed("_serial", "member")
-        table.update(table.rows.join(members, "member_id").select("member", "owner", "size", "holders"))
+        fingerprint = F.xxhash64("member_id").alias("fingerprint")
+        table.update(table.rows.join(members, "member_id").select("member", "owner", "size", "holders", fingerprint))
         self.entries = table.rows
 
 
 class Kinds:
     """Identical sets, recognised by a 128-bit fingerprint, as one *kind* that is named after its first owner.
 
-    ``of_owner`` has ``owner``, ``kind`` and ``size``. ``entries`` has ``member``, ``owner`` and ``size`` for the
-    first owners only.
+    ``of_owner`` has ``owner``, ``kind`` and ``size``. ``entries`` has the entries of the first owners only.
     """
 
     def __init__(self, entries: DataFrame):
@@ -39,7 +40,7 @@ class Kinds:
         kinds = materialize(signed.groupBy(*signature).agg(F.min("owner").alias("kind")), "kinds")
         self.of_owner = materialize(signed.join(kinds, signature).select("owner", "kind", "size"), "kind-of")
         first_owners = kinds.select(F.col("kind").alias("owner"), "size")
-        self.entries = entries.drop("size").join(first_owners, "owner").select("member", "owner", "size")
+        self.entries = entries.drop("size").join(first_owners, "owner")
 
 
 def count_shared(pairs: DataFrame, entries: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Targets who share their fans, and swipers who share their targets. Both are exact, hubs included."""
+"""Targets who share their fans, and swipers who share their targets. All counts include the hubs."""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +11,20 @@ from requited.operators.joins import join_in_tiles
 from requited.operators.ordering import top_per_group, with_position
 from requited.sources.scratch import materialize
 
+# MinHash bands have this many rows, and are so many that a pair right at the threshold is missed this rarely.
+_BAND_ROWS = 5
+_MISS_RATE = 0.02
+
 
-def lookalike_swipers(edges: DataFrame, min_targets: int = 10, min_jaccard: float = 0.5) -> DataFrame:
+def lookalike_swipers(edges: DataFrame, min_targets: int = 10, min_jaccard: float = 0.5, crowd: int = 200) -> DataFrame:
     """Pairs of users whose liked targets have a Jaccard similarity of at least ``min_jaccard``.
 
     Users with identical targets are compared as one, however many they are, and only spelled out in the result.
+    A pair can be missed, rarely, only if all that it shares is among the rarest targets of more than ``crowd`` users.
     """
     sets = NumberedSets(edges.select("src", "dst"), min_targets)
     kinds = Kinds(sets.entries)
-    different = count_shared(_lookalike_candidates(kinds.entries, min_jaccard), kinds.entries)
+    different = count_shared(_lookalike_candidates(kinds.entries, min_jaccard, crowd), kinds.entries)
     identical = kinds.of_owner.where("owner = kind").select("kind", "size", "kind", "size", "size")
     alike = different.union(identical).withColumn("jaccard", _jaccard()).where(F.col("jaccard") >= min_jaccard)
 
@@ -34,17 +41,21 @@ def _jaccard() -> Column:
     return F.col("shared") / (F.col("one_size") + F.col("other_size") - F.col("shared"))
 
 
-def _lookalike_candidates(entries: DataFrame, min_jaccard: float) -> DataFrame:
+def _lookalike_candidates(entries: DataFrame, min_jaccard: float, crowd: int) -> DataFrame:
     """The pairs of sets that can be this similar, by prefix and positional filtering (Xiao et al., 2008).
 
     Two such sets must meet among the rarest members of each, early enough for the ``rest`` to make up the overlap.
-    Popular targets come last in every set, so they pair up nobody.
+    Popular targets come last in every set, so they pair up nobody. Sets that have little else would still meet in
+    crowds, and are left to MinHash.
     """
     threshold = min_jaccard - 1e-9
     overlap_share = threshold / (1 + threshold)
     ranked = with_position(entries, ["member"], "position", within=["owner"])
     ranked = ranked.select("member", "owner", "size", (F.col("size") - F.col("position") + 1).alias("rest"))
-    as_larger = materialize(ranked.where(F.col("rest") >= threshold * F.col("size")), "rare-targets")
+    rarest = materialize(ranked.where(F.col("rest") >= threshold * F.col("size")), "rare-targets")
+    crowded = materialize(rarest.groupBy("member").count().where(F.col("count") > crowd), "crowded-targets")
+    in_crowds = entries.join(rarest.join(crowded, "member", "semi").select("owner").distinct(), "owner")
+    as_larger = rarest.join(crowded, "member", "anti")
     as_smaller = as_larger.where(F.col("rest") >= overlap_share * 2 * F.col("size"))
     meetings = join_in_tiles(
         as_smaller.toDF("member", "one", "one_size", "one_rest"),
@@ -55,15 +66,29 @@ def _lookalike_candidates(entries: DataFrame, min_jaccard: float) -> DataFrame:
         meetings.where(F.struct("one_size", "one") < F.struct("other_size", "other"))
         .where(F.least("one_rest", "other_rest") >= overlap_share * (F.col("one_size") + F.col("other_size")))
         .select("one", "one_size", "other", "other_size")
+        .union(_banded_candidates(in_crowds, min_jaccard))
         .distinct()
     )
 
 
+def _banded_candidates(entries: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs of sets whose MinHash signatures agree in a whole band (Broder, 1997)."""
+    bands = math.ceil(-math.log(_MISS_RATE) / min_jaccard**_BAND_ROWS)
+    smallest = [F.min(F.xxhash64("fingerprint", "band", F.lit(row))) for row in range(_BAND_ROWS)]
+    banded = entries.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).groupBy("owner", "size", "band")
+    buckets = materialize(banded.agg(F.xxhash64(*smallest).alias("bucket")).drop("band"), "bands")
+    one, other = (buckets.toDF(side, f"{side}_size", "bucket") for side in ("one", "other"))
+    is_in_order = F.struct("one_size", "one") < F.struct("other_size", "other")
+    can_reach = F.col("one_size") >= (min_jaccard - 1e-9) * F.col("other_size")
+    return join_in_tiles(one, other, "bucket").where(is_in_order & can_reach).drop("bucket")
+
+
 def similar_targets(edges: DataFrame, min_shared: int = 3, size: int = 10, prolific_likes: int = 500) -> DataFrame:
     """For each target, the ``size`` others who share the most fans with it, and at least ``min_shared``.
 
-    An ordinary fan votes for each two of their few targets. A prolific fan's targets are never paired up; such
-    fans are added to the counts afterwards by :func:`_with_prolific_fans`, so every fan counts.
+    An ordinary fan votes for each two of their few targets. Prolific fans are added to the counts afterwards by
+    :func:`_with_prolific_fans`, so every fan counts. That step pairs up the different combinations of prolific fans
+    that targets have, so it is quadratic in their number: cheap for a few such fans, but not for dozens that overlap.
     """
     sets = NumberedSets(edges.select("dst", "src"), min_shared)
     is_prolific = F.col("holders") > prolific_likes

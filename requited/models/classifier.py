@@ -1,5 +1,6 @@
 """The logistic regression that the predictive jobs share."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -13,6 +14,8 @@ from requited.sources.scratch import WorkingTable, scratch_scope
 # No prediction is more certain than this, which also keeps every probability strictly between 0 and 1.
 _MAX_LOG_ODDS = 9.0
 
+log = logging.getLogger(__name__)
+
 
 def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
@@ -47,6 +50,8 @@ def fit_probability(examples: DataFrame, label: str, features: Sequence[Column])
         else:
             learner = LogisticRegression(regParam=1e-4 + 5 / training.count, tol=1e-5, maxIter=50)
             model = learner.fit(training.rows.select("label", array_to_vector(F.col("values")).alias("features")))
+            if model.summary.totalIterations >= learner.getMaxIter():
+                log.warning("the fit of %s has not converged in %d iterations", label, learner.getMaxIter())
             terms = [feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients)]
             log_odds = sum(terms, F.lit(model.intercept))
     return logistic(clamp(log_odds, _MAX_LOG_ODDS))

@@ -28,7 +28,7 @@ def recommend_targets(swipes: DataFrame, size: int = 10) -> DataFrame:
     )
     graph = NumberedGraph(decisions)
     likes = graph.edges.where("liked")
-    pools = find_pools(graph, settled_share=0.15).toDF("src", "pool")
+    pools = find_pools(graph).toDF("src", "pool")
     likers = WorkingTable(pools.join(likes.select("src").distinct(), "src"), "likers")
     overall = likes.groupBy("dst").agg((F.count("*") * _PRIOR_USERS / max(likers.count, 1)).alias("votes"))
     overall = materialize(overall, "overall-votes")

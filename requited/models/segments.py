@@ -1,5 +1,6 @@
 """Clustering swipers by how they behave."""
 
+import logging
 from itertools import count
 
 from pyspark.ml.clustering import KMeans
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from requited.sources.scratch import WorkingTable
 
+log = logging.getLogger(__name__)
+
 
 def swiper_segments(lake: DataFrame, segments: int = 5) -> DataFrame:
     """Each swiper's volume, like rate, active days and k-means ``segment``. Segments are numbered by rising volume."""
@@ -44,5 +47,7 @@ def _centres(points: WorkingTable, segments: int) -> list[list[float]]:
     for seed in count():
         start = "random" if seed else "k-means||"
         model = KMeans(k=segments, weightCol="count", initMode=start, seed=seed, maxIter=100, tol=0.005).fit(vectors)
+        if model.summary.numIter >= model.getMaxIter():
+            log.warning("k-means has not converged in %d iterations", model.getMaxIter())
         if len(model.clusterCenters()) == segments and all(model.summary.clusterSizes):
             return [centre.tolist() for centre in model.clusterCenters()]

@@ -1,7 +1,9 @@
 """Graph algorithms on shapes that ordinary data lacks: long chains, rings of rings, and several hubs."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -97,14 +99,42 @@ def test_no_lookalike_is_missed(spark, crowd, min_jaccard):
     assert rows_of(result) == sorted(models.lookalikes(edges, 5, min_jaccard))
 
 
-def test_pairing_down_a_chain_of_ever_older_likes(spark):
-    chain = list(pairwise(names("u", 9)))
+def test_users_who_like_only_popular_targets_are_not_all_paired_up(spark):
+    draw, stars = random.Random(5), names("star", 100)
+    liked = {user: draw.sample(stars, 12) for user in names("u", 400)}
+    liked |= {f"{user} twin": liked[user][:9] + draw.sample(stars, 3) for user in names("u", 40)}
+    edges = sorted({(user, target) for user, targets in liked.items() for target in targets})
+    with patch.object(similarity, "count_shared", wraps=similarity.count_shared) as verify:
+        found = set(rows_of(similarity.lookalike_swipers(frame(spark, EDGE, edges), crowd=10)))
+    truth = models.lookalikes(edges, 10, 0.5)
+    assert found <= truth and len(found) >= 0.9 * len(truth) > 30
+    assert verify.call_args.args[0].count() < 0.01 * len(liked) ** 2
+
+
+def test_cores_of_a_long_chain_take_few_steps_and_leave_none_behind(spark, steps):
+    edges = [*combinations(names("c", 4), 2), *pairwise(["c0000", *names("t", 1000)]), *ring(names("r", 50))]
+    assert_rows(centrality.core_numbers(frame(spark, EDGE, edges)), flat(models.core_numbers(edges)))
+    assert steps.call_count < 60
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("fragile-*"))
+
+
+def test_pairing_equals_the_sequential_pass_across_blocks(spark, crowd):
+    draw = random.Random(6)
+    likes = [(user, target, draw.randrange(50) * 1_000_000) for user, target in crowd]
+    rows = [(user, target, True, 0, EPOCH + us / 1e6 * SECOND, None, None, None) for user, target, us in likes]
+    chosen = exclusive_pairs(frame(spark, schemas.LAKE, rows), block_pairs=20).drop("last_like_at")
+    assert_rows(chosen, [pair[:2] for pair in models.exclusive_pairs(likes)])
+
+
+def test_pairing_down_a_long_chain_of_ever_older_likes_takes_few_steps(spark, steps):
+    chain = list(pairwise(names("u", 1000)))
     likes = [
         {"user_id": user, "target_id": target, "is_like": True, "ingest_time": EPOCH - age // 2 * SECOND}
         for age, pair in enumerate(chain)
         for user, target in (pair, pair[::-1])
     ]
-    assert_rows(exclusive_pairs(frame(spark, schemas.LAKE, likes)).drop("last_like_at"), chain[::2])
+    assert_rows(exclusive_pairs(frame(spark, schemas.LAKE, likes), 333).drop("last_like_at"), chain[::2])
+    assert steps.call_count <= 5
 
 
 def test_planted_communities_are_found_despite_a_star_that_everyone_likes(spark):
@@ -113,3 +143,20 @@ def test_planted_communities_are_found_despite_a_star_that_everyone_likes(spark)
     edges |= {(user, "star") for pool in pools for user in pool} | set(ring([pool[0] for pool in pools]))
     found = like_communities(frame(spark, EDGE, sorted(edges))).where("user_id <> 'star'")
     assert_rows(found.select("user_id", "community_id"), [(user, pool[0]) for pool in pools for user in pool])
+
+
+def test_communities_are_the_best_seen_when_a_further_step_has_gained_nothing(spark, crowd):
+    steps, update = [], WorkingTable.update
+
+    def record_quality(table, rows, **measures):
+        update(table, rows, **measures)
+        steps.extend([table.measured] if "quality" in measures else [])
+
+    with patch.object(WorkingTable, "update", record_quality):
+        pool = dict(like_communities(frame(spark, EDGE, crowd)).select("user_id", "community_id").collect())
+    degrees = Counter(user for edge in crowd for user in edge)
+    inside = sum(pool[user] == pool[target] for user, target in crowd)
+    expected = sum(degrees[a] * degrees[b] for a, b in combinations(degrees, 2) if pool[a] == pool[b])
+    qualities = [step["quality"] for step in steps]
+    assert 4 * len(crowd) * inside - 2 * expected == max(qualities)
+    assert steps[-1]["restless"] == 0 or max(qualities[-3:]) <= qualities[-4]
