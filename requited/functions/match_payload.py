@@ -1,4 +1,8 @@
-"""The match log's JSON payload, written and validated with Spark's own JSON functions."""
+"""The match log's JSON payload, written and validated with Spark's own JSON functions.
+
+Their parser guards itself against hostile input. A payload counts as malformed if it has a key of over 50,000
+characters, a number of over 1,000 digits, or about 1,000 levels of nesting.
+"""
 
 from functools import reduce
 from operator import and_, or_
@@ -57,11 +61,20 @@ def has_missing_field(fields: Column) -> Column:
 
 
 def has_usable_ids(payload: Column, fields: Column) -> Column:
-    """Whether every id is a string or an integer. Only ids that look like anything else cost a second parse."""
+    """Whether every id is an integer or a string of whole characters. Only ids that look otherwise cost a second parse.
+
+    The parser reads half of a surrogate pair as ``?``, which would merge different ids. Such a question mark is told
+    from a real one by vanishing when the surrogate escapes are exchanged for others.
+    """
+    text = payload.cast("string")
+    without_surrogates = F.regexp_replace(text, r"(\\u)[dD][89a-fA-F]", "$14e")
 
     def is_usable(key: str) -> Column:
-        typed = F.from_json(payload.cast("string"), f"struct<`{key}`: variant>", STRICT_JSON)[key]
+        typed = F.from_json(text, f"struct<`{key}`: variant>", STRICT_JSON)[key]
         was_quoted = F.schema_of_variant(typed).eqNullSafe("STRING")
-        return F.when(fields[key].rlike(OTHER_JSON_VALUE), was_quoted).otherwise(True)
+        exchanged = F.from_json(without_surrogates, f"struct<`{key}`: string>", STRICT_JSON)[key]
+        is_whole = F.regexp_count(fields[key], F.lit("[?]")) == F.regexp_count(exchanged, F.lit("[?]"))
+        has_good_type = F.when(fields[key].rlike(OTHER_JSON_VALUE), was_quoted).otherwise(True)
+        return has_good_type & F.when(fields[key].contains("?"), is_whole).otherwise(True)
 
     return reduce(and_, map(is_usable, ID_KEYS.values()))

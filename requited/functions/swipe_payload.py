@@ -61,17 +61,16 @@ def parse_swipe(payload: Column) -> Column:
     return F.arrow_udf(_decode, schemas.SWIPE).asNondeterministic()(payload)
 
 
-def _varint(number: Column) -> Column:
+def _varint(number: Column, bits: int) -> Column:
     """A number in groups of seven bits, lowest first. All but the last byte have their top bit set."""
+    every_byte = F.lit(bytes(range(256)))
 
-    def append_group(so_far: Column, shift: Column) -> Column:
-        rest = F.call_function("shiftrightunsigned", number, shift)
+    def group(shift: int) -> Column:
+        rest = F.shiftrightunsigned(number, shift)
         byte = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
-        return F.concat(so_far, F.unhex(F.hex(byte)))
+        return F.substring(every_byte, byte.cast("int") + 1, (rest != 0).cast("int"))
 
-    shifts = F.sequence(F.lit(0), F.octet_length(F.bin(number)) - 1, F.lit(7))
-    several_groups = F.aggregate(shifts, F.lit(b""), append_group)
-    return F.when(number.between(0, 127), F.unhex(F.hex(number))).otherwise(several_groups)
+    return F.concat(*map(group, range(0, bits, 7)))
 
 
 def swipe_payload() -> Column:
@@ -79,10 +78,10 @@ def swipe_payload() -> Column:
 
     def field(number: int, name: str, kind: str) -> Column:
         if kind == "TYPE_STRING":
-            wire_type, leading, text = 2, F.octet_length(name), F.col(name).cast("binary")
+            wire_type, bits, leading, text = 2, 32, F.octet_length(name), F.col(name).cast("binary")
         else:
-            wire_type, leading, text = 0, F.col(name).cast("bigint"), F.lit(b"")
+            wire_type, bits, leading, text = 0, 64, F.col(name).cast("bigint"), F.lit(b"")
         tag = F.lit(bytes([number << 3 | wire_type]))
-        return F.when(leading != 0, F.concat(tag, _varint(leading), text)).otherwise(b"")
+        return F.when(leading != 0, F.concat(tag, _varint(leading, bits), text)).otherwise(b"")
 
     return F.concat(*[field(*definition) for definition in SWIPE_FIELDS])

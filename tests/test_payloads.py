@@ -135,3 +135,19 @@ def test_strict_decoding_stops_each_partition_at_its_first_bad_record(spark, tmp
     assert_rows(output.read().select("log_offset", "user_id"), [(4, "a"), (5, ""), (8, "c")])
     with pytest.raises(records.UndecodableRecordError, match="partition 0 at offset 7"):
         records.raise_on_failure(report)
+
+
+def test_half_characters_and_payloads_beyond_the_limits_of_the_parser_are_rejected(spark):
+    # All of these are made up for the test.
+    reasons = {
+        r'"\ud800"': "bad_field",
+        r'"why? \uDC00"': "bad_field",
+        r'"why? \ud83d\ude00 \\ud800", "note": "\ud800"': None,
+        f'"m", "{"k" * 49_000}": [{"9" * 990}, {"[" * 900}{"]" * 900}]': None,
+        f'"m", "{"k" * 60_000}": 1': "malformed",
+        f'"m", "big": {"9" * 1200}': "malformed",
+        f'"m", "deep": {"[" * 1200}{"]" * 1200}': "malformed",
+    }
+    payloads = [f'{{"userAId": "a", "userBId": "b", "timestamp": 1, "matchId": {rest}}}'.encode() for rest in reasons]
+    decoded = records.decode_matches(frame(spark, schemas.LOG_RECORD, [record(*each) for each in enumerate(payloads)]))
+    assert_rows(decoded.select("log_offset", "reason"), enumerate(reasons.values()))
