@@ -2,11 +2,95 @@
 
 from requited import schemas
 from requited.functions.times import DAY, HOUR, MILLISECOND, SECOND
-from requited.operators import rates, traffic
-from requited.operators.lake_queries import run_lookups, who_swiped
+from requited.operators import engagement, match_analysis, rates, traffic, trends
+from requited.operators.lake_queries import quality_report, run_lookups, who_swiped
 from requited.operators.sketches import ActiveUsers
+from requited.operators.timelines import mirror_audit
 from tests.helpers import START, assert_rows, frame, swipes
 
+MONDAY, NEXT_MONDAY = START.date(), (START + 7 * DAY).date()
+USERS = [("A", "plus", "NORTH"), ("B", "basic", "SOUTH"), ("C", "plus", "NORTH"), ("C", "plus", "SOUTH")]
+
+
+def lake(spark, script):
+    """Lake rows of the swipes in a script. Only A has a tier and a region."""
+    segment = {"subscription_tier": "plus", "region": "NORTH"}
+    dated = [swipe | {"ingest_date": swipe["ingest_time"].date()} for swipe in swipes(script)]
+    return frame(spark, schemas.LAKE, [row | segment if row["user_id"] == "A" else row for row in dated])
+
+
+def feed(spark, *deliveries):
+    rows = [(0, match_id, *users, 0, START + day * DAY) for match_id, users, day in deliveries]
+    return frame(spark, schemas.MATCH_DELIVERY, rows)
+
+
+def test_weekly_rollup(spark):
+    rollup = trends.weekly_rollup(lake(spark, "A>B A!C@6 A>B@7 B>A@8 B>C@13"))
+    overall = rollup.where("grain = 'all'").drop("grain", "region", "subscription_tier")
+    assert_rows(overall, [(MONDAY, 2, 1, 1, None), (NEXT_MONDAY, 3, 3, 2, 1.5)])
+    assert_rows(rollup.where("grain = 'region'").select("region", "growth"), [("NORTH", None), ("NORTH", 0.5), (None, None)])
+
+
+def test_like_concentration(spark):
+    # The fans of W, X, Y and Z are 3, 1, 0 and 0. Their six differences add up to 10.
+    concentration = traffic.like_concentration(lake(spark, "B>W B>W C>W D>W B>X B!Y B!Z B>B"))
+    assert_rows(concentration, [(None, 4, 2, 4, 0.75, 10 / 16)])
+
+
+def test_like_flows(spark):
+    flows = trends.like_flows(lake(spark, "A>B A!B A>C B>A D>A"), frame(spark, schemas.USER, USERS))
+    expected = [("NORTH", "SOUTH", 2, 0.5), ("NORTH", None, 1, 1.0), ("SOUTH", "NORTH", 1, 1.0), (None, "NORTH", 1, 1.0)]
+    assert_rows(flows.select("user_region", "target_region", "swipes", "like_rate"), expected)
+
+
+def test_retention(spark):
+    cohorts = engagement.retention_cohorts(lake(spark, "A>B B>A C>A A>B@7 C>A@14"), feed(spark, ("m", "AB", 1), ("n", "AC", 7)))
+    expected = [(True, 0, 2), (True, 1, 1), (False, 0, 1), (False, 2, 1)]
+    assert_rows(cohorts.select("matched_first_week", "weeks_since", "active_users"), expected)
+
+
+def test_engagement(spark):
+    deliveries = feed(spark, ("m", "AB", 1), ("m", "AB", 2), ("n", "BA", 3), ("o", "AA", 3))
+    summary = engagement.engagement_summary(lake(spark, "A>B A!C A>B@2 B!A"), deliveries)
+    expected = [("A", 3, 2, 1, 0, 2, START + 2 * DAY, 3, 1), ("B", 1, 0, 2, 2, 1, START, 2, 1)]
+    assert_rows(summary, [*expected, ("C", 0, 0, 1, 0, 0, None, 0, 0)])
+
+
+def test_lake_quality(spark):
+    undecodable = frame(spark, schemas.LAKE, [{"ingest_date": MONDAY}] * 2)
+    assert_rows(quality_report(lake(spark, "A>B A>B A>A >B").union(undecodable)), [(MONDAY, 6, 2, 1, 1, 1, 4, 1)])
+
+
+def test_mirror_audit(spark):
+    items = [("A", 1, "B", "m"), ("B", 1, "A", "m"), ("A", 2, "C", "n"), ("C", 1, "A", "o"), ("D", 3, None, "p")]
+    timeline = frame(spark, schemas.TIMELINE_ITEM, [(f"USER#{user}", f"MATCH#{at}", *rest) for user, at, *rest in items])
+    expected = [("n", "mirror_missing"), ("o", "mirror_differs"), ("p", "incomplete")]
+    assert_rows(mirror_audit(timeline).select("match_id", "problem"), expected)
+
+
+def test_time_to_match(spark):
+    requests = frame(spark, schemas.SWIPE_REQUEST, swipes("A>B C>D@2 E>F@3 B>A@4 D>C@4 F>E@4"))
+    day_ms = 86_400_000
+    assert_rows(match_analysis.match_delay_percentiles(requests, (33, 34)), [((START + 4 * DAY).date(), 3, day_ms, 2 * day_ms, 4 * day_ms)])
+
+
+def test_funnel(spark):
+    requests = frame(spark, schemas.SWIPE_REQUEST, swipes("A>B A>B A>C A!D B>A"))
+    funnel = match_analysis.funnel_by_segment(requests, frame(spark, schemas.USER, USERS))
+    assert_rows(funnel, [("NORTH", "plus", 1, 4, 3, 2, 1, 0.5), ("SOUTH", "basic", 1, 1, 1, 0, 0, None)])
+
+
+def test_cold_start(spark):
+    requests = frame(spark, schemas.SWIPE_REQUEST, swipes("A>B B>A@2 A>B@3 C>D@4 D>C@5"))
+    difference = match_analysis.cold_start_difference(requests, START + DAY)
+    assert_rows(difference.select("request_id", "user_a_id", "effect"), [(1, "A", "lost"), (2, "B", "extra")])
+
+
+def test_reconciliation(spark):
+    deliveries = feed(spark, ("m", "BA", 1), ("m", "BA", 2), ("n", "EF", 20))
+    findings = match_analysis.reconcile_matches(lake(spark, "A>B B>A C>D D>C E>F F>E@20"), deliveries)
+    assert_rows(findings, [("C", "D", 1, 0, "missed"), ("E", "F", 0, 1, "unsupported")])
+
 
 def test_match_rates(spark):
     times = [START + ms * MILLISECOND for ms in (0, 400, 999, 1000, 3500)]
