@@ -4,7 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from requited import schemas
 from requited.operators import compaction, lake_queries, lake_repair, records
 from requited.operators.daily_matching import DailyMatcher
-from requited.operators.trends import register_trends_view
+from requited.operators.enrichment import UserDimension
 from requited.plans.index import JOBS
 from requited.session import build_session, local_session
 from requited.sources.catalog import CatalogLake
 from requited.sources.inputs import read_users
-from requited.sources.logs import EARLIEST, LATEST
+from requited.sources.lake import Lake, RowCountError
+from requited.sources.logs import EARLIEST, LATEST, MATCH_TOPIC, SWIPE_TOPIC, open_log
 from requited.sources.scratch import scratch_scope
-from requited.sources.tables import Batch, SnapshotTable, WriteConflictError
+from requited.sources.tables import MAX_BATCH_BYTES, Batch, SnapshotTable, WriteConflictError
 from requited.sources.warehouse import Warehouse
 from requited.streaming import consumers, counters, end_to_end
 from requited.streaming.dashboard import Dashboard
@@ -51,11 +52,21 @@ _COMMANDS: list[tuple[Command, Sequence[Option]]] = []
 
 _USERS = ("--users", {"required": True, "help": "the user dimension: a Parquet location or a catalog table"})
 _REQUESTS = ("requests", {"help": "Parquet location of swipe requests"})
-_BUCKETS = ("--state-buckets", {"type": int, "help": "let pairs share this many state keys; faster for large batches"})
-_PACE = (
-    ("--every", {"default": DEFAULT_INTERVAL, "help": "time between micro-batches (default: %(default)s)"}),
-    ("--once", {"dest": "every", "action": "store_const", "const": None, "help": "catch up, then stop"}),
+_TABLE = ("--table", {"help": "a catalog table; default: the warehouse's lake"})
+_TIME_RANGE = [(name, {"type": datetime.fromisoformat, "help": "UTC time"}) for name in ("start", "end")]
+_GRACE = (
+    "--grace-days",
+    {"type": float, "default": WaitPolicy().grace.days, "help": "keep expired waits this long (default: %(default)s)"},
 )
+_USERS_MAX_AGE = timedelta(minutes=5)
+_FAILURES = (lake_queries.UnreadableTableError, records.UndecodableRecordError, RowCountError, WriteConflictError)
+
+
+def _pace(default: str = DEFAULT_INTERVAL) -> tuple[Option, Option]:
+    return (
+        ("--every", {"default": default, "help": "time between micro-batches (default: %(default)s)"}),
+        ("--once", {"dest": "every", "action": "store_const", "const": None, "help": "catch up, then stop"}),
+    )
 
 
 def command(*options: Option) -> Callable[[Command], Command]:
@@ -68,14 +79,14 @@ def command(*options: Option) -> Callable[[Command], Command]:
     return register
 
 
-@command(("--reset-lake", {"action": "store_true", "help": "drop the lake's rows and its checkpoint"}))
+@command(("--reset-lake", {"action": "store_true", "help": "drop the lake and its checkpoint first"}))
 def setup(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Create the lake and the timeline where absent."""
     warehouse.set_up(args.reset_lake)
     return warehouse.describe()
 
 
-@command(_REQUESTS, ("--follow", {"action": "store_true", "help": "keep publishing new files"}), *_PACE)
+@command(_REQUESTS, ("--follow", {"action": "store_true", "help": "keep publishing new files"}), *_pace())
 def publish_swipes(warehouse: Warehouse, args: Namespace) -> None:
     """Publish swipe requests to the swipe log."""
     if args.follow:
@@ -95,15 +106,14 @@ def publish_matches(warehouse: Warehouse, args: Namespace) -> None:
     ("--start", {"choices": [LATEST, EARLIEST], "default": LATEST, "help": "where a new checkpoint begins"}),
     ("--checkpoint", {"help": "default: inside the warehouse"}),
     ("--strict", {"action": "store_true", "help": "fail on an undecodable record instead of setting it aside"}),
-    _BUCKETS,
-    *_PACE,
+    _GRACE,
+    *_pace(),
 )
 def match(warehouse: Warehouse, args: Namespace) -> None:
     """Run the live matcher from the swipe log to the match log."""
     run = StreamRun(args.checkpoint or warehouse.checkpoint("matcher"), args.every)
     quarantine = None if args.strict else warehouse.quarantine("matcher")
-    policy = WaitPolicy(buckets=args.state_buckets)
-    finish(*start_matcher(warehouse.swipe_log, warehouse.match_log, run, args.start, policy, quarantine))
+    finish(start_matcher(warehouse.swipe_log, warehouse.match_log, run, args.start, _policy(args), quarantine))
 
 
 @command(("day", {"type": date.fromisoformat, "help": "UTC date, such as 2025-03-01"}), _REQUESTS)
@@ -115,7 +125,7 @@ def match_day(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return summary.where(summary.run_date == args.day)
 
 
-@command(("--restore", {"help": "Parquet location of timeline items to load first"}), *_PACE)
+@command(("--restore", {"help": "Parquet location of timeline items to load first"}), *_pace())
 def consume_matches(warehouse: Warehouse, args: Namespace) -> None:
     """Put matches into both users' timelines, then announce them."""
     if args.restore:
@@ -123,7 +133,7 @@ def consume_matches(warehouse: Warehouse, args: Namespace) -> None:
     finish(consumers.start_match_consumer(warehouse, args.every))
 
 
-@command(*_PACE)
+@command(*_pace())
 def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Keep the dashboard's tables up to date from the match log."""
     tables = Dashboard(warehouse.spark, warehouse.table_location("dashboard"))
@@ -132,7 +142,7 @@ def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return tables.read()
 
 
-@command(("table", {"choices": REQUEST_STREAMS}), _REQUESTS, *_PACE)
+@command(("table", {"choices": REQUEST_STREAMS}), _REQUESTS, *_pace("1 minute"))
 def track(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Keep one analytics table up to date from a stream of requests."""
     job = REQUEST_STREAMS[args.table](warehouse.spark, warehouse.table_location(args.table))
@@ -140,27 +150,28 @@ def track(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return job.read()
 
 
-@command(_REQUESTS, _BUCKETS, *_PACE)
+@command(_REQUESTS, _GRACE, *_pace())
 def live_path(warehouse: Warehouse, args: Namespace) -> None:
     """Run intake, matcher and match consumer together."""
     run = StreamRun(warehouse.checkpoints.uri, args.every)
-    end_to_end.run_live_path(warehouse, _request_stream(warehouse, args), run, WaitPolicy(buckets=args.state_buckets))
+    end_to_end.run_live_path(warehouse, _request_stream(warehouse, args), run, _policy(args))
 
 
-@command(_USERS, *_PACE)
+@command(_USERS, *_pace())
 def ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Stream the swipe log into the lake."""
-    finish(consumers.start_lake_ingestion(warehouse, read_users(warehouse.spark, args.users), args.every))
+    users = UserDimension(lambda: read_users(warehouse.spark, args.users), _USERS_MAX_AGE if args.every else None)
+    finish(consumers.start_lake_ingestion(warehouse, users, args.every))
 
 
 @command(
     ("catalog_namespace", {"help": "such as my_catalog.raw"}),
     ("--format", {"default": "parquet", "help": "the table format, such as iceberg (default: %(default)s)"}),
     _USERS,
-    *_PACE,
+    *_pace(),
 )
 def ingest_to_catalog(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Stream the swipe log into a catalog table instead of the warehouse's lake."""
+    """Stream the swipe log into a table of another format instead of the warehouse's lake."""
     lake = CatalogLake(warehouse.spark, args.catalog_namespace, args.format)
     lake.set_up()
     run = StreamRun(warehouse.checkpoint(lake.table), args.every)
@@ -171,7 +182,7 @@ def ingest_to_catalog(warehouse: Warehouse, args: Namespace) -> DataFrame:
 @command(_USERS)
 def analytics_path(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Catch up on ingestion, compact and verify the lake, and show the trends."""
-    return end_to_end.run_analytics_path(warehouse, read_users(warehouse.spark, args.users))
+    return end_to_end.run_analytics_path(warehouse, UserDimension(lambda: read_users(warehouse.spark, args.users)))
 
 
 @command(("history", {"help": "Parquet location of lake rows"}))
@@ -180,44 +191,49 @@ def load_lake(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.lake.store(warehouse.spark.read.parquet(args.history), Batch(args.history, 0))
 
 
-@command(("--file-bytes", {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "target file size"}))
+@command(("--file-bytes", {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "target file size"}), _TABLE)
 def compact(warehouse: Warehouse, args: Namespace) -> compaction.CompactionReport:
     """Daily maintenance: compact the lake's changed partitions in Z-order."""
-    return compaction.compact(warehouse.lake, args.file_bytes)
+    return compaction.compact(_lake(warehouse, args), args.file_bytes)
 
 
-@command()
-def layout(warehouse: Warehouse, _args: Namespace) -> DataFrame:
+@command(_TABLE)
+def layout(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Show the lake's partitions, those with the most files first."""
-    return compaction.layout_report(warehouse.lake).orderBy("files", ascending=False)
+    return compaction.layout_report(_lake(warehouse, args)).orderBy("files", ascending=False)
 
 
 @command()
 def retired(warehouse: Warehouse, _args: Namespace) -> str:
     """List the folders that the lake, the timeline and the dashboard no longer use."""
     board = Dashboard(warehouse.spark, warehouse.table_location("dashboard"))
-    keyed = [warehouse.timeline.changes, board.velocity.table.changes]
-    tables = [warehouse.lake, *keyed, board.stats, board.chart, board.recent]
+    tables = [warehouse.lake, warehouse.timeline.changes, board.velocity.table.changes]
     return "\n".join(folder for table in tables for folder in table.retired_folders())
 
 
-@command(("location", {"nargs": "?", "help": "default: the warehouse's lake"}))
+@command(("table", {"nargs": "?", "help": "a catalog table or a Parquet location; default: the warehouse's lake"}))
 def verify(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Count a lake's rows and show five. A missing or unreadable table is an error."""
-    return lake_queries.verify_lake(lake_queries.read_lake(warehouse.spark, args.location or warehouse.lake.root.uri))
+    return lake_queries.verify_lake(_lake_rows(warehouse, args))
 
 
-@command(_USERS, *[(name, {"type": datetime.fromisoformat, "help": "UTC time"}) for name in ("start", "end")])
+@command(*_TIME_RANGE, ("--region", {"action": "append", "help": "can be repeated; default: all"}), _TABLE)
+def slice_lake(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Show the swipes that were ingested from one time up to another."""
+    return lake_queries.swipes_in(_lake_rows(warehouse, args), args.start, args.end, args.region)
+
+
+@command(_USERS, *_TIME_RANGE, _TABLE)
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Reload the lake from the swipe log, from one time up to another."""
     users = read_users(warehouse.spark, args.users)
-    lake_repair.backfill(warehouse.lake, warehouse.swipe_log.read(), users, args.start, args.end)
+    lake_repair.backfill(_lake(warehouse, args), warehouse.swipe_log.read(), users, args.start, args.end)
 
 
-@command(_USERS)
+@command(_USERS, _TABLE)
 def reenrich(warehouse: Warehouse, args: Namespace) -> None:
     """Fill in the tier and region of swipers who were unknown at ingest."""
-    lake_repair.reenrich(warehouse.lake, read_users(warehouse.spark, args.users))
+    lake_repair.reenrich(_lake(warehouse, args), read_users(warehouse.spark, args.users))
 
 
 @command(("output", {"help": "where to store the decoded swipes"}))
@@ -231,11 +247,8 @@ def decode_strict(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 @command(("statement", {}))
 def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Run SQL on the views lake, timeline and daily_swipe_trends."""
-    lake = warehouse.lake.read()
-    lake.createOrReplaceTempView("lake")
-    register_trends_view(lake)
-    warehouse.timeline.items().createOrReplaceTempView("timeline")
+    """Run SQL on the namespace's swipes, timeline and daily_swipe_trends."""
+    warehouse.set_up()
     return warehouse.spark.sql(args.statement)
 
 
@@ -251,7 +264,22 @@ def run_job(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
 
 
 def _request_stream(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    return warehouse.spark.readStream.schema(schemas.SWIPE_REQUEST).parquet(args.requests)
+    reader = warehouse.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.schema(schemas.SWIPE_REQUEST).parquet(args.requests)
+
+
+def _policy(args: Namespace) -> WaitPolicy:
+    return WaitPolicy(grace=timedelta(days=args.grace_days))
+
+
+def _lake(warehouse: Warehouse, args: Namespace) -> Lake:
+    return warehouse.lake if args.table in (None, warehouse.lake.table) else Lake.named(warehouse.spark, args.table)
+
+
+def _lake_rows(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    if args.table in (None, warehouse.lake.table) and warehouse.lake.exists():
+        return warehouse.lake.read()
+    return lake_queries.read_lake(warehouse.spark, args.table or warehouse.lake.root.uri)
 
 
 def _parser() -> ArgumentParser:
@@ -261,7 +289,7 @@ def _parser() -> ArgumentParser:
     place.add_argument("--local", action="store_true", help=f"run on this machine, in ./{LOCAL_WAREHOUSE}")
     parser.add_argument("--namespace", default="raw", help="default: %(default)s")
     for log in ("--swipe-log", "--match-log"):
-        parser.add_argument(log, help="a folder or kafka://host:port[/topic]; default: inside the warehouse")
+        parser.add_argument(log, help="a folder or kafka://host:port[/topic][?acks=1&...]; default: in the warehouse")
     commands = parser.add_subparsers(required=True, metavar="command")
     for function, options in _COMMANDS:
         name, summary = function.__name__.replace("_", "-"), function.__doc__
@@ -282,14 +310,16 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark, location = local_session(name), str(Path(LOCAL_WAREHOUSE).resolve())
     else:
         spark, location = build_session(name), args.warehouse
+    addresses = {SWIPE_TOPIC: args.swipe_log, MATCH_TOPIC: args.match_log}
+    logs = [address and open_log(spark, address, topic) for topic, address in addresses.items()]
     try:
         with scratch_scope():
-            result = args.function(Warehouse(spark, location, args.namespace, args.swipe_log, args.match_log), args)
+            result = args.function(Warehouse(spark, location, args.namespace, *logs), args)
             if isinstance(result, DataFrame):
                 result.show(truncate=False)
             elif result:
                 print(result)
-    except (lake_queries.UnreadableTableError, records.UndecodableRecordError, WriteConflictError) as error:
+    except _FAILURES as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

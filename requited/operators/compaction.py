@@ -2,18 +2,20 @@
 
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requited.functions.z_order import RANKS, interleave, rank_scales
-from requited.sources.lake import PARTITION, Lake
-from requited.sources.tables import Piece
+from requited.sources.catalog import PARTITION
+from requited.sources.lake import Lake, PartitionFolder
 
 TARGET_FILE_BYTES = 512 * 2**20
+# Days are rewritten and swapped in groups of about this size, which is the most that a failure can cost.
+GROUP_BYTES = 2**40
 CLUSTER_BY = ("user_id", "target_id")
 
 log = logging.getLogger(__name__)
@@ -29,44 +31,70 @@ class CompactionReport(NamedTuple):
     rows_after: int = 0
 
 
-def _size(pieces: Sequence[Piece]) -> int:
-    return sum(piece.size for piece in pieces)
+class _Contents(NamedTuple):
+    folder: PartitionFolder
+    size: int
+    rows: int
 
 
-def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
+def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES, group_bytes: int = GROUP_BYTES) -> CompactionReport:
     """Rewrite each partition that changed since its last compaction, in Z-order on swiper and target.
 
     A partition within the target size becomes one file. Larger ones are cut along the curve into ranges that are
-    written in parallel, so a lookup by either id can skip most files. The new files replace the old in one step.
+    written in parallel, so a lookup by either id can skip most files. A group of days is swapped in only if its new
+    files hold as many rows as the old, and a run that was stopped goes on with the groups that are left.
     """
-    label = f"z-order/{target_file_bytes}"
-    partitions = defaultdict(list)
-    for piece in lake.pieces():
-        partitions[piece.partition].append(piece)
-    due = [pieces for pieces in partitions.values() if [piece.label for piece in pieces] != [label]]
-    if not due:
-        return CompactionReport()
-    small = [piece for pieces in due if _size(pieces) <= target_file_bytes for piece in pieces]
-    large = [piece for pieces in due if _size(pieces) > target_file_bytes for piece in pieces]
-    small_rows, large_rows = lake.read(small), lake.read(large)
-
-    rows = small_rows.unionByName(large_rows)
-    rows_before = rows.count()
-    scales = rank_scales(rows, CLUSTER_BY, rows_before)
+    lake.set_up()
+    label, report = f"z{target_file_bytes}", CompactionReport()
+    due = {folder.partition: folder for folder in lake.partitions() if folder.label != label}
+    totals = _files(lake.read(due.values())).groupBy(*PARTITION).agg(F.sum("bytes"), F.sum("rows")).collect()
+    contents = sorted(_Contents(due[day, region], size, rows) for day, region, size, rows in totals)
+    for group in _groups_of_days(contents, group_bytes):
+        old, rows = [part.folder for part in group], sum(part.rows for part in group)
+        lake.write(_clustered(lake, group, target_file_bytes), replacing=old, label=label, expected_rows=rows)
+        rewritten = {folder.partition for folder in old}
+        new = [folder for folder in lake.partitions({folder.day for folder in old}) if folder.partition in rewritten]
+        files = [sum(len(folder.files) for folder in folders) for folders in (old, new)]
+        report = CompactionReport(*map(sum, zip(report, (len(old), *files, rows, rows))))
+        log.info("compacted %s up to %s: %s", lake.table, old[-1].day, report)
+    return report
+
+
+def _groups_of_days(contents: Sequence[_Contents], group_bytes: int) -> Iterator[list[_Contents]]:
+    group: list[_Contents] = []
+    for _, of_day in groupby(contents, lambda part: part.folder.day):
+        group += of_day
+        if sum(part.size for part in group) >= group_bytes:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
+def _clustered(lake: Lake, group: Sequence[_Contents], target_file_bytes: int) -> DataFrame:
+    def rows_of(parts: Sequence[_Contents]) -> DataFrame:
+        return lake.read([part.folder for part in parts])
+
+    def files_for(parts: Sequence[_Contents]) -> int:
+        return max(1, math.ceil(sum(part.size for part in parts) / target_file_bytes))
+
+    small = [part for part in group if part.size <= target_file_bytes]
+    large = [part for part in group if part.size > target_file_bytes]
+    scales = rank_scales(rows_of(group), CLUSTER_BY, sum(part.rows for part in group))
     curve = interleave(*[scale.rank(F.col(name)) for name, scale in zip(CLUSTER_BY, scales)])
-    tasks = max(lake.spark.sparkContext.defaultParallelism, math.ceil(_size(small) / target_file_bytes))
-    whole = small_rows.repartition(tasks, *PARTITION).withColumn("z", curve)
+    tasks = max(lake.spark.sparkContext.defaultParallelism, files_for(small))
+    whole = rows_of(small).repartition(tasks, *PARTITION).withColumn("z", curve)
     # The row's number lets a range end inside one point of the curve, where a busy pair's rows pile up.
-    split = large_rows.withColumns({"z": curve, "row_number": F.monotonically_increasing_id()}).repartitionByRange(
-        max(1, math.ceil(_size(large) / target_file_bytes)), *PARTITION, "z", "row_number"
-    )
-    clustered = whole.unionByName(split.drop("row_number")).sortWithinPartitions(*PARTITION, "z")
+    numbered = rows_of(large).withColumns({"z": curve, "row_number": F.monotonically_increasing_id()})
+    split = numbered.repartitionByRange(files_for(large), *PARTITION, "z", "row_number")
+    return whole.unionByName(split.drop("row_number")).sortWithinPartitions(*PARTITION, "z")
 
-    written = lake.replace(small + large, clustered, label=label)
-    files_before, files_after = (sum(piece.files for piece in pieces) for pieces in (small + large, written))
-    report = CompactionReport(len(due), files_before, files_after, rows_before, lake.read(written).count())
-    log.info("compacted %s: %s", lake.root.uri, report)
-    return report
+
+def _files(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row for each file of the lake's ``rows``, with its partition, ``bytes`` and ``rows``."""
+    file = F.col("_metadata")
+    located = rows.withColumns({"file": F.xxhash64(file["file_path"]), "bytes": file["file_size"]})
+    return located.groupBy("file", "bytes", *PARTITION).agg(F.count("*").alias("rows"), *aggregates)
 
 
 def layout_report(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -76,10 +104,8 @@ def layout_report(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
     It equals the file count where all files span all ids, and is at most 1 where their ranges are disjoint.
     """
     rows = lake.read()
-    file = F.col("_metadata") if lake.pieces() else F.lit(None).cast("struct<file_path: string, file_size: bigint>")
-    located = rows.withColumns({"file": F.xxhash64(file["file_path"]), "bytes": file["file_size"]})
-    files = located.groupBy("file", "bytes", *PARTITION).agg(
-        F.count("*").alias("rows"),
+    files = _files(
+        rows,
         *[F.min(name).alias(f"min_{name}") for name in CLUSTER_BY],
         *[F.max(name).alias(f"max_{name}") for name in CLUSTER_BY],
     )

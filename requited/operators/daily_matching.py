@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requited.functions.times import instant, utc_date
-from requited.operators.like_history import HOT_PAIR_LIKES, LIKE_LIFETIME, LikeHistory, request_likes
+from requited.operators.like_history import LIKE_LIFETIME, LikeHistory, request_likes
 from requited.operators.matching import is_matched, is_pending, match_columns
 from requited.schemas import DATE, LONG, TEXT, TIME, columns
 from requited.session import PARTITIONED_WRITE_SETTINGS, temporary_settings
@@ -35,7 +35,7 @@ class DailyMatcher:
         return [date.fromisoformat(day) for day in self.root.partition_values("run_date")]
 
     @scratch_scope()
-    def run_day(self, day: date, requests: DataFrame, hot_likes: int | None = HOT_PAIR_LIKES) -> None:
+    def run_day(self, day: date, requests: DataFrame) -> None:
         """Match the requests of one UTC day against the waits that the previous run left."""
         finished = self.finished_days()
         if day in finished:
@@ -47,7 +47,7 @@ class DailyMatcher:
         if finished:
             likes = likes.unionByName(self._pending_after(finished[-1]))
         status = F.when(is_matched(), "matched").when(is_pending(self.lifetime, end), "pending").otherwise("expired")
-        waits = LikeHistory(likes, hot_likes).waits(self.lifetime)
+        waits = LikeHistory(likes).waits(self.lifetime)
         since = F.timestamp_micros("liked_us").alias("waiting_since")
         draft = self.root.new_draft()
         waits.select(*match_columns(), since, status.alias("status")).write.partitionBy("status").parquet(draft.uri)
@@ -61,9 +61,9 @@ class DailyMatcher:
         dated = requests.withColumn("day", utc_date("ingest_time"))
         with temporary_settings(self.spark, PARTITIONED_WRITE_SETTINGS):
             dated.hint("rebalance", "day").write.partitionBy("day").parquet(by_day)
-        for day, size in sorted(dated.groupBy("day").count().collect()):
+        for day in SharedPath(self.spark, by_day).partition_values("day"):
             own_requests = self.spark.read.schema(requests.schema).parquet(f"{by_day}/day={day}")
-            self.run_day(day, own_requests, HOT_PAIR_LIKES if size >= HOT_PAIR_LIKES else None)
+            self.run_day(date.fromisoformat(day), own_requests)
 
     def matches(self) -> DataFrame:
         """The matches of all runs, which equal those of one replay of the same requests."""

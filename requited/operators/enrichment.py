@@ -4,8 +4,9 @@ No join here forces a broadcast, because the dimension grows with the user base.
 measured size allows, and beyond that shuffles both sides and splits the partitions of very active users.
 """
 
+import time
 from collections.abc import Callable
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +28,30 @@ def enrich_swipes(swipes: DataFrame, users: DataFrame) -> DataFrame:
     return swipes.join(blank_region_as_null(users), "user_id", "left").select(*schemas.LAKE.names)
 
 
-def batch_enricher(users: DataFrame, large_dimension: int = 5_000_000) -> Callable[[DataFrame], DataFrame]:
-    """:func:`enrich_swipes` for a stream's batches. A large dimension is first narrowed to each batch's swipers."""
-    if users.count() < large_dimension:
-        return partial(enrich_swipes, users=users)
+class UserDimension:
+    """The users for a stream's batches. What ``load`` gives is cached, and loaded anew after ``max_age``.
 
-    def enrich(swipes: DataFrame) -> DataFrame:
-        stored = materialize(swipes.select(*schemas.SWIPE.names, "ingest_time", "ingest_date"), "swipes")
-        return enrich_swipes(stored, narrowed_to(users, stored, ["user_id"]))
+    A stream that only catches up passes no age, and reads the dimension as it is.
+    """
+
+    def __init__(self, load: Callable[[], DataFrame], max_age: timedelta | None = None):
+        self._load, self._max_age = load, max_age
+        self._cached: DataFrame | None = None
+        self._loaded_at = 0.0
 
-    return enrich
+    def current(self) -> DataFrame:
+        if self._max_age is None:
+            return self._load()
+        if self._cached is None or time.monotonic() - self._loaded_at >= self._max_age.total_seconds():
+            if self._cached is not None:
+                self._cached.unpersist()
+            self._cached, self._loaded_at = self._load().persist(), time.monotonic()
+        return self._cached
+
+    def enrich(self, swipes: DataFrame) -> DataFrame:
+        """:func:`enrich_swipes` for one batch. The dimension is narrowed to the batch's swipers before the join."""
+        stored = materialize(swipes.select(*schemas.SWIPE.names, "ingest_time", "ingest_date"), "swipes")
+        return enrich_swipes(stored, narrowed_to(self.current(), stored, ["user_id"]))
 
 
 def unambiguous_users(users: DataFrame) -> DataFrame:

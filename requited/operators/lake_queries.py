@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 
 from requited import schemas
 from requited.functions.times import MICROSECOND, in_utc, instant, is_plausible_ms
-from requited.sources.lake import Lake
+from requited.sources.inputs import is_location, read_source
+from requited.sources.paths import SharedPath
 
 
 class UnreadableTableError(OSError):
     """There is no lake table at the location, as opposed to an empty one."""
 
 
-def read_lake(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a lake, or of a plain Parquet export of one. A missing or unreadable table is an error."""
-    lake = Lake(spark, location)
-    if not lake.root.exists():
-        raise UnreadableTableError(f"no table at {location}")
+def read_lake(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of a catalog table of any format, or of a Parquet export. A missing or unreadable one is an error."""
+    if not (SharedPath(spark, source).exists() if is_location(source) else spark.catalog.tableExists(source)):
+        raise UnreadableTableError(f"no table at {source}")
     try:
-        return lake.read() if lake.exists() else spark.read.parquet(location).select(*schemas.LAKE.names)
+        return read_source(spark, source).select(*schemas.LAKE.names)
     except (AnalysisException, Py4JJavaError) as error:
-        raise UnreadableTableError(f"{location} cannot be read as a lake table") from error
+        raise UnreadableTableError(f"{source} cannot be read as a lake table") from error
 
 
 def ingested_between(start: datetime, end: datetime) -> Column:
@@ -35,10 +35,11 @@ def ingested_between(start: datetime, end: datetime) -> Column:
     return (F.col("ingest_time") >= instant(start)) & (F.col("ingest_time") < instant(end))
 
 
-def swipes_in(lake: Lake, start: datetime, end: datetime, regions: Collection[str] | None = None) -> DataFrame:
-    """Swipes ingested from ``start`` up to ``end`` in these regions, read from their partitions only."""
-    days = in_utc(start).date(), in_utc(end - MICROSECOND).date()
-    return lake.read_partitions(*days, regions).where(ingested_between(start, end))
+def swipes_in(lake: DataFrame, start: datetime, end: datetime, regions: Collection[str] | None = None) -> DataFrame:
+    """Swipes ingested from ``start`` up to ``end`` in these regions. The catalog lists only their partitions."""
+    first_day, last_day = (F.lit(str(in_utc(time).date())).cast("date") for time in (start, end - MICROSECOND))
+    in_regions = F.lit(True) if regions is None else F.col("region").isin(list(regions))
+    return lake.where(F.col("ingest_date").between(first_day, last_day) & in_regions & ingested_between(start, end))
 
 
 def _has_ids(user_id: str | None = None, target_id: str | None = None) -> Column:

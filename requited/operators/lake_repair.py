@@ -1,4 +1,4 @@
-"""Jobs that correct stored lake rows. Each ends in a single commit, so a stopped run can simply be repeated."""
+"""Jobs that correct stored lake rows. Each ends in a single write, so a stopped run can simply be repeated."""
 
 from datetime import datetime
 
@@ -9,15 +9,15 @@ from requited.functions.times import instant
 from requited.operators.enrichment import SEGMENT, blank_region_as_null, enrich_swipes, unambiguous_users
 from requited.operators.lake_queries import ingested_between, is_unenriched
 from requited.operators.records import decode_swipes
-from requited.sources.lake import PARTITION, Lake, Partition, partition_of
+from requited.sources.catalog import PARTITION
+from requited.sources.lake import Lake, Partition, PartitionFolder
 from requited.sources.scratch import scratch_scope
-from requited.sources.tables import Piece
 
 
-def _holding(pieces: list[Piece], rows: DataFrame) -> list[Piece]:
-    """The pieces of the partitions in which ``rows`` lie."""
+def _holding(folders: list[PartitionFolder], rows: DataFrame) -> list[PartitionFolder]:
+    """The folders of the partitions in which ``rows`` lie."""
     partitions = {Partition(*values) for values in rows.select(*PARTITION).distinct().collect()}
-    return [piece for piece in pieces if partition_of(piece) in partitions]
+    return [folder for folder in folders if folder.partition in partitions]
 
 
 @scratch_scope()
@@ -27,7 +27,8 @@ def reenrich(lake: Lake, users: DataFrame) -> None:
     Only the region-less partitions with such a swipe are rewritten. A repaired row is appended to its new region.
     """
     known = blank_region_as_null(unambiguous_users(users)).dropna(how="all", subset=list(SEGMENT))
-    regionless = [piece for piece in lake.pieces() if partition_of(piece).region is None]
+    lake.set_up()
+    regionless = [folder for folder in lake.partitions() if folder.partition.region is None]
     stale = _holding(regionless, lake.read(regionless).where(is_unenriched()).join(known, "user_id", "semi"))
     if stale:
         rows = lake.read(stale)
@@ -41,8 +42,8 @@ def backfill(lake: Lake, records: DataFrame, users: DataFrame, start: datetime,
     Only partitions with rows in the range are rewritten. They are found by ``ingest_time``, in case imported
     history is filed under another day; file statistics spare that search from reading the other days' rows.
     """
-    pieces = lake.pieces()
-    stale = _holding(pieces, lake.read(pieces).where(ingested_between(start, end)))
+    lake.set_up()
+    stale = _holding(lake.partitions(), lake.read().where(ingested_between(start, end)))
     in_range = records.where((F.col("log_time") >= instant(start)) & (F.col("log_time") < instant(end)))
     kept = lake.read(stale).where(~ingested_between(start, end))
     lake.store(kept.unionByName(enrich_swipes(decode_swipes(in_range), users)), replacing=stale)

@@ -28,7 +28,7 @@ def live_match_stats_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay(read_input(spark, sf_dir, "match_feed"), F.col("delivery_id"))
     dashboard = Dashboard(spark, replay.output)
     replay.feed(lambda deliveries: dashboard.start(deliveries, replay.run))
-    return dashboard.stats.read()
+    return dashboard.read()
 
 
 LIVE_MATCH_STATS_STREAM_SQL = f"""

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from requited.operators import lake_queries, lake_repair
 from requited.operators.compaction import TARGET_FILE_BYTES, compact, layout_report
-from requited.operators.enrichment import enrich_swipes
+from requited.operators.enrichment import UserDimension, enrich_swipes
 from requited.operators.joins import join_groups
 from requited.operators.records import decode_swipes
 from requited.plans.sql_parts import INGESTED_SWIPES, STORED_LAKE, UNAMBIGUOUS_USERS, trends_of
-from requited.sources.catalog import CatalogLake
-from requited.sources.inputs import read_input, read_users
-from requited.sources.lake import PARTITION, Lake
-from requited.sources.logs import SWIPE_TOPIC, FileLog
+from requited.sources.catalog import PARTITION, CatalogLake
+from requited.sources.inputs import read_input
+from requited.sources.lake import Lake
+from requited.sources.logs import SWIPE_TOPIC
+from requited.sources.scratch import materialize
 from requited.sources.warehouse import Warehouse
 from requited.streaming.consumers import start_catalog_ingestion, start_lake_ingestion
 from requited.streaming.end_to_end import run_analytics_path
@@ -53,8 +54,8 @@ def lake_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each record is decoded, joined with its swiper's tier and region, and stored exactly once.
     """
     replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
-    warehouse = Warehouse.fresh(spark, swipe_log=replay.location)
-    users = read_users(spark, f"{sf_dir}/user_dim.parquet")
+    warehouse = Warehouse.fresh(spark, swipe_log=replay.as_log(SWIPE_TOPIC))
+    users = UserDimension(lambda: read_input(spark, sf_dir, "user_dim"))
     replay.feed(lambda _: start_lake_ingestion(warehouse, users, every=None))
     return warehouse.lake.read()
 
@@ -68,7 +69,7 @@ def catalog_ingest_stream(spark: SparkSession, sf_dir: str, table_format: str =
     This is the route for deployments with a table format such as Iceberg.
     """
     replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
-    log, users = FileLog(spark, replay.location, SWIPE_TOPIC), read_input(spark, sf_dir, "user_dim")
+    log, users = replay.as_log(SWIPE_TOPIC), read_input(spark, sf_dir, "user_dim")
     lake = CatalogLake(spark, f"swipes_{uuid4().hex}", table_format)
     lake.set_up(replay.output)
     replay.feed(lambda _: start_catalog_ingestion(log, users, lake, replay.run))
@@ -82,11 +83,11 @@ def swipe_log_to_trends_end_to_end(spark: SparkSession, sf_dir: str) -> DataFram
     """Add the swipe log to the existing lake, compacting and verifying at every stop, and serve the trends."""
     history, records, users = (read_input(spark, sf_dir, name) for name in ("swipe_lake", "swipe_log", "user_dim"))
     replay = Replay(records, F.unix_micros("log_time"), min_segments=2)
-    warehouse = Warehouse.fresh(spark, swipe_log=replay.location)
+    warehouse = Warehouse.fresh(spark, swipe_log=replay.as_log(SWIPE_TOPIC))
     warehouse.lake.store(history)
     final_rows = history.unionByName(enrich_swipes(decode_swipes(records), users)).count()
     for is_last in replay.deliveries():
-        trends = run_analytics_path(warehouse, users, expected_rows=final_rows if is_last else None)
+        trends = run_analytics_path(warehouse, UserDimension(lambda: users), final_rows if is_last else None)
     return trends
 
 
@@ -120,7 +121,7 @@ def lake_layout_report(spark: SparkSession, sf_dir: str, target_file_bytes: int
     For choosing what to compact and seeing the gain.
     """
     lake = _fragmented_lake(spark, sf_dir)
-    before = layout_report(lake, target_file_bytes)
+    before = materialize(layout_report(lake, target_file_bytes), "layout")
     compact(lake, target_file_bytes)
     gains = ("files", "total_bytes", "files_per_user_lookup", "files_per_target_lookup")
     after = layout_report(lake, target_file_bytes).select(*PARTITION, *gains)
@@ -171,7 +172,7 @@ def lake_slice(
     regions: Collection[str] = SLICE_REGIONS,
 ) -> DataFrame:
     """Store the lake in partitions, and read a time range of some regions from those partitions alone."""
-    return lake_queries.swipes_in(_stored_lake(spark, sf_dir), *time_range, regions)
+    return lake_queries.swipes_in(_stored_lake(spark, sf_dir).read(), *time_range, regions)
 
 
 LAKE_SLICE_SQL = f"""

@@ -1,7 +1,5 @@
 """The live path: the streaming matcher and the consumers of its matches."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from requited.operators.matching import latest_ingest_time
 from requited.operators.records import decode_swipes
 from requited.plans.sql_parts import DECODED_MATCHES, DECODED_SWIPES, REQUEST_WAITS, both_sides, replayed
 from requited.sources.inputs import read_input
-from requited.sources.logs import EARLIEST, MAX_BATCH_RECORDS
+from requited.sources.logs import EARLIEST, MATCH_TOPIC, MAX_BATCH_RECORDS, SWIPE_TOPIC
 from requited.sources.warehouse import Warehouse
 from requited.streaming.consumers import read_notifications, start_match_consumer
 from requited.streaming.end_to_end import run_live_path
@@ -20,16 +18,11 @@ from requited.streaming.runtime import finish
 from requited.streaming.wait_state import WaitPolicy
 
 _LOG_ORDER = "log_partition, log_offset"
-_ROWS_PER_STATE_KEY = 1000
-
 
-def _matcher_replay(rows: DataFrame, arrival: Column, min_segments: int = 3) -> tuple[Replay, WaitPolicy]:
-    """A replay in batches that the matcher can take whatever the skew, and the policy to match it with.
 
-    Likes reach the matcher in time order, so none is late. The batches are large, so pairs share state keys.
-    """
-    replay = Replay(rows, arrival, min_segments, MAX_BATCH_RECORDS)
-    return replay, WaitPolicy(lateness=timedelta(0), buckets=replay.row_count // _ROWS_PER_STATE_KEY + 1)
+def _matcher_replay(rows: DataFrame, arrival: Column, min_segments: int = 3) -> Replay:
+    """A replay in batches that the matcher can take whatever the skew."""
+    return Replay(rows, arrival, min_segments, MAX_BATCH_RECORDS)
 
 
 def match_detection_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,10 +30,10 @@ def match_detection_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Waiting likes are kept in the state store until they match or expire. Undecodable records are set aside.
     """
-    replay, policy = _matcher_replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
-    warehouse = Warehouse.fresh(spark, swipe_log=replay.location)
+    replay = _matcher_replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
+    warehouse = Warehouse.fresh(spark, swipe_log=replay.as_log(SWIPE_TOPIC))
     source, sink, quarantine = warehouse.swipe_log, warehouse.match_log, warehouse.quarantine("matcher")
-    replay.feed(lambda _: start_matcher(source, sink, replay.run, EARLIEST, policy, quarantine))
+    replay.feed(lambda _: start_matcher(source, sink, replay.run, EARLIEST, quarantine=quarantine))
     return published_matches(sink).drop("matched_at")
 
 
@@ -59,7 +52,7 @@ def out_of_order_matching_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     records = read_input(spark, sf_dir, "swipe_log")
     arrival, partitions = progress_by_offset(records)
-    replay, policy = _matcher_replay(records, arrival)
+    replay = _matcher_replay(records, arrival)
     warehouse = Warehouse.fresh(spark)
     resequencer = Resequencer(spark, warehouse.table_location("likes"), partitions, warehouse.quarantine("matcher"))
     for is_last in replay.deliveries():
@@ -67,7 +60,7 @@ def out_of_order_matching_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
         if is_last:
             resequencer.close()
         likes = resequencer.ordered.stream()
-        finish(publish_match_stream(likes, warehouse.match_log, policy, replay.run.part("matcher")))
+        finish(publish_match_stream(likes, warehouse.match_log, replay.run.part("matcher")))
     return published_matches(warehouse.match_log).drop("match_timestamp", "match_id")
 
 
@@ -88,8 +81,8 @@ def like_expiry_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each is emitted when the stream's time passes its deadline, even if the pair never swipes again.
     """
     requests = read_input(spark, sf_dir, "swipe_requests")
-    replay, policy = _matcher_replay(requests, F.unix_micros("ingest_time"))
-    expiry = LikeExpiry(spark, replay.output, policy)
+    replay = _matcher_replay(requests, F.unix_micros("ingest_time"))
+    expiry = LikeExpiry(spark, replay.output)
     replay.feed(lambda stream: expiry.start(stream, replay.run))
     return expiry.expired_by(latest_ingest_time(requests), replay.run)
 
@@ -105,10 +98,10 @@ FROM waits WHERE reply_id IS NULL AND deadline <= (SELECT max(ingest_time) FROM
 def live_pending_likes_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the live matcher over the swipe log, and list who is waiting for whom straight from its state store."""
     records = read_input(spark, sf_dir, "swipe_log")
-    replay, policy = _matcher_replay(records, F.unix_micros("log_time"))
+    replay = _matcher_replay(records, F.unix_micros("log_time"))
     sink = Warehouse.fresh(spark).match_log
-    replay.feed(lambda delivered: publish_match_stream(decode_swipes(delivered), sink, policy, replay.run))
-    return waiting_likes(spark, replay.run, policy, records.agg(F.max("log_time")).scalar())
+    replay.feed(lambda delivered: publish_match_stream(decode_swipes(delivered), sink, replay.run))
+    return waiting_likes(spark, replay.run, WaitPolicy(), records.agg(F.max("log_time")).scalar())
 
 
 LIVE_PENDING_LIKES_STREAM_SQL = f"""
@@ -126,7 +119,7 @@ def timeline_upsert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each match puts one item for each of its users, and the last write to a key wins.
     """
     replay = Replay(read_input(spark, sf_dir, "match_log"), F.unix_micros("log_time"))
-    warehouse = Warehouse.fresh(spark, match_log=replay.location)
+    warehouse = Warehouse.fresh(spark, match_log=replay.as_log(MATCH_TOPIC))
     warehouse.timeline.restore(read_input(spark, sf_dir, "match_timeline"))
     replay.feed(lambda _: start_match_consumer(warehouse, every=None))
     return warehouse.timeline.items()
@@ -147,7 +140,7 @@ def match_notification_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     Nobody is told of a match that their timeline does not show yet.
     """
     replay = Replay(read_input(spark, sf_dir, "match_log"), F.unix_micros("log_time"))
-    warehouse = Warehouse.fresh(spark, match_log=replay.location)
+    warehouse = Warehouse.fresh(spark, match_log=replay.as_log(MATCH_TOPIC))
     replay.feed(lambda _: start_match_consumer(warehouse, every=None))
     feed = read_notifications(warehouse.notifications)
     return feed.withColumnsRenamed({"user_a_id": "user_a", "user_b_id": "user_b"})
@@ -163,10 +156,10 @@ FROM decoded_matches WHERE reason IS NULL
 def swipe_to_timeline_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send the requests down the whole live path, and read back the timeline that results."""
     requests = read_input(spark, sf_dir, "swipe_requests")
-    replay, policy = _matcher_replay(requests, F.unix_micros("ingest_time"), min_segments=2)
+    replay = _matcher_replay(requests, F.unix_micros("ingest_time"), min_segments=2)
     warehouse = Warehouse.fresh(spark)
     for _ in replay.deliveries():
-        run_live_path(warehouse, replay.stream(), replay.run, policy)
+        run_live_path(warehouse, replay.stream(), replay.run)
     return warehouse.timeline.items()
 
 

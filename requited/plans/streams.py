@@ -5,6 +5,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requited.operators.enrichment import UserDimension
 from requited.plans.sql_parts import INGESTED_SWIPES, both_sides, trends_of
 from requited.sources.inputs import read_input
 from requited.streaming import counters
@@ -32,7 +33,8 @@ def daily_trends_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     It is fresh without a scan of the lake, and a late record updates its own day.
     """
     replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.col("log_offset"))
-    return _result(counters.trend_counters(spark, replay.output, read_input(spark, sf_dir, "user_dim")), replay)
+    users = UserDimension(lambda: read_input(spark, sf_dir, "user_dim"))
+    return _result(counters.trend_counters(spark, replay.output, users), replay)
 
 
 DAILY_TRENDS_STREAM_SQL = f"WITH RECURSIVE {INGESTED_SWIPES} {trends_of('ingested')}"
@@ -73,7 +75,7 @@ def trending_targets_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = _requests_by_time(spark, sf_dir)
     trending = TrendingTargets(spark, replay.output)
     replay.feed(lambda swipes: trending.start(swipes, replay.run))
-    return trending.with_open_windows(replay.run)
+    return trending.with_open_windows()
 
 
 TRENDING_TARGETS_STREAM_SQL = """

@@ -46,9 +46,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def local_session(name: str, cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with one shuffle partition per core."""
+    """A session on this machine, with one shuffle partition and one listing task per core."""
     cores = cores or os.cpu_count()
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    per_core = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    local = {"spark.master": f"local[{cores}]", **dict.fromkeys(per_core, str(cores))}
     return build_session(name, {**local, **(settings or {})})
 
 

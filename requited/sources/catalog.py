@@ -1,53 +1,81 @@
-"""The lake as a table of Spark's catalog, for deployments that have a table format such as Iceberg or Delta.
-
-The format then supplies atomic commits and compaction. With plain ``parquet`` the table can only be appended to.
-"""
-
-from dataclasses import dataclass
+"""The swipe table and its trends view in Spark's catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from requited import schemas
+from requited.functions.times import DAY, micros
 from requited.operators.trends import TRENDS_VIEW
-from requited.sources.lake import PARTITION
 
+PARTITION = ("ingest_date", "region")
 
-@dataclass(frozen=True)
-class CatalogLake:
-    """A namespace, such as ``catalog.raw``, with the table ``swipes`` and the trends view over it."""
 
-    spark: SparkSession
-    namespace: str
-    table_format: str = "parquet"
+def quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.translate({ord(character): f"\\u{ord(character):04x}" for character in "\\'$"}) + "'"
+
+
+def create_table(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    partition_by: tuple[str, ...],
+    location: str | None,
+    table_format: str = "parquet",
+) -> bool:
+    """Create a table unless it exists, and tell whether it is new. Another table under that name is an error.
+
+    With a ``location`` the table is external, so dropping it or its partitions removes no file.
+    """
+    columns = {field.name: field.dataType.simpleString() for field in schema}
+    if spark.catalog.tableExists(name):
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if dict(spark.table(name).dtypes) != columns or properties.get("folder") != location:
+            raise ValueError(f"{name} is a different table; reset it or choose another namespace")
+        return False
+    placement = f"LOCATION {quoted(location)} TBLPROPERTIES (folder = {quoted(location)})" if location else ""
+    spark.sql(
+        f"""
+        CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()})
+        USING {table_format} PARTITIONED BY ({", ".join(partition_by)}) {placement}
+        """
+    )
+    return True
+
 
-    @property
-    def table(self) -> str:
-        return f"{self.namespace}.swipes"
+def create_namespace(spark: SparkSession, name: str, location: str | None) -> None:
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {f'LOCATION {quoted(location)}' if location else ''}")
 
-    @property
-    def trends_view(self) -> str:
-        return f"{self.namespace}.{TRENDS_VIEW}"
+
+class CatalogLake:
+    """A namespace, such as ``catalog.raw``, with the table ``swipes`` and the trends view over it.
+
+    This suits a table format such as Iceberg or Delta, which brings its own streaming sink and compaction.
+    :class:`requited.sources.lake.Lake` adds both for plain Parquet.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, table_format: str = "parquet"):
+        self.spark, self.namespace, self.table_format = spark, namespace, table_format
+        self.table, self.trends_view = f"{namespace}.swipes", f"{namespace}.{TRENDS_VIEW}"
 
     def set_up(self, location: str | None = None) -> None:
-        """Create the namespace and the table where absent, and create or replace the trends view."""
-        placement = f"LOCATION '{location}'" if location else ""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {placement}")
-        self.spark.sql(
-            f"""
-            CREATE TABLE IF NOT EXISTS {self.table} ({schemas.LAKE.toDDL()})
-            USING {self.table_format} PARTITIONED BY ({", ".join(PARTITION)})
-            """
-        )
+        """Create the namespace, the table and the trends view where absent."""
+        create_namespace(self.spark, self.namespace, location)
+        create_table(self.spark, self.table, schemas.LAKE, PARTITION, None, self.table_format)
+        self._create_trends_view()
+
+    def trends(self) -> DataFrame:
+        """The trends view over all that has been committed so far."""
+        self.spark.catalog.refreshTable(self.table)
+        return self.spark.table(self.trends_view)
+
+    def _create_trends_view(self) -> None:
+        day_start = f"unix_micros(ingest_time) - pmod(unix_micros(ingest_time), {micros(DAY)})"
         self.spark.sql(
             f"""
-            CREATE OR REPLACE VIEW {self.trends_view} AS
-            SELECT timestamp_seconds(unix_date(ingest_date) * 86400L) AS swipe_date, region, subscription_tier,
+            CREATE VIEW IF NOT EXISTS {self.trends_view} AS
+            SELECT timestamp_micros({day_start}) AS swipe_date, region, subscription_tier,
                    count(*) AS total_swipes, count_if(is_like) AS total_likes
             FROM {self.table} GROUP BY ALL
             """
         )
-
-    def trends(self) -> DataFrame:
-        """The trends view over all that has been committed so far."""
-        self.spark.catalog.refreshTable(self.table)
-        return self.spark.table(self.trends_view)

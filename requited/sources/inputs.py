@@ -12,11 +12,20 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.INPUT_TABLES[table]).parquet(f"{folder}/{table}.parquet")
 
 
+def is_location(source: str) -> bool:
+    """Whether a table is named by its Parquet location rather than by its name in the catalog."""
+    return "/" in source or source.endswith(".parquet")
+
+
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.parquet(source) if is_location(source) else spark.read.table(source)
+
+
 def read_users(spark: SparkSession, source: str) -> DataFrame:
-    """The user dimension, from a Parquet location or from a catalog table of that name."""
-    is_location = "/" in source or source.endswith(".parquet")
-    users = spark.read.parquet(source) if is_location else spark.read.table(source)
-    return users.select(*schemas.USER.names)
+    """The user dimension as it is now, from a Parquet location or from a catalog table of that name."""
+    if not is_location(source):
+        spark.catalog.refreshTable(source)
+    return read_source(spark, source).select(*schemas.USER.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

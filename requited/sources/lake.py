@@ -1,18 +1,36 @@
-"""The swipe lake: the enriched swipe history, partitioned by ingest day and region."""
+"""The swipe lake: the enriched history as a Parquet table of Spark's catalog, partitioned by ingest day and region.
 
-from collections.abc import Collection, Sequence
+Spark has no atomic write to such a table. Rows are therefore written to a staging folder first, and moved in only
+once they are complete; after a stop, the next job finishes the move. A rewritten partition gets a new folder, to
+which the catalog is then pointed, so no stored file is changed or removed:
+
+    <location>/life=<number of resets>/ingest_date=<day>/version=<n>/region=<region>/
+"""
+
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from requited import schemas
 from requited.operators.enrichment import blank_region_as_null
-from requited.sources.tables import Batch, Piece, SnapshotTable
+from requited.session import PARTITIONED_WRITE_SETTINGS, temporary_settings
+from requited.sources.catalog import PARTITION, CatalogLake, create_namespace, create_table, quoted
+from requited.sources.paths import SharedPath
+from requited.sources.tables import Batch, WriteConflictError, folder_name
 
-PARTITION = ("ingest_date", "region")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_PLAN = "_plan.json"
+_APPENDED = "appended-"
+
+
+class RowCountError(RuntimeError):
+    """The lake does not hold, or would not hold, as many rows as were written to it."""
 
 
 class Partition(NamedTuple):
@@ -20,26 +38,193 @@ class Partition(NamedTuple):
     region: str | None
 
 
-def partition_of(piece: Piece) -> Partition:
-    """The day and region that a piece's folder names stand for."""
-    day, region = (unquote(folder.partition("=")[2]) for folder in piece.partition.split("/"))
-    return Partition(date.fromisoformat(day), None if region == _NULL_FOLDER else region)
+class PartitionFolder(NamedTuple):
+    """Where a partition lies, as the names of its three folders, and the files in it."""
+
+    day: str
+    version: str
+    region: str
+    files: tuple[str, ...] = ()
+
+    @property
+    def path(self) -> str:
+        return "/".join(self[:3])
+
+    @property
+    def partition(self) -> Partition:
+        day, region = (unquote(folder.partition("=")[2]) for folder in (self.day, self.region))
+        return Partition(date.fromisoformat(day), None if region == _NULL_FOLDER else region)
+
+    @property
+    def label(self) -> str:
+        """What its writer said of the files, unless more have been appended since."""
+        return "" if any(name.startswith(_APPENDED) for name in self.files) else self.version.partition("-")[2]
+
+
+class Lake(CatalogLake):
+    """Rows of ``schemas.LAKE``. There is no key, and an empty region is stored as null. One job writes at a time."""
+
+    def __init__(self, spark: SparkSession, namespace: str, location: str):
+        super().__init__(spark, namespace)
+        self.root = SharedPath(spark, location)
+
+    @classmethod
+    def named(cls, spark: SparkSession, table: str) -> "Lake":
+        """The lake that the catalog knows under this name."""
+        folder = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get("folder", "")
+        if "/life=" not in folder:
+            raise ValueError(f"{table} is not a warehouse's lake; maintain it with the commands of its table format")
+        return cls(spark, table.rpartition(".")[0], folder.rpartition("/")[0])
+
+    @cached_property
+    def folder(self) -> SharedPath:
+        """The table's location. A catalog that does not know the table yet is told of it and its partitions."""
+        folder = self.root / f"life={max(self._lives(), default=0)}"
+        create_namespace(self.spark, self.namespace, self.root.qualified.rpartition("/")[0])
+        if create_table(self.spark, self.table, schemas.LAKE, PARTITION, folder.qualified):
+            self._add_partitions(folder, _latest(_all_folders(folder)))
+        self._create_trends_view()
+        for name in ("_staged", "_done"):
+            (folder / name).make_folder()
+        return folder
+
+    @property
+    def checkpoint(self) -> str:
+        """The ingestion checkpoint. It lies inside the table, so that a reset drops both."""
+        return (self.folder / "_checkpoint").uri
+
+    def exists(self) -> bool:
+        return bool(self._lives())
+
+    def set_up(self) -> None:
+        """Create the namespace, the table and the view where absent, and finish a write that was stopped."""
+        for staged in self.folder.find("_staged/*"):
+            self._move_in(self.folder / staged)
 
+    def reset(self) -> None:
+        """Drop the table, whatever its shape, and create it anew in an empty folder. The old files are retired."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.trends_view}")
+        if self.spark.catalog.tableExists(self.table):
+            if self.spark.catalog.getTable(self.table).tableType != "EXTERNAL":
+                raise ValueError(f"dropping the managed table {self.table} would delete its files; drop it yourself")
+            self.spark.sql(f"DROP TABLE {self.table}")
+        (self.root / f"life={max(self._lives(), default=0) + 1}").make_folder()
+        vars(self).pop("folder", None)
+        self.set_up()
 
-class Lake(SnapshotTable):
-    """Rows of ``schemas.LAKE``. There is no key, and an empty region is stored as null."""
+    def partitions(self, days: Iterable[str] = ("ingest_date=*",)) -> list[PartitionFolder]:
+        """The folder and the files that each partition has now."""
+        files = defaultdict(list)
+        for path in self.folder.find(f"{_any_of(days)}/version=*/region=*/*.parquet"):
+            folder, _, name = path.rpartition("/")
+            files[folder].append(name)
+        return [found._replace(files=tuple(files[found.path])) for found in _latest(_all_folders(self.folder, days))]
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, schemas.LAKE, PARTITION)
+    def read(self, partitions: Collection[PartitionFolder] | None = None) -> DataFrame:
+        """The table as it is when the result is used, or some partitions of it. No other folder is listed."""
+        self.folder.make_folder()
+        self.spark.catalog.refreshTable(self.table)
+        rows = self.spark.table(self.table).select(*schemas.LAKE.names)
+        return rows if partitions is None else rows.where(_in_partitions([found.partition for found in partitions]))
 
-    def store(self, rows: DataFrame, batch: Batch | None = None, replacing: Sequence[Piece] = ()) -> None:
+    def store(self, rows: DataFrame, batch: Batch | None = None, replacing: Sequence[PartitionFolder] = ()) -> None:
         """Add lake rows, gathered into few files per partition. A crowded partition is split over several tasks."""
-        self.replace(replacing, blank_region_as_null(rows).hint("rebalance", *PARTITION), batch)
+        self.write(blank_region_as_null(rows).hint("rebalance", *PARTITION), batch, replacing)
+
+    def write(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        replacing: Sequence[PartitionFolder] = (),
+        label: str = "",
+        expected_rows: int | None = None,
+    ) -> None:
+        """Add ``rows`` as they are partitioned, at most once per batch, in place of what ``replacing`` holds.
+
+        Nothing is stored if those partitions have changed meanwhile, or if the files lack the ``expected_rows``.
+        """
+        self.set_up()
+        name, draft = folder_name(batch), self.folder.fresh("draft")
+        if (self.folder / "_done" / name).exists():
+            return
+        with temporary_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
+            rows.select(*schemas.LAKE.names).write.parquet(draft.uri, partitionBy=PARTITION)
+            reader = rows.sparkSession.read.schema(schemas.LAKE)
+            if expected_rows is not None and (written := reader.parquet(draft.uri).count()) != expected_rows:
+                draft.discard()
+                raise RowCountError(f"a rewrite of {self.table} gave {written} rows instead of {expected_rows}")
+        if replacing and not set(replacing) <= set(self.partitions({old.day for old in replacing})):
+            draft.discard()
+            raise WriteConflictError(f"another job changed the same partitions of {self.table}")
+        replaced = {f"{old.day}/{old.region}" for old in replacing}
+        for emptied in replaced.difference(draft.find("ingest_date=*/region=*")):
+            (draft / emptied).make_folder()
+        (draft / _PLAN).write_json({"days": draft.find("ingest_date=*"), "replaced": sorted(replaced), "label": label})
+        draft.publish_as(self.folder / "_staged" / name)
+        self.set_up()
+
+    def retired_folders(self) -> list[str]:
+        """Folders that the table no longer uses. They stay for older readers, until retention removes them."""
+        folders = _all_folders(self.folder)
+        earlier_lives = [self.root / f"life={life}" for life in sorted(self._lives())[:-1]]
+        rewritten = [self.folder / old.path for old in sorted(set(folders) - set(_latest(folders)))]
+        return [folder.uri for folder in [*earlier_lives, *rewritten]]
+
+    def _lives(self) -> list[int]:
+        return [int(life) for life in self.root.partition_values("life")]
+
+    def _move_in(self, staged: SharedPath) -> None:
+        """Carry out a staged write. Every step can be repeated, and only the write's own days are looked at."""
+        plan = (staged / _PLAN).read_json()
+        before, replaced = _all_folders(self.folder, plan["days"]), set(plan["replaced"])
+        stored = {f"{old.day}/{old.region}": old for old in _latest(before)}
+        for appended in (stored.keys() - replaced).intersection(staged.find("ingest_date=*/region=*")):
+            old = stored[appended]
+            for name in (staged / appended).find("part-*"):
+                (staged / appended / name).publish_as(self.folder / f"{old.path}/{_APPENDED}{name}")
+            (staged / appended).publish_as(staged / f"{old.day}/_{old.region}")
+        for day in {path.partition("/")[0] for path in staged.find("ingest_date=*/region=*")}:
+            number = 1 + max((_version_number(old) for old in before if old.day == day), default=0)
+            (self.folder / day).make_folder()
+            if not (staged / day).publish_as(self.folder / f"{day}/version={number}-{plan['label']}".rstrip("-")):
+                raise WriteConflictError(f"another job is writing to {self.table}")
+        if dropped := [_specification(stored[name].partition) for name in replaced & stored.keys()]:
+            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {', '.join(dropped)}")
+        self._add_partitions(self.folder, _latest(_all_folders(self.folder, plan["days"])))
+        staged.publish_as(self.folder / "_done" / staged.name)
+
+    def _add_partitions(self, folder: SharedPath, partitions: Sequence[PartitionFolder]) -> None:
+        base = folder.qualified
+        placed = [f"{_specification(new.partition)} LOCATION {quoted(f'{base}/{new.path}')}" for new in partitions]
+        if placed:
+            self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(placed)}")
+
+
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(sorted(names) or ["nothing"]) + "}"
+
+
+def _all_folders(folder: SharedPath, days: Iterable[str] = ("ingest_date=*",)) -> list[PartitionFolder]:
+    return [PartitionFolder(*path.split("/")) for path in folder.find(f"{_any_of(days)}/version=*/region=*")]
+
+
+def _version_number(folder: PartitionFolder) -> int:
+    return int(folder.version.removeprefix("version=").partition("-")[0])
+
+
+def _latest(folders: Iterable[PartitionFolder]) -> list[PartitionFolder]:
+    return sorted({(folder.day, folder.region): folder for folder in sorted(folders, key=_version_number)}.values())
+
 
-    def read_partitions(self, first_day: date, last_day: date, regions: Collection[str] | None = None) -> DataFrame:
-        """Rows of these days and regions. Other partitions are not even listed."""
+def _specification(partition: Partition) -> str:
+    return f"PARTITION (ingest_date = '{partition.ingest_date}', region = {quoted(partition.region or _NULL_FOLDER)})"
 
-        def is_wanted(partition: Partition) -> bool:
-            return first_day <= partition.ingest_date <= last_day and (regions is None or partition.region in regions)
 
-        return self.read([piece for piece in self.pieces() if is_wanted(partition_of(piece))])
+def _in_partitions(partitions: Collection[Partition]) -> Column:
+    if not partitions:
+        return F.lit(False)
+    names = ", ".join(quoted(f"{day}/{region or ''}") for day, region in partitions)
+    days = [day for day, _ in partitions]
+    # The range is for the metastore, which cannot evaluate the rest.
+    in_range = f"ingest_date BETWEEN DATE '{min(days)}' AND DATE '{max(days)}'"
+    return F.expr(f"{in_range} AND concat(ingest_date, '/', coalesce(region, '')) IN ({names})")

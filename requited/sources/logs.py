@@ -1,15 +1,18 @@
 """Partitioned record logs, kept in a folder or in a Kafka topic. Both give rows shaped like ``LOG_RECORD``."""
 
-from dataclasses import dataclass
+import math
+from collections import Counter
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from requited import schemas
-from requited.operators.ordering import with_position
+from requited.functions.search import constant_array, count_up_to
 from requited.sources.paths import SharedPath, pinned
-from requited.sources.scratch import scratch_scope
-from requited.sources.tables import AppendTable, Batch
+from requited.sources.tables import MAX_BATCH_BYTES, Batch, Versions
 
 # The names of the service's two topics.
 SWIPE_TOPIC, MATCH_TOPIC = "swipes", "matches"
@@ -19,6 +22,10 @@ KAFKA_SCHEME = "kafka://"
 # The most records in one micro-batch, which bounds what a single state key can receive.
 MAX_BATCH_RECORDS = 10_000_000
 
+# A publication is sorted in stretches of time: one for each core, as far as these sizes allow.
+_MIN_STRETCH_RECORDS, _MAX_STRETCH_RECORDS = 50_000, 20_000_000
+_PROBES_PER_STRETCH = 30
+
 
 def per_partition(values: dict[str, int]) -> Column:
     """The entry of ``values`` for the row's log partition, or null. Keys are text, as they are stored in JSON."""
@@ -27,22 +34,33 @@ def per_partition(values: dict[str, int]) -> Column:
 
 
 class FileLog:
-    """A log in a folder of Parquet files. A writer must keep ``partitions`` fixed for keys to stay together."""
-
-    def __init__(self, spark: SparkSession, location: str, topic: str, partitions: int = 16):
-        self.table = AppendTable(spark, location, schemas.LOG_RECORD)
+    """A log in a folder of Parquet files. A writer must keep ``partitions`` fixed for keys to stay together.
+
+    A subscriber gets the files oldest first, at most ``max_batch_bytes`` in one micro-batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        topic: str,
+        partitions: int = 16,
+        max_batch_bytes: int | None = MAX_BATCH_BYTES,
+    ):
+        self.table = Versions(spark, location, schemas.LOG_RECORD)
         self.topic = topic
         self.partitions = partitions
+        self.max_batch_bytes = max_batch_bytes
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def subscribe(self, checkpoint: str, start: str = EARLIEST) -> DataFrame:
-        """The log as a stream of whole publications. ``start`` only applies until the checkpoint holds a position.
+        """The log as a stream. ``start`` only applies until the checkpoint holds a position.
 
         Files that have vanished are skipped.
         """
-        records = self.table.stream(ignoreMissingFiles=True)
+        records = self.table.stream(self.max_batch_bytes, ignoreMissingFiles=True)
         choose_floor = {EARLIEST: dict, LATEST: lambda: _end_offsets(self.read())}[start]
         floor = pinned(SharedPath(self.table.spark, checkpoint), f"{self.topic}-start", choose_floor)
         return records.where(F.coalesce(F.col("log_offset") >= per_partition(floor), F.lit(True)))
@@ -51,16 +69,38 @@ class FileLog:
         """Append ``record_key``, ``payload``, ``log_time`` and ``origin_id`` rows, at most once per batch.
 
         Equal keys share a partition, where offsets continue without gaps in (``log_time``, ``origin_id``) order.
+        The files follow that order too. Stretches of it are counted from the keys alone, so payloads are computed,
+        shuffled and written once.
         """
-        if self.table.has(batch):
+        if self.table.has(batch) or not (total := records.count()):
             return
-        last_commit, ends = self.table.last_commit(), self.table.progress()
-        routed = records.withColumn("log_partition", F.pmod(F.hash("record_key"), F.lit(self.partitions)))
-        with scratch_scope():
-            numbered = with_position(routed, ["log_time", "origin_id"], "position", within=["log_partition"])
-            offset = F.coalesce(per_partition(ends), F.lit(0)) + F.col("position") - 1
-            placed = numbered.withColumns({"topic": F.lit(self.topic), "log_offset": offset})
-            self.table.append(placed, batch, _end_offsets(placed), after=last_commit)
+        version, ends = self.table.latest() + 1, Counter(self.table.progress())
+        stretches, stretch = _stretches_of_time(records, total)
+        partition = F.pmod(F.hash("record_key"), F.lit(self.partitions))
+        routed = records.withColumns({"stretch": stretch, "log_partition": partition, "topic": F.lit(self.topic)})
+
+        starts = [[0] * self.partitions for _ in range(stretches)]
+        for number, partition, size in sorted(routed.groupBy("stretch", "log_partition").count().collect()):
+            starts[number][partition] = ends[str(partition)]
+            ends[str(partition)] += size
+        start = constant_array(starts, "array<bigint>")[F.col("stretch")][F.col("log_partition")]
+        place = F.row_number().over(Window.partitionBy("stretch", "log_partition").orderBy("log_time", "origin_id"))
+        placed = routed.repartitionById(stretches, F.col("stretch")).withColumn("log_offset", start + place - 1)
+        ordered = placed.sortWithinPartitions(*schemas.LOG_POSITION.names)
+        self.table.publish(version, ordered, batch, ends, is_sorted=True)
+
+
+def _stretches_of_time(records: DataFrame, total: int) -> tuple[int, Column]:
+    """Cut the order of the records into about equal stretches; returns how many, and the number of a row's."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    stretches = max(min(cores, total // _MIN_STRETCH_RECORDS), math.ceil(total / _MAX_STRETCH_RECORDS))
+    if stretches == 1:
+        return 1, F.lit(0)
+    position = F.array(F.unix_micros("log_time"), F.coalesce("origin_id", F.lit(-(2**63))))
+    probes = records.select(position).sample(min(1.0, _PROBES_PER_STRETCH * stretches / total), seed=0).toArrow()
+    positions = sorted(probes[0].to_pylist())
+    cuts = [positions[cut * len(positions) // stretches] for cut in range(1, stretches)]
+    return stretches, count_up_to(position, cuts, "array<bigint>")
 
 
 def _end_offsets(records: DataFrame) -> dict[str, int]:
@@ -70,16 +110,24 @@ def _end_offsets(records: DataFrame) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A log in a Kafka topic. It needs Spark's Kafka connector, and publishes at least once."""
+    """A log in a Kafka topic. It needs Spark's Kafka connector, and publishes at least once.
+
+    ``client_options`` go to Kafka's producer and consumer as they are, for example ``acks`` or ``linger.ms``.
+    """
 
     spark: SparkSession
     servers: str
     topic: str
     max_batch_records: int = MAX_BATCH_RECORDS
+    client_options: Mapping[str, str] = field(default_factory=dict)
+
+    def _client(self) -> dict[str, str]:
+        settings = {**self.client_options, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in settings.items()}
 
     def _options(self) -> dict[str, str]:
         return {
-            "kafka.bootstrap.servers": self.servers,
+            **self._client(),
             "subscribe": self.topic,
             "includeHeaders": "true",
             "failOnDataLoss": "false",
@@ -94,8 +142,7 @@ class KafkaLog:
         return from_kafka_rows(reader.load(format="kafka", **self._options()))
 
     def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
-        writer = to_kafka_rows(records).write.option("kafka.bootstrap.servers", self.servers)
-        writer.save(format="kafka", topic=self.topic)
+        to_kafka_rows(records).write.save(format="kafka", topic=self.topic, **self._client())
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -124,8 +171,9 @@ Log = FileLog | KafkaLog
 
 
 def open_log(spark: SparkSession, address: str, topic: str) -> Log:
-    """The log at a folder, or at ``kafka://host:port[,host:port...][/topic]``."""
+    """The log at a folder, or at ``kafka://host:port[,host:port...][/topic][?option=value&...]``."""
     if address.startswith(KAFKA_SCHEME):
-        servers, _, named_topic = address.removeprefix(KAFKA_SCHEME).partition("/")
-        return KafkaLog(spark, servers, named_topic or topic)
+        place, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
+        servers, _, named_topic = place.partition("/")
+        return KafkaLog(spark, servers, named_topic or topic, client_options=dict(parse_qsl(options)))
     return FileLog(spark, address, topic)

@@ -1,7 +1,7 @@
 """Paths on whichever file system the cluster uses, reached through Hadoop's client."""
 
 import json
-import re
+import time
 import uuid
 from collections.abc import Callable
 from functools import cached_property
@@ -13,48 +13,52 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A file or folder that every executor can reach."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, parent: "SharedPath | None" = None):
         self.spark = spark
         self.uri = uri.rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.uri}/{name}")
+        return type(self)(self.spark, f"{self.uri}/{name}", self)
 
     def _apache(self, class_name: str):
         return getattr(self.spark._jvm, f"org.apache.{class_name}")
 
-    @property
+    @cached_property
     def _path(self):
         return self._apache("hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    @property
+    def qualified(self) -> str:
+        """The absolute URI, with its scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths, below this folder, that a glob matches; none if the folder is absent."""
+        found = self._apache("hadoop.fs.FileUtil").stat2Paths(self._file_system.globStatus((self / pattern)._path))
+        # Fetched as one string, because every call into the JVM takes a moment and there can be many entries.
+        listing = self._apache("commons.lang3.ArrayUtils").toString(found) if found else "{}"
+        return sorted(f",{listing[1:-1]}".split(f",{self.qualified}/")[1:])
+
     def partition_values(self, column: str) -> list[str]:
-        """The values of this folder's ``<column>=<value>`` entries; none if it is absent."""
-        if not self.exists():
-            return []
-        entries = self._apache("hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
-        # Fetched as one string, because every call into the JVM takes a moment and a folder can have many entries.
-        listing = self._apache("commons.lang3.ArrayUtils").toString(entries)
-        return sorted(re.findall(f"/{column}=([^/,]*)[,}}]", listing))
-
-    def file_sizes(self, pattern: str) -> dict[str, int]:
-        """Bytes of each file that a glob matches, by its path below this folder."""
-        depth = pattern.count("/") + 1
-        found = self._file_system.globStatus((self / pattern)._path) or []
-        return {"/".join(status.getPath().toString().split("/")[-depth:]): status.getLen() for status in found}
+        """The values of this folder's ``<column>=<value>`` entries."""
+        return [name.partition("=")[2] for name in self.find(f"{column}=*")]
 
     def read_json(self) -> Any:
         stream = self._file_system.open(self._path)
@@ -70,20 +74,8 @@ class SharedPath:
         finally:
             stream.close()
 
-    def fresh(self, label: str) -> "OwnPath":
-        """An unused, random name in this folder."""
-        return OwnPath(self.spark, f"{self.uri}/{label}-{uuid.uuid4().hex}")
-
-    def new_draft(self) -> "OwnPath":
-        """An unused name in this folder that Spark's readers skip."""
-        return self.fresh("_draft")
-
-
-class OwnPath(SharedPath):
-    """A folder that this process made with :meth:`SharedPath.fresh`, or part of one. No other is moved or removed."""
-
-    def publish_as(self, target: SharedPath) -> bool:
-        """Give a finished folder its final name in one step. False if that name is taken."""
+    def publish_as(self, target: "SharedPath") -> bool:
+        """Give a finished file or folder its final name in one step. False if that name is taken."""
         if target.exists():
             return False
         if not self._file_system.rename(self._path, target._path):
@@ -92,12 +84,35 @@ class OwnPath(SharedPath):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
         # A rename onto a folder that another writer has just made lands inside that folder.
         misplaced = target / self.name
-        if misplaced.exists():
+        if self._file_system.isDirectory(target._path) and misplaced.exists():
             self._file_system.rename(misplaced._path, self._path)
             return False
-        self.uri = target.uri
         return True
 
+    def fresh(self, label: str) -> "OwnPath":
+        """An unused, random name in this folder."""
+        return OwnPath(self.spark, f"{self.uri}/{label}-{uuid.uuid4().hex}", self)
+
+    def new_draft(self) -> "OwnPath":
+        """An unused name in this folder that Spark's readers skip."""
+        return self.fresh("_draft")
+
+
+class OwnPath(SharedPath):
+    """A folder that this process made with :meth:`SharedPath.fresh`, or part of one. No other is ever removed."""
+
+    def publish_as(self, target: SharedPath) -> bool:
+        is_published = super().publish_as(target)
+        if is_published:
+            self.uri, self._path = target.uri, target._path
+        return is_published
+
+    def date_files_in_order(self) -> None:
+        """Let the times of Spark's output files rise with their numbers, since streams read the oldest file first."""
+        now_ms = time.time_ns() // 1_000_000
+        for age, name in enumerate(sorted(self.find("part-*"), key=lambda name: (len(name), name), reverse=True)):
+            self._file_system.setTimes((self / name)._path, now_ms - age, -1)
+
     def discard(self) -> None:
         self._file_system.delete(self._path, True)
 

@@ -1,28 +1,29 @@
-"""Parquet sinks whose writes appear whole or not at all, and at most once per micro-batch.
+"""Idempotent sinks for ``foreachBatch``, where one micro-batch feeds several outputs and may come twice.
 
-Spark writes into a hidden draft folder, which one rename then turns into ``commit=<n>``. A small note in that
-folder records the last micro-batch of every writer, so a batch that is replayed after a stop is skipped.
-Published files are never changed. Like Spark's streaming checkpoints, this needs a file system with an atomic
-rename.
+Spark writes into a hidden draft folder, and one rename makes that visible. A write looks at no more than the one
+before it, so it costs the same however old the stream is. Like Spark's streaming checkpoints, this needs a file
+system with an atomic rename.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property
 from typing import Any, NamedTuple
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from requited.session import PARTITIONED_WRITE_SETTINGS, STEP_SETTINGS, temporary_settings
+from requited.session import STEP_SETTINGS, temporary_settings
 from requited.sources.inputs import no_rows
 from requited.sources.paths import OwnPath, SharedPath
 
-COMMIT_NOTE = "_commit.json"
+# The most that a stream takes from a folder in one micro-batch, unless a single file is larger.
+MAX_BATCH_BYTES = 256 << 20
+_ORDERED_FILE_ROWS = 1_000_000
+_NOTE = "_note.json"
 
-Note = dict[str, Any]
 Progress = Mapping[str, Any]
-# Checks and edits the note that is about to be published under the given commit number.
-Revision = Callable[[Note, int], None]
 
 
 class Batch(NamedTuple):
@@ -32,229 +33,170 @@ class Batch(NamedTuple):
     number: int
 
 
-class Piece(NamedTuple):
-    """The files that one commit wrote to one partition. ``label`` is the writer's own remark on them."""
-
-    commit: int
-    partition: str
-    files: int
-    size: int
-    pieces_in_commit: int
-    label: str
-
-
 class WriteConflictError(RuntimeError):
     """Another job changed what this write was based on. Nothing was stored; the job can be run again."""
 
 
-def _is_noted(batch: Batch | None, note: Note) -> bool:
-    return batch is not None and note["batches"].get(batch.writer, -1) >= batch.number
-
+def folder_name(batch: Batch | None) -> str:
+    """The same name whenever a batch is tried, and a new one for a write that is no batch."""
+    return f"{uuid5(NAMESPACE_URL, batch.writer).hex}-{batch.number}" if batch else uuid4().hex
 
-def _pieces_in(note: Note) -> list[Piece]:
-    return [Piece(*fields) for fields in note.get("pieces", [])]
 
+class _Folders:
+    """A folder with one subfolder for each write."""
 
-class CommitFolders:
-    """What all tables share: numbered commit folders, and the note in the latest one."""
-
-    file_format = "parquet"
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"):
         self.spark = spark
         self.root = SharedPath(spark, location)
         self.schema = schema
-        self.partition_by = list(partition_by)
-
-    def last_commit(self) -> int:
-        """The number of the latest commit, or 0 if the table does not exist."""
-        return max(self._commits(), default=0)
+        self.file_format = file_format
 
-    def exists(self) -> bool:
-        return self.last_commit() > 0
+    def read(self) -> DataFrame:
+        return self._load(self.spark.read) if self.root.exists() else no_rows(self.spark, self.schema)
 
-    def create(self) -> None:
-        """Create the table, empty, unless it exists. One that exists in another shape is an error."""
-        if not self.exists():
-            self._commit(self.root.new_draft())
-        if self.stored_definition() != self._definition():
-            raise ValueError(f"{self.root.uri} holds a different table: {self.stored_definition()}")
+    def stream(self, max_bytes: int | None = MAX_BATCH_BYTES, **options: Any) -> DataFrame:
+        """The rows of all writes as a stream, oldest file first and at most ``max_bytes`` a micro-batch."""
+        self.root.make_folder()
+        limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        return self._load(self.spark.readStream.options(**limit, **options))
 
-    def stored_definition(self) -> dict[str, Any]:
-        """The ``columns`` and ``partition_by`` that the table was created with."""
-        return self._note()["definition"]
+    def _load(self, reader) -> DataFrame:
+        return reader.load(self.root.uri, self.file_format, self.schema, recursiveFileLookup=True)
 
-    def has(self, batch: Batch | None) -> bool:
-        """Whether this batch is stored already."""
-        return _is_noted(batch, self._note())
+    def _draft(self, rows: DataFrame, is_sorted: bool) -> OwnPath:
+        """Sorted rows go into small files that a stream will read in their order."""
+        draft, file_rows = self.root.new_draft(), _ORDERED_FILE_ROWS if is_sorted else 0
+        with temporary_settings(rows.sparkSession, STEP_SETTINGS):
+            rows.select(*self.schema.names).write.save(draft.uri, self.file_format, maxRecordsPerFile=file_rows)
+        if is_sorted:
+            draft.date_files_in_order()
+        return draft
 
-    def progress(self) -> dict[str, Any]:
-        """Small values that writers stored together with their rows, such as a stream's clock."""
-        return self._note()["progress"]
 
-    def _definition(self) -> dict[str, Any]:
-        types = {field.name: field.dataType.simpleString() for field in self.schema}
-        return {"columns": types, "partition_by": self.partition_by}
+class AppendTable(_Folders):
+    """Plain files that only grow in number. Any number of jobs may write at once."""
 
-    def _folder(self, commit: int) -> SharedPath:
-        return self.root / f"commit={commit}"
+    def append(self, rows: DataFrame, batch: Batch | None = None, is_sorted: bool = False) -> None:
+        """Add ``rows``, unless their batch is there already."""
+        target = self.root / f"batch={folder_name(batch)}"
+        if not target.exists():
+            draft = self._draft(rows, is_sorted)
+            if not draft.publish_as(target):
+                draft.discard()
 
-    def _commits(self) -> list[int]:
-        return [int(number) for number in self.root.partition_values("commit")]
 
-    def _note(self, commit: int | None = None) -> Note:
-        commit = self.last_commit() if commit is None else commit
-        if not commit:
-            return {"definition": self._definition(), "batches": {}, "progress": {}}
-        return (self._folder(commit) / COMMIT_NOTE).read_json()
+class Versions(_Folders):
+    """The numbered writes of one job at a time, each building on the last.
 
-    def _draft(self, rows: DataFrame) -> OwnPath:
-        draft = self.root.new_draft()
-        with temporary_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if self.partition_by else STEP_SETTINGS):
-            rows.select(*self.schema.names).write.save(draft.uri, self.file_format, partitionBy=self.partition_by)
-        return draft
+    A version has a note with the last batch of each writer, and with small values such as a stream's clock.
+    """
 
-    def _commit(
-        self,
-        draft: OwnPath,
-        batch: Batch | None = None,
-        progress: Progress | None = None,
-        revise: Revision | None = None,
-    ) -> None:
-        """Publish a draft as the next commit. If another writer takes that number first, build on theirs."""
-        try:
-            while True:
-                base = self.last_commit()
-                note = self._note(base)
-                if _is_noted(batch, note):
-                    raise WriteConflictError(f"another job wrote the same batch to {self.root.uri}")
-                note["batches"].update([batch] if batch else [])
-                note["progress"].update(progress or {})
-                if revise:
-                    revise(note, base + 1)
-                (draft / COMMIT_NOTE).write_json(note)
-                if draft.publish_as(self._folder(base + 1)):
-                    return
-        except WriteConflictError:
-            draft.discard()
-            raise
+    @cached_property
+    def _known(self) -> int:
+        return max(map(int, self.root.partition_values("version")), default=0)
 
+    def latest(self) -> int:
+        """The number of the last version, or 0. The folder is listed once; from there on the next name is tried."""
+        while self.folder(self._known + 1).exists():
+            self._known += 1
+        return self._known
 
-class AppendTable(CommitFolders):
-    """A table that only grows. It stays a plain folder of files, which a stream can follow."""
+    def folder(self, version: int) -> SharedPath:
+        return self.root / f"version={version}"
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"):
-        super().__init__(spark, location, schema)
-        self.file_format = file_format
+    def has(self, batch: Batch | None) -> bool:
+        """Whether this batch is stored already."""
+        return batch is not None and self._note(self.latest())["batches"].get(batch.writer, -1) >= batch.number
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, progress: Progress | None = None, after: int | None = None
-    ) -> None:
-        """Add ``rows``. With ``after``, the write fails unless it directly follows that commit."""
+    def progress(self) -> dict[str, Any]:
+        return self._note(self.latest())["progress"]
+
+    def publish(
+        self, version: int, rows: DataFrame, batch: Batch | None, progress: Progress | None, is_sorted: bool = False
+    ) -> OwnPath:
+        """Store ``rows`` under the number after the latest, which no other job may have taken meanwhile."""
+        note, draft = self._note(version - 1), self._draft(rows, is_sorted)
+        note["batches"].update([batch] if batch else [])
+        note["progress"].update(progress or {})
+        (draft / _NOTE).write_json(note)
+        if not draft.publish_as(self.folder(version)):
+            draft.discard()
+            raise WriteConflictError(f"another job is writing to {self.root.uri}")
+        self._known = version
+        return draft
 
-        def check_predecessor(_note: Note, commit: int) -> None:
-            if after not in (None, commit - 1):
-                raise WriteConflictError(f"another job appended to {self.root.uri} first")
+    def _read(self, versions: Iterable[int]) -> DataFrame:
+        folders = [self.folder(version).uri for version in versions if version]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
-        if not self.has(batch):
-            self._commit(self._draft(rows), batch, progress, check_predecessor)
+    def _note(self, version: int) -> dict[str, dict]:
+        return (self.folder(version) / _NOTE).read_json() if version else {"batches": {}, "progress": {}}
 
-    def read(self) -> DataFrame:
-        return self._load(self.spark.read) if self.root.exists() else no_rows(self.spark, self.schema)
 
-    def stream(self, **options: Any) -> DataFrame:
-        """The rows as a stream, to which each commit appears whole."""
-        self.root.make_folder()
-        return self._load(self.spark.readStream.options(**options))
+class SnapshotTable(Versions):
+    """A table that is replaced as a whole. With ``keep``, this run removes all but that many of its own versions."""
 
-    def _load(self, reader) -> DataFrame:
-        return reader.load(self.root.uri, self.file_format, self.schema, recursiveFileLookup=True)
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, keep: int | None = None):
+        super().__init__(spark, location, schema)
+        self._keep, self._written = keep, deque[OwnPath]()
 
+    def read(self) -> DataFrame:
+        return self._read([self.latest()])
 
-class SnapshotTable(CommitFolders):
-    """A table whose rows can also be replaced: the latest commit's note lists the pieces that count."""
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None, progress: Progress | None = None) -> None:
+        if not self.has(batch):
+            self._written.append(self.publish(self.latest() + 1, rows, batch, progress))
+        if self._keep and len(self._written) > self._keep:
+            self._written.popleft().discard()
 
-    def pieces(self) -> list[Piece]:
-        """The pieces that make up the table now, oldest first."""
-        return _pieces_in(self._note())
 
-    def read(self, pieces: Sequence[Piece] | None = None) -> DataFrame:
-        """The current rows, or those of some pieces. No other folder is listed or opened."""
-        pieces = self.pieces() if pieces is None else pieces
-        if not pieces:
-            return no_rows(self.spark, self.schema)
-        wanted = Counter(piece.commit for piece in pieces)
+class Increments(Versions):
+    """A table to which each version adds. Like the digits of a counter, every 16th takes in the 15 before it, every
+    256th the 255 before it, and so on, so the number of the last version says which few folders to read.
+    """
 
-        def folder(piece: Piece) -> str:
-            is_whole_commit = wanted[piece.commit] == piece.pieces_in_commit
-            return (self._folder(piece.commit) / ("" if is_whole_commit else piece.partition)).uri
+    RADIX = 16
 
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root.uri)
-        return reader.parquet(*sorted(set(map(folder, pieces)))).select(*self.schema.names)
+    def parts(self, version: int) -> list[int]:
+        """The versions that together hold all that was added up to this one."""
+        parts, span = [], 1
+        while version:
+            while version % (span * self.RADIX) == 0:
+                span *= self.RADIX
+            parts.append(version)
+            version -= span
+        return parts
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None, progress: Progress | None = None) -> None:
-        """Replace all rows in one step."""
-        self.replace(self.pieces(), rows, batch, progress)
+    def read(self) -> DataFrame:
+        return self._read(self.parts(self.latest()))
 
-    def replace(
+    def add(
         self,
-        old: Sequence[Piece],
         rows: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
         progress: Progress | None = None,
-        label: str = "",
-    ) -> list[Piece]:
-        """Swap the pieces ``old`` for ``rows`` in one step and return the new ones. Concurrent appends are kept."""
-        if self.has(batch):
-            return []
-        draft = self._draft(rows)
-        sizes = defaultdict(list)
-        for path, size in draft.file_sizes("*/" * len(self.partition_by) + "part-*").items():
-            sizes[path.rpartition("/")[0]].append(size)
-        added: list[Piece] = []
-
-        def swap(note: Note, commit: int) -> None:
-            current = set(_pieces_in(note))
-            if not current.issuperset(old):
-                raise WriteConflictError(f"another job replaced the same rows of {self.root.uri}")
-            added[:] = [Piece(commit, name, len(files), sum(files), len(sizes), label) for name, files in sizes.items()]
-            note["pieces"] = sorted(current.difference(old)) + added
-
-        self._commit(draft, batch, progress, swap)
-        return added
+    ) -> None:
+        """Store what ``reduce`` leaves of ``rows`` and of the versions that this one takes in, once per batch."""
+        if not self.has(batch):
+            version = self.latest() + 1
+            if taken_in := set(self.parts(version - 1)) - set(self.parts(version)):
+                rows = rows.select(*self.schema.names).union(self._read(taken_in))
+            self.publish(version, reduce(rows), batch, progress)
 
     def retired_folders(self) -> list[str]:
-        """Commit folders that the table no longer uses. They stay for older readers, until retention removes them."""
-        last = self.last_commit()
-        used = {piece.commit for piece in _pieces_in(self._note(last))}
-        return [self._folder(commit).uri for commit in sorted(self._commits()) if commit < last and commit not in used]
-
-
-class StateTable(SnapshotTable):
-    """One stream's private state. Nobody else reads it, so what this run wrote is removed once it is replaced."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition_by: Sequence[str] = ()):
-        super().__init__(spark, location, schema, partition_by)
-        self._written: list[OwnPath] = []
-
-    def _commit(self, draft: OwnPath, *details: Any) -> None:
-        super()._commit(draft, *details)
-        retired = set(self.retired_folders())
-        for folder in self._written:
-            if folder.uri in retired:
-                folder.discard()
-        self._written = [folder for folder in [*self._written, draft] if folder.uri not in retired]
+        """Folders that are no longer read. They stay for older readers, until retention removes them."""
+        stored = set(map(int, self.root.partition_values("version")))
+        return [self.folder(version).uri for version in sorted(stored - set(self.parts(self.latest())))]
 
 
 class UpsertTable:
-    """A table with one row per key, merged on read, so an upsert costs as much as its own rows.
+    """A table with one row per key, so stored that an upsert costs about as much as its own rows.
 
     ``merge`` returns the aggregates that combine rows of one key into a row of the same shape. They must give the
     same answer however rows are grouped, as sums, extremes and "highest version wins" do.
     """
 
-    FOLD_AT_PIECES = 24
-
     def __init__(
         self,
         spark: SparkSession,
@@ -263,33 +205,16 @@ class UpsertTable:
         keys: Sequence[str],
         merge: Callable[[], Sequence[Column]],
     ):
-        self.changes = SnapshotTable(spark, location, schema)
+        self.changes = Increments(spark, location, schema)
         self.keys = tuple(keys)
         self._merge = merge
 
-    def create(self) -> None:
-        self.changes.create()
-
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``rows`` into the table, at most once per batch."""
-        self._write([], rows, batch)
-        if len(self.changes.pieces()) >= self.FOLD_AT_PIECES:
-            self.fold()
+        self.changes.add(rows, lambda changes: self._merged(changes).sortWithinPartitions(*self.keys), batch)
 
     def read(self) -> DataFrame:
-        pieces = self.changes.pieces()
-        rows = self.changes.read(pieces)
-        return self._merged(rows) if len(pieces) > 1 else rows
-
-    def fold(self) -> None:
-        """Merge the recent upserts into one. An older piece joins in only once they have outgrown it."""
-        pieces = self.changes.pieces()
-        while len(pieces) > 2 and pieces[0].size > sum(piece.size for piece in pieces[1:]):
-            pieces = pieces[1:]
-        self._write(pieces, self.changes.read(pieces))
+        return self._merged(self.changes.read())
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self._merge())
-
-    def _write(self, old: Sequence[Piece], rows: DataFrame, batch: Batch | None = None) -> None:
-        self.changes.replace(old, self._merged(rows).sortWithinPartitions(*self.keys), batch)

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requited import schemas
+from requited.sources.catalog import create_namespace, create_table
 from requited.sources.tables import Batch, UpsertTable
 
 KEY = ("pk", "sk")
-_VERSIONED_ITEM = schemas.columns(schemas.TIMELINE_ITEM, written=schemas.LOG_POSITION)
+_PUT = schemas.columns(schemas.TIMELINE_ITEM, written=schemas.LOG_POSITION)
+_LATEST_PUT = "max(struct(written, partner_id, match_id))"
 
 
 def write_position(**known: Column) -> Column:
@@ -17,20 +19,54 @@ def write_position(**known: Column) -> Column:
 
 
 def _latest_write() -> list[Column]:
-    values = ("written", "partner_id", "match_id")
-    return [F.max(F.struct(*values))[name].alias(name) for name in values]
+    return [F.expr(f"{_LATEST_PUT}.{name} AS {name}") for name in ("written", "partner_id", "match_id")]
 
 
 class Timeline(UpsertTable):
-    """Each put carries its place in the log, so the outcome does not depend on batches, retries or replays."""
+    """Each put carries its place in the log, so the outcome does not depend on batches, retries or replays.
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, _VERSIONED_ITEM, KEY, _latest_write)
+    The catalog has the puts as the table ``timeline_puts``, and the current items as the view ``timeline``.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, location: str):
+        super().__init__(spark, location, _PUT, KEY, _latest_write)
+        self._spark, self._namespace, self._is_set_up = spark, namespace, False
+        self.table, self.view = f"{namespace}.timeline_puts", f"{namespace}.timeline"
+
+    def set_up(self) -> None:
+        """Create the namespace, the table and the view where absent."""
+        if self._is_set_up:
+            return
+        location = self.changes.root.qualified
+        create_namespace(self._spark, self._namespace, location.rpartition("/")[0])
+        create_table(self._spark, self.table, schemas.columns(_PUT, version=schemas.LONG), ("version",), location)
+        self._spark.sql(
+            f"""
+            CREATE VIEW IF NOT EXISTS {self.view} AS
+            SELECT pk, sk, {_LATEST_PUT}.partner_id AS partner_id, {_LATEST_PUT}.match_id AS match_id
+            FROM {self.table} GROUP BY pk, sk
+            """
+        )
+        self._update_partitions()
+        self._is_set_up = True
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self.set_up()
+        super().upsert(rows, batch)
+        self._update_partitions()
 
     def restore(self, items: DataFrame) -> None:
         """Load a backup, once. Any put replaces a restored item."""
         self.upsert(items.select(*schemas.TIMELINE_ITEM.names, write_position()), Batch("restore", 0))
 
     def items(self) -> DataFrame:
-        """The current item under every key."""
+        """The item that every key has now. Unlike the view, the result does not follow later writes."""
         return self.read().select(*schemas.TIMELINE_ITEM.names)
+
+    def _update_partitions(self) -> None:
+        """A put that is seen twice does no harm, so readers are right between the two statements as well."""
+        if latest := self.changes.latest():
+            now, before = ({f"PARTITION (version = {n})" for n in self.changes.parts(of)} for of in (latest, latest - 1))
+            self._spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(now)}")
+            if before - now:
+                self._spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {', '.join(before - now)}")

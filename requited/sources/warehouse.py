@@ -1,46 +1,47 @@
 """Where a deployment keeps its tables, logs and checkpoints."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from requited import schemas
-from requited.sources.inputs import no_rows
+from requited.sources.catalog import quoted
 from requited.sources.lake import Lake
-from requited.sources.logs import MATCH_TOPIC, SWIPE_TOPIC, open_log
+from requited.sources.logs import MATCH_TOPIC, SWIPE_TOPIC, FileLog, Log
 from requited.sources.paths import SharedPath
 from requited.sources.scratch import new_folder
-from requited.sources.tables import AppendTable, SnapshotTable
+from requited.sources.tables import AppendTable
 from requited.sources.timeline import Timeline
 
 
 class Warehouse:
-    """One root folder with a namespace of tables, the streams' checkpoints and, unless given, both logs."""
+    """One root folder with a catalog namespace of tables, the streams' checkpoints and, unless given, both logs."""
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
         namespace: str = "raw",
-        swipe_log: str | None = None,
-        match_log: str | None = None,
+        swipe_log: Log | None = None,
+        match_log: Log | None = None,
     ):
         self.spark = spark
         self.root = SharedPath(spark, location)
-        self.namespace = self.root / namespace
+        self.namespace = namespace
         self.checkpoints = self.root / "checkpoints" / namespace
-        self.swipe_log = open_log(spark, swipe_log or (self.root / "logs" / SWIPE_TOPIC).uri, SWIPE_TOPIC)
-        self.match_log = open_log(spark, match_log or (self.root / "logs" / MATCH_TOPIC).uri, MATCH_TOPIC)
-        self.lake = Lake(spark, self.table_location("lake"))
-        self.timeline = Timeline(spark, self.table_location("timeline"))
+        self.swipe_log = swipe_log or FileLog(spark, (self.root / "logs" / SWIPE_TOPIC).uri, SWIPE_TOPIC)
+        self.match_log = match_log or FileLog(spark, (self.root / "logs" / MATCH_TOPIC).uri, MATCH_TOPIC)
+        self.lake = Lake(spark, namespace, self.table_location("lake"))
+        self.timeline = Timeline(spark, namespace, self.table_location("timeline"))
         self.notifications = AppendTable(spark, self.table_location("notifications"), schemas.NOTIFICATION, "json")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, swipe_log: str | None = None, match_log: str | None = None) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"), swipe_log=swipe_log, match_log=match_log)
+    def fresh(cls, spark: SparkSession, swipe_log: Log | None = None, match_log: Log | None = None) -> "Warehouse":
+        """A new, empty warehouse in the cluster's shared folder, with a namespace of its own."""
+        return cls(spark, new_folder(spark, "warehouse"), f"raw_{uuid4().hex}", swipe_log, match_log)
 
     def table_location(self, name: str) -> str:
-        return (self.namespace / name).uri
+        return (self.root / self.namespace / name).uri
 
     def checkpoint(self, job: str) -> str:
         return (self.checkpoints / job).uri
@@ -49,31 +50,19 @@ class Warehouse:
         """The records that one job has set aside."""
         return AppendTable(self.spark, self.table_location(f"quarantine/{job}"), schemas.REJECTED_RECORD)
 
-    def lake_checkpoint(self) -> str:
-        """The ingestion checkpoint. It belongs to one life of the lake, so a reset leaves it behind."""
-        return self.checkpoint(f"lake-{self._lake_resets()}")
-
     def set_up(self, reset_lake: bool = False) -> None:
         """Create the namespace, the lake and the timeline where absent.
 
-        ``reset_lake`` drops the lake's rows and its checkpoint in one step, so ingestion starts over. Their files
-        stay until a retention policy removes them, which keeps a mistaken reset recoverable.
+        ``reset_lake`` first drops the lake with its checkpoint, so ingestion starts over. Their files stay until a
+        retention policy removes them, which keeps a mistaken reset recoverable.
         """
-        self.namespace.make_folder()
-        self.lake.create()
-        self.timeline.create()
         if reset_lake:
-            self.lake.overwrite(no_rows(self.spark, schemas.LAKE), progress={"resets": self._lake_resets() + 1})
+            self.lake.reset()
+        self.lake.set_up()
+        self.timeline.set_up()
 
     def describe(self) -> DataFrame:
-        """The row count and the sorted column names of the lake and the timeline, as they are stored now."""
-
-        def summary(name: str, table: SnapshotTable, rows: DataFrame) -> DataFrame:
-            names = F.lit(",".join(sorted(table.stored_definition()["columns"].keys() & rows.columns)))
-            return rows.agg(F.lit(name), F.count("*"), names).toDF("table_name", "row_count", "column_names")
-
-        lake = summary("lake", self.lake, self.lake.read())
-        return lake.unionByName(summary("timeline", self.timeline.changes, self.timeline.items()))
-
-    def _lake_resets(self) -> int:
-        return self.lake.progress().get("resets", 0)
+        """The row count and the sorted column names of the lake and the timeline, as the catalog has them now."""
+        tables = {"lake": self.spark.table(self.lake.table), "timeline": self.spark.table(self.timeline.view)}
+        facts = [f"('{name}', {rows.count()}L, {quoted(','.join(sorted(rows.columns)))})" for name, rows in tables.items()]
+        return self.spark.sql(f"VALUES {', '.join(facts)}").toDF("table_name", "row_count", "column_names")

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requited import schemas
-from requited.operators.enrichment import batch_enricher, enrich_swipes
+from requited.operators.enrichment import UserDimension, enrich_swipes
 from requited.operators.records import decode_matches, decode_swipes, encode_matches, encode_swipes, is_valid, rejected
 from requited.operators.timelines import timeline_puts
-from requited.sources.catalog import CatalogLake
-from requited.sources.lake import PARTITION
+from requited.sources.catalog import PARTITION, CatalogLake
 from requited.sources.logs import Log
 from requited.sources.tables import AppendTable, Batch
 from requited.sources.timeline import write_position
@@ -46,22 +45,27 @@ def _publish(records: DataFrame, log: Log, run: StreamRun | None) -> StreamingQu
 
 
 def start_lake_ingestion(
-    warehouse: Warehouse, users: DataFrame, every: str | None = DEFAULT_INTERVAL
+    warehouse: Warehouse, users: UserDimension, every: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append the swipe log to the lake exactly once, from its earliest record. Undecodable records stay, as nulls."""
-    warehouse.set_up()
-    run = StreamRun(warehouse.lake_checkpoint(), every)
-    enrich = batch_enricher(users)
+    run = StreamRun(warehouse.lake.checkpoint, every)
 
     def append(records: DataFrame, batch: Batch) -> None:
-        warehouse.lake.store(enrich(decode_swipes(records)), batch)
+        warehouse.lake.store(users.enrich(decode_swipes(records)), batch)
 
     return start_batches(warehouse.swipe_log.subscribe(run.checkpoint), append, run)
 
 
-def start_catalog_ingestion(log: Log, users: DataFrame, lake: CatalogLake, run: StreamRun) -> StreamingQuery:
-    """The same ingestion into a catalog table, whose own streaming sink makes it exactly once."""
-    rows = enrich_swipes(decode_swipes(log.subscribe(run.checkpoint)), users)
+def start_catalog_ingestion(
+    log: Log, users: DataFrame, lake: CatalogLake, run: StreamRun, files_per_partition: int = 2
+) -> StreamingQuery:
+    """The same ingestion into a table of any format, whose own streaming sink makes it exactly once.
+
+    A batch leaves at most ``files_per_partition`` in a partition, and a crowded region is shared by that many tasks.
+    """
+    swipes = decode_swipes(log.subscribe(run.checkpoint))
+    share = F.pmod(F.hash(*schemas.SWIPE.names, "ingest_time"), F.lit(files_per_partition))
+    rows = enrich_swipes(swipes, users).repartition(*PARTITION, share)
     writer = rows.writeStream.format(lake.table_format).partitionBy(*PARTITION).trigger(**run.trigger())
     return writer.toTable(lake.table, checkpointLocation=run.checkpoint)
 
@@ -72,7 +76,7 @@ def start_match_consumer(warehouse: Warehouse, every: str | None = DEFAULT_INTER
     The consumer resumes from its saved position, or else starts at the earliest record. Each of the three writes
     skips a batch that it already has, so a stop between them loses and doubles nothing.
     """
-    warehouse.set_up()
+    warehouse.timeline.set_up()
     run = StreamRun(warehouse.checkpoint("match-consumer"), every)
     quarantine = warehouse.quarantine("match-consumer")
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from requited.functions.pairs import has_both_ids
-from requited.operators.enrichment import batch_enricher
+from requited.operators.enrichment import UserDimension
 from requited.operators.rates import match_velocity
 from requited.operators.records import decode_swipes
 from requited.operators.trends import counts_by_client_hour, daily_trends
@@ -53,12 +53,11 @@ def velocity_counters(spark: SparkSession, location: str) -> Counters:
     return Counters(_sums(spark, location, columns(second_start=TIME), "matches"), match_velocity)
 
 
-def trend_counters(spark: SparkSession, location: str, users: DataFrame) -> Counters:
+def trend_counters(spark: SparkSession, location: str, users: UserDimension) -> Counters:
     """The daily trends, straight from the records of the swipe log."""
     keys = columns(swipe_date=TIME, region=TEXT, subscription_tier=TEXT)
     table = _sums(spark, location, keys, "total_swipes", "total_likes")
-    enrich = batch_enricher(users)
-    return Counters(table, lambda records: daily_trends(enrich(decode_swipes(records))))
+    return Counters(table, lambda records: daily_trends(users.enrich(decode_swipes(records))))
 
 
 def client_hour_counters(spark: SparkSession, location: str) -> Counters:

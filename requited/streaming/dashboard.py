@@ -1,5 +1,7 @@
 """The tables behind the live dashboard."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,15 +11,20 @@ from requited.operators.rates import CHART_POINTS, match_stats, rate_chart, rece
 from requited.schemas import INT, LONG, MATCH_DELIVERY, TEXT, TIME, columns
 from requited.sources.tables import Batch, SnapshotTable
 from requited.streaming.counters import velocity_counters
-from requited.streaming.runtime import StreamRun, start_batches
+from requited.streaming.runtime import StreamRun, cached, start_batches
 
-_STATS = columns(total_matches=LONG, current_second=TIME, matches_per_second=LONG, peak_rate=LONG, peak_second=TIME)
-_CHART_POINT = columns(point_no=INT, second_start=TIME, matches=LONG)
-_LISTED_MATCH = columns(columns(list_no=INT), MATCH_DELIVERY, time_label=TEXT)
+# Each row of a snapshot has one of these three.
+_PANELS = columns(
+    stats=columns(total_matches=LONG, current_second=TIME, matches_per_second=LONG, peak_rate=LONG, peak_second=TIME),
+    chart=columns(point_no=INT, second_start=TIME, matches=LONG),
+    recent=columns(columns(list_no=INT), MATCH_DELIVERY, time_label=TEXT),
+)
+# Enough for a reader to finish with the snapshot that it has opened.
+_SNAPSHOTS_KEPT = 60
 
 
 class Dashboard:
-    """After each batch: fresh ``stats``, the ``chart`` of the last seconds and the list of ``recent`` matches.
+    """After each batch, one snapshot of the figures, the chart of the last seconds and the list of recent matches.
 
     The count of every second stays stored, because a late delivery can raise any second to a new peak. A batch
     only reads the seconds from just before its own earliest delivery onward.
@@ -25,29 +32,40 @@ class Dashboard:
 
     def __init__(self, spark: SparkSession, location: str):
         self.velocity = velocity_counters(spark, f"{location}/velocity")
-        self.stats = SnapshotTable(spark, f"{location}/stats", _STATS)
-        self.chart = SnapshotTable(spark, f"{location}/chart", _CHART_POINT)
-        self.recent = SnapshotTable(spark, f"{location}/recent", _LISTED_MATCH)
+        self.snapshot = SnapshotTable(spark, f"{location}/snapshot", _PANELS, keep=_SNAPSHOTS_KEPT)
 
     def start(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
-        if not self.stats.exists():
-            self.stats.overwrite(match_stats(self.velocity.read()))
-        return start_batches(deliveries, self._refresh, run)
+        return start_batches(deliveries, self._handle, run)
 
     def read(self) -> DataFrame:
-        return self.stats.read()
+        """The figures: total matches, current rate and peak rate."""
+        return self._panel("stats") if self.snapshot.latest() else match_stats(self.velocity.read())
+
+    def chart(self) -> DataFrame:
+        return self._panel("chart")
+
+    def recent(self) -> DataFrame:
+        return self._panel("recent")
+
+    def _panel(self, name: str) -> DataFrame:
+        return self.snapshot.read().where(F.isnotnull(name)).select(f"{name}.*")
 
-    def _refresh(self, deliveries: DataFrame, batch: Batch) -> None:
-        received, earliest_us = deliveries.agg(F.count("*"), F.min(F.unix_micros("received_at"))).first()
-        if not received:
-            return
-        self.velocity.add(deliveries, batch)
-        listed = self.recent.read().select(*MATCH_DELIVERY.names)
-        self.recent.overwrite(recent_deliveries(deliveries.unionByName(listed)), batch)
+    def _handle(self, deliveries: DataFrame, batch: Batch) -> None:
+        with cached(deliveries):
+            received, earliest_us = deliveries.agg(F.count("*"), F.min(F.unix_micros("received_at"))).first()
+            if received:
+                self.velocity.add(deliveries, batch)
+                self._refresh(deliveries, self.snapshot.progress().get("total", 0) + received, earliest_us, batch)
 
+    def _refresh(self, deliveries: DataFrame, total: int, earliest_us: int, batch: Batch) -> None:
         since = F.timestamp_micros(F.lit(earliest_us - CHART_POINTS * micros(SECOND)))
         affected = self.velocity.read().where(F.col("second_start") >= since)
-        self.chart.overwrite(rate_chart(affected), batch)
-        total = self.stats.progress().get("total", 0) + received
-        stats = match_stats(affected.union(self.stats.read().select("peak_second", "peak_rate").dropna()))
-        self.stats.overwrite(stats.withColumn("total_matches", F.lit(total).cast("bigint")), batch, {"total": total})
+        earlier_peak = self._panel("stats").select("peak_second", "peak_rate")
+        panels = {
+            "stats": match_stats(affected.union(earlier_peak)).withColumn("total_matches", F.lit(total).cast("bigint")),
+            "chart": rate_chart(affected),
+            "recent": recent_deliveries(deliveries.unionByName(self.recent().select(*MATCH_DELIVERY.names))),
+        }
+        packed = [rows.select(F.struct(*_PANELS[name].dataType.names).alias(name)) for name, rows in panels.items()]
+        snapshot = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), packed)
+        self.snapshot.overwrite(snapshot, batch, {"total": total})

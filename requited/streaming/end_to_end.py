@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from requited.operators.compaction import compact
-from requited.operators.trends import register_trends_view
+from requited.operators.enrichment import UserDimension
+from requited.sources.lake import RowCountError
 from requited.sources.logs import EARLIEST
 from requited.sources.warehouse import Warehouse
 from requited.streaming.consumers import publish_swipes, start_lake_ingestion, start_match_consumer
@@ -15,16 +16,12 @@ from requited.streaming.runtime import StreamRun, finish
 from requited.streaming.wait_state import WaitPolicy
 
 
-class RowCountError(RuntimeError):
-    """The lake does not hold as many rows as were written to it."""
-
-
 def start_live_path(
     warehouse: Warehouse, requests: DataFrame, run: StreamRun, policy: WaitPolicy = WaitPolicy()
 ) -> Iterator[StreamingQuery]:
     """Start the intake, the matcher and the match consumer, each when the caller asks for the next."""
     yield publish_swipes(requests, warehouse.swipe_log, run.part("intake"))
-    yield from start_matcher(warehouse.swipe_log, warehouse.match_log, run.part("matcher"), EARLIEST, policy)
+    yield start_matcher(warehouse.swipe_log, warehouse.match_log, run.part("matcher"), EARLIEST, policy)
     yield start_match_consumer(warehouse, run.every)
 
 
@@ -41,7 +38,7 @@ def run_live_path(warehouse: Warehouse, requests: DataFrame, run: StreamRun, pol
             finish(stage)
 
 
-def run_analytics_path(warehouse: Warehouse, users: DataFrame, expected_rows: int | None = None) -> DataFrame:
+def run_analytics_path(warehouse: Warehouse, users: UserDimension, expected_rows: int | None = None) -> DataFrame:
     """Bring the lake up to date with the swipe log, compact it, verify it and return the trends view.
 
     The compacted lake must hold ``expected_rows`` or, if that is not given, as many rows as ingestion left in it.
@@ -50,7 +47,6 @@ def run_analytics_path(warehouse: Warehouse, users: DataFrame, expected_rows: in
     finish(start_lake_ingestion(warehouse, users, every=None))
     expected_rows = lake.read().count() if expected_rows is None else expected_rows
     compact(lake)
-    rows = lake.read()
-    if (stored_rows := rows.count()) != expected_rows:
-        raise RowCountError(f"{lake.root.uri} holds {stored_rows} rows instead of {expected_rows}")
-    return register_trends_view(rows)
+    if (stored_rows := lake.read().count()) != expected_rows:
+        raise RowCountError(f"{lake.table} holds {stored_rows} rows instead of {expected_rows}")
+    return lake.trends()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requited.operators.ordering import top_per_group
 from requited.schemas import LONG, TEXT, columns
-from requited.sources.tables import Batch, StateTable
+from requited.sources.tables import Batch, SnapshotTable
 from requited.streaming.runtime import StreamRun, start_batches
 
 _COUNTER = columns(key_role=TEXT, key_id=TEXT, swipes=LONG)
@@ -20,7 +20,7 @@ class HotKeys:
     """
 
     def __init__(self, spark: SparkSession, location: str, counters: int = 999):
-        self.summary = StateTable(spark, location, _COUNTER)
+        self.summary = SnapshotTable(spark, location, _COUNTER, keep=1)
         self._counters = counters
 
     def start(self, swipes: DataFrame, run: StreamRun) -> StreamingQuery:

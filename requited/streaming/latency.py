@@ -12,7 +12,8 @@ from requited.operators.joins import narrowed_to
 from requited.operators.ordering import with_preceding
 from requited.schemas import LONG, TEXT, TIME, columns
 from requited.sources.tables import AppendTable, Batch
-from requited.streaming.recent_rows import BEGINNING, RecentRows
+from requited.streaming.clock import BEGINNING
+from requited.streaming.recent_rows import RecentRows
 from requited.streaming.runtime import StreamRun, start_batches
 
 LATENCY = columns(delivery_id=LONG, match_id=TEXT, liked_at=TIME, latency_ms=LONG)
@@ -81,4 +82,4 @@ class NotificationLatency:
         decidable = events.unionByName(self._likes_and_unanswered()).where(time < clocks["like_clock"])
         relevant = narrowed_to(decidable, decidable.where(~is_like), _DIRECTION)
         self.answered.append(_latest_like_before(relevant, self._reach), batch)
-        self.events.advance(events, max(clocks.values()), min(clocks.values()) - micros(self._reach), batch, **clocks)
+        self.events.advance(events, min(clocks.values()) - micros(self._reach), batch, **clocks)

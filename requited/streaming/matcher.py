@@ -7,42 +7,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requited.functions.pairs import match_id, recipient, sender
-from requited.functions.times import MINUTE, micros
+from requited.functions.times import HOUR, micros
 from requited.operators.records import decode_matches, decode_swipes, encode_matches, is_valid, rejected
 from requited.schemas import LONG, TEXT, TIME, columns
 from requited.sources.logs import LATEST, Log
-from requited.sources.tables import AppendTable
-from requited.streaming.runtime import StreamRun, start_batches, start_stateful
-from requited.streaming.wait_state import WaitPolicy, ended_waits, stored_waits
+from requited.sources.tables import AppendTable, Batch
+from requited.streaming.runtime import StreamRun, start_stateful
+from requited.streaming.wait_state import EXPIRED, MATCHED, WaitPolicy, stored_waits, wait_events
 
 EXPIRED_LIKE = columns(request_id=LONG, waiting_user_id=TEXT, awaited_user_id=TEXT, expired_at=TIME, repeat_likes=LONG)
 
 
-def match_stream(swipes: DataFrame, policy: WaitPolicy, run: StreamRun) -> DataFrame:
-    """The matches in a stream of decoded swipe records, each with the log position of its completing like.
+def _matches(events: DataFrame) -> DataFrame:
+    """The matches among wait events, each with the log position of its completing like.
 
     The match id is that position and a digest of the like. It is the same after any restart, and leads from a
     published match back to the record that caused it.
     """
     digest = F.substring(match_id("liked_us"), 1, 16)
-    return (
-        ended_waits(swipes, "log_time", policy, run)
-        .where("matched")
-        .select(
-            F.concat_ws(".", "log_partition", "log_offset", digest).alias("match_id"),
-            recipient().alias("user_a_id"),
-            sender().alias("user_b_id"),
-            F.unix_millis(F.timestamp_micros("liked_us")).alias("match_timestamp"),
-            F.timestamp_micros("liked_us").alias("matched_at"),
-            "origin_id",
-        )
+    return events.where(F.col("event") == MATCHED).select(
+        F.concat_ws(".", "log_partition", "log_offset", digest).alias("match_id"),
+        recipient().alias("user_a_id"),
+        sender().alias("user_b_id"),
+        F.unix_millis(F.timestamp_micros("liked_us")).alias("match_timestamp"),
+        F.timestamp_micros("liked_us").alias("matched_at"),
+        "origin_id",
     )
 
 
-def publish_match_stream(swipes: DataFrame, sink: Log, policy: WaitPolicy, run: StreamRun) -> StreamingQuery:
-    """Start publishing the matches in a stream of decoded swipe records to ``sink``."""
-    records = encode_matches(match_stream(swipes, policy, run), "matched_at", "origin_id")
-    return start_stateful(records, sink.publish, run, emits_when_idle=False)
+def _rejects(events: DataFrame) -> DataFrame:
+    restored = {"log_partition": F.col("log_partition").cast("int"), "log_time": F.timestamp_micros("liked_us")}
+    records = events.where(~F.col("event").isin(MATCHED, EXPIRED)).withColumns(restored)
+    return rejected(records.withColumnRenamed("event", "reason"), "swipe_log")
+
+
+def publish_match_stream(
+    swipes: DataFrame,
+    sink: Log,
+    run: StreamRun,
+    policy: WaitPolicy = WaitPolicy(),
+    quarantine: AppendTable | None = None,
+) -> StreamingQuery:
+    """Start publishing the matches in a stream of decoded swipe records to ``sink``, and its rejects to ``quarantine``."""
+
+    def store(events: DataFrame, batch: Batch) -> None:
+        sink.publish(encode_matches(_matches(events), "matched_at", "origin_id"), batch)
+        if quarantine is not None:
+            quarantine.append(_rejects(events).hint("rebalance"), batch)
+
+    return start_stateful(wait_events(swipes, "log_time", policy, run).where(F.col("event") != EXPIRED), store, run)
 
 
 def start_matcher(
@@ -52,16 +65,13 @@ def start_matcher(
     start: str = LATEST,
     policy: WaitPolicy = WaitPolicy(),
     quarantine: AppendTable | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Find mutual likes in the swipe log and publish them to the match log.
 
     Undecodable records go to ``quarantine``. Without one the matcher is strict and fails on the first of them.
     """
     swipes = decode_swipes(source.subscribe(run.checkpoint, start), strict=quarantine is None)
-    queries = [publish_match_stream(swipes, sink, policy, run)]
-    if quarantine is not None:
-        queries.append(start_batches(rejected(swipes, "swipe_log"), quarantine.append, run.part("quarantine")))
-    return queries
+    return publish_match_stream(swipes, sink, run, policy, quarantine)
 
 
 def published_matches(log: Log) -> DataFrame:
@@ -110,22 +120,22 @@ def _as_expired(waits: DataFrame, lifetime: timedelta) -> DataFrame:
 
 
 class LikeExpiry:
-    """Appends a row when the stream's time passes an unanswered like's deadline, and frees that like's state."""
+    """Appends a row, and frees the state, once the stream's clock is the policy's grace past a like's deadline."""
 
-    def __init__(self, spark: SparkSession, location: str, policy: WaitPolicy = WaitPolicy(lateness=MINUTE)):
+    def __init__(self, spark: SparkSession, location: str, policy: WaitPolicy = WaitPolicy(grace=HOUR)):
         self.expiries = AppendTable(spark, location, EXPIRED_LIKE)
         self.policy = policy
 
     def start(self, requests: DataFrame, run: StreamRun) -> StreamingQuery:
         swipes = requests.withColumnRenamed("request_id", "origin_id")
-        ended = ended_waits(swipes, "ingest_time", self.policy, run)
-        expired = _as_expired(ended.where(~F.col("matched")), self.policy.lifetime)
+        events = wait_events(swipes, "ingest_time", self.policy, run)
+        expired = _as_expired(events.where(F.col("event") == EXPIRED), self.policy.lifetime)
         return start_stateful(expired, self.expiries.append, run)
 
     def read(self) -> DataFrame:
         return self.expiries.read()
 
     def expired_by(self, now: Column, run: StreamRun) -> DataFrame:
-        """With the stream stopped: the stored expiries, and those due by ``now`` that the watermark holds back."""
+        """With the stream stopped: the stored expiries, and those due by ``now`` that the grace holds back."""
         waiting = _as_expired(stored_waits(self.expiries.spark, run), self.policy.lifetime)
         return self.expiries.read().unionByName(waiting.where(F.col("expired_at") <= now))

@@ -6,44 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from requited.sources.tables import Batch, StateTable
-
-# Stream clocks are epoch microseconds. These lie beyond every real time and leave room for arithmetic.
-BEGINNING, END = -(2**62), 2**62
+from requited.sources.tables import Batch, Increments
+from requited.streaming.clock import BEGINNING
 
 
 def latest_us(rows: DataFrame, time: str, so_far: int = BEGINNING) -> int:
-    """A stream's clock after these rows."""
+    """The greatest time after these rows."""
     return rows.agg(F.greatest(F.max(F.unix_micros(time)), F.lit(so_far))).first()[0]
 
 
-class RecentRows:
-    """Rows from a moving horizon onward. A batch writes only its own, and they go once the horizon has passed them.
+class RecentRows(Increments):
+    """Rows from a moving ``horizon`` onward. A batch writes only its own, and scans skip the files that are too old.
 
     Every batch scans this state, so it suits batches of a minute or more. Advance it after the batch's outputs are
     stored: a batch that is repeated then meets the same state again, or is known to be done.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, time: str):
-        self._table = StateTable(spark, location, schema)
+        super().__init__(spark, location, schema)
         self._time = time
 
-    def has(self, batch: Batch) -> bool:
-        """Whether this batch has been handled to its end."""
-        return self._table.has(batch)
-
-    def progress(self) -> dict[str, Any]:
-        """The ``horizon``, and whatever else the last :meth:`advance` was given."""
-        return {"horizon": BEGINNING, **self._table.progress()}
+    @property
+    def horizon(self) -> int:
+        return self.progress().get("horizon", BEGINNING)
 
     def read(self) -> DataFrame:
-        return self._from(self._table.read(), self.progress()["horizon"])
+        return self._from(super().read(), self.horizon)
 
-    def advance(self, new_rows: DataFrame, latest: int, horizon: int, batch: Batch, **progress: Any) -> None:
-        """Add rows, none later than ``latest``, and forget all before ``horizon``, which never moves back."""
-        horizon = max(horizon, self.progress()["horizon"])
-        past = [piece for piece in self._table.pieces() if int(piece.label) < horizon]
-        self._table.replace(past, self._from(new_rows, horizon), batch, {**progress, "horizon": horizon}, str(latest))
+    def advance(self, new_rows: DataFrame, horizon: int, batch: Batch, **progress: Any) -> None:
+        """Add rows and forget all before ``horizon``, which never moves back."""
+        horizon = max(horizon, self.horizon)
+        self.add(new_rows, lambda rows: self._from(rows, horizon), batch, {**progress, "horizon": horizon})
 
     def _from(self, rows: DataFrame, horizon: int) -> DataFrame:
-        return rows.where(F.unix_micros(self._time) >= horizon)
+        return rows.where(F.col(self._time) >= F.timestamp_micros(F.lit(horizon)))

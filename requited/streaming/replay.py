@@ -1,7 +1,7 @@
 """Running a streaming job over stored history, for backfills and for checking a job against known results."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requited.functions.search import count_up_to
 from requited.session import STEP_SETTINGS, temporary_settings
-from requited.sources.logs import per_partition
+from requited.sources.logs import FileLog, per_partition
 from requited.sources.scratch import shared_folder
 from requited.streaming.runtime import StreamRun, finish
 
@@ -55,14 +55,13 @@ class Replay:
             segmented.write.partitionBy("segment").parquet(self._staged.uri)
         self._waiting = [f"segment={number}" for number in sorted(self._staged.partition_values("segment"), key=int)]
 
-    @property
-    def location(self) -> str:
-        """The folder to which segments are delivered."""
-        return self._delivered.uri
+    def as_log(self, topic: str) -> FileLog:
+        """The delivered log records as a log. A segment is bounded, but not sorted, so it is read as one batch."""
+        return FileLog(self._spark, self._delivered.uri, topic, max_batch_bytes=None)
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
-        return self._spark.readStream.load(self.location, "parquet", self._schema, recursiveFileLookup=True)
+        return self._spark.readStream.load(self._delivered.uri, "parquet", self._schema, recursiveFileLookup=True)
 
     def deliveries(self) -> Iterator[bool]:
         """Deliver the next segment on every iteration, and tell whether it is the last. An empty table has one.
@@ -77,11 +76,10 @@ class Replay:
             yield not self._waiting
             segment.discard()
 
-    def feed(self, start: Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]) -> None:
+    def feed(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
         """After each delivery, start the job from its checkpoint and wait until it has caught up and stopped."""
         for _ in self.deliveries():
-            started = start(self.stream())
-            finish(*started if isinstance(started, Sequence) else [started])
+            finish(start(self.stream()))
 
 
 def progress_by_offset(records: DataFrame) -> tuple[Column, list[int]]:

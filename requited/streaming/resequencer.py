@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from requited.functions.times import MINUTE, floor_div, micros
 from requited.operators.ordering import with_preceding
 from requited.operators.records import POSITIONED_SWIPE, decode_swipes, is_valid, rejected
+from requited.schemas import LOG_POSITION
 from requited.sources.logs import per_partition
 from requited.sources.scratch import materialize
 from requited.sources.tables import AppendTable, Batch
-from requited.streaming.recent_rows import BEGINNING, END, RecentRows
+from requited.streaming.clock import BEGINNING, END
+from requited.streaming.recent_rows import RecentRows
 from requited.streaming.runtime import StreamRun, start_batches
 
 _BLOCK_OFFSETS = 10_000
@@ -25,6 +27,8 @@ class Resequencer:
     Every partition has its own clock, the greatest time it has shown. A record more than ``lateness`` behind its
     partition's clock is quarantined as ``late``. Everything before the slowest clock minus ``lateness`` is therefore
     complete. Spark's watermark follows the fastest partition instead, and would drop a slow one's records.
+
+    A release is sorted into small files, so ``ordered.stream()`` hands on even a long backlog in bounded steps.
     """
 
     def __init__(
@@ -47,8 +51,8 @@ class Resequencer:
     def close(self) -> None:
         """The log has ended: release all that is held."""
         remaining = self.held.read()
-        self.ordered.append(remaining, Batch("close", 0))
-        self.held.advance(remaining, END, END, Batch("close", 0))
+        self._release(remaining, Batch("close", 0))
+        self.held.advance(remaining, END, Batch("close", 0))
 
     def _handle(self, records: DataFrame, batch: Batch) -> None:
         if self.held.has(batch):
@@ -65,8 +69,11 @@ class Resequencer:
         likes = judged.where(is_valid()).select(*POSITIONED_SWIPE.names)
         due = self.held.read().unionByName(likes).where(F.unix_micros("log_time") < complete_before)
         self._quarantine.append(rejected(judged, "swipe_log"), batch)
-        self.ordered.append(due, batch)
-        self.held.advance(likes, max(shown.values(), default=BEGINNING), complete_before, batch, clocks=new_clocks)
+        self._release(due, batch)
+        self.held.advance(likes, complete_before, batch, clocks=new_clocks)
+
+    def _release(self, likes: DataFrame, batch: Batch) -> None:
+        self.ordered.append(likes.orderBy(*LOG_POSITION.names), batch, is_sorted=True)
 
     def _judge(self, records: DataFrame, clocks: dict[str, int]) -> DataFrame:
         """Decode the records, and give the late ones that ``reason``."""

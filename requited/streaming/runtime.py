@@ -43,9 +43,9 @@ class StreamRun:
     def has_state(self, spark: SparkSession) -> bool:
         return (SharedPath(spark, self.checkpoint) / "state").exists()
 
-    def read_state(self, spark: SparkSession) -> DataFrame:
-        """The stream's state store as of its last finished batch, with the columns ``key`` and ``value``."""
-        return spark.read.load(self.checkpoint, "statestore")
+    def read_state(self, spark: SparkSession, **options: str) -> DataFrame:
+        """The stream's state store as of its last finished batch."""
+        return spark.read.load(self.checkpoint, "statestore", **options)
 
 
 class StreamJob(Protocol):
@@ -69,14 +69,8 @@ def start_batches(rows: DataFrame, handle: Callable[[DataFrame, Batch], None], r
     return rows.writeStream.foreachBatch(on_batch).trigger(**run.trigger()).start(checkpointLocation=run.checkpoint)
 
 
-def start_stateful(
-    rows: DataFrame, store: Callable[[DataFrame, Batch], None], run: StreamRun, emits_when_idle: bool = True
-) -> StreamingQuery:
-    """Like :func:`start_batches` for a plan that uses the state store.
-
-    Unless the plan ``emits_when_idle``, no batch is run just because the watermark has moved; the next batch with
-    rows evicts the old state.
-    """
+def start_stateful(rows: DataFrame, store: Callable[[DataFrame, Batch], None], run: StreamRun) -> StreamingQuery:
+    """Like :func:`start_batches` for a plan that uses the state store."""
 
     def handle(batch_rows: DataFrame, batch: Batch) -> None:
         # State only advances when every row is computed, even if ``store`` has seen the batch before.
@@ -85,7 +79,6 @@ def start_stateful(
                 store(batch_rows, batch)
 
     settings = {key: rows.sparkSession.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
-    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(emits_when_idle)
     if run.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
     with temporary_settings(rows.sparkSession, settings):

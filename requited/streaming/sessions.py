@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requited.functions.times import MINUTE, micros, period_number
 from requited.schemas import LONG, TEXT, TIME, columns
-from requited.sources.scratch import materialize
-from requited.sources.tables import AppendTable, Batch, StateTable
-from requited.streaming.recent_rows import BEGINNING, latest_us
+from requited.sources.tables import AppendTable, Batch, SnapshotTable
+from requited.streaming.clock import BEGINNING
+from requited.streaming.recent_rows import latest_us
 from requited.streaming.runtime import StreamRun, start_batches
 
 SESSION = columns(user_id=TEXT, session_start=TIME, session_end=TIME, swipes=LONG, likes=LONG, targets=LONG)
@@ -62,11 +62,14 @@ def _as_sessions(activity: DataFrame) -> DataFrame:
 
 
 class Sessions:
-    """Appends a session to ``closed`` once the stream, which is in time order, is more than ``gap`` past its end."""
+    """Appends a session to ``closed`` once the stream, which is in time order, is more than ``gap`` past its end.
+
+    A batch writes its sessions once. Those that have ended are summed up from there, and the next batch skips them.
+    """
 
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = 30 * MINUTE):
         self.closed = AppendTable(spark, f"{location}/closed", SESSION)
-        self.open = StateTable(spark, f"{location}/open", _ACTIVITY)
+        self._activity = SnapshotTable(spark, f"{location}/activity", _ACTIVITY, keep=1)
         self._gap = gap
 
     def start(self, swipes: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -74,13 +77,19 @@ class Sessions:
 
     def read(self) -> DataFrame:
         """With the stream stopped: all sessions, the open ones as they stand."""
-        return self.closed.read().unionByName(_as_sessions(self.open.read()))
+        return self.closed.read().unionByName(_as_sessions(self.open()))
+
+    def open(self) -> DataFrame:
+        """The sessions that can still go on, one row per target."""
+        return self._activity.read().where(self._can_go_on())
+
+    def _clock(self) -> int:
+        return self._activity.progress().get("clock", BEGINNING)
+
+    def _can_go_on(self) -> Column:
+        return F.unix_micros("end") + micros(self._gap) >= self._clock()
 
     def _handle(self, swipes: DataFrame, batch: Batch) -> None:
-        if self.open.has(batch):
-            return
-        clock = latest_us(swipes, "ingest_time", self.open.progress().get("clock", BEGINNING))
-        activity = materialize(_join_up(_activity(swipes).unionByName(self.open.read()), self._gap), "activity")
-        can_go_on = F.unix_micros("end") + micros(self._gap) >= clock
-        self.closed.append(_as_sessions(activity.where(~can_go_on)), batch)
-        self.open.overwrite(activity.where(can_go_on), batch, {"clock": clock})
+        clock = latest_us(swipes, "ingest_time", self._clock())
+        self._activity.overwrite(_join_up(_activity(swipes).unionByName(self.open()), self._gap), batch, {"clock": clock})
+        self.closed.append(_as_sessions(self._activity.read().where(~self._can_go_on())), batch)

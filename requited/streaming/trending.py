@@ -2,24 +2,37 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requited.functions.pairs import is_like_of_another
-from requited.functions.times import HOUR, MINUTE, interval_text
+from requited.functions.times import DAY, HOUR, MINUTE, interval_text, micros
+from requited.operators.joins import narrowed_to
 from requited.schemas import LONG, TEXT, TIME, columns
-from requited.sources.tables import AppendTable
-from requited.streaming.runtime import StreamRun, start_stateful
+from requited.sources.tables import AppendTable, Batch, UpsertTable
+from requited.streaming.clock import BEGINNING, END, confirmed_time
+from requited.streaming.recent_rows import RecentRows
+from requited.streaming.runtime import StreamRun, start_batches
 
 TRENDING_TARGET = columns(window_start=TIME, target_id=TEXT, fans=LONG, likes=LONG)
+_LIKE = columns(user_id=TEXT, target_id=TEXT, ingest_time=TIME)
+_KEY = ("window_start", "target_id")
+
+
+def _fullest() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("fans", "likes")]
+
+
+def _from(time_us: int) -> Column:
+    return F.col("ingest_time") >= F.timestamp_micros(F.lit(time_us))
 
 
 class TrendingTargets:
-    """Appends a window's crowded targets when the watermark closes it, which also frees its state.
+    """Writes a window's crowded targets when the stream's clock passes its end.
 
-    The state is one small row per window, target and fan, so a crowd spreads over all partitions. A window's rows
-    all leave the store in the same batch, where counting them gives the exact number of fans.
+    Likes are remembered for ``memory``, so one that comes late corrects its closed windows. One that is later
+    still is put into the table ``too_late``. Spark's own windows would drop both without trace.
     """
 
     def __init__(
@@ -29,37 +42,53 @@ class TrendingTargets:
         min_fans: int = 10,
         length: timedelta = HOUR,
         slide: timedelta = 15 * MINUTE,
-        lateness: timedelta = MINUTE,
+        memory: timedelta = 10 * DAY,
     ):
-        self.closed = AppendTable(spark, location, TRENDING_TARGET)
+        self.closed = UpsertTable(spark, f"{location}/closed", TRENDING_TARGET, _KEY, _fullest)
+        self.likes = RecentRows(spark, f"{location}/likes", _LIKE, "ingest_time")
+        self.too_late = AppendTable(spark, f"{location}/too_late", _LIKE)
         self._min_fans = min_fans
         self._window = (interval_text(length), interval_text(slide))
-        self._lateness = interval_text(lateness)
+        self._length_us, self._memory_us = micros(length), micros(memory)
 
     def start(self, swipes: DataFrame, run: StreamRun) -> StreamingQuery:
-        per_fan = (
-            swipes.where(is_like_of_another())
-            .withWatermark("ingest_time", self._lateness)
-            .groupBy(F.window("ingest_time", *self._window), "target_id", "user_id")
-            .count()
-        )
-        return start_stateful(per_fan, lambda rows, batch: self.closed.append(self._crowded(rows), batch), run)
+        return start_batches(swipes.where(is_like_of_another()).select(*_LIKE.names), self._handle, run)
 
     def read(self) -> DataFrame:
         return self.closed.read()
 
-    def with_open_windows(self, run: StreamRun) -> DataFrame:
-        """With the stream stopped: the closed windows, and the open ones as its state store has them."""
-        spark = self.closed.spark
-        if not run.has_state(spark):
-            return self.closed.read()
-        per_fan = run.read_state(spark).select("key.*", "value.count")
-        return self.closed.read().unionByName(self._crowded(per_fan))
+    def with_open_windows(self) -> DataFrame:
+        """With the stream stopped: the closed windows, and the open ones as they stand."""
+        closed_us = self.likes.progress().get("closed", BEGINNING)
+        return self.closed.read().unionByName(self._crowded(self.likes.read(), closed_us, END))
+
+    def _handle(self, likes: DataFrame, batch: Batch) -> None:
+        before, is_in_memory = self.likes.progress(), _from(self.likes.horizon + self._length_us)
+        time, closed_us = F.unix_micros("ingest_time"), before.get("closed", BEGINNING)
+        count, too_late, earliest_us, median_us = likes.agg(
+            F.count("*"), F.count_if(~is_in_memory), F.min(F.when(is_in_memory, time)), F.percentile_approx(time, 0.5)
+        ).first()
+        if not count or self.likes.has(batch):
+            return
+        now_us = max(closed_us, confirmed_time(median_us, count, before.get("median", BEGINNING)))
+        timely = likes.where(is_in_memory)
+        known = timely.unionByName(self.likes.read())
+        windows = self._crowded(known, closed_us, now_us)
+        if earliest_us is not None and earliest_us < closed_us:
+            revisited = narrowed_to(known, timely.where(~_from(closed_us)), ["target_id"])
+            windows = windows.unionByName(self._crowded(revisited, earliest_us, closed_us))
+        if too_late:
+            self.too_late.append(likes.where(~is_in_memory), batch)
+        self.closed.upsert(windows, batch)
+        self.likes.advance(timely, now_us - self._memory_us - self._length_us, batch, closed=now_us, median=median_us)
 
-    def _crowded(self, per_fan: DataFrame) -> DataFrame:
+    def _crowded(self, likes: DataFrame, after_us: int, until_us: int) -> DataFrame:
+        """The crowded targets of the windows that end after one time, and by another."""
+        within = likes.where(_from(after_us - self._length_us) & ~_from(until_us))
+        windowed = within.select(F.window("ingest_time", *self._window), "target_id", "user_id")
         return (
-            per_fan.groupBy("window", "target_id")
-            .agg(F.count("*").alias("fans"), F.sum("count").alias("likes"))
+            windowed.where(F.unix_micros("window.end").between(after_us + 1, until_us))
+            .groupBy(F.col("window.start").alias("window_start"), "target_id")
+            .agg(F.count_distinct("user_id").alias("fans"), F.count("*").alias("likes"))
             .where(F.col("fans") >= self._min_fans)
-            .select(F.col("window.start").alias("window_start"), "target_id", "fans", "likes")
         )

@@ -1,126 +1,192 @@
 """The matching rule on a stream, with each pair's live wait in Spark's state store.
 
-The state of a pair is the like that started its wait. A popular user's pairs spread over all partitions. One pair's
-likes of one micro-batch do meet in a task, as a few numbers each, so the batch size bounds them.
+Pairs are dealt by hash into shards. Python is called once per shard and micro-batch, and reads and writes only the
+entries of the pairs that the batch has. One pair's likes of one batch do meet in a call, as a few numbers each, so
+the sources bound their batches.
+
+There is no watermark: every like is applied, however late or early its time. The stream's clock only decides when
+an expired wait leaves the store.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from requited.functions.pairs import PAIR
-from requited.functions.times import EPOCH, MILLISECOND, instant, interval_text, micros
-from requited.operators.like_history import LIKE_LIFETIME, pair_likes
+from requited.functions.pairs import PAIR, has_both_ids, unordered_pair
+from requited.functions.times import HOUR, micros
+from requited.operators.like_history import LIKE_LIFETIME
 from requited.operators.wait_rule import find_waits
-from requited.schemas import FLAG, LONG, TEXT, columns
+from requited.schemas import BYTES, FLAG, LONG, TEXT, columns
 from requited.sources.inputs import no_rows
+from requited.streaming.clock import BEGINNING, confirmed_time
 from requited.streaming.runtime import StreamRun
 
+MATCHED, EXPIRED = "matched", "expired"
+_LIKED, _TICK = "liked", "tick"
+
+_SHARDS_PER_PARTITION = 4
+# So many of a batch's tasks tell all shards what time their likes show, which also wakes the idle shards.
+_TICKING_TASKS = 8
+_HOUR_US = micros(HOUR)
+
 _TIE_BREAK = ("origin_id", "log_partition", "log_offset")
-_NUMBERS = columns(from_lo=FLAG, liked_us=LONG, repeats=LONG, **dict.fromkeys(_TIE_BREAK, LONG))
-_LIKE = columns(_NUMBERS, user_lo=TEXT, user_hi=TEXT)
-_STATE = columns(**{field.name: ArrayType(field.dataType) for field in _LIKE})
+_IDS = columns(user_lo=TEXT, user_hi=TEXT)
+_WAIT = columns(from_lo=FLAG, liked_us=LONG, repeats=LONG, **dict.fromkeys(_TIE_BREAK, LONG))
+_LIKE = columns(_IDS, _WAIT)
+_EVENT = columns(_LIKE, event=TEXT, payload=BYTES)
 
 
 @dataclass(frozen=True)
 class WaitPolicy:
-    """How long likes wait, how late they may arrive, and how their state is keyed.
-
-    A like that is more than ``lateness`` behind the stream's latest is ignored, and an expired wait leaves the
-    store that much after its deadline. With ``None``, no like is ignored and an abandoned wait stays stored.
+    """How long likes wait, and how long past its deadline a wait stays stored for replies that were held up.
 
-    Each pair has its own state key unless ``buckets`` is set, in which case pairs share that many keys by hash.
-    Python is called once per key, so sharing is many times faster when every batch is a sizeable part of all the
-    state, as in a backfill, and slower for short live batches. A checkpoint keeps the value it was started with.
+    A reply that arrives after even the ``grace`` starts a wait of its own.
     """
 
     lifetime: timedelta = LIKE_LIFETIME
-    lateness: timedelta | None = timedelta(days=7)
-    buckets: int | None = None
+    grace: timedelta = timedelta(days=10)
 
 
-def ended_waits(swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun) -> DataFrame:
-    """One row per wait that ends: the completing like if it ``matched``, else the like that waited in vain.
+def wait_events(swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun) -> DataFrame:
+    """One row per wait that ends: the ``event`` is ``MATCHED``, with the completing like, or ``EXPIRED``, with the first.
 
     The column ``time`` is the clock. Likes of one instant are ordered by ``origin_id``, ``log_partition`` and
-    ``log_offset``, as far as ``swipes`` has them. ``repeats`` counts the waiter's further likes.
+    ``log_offset``, as far as ``swipes`` has them. ``repeats`` counts the waiter's further likes. A record with a
+    ``reason`` to be rejected passes through with that as its event, so that the stream is decoded only once.
     """
 
-    def or_zero(name: str) -> Column:
-        return (F.coalesce(name, F.lit(0)) if name in swipes.columns else F.lit(0)).cast("bigint").alias(name)
-
-    buckets = run.pinned(swipes.sparkSession, "buckets", lambda: policy.buckets)
-    key = F.pmod(F.xxhash64(*PAIR), F.lit(buckets)) if buckets else F.xxhash64(*PAIR)
-    likes = pair_likes(swipes, time, time, *map(or_zero, [*_TIE_BREAK, "repeats"])).withColumn("key", key)
-    evicts = policy.lateness is not None
-    if evicts:
-        # Spark drops rows at the watermark as well as behind it, and the watermark starts at the epoch.
-        likes = likes.withColumn(time, F.greatest(time, instant(EPOCH + MILLISECOND)))
-        likes = likes.withWatermark(time, interval_text(policy.lateness + MILLISECOND))
-    return likes.groupBy("key").applyInPandasWithState(
-        partial(_advance, micros(policy.lifetime), evicts),
-        columns(_LIKE, matched=FLAG),
-        _STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout if evicts else GroupStateTimeout.NoTimeout,
+    def column(name: str, default: object) -> Column:
+        value = F.coalesce(name, F.lit(default)) if name in swipes.columns else F.lit(default)
+        return value.cast(_EVENT[name].dataType if name in _EVENT.names else TEXT).alias(name)
+
+    spark = swipes.sparkSession
+    partitions = run.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = run.pinned(spark, "shards", lambda: partitions * _SHARDS_PER_PARTITION)
+    is_rejected = column("reason", _LIKED) != _LIKED
+    events = swipes.where(is_rejected | F.col("is_like") & has_both_ids()).select(
+        *unordered_pair(),
+        (F.col("user_id") <= F.col("target_id")).eqNullSafe(True).alias("from_lo"),
+        F.unix_micros(time).alias("liked_us"),
+        *[column(name, 0) for name in ("repeats", *_TIE_BREAK)],
+        column("reason", _LIKED).alias("event"),
+        F.when(is_rejected, column("payload", None)).alias("payload"),
     )
+    spread = F.when(F.col("event") == _LIKED, F.xxhash64(*PAIR)).otherwise(F.xxhash64(*_TIE_BREAK))
+    dealt, with_shard = events.withColumn("shard", F.pmod(spread, F.lit(shards))), columns(_EVENT, shard=LONG)
+    by_shard = dealt.mapInArrow(partial(_with_ticks, shards), with_shard).groupBy("shard")
+    return by_shard.transformWithStateInPandas(_ShardWaits(policy), _EVENT, "append", "none")
 
 
 def stored_waits(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The waits in the state store of a stream built on :func:`ended_waits`, one row each."""
+    """The waits in the state store of a stream built on :func:`wait_events`, one row each."""
     if not run.has_state(spark):
         return no_rows(spark, _LIKE)
-    return run.read_state(spark).select("value.groupState.*").select(F.inline(F.arrays_zip(*_LIKE.names)))
-
-
-def _as_numbers(parts: Iterable[Mapping]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The parts' likes as numeric columns, where ``pair`` is a row number in the returned table of ids."""
-    pairs: dict[tuple[str, str], int] = {}
-    numbers = [
-        {
-            "pair": np.array([pairs.setdefault(ids, len(pairs)) for ids in zip(part["user_lo"], part["user_hi"])]),
-            **{name: np.array(part[name]) for name in _NUMBERS.names},
-        }
-        for part in parts
-    ]
-    likes = {name: np.concatenate([part[name] for part in numbers]) for name in numbers[0]}
-    return likes, np.array(list(pairs), dtype=object)
-
-
-def _advance(
-    lifetime_us: int, evicts: bool, _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Replay the likes behind a key's stored waits, followed by its likes in this micro-batch."""
-    stored = [dict(zip(_LIKE.names, state.get))] if state.exists else []
-    likes, ids = _as_numbers(chain(stored, filter(len, chunks)))
-    is_new = np.arange(len(likes["pair"])) >= sum(len(part["liked_us"]) for part in stored)
-    order = np.lexsort([*map(likes.get, reversed(_TIE_BREAK)), likes["liked_us"], is_new, likes["pair"]])
-    new_pair = np.diff(likes["pair"][order], prepend=-1) != 0
-    waits = find_waits(new_pair, likes["from_lo"][order], likes["liked_us"][order], lifetime_us)
-
-    first, last = order[waits.first], order[waits.last]
-    rows = {name: likes[name][np.where(waits.matched, last, first)] for name in _NUMBERS.names}
-    rows["repeats"] = likes["repeats"][first] + waits.last - waits.first - waits.matched
-    rows["user_lo"], rows["user_hi"] = ids[likes["pair"][first]].T
-    deadline_ms = np.maximum(1, (likes["liked_us"][first] + lifetime_us + 999) // 1000)
-    live = np.append(new_pair[1:], True)[waits.last] & ~waits.matched
-    if evicts:
-        live &= deadline_ms > state.getCurrentWatermarkMs()
-
-    if live.any():
-        state.update(tuple(rows[name][live].tolist() for name in _LIKE.names))
-        if evicts:
-            state.setTimeoutTimestamp(int(deadline_ms[live].min()))
-    else:
-        state.remove()
-    if not live.all():
-        yield pd.DataFrame({name: values[~live] for name, values in {**rows, "matched": waits.matched}.items()})
+    return run.read_state(spark, stateVarName="waits").select("user_map_key.*", "user_map_value.*")
+
+
+def _lower_median(values: np.ndarray, weights: np.ndarray) -> int:
+    order = np.argsort(values)
+    return int(values[order][np.searchsorted(2 * np.cumsum(weights[order]), weights.sum())])
+
+
+def _with_ticks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The events, then a tick for every shard with the median time of this task's likes, and their number."""
+    is_ticking, medians, counts = TaskContext.get().partitionId() < _TICKING_TASKS, [], []
+    for batch in batches:
+        yield batch
+        if is_ticking and len(times := batch.filter(batch["user_lo"].is_valid())["liked_us"].to_numpy()):
+            medians.append(_lower_median(times, np.ones(len(times))))
+            counts.append(len(times))
+    if counts:
+        median = _lower_median(np.array(medians), np.array(counts))
+        tick = dict.fromkeys(_TIE_BREAK, 0) | {"from_lo": True, "liked_us": median, "repeats": sum(counts), "event": _TICK}
+        yield pa.RecordBatch.from_pylist([{**tick, "shard": shard} for shard in range(shards)], batch.schema)
+
+
+class _ShardWaits(StatefulProcessor):
+    """A shard's ``waits`` by pair, and a calendar by which the expired ones are found without a scan.
+
+    The calendar has, for each hour in which waits began, one page of pairs per batch; ``pages`` counts them.
+    """
+
+    def __init__(self, policy: WaitPolicy):
+        self._lifetime_us, self._grace_us = micros(policy.lifetime), micros(policy.grace)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._waits = handle.getMapState("waits", _IDS, _WAIT)
+        self._calendar = handle.getMapState("calendar", "hour long, page long", "lows array<string>, highs array<string>")
+        self._summary = handle.getValueState("summary", "median_us long, hours array<long>, pages array<long>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        events = pd.concat(rows, ignore_index=True)[_EVENT.names]
+        likes, ticks = events[events["event"] == _LIKED], events[events["event"] == _TICK]
+        median_us, hours, page_counts = self._summary.get() or (BEGINNING, [], [])
+        pages = defaultdict(int, zip(hours, page_counts))
+
+        results = [events[~events["event"].isin([_LIKED, _TICK])]]
+        if len(likes):
+            results.append(self._apply(likes[_LIKE.names], pages))
+        if len(ticks):
+            previous_us, median_us = median_us, _lower_median(ticks["liked_us"].to_numpy(), ticks["repeats"].to_numpy())
+            results.append(self._expire(confirmed_time(median_us, ticks["repeats"].sum(), previous_us), pages))
+        self._summary.update((median_us, list(pages), list(pages.values())))
+        return (result for result in results if len(result))
+
+    def _apply(self, new_likes: pd.DataFrame, pages: dict[int, int]) -> pd.DataFrame:
+        """Replay the like behind each pair's stored wait, followed by its new ones. Returns the waits that end."""
+        pairs = dict.fromkeys(zip(new_likes["user_lo"], new_likes["user_hi"])) if pages else {}
+        stored = {pair: tuple(wait) for pair in pairs if (wait := self._waits.getValue(pair))}
+        earlier = pd.DataFrame([(*pair, *wait) for pair, wait in stored.items()], columns=_LIKE.names)
+        likes = pd.concat([earlier, new_likes] if stored else [new_likes], ignore_index=True)
+
+        numbers: dict[tuple[str, str], int] = {}
+        pair = np.array([numbers.setdefault(ids, len(numbers)) for ids in zip(likes["user_lo"], likes["user_hi"])])
+        order = np.lexsort([*map(likes.get, reversed(_TIE_BREAK)), likes["liked_us"], likes.index >= len(stored), pair])
+        likes, new_pair = likes.iloc[order], np.diff(pair[order], prepend=-1) != 0
+        waits = find_waits(new_pair, likes["from_lo"].to_numpy(), likes["liked_us"].to_numpy(), self._lifetime_us)
+        repeats = likes["repeats"].to_numpy()[waits.first] + waits.last - waits.first - waits.matched
+        outcomes = likes.iloc[np.where(waits.matched, waits.last, waits.first)].assign(repeats=repeats)
+        is_live = np.append(new_pair[1:], True)[waits.last] & ~waits.matched
+
+        live = {like[:2]: like[2:] for like in outcomes[is_live].itertuples(index=False, name=None)}
+        self._store(stored, live, pages)
+        return outcomes.assign(event=np.where(waits.matched, MATCHED, EXPIRED), payload=None)[~is_live]
+
+    def _store(self, before: dict[tuple, tuple], after: dict[tuple, tuple], pages: dict[int, int]) -> None:
+        for pair in before.keys() - after.keys():
+            self._waits.removeKey(pair)
+        begun = defaultdict(list)
+        for pair, wait in after.items() - before.items():
+            self._waits.updateValue(pair, wait)
+            if pair not in before or _hour(before[pair]) != _hour(wait):
+                begun[_hour(wait)].append(pair)
+        for hour, pairs in begun.items():
+            self._calendar.updateValue((hour, pages[hour]), tuple(map(list, zip(*pairs))))
+            pages[hour] += 1
+
+    def _expire(self, now_us: int, pages: dict[int, int]) -> pd.DataFrame:
+        """Remove and return the waits of the hours that lie a lifetime and the grace in the past."""
+        first_kept, expired = (now_us - self._lifetime_us - self._grace_us) // _HOUR_US, []
+        for hour in [hour for hour in pages if hour < first_kept]:
+            for page in range(pages.pop(hour)):
+                for pair in zip(*self._calendar.getValue((hour, page))):
+                    if (wait := self._waits.getValue(pair)) and _hour(wait) == hour:
+                        self._waits.removeKey(pair)
+                        expired.append((*pair, *wait, EXPIRED, None))
+                self._calendar.removeKey((hour, page))
+        return pd.DataFrame(expired, columns=_EVENT.names)
+
+
+def _hour(wait: tuple) -> int:
+    _, liked_us, *_ = wait
+    return liked_us // _HOUR_US

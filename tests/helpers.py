@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from requited import schemas
 from requited.functions.times import DAY
-from requited.sources.paths import OwnPath
+from requited.sources.paths import SharedPath
 from tests.models import swipe_message
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -77,7 +77,7 @@ def match_record(offset, match_id, user_a, user_b, timestamp):
 
 def add_records(log, *records):
     """Append records as another producer would, with the positions they have."""
-    log.table.append(frame(log.table.spark, schemas.LOG_RECORD, records))
+    log.table.publish(log.table.latest() + 1, frame(log.table.spark, schemas.LOG_RECORD, records), None, None)
 
 
 def plan_of(rows):
@@ -96,13 +96,13 @@ def forget_last_batch(checkpoint):
 
 @contextmanager
 def stopped_before_commit(folder_name):
-    """Expect the block to fail, as a job that dies just before it publishes a write to this table."""
-    publish = OwnPath.publish_as
+    """Expect the block to fail, as a job that dies just before it renames anything into this folder."""
+    publish = SharedPath.publish_as
 
     def fail_there(draft, target):
-        if target.uri.split("/")[-2] == folder_name and "=" in target.name:
+        if target.uri.split("/")[-2] == folder_name and not target.name.startswith("_"):
             raise OSError("stopped for the test")
         return publish(draft, target)
 
-    with patch.object(OwnPath, "publish_as", fail_there), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(SharedPath, "publish_as", fail_there), pytest.raises(Exception, match="stopped for the test"):
         yield

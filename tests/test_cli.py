@@ -8,7 +8,7 @@ from tests.helpers import add_records, assert_rows, frame, record, swipes
 @pytest.fixture
 def cli(warehouse, capsys):
     def call(*arguments, status=0):
-        assert main(["--warehouse", warehouse.root.uri, *arguments]) == status
+        assert main(["--warehouse", warehouse.root.uri, "--namespace", warehouse.namespace, *arguments]) == status
         printed = capsys.readouterr()
         return printed.err if status else printed.out
 
@@ -31,11 +31,11 @@ def requests(stored):
 
 def test_the_live_path_stage_by_stage(cli, warehouse, requests):
     cli("publish-swipes", requests, "--follow", "--once")
-    cli("match", "--start", "earliest", "--state-buckets", "2", "--once")
+    cli("match", "--start", "earliest", "--grace-days", "2", "--once")
     cli("consume-matches", "--once")
     cli("live-path", requests, "--once")
     assert_rows(warehouse.notifications.read().select("userA", "userB"), [("A", "B")])
-    assert "USER#B" in cli("sql", "SELECT pk FROM timeline WHERE partner_id = 'A'")
+    assert "USER#B" in cli("sql", f"SELECT pk FROM {warehouse.timeline.view} WHERE partner_id = 'A'")
     assert "|1 " in cli("dashboard", "--once")
     assert "|2025-03-03|1 " in cli("match-day", "2025-03-03", requests)
 
@@ -43,7 +43,7 @@ def test_the_live_path_stage_by_stage(cli, warehouse, requests):
 @pytest.mark.parametrize("table", REQUEST_STREAMS)
 def test_tracking_a_table(cli, stored, table):
     crowd = " ".join(f"fan{number}>star" for number in range(10))
-    requests = stored("requests", schemas.SWIPE_REQUEST, swipes(f"{crowd} A>B@16"))
+    requests = stored("requests", schemas.SWIPE_REQUEST, swipes(crowd + " A>B@16" * 100))
     header, *rows = [line for line in cli("track", table, requests, "--once").splitlines() if line.startswith("|")]
     assert header and rows
 
@@ -60,8 +60,10 @@ def test_the_life_of_a_lake(cli, warehouse, requests, stored):
     cli("backfill", "--users", more_users, "2025-03-04", "2025-03-05")
     cli("reenrich", "--users", more_users)
     assert_rows(warehouse.lake.read().select("user_id", "region"), [("A", "NORTH"), ("B", "SOUTH"), ("C", "SOUTH")])
+    sliced = cli("slice-lake", "2025-03-03", "2025-03-04", "--region", "SOUTH", "--table", warehouse.lake.table)
+    assert "|C " in sliced and "|B " not in sliced
     assert "NORTH" in cli("analytics-path", "--users", users) and "SOUTH" in cli("layout")
-    assert "lake/commit=2" in cli("retired")
+    assert "ingest_date=2025-03-03/version=1/region=NORTH" in cli("retired")
     cli("setup", "--reset-lake")
     assert "empty" in cli("verify")
 
@@ -81,6 +83,7 @@ def test_ingestion_into_the_catalog_with_a_dimension_from_it(cli, spark, request
     for _ in range(2):
         assert "NORTH" in cli("ingest-to-catalog", "history", "--users", "known_users", "--once")
     assert spark.sql("SELECT sum(total_swipes) FROM history.daily_swipe_trends").first()[0] == 3
+    assert "|3 " in cli("verify", "history.swipes")
 
 
 def test_strict_decoding_ends_with_the_position_of_the_bad_record(cli, warehouse, tmp_path):

@@ -8,12 +8,16 @@ from requited import schemas
 from requited.functions.times import DAY, HOUR
 from requited.functions.z_order import RankScale, interleave
 from requited.operators.compaction import CompactionReport, compact, layout_report
+from requited.operators.enrichment import UserDimension
 from requited.operators.lake_queries import UnreadableTableError, read_lake, swipes_in, verify_lake
 from requited.operators.lake_repair import backfill, reenrich
-from requited.sources.lake import partition_of
-from requited.streaming.consumers import start_lake_ingestion
-from requited.streaming.end_to_end import RowCountError, run_analytics_path
-from requited.streaming.runtime import finish
+from requited.sources.catalog import CatalogLake
+from requited.sources.inputs import read_users
+from requited.sources.lake import Lake, RowCountError
+from requited.sources.tables import WriteConflictError
+from requited.streaming.consumers import start_catalog_ingestion, start_lake_ingestion
+from requited.streaming.end_to_end import run_analytics_path
+from requited.streaming.runtime import StreamRun, finish
 from tests.helpers import (
     START,
     add_records,
@@ -37,6 +41,11 @@ def users(spark):
     return frame(spark, schemas.USER, known)
 
 
+@pytest.fixture
+def dimension(users):
+    return UserDimension(lambda: users)
+
+
 @pytest.fixture
 def scattered(spark):
     """One large partition of unordered swipes, a third of them by one pair, and one small partition."""
@@ -52,50 +61,51 @@ def scattered(spark):
     )
 
 
-def test_ingestion_is_exactly_once_across_a_failure_and_a_lost_commit_record(warehouse, users):
-    warehouse.set_up()
+@pytest.mark.parametrize("step", ["_staged", "region=NORTH", f"ingest_date={START.date()}", "_done"])
+def test_ingestion_is_exactly_once_across_a_failure_and_a_lost_commit_record(spark, warehouse, dimension, step):
+    warehouse.lake.store(frame(spark, schemas.LAKE, [lake_row("old", "NORTH")]))
     # The second payload is a made-up broken one.
     add_records(warehouse.swipe_log, like_record(0, "a", "b"), record(5, b"\x0a"))
-    with stopped_before_commit("lake"):
-        finish(start_lake_ingestion(warehouse, users, every=None))
-    finish(start_lake_ingestion(warehouse, users, every=None))
-    forget_last_batch(warehouse.lake_checkpoint())
+    with stopped_before_commit(step):
+        finish(start_lake_ingestion(warehouse, dimension, every=None))
+    finish(start_lake_ingestion(warehouse, dimension, every=None))
+    forget_last_batch(warehouse.lake.checkpoint)
     add_records(warehouse.swipe_log, like_record(6, "torn", "a"))
-    finish(start_lake_ingestion(warehouse, users, every=None))
+    finish(start_lake_ingestion(warehouse, dimension, every=None))
 
-    expected = [("a", "NORTH"), (None, None), ("torn", "NORTH"), ("torn", "SOUTH")]
+    expected = [("old", "NORTH"), ("a", "NORTH"), (None, None), ("torn", "NORTH"), ("torn", "SOUTH")]
     assert_rows(warehouse.lake.read().select("user_id", "region"), expected)
 
 
-def test_a_reset_drops_the_lake_and_its_checkpoint(warehouse, users):
+def test_a_reset_drops_the_lake_and_its_checkpoint(warehouse, dimension):
     add_records(warehouse.swipe_log, like_record(0, "a", "b"))
-    finish(start_lake_ingestion(warehouse, users, every=None))
+    finish(start_lake_ingestion(warehouse, dimension, every=None))
     warehouse.set_up(reset_lake=True)
     assert warehouse.lake.read().isEmpty()
-    finish(start_lake_ingestion(warehouse, users, every=None))
+    finish(start_lake_ingestion(warehouse, dimension, every=None))
     assert warehouse.lake.read().count() == 1
 
 
-def test_the_analytics_path_notices_missing_rows(warehouse, users):
+def test_the_analytics_path_notices_missing_rows(warehouse, dimension):
     add_records(warehouse.swipe_log, like_record(0, "a", "b"))
-    assert_rows(run_analytics_path(warehouse, users, expected_rows=1), [(START, "NORTH", "plus", 1, 1)])
+    assert_rows(run_analytics_path(warehouse, dimension, expected_rows=1), [(START, "NORTH", "plus", 1, 1)])
     with pytest.raises(RowCountError):
-        run_analytics_path(warehouse, users, expected_rows=2)
+        run_analytics_path(warehouse, dimension, expected_rows=2)
 
 
 def test_a_missing_table_differs_from_an_empty_one(spark, warehouse):
     with pytest.raises(UnreadableTableError):
-        read_lake(spark, warehouse.lake.root.uri)
+        read_lake(spark, warehouse.lake.table)
     warehouse.set_up()
-    assert_rows(verify_lake(read_lake(spark, warehouse.lake.root.uri)), [(0, 0, "empty", *[None] * 8)])
+    assert_rows(verify_lake(read_lake(spark, warehouse.lake.table)), [(0, 0, "empty", *[None] * 8)])
 
 
 def test_a_slice_opens_only_its_partitions(spark, warehouse):
     rows = [lake_row("a", region, time=START + day * DAY) for region in ("X/Y Z", "x/y z", None) for day in range(4)]
     warehouse.lake.store(frame(spark, schemas.LAKE, rows))
-    sliced = swipes_in(warehouse.lake, START + HOUR, START + 3 * DAY, ["X/Y Z"])
+    sliced = swipes_in(spark.table(warehouse.lake.table), START + HOUR, START + 3 * DAY, ["X/Y Z"])
     assert len(sliced.inputFiles()) == 3
-    assert_rows(sliced, rows[1:3])
+    assert_rows(sliced.select(*schemas.LAKE.names), rows[1:3])
 
 
 def test_the_curve_interleaves_ranks(spark):
@@ -108,13 +118,13 @@ def test_compaction_lets_lookups_by_either_id_skip_files(warehouse, scattered):
     lake, target_bytes = warehouse.lake, 40_000
     for part in range(3):
         lake.store(scattered.where(F.pmod("event_timestamp", F.lit(3)) == part))
-    with stopped_before_commit("lake"):
+    with stopped_before_commit("_staged"):
         compact(lake, target_bytes)
     assert bag(lake.read()) == bag(scattered)
 
     report = compact(lake, target_bytes)
     assert (report.partitions_rewritten, report.rows_before, report.rows_after) == (2, 90_000, 90_000)
-    assert bag(lake.read()) == bag(scattered)
+    assert bag(lake.spark.newSession().table(lake.table), *scattered.columns) == bag(scattered)
     large, small = layout_report(lake, target_bytes).orderBy("region").collect()
     assert small.files == 1 and large.files > 20
     assert large.largest_file_bytes < 2 * target_bytes
@@ -138,17 +148,17 @@ def test_reenrichment_rewrites_only_partitions_that_lose_or_change_rows(spark, w
     stale = [lake_row("a", None), lake_row("a", ""), lake_row("blank", None), lake_row(None, None)]
     lake = warehouse.lake
     lake.store(frame(spark, schemas.LAKE, untouched + stale))
-    before = lake.pieces()
-    with stopped_before_commit("lake"):
+    before = lake.partitions()
+    with stopped_before_commit(f"ingest_date={START.date()}"):
         reenrich(lake, users)
     reenrich(lake, users)
 
     repaired = [lake_row("a", "NORTH", "plus")] * 2 + [lake_row("blank", None, "plus"), lake_row(None, None)]
     assert_rows(lake.read(), untouched + repaired)
-    after = lake.pieces()
-    assert [partition_of(piece) for piece in before if piece not in after] == [(START.date(), None)]
+    after = lake.partitions()
+    assert [folder.partition for folder in before if folder not in after] == [(START.date(), None)]
     reenrich(lake, users)
-    assert lake.pieces() == after
+    assert lake.partitions() == after
 
 
 def test_a_backfill_can_be_repeated_and_leaves_other_days_alone(spark, warehouse, users):
@@ -158,10 +168,69 @@ def test_a_backfill_can_be_repeated_and_leaves_other_days_alone(spark, warehouse
     log = frame(spark, schemas.LOG_RECORD, [like_record(n, "a", "target", time) for n, time in enumerate([start, end])])
     lake = warehouse.lake
     lake.store(frame(spark, schemas.LAKE, kept + replaced))
-    other_days = {piece for piece in lake.pieces() if partition_of(piece).ingest_date in (START.date(), end.date())}
-    with stopped_before_commit("lake"):
+    other_days = {folder for folder in lake.partitions() if folder.partition.ingest_date in (START.date(), end.date())}
+    with stopped_before_commit(f"ingest_date={start.date()}"):
         backfill(lake, log, users, start, end)
     for _ in range(2):
         backfill(lake, log, users, start, end)
         assert_rows(lake.read(), [*kept, lake_row("a", "NORTH", "plus", start)])
-        assert other_days <= set(lake.pieces())
+        assert other_days <= set(lake.partitions())
+
+
+def test_a_reset_replaces_a_table_of_another_shape(spark, tmp_path, warehouse):
+    spark.sql(f"CREATE NAMESPACE {warehouse.namespace}")
+    spark.range(3).write.saveAsTable(warehouse.lake.table, path=str(tmp_path / "stale"))
+    with pytest.raises(ValueError, match="different table"):
+        warehouse.set_up()
+    warehouse.set_up(reset_lake=True)
+    assert_rows(warehouse.describe().select("table_name", "row_count"), [("lake", 0), ("timeline", 0)])
+    assert sorted(spark.table(warehouse.lake.table).columns) == sorted(schemas.LAKE.names)
+    assert spark.read.parquet(str(tmp_path / "stale")).count() == 3
+
+
+def test_the_view_follows_later_writes_and_a_new_catalog_recovers_the_table(spark, warehouse):
+    lake, region = warehouse.lake, "it's ${odd}, 100% \\ {a,b}"
+    for total in (1, 2):
+        lake.store(frame(spark, schemas.LAKE, [lake_row("a", region)]))
+        assert_rows(spark.table(lake.trends_view), [(START, region, None, total, total)])
+    assert compact(Lake.named(spark, lake.table)).files_after == 1
+    spark.sql(f"DROP TABLE {lake.table}")
+    assert_rows(Lake(spark, lake.namespace, lake.root.uri).read(), [lake_row("a", region)] * 2)
+
+
+def test_a_rewrite_is_refused_if_it_loses_rows_or_overlooks_an_append(spark, warehouse):
+    lake, rows = warehouse.lake, frame(spark, schemas.LAKE, [lake_row("a", "NORTH")])
+    lake.store(rows)
+    seen = lake.partitions()
+    with pytest.raises(RowCountError):
+        lake.write(rows.limit(0), replacing=seen, expected_rows=1)
+    lake.store(rows)
+    with pytest.raises(WriteConflictError):
+        lake.write(rows, replacing=seen)
+    assert lake.read().count() == 2
+
+
+def test_a_stopped_compaction_keeps_the_days_that_it_has_finished(spark, warehouse):
+    lake, rows = warehouse.lake, [lake_row("a", "NORTH", time=START + day * DAY) for day in range(3)]
+    lake.store(frame(spark, schemas.LAKE, rows))
+    with stopped_before_commit(f"ingest_date={(START + DAY).date()}"):
+        compact(lake, group_bytes=1)
+    assert compact(lake, group_bytes=1).partitions_rewritten == 1
+    assert_rows(lake.read(), rows)
+
+
+def test_a_running_stream_meets_new_users_once_its_dimension_has_aged(spark, tmp_path, users):
+    users.write.parquet(location := str(tmp_path / "users"))
+    dimension = UserDimension(lambda: read_users(spark, location), max_age=0 * HOUR)
+    assert dimension.current().count() == 4
+    pq.write_table(users.limit(1).toArrow(), f"{location}/more.parquet")
+    assert dimension.current().unpersist().count() == 5
+
+
+def test_catalog_ingestion_gathers_its_files(spark, tmp_path, warehouse, users):
+    for first in range(0, 40, 10):
+        add_records(warehouse.swipe_log, *[like_record(offset, "a", str(offset)) for offset in range(first, first + 10)])
+    lake = CatalogLake(spark, warehouse.namespace)
+    lake.set_up()
+    finish(start_catalog_ingestion(warehouse.swipe_log, users, lake, StreamRun(str(tmp_path / "run"), every=None)))
+    assert lake.trends().first().total_swipes == 40 and len(spark.table(lake.table).inputFiles()) <= 2

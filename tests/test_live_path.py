@@ -1,6 +1,5 @@
 import json
 import time
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,19 +7,22 @@ from pyspark.errors import StreamingQueryException
 
 from requited import schemas
 from requited.functions.times import DAY, EPOCH, HOUR, MICROSECOND, MINUTE
+from requited.operators.matching import detect_matches
 from requited.operators.timelines import merge_deliveries, timeline_pages
-from requited.sources.logs import EARLIEST, LATEST
+from requited.sources import logs, tables
+from requited.sources.logs import EARLIEST, LATEST, FileLog
 from requited.sources.tables import AppendTable
-from requited.streaming.consumers import read_notifications, start_match_consumer
+from requited.streaming.consumers import publish_swipes, read_notifications, start_match_consumer
 from requited.streaming.end_to_end import start_live_path
 from requited.streaming.matcher import LikeExpiry, published_matches, start_matcher
 from requited.streaming.resequencer import Resequencer
 from requited.streaming.runtime import StreamRun, finish
-from requited.streaming.wait_state import WaitPolicy, stored_waits
+from requited.streaming.wait_state import stored_waits
 from tests.helpers import (
     START,
     add_records,
     assert_rows,
+    bag,
     frame,
     like_record,
     match_record,
@@ -39,21 +41,19 @@ def run(tmp_path):
 
 
 def catch_up(warehouse, run, start=EARLIEST, **options):
-    finish(*start_matcher(warehouse.swipe_log, warehouse.match_log, run, start, **options))
+    finish(start_matcher(warehouse.swipe_log, warehouse.match_log, run, start, **options))
     return published_matches(warehouse.match_log).select("log_offset", "user_a_id", "user_b_id")
 
 
-@pytest.mark.parametrize("buckets", [None, 1])
-def test_a_wait_survives_restarts_and_its_match_is_published_once(warehouse, run, buckets):
-    policy = WaitPolicy(lateness=timedelta(0), buckets=buckets)
+def test_a_wait_survives_restarts_and_its_match_is_published_once(warehouse, run):
     add_records(warehouse.swipe_log, like_record(0, "a", "b"), like_record(1, "a", "c"))
-    assert catch_up(warehouse, run, policy=policy).isEmpty()
+    assert catch_up(warehouse, run).isEmpty()
     add_records(warehouse.swipe_log, like_record(2, "b", "a"))
     with stopped_before_commit("matches"):
-        catch_up(warehouse, run, policy=policy)
+        catch_up(warehouse, run)
     add_records(warehouse.swipe_log, like_record(3, "c", "a"), like_record(4, "b", "a"))
-    other_buckets = WaitPolicy(lateness=timedelta(0), buckets=97)
-    assert_rows(catch_up(warehouse, run, policy=other_buckets), [(2, "a", "b"), (3, "a", "c")])
+    resized = StreamRun(run.checkpoint, every=None, state_partitions=7)
+    assert_rows(catch_up(warehouse, resized), [(2, "a", "b"), (3, "a", "c")])
 
 
 def test_starting_at_the_latest_position_skips_history_only_once(warehouse, run):
@@ -73,7 +73,7 @@ def test_undecodable_records_are_set_aside_or_stop_a_strict_matcher(warehouse, r
 
 
 def test_expired_waits_leave_the_state_store(spark, warehouse, run):
-    for offset, (user, day) in enumerate([("a", 0), ("c", 23), ("e", 24)]):
+    for offset, (user, day) in enumerate([("a", 0), ("c", 26), ("e", 27)]):
         add_records(warehouse.swipe_log, like_record(offset, user, "z", START + day * DAY))
         catch_up(warehouse, run)
     assert_rows(stored_waits(spark, run).select("user_lo"), [("c",), ("e",)])
@@ -82,24 +82,42 @@ def test_expired_waits_leave_the_state_store(spark, warehouse, run):
 def test_likes_at_and_before_the_epoch_count(warehouse, run):
     for offset, (user, target, days) in enumerate([("a", "b", 30), ("b", "a", 20), ("c", "d", 1), ("d", "c", 0)]):
         add_records(warehouse.swipe_log, like_record(offset, user, target, EPOCH - days * DAY))
-        matches = catch_up(warehouse, run, policy=WaitPolicy(lateness=timedelta(0)))
+        matches = catch_up(warehouse, run)
     assert_rows(matches, [(1, "a", "b"), (3, "c", "d")])
 
 
-def test_without_a_lateness_bound_no_like_is_ignored(warehouse, run):
-    for offset, (user, target, day) in enumerate([("a", "b", 0), ("c", "d", 90), ("e", "f", 91), ("b", "a", 1)]):
+def test_neither_a_late_reply_nor_a_wrong_clock_loses_a_match(warehouse, run):
+    likes = [("a", "b", 0), ("c", "d", 9), ("e", "f", 9), ("wrong", "clock", 365), ("b", "a", 1), ("d", "c", 10)]
+    for offset, (user, target, day) in enumerate(likes):
         add_records(warehouse.swipe_log, like_record(offset, user, target, START + day * DAY))
-        matches = catch_up(warehouse, run, policy=WaitPolicy(lateness=None))
-    assert_rows(matches, [(3, "a", "b")])
+    warehouse.swipe_log.max_batch_bytes = 1
+    assert_rows(catch_up(warehouse, run), [(4, "a", "b"), (5, "c", "d")])
+
+
+def test_a_backlog_with_a_hot_pair_is_matched_in_order_and_in_bounded_batches(spark, warehouse, run, monkeypatch):
+    script = " ".join(f"{'A>B' if n % 6 == 0 else 'B>A' if n % 3 == 0 else f'{n % 7}>{n % 5}'}@{n / 9}" for n in range(600))
+    requests = frame(spark, schemas.SWIPE_REQUEST, swipes(script))
+    monkeypatch.setattr(tables, "_ORDERED_FILE_ROWS", 200)
+    monkeypatch.setattr(logs, "_MAX_STRETCH_RECORDS", 300)
+    publish_swipes(requests, warehouse.swipe_log)
+    source = FileLog(spark, warehouse.swipe_log.table.root.uri, "swipes", max_batch_bytes=1)
+    finish(matcher := start_matcher(source, warehouse.match_log, run, EARLIEST, quarantine=warehouse.quarantine("all")))
 
+    sizes = [progress.numInputRows for progress in matcher.recentProgress]
+    assert sum(sizes) == 600 and max(sizes) <= 200
+    match = ("matched_at", "user_a_id", "user_b_id")
+    assert bag(published_matches(warehouse.match_log), *match) == bag(detect_matches(requests), *match)
 
-def test_an_expiry_is_appended_when_the_stream_passes_it(spark, tmp_path, run):
+
+def test_an_expiry_is_appended_when_the_stream_passes_it_unless_a_late_reply_came(spark, tmp_path, run):
     requests = AppendTable(spark, str(tmp_path / "requests"), schemas.SWIPE_REQUEST)
     expiry = LikeExpiry(spark, str(tmp_path / "expiries"))
-    for request in swipes("A>B A>B@3 A>B@4 C>D@16"):
-        assert expiry.read().isEmpty()
-        requests.append(frame(spark, schemas.SWIPE_REQUEST, [request]))
-        finish(expiry.start(requests.stream(), run))
+    for script in ("A>B A>B@3 A>B@4 X>Y", "C>D@15.002", "C>D@15.003", "Y>X@14.9999", "C>D@16"):
+        requests.append(frame(spark, schemas.SWIPE_REQUEST, swipes(script)).coalesce(1))
+    finish(expiry.start(requests.stream(max_bytes=1), run))
+    assert expiry.read().isEmpty()
+    requests.append(frame(spark, schemas.SWIPE_REQUEST, swipes("C>D@16")))
+    finish(expiry.start(requests.stream(), run))
     assert_rows(expiry.read(), [(0, "A", "B", START + 15 * DAY, 2)])
     assert_rows(stored_waits(spark, run).select("user_lo"), [("C",)])
 
@@ -141,9 +159,9 @@ def test_a_notification_follows_both_timeline_items_exactly_once(warehouse):
     assert read_notifications(warehouse.notifications).isEmpty()
 
     finish(start_match_consumer(warehouse, every=None))
-    assert_rows(warehouse.timeline.items(), items)
+    assert_rows(warehouse.spark.table(warehouse.timeline.view), items)
     assert_rows(warehouse.quarantine("match-consumer").read().select("log_offset"), [(1,)])
-    files = Path(warehouse.notifications.root.uri).glob("commit=*/part-*.json")
+    files = Path(warehouse.notifications.root.uri).glob("batch=*/part-*.json")
     sent = sorted(line for file in files for line in file.read_text().splitlines())
     assert [json.loads(line) for line in sent] == [
         {"userA": "alice", "userB": "bob", "matchId": "m1", "timestamp": 5, "logPartition": 0, "logOffset": 0},

@@ -5,6 +5,7 @@ from requited import schemas
 from requited.functions.times import SECOND
 from requited.operators.log_gaps import offset_gaps
 from requited.operators.records import encode_swipes
+from requited.sources import logs
 from requited.sources.inputs import read_input
 from requited.sources.logs import FileLog, KafkaLog, from_kafka_rows, open_log, to_kafka_rows
 from requited.streaming.consumers import publish_swipes
@@ -12,7 +13,8 @@ from requited.streaming.replay import Replay
 from tests.helpers import START, assert_rows, bag, frame, record, swipes
 
 
-def test_a_stream_of_requests_gives_the_same_log_as_a_table(spark, tmp_path, awkward_dir):
+def test_a_stream_of_requests_gives_the_same_log_as_a_table(spark, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr(logs, "_MAX_STRETCH_RECORDS", 100)
     requests = read_input(spark, awkward_dir, "swipe_requests")
     at_once, streamed = (FileLog(spark, str(tmp_path / name), "swipes") for name in ("table", "stream"))
     publish_swipes(requests, at_once)
@@ -34,6 +36,8 @@ def test_addresses_choose_the_kind_of_log(spark, tmp_path):
     assert isinstance(open_log(spark, str(tmp_path), "swipes"), FileLog)
     assert open_log(spark, "kafka://one:9092,two:9092", "swipes") == KafkaLog(spark, "one:9092,two:9092", "swipes")
     assert open_log(spark, "kafka://one:9092/replay", "swipes").topic == "replay"
+    tuned = open_log(spark, "kafka://one:9092?acks=1&linger.ms=10", "swipes")
+    assert (tuned.servers, tuned.client_options) == ("one:9092", {"acks": "1", "linger.ms": "10"})
 
 
 def test_records_survive_the_kafka_row_format(spark):

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from requited import schemas
 from requited.graph.edges import Adjacency
-from requited.operators.enrichment import batch_enricher, enrich_swipes
+from requited.operators.enrichment import UserDimension, enrich_swipes
 from requited.operators.joins import join_in_tiles
 from requited.operators.ordering import with_position, with_preceding
 from requited.operators.records import decode_swipes, distinct_matches, encode_swipes
 from requited.plans.index import JOBS
 from requited.session import temporary_settings
+from requited.sources import scratch
 from requited.sources.inputs import read_input
 from tests.helpers import bag, frame, plan_of
 
@@ -26,6 +27,7 @@ WITHOUT_A_SINGLE_TASK_STAGE = [
     "weekly_trend_rollup",
     "like_triangles",
     "lookalike_swipers_approx",
+    "exclusive_pairing",
 ]
 
 
@@ -66,10 +68,10 @@ def test_a_hub_reaches_all_its_targets_through_split_lists(spark):
     assert bag(Adjacency(edges, list_length=10).send(values)) == bag(edges, "dst", "src")
 
 
-def test_narrowing_a_large_dimension_changes_no_row(spark, awkward_dir):
+def test_narrowing_the_dimension_changes_no_row(spark, awkward_dir):
     swipes = decode_swipes(read_input(spark, awkward_dir, "swipe_log"))
     users = read_input(spark, awkward_dir, "user_dim")
-    assert bag(batch_enricher(users, large_dimension=1)(swipes)) == bag(enrich_swipes(swipes, users))
+    assert bag(UserDimension(lambda: users).enrich(swipes)) == bag(enrich_swipes(swipes, users))
 
 
 def test_matching_shuffles_only_the_likes_and_only_once(spark, awkward_dir):
@@ -86,8 +88,11 @@ def test_all_lifetimes_read_one_shuffle_of_the_likes(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("name", WITHOUT_A_SINGLE_TASK_STAGE)
-def test_no_stage_takes_everything_or_pairs_everything(spark, awkward_dir, name):
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(JOBS[name](spark, awkward_dir)))
+def test_no_stage_takes_everything_or_pairs_everything(spark, awkward_dir, name, monkeypatch):
+    plans, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, folder: plans.append(plan_of(rows)) or store(rows, folder))
+    plans.append(plan_of(JOBS[name](spark, awkward_dir)))
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop", "".join(plans))
 
 
 @pytest.mark.parametrize("name", ["hot_targets", "running_match_peak", "swipe_throughput"])

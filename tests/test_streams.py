@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from requited import schemas
-from requited.functions.times import DAY, HOUR, MINUTE, SECOND
+from requited.functions.times import DAY, EPOCH, HOUR, MINUTE, SECOND
 from requited.operators.matching import latest_ingest_time
 from requited.plans import dashboard, live, streams
 from requited.session import temporary_settings
@@ -23,7 +23,6 @@ from requited.streaming.retries import RetryFilter
 from requited.streaming.runtime import StreamRun, finish
 from requited.streaming.sessions import Sessions
 from requited.streaming.trending import TrendingTargets
-from requited.streaming.wait_state import WaitPolicy
 from tests.helpers import START, assert_equals_sql, assert_rows, forget_last_batch, frame, stopped_before_commit
 
 
@@ -46,11 +45,10 @@ def span_of(rows, time):
     return last - first
 
 
-@pytest.mark.parametrize("buckets", [None, 3])
-def test_expiries_do_not_depend_on_batches_chunks_or_state_keys(spark, awkward_dir, buckets):
+def test_expiries_do_not_depend_on_batches_or_chunks(spark, awkward_dir):
     requests = read_input(spark, awkward_dir, "swipe_requests")
     replay = cut_between_ties(requests, "ingest_time", "request_id", segments=4)
-    expiry = LikeExpiry(spark, replay.output, WaitPolicy(lateness=0 * SECOND, buckets=buckets))
+    expiry = LikeExpiry(spark, replay.output)
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         feed_with_a_failure(replay, expiry.start, "output")
     expired = expiry.expired_by(latest_ingest_time(requests), replay.run)
@@ -78,18 +76,18 @@ def test_retry_filter_keeps_only_the_last_hour(spark, awkward_dir):
 def test_sessions_close_as_the_stream_advances(spark, awkward_dir):
     replay = cut_between_ties(read_input(spark, awkward_dir, "swipe_requests"), "ingest_time", "request_id")
     sessions = Sessions(spark, replay.output)
-    feed_with_a_failure(replay, sessions.start, "open")
+    feed_with_a_failure(replay, sessions.start, "closed")
     assert_equals_sql(sessions.read(), streams.SWIPE_SESSIONS_STREAM_SQL, awkward_dir)
-    assert span_of(sessions.open.read(), "end") <= 30 * MINUTE
+    assert span_of(sessions.open(), "end") <= 30 * MINUTE
 
 
 def test_the_dashboard_follows_deliveries_in_any_order(spark, awkward_dir):
     replay = cut_between_ties(read_input(spark, awkward_dir, "match_feed"), F.desc("received_at"), "delivery_id")
     tables = Dashboard(spark, replay.output)
-    feed_with_a_failure(replay, tables.start, "stats")
-    assert_equals_sql(tables.stats.read(), dashboard.LIVE_MATCH_STATS_STREAM_SQL, awkward_dir)
-    assert_equals_sql(tables.chart.read(), dashboard.THROUGHPUT_HISTORY_SQL, awkward_dir)
-    assert_equals_sql(tables.recent.read(), dashboard.RECENT_MATCHES_SQL, awkward_dir)
+    feed_with_a_failure(replay, tables.start, "snapshot")
+    assert_equals_sql(tables.read(), dashboard.LIVE_MATCH_STATS_STREAM_SQL, awkward_dir)
+    assert_equals_sql(tables.chart(), dashboard.THROUGHPUT_HISTORY_SQL, awkward_dir)
+    assert_equals_sql(tables.recent(), dashboard.RECENT_MATCHES_SQL, awkward_dir)
     assert_equals_sql(tables.velocity.read(), dashboard.MATCH_VELOCITY_STREAM_SQL, awkward_dir)
 
 
@@ -109,14 +107,24 @@ def test_trending_windows_are_written_as_they_close(spark, tmp_path):
     run = StreamRun(str(tmp_path / "checkpoint"), every=None, state_partitions=2)
     trending = TrendingTargets(spark, str(tmp_path / "trending"), min_fans=2)
     first_batch = [("a", 0), ("a", 20), ("star", 20)]
-    for likes in (first_batch, [("", 44), ("b", 300), ("c", 359)]):
+    for likes in (first_batch, [("", 44), ("b", 300), ("d", 200)], [("c", 359)]):
         rows = [(0, user, "star", True, 0, START + minutes * MINUTE + SECOND) for user, minutes in likes]
         requests.append(frame(spark, schemas.SWIPE_REQUEST, rows))
         finish(trending.start(requests.stream(), run))
 
     closed = [(START - 15 * MINUTE, "star", 2, 3), (START, "star", 2, 3), (START + 15 * MINUTE, "star", 2, 2)]
     assert_rows(trending.read(), closed)
-    assert_rows(trending.with_open_windows(run), [*closed, (START + 5 * HOUR, "star", 2, 2)])
+    assert_rows(trending.with_open_windows(), [*closed, (START + 5 * HOUR, "star", 2, 2)])
+
+
+def test_a_late_like_corrects_its_closed_window_or_is_set_aside(spark, tmp_path):
+    requests, start = AppendTable(spark, str(tmp_path / "requests"), schemas.SWIPE_REQUEST), EPOCH - 100 * DAY
+    trending = TrendingTargets(spark, str(tmp_path / "trending"), min_fans=2, slide=HOUR)
+    for user, days in [("a", 0), ("wrong clock", 365), ("b", 7), ("c", 8), ("late", 0), ("too late", -20)]:
+        requests.append(frame(spark, schemas.SWIPE_REQUEST, [(0, user, "star", True, 0, start + days * DAY)]))
+    finish(trending.start(requests.stream(max_bytes=1), StreamRun(str(tmp_path / "checkpoint"), every=None)))
+    assert_rows(trending.read(), [(start, "star", 2, 2)])
+    assert_rows(trending.too_late.read().select("user_id"), [("too late",)])
 
 
 def test_hot_keys_keep_their_error_bound_with_few_counters(spark, tmp_path):

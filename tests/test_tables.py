@@ -1,13 +1,15 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from requited.schemas import LONG, TEXT, columns
+from requited.sources.paths import SharedPath
 from requited.sources.scratch import WorkingTable, materialize, scratch_scope, shared_folder
-from requited.sources.tables import AppendTable, Batch, SnapshotTable, StateTable, UpsertTable, WriteConflictError
+from requited.sources.tables import AppendTable, Batch, SnapshotTable, UpsertTable, WriteConflictError
 from tests.helpers import assert_rows, frame, stopped_before_commit
 
 COUNTER = columns(key=TEXT, total=LONG)
@@ -28,67 +30,43 @@ def test_a_batch_is_appended_once_however_often_it_is_tried(spark, tmp_path, row
     assert_rows(table.read(), [("writer", 0), ("other", 0), ("writer", 1)])
 
 
-def test_writers_that_commit_at_the_same_time_all_succeed(spark, tmp_path, rows):
-    def write(number):
-        table = SnapshotTable(spark, str(tmp_path), COUNTER)
-        table.create()
-        table.replace([], rows(("a", number)))
-
+def test_writers_that_append_at_the_same_time_all_succeed(spark, tmp_path, rows):
     with ThreadPoolExecutor(8) as writers:
-        list(writers.map(write, range(8)))
-    assert_rows(SnapshotTable(spark, str(tmp_path), COUNTER).read(), [("a", number) for number in range(8)])
-
+        list(writers.map(lambda n: AppendTable(spark, str(tmp_path), COUNTER).append(rows(("a", n))), range(8)))
+    assert_rows(AppendTable(spark, str(tmp_path), COUNTER).read(), [("a", number) for number in range(8)])
 
-def test_an_append_that_must_follow_a_commit_notices_another_writer(spark, tmp_path, rows):
-    table = AppendTable(spark, str(tmp_path), COUNTER)
-    table.append(rows(("a", 1)))
-    with pytest.raises(WriteConflictError):
-        table.append(rows(("b", 1)), after=0)
-    assert_rows(table.read(), [("a", 1)])
 
-
-def test_a_replacement_keeps_concurrent_appends_and_refuses_to_overlap(spark, tmp_path, rows):
-    table, other_job = (SnapshotTable(spark, str(tmp_path), COUNTER, ["key"]) for _ in range(2))
-    table.replace([], rows(("a", 1), ("b", 1)))
-    pieces_of_a = [piece for piece in table.pieces() if piece.partition == "key=a"]
+def test_a_version_that_another_job_has_taken_is_not_overwritten(spark, tmp_path, rows):
+    table, other_job = (SnapshotTable(spark, str(tmp_path), COUNTER) for _ in range(2))
+    table.overwrite(rows(("a", 1)))
     earlier_reader = table.read()
-
-    other_job.replace([], rows(("a", 2)))
-    table.replace(pieces_of_a, rows(("a", 10)))
+    other_job.overwrite(rows(("a", 2)))
     with pytest.raises(WriteConflictError):
-        other_job.replace(pieces_of_a, rows(("a", 20)))
-
-    assert_rows(table.read(), [("a", 10), ("a", 2), ("b", 1)])
-    assert_rows(earlier_reader, [("a", 1), ("b", 1)])
-
-
-def test_creating_a_table_over_a_different_one_is_an_error(spark, tmp_path):
-    SnapshotTable(spark, str(tmp_path), COUNTER).create()
-    with pytest.raises(ValueError, match="different table"):
-        SnapshotTable(spark, str(tmp_path), COUNTER, ["key"]).create()
+        table.publish(2, rows(("a", 3)), None, None)
+    assert_rows(table.read(), [("a", 2)])
+    assert_rows(earlier_reader, [("a", 1)])
 
 
 def test_state_removes_only_what_the_same_run_wrote(spark, tmp_path, rows):
-    StateTable(spark, str(tmp_path), COUNTER).overwrite(rows(("earlier run", 0)))
-    state = StateTable(spark, str(tmp_path), COUNTER)
+    SnapshotTable(spark, str(tmp_path), COUNTER, keep=1).overwrite(rows(("earlier run", 0)))
+    state = SnapshotTable(spark, str(tmp_path), COUNTER, keep=1)
     for total in range(3):
         state.overwrite(rows(("a", total)))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["commit=1", "commit=4"]
-    assert state.retired_folders() == [str(tmp_path / "commit=1")]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=1", "version=4"]
     assert_rows(state.read(), [("a", 2)])
 
 
-def test_upserts_are_folded_without_rewriting_a_large_base(spark, tmp_path, rows):
+def test_upserts_stay_in_few_folders_and_never_list_their_history(spark, tmp_path, rows):
     table = UpsertTable(spark, str(tmp_path), COUNTER, ["key"], lambda: [F.sum("total").alias("total")])
-    table.FOLD_AT_PIECES = 4
+    table.changes.RADIX = 3
     table.upsert(spark.range(5000).selectExpr("CAST(id AS string) AS key", "1 AS total"))
-    (base,) = table.changes.pieces()
-    for _ in range(5):
-        table.upsert(rows(("0", 1), (None, 2)))
-
-    assert base in table.changes.pieces() and len(table.changes.pieces()) < 4
-    assert_rows(table.read().where("total > 1"), [("0", 6), (None, 10)])
+    with patch.object(SharedPath, "find", side_effect=AssertionError("listed")):
+        for _ in range(12):
+            table.upsert(rows(("0", 1), (None, 2)))
+        AppendTable(spark, str(tmp_path / "appended"), COUNTER).append(rows(("a", 1)), Batch("writer", 0))
+        assert_rows(table.read().where("total > 1"), [("0", 13), (None, 24)])
     assert table.read().count() == 5001
+    assert table.changes.parts(13) == [13, 12, 9] and len(table.changes.retired_folders()) == 10
 
 
 def test_intermediate_tables_go_to_the_shared_folder_and_are_tidied_up(spark):
