@@ -167,7 +167,8 @@ def _turns(value: Column, parts: Sequence[Turn | Each], roles: Mapping[str, str]
         texts = F.concat(*[_scalars(value, path) for path in part.text])
         text = F.array_join(F.array_remove(texts, ""), "\n\n").alias("text")
         if part.role is not None:
-            return F.when(F.size(texts) > 0, F.array(F.struct(F.lit(part.role).alias("role"), text))).otherwise(F.array())
+            turn = F.struct(F.lit(part.role).alias("role"), text)
+            return F.when(F.size(texts) > 0, F.array(turn)).otherwise(F.array())
         speaker = _at(value, part.role_at, "string")
         role = F.coalesce(*[F.when(speaker == name, role) for name, role in roles.items()], speaker, F.lit(""))
         return F.array(F.struct(role.alias("role"), text))

@@ -41,7 +41,8 @@ def format_chats(chats: DataFrame) -> DataFrame:
     """
     pieces = unused_name(chats, "pieces")
     rendered = F.transform(pieces, lambda piece: F.concat(piece["opener"], piece["body"], piece["closer"]))
-    results = {"formatted": F.concat(F.lit(START), F.array_join(rendered, "")), "loss_spans": _loss_spans(F.col(pieces))}
+    formatted = F.concat(F.lit(START), F.array_join(rendered, ""))
+    results = {"formatted": formatted, "loss_spans": _loss_spans(F.col(pieces))}
     return chats.withColumn(pieces, F.transform("turns", _pieces)).withColumns(results).drop(pieces)
 
 
@@ -51,7 +52,8 @@ def read_turns(formatted: Column | str) -> Column:
     def turn(marked: Column) -> Column:
         fields = F.split(marked, _ANY_CONTROL)
         known = [F.when(marked.startswith(opener), role) for role, (opener, _) in MARKERS.items()]
-        return F.struct(F.coalesce(*known, unescape(fields[1])).alias("role"), unescape(F.element_at(fields, -2)).alias("text"))
+        role, text = F.coalesce(*known, unescape(fields[1])), unescape(F.element_at(fields, -2))
+        return F.struct(role.alias("role"), text.alias("text"))
 
     return F.transform(F.filter(F.split(formatted, f"(?={_OPENERS})"), lambda _, index: index > 0), turn)
 
@@ -62,12 +64,16 @@ def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     # SQL's substring would walk the text from its start for every span.
     def slice_spans(texts: pa.Array, masks: pa.Array) -> pa.Array:
         rows = ((text.as_py(), mask.as_py()) for text, mask in zip(texts, masks))
-        sliced = (mask and [text[span["start"] : span["start"] + span["length"]] for span in mask] for text, mask in rows)
+        sliced = (mask and [_slice(text, **span) for span in mask] for text, mask in rows)
         return pa.array(sliced, pa.list_(pa.string()), size=len(texts))
 
     return F.transform(F.arrow_udf(slice_spans, "array<string>")(formatted, loss_spans), unescape)
 
 
+def _slice(text: str, start: int, length: int) -> str:
+    return text[start : start + length]
+
+
 def _pieces(turn: Column) -> Column:
     role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
     spelled_out = F.concat(F.lit(OTHER_MARKERS[0]), escape(role), F.lit(OTHER_MARKERS[1]))

@@ -46,9 +46,9 @@ _FOREIGN_WORDS = frozenset("comment comments replies discussion related recommen
 # Elements and words that say so too, unless the article lies inside, as in <div class="with-sidebar">.
 _FRAME_TAGS = frozenset(("header", "form"))
 _FRAME_WORDS = frozenset(
-    """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs
-    pagination header masthead footer contentinfo copyright sidebar complementary widget cookie cookies consent notice
-    alert popup modal newsletter subscribe signup login search share social""".split()
+    """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
+    breadcrumbs pagination header masthead footer contentinfo copyright sidebar complementary widget cookie cookies
+    consent notice alert popup modal newsletter subscribe signup login search share social""".split()
 )
 _LANDMARKS = frozenset(("article", "main"))
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
@@ -161,7 +161,8 @@ class _Part:
         self.weight = sum(part.weight for part in self.parts)
         self.link_weight = sum(part.link_weight for part in self.parts)
         self.has_landmark |= any(part.has_landmark for part in self.parts)
-        self.headline = self if self.tag == "h1" else next((part.headline for part in self.parts if part.headline), None)
+        headlines = (part.headline for part in self.parts if part.headline)
+        self.headline = self if self.tag == "h1" else next(headlines, None)
 
     def _weigh_slot(self, slot: Item) -> None:
         usage = slot.usage
@@ -180,19 +181,23 @@ class _Part:
             if self.tag == "header" or "header" in words:
                 return self.headline if in_landmark else None
             return self if self.headline and self.weight > 4 * self.headline.weight else None
-        is_menu = self.tag not in _PROSE and self.tag not in (SLOT, "li", "td") and self.link_weight > _MAX_LINK_SHARE * size
-        return None if is_menu else self
+        may_be_all_links = self.tag in _PROSE or self.tag in (SLOT, "li", "td")
+        return self if may_be_all_links or self.link_weight <= _MAX_LINK_SHARE * size else None
 
     def is_thread(self) -> bool:
         """Whether it mostly consists of like boxes with several fields, as comments and teasers do."""
         if self.tag in _BOXES and self.model.repeated and len(self.model.children) > 1:
             return self.model.children[0].tag not in _HEADINGS
-        return self.tag not in _PROSE and any(part.weight > 0.8 * self.weight and part.is_thread() for part in self.parts)
+        return any(part.weight > 0.8 * self.weight and part.is_thread() for part in self.parts)
 
     def blocks(self) -> list[tuple[int, str, int]]:
         return [*self.item.blocks, *(block for part in self.parts for block in part.blocks())]
 
 
+def _promise(part: _Part) -> tuple[bool, bool, float]:
+    return part.has_landmark, bool(part.headline) or not part.is_thread(), part.weight
+
+
 def _find_article(page: _Part) -> tuple[_Part, _Part | None]:
     """Descend to the element that holds the prose. Also gives the nearest headline passed on the way."""
     here, headline = page, None
@@ -200,7 +205,7 @@ def _find_article(page: _Part) -> tuple[_Part, _Part | None]:
         containers = [part for part in here.parts if part.tag != SLOT and part.tag not in _PROSE | _LISTS]
         if not containers:
             break
-        best = max(containers, key=lambda part: (part.has_landmark, bool(part.headline) or not part.is_thread(), part.weight))
+        best = max(containers, key=_promise)
         own = sum(part.weight for part in here.parts if part not in containers and part.tag != "h1")
         rivals = sum(part.weight for part in containers if part is not best and not part.is_thread())
         has_own_story = own > (0 if here.headline in here.parts else best.weight / 4)

@@ -11,8 +11,8 @@ MAX_DEPTH = 64
 
 # HTML's block-level elements. Any other tag, except a custom element, is inline and leaves the text unbroken.
 _BLOCKS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul""".split()
 )
 _BREAKS = frozenset(("br", "hr"))
 # The open elements that a start tag ends, besides a paragraph.

@@ -72,7 +72,9 @@ windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ),
 judged AS (SELECT *, is_whole AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS is_repeat FROM windows),
-covered AS (SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes FROM judged)
+covered AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes FROM judged
+)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
@@ -108,6 +110,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has not seen the labels of the ``held_out`` fifth."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
-    scores = quality_scores(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~held_out))
+    training_labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    scores = quality_scores(read_table(spark, sf_dir, "documents"), training_labels)
     predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -89,7 +89,8 @@ def _verdict(docs: DataFrame, trusted: DataFrame, min_log_ratio: float) -> Colum
         n_words, repeated = stats.words.counts, stats.repeated_words()
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
         counts = [n_words, stats.word_chars(), stats.count_of(SYMBOLS), stats.duplicate_lines(), repeated]
-        return pa.StructArray.from_arrays([*counts, failed, ~failed & (scores >= min_log_ratio), scores], list(_VERDICT))
+        kept = ~failed & (scores >= min_log_ratio)
+        return pa.StructArray.from_arrays([*counts, failed, kept, scores], list(_VERDICT))
 
     return over_texts(judge_quality, ", ".join(f"{name} {kind}" for name, kind in _VERDICT.items()))
 

@@ -75,8 +75,8 @@ def with_payloads(resolved: DataFrame, records: DataFrame) -> DataFrame:
     """Add to each row of :func:`resolve_revisits` its ``payload``, which is null unless it was resolved."""
     payloads = records.where(F.col("status") == 200).select(F.sha2("payload", 256).alias("payload_sha256"), "payload")
     wanted = resolved.select("payload_sha256").distinct()
-    distinct = payloads.dropDuplicates(["payload_sha256"]).join(wanted, "payload_sha256", "semi")
-    return resolved.join(materialize(distinct, "payloads"), "payload_sha256", "left").select(*resolved.columns, "payload")
+    distinct = materialize(payloads.dropDuplicates(wanted.columns).join(wanted, wanted.columns, "semi"), "payloads")
+    return resolved.join(distinct, "payload_sha256", "left").select(*resolved.columns, "payload")
 
 
 def _header(headers: Column, name: str) -> Column:

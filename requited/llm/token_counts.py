@@ -41,9 +41,8 @@ def with_token_counts(
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
     tokenizer = _load(definition)
     probe = Texts(pa.array([_PROBE]))
-    if [token for piece in probe.strings(*_pre_tokens(probe)) for token in _encode(tokenizer, piece)] != _encode(
-        tokenizer, _PROBE
-    ):
+    piecewise = [token for piece in probe.strings(*_pre_tokens(probe)) for token in _encode(tokenizer, piece)]
+    if piecewise != _encode(tokenizer, _PROBE):
         raise ValueError(f"{tokenizer_file} does not end a token at the end of every word")
     share = min(1.0, sample_bytes / max(1, text_bytes(docs)))
     sample = Texts(docs.select("text").sample(share, seed=0).toArrow()["text"])

@@ -54,8 +54,8 @@ def _plain_escapes(url: Column) -> Column:
 
 def _without_dot_segments(path: Column) -> Column:
     def step(so_far: Column, segment: Column) -> Column:
-        deeper = F.concat(so_far, F.lit("/"), segment)
-        return F.when(segment == "..", F.regexp_replace(so_far, "/[^/]*$", "")).when(segment == ".", so_far).otherwise(deeper)
+        higher, deeper = F.regexp_replace(so_far, "/[^/]*$", ""), F.concat(so_far, F.lit("/"), segment)
+        return F.when(segment == "..", higher).when(segment == ".", so_far).otherwise(deeper)
 
     segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), F.lit(2)), "/")
     return F.aggregate(segments, F.lit(""), step)

@@ -161,7 +161,8 @@ def forget_rare_items(wrapper: Item, max_items: int) -> Item:
 
 def to_json(wrapper: Item) -> str:
     def fields(item: Item) -> list:
-        return [item.label, item.key, [*map(fields, item.children)], item.optional, item.repeated, item.pages, item.usage]
+        children = [*map(fields, item.children)]
+        return [item.label, item.key, children, item.optional, item.repeated, item.pages, item.usage]
 
     return json.dumps(fields(wrapper), separators=(",", ":"))
 

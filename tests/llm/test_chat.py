@@ -20,7 +20,10 @@ PICTURE_AND_TEXT = [{"type": "image", "url": "a.png"}, {"type": "text", "text":
 CASES = [
     ({"messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Yes?"}]}, "messages", EXCHANGE),
     (
-        {"system": "S", "messages": [{"role": "user", "content": PICTURE_AND_TEXT}, {"role": "tool", "content": None}, {}]},
+        {
+            "system": "S",
+            "messages": [{"role": "user", "content": PICTURE_AND_TEXT}, {"role": "tool", "content": None}, {}],
+        },
         "messages",
         [("system", "S"), ("user", "Hi"), ("tool", ""), ("", "")],
     ),
@@ -67,8 +70,17 @@ def test_fingerprints_follow_paths_alone_and_can_be_assigned(spark):
 
 
 def test_rows_are_gathered_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, 0, None, None), (None, 3, "user", "x")]
-    gathered = {row.conv_id: pairs(row.turns) for row in gather_turns(with_clashing_columns(table(spark, ROWS, rows))).collect()}
+    rows = [
+        (1, None, "user", "last"),
+        (1, 1, "user", "b"),
+        (1, 1, "user", "a"),
+        (1, 1, "user", "a"),
+        (1, 0, None, None),
+        (None, 3, "user", "x"),
+    ]
+    gathered = {
+        row.conv_id: pairs(row.turns) for row in gather_turns(with_clashing_columns(table(spark, ROWS, rows))).collect()
+    }
     assert gathered == {1: [("", ""), *[("user", text) for text in ("a", "a", "b", "last")]], None: [("user", "x")]}
 
 
@@ -94,7 +106,9 @@ def test_any_turns_come_back_and_the_mask_covers_just_the_answers(spark):
     chats = [[(role(), hostile()) for _ in range(chance.randint(0, 6))] for _ in range(400)]
     chats += [[("assistant", text) for text in ODD_TEXTS], EXCHANGE * 2000, [("user", "[" + "\\" * 50_000)]]
     result = format_chats(with_clashing_columns(table(spark, CHATS, [*enumerate(chats), (len(chats), None)])))
-    *rows, nothing = sorted(result.select("number", read_turns("formatted"), masked_texts("formatted", "loss_spans")).collect())
+    *rows, nothing = sorted(
+        result.select("number", read_turns("formatted"), masked_texts("formatted", "loss_spans")).collect()
+    )
     for turns, (_, read, learnt) in zip(chats, rows, strict=True):
         assert pairs(read) == [(role or "", text or "") for role, text in turns]
         assert learnt == [text or "" for role, text in turns if role == "assistant"]

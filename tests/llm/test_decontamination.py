@@ -1,5 +1,4 @@
 import random
-import re
 
 import pyarrow as pa
 import pytest
@@ -51,7 +50,8 @@ def test_finds_exactly_what_comparing_everything_finds(spark, index_bytes):
         for _ in range(chance.randint(0, len(item) // 3)):
             at = chance.randrange(len(copy))
             copy[at : at + chance.randint(0, 1)] = chance.choices("abxy", k=chance.randint(0, 1))
-        return chance.choices("abcdef", k=chance.choice([0, 30])) + copy + chance.choices("ab", k=chance.choice([0, 30]))
+        before, after = (chance.choices("abcdef", k=chance.choice([0, 30])) for _ in range(2))
+        return before + copy + after
 
     texts = [edited(item) for item in items for _ in range(12)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
@@ -76,7 +76,8 @@ def test_odd_rows(spark):
     items = table(spark, ITEMS, [(None, item), (None, item), (1, None), (2, ""), (3, "?!")])
     docs = with_clashing_columns(documents(spark, rows))
     kept = decontaminate(docs, items)
-    assert rows_of(kept, "doc_id", "text") == rows_of(docs.where(~docs.text.contains(item).eqNullSafe(True)), "doc_id", "text")
+    clean = docs.where(~docs.text.contains(item).eqNullSafe(True))
+    assert rows_of(kept, "doc_id", "text") == rows_of(clean, "doc_id", "text")
     assert_clashing_columns_survive(kept)
     assert {len(row.leaks) for row in with_leaks(docs, items).collect()} == {0, 1}
     assert "Exchange" not in plan_of(kept)

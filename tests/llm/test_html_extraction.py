@@ -27,7 +27,8 @@ TEMPLATES = {
     "opaque": """<div class="xa">{menu}</div>{maybe}<div class="xb"><div class="xc"><h1>{title}</h1>
         <div class="xd post-{number}">{body}<div class="xe">{fixed}</div></div><div class="xf">{thread}</div></div>
         <div class="xg"><p>{advert}</p>{menu}</div></div><div class="xh"><p>{fixed}</p></div>""",
-    "bare": "<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}<div>{thread}</div></div><div><p>{fixed}</div>",
+    "bare": """<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}<div>{thread}</div></div>
+        <div><p>{fixed}</div>""",
     "table": "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><center>{fixed}</center>",
 }
 
@@ -38,13 +39,18 @@ def made_up_page(template, number):
     blocks = [("p", prose(f"{number} {at}", chance.randint(5, 60))) for at in range(chance.randint(1, 6))]
     for at in range(chance.choice([0, 0, 1, 3])):
         blocks += [("h3", prose(f"{number} h{at}", 3)), ("p", prose(f"{number} s{at}", 30))]
-    comments = [f'<div class="xi"><b>{prose(chance.random(), 2)}</b><p>{prose(chance.random(), 50)}</p></div>' for _ in range(chance.choice([0, 1, 8]))]
+    comments = [
+        f'<div class="xi"><b>{prose(chance.random(), 2)}</b><p>{prose(chance.random(), 50)}</p></div>'
+        for _ in range(chance.choice([0, 1, 8]))
+    ]
     title = prose(f"title {number}", 5)
     html = TEMPLATES[template].format(
         number=number,
         title=title,
         body="\n".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks),
-        menu="<ul>" + "".join(f'<li><a href="/">{word}</a>' for word in prose(number, chance.randint(3, 7)).split()) + "</ul>",
+        menu="<ul>" + "".join(
+            f'<li><a href="/">{word}</a>' for word in prose(number, chance.randint(3, 7)).split()
+        ) + "</ul>",
         fixed=prose("the same on every page", 150),
         advert=prose(f"advert {number}", 25),
         maybe=chance.choice(["", f'<div class="xj">{prose(f"maybe {number}", 12)}</div>']),
@@ -74,9 +80,15 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<title>t</title><p>a &amp;lt; b&nbsp;\n c&#x1F600; <b>bo</b>ld<br>next<p>1 < 2", "a &lt; b c😀 bold\nnext\n1 < 2"),
+        (
+            "<title>t</title><p>a &amp;lt; b&nbsp;\n c&#x1F600; <b>bo</b>ld<br>next<p>1 < 2",
+            "a &lt; b c😀 bold\nnext\n1 < 2",
+        ),
         ('<p title="a>b">x<script>"</p>"</script><!-- <p>no --><style>p{}</style>y</p><p hidden>z', "xy"),
-        ("<article><h1>T</h1><p><a href=x>all link</a></p><ul><li>a<li>b</ul><table><tr><td>1<td>2<tr><td>3", "T\nall link\na\nb\n1\n2\n3"),
+        (
+            "<article><h1>T</h1><p><a href=x>all link</a></p><ul><li>a<li>b</ul><table><tr><td>1<td>2<tr><td>3",
+            "T\nall link\na\nb\n1\n2\n3",
+        ),
         ("<form><nav>menu</nav><main><P>inside a form</P></main></form>", "inside a form"),
         ("<article><section><h2>A</h2><p>a</section><section><h2>B</h2><p>b</section></article>", "A\na\nB\nb"),
         ("<nav>only</nav><footer>frame</footer>", ""),
@@ -89,7 +101,9 @@ def test_a_page_by_itself(html, text):
     assert main_text(html, None) == text
 
 
-MARKUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> <td> <br> <dd> <nav> </nav> a b".split())).map("".join)
+MARKUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> <td> <br> <dd> <nav> </nav> a b".split())).map(
+    "".join
+)
 
 
 @given(st.lists(MARKUP, min_size=1, max_size=4))
@@ -112,7 +126,9 @@ def test_a_wrapper_separates_articles_from_the_rest(template):
 
 
 def test_hosts_and_odd_rows(spark):
-    pages = [(f"https://{name}.example/{number}", *made_up_page(name, number)) for name in TEMPLATES for number in range(25)]
+    pages = [
+        (f"https://{name}.example/{number}", *made_up_page(name, number)) for name in TEMPLATES for number in range(25)
+    ]
     long = [prose(number, 10) for number in range(5000)]
     pages += [("http://copies.example/", "<h1>Same</h1><p>on all pages", "Same\non all pages")] * 5
     pages += [(None, "<p>no address", "no address"), ("https://bare.example/", None, ""), ("junk", "", "")]
@@ -121,13 +137,17 @@ def test_hosts_and_odd_rows(spark):
     extracted = with_main_text(with_clashing_columns(table(spark, PAGES, [*rows, rows[0]])))
     assert [row.text for row in sorted(extracted.collect())] == [text for _, _, text in [pages[0], *pages]]
     assert_clashing_columns_survive(extracted)
-    one, other = (sorted(infer_wrappers(table(spark, PAGES, *layout)).collect()) for layout in ((rows, 1), (rows[::-1], 5)))
+    one, other = (
+        sorted(infer_wrappers(table(spark, PAGES, *layout)).collect()) for layout in ((rows, 1), (rows[::-1], 5))
+    )
     assert one == other
 
 
 def test_a_host_without_a_template_keeps_a_small_wrapper_and_all_its_text(spark):
     names = [prose(number, 2).lower().replace("é", "").replace(" ", "") for number in range(80)]
-    pages = table(spark, PAGES, [(at, "http://a.example/", f'<div class="{name}"><p>{at}') for at, name in enumerate(names)])
+    pages = table(
+        spark, PAGES, [(at, "http://a.example/", f'<div class="{name}"><p>{at}') for at, name in enumerate(names)]
+    )
     wrappers = infer_wrappers(pages, max_items=20)
     assert len(from_json(wrappers.first().wrapper).walk()) <= 20
     assert all(row.text == str(row.page_id) for row in with_main_text(pages, wrappers).collect())

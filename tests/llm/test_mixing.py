@@ -33,9 +33,12 @@ def test_shards_vary_by_chance_but_add_up_exactly():
     draws = ShardDraws(sizes, taken, block_words=10, shard_blocks=80, seed=1)
     shards = [draws.slots(shard).to_pylist() for shard in range(draws.shards)]
     slots = [slot for shard in shards for slot in shard]
-    assert [sum(slot["n_words"] for slot in slots if slot["source_number"] == source) for source in range(4)] == list(taken)
+    for source, words in enumerate(taken):
+        assert sum(slot["n_words"] for slot in slots if slot["source_number"] == source) == words
     assert len({(slot["source_number"], slot["epoch"], slot["block"]) for slot in slots}) == len(slots)
-    assert all(sorted(slot["slot"] for slot in shard) == list(range(len(shard))) and 78 <= len(shard) <= 81 for shard in shards)
+    assert all(
+        sorted(slot["slot"] for slot in shard) == list(range(len(shard))) and 78 <= len(shard) <= 81 for shard in shards
+    )
     first_source = [sum(slot["source_number"] == 0 for slot in shard) for shard in shards]
     assert np.std(first_source) == pytest.approx((80 * 0.76 * 0.24) ** 0.5, rel=0.25)
 
@@ -51,11 +54,15 @@ def test_blocks_hold_exactly_the_words_that_usage_reports(spark):
 
     words = Counter(word for block in blocks for word in words_of(block.text))
     assert max(words.values()) == 2
-    assert Counter(int(word.split(":")[0]) for word in words.elements()) == +Counter({row.doc_id: row.taken for row in usage})
+    assert Counter(int(word.split(":")[0]) for word in words.elements()) == +Counter(
+        {row.doc_id: row.taken for row in usage}
+    )
     for block in blocks:
         owners = [int(word.split(":")[0]) for word in words_of(block.text)]
         assert len(owners) == block.n_words and {sources[doc] for doc in owners} == {block.source}
-        assert block.doc_ids == list(dict.fromkeys(owners)) and block.doc_starts == list(map(owners.index, block.doc_ids))
+        assert block.doc_ids == list(dict.fromkeys(owners)) and block.doc_starts == list(
+            map(owners.index, block.doc_ids)
+        )
     assert sum(block.n_words < 16 for block in blocks) <= 2 * len(weights)
     for source, target in {(row.source, row.target) for row in usage}:
         assert sum(row.taken for row in usage if row.source == source) == round(target)
@@ -73,7 +80,9 @@ def test_odd_rows(spark):
     usage = mixture.usage()
     assert rows_of(usage, "doc_id", "size") == Counter((row[0], len(words_of(row[1]))) for row in rows)
     assert usage.where("taken > 2 * size").isEmpty()
-    assert sum(len(words_of(block.text)) for block in mixture.blocks().collect()) == sum(row.taken for row in usage.collect())
+    assert sum(len(words_of(block.text)) for block in mixture.blocks().collect()) == sum(
+        row.taken for row in usage.collect()
+    )
 
 
 def test_empty_table(spark):
@@ -92,4 +101,6 @@ def test_job_meets_every_target(spark):
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
     assert all(row.taken <= 2 * row.size and row.target <= 2 * row.source_size for row in rows)
-    assert all(abs(sum(row.taken for row in rows if row.source == name) - target) <= 0.5 for name, target in targets.items())
+    assert all(
+        abs(sum(row.taken for row in rows if row.source == name) - target) <= 0.5 for name, target in targets.items()
+    )

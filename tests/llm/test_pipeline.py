@@ -20,7 +20,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     # The first of these is deliberately corrupted for the test.
     texts[100] = "### ".join(prose(100, 300).split())
     texts |= {101: texts[3], 102: texts[2] + " again", 103: f"{passage} {prose(103, 90)}"}
-    texts |= {104: f"{prose(104, 90)}\n{passage}", 105: f"{prose(105, 90)} {item}", 106: " ".join(texts[4].split()[:70])}
+    texts |= {
+        104: f"{prose(104, 90)}\n{passage}", 105: f"{prose(105, 90)} {item}", 106: " ".join(texts[4].split()[:70])
+    }
     rows = with_odd_rows([(number, text, f"source {number % 4}") for number, text in texts.items()])
     docs = with_clashing_columns(documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars"))
 

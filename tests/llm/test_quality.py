@@ -48,7 +48,9 @@ def plain_statistics(text):
 
 def test_statistics_of_odd_rows(spark):
     chance = random.Random(5)
-    texts = ["".join(chance.choices(["a ", "b ", "é\n", "\n", " \r\n", "<#> "], [9, 9, 1, 1, 1, 1], k=90)) for _ in range(80)]
+    texts = [
+        "".join(chance.choices(["a ", "b ", "é\n", "\n", " \r\n", "<#> "], [9, 9, 1, 1, 1, 1], k=90)) for _ in range(80)
+    ]
     rows = with_odd_rows(list(enumerate([*texts, prose("long", 60_000)])))
     docs = with_clashing_columns(documents(spark, rows))
     judged = with_quality_verdict(docs, docs.where("doc_id < 40"))
@@ -84,7 +86,9 @@ def test_rules_agree_with_labels_that_they_have_not_seen(spark):
 
 def test_discriminant_equals_the_textbook_formula(spark):
     chance = np.random.default_rng(6)
-    classes = [chance.normal(size=(size, 3)) @ chance.normal(size=(3, 3)) + shift for size, shift in ((300, 0), (500, 1))]
+    classes = [
+        chance.normal(size=(size, 3)) @ chance.normal(size=(3, 3)) + shift for size, shift in ((300, 0), (500, 1))
+    ]
     rows = [(point.tolist(), label) for label, points in enumerate(classes) for point in points]
     examples = table(spark, pa.schema({"features": pa.list_(pa.float64()), "label": pa.int32()}), rows)
     model, probes = QuadraticDiscriminant.fit(examples, 3, pooling=0.2, shrinkage=0.1), chance.normal(size=(20, 3))
@@ -110,7 +114,9 @@ def test_classifier_on_odd_rows_and_labels(spark):
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_all_score_alike(spark, labels, score):
     docs = documents(spark, [(1, prose(1, 30)), (2, None), (3, junk(3))])
-    assert [row.score for row in quality_scores(docs, table(spark, LABELS, labels)).collect()] == pytest.approx([score] * 3)
+    assert [row.score for row in quality_scores(docs, table(spark, LABELS, labels)).collect()] == pytest.approx(
+        [score] * 3
+    )
 
 
 def test_held_out_accuracy(spark):

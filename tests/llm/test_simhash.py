@@ -52,17 +52,21 @@ def expected_groups(rows):
 
 
 def fingerprint_table(spark, values):
-    return spark.createDataFrame(pa.table({"fingerprint": np.array(sorted(values), np.uint64).view(np.int64)})).coalesce(3)
+    signed = np.array(sorted(values), np.uint64).view(np.int64)
+    return spark.createDataFrame(pa.table({"fingerprint": signed})).coalesce(3)
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "partitions", "bucket_rows"), [(2, None, 512), (2, None, 40), (2, 2, 512), (3, 5, 100), (1, 1, 512)]
+    ("max_distance", "partitions", "bucket_rows"),
+    [(2, None, 512), (2, None, 40), (2, 2, 512), (3, 5, 100), (1, 1, 512)],
 )
 def test_search_connects_what_all_pairs_connect(spark, max_distance, partitions, bucket_rows):
     chance, values = random.Random(3), {0, 2**63, 2**64 - 1}
     for size in (400, *[8] * 40):
         centre = chance.getrandbits(64)
-        values |= {centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5))) for _ in range(size)}
+        values |= {
+            centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5))) for _ in range(size)
+        }
     links = spanning_links(fingerprint_table(spark, values), max_distance, partitions, bucket_rows).collect()
     assert components(values, [(src % 2**64, dst % 2**64) for src, dst in links]) == by_all_pairs(values, max_distance)
 
@@ -87,7 +91,9 @@ def test_correlated_bits_share_a_partition_that_is_then_not_probed(spark):
 
 def test_odd_rows(spark):
     long = prose("long", 70_000)
-    rows = with_odd_rows([(5, long), (4, prose(4, 30)), (7, f"{long} more"), (6, long.replace("ba", "BA")), (-1, "ONE")])
+    rows = with_odd_rows(
+        [(5, long), (4, prose(4, 30)), (7, f"{long} more"), (6, long.replace("ba", "BA")), (-1, "ONE")]
+    )
     docs, expected = with_clashing_columns(documents(spark, rows)), Counter(expected_groups(rows))
     groups = near_duplicate_groups(docs).collect()
     assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups) == expected

@@ -51,7 +51,9 @@ def test_equals_brute_force(spark, window, first_length):
 def test_what_stays_keeps_its_layout_and_emptied_documents_go(spark):
     rows = [(1, "a b c"), (2, "x\n\ny a b c\tz"), (3, "a b c\nrest"), (4, " a  b c "), (5, None), (6, " b c \n")]
     kept = drop_repeats(documents(spark, rows), window=3)
-    assert dict(rows_of(kept, "doc_id", "text").keys()) == {1: "a b c", 2: "x\n\ny\tz", 3: "rest", 5: None, 6: " b c \n"}
+    assert dict(rows_of(kept, "doc_id", "text").keys()) == {
+        1: "a b c", 2: "x\n\ny\tz", 3: "rest", 5: None, 6: " b c \n"
+    }
     assert plan_of(kept).count("ArrowEvalPython") == 1
 
 

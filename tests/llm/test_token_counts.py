@@ -18,7 +18,8 @@ from tests.llm.corpora import (
     with_odd_rows,
 )
 
-FRAGMENTS = [*" \n\t\r\v\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u0301", "  ", "'s", "it", "É", "Σ", "ᄀ", "ᅡ", "42", "!?", "語", "😀", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\v\x1c\x85\u00a0\u1680\u2003\u2028\u3000\u0301", "  "]
+FRAGMENTS += "'s it É Σ \u1100 \u1161 42 !? 語 😀 <|endoftext|>".split()
 
 
 def tokenizer_path(name):
@@ -56,6 +57,7 @@ def test_a_tokenizer_that_does_not_cut_at_words_is_refused(spark, tmp_path):
 
 
 def test_job(spark):
-    rows = jobs.token_counts(spark, sample_dir()).join(jobs.read_table(spark, sample_dir(), "documents"), "doc_id").collect()
+    docs = jobs.read_table(spark, sample_dir(), "documents")
+    rows = jobs.token_counts(spark, sample_dir()).join(docs, "doc_id").collect()
     assert_counts_equal_the_library(rows, jobs.TOKENIZER_FILE)
     assert all((row.n_bytes, row.over_limit) == (len(row.text.encode()), row.n_tokens > 2048) for row in rows)

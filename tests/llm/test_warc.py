@@ -29,7 +29,9 @@ def record(name, url, second, status, headers=(), body=b"", fields=()):
     block = "\r\n".join([f"HTTP/1.1 {status} Fine", *headers, "", ""]).encode() + body
     kind = "revisit\r\nWARC-Profile: urn:revisit/server-not-modified" if status == 304 else "response"
     date = "never" if second is None else f"2025-01-01T00:{second // 60:02}:{second % 60:02}Z"
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Target-URI: {url}", f"WARC-Date: {date}"]
+    head = [
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Target-URI: {url}", f"WARC-Date: {date}"
+    ]
     return "\r\n".join([*head, *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -49,7 +51,9 @@ def test_files_are_read_up_to_their_damage(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(one + two[:-9])
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(one)[:99])
     rows = read_warc(spark, str(tmp_path)).collect()
-    assert Counter((row.record_id, row.error is None) for row in rows) == {("1", True): 2, ("2", True): 1, (None, False): 2}
+    assert Counter((row.record_id, row.error is None) for row in rows) == {
+        ("1", True): 2, ("2", True): 1, (None, False): 2
+    }
     assert all((row.payload, row.headers) == (body, [("X", "a b"), ("X", "c")]) for row in rows if row.record_id == "1")
     assert [row.error is None for row in parsed(spark, [None, b"", b"junk"]).collect()] == [False]
 
@@ -92,16 +96,25 @@ def test_outcomes_and_headers(spark):
 def test_as_of_join_across_the_ranges_of_a_hot_address(spark):
     chance = random.Random(9)
     captures = [
-        (f"{number:04}", f"http://{chance.choice('aaaaabcd')}/", chance.randrange(300), chance.choice([200, *[304] * 25]))
+        (
+            f"{number:04}",
+            f"http://{chance.choice('aaaaabcd')}/",
+            chance.randrange(300),
+            chance.choice([200, *[304] * 25]),
+        )
         for number in range(1200)
     ]
 
     def latest(url, second):
-        earlier = [(when, name) for name, where, when, status in captures if (where, status) == (url, 200) and when < second]
+        earlier = [
+            (when, name) for name, where, when, status in captures if (where, status) == (url, 200) and when < second
+        ]
         return max(earlier, default=(0, None))[1]
 
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = rows_of(resolve_revisits(parsed(spark, [record(*capture) for capture in captures])), "record_id", "original_id")
+        found = rows_of(
+            resolve_revisits(parsed(spark, [record(*capture) for capture in captures])), "record_id", "original_id"
+        )
     assert found == Counter((name, latest(url, second)) for name, url, second, status in captures if status == 304)
 
 
