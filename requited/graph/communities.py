@@ -26,12 +26,12 @@ def find_pools(graph: NumberedGraph) -> DataFrame:
     seed = F.shiftrightunsigned(F.xxhash64("user_id"), 1)
     best = graph.users.select("node", degree(), seed, seed, seed).toDF("node", "degree", "seed", "home", "wish")
     state, best_quality, failures = WorkingTable(best, "pools"), -math.inf, 0
+    # Up to constants, the sum of the gains is the modularity.
+    measures = {"quality": F.sum(F.col("gain").cast("decimal(38)")), "restless": F.expr("count_if(wish <> home)")}
     for step in count():
         with scratch_scope():
             may_move = F.pmod(F.xxhash64("seed", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
             moved = best.withColumn("label", F.when(may_move, F.col("wish")).otherwise(F.col("home")))
-            # Up to constants, the sum of the gains is the modularity.
-            measures = {"quality": F.sum(F.col("gain").cast("decimal(38)")), "restless": F.expr("count_if(wish <> home)")}
             state.update(_best_moves(moved, adjacency, 2.0 * graph.edge_count), **measures)
         if (state.measured["quality"] or 0) > best_quality:
             best, best_quality, failures = state.rows.select(*best.columns), state.measured["quality"], 0
@@ -42,10 +42,10 @@ def find_pools(graph: NumberedGraph) -> DataFrame:
 
 
 def _best_moves(nodes: DataFrame, adjacency: Adjacency, total_volume: float) -> DataFrame:
-    """Each node's present pool (``home``), its ``gain`` there, and the best of that and its neighbours' pools (``wish``)."""
+    """Each node's pool (``home``), its ``gain`` there, and the best of that and its neighbours' pools (``wish``)."""
     volumes = materialize(nodes.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
     labels = nodes.select("node", "label")
-    facts = nodes.select("node", "degree", "seed", F.col("label").alias("home"), F.struct("home", "wish").alias("former"))
+    facts = nodes.selectExpr("node", "degree", "seed", "label AS home", "struct(home, wish) AS former")
     options = (
         labels.withColumn("links", F.lit(0))
         .union(adjacency.send(labels).withColumn("links", F.lit(1)))

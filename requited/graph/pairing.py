@@ -44,7 +44,7 @@ def exclusive_pairs(swipes: DataFrame, block_pairs: int = 500_000) -> DataFrame:
 
 
 def _pick_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The greedy pass. A pair is in doubt if an earlier block has one of its users, or an earlier doubtful pair does."""
+    """The greedy pass. A pair is in doubt if it shares a user with an earlier block or doubtful pair."""
     current, taken, doubtful = None, set(), set()
     for batch in batches:
         picks = []

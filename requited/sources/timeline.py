@@ -65,8 +65,12 @@ class Timeline(UpsertTable):
 
     def _update_partitions(self) -> None:
         """A put that is seen twice does no harm, so readers are right between the two statements as well."""
+
+        def partitions_at(version: int) -> set[str]:
+            return {f"PARTITION (version = {part})" for part in self.changes.parts(version)}
+
         if latest := self.changes.latest():
-            now, before = ({f"PARTITION (version = {n})" for n in self.changes.parts(of)} for of in (latest, latest - 1))
+            now, before = partitions_at(latest), partitions_at(latest - 1)
             self._spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(now)}")
             if before - now:
                 self._spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {', '.join(before - now)}")

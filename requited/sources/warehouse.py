@@ -63,6 +63,10 @@ class Warehouse:
 
     def describe(self) -> DataFrame:
         """The row count and the sorted column names of the lake and the timeline, as the catalog has them now."""
-        tables = {"lake": self.spark.table(self.lake.table), "timeline": self.spark.table(self.timeline.view)}
-        facts = [f"('{name}', {rows.count()}L, {quoted(','.join(sorted(rows.columns)))})" for name, rows in tables.items()]
-        return self.spark.sql(f"VALUES {', '.join(facts)}").toDF("table_name", "row_count", "column_names")
+
+        def facts(name: str, table: str) -> str:
+            rows = self.spark.table(table)
+            return f"('{name}', {rows.count()}L, {quoted(','.join(sorted(rows.columns)))})"
+
+        both = self.spark.sql(f"VALUES {facts('lake', self.lake.table)}, {facts('timeline', self.timeline.view)}")
+        return both.toDF("table_name", "row_count", "column_names")

@@ -48,7 +48,7 @@ def publish_match_stream(
     policy: WaitPolicy = WaitPolicy(),
     quarantine: AppendTable | None = None,
 ) -> StreamingQuery:
-    """Start publishing the matches in a stream of decoded swipe records to ``sink``, and its rejects to ``quarantine``."""
+    """Start publishing the matches among decoded swipe records to ``sink``, and the rejects to ``quarantine``."""
 
     def store(events: DataFrame, batch: Batch) -> None:
         sink.publish(encode_matches(_matches(events), "matched_at", "origin_id"), batch)

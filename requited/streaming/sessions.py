@@ -91,5 +91,6 @@ class Sessions:
 
     def _handle(self, swipes: DataFrame, batch: Batch) -> None:
         clock = latest_us(swipes, "ingest_time", self._clock())
-        self._activity.overwrite(_join_up(_activity(swipes).unionByName(self.open()), self._gap), batch, {"clock": clock})
+        activity = _join_up(_activity(swipes).unionByName(self.open()), self._gap)
+        self._activity.overwrite(activity, batch, {"clock": clock})
         self.closed.append(_as_sessions(self._activity.read().where(~self._can_go_on())), batch)

@@ -44,6 +44,7 @@ _IDS = columns(user_lo=TEXT, user_hi=TEXT)
 _WAIT = columns(from_lo=FLAG, liked_us=LONG, repeats=LONG, **dict.fromkeys(_TIE_BREAK, LONG))
 _LIKE = columns(_IDS, _WAIT)
 _EVENT = columns(_LIKE, event=TEXT, payload=BYTES)
+_CALENDAR_PAGE = "user_lo array<string>, user_hi array<string>"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class WaitPolicy:
 
 
 def wait_events(swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun) -> DataFrame:
-    """One row per wait that ends: the ``event`` is ``MATCHED``, with the completing like, or ``EXPIRED``, with the first.
+    """One ``event`` per wait that ends: ``MATCHED``, with the completing like, or ``EXPIRED``, with the first.
 
     The column ``time`` is the clock. Likes of one instant are ordered by ``origin_id``, ``log_partition`` and
     ``log_offset``, as far as ``swipes`` has them. ``repeats`` counts the waiter's further likes. A record with a
@@ -109,7 +110,7 @@ def _with_ticks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             counts.append(len(times))
     if counts:
         median = _lower_median(np.array(medians), np.array(counts))
-        tick = dict.fromkeys(_TIE_BREAK, 0) | {"from_lo": True, "liked_us": median, "repeats": sum(counts), "event": _TICK}
+        tick = dict(dict.fromkeys(_TIE_BREAK, 0), event=_TICK, from_lo=True, liked_us=median, repeats=sum(counts))
         yield pa.RecordBatch.from_pylist([{**tick, "shard": shard} for shard in range(shards)], batch.schema)
 
 
@@ -124,7 +125,7 @@ class _ShardWaits(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._waits = handle.getMapState("waits", _IDS, _WAIT)
-        self._calendar = handle.getMapState("calendar", "hour long, page long", "lows array<string>, highs array<string>")
+        self._calendar = handle.getMapState("calendar", "hour long, page long", _CALENDAR_PAGE)
         self._summary = handle.getValueState("summary", "median_us long, hours array<long>, pages array<long>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:

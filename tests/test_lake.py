@@ -229,7 +229,9 @@ def test_a_running_stream_meets_new_users_once_its_dimension_has_aged(spark, tmp
 
 def test_catalog_ingestion_gathers_its_files(spark, tmp_path, warehouse, users):
     for first in range(0, 40, 10):
-        add_records(warehouse.swipe_log, *[like_record(offset, "a", str(offset)) for offset in range(first, first + 10)])
+        add_records(
+            warehouse.swipe_log, *[like_record(offset, "a", str(offset)) for offset in range(first, first + 10)]
+        )
     lake = CatalogLake(spark, warehouse.namespace)
     lake.set_up()
     finish(start_catalog_ingestion(warehouse.swipe_log, users, lake, StreamRun(str(tmp_path / "run"), every=None)))

@@ -95,7 +95,8 @@ def test_neither_a_late_reply_nor_a_wrong_clock_loses_a_match(warehouse, run):
 
 
 def test_a_backlog_with_a_hot_pair_is_matched_in_order_and_in_bounded_batches(spark, warehouse, run, monkeypatch):
-    script = " ".join(f"{'A>B' if n % 6 == 0 else 'B>A' if n % 3 == 0 else f'{n % 7}>{n % 5}'}@{n / 9}" for n in range(600))
+    likes = ["A>B" if n % 6 == 0 else "B>A" if n % 3 == 0 else f"{n % 7}>{n % 5}" for n in range(600)]
+    script = " ".join(f"{like}@{number / 9}" for number, like in enumerate(likes))
     requests = frame(spark, schemas.SWIPE_REQUEST, swipes(script))
     monkeypatch.setattr(tables, "_ORDERED_FILE_ROWS", 200)
     monkeypatch.setattr(logs, "_MAX_STRETCH_RECORDS", 300)

@@ -28,7 +28,9 @@ def test_weekly_rollup(spark):
     rollup = trends.weekly_rollup(lake(spark, "A>B A!C@6 A>B@7 B>A@8 B>C@13"))
     overall = rollup.where("grain = 'all'").drop("grain", "region", "subscription_tier")
     assert_rows(overall, [(MONDAY, 2, 1, 1, None), (NEXT_MONDAY, 3, 3, 2, 1.5)])
-    assert_rows(rollup.where("grain = 'region'").select("region", "growth"), [("NORTH", None), ("NORTH", 0.5), (None, None)])
+    assert_rows(
+        rollup.where("grain = 'region'").select("region", "growth"), [("NORTH", None), ("NORTH", 0.5), (None, None)]
+    )
 
 
 def test_like_concentration(spark):
@@ -39,12 +41,16 @@ def test_like_concentration(spark):
 
 def test_like_flows(spark):
     flows = trends.like_flows(lake(spark, "A>B A!B A>C B>A D>A"), frame(spark, schemas.USER, USERS))
-    expected = [("NORTH", "SOUTH", 2, 0.5), ("NORTH", None, 1, 1.0), ("SOUTH", "NORTH", 1, 1.0), (None, "NORTH", 1, 1.0)]
+    expected = [
+        ("NORTH", "SOUTH", 2, 0.5), ("NORTH", None, 1, 1.0), ("SOUTH", "NORTH", 1, 1.0), (None, "NORTH", 1, 1.0)
+    ]
     assert_rows(flows.select("user_region", "target_region", "swipes", "like_rate"), expected)
 
 
 def test_retention(spark):
-    cohorts = engagement.retention_cohorts(lake(spark, "A>B B>A C>A A>B@7 C>A@14"), feed(spark, ("m", "AB", 1), ("n", "AC", 7)))
+    cohorts = engagement.retention_cohorts(
+        lake(spark, "A>B B>A C>A A>B@7 C>A@14"), feed(spark, ("m", "AB", 1), ("n", "AC", 7))
+    )
     expected = [(True, 0, 2), (True, 1, 1), (False, 0, 1), (False, 2, 1)]
     assert_rows(cohorts.select("matched_first_week", "weeks_since", "active_users"), expected)
 
@@ -63,7 +69,9 @@ def test_lake_quality(spark):
 
 def test_mirror_audit(spark):
     items = [("A", 1, "B", "m"), ("B", 1, "A", "m"), ("A", 2, "C", "n"), ("C", 1, "A", "o"), ("D", 3, None, "p")]
-    timeline = frame(spark, schemas.TIMELINE_ITEM, [(f"USER#{user}", f"MATCH#{at}", *rest) for user, at, *rest in items])
+    timeline = frame(
+        spark, schemas.TIMELINE_ITEM, [(f"USER#{user}", f"MATCH#{at}", *rest) for user, at, *rest in items]
+    )
     expected = [("n", "mirror_missing"), ("o", "mirror_differs"), ("p", "incomplete")]
     assert_rows(mirror_audit(timeline).select("match_id", "problem"), expected)
 
@@ -71,7 +79,10 @@ def test_mirror_audit(spark):
 def test_time_to_match(spark):
     requests = frame(spark, schemas.SWIPE_REQUEST, swipes("A>B C>D@2 E>F@3 B>A@4 D>C@4 F>E@4"))
     day_ms = 86_400_000
-    assert_rows(match_analysis.match_delay_percentiles(requests, (33, 34)), [((START + 4 * DAY).date(), 3, day_ms, 2 * day_ms, 4 * day_ms)])
+    assert_rows(
+        match_analysis.match_delay_percentiles(requests, (33, 34)),
+        [((START + 4 * DAY).date(), 3, day_ms, 2 * day_ms, 4 * day_ms)],
+    )
 
 
 def test_funnel(spark):
