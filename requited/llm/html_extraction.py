@@ -1,11 +1,5 @@
-"""The main text of web pages, found with a wrapper that is inferred from all pages of their host.
+"""The main text of web pages, found with a wrapper that is inferred from all pages of their host."""
 
-A wrapper knows of each text slot how much it holds on the average page, how much of that is links, and whether it
-ever changes. That shows where a host keeps its articles, even on a page whose article is shorter than its adverts,
-and which texts are part of the template. What a page says about itself, such as ``<nav>``, is believed as well.
-"""
-
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import batched, groupby
@@ -15,20 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from requited.llm.articles import main_text
 from requited.llm.frames import unused_name
 from requited.llm.urls import host_of
-from requited.llm.wrappers import (
-    GROUP,
-    SLOT,
-    Item,
-    align,
-    forget_rare_items,
-    from_json,
-    generalise,
-    in_groups_of,
-    page_expression,
-    to_json,
-)
+from requited.llm.wrappers import Item, forget_rare_items, from_json, generalise, page_expression, to_json
 from requited.sources.scratch import materialize
 
 # A host's page shapes are aligned in this many lanes side by side, and then the lanes with each other.
@@ -36,26 +20,6 @@ _LANES = 64
 _SHAPE_CHARS_HELD = 1 << 20
 _WRAPPERS = pa.schema({"host": pa.string(), "lane": pa.int32(), "wrapper": pa.string()})
 
-# A slot is template text if it is the same on at least this many pages that are not all copies.
-_MIN_TEMPLATE_PAGES = 3
-_MAX_LINK_SHARE = 0.7
-
-# Elements that are never part of an article, and the class, id and role words that say the same.
-_FOREIGN_TAGS = frozenset(("nav", "aside", "footer", "menu", "dialog"))
-_FOREIGN_WORDS = frozenset("comment comments replies discussion related recommended teaser hidden".split())
-# Elements and words that say so too, unless the article lies inside, as in <div class="with-sidebar">.
-_FRAME_TAGS = frozenset(("header", "form"))
-_FRAME_WORDS = frozenset(
-    """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
-    breadcrumbs pagination header masthead footer contentinfo copyright sidebar complementary widget cookie cookies
-    consent notice alert popup modal newsletter subscribe signup login search share social""".split()
-)
-_LANDMARKS = frozenset(("article", "main"))
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-_PROSE = _HEADINGS | {"p", "pre", "blockquote"}
-_LISTS = frozenset(("ul", "ol", "dl", "figure"))
-_BOXES = frozenset(("div", "section", "article"))
-
 
 def infer_wrappers(pages: DataFrame, max_items: int = 2000) -> DataFrame:
     """One ``wrapper`` (JSON) for each ``host``, aligned with every one of its pages.
@@ -100,13 +64,6 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataF
     return wrapped.withColumn("text", F.arrow_udf(extract, "string")("html", wrapper)).drop(host, wrapper)
 
 
-def main_text(html: str, wrapper: Item | None) -> str:
-    """The article of one page, given its host's wrapper."""
-    article, headline = _find_article(_Part(page_expression(html), wrapper))
-    blocks = [*(headline.blocks() if headline and not article.headline else []), *_without_comments(article)]
-    return "\n".join(text for _, text, _ in sorted(blocks))
-
-
 def _sum_by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[tuple[str, str], Item] = {}
 
@@ -138,86 +95,3 @@ def _align_all(rows: Iterable[dict], max_items: int) -> str:
     for total in totals:
         wrapper = forget_rare_items(generalise(wrapper, total), max_items)
     return to_json(wrapper)
-
-
-class _Part:
-    """An item of a page, judged by the item of the wrapper that it aligns with, or by itself if there is none.
-
-    ``parts`` are the children that may belong to an article, and ``weight`` is the prose that they usually hold.
-    """
-
-    __slots__ = ("item", "model", "tag", "parts", "weight", "link_weight", "has_landmark", "headline")
-
-    def __init__(self, item: Item, known: Item | None, in_landmark: bool = False):
-        self.item, self.model, self.tag, self.parts = item, known or item, item.tag, []
-        self.has_landmark, self.headline = self.tag in _LANDMARKS, None
-        if self.tag == SLOT:
-            self._weigh_slot(self.model)
-            return
-        expected, in_landmark = known.children if known else [], in_landmark or self.has_landmark
-        for child, counterpart in align(in_groups_of(item.children, expected), expected):
-            if child and (part := _Part(child, counterpart, in_landmark)._content(in_landmark)):
-                self.parts += part.parts if part.tag == GROUP else [part]
-        self.weight = sum(part.weight for part in self.parts)
-        self.link_weight = sum(part.link_weight for part in self.parts)
-        self.has_landmark |= any(part.has_landmark for part in self.parts)
-        headlines = (part.headline for part in self.parts if part.headline)
-        self.headline = self if self.tag == "h1" else next(headlines, None)
-
-    def _weigh_slot(self, slot: Item) -> None:
-        usage = slot.usage
-        is_constant = usage.low_text == usage.high_text and usage.low_page != usage.high_page
-        is_template = is_constant and slot.pages >= _MIN_TEMPLATE_PAGES
-        self.weight = 0 if is_template else (usage.chars - usage.link_chars) / slot.pages
-        self.link_weight = 0 if is_template else usage.link_chars / slot.pages
-
-    def _content(self, in_landmark: bool) -> "_Part | None":
-        """This part; or just the headline, if it is an article's header; or nothing, if it is no content."""
-        size = self.weight + self.link_weight
-        words = re.split(r"[ _-]+", self.item.label)[1:] if " " in self.item.label else ()
-        if not size or self.tag in _FOREIGN_TAGS or not (self.headline or _FOREIGN_WORDS.isdisjoint(words)):
-            return None
-        if (self.tag in _FRAME_TAGS or not _FRAME_WORDS.isdisjoint(words)) and not self.has_landmark:
-            if self.tag == "header" or "header" in words:
-                return self.headline if in_landmark else None
-            return self if self.headline and self.weight > 4 * self.headline.weight else None
-        may_be_all_links = self.tag in _PROSE or self.tag in (SLOT, "li", "td")
-        return self if may_be_all_links or self.link_weight <= _MAX_LINK_SHARE * size else None
-
-    def is_thread(self) -> bool:
-        """Whether it mostly consists of like boxes with several fields, as comments and teasers do."""
-        if self.tag in _BOXES and self.model.repeated and len(self.model.children) > 1:
-            return self.model.children[0].tag not in _HEADINGS
-        return any(part.weight > 0.8 * self.weight and part.is_thread() for part in self.parts)
-
-    def blocks(self) -> list[tuple[int, str, int]]:
-        return [*self.item.blocks, *(block for part in self.parts for block in part.blocks())]
-
-
-def _promise(part: _Part) -> tuple[bool, bool, float]:
-    return part.has_landmark, bool(part.headline) or not part.is_thread(), part.weight
-
-
-def _find_article(page: _Part) -> tuple[_Part, _Part | None]:
-    """Descend to the element that holds the prose. Also gives the nearest headline passed on the way."""
-    here, headline = page, None
-    while here.tag != "article":
-        containers = [part for part in here.parts if part.tag != SLOT and part.tag not in _PROSE | _LISTS]
-        if not containers:
-            break
-        best = max(containers, key=_promise)
-        own = sum(part.weight for part in here.parts if part not in containers and part.tag != "h1")
-        rivals = sum(part.weight for part in containers if part is not best and not part.is_thread())
-        has_own_story = own > (0 if here.headline in here.parts else best.weight / 4)
-        if not best.has_landmark and (has_own_story or rivals > best.weight and not best.headline):
-            break
-        here, headline = best, here.headline or headline
-    return here, headline
-
-
-def _without_comments(article: _Part) -> list[tuple[int, str, int]]:
-    """The article's blocks, less any thread that follows its last prose."""
-    parts = list(article.parts)
-    while len(parts) > 1 and parts[-1].is_thread() and any(part.tag not in _HEADINGS for part in parts[:-1]):
-        parts.pop()
-    return [block for part in parts for block in part.blocks()]

@@ -16,7 +16,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from requited.llm.frames import over_texts, sum_vectors, with_fields
 from requited.llm.text_stats import SYMBOLS, TextStats

@@ -23,6 +23,9 @@ SLOT, GROUP, PAGE = "#", "()", "body"
 # The most items that one round of a repeated group is searched for. Longer rounds become optional items instead.
 _MAX_ROUND = 4
 
+# A text's position in its page, the text, and how many of its characters are in links.
+Block = tuple[int, str, int]
+
 
 class Usage(NamedTuple):
     """What a slot has held. Of its texts and of their pages only the extreme hashes are kept: equal if all are."""
@@ -50,7 +53,7 @@ class Item:
     """A slot, an element or a group, seen in so many ``pages``.
 
     Items align if their ``key`` is equal: for an element that is the tag and its first name, since further names
-    tend to vary from page to page. In one page's own expression, a slot lists its ``blocks`` with their positions.
+    tend to vary from page to page. In one page's own expression, a slot lists its ``blocks``.
     """
 
     label: str
@@ -60,7 +63,7 @@ class Item:
     repeated: bool = False
     pages: int = 0
     usage: Usage | None = None
-    blocks: list[tuple[int, str, int]] = field(default_factory=list)
+    blocks: list[Block] = field(default_factory=list)
 
     @property
     def tag(self) -> str:

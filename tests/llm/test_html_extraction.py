@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from requited.llm import jobs
-from requited.llm.html_extraction import infer_wrappers, main_text, with_main_text
+from requited.llm.articles import main_text
+from requited.llm.html_extraction import infer_wrappers, with_main_text
 from requited.llm.html_tokens import TEXT, tokens
 from requited.llm.wrappers import from_json, generalise, page_expression, to_json
 from tests.llm.corpora import assert_clashing_columns_survive, prose, sample_dir, table, with_clashing_columns
@@ -94,8 +95,11 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
         ("<nav>only</nav><footer>frame</footer>", ""),
         ("</div>plain text<p class='cut", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<nav><a href=/>never closed</a><article><h1>T</h1><p>x", "T\nx"),
+        ("<a href=/>Home</a> | <a href=/n>News</a><h1>T</h1><p>x", "T\nx"),
+        ('<div class="post no-ads"><header><h1>T</h1>by me</header><div class=a>x</div><div class=b>yy', "T\nx\nyy"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_a_page_by_itself(html, text):
     assert main_text(html, None) == text
