@@ -12,7 +12,7 @@ from requited.llm.jobs import labelled_good, read_table, standard_mixture
 from requited.llm.quality_rules import keep_quality
 from requited.llm.simhash import drop_near_duplicates
 from requited.llm.substring_dedup import drop_repeats
-from requited.sources.scratch import materialize
+from requited.sources.scratch import WorkingTable, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Between stages the corpus is stored as Parquet in the shared folder."""
+    """Apply all stages to ``documents``.
+
+    Between stages the corpus is stored as Parquet in the shared folder, in place of the stage's input and work tables.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    corpus = WorkingTable(docs.limit(0), "corpus")
     *cleaning, (_, mix) = STAGES
-    for name, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for _, stage in cleaning:
+        with scratch_scope():
+            corpus.update(stage(spark, docs, sf_dir))
+        docs = corpus.rows
     return mix(spark, docs, sf_dir)
