@@ -60,9 +60,9 @@ QUALIFY similar_rank <= 10
 
 
 def lookalike_swipers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of accounts that like nearly the same people. No qualifying pair is missed.
+    """Pairs of accounts that like nearly the same people.
 
-    They are a sign of coordinated swiping.
+    They are a sign of coordinated swiping. Only among crowds who like nothing but popular people can a pair be missed.
     """
     return similarity.lookalike_swipers(_like_graph(spark, sf_dir))
 
