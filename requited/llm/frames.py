@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from requited.llm.words import chunks
 
-# About 64 MB as a hash table of 64-bit ids.
-MAX_BROADCAST_IDS = 2_000_000
+# Under 100 MB as Spark's hash table.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:

@@ -54,6 +54,9 @@ def repeated_spans(
     A row has the ``doc_id``, the ``text_hash``, the span's ``first_word`` (from 0) and its ``n_words``. Spans of one
     document can overlap. Lengths double from ``first_length``, and the last step is shortened to land on ``window``:
     longer repeats consist of such windows, so further levels would cover no further word.
+
+    A worker needs about 25 times ``shard_bytes``. For terabytes, raise it as far as memory allows: the fewer the
+    shards, the more windows travel in each packed row.
     """
     lengths = [*takewhile(lambda length: length < window, _doubling(min(first_length, window))), window]
     levels = [_Level(length, following) for length, following in pairwise(lengths)]
