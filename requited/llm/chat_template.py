@@ -7,6 +7,7 @@ looks like an escaped one. No text can therefore forge a turn, and all other tex
 """
 
 import re
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,16 @@ MARKERS = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]"), "
 OTHER_MARKERS = ("[ROLE]", "[/ROLE]", "[/TURN]")
 CONTROL_STRINGS = (START, *[marker for pair in MARKERS.values() for marker in pair], *OTHER_MARKERS)
 
-_ANY_CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
-_LOOKALIKE = "|".join(rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in CONTROL_STRINGS)
-_OPENERS = "|".join(map(re.escape, [OTHER_MARKERS[0], *[opener for opener, _ in MARKERS.values()]]))
+
+def _one_of(strings: Iterable[str]) -> str:
+    return f"(?:{'|'.join(map(re.escape, strings))})"
+
+
+# Each pattern first tests for a bracket, so that ordinary characters are not tried against every alternative.
+_BRACKET = r"[<\[]"
+_ANY_CONTROL = f"(?={_BRACKET}){_one_of(CONTROL_STRINGS)}"
+_LOOKALIKE = rf"{_BRACKET}(?=\\*+{_one_of(control[1:] for control in CONTROL_STRINGS)})"
+_BEFORE_TURN = f"(?={_BRACKET})(?={_one_of(markers[0] for markers in (*MARKERS.values(), OTHER_MARKERS))})"
 
 
 def escape(text: Column) -> Column:
@@ -55,7 +63,7 @@ def read_turns(formatted: Column | str) -> Column:
         role, text = F.coalesce(*known, unescape(fields[1])), unescape(F.element_at(fields, -2))
         return F.struct(role.alias("role"), text.alias("text"))
 
-    return F.transform(F.filter(F.split(formatted, f"(?={_OPENERS})"), lambda _, index: index > 0), turn)
+    return F.transform(F.filter(F.split(formatted, _BEFORE_TURN), lambda _, index: index > 0), turn)
 
 
 def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
