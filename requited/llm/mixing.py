@@ -12,6 +12,7 @@ target to the word, and no block is taken again before all others of its source
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -192,7 +193,7 @@ class Mixture:
         packed = pieces.groupBy("source_number", block.alias("block")).agg(
             F.sort_array(F.collect_list(piece)).alias("pieces")
         )
-        filled = packed.join(self._slots(), ["source_number", "block"]).join(self._sources, "source_number")
+        filled = packed.join(self._slots, ["source_number", "block"]).join(self._sources, "source_number")
         taken = filled.withColumn("pieces", F.filter("pieces", lambda piece: piece["start"] < F.col("n_words")))
         text = F.array_join("pieces.text", "\n\n")
         shortened = F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, F.col("n_words").cast("int")), "")
@@ -215,7 +216,7 @@ class Mixture:
         block_start = F.col("block") * self._block_words
         overlap = F.least(end, block_start + F.coalesce("n_words", F.lit(0))) - F.greatest(start, block_start)
         return (
-            pieces.join(self._slots(), ["source_number", "block"], "left")
+            pieces.join(self._slots, ["source_number", "block"], "left")
             .groupBy("source_number", "stretch", "place", "doc_id", "size")
             .agg(F.sum(F.greatest(overlap, F.lit(0))).alias("taken"))
             .join(self._sources, "source_number")
@@ -243,7 +244,9 @@ class Mixture:
         placed = {"offset": F.col("start") + words_before(stretch, order), "place": place}
         return self._in_stretches(rows).join(starts, stretch).withColumns(placed)
 
+    @cached_property
     def _slots(self) -> DataFrame:
+        """Stored, because Spark would take the slots to be as few as the shards, and broadcast them."""
         draws = self._draws
 
         def draw_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +254,8 @@ class Mixture:
                 yield from map(draws.slots, batch["id"].to_pylist())
 
         tasks = max(1, min(draws.shards, self._spark.sparkContext.defaultParallelism), draws.shards // 1024)
-        return self._spark.range(0, draws.shards, numPartitions=tasks).mapInArrow(draw_slots, _SLOTS)
+        shards = self._spark.range(0, draws.shards, numPartitions=tasks)
+        return materialize(shards.mapInArrow(draw_slots, _SLOTS), "slots")
 
 
 def _per_source(rows: DataFrame) -> list:
