@@ -20,6 +20,8 @@ SWIPE_FIELDS = (
     (3, "is_like", "TYPE_BOOL"),
     (4, "event_timestamp", "TYPE_INT64"),
 )
+# The most bits in the number that starts a field: a string's length, or the value itself.
+_VARINT_BITS = {"TYPE_STRING": 31, "TYPE_BOOL": 1, "TYPE_INT64": 64}
 
 
 def _swipe_message() -> tuple[type, type[Exception]]:
@@ -78,10 +80,10 @@ def swipe_payload() -> Column:
 
     def field(number: int, name: str, kind: str) -> Column:
         if kind == "TYPE_STRING":
-            wire_type, bits, leading, text = 2, 32, F.octet_length(name), F.col(name).cast("binary")
+            wire_type, leading, text = 2, F.octet_length(name), F.col(name).cast("binary")
         else:
-            wire_type, bits, leading, text = 0, 64, F.col(name).cast("bigint"), F.lit(b"")
+            wire_type, leading, text = 0, F.col(name).cast("bigint"), F.lit(b"")
         tag = F.lit(bytes([number << 3 | wire_type]))
-        return F.when(leading != 0, F.concat(tag, _varint(leading, bits), text)).otherwise(b"")
+        return F.when(leading != 0, F.concat(tag, _varint(leading, _VARINT_BITS[kind]), text)).otherwise(b"")
 
     return F.concat(*[field(*definition) for definition in SWIPE_FIELDS])

@@ -70,8 +70,8 @@ def catalog_ingest_stream(spark: SparkSession, sf_dir: str, table_format: str =
     """
     replay = Replay(read_input(spark, sf_dir, "swipe_log"), F.unix_micros("log_time"))
     log, users = replay.as_log(SWIPE_TOPIC), read_input(spark, sf_dir, "user_dim")
-    lake = CatalogLake(spark, f"swipes_{uuid4().hex}", table_format)
-    lake.set_up(replay.output)
+    lake = CatalogLake(spark, f"swipes_{uuid4().hex}", table_format, replay.output)
+    lake.set_up()
     replay.feed(lambda _: start_catalog_ingestion(log, users, lake, replay.run))
     return lake.trends()
 

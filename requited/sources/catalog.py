@@ -54,13 +54,13 @@ class CatalogLake:
     :class:`requited.sources.lake.Lake` adds both for plain Parquet.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, table_format: str = "parquet"):
-        self.spark, self.namespace, self.table_format = spark, namespace, table_format
+    def __init__(self, spark: SparkSession, namespace: str, table_format: str = "parquet", location: str | None = None):
+        self.spark, self.namespace, self.table_format, self._location = spark, namespace, table_format, location
         self.table, self.trends_view = f"{namespace}.swipes", f"{namespace}.{TRENDS_VIEW}"
 
-    def set_up(self, location: str | None = None) -> None:
+    def set_up(self) -> None:
         """Create the namespace, the table and the trends view where absent."""
-        create_namespace(self.spark, self.namespace, location)
+        create_namespace(self.spark, self.namespace, self._location)
         create_table(self.spark, self.table, schemas.LAKE, PARTITION, None, self.table_format)
         self._create_trends_view()
 

@@ -10,7 +10,6 @@ which the catalog is then pointed, so no stored file is changed or removed:
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -46,6 +45,11 @@ class PartitionFolder(NamedTuple):
     region: str
     files: tuple[str, ...] = ()
 
+    @property
+    def name(self) -> str:
+        """The path under which Spark writes this partition."""
+        return f"{self.day}/{self.region}"
+
     @property
     def path(self) -> str:
         return "/".join(self[:3])
@@ -67,6 +71,7 @@ class Lake(CatalogLake):
     def __init__(self, spark: SparkSession, namespace: str, location: str):
         super().__init__(spark, namespace)
         self.root = SharedPath(spark, location)
+        self._folder: SharedPath | None = None
 
     @classmethod
     def named(cls, spark: SparkSession, table: str) -> "Lake":
@@ -76,17 +81,11 @@ class Lake(CatalogLake):
             raise ValueError(f"{table} is not a warehouse's lake; maintain it with the commands of its table format")
         return cls(spark, table.rpartition(".")[0], folder.rpartition("/")[0])
 
-    @cached_property
+    @property
     def folder(self) -> SharedPath:
-        """The table's location. A catalog that does not know the table yet is told of it and its partitions."""
-        folder = self.root / f"life={max(self._lives(), default=0)}"
-        create_namespace(self.spark, self.namespace, self.root.qualified.rpartition("/")[0])
-        if create_table(self.spark, self.table, schemas.LAKE, PARTITION, folder.qualified):
-            self._add_partitions(folder, _latest(_all_folders(folder)))
-        self._create_trends_view()
-        for name in ("_staged", "_done"):
-            (folder / name).make_folder()
-        return folder
+        """The table's location."""
+        self._register()
+        return self._folder
 
     @property
     def checkpoint(self) -> str:
@@ -100,6 +99,7 @@ class Lake(CatalogLake):
         """Create the namespace, the table and the view where absent, and finish a write that was stopped."""
         for staged in self.folder.find("_staged/*"):
             self._move_in(self.folder / staged)
+        self.spark.catalog.refreshTable(self.table)
 
     def reset(self) -> None:
         """Drop the table, whatever its shape, and create it anew in an empty folder. The old files are retired."""
@@ -109,7 +109,7 @@ class Lake(CatalogLake):
                 raise ValueError(f"dropping the managed table {self.table} would delete its files; drop it yourself")
             self.spark.sql(f"DROP TABLE {self.table}")
         (self.root / f"life={max(self._lives(), default=0) + 1}").make_folder()
-        vars(self).pop("folder", None)
+        self._folder = None
         self.set_up()
 
     def partitions(self, days: Iterable[str] = ("ingest_date=*",)) -> list[PartitionFolder]:
@@ -122,8 +122,7 @@ class Lake(CatalogLake):
 
     def read(self, partitions: Collection[PartitionFolder] | None = None) -> DataFrame:
         """The table as it is when the result is used, or some partitions of it. No other folder is listed."""
-        self.folder.make_folder()
-        self.spark.catalog.refreshTable(self.table)
+        self._register()
         rows = self.spark.table(self.table).select(*schemas.LAKE.names)
         return rows if partitions is None else rows.where(_in_partitions([found.partition for found in partitions]))
 
@@ -156,12 +155,9 @@ class Lake(CatalogLake):
         if replacing and not set(replacing) <= set(self.partitions({old.day for old in replacing})):
             draft.discard()
             raise WriteConflictError(f"another job changed the same partitions of {self.table}")
-        replaced = {f"{old.day}/{old.region}" for old in replacing}
-        for emptied in replaced.difference(draft.find("ingest_date=*/region=*")):
-            (draft / emptied).make_folder()
-        (draft / _PLAN).write_json({"days": draft.find("ingest_date=*"), "replaced": sorted(replaced), "label": label})
+        (draft / _PLAN).write_json(self._plan(draft, {old.name for old in replacing}, label))
         draft.publish_as(self.folder / "_staged" / name)
-        self.set_up()
+        self._move_in(draft)
 
     def retired_folders(self) -> list[str]:
         """Folders that the table no longer uses. They stay for older readers, until retention removes them."""
@@ -173,24 +169,51 @@ class Lake(CatalogLake):
     def _lives(self) -> list[int]:
         return [int(life) for life in self.root.partition_values("life")]
 
+    def _register(self) -> None:
+        """Tell a catalog that does not know the table yet of it, and of the partitions in its folder."""
+        if self._folder is not None:
+            return
+        folder = self.root / f"life={max(self._lives(), default=0)}"
+        create_namespace(self.spark, self.namespace, self.root.qualified.rpartition("/")[0])
+        if create_table(self.spark, self.table, schemas.LAKE, PARTITION, folder.qualified):
+            self._add_partitions(folder, _latest(_all_folders(folder)))
+        self._create_trends_view()
+        for name in ("_staged", "_done"):
+            (folder / name).make_folder()
+        self._folder = folder
+
+    def _plan(self, draft: SharedPath, replaced: set[str], label: str) -> dict:
+        """The folders that a draft's files are ``appended`` to, and the ``new`` ones. Only its own days are listed."""
+        written = set(draft.find("ingest_date=*/region=*"))
+        for emptied in replaced - written:
+            (draft / emptied).make_folder()
+        stored = _all_folders(self.folder, {name.partition("/")[0] for name in written | replaced})
+        appended = {old.name: old.path for old in _latest(stored) if old.name in written and old.name not in replaced}
+        last = {old.day: _version_number(old) for old in sorted(stored, key=_version_number)}
+        others = [name.split("/") for name in (written | replaced) - appended.keys()]
+        new = [(day, f"version={last.get(day, 0) + 1}-{label}".rstrip("-"), region) for day, region in others]
+        return {"appended": appended, "new": new, "replaces": bool(replaced)}
+
     def _move_in(self, staged: SharedPath) -> None:
-        """Carry out a staged write. Every step can be repeated, and only the write's own days are looked at."""
+        """Carry out a staged write. Every step can be repeated."""
         plan = (staged / _PLAN).read_json()
-        before, replaced = _all_folders(self.folder, plan["days"]), set(plan["replaced"])
-        stored = {f"{old.day}/{old.region}": old for old in _latest(before)}
-        for appended in (stored.keys() - replaced).intersection(staged.find("ingest_date=*/region=*")):
-            old = stored[appended]
-            for name in (staged / appended).find("part-*"):
-                (staged / appended / name).publish_as(self.folder / f"{old.path}/{_APPENDED}{name}")
-            (staged / appended).publish_as(staged / f"{old.day}/_{old.region}")
-        for day in {path.partition("/")[0] for path in staged.find("ingest_date=*/region=*")}:
-            number = 1 + max((_version_number(old) for old in before if old.day == day), default=0)
+        new = [PartitionFolder(*names) for names in plan["new"]]
+        versions = {folder.day: folder.version for folder in new}
+        for path in staged.find("ingest_date=*/region=*/part-*"):
+            partition, _, file = path.rpartition("/")
+            if partition in plan["appended"]:
+                (staged / path).move_file(self.folder / f"{plan['appended'][partition]}/{_APPENDED}{file}")
+        for drained in plan["appended"].keys() & staged.find(f"{_any_of(versions)}/region=*"):
+            (staged / drained).publish_as(staged / drained.replace("/", "/_"))
+        for day in staged.find(_any_of(versions)):
             (self.folder / day).make_folder()
-            if not (staged / day).publish_as(self.folder / f"{day}/version={number}-{plan['label']}".rstrip("-")):
+            if not (staged / day).publish_as(self.folder / day / versions[day]):
                 raise WriteConflictError(f"another job is writing to {self.table}")
-        if dropped := [_specification(stored[name].partition) for name in replaced & stored.keys()]:
-            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {', '.join(dropped)}")
-        self._add_partitions(self.folder, _latest(_all_folders(self.folder, plan["days"])))
+        if plan["replaces"]:
+            dropped = ", ".join(_specification(folder.partition) for folder in new)
+            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {dropped}")
+        self._add_partitions(self.folder, new)
+        self.spark.catalog.refreshTable(self.table)
         staged.publish_as(self.folder / "_done" / staged.name)
 
     def _add_partitions(self, folder: SharedPath, partitions: Sequence[PartitionFolder]) -> None:

@@ -4,11 +4,14 @@ import json
 import time
 import uuid
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+# Looking a class up is a call into the JVM of its own.
+_java_class = cache(getattr)
+
 
 class SharedPath:
     """A file or folder that every executor can reach."""
@@ -22,7 +25,7 @@ class SharedPath:
         return type(self)(self.spark, f"{self.uri}/{name}", self)
 
     def _apache(self, class_name: str):
-        return getattr(self.spark._jvm, f"org.apache.{class_name}")
+        return _java_class(self.spark._jvm, f"org.apache.{class_name}")
 
     @cached_property
     def _path(self):
@@ -74,8 +77,12 @@ class SharedPath:
         finally:
             stream.close()
 
+    def move_file(self, target: "SharedPath") -> None:
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.uri} to {target.uri}")
+
     def publish_as(self, target: "SharedPath") -> bool:
-        """Give a finished file or folder its final name in one step. False if that name is taken."""
+        """Give a finished folder its final name in one step. False if that name is taken."""
         if target.exists():
             return False
         if not self._file_system.rename(self._path, target._path):
@@ -84,7 +91,7 @@ class SharedPath:
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
         # A rename onto a folder that another writer has just made lands inside that folder.
         misplaced = target / self.name
-        if self._file_system.isDirectory(target._path) and misplaced.exists():
+        if misplaced.exists():
             self._file_system.rename(misplaced._path, self._path)
             return False
         return True

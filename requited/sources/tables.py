@@ -5,8 +5,7 @@ before it, so it costs the same however old the stream is. Like Spark's streamin
 system with an atomic rename.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import Any, NamedTuple
 from uuid import NAMESPACE_URL, uuid4, uuid5
@@ -91,6 +90,10 @@ class Versions(_Folders):
     A version has a note with the last batch of each writer, and with small values such as a stream's clock.
     """
 
+    def __init__(self, spark: SparkSession, location: str, schema: StructType):
+        super().__init__(spark, location, schema)
+        self._own: dict[int, OwnPath] = {}
+
     @cached_property
     def _known(self) -> int:
         return max(map(int, self.root.partition_values("version")), default=0)
@@ -125,6 +128,12 @@ class Versions(_Folders):
         self._known = version
         return draft
 
+    def _tidy_up(self, written: OwnPath, needed: Container[int]) -> None:
+        """Note the version that this run has just written, and remove those of its own that are not needed."""
+        self._own[self._known] = written
+        for version in [version for version in self._own if version not in needed]:
+            self._own.pop(version).discard()
+
     def _read(self, versions: Iterable[int]) -> DataFrame:
         folders = [self.folder(version).uri for version in versions if version]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
@@ -138,16 +147,17 @@ class SnapshotTable(Versions):
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, keep: int | None = None):
         super().__init__(spark, location, schema)
-        self._keep, self._written = keep, deque[OwnPath]()
+        self._keep = keep
 
     def read(self) -> DataFrame:
         return self._read([self.latest()])
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, progress: Progress | None = None) -> None:
         if not self.has(batch):
-            self._written.append(self.publish(self.latest() + 1, rows, batch, progress))
-        if self._keep and len(self._written) > self._keep:
-            self._written.popleft().discard()
+            version = self.latest() + 1
+            written = self.publish(version, rows, batch, progress)
+            if self._keep:
+                self._tidy_up(written, range(version, version - self._keep, -1))
 
 
 class Increments(Versions):
@@ -156,6 +166,8 @@ class Increments(Versions):
     """
 
     RADIX = 16
+    # Whether nobody else reads the table, so that a run may remove its own versions once they are taken in.
+    IS_PRIVATE = False
 
     def parts(self, version: int) -> list[int]:
         """The versions that together hold all that was added up to this one."""
@@ -182,7 +194,9 @@ class Increments(Versions):
             version = self.latest() + 1
             if taken_in := set(self.parts(version - 1)) - set(self.parts(version)):
                 rows = rows.select(*self.schema.names).union(self._read(taken_in))
-            self.publish(version, reduce(rows), batch, progress)
+            written = self.publish(version, reduce(rows), batch, progress)
+            if self.IS_PRIVATE:
+                self._tidy_up(written, self.parts(version))
 
     def retired_folders(self) -> list[str]:
         """Folders that are no longer read. They stay for older readers, until retention removes them."""

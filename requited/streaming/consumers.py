@@ -1,5 +1,8 @@
 """The streams that feed and read the two logs: intake, lake ingestion and the match consumer."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,20 +31,22 @@ NOTIFICATION_KEYS = {
 
 def publish_swipes(requests: DataFrame, log: Log, run: StreamRun | None = None) -> StreamingQuery | None:
     """Publish a table of requests at once, or start publishing a stream of them under ``run``."""
-    return _publish(encode_swipes(requests), log, run)
+    return _publish(requests, encode_swipes, log, run)
 
 
 def publish_deliveries(deliveries: DataFrame, log: Log, run: StreamRun | None = None) -> StreamingQuery | None:
     """Publish received notifications to the match log again, as a table or as a stream under ``run``."""
-    return _publish(encode_matches(deliveries, "received_at", "delivery_id"), log, run)
+    return _publish(deliveries, partial(encode_matches, time="received_at", origin="delivery_id"), log, run)
 
 
-def _publish(records: DataFrame, log: Log, run: StreamRun | None) -> StreamingQuery | None:
-    if not records.isStreaming:
-        return log.publish(records)
+def _publish(
+    rows: DataFrame, encode: Callable[[DataFrame], DataFrame], log: Log, run: StreamRun | None
+) -> StreamingQuery | None:
+    if not rows.isStreaming:
+        return log.publish(encode(rows))
     if run is None:
         raise ValueError("publishing a stream needs a StreamRun with its checkpoint")
-    return start_batches(records, log.publish, run)
+    return start_batches(rows, lambda batch_rows, batch: log.publish(encode(batch_rows), batch), run)
 
 
 def start_lake_ingestion(

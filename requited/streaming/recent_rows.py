@@ -22,6 +22,8 @@ class RecentRows(Increments):
     stored: a batch that is repeated then meets the same state again, or is known to be done.
     """
 
+    IS_PRIVATE = True
+
     def __init__(self, spark: SparkSession, location: str, schema: StructType, time: str):
         super().__init__(spark, location, schema)
         self._time = time

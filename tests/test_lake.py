@@ -61,7 +61,7 @@ def scattered(spark):
     )
 
 
-@pytest.mark.parametrize("step", ["_staged", "region=NORTH", f"ingest_date={START.date()}", "_done"])
+@pytest.mark.parametrize("step", ["_staged", f"ingest_date={START.date()}", "_done"])
 def test_ingestion_is_exactly_once_across_a_failure_and_a_lost_commit_record(spark, warehouse, dimension, step):
     warehouse.lake.store(frame(spark, schemas.LAKE, [lake_row("old", "NORTH")]))
     # The second payload is a made-up broken one.

@@ -6,10 +6,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from requited.schemas import LONG, TEXT, columns
+from requited.functions.times import EPOCH, SECOND
+from requited.schemas import LONG, TEXT, TIME, columns
 from requited.sources.paths import SharedPath
 from requited.sources.scratch import WorkingTable, materialize, scratch_scope, shared_folder
 from requited.sources.tables import AppendTable, Batch, SnapshotTable, UpsertTable, WriteConflictError
+from requited.streaming.recent_rows import RecentRows
 from tests.helpers import assert_rows, frame, stopped_before_commit
 
 COUNTER = columns(key=TEXT, total=LONG)
@@ -69,6 +71,16 @@ def test_upserts_stay_in_few_folders_and_never_list_their_history(spark, tmp_pat
     assert table.changes.parts(13) == [13, 12, 9] and len(table.changes.retired_folders()) == 10
 
 
+def test_recent_rows_free_their_files_as_the_horizon_moves(spark, tmp_path):
+    recent = RecentRows(spark, str(tmp_path), columns(time=TIME), "time")
+    recent.RADIX = 2
+    for second in range(4):
+        row = frame(spark, recent.schema, [(EPOCH + second * SECOND,)])
+        recent.advance(row, (second - 1) * 1_000_000, Batch("stream", second))
+    assert [path.name for path in tmp_path.iterdir()] == ["version=4"]
+    assert spark.read.parquet(str(tmp_path)).count() == recent.read().count() == 2
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_are_tidied_up(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with scratch_scope():
