@@ -48,9 +48,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     _, leaders = _find_groups(docs, shingle_words, max_distance)
     key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
     copies = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
-    numbered = docs.withColumn(key, document_key()).withColumn(copy, F.row_number().over(copies))
-    staying = leaders.select(F.col("leader").alias(key)).distinct()
-    return numbered.where(F.col(copy) == 1).join(staying, key, "semi").drop(key, copy)
+    # The window and the join share one shuffle of the texts, provided that the key needs no cast and that the join
+    # is no semi join, which Spark would move below the window.
+    numbered = docs.withColumn(key, document_key().cast("string")).withColumn(copy, F.row_number().over(copies))
+    staying = leaders.select(F.col("leader").cast("string").alias(key)).distinct()
+    return numbered.where(F.col(copy) == 1).join(staying, key).drop(key, copy)
 
 
 def _find_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

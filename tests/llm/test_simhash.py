@@ -11,6 +11,8 @@ from xxhash import xxh64_intdigest
 from requited.llm import jobs
 from requited.llm.hamming_search import ProbePlan, allocate_thresholds, spanning_links
 from requited.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from requited.session import temporary_settings
+from tests.helpers import plan_of
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
     documents,
@@ -100,6 +102,8 @@ def test_odd_rows(spark):
     kept = drop_near_duplicates(docs)
     assert rows_of(kept, "doc_id") == Counter((doc_id,) for doc_id, _, leader in expected if doc_id == leader)
     assert_clashing_columns_survive(kept)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(re.findall(r"Exchange hashpartitioning\(\S*document_#", plan_of(kept.select("text")))) == 2
 
 
 def test_empty_table(spark):
