@@ -5,25 +5,29 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from requited import schemas
-from requited.operators import compaction, lake_queries, lake_repair, records
+from requited.operators import compaction, erasure, lake_queries, lake_repair, records
 from requited.operators.daily_matching import DailyMatcher
 from requited.operators.enrichment import UserDimension
+from requited.operators.outages import find_outages
+from requited.operators.user_history import UserHistory
 from requited.plans.index import JOBS
 from requited.session import build_session, local_session
 from requited.sources.catalog import CatalogLake
-from requited.sources.inputs import read_users
-from requited.sources.lake import Lake, RowCountError
+from requited.sources.inputs import read_source, read_users
+from requited.sources.lake import FILE_FORMATS, Lake, RowCountError
 from requited.sources.logs import EARLIEST, LATEST, MATCH_TOPIC, SWIPE_TOPIC, open_log
 from requited.sources.scratch import scratch_scope
 from requited.sources.tables import MAX_BATCH_BYTES, Batch, SnapshotTable, WriteConflictError
 from requited.sources.warehouse import Warehouse
 from requited.streaming import consumers, counters, end_to_end
+from requited.streaming.arrival_matcher import ArrivalMatcher
 from requited.streaming.dashboard import Dashboard
 from requited.streaming.hot_keys import HotKeys
 from requited.streaming.matcher import LikeExpiry, start_matcher
@@ -52,6 +56,8 @@ _COMMANDS: list[tuple[Command, Sequence[Option]]] = []
 
 _USERS = ("--users", {"required": True, "help": "the user dimension: a Parquet location or a catalog table"})
 _REQUESTS = ("requests", {"help": "Parquet location of swipe requests"})
+_DELIVERIES = ("deliveries", {"help": "Parquet location of received notifications"})
+_START = ("--start", {"choices": [LATEST, EARLIEST], "default": LATEST, "help": "where a new checkpoint begins"})
 _TABLE = ("--table", {"help": "a catalog table; default: the warehouse's lake"})
 _TIME_RANGE = [(name, {"type": datetime.fromisoformat, "help": "UTC time"}) for name in ("start", "end")]
 _GRACE = (
@@ -96,14 +102,14 @@ def publish_swipes(warehouse: Warehouse, args: Namespace) -> None:
         consumers.publish_swipes(warehouse.spark.read.parquet(args.requests), warehouse.swipe_log)
 
 
-@command(("deliveries", {"help": "Parquet location of received notifications"}))
+@command(_DELIVERIES)
 def publish_matches(warehouse: Warehouse, args: Namespace) -> None:
     """Publish a table of matches to the match log, for a replay."""
     consumers.publish_deliveries(warehouse.spark.read.parquet(args.deliveries), warehouse.match_log)
 
 
 @command(
-    ("--start", {"choices": [LATEST, EARLIEST], "default": LATEST, "help": "where a new checkpoint begins"}),
+    _START,
     ("--checkpoint", {"help": "default: inside the warehouse"}),
     ("--strict", {"action": "store_true", "help": "fail on an undecodable record instead of setting it aside"}),
     _GRACE,
@@ -116,6 +122,13 @@ def match(warehouse: Warehouse, args: Namespace) -> None:
     finish(start_matcher(warehouse.swipe_log, warehouse.match_log, run, args.start, _policy(args), quarantine))
 
 
+@command(("--start", {**_START[1], "default": EARLIEST}), *_pace())
+def match_on_arrival(warehouse: Warehouse, args: Namespace) -> None:
+    """Run the live matcher by its own clock instead of the records' times, and store each like's outcome."""
+    run = StreamRun(warehouse.checkpoint("arrival-matcher"), args.every)
+    finish(ArrivalMatcher(warehouse).follow(run, args.start))
+
+
 @command(("day", {"type": date.fromisoformat, "help": "UTC date, such as 2025-03-01"}), _REQUESTS)
 def match_day(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run the daily batch matcher for one day."""
@@ -191,6 +204,17 @@ def load_lake(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.lake.store(warehouse.spark.read.parquet(args.history), Batch(args.history, 0))
 
 
+@command(
+    ("table", {"help": "a catalog name, such as raw.swipes"}),
+    ("--location", {"help": "a folder on any of Hadoop's file systems; default: where the lake is now"}),
+    ("--format", {"choices": FILE_FORMATS, "default": "parquet", "help": "with --location (default: %(default)s)"}),
+)
+def reset_lake(warehouse: Warehouse, args: Namespace) -> None:
+    """Drop a table with its checkpoint, and create it anew as an empty lake. Its trends view stays."""
+    lake = Lake.at(warehouse.spark, args.table, args.location, args.format) if args.location else _lake(warehouse, args)
+    lake.reset()
+
+
 @command(("--file-bytes", {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "target file size"}), _TABLE)
 def compact(warehouse: Warehouse, args: Namespace) -> compaction.CompactionReport:
     """Daily maintenance: compact the lake's changed partitions in Z-order."""
@@ -205,9 +229,10 @@ def layout(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 @command()
 def retired(warehouse: Warehouse, _args: Namespace) -> str:
-    """List the folders that the lake, the timeline and the dashboard no longer use."""
+    """List the folders that the warehouse's tables no longer use."""
     board = Dashboard(warehouse.spark, warehouse.table_location("dashboard"))
     tables = [warehouse.lake, warehouse.timeline.changes, board.velocity.table.changes]
+    tables += [warehouse.deliveries, _user_history(warehouse).changes]
     return "\n".join(folder for table in tables for folder in table.retired_folders())
 
 
@@ -236,6 +261,36 @@ def reenrich(warehouse: Warehouse, args: Namespace) -> None:
     lake_repair.reenrich(_lake(warehouse, args), read_users(warehouse.spark, args.users))
 
 
+@command(_USERS, ("as_of", {"type": datetime.fromisoformat, "help": "UTC time from which the dimension holds"}), _TABLE)
+def user_history(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Merge the dimension into the history of tiers and regions. The first run builds that from the lake."""
+    history = _user_history(warehouse)
+    history.load(_lake_rows(warehouse, args))
+    history.merge(read_users(warehouse.spark, args.users), args.as_of)
+    return history.read()
+
+
+@command(_DELIVERIES)
+def load_deliveries(warehouse: Warehouse, args: Namespace) -> None:
+    """Add received notifications to the notification history. The same location is only ever loaded once."""
+    warehouse.deliveries.add(warehouse.spark.read.parquet(args.deliveries), batch=Batch(args.deliveries, 0))
+
+
+@command(("--seconds", {"type": float, "default": 60, "help": "the delay that is allowed (default: %(default)s)"}))
+def outages(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Show when notifications were overdue, the latest outage first."""
+    found = find_outages(warehouse.deliveries.read(), timedelta(seconds=args.seconds))
+    return found.orderBy("started_at", ascending=False)
+
+
+@command(("open_accounts", {"nargs": "+", "help": "Parquet locations or catalog tables with the user_id of each"}))
+def erase_closed(warehouse: Warehouse, args: Namespace) -> str:
+    """Erase all other accounts from the lake, the timeline and the notification history, and write a receipt."""
+    accounts = [read_source(warehouse.spark, source).select("user_id") for source in args.open_accounts]
+    left = erasure.erase_closed_accounts(warehouse, reduce(DataFrame.union, accounts))
+    return "\n".join(["Not complete until you remove these folders:", *left]) if left else "Complete."
+
+
 @command(("output", {"help": "where to store the decoded swipes"}))
 def decode_strict(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Decode the swipe log up to each partition's first bad record, and fail if there is one."""
@@ -268,6 +323,10 @@ def _request_stream(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return reader.schema(schemas.SWIPE_REQUEST).parquet(args.requests)
 
 
+def _user_history(warehouse: Warehouse) -> UserHistory:
+    return UserHistory(warehouse.spark, warehouse.table_location("user_history"))
+
+
 def _policy(args: Namespace) -> WaitPolicy:
     return WaitPolicy(grace=timedelta(days=args.grace_days))
 

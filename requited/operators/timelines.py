@@ -21,6 +21,11 @@ def _after(prefix: str, key: str) -> Column:
     return F.substr(key, F.lit(len(prefix) + 1))
 
 
+def owner_of_item() -> Column:
+    """The id behind an item's ``pk``; null if that lacks its prefix."""
+    return F.when(F.col("pk").startswith(OWNER_PREFIX), _after(OWNER_PREFIX, "pk"))
+
+
 def fan_out(matches: DataFrame) -> DataFrame:
     """Each match from both users' sides, with ``side``, ``owner_id``, ``partner_id`` and the item's key."""
 

@@ -1,9 +1,13 @@
 """The dashboard's figures, live and over history."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requited.functions.times import MINUTE
 from requited.operators import rates
+from requited.operators.outages import find_outages
 from requited.sources.inputs import read_input
 from requited.streaming.counters import velocity_counters
 from requited.streaming.dashboard import Dashboard
@@ -95,3 +99,28 @@ SELECT *, (sum(swipes) OVER (ORDER BY second_start))::BIGINT AS total_swipes,
        total_swipes / elapsed_seconds AS mean_rate, total_swipes // elapsed_seconds AS whole_rate
 FROM (SELECT date_trunc('second', ingest_time) AS second_start, count(*) AS swipes FROM swipe_requests GROUP BY 1)
 """
+
+
+def notification_outages(spark: SparkSession, sf_dir: str, allowed_delay: timedelta = MINUTE) -> DataFrame:
+    """The periods in which match notifications were overdue, with the peak backlog and the number of users affected."""
+    return find_outages(read_input(spark, sf_dir, "match_feed"), allowed_delay)
+
+
+NOTIFICATION_OUTAGES_SQL = """
+WITH firsts AS (
+    SELECT *, if(match_timestamp BETWEEN 1000000000000 AND 9999999999999, match_timestamp, NULL) * 1000 AS matched_us,
+           epoch_us(received_at) - matched_us AS delay_us, received_at - to_microseconds(delay_us - 60000000) AS due_at
+    FROM match_feed QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY received_at, delivery_id) = 1
+), overdue AS (
+    SELECT *, count(*) FILTER (due_at > reached) OVER (ORDER BY due_at) AS outage
+    FROM (SELECT *, max(received_at) OVER (ORDER BY due_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+          FROM firsts WHERE delay_us > 60000000)
+), edges AS (
+    SELECT *, sum(change) OVER (ORDER BY moment) AS backlog
+    FROM (SELECT outage, delay_us, unnest([due_at, received_at]) AS moment, unnest([1, -1]) AS change,
+                 unnest([user_a_id, user_b_id]) AS user_id FROM overdue)
+)
+SELECT min(moment) AS started_at, max(moment) AS ended_at, count(*) // 2 AS matches, count(DISTINCT user_id) AS users,
+       max(backlog)::BIGINT AS peak_backlog, max(delay_us) // 1000 AS max_delay_ms
+FROM edges GROUP BY outage
+"""

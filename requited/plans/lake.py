@@ -8,25 +8,30 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requited import schemas
+from requited.functions.times import instant
 from requited.operators import lake_queries, lake_repair
 from requited.operators.compaction import TARGET_FILE_BYTES, compact, layout_report
-from requited.operators.enrichment import UserDimension, enrich_swipes
+from requited.operators.enrichment import UserDimension, blank_region_as_null, enrich_swipes
 from requited.operators.joins import join_groups
 from requited.operators.records import decode_swipes
 from requited.plans.sql_parts import INGESTED_SWIPES, STORED_LAKE, UNAMBIGUOUS_USERS, trends_of
-from requited.sources.catalog import PARTITION, CatalogLake
+from requited.sources.catalog import PARTITION, CatalogLake, create_namespace
 from requited.sources.inputs import read_input
 from requited.sources.lake import Lake
 from requited.sources.logs import SWIPE_TOPIC
-from requited.sources.scratch import materialize
+from requited.sources.scratch import materialize, new_folder
+from requited.sources.tables import AppendTable
 from requited.sources.warehouse import Warehouse
 from requited.streaming.consumers import start_catalog_ingestion, start_lake_ingestion
 from requited.streaming.end_to_end import run_analytics_path
 from requited.streaming.replay import Replay
+from requited.streaming.runtime import StreamRun, finish, start_batches
 
 SLICE_RANGE = (datetime(2025, 1, 13, 12, tzinfo=UTC), datetime(2025, 1, 20, 12, tzinfo=UTC))
 SLICE_REGIONS = ("XA_NORTH", "XD/OUTER ISLES")
 BACKFILL_RANGE = (datetime(2025, 2, 16, 18, tzinfo=UTC), datetime(2025, 3, 17, tzinfo=UTC))
+MAINTENANCE_TIME = datetime(2025, 2, 3, 12, tzinfo=UTC)
 LOOKUPS = {
     "by_user": {"user_id": "d98e7f21-cf25-4a57-8e24-f841e6c89280"},
     "by_target": {"target_id": "04266d37-9139-4951-919b-61c57b050c42"},
@@ -165,6 +170,68 @@ FROM (
 """
 
 
+def catalog_lake_maintenance(
+    spark: SparkSession,
+    sf_dir: str,
+    table_format: str = "parquet",
+    location: str | None = None,
+    pause_at: datetime = MAINTENANCE_TIME,
+) -> DataFrame:
+    """Reset an outdated catalog table, stream into it, compact it and resume; its trends view after each stage.
+
+    The view is made once and everything is read by name, which shows that maintenance needs nothing of readers.
+    """
+    history, location = read_input(spark, sf_dir, "swipe_lake"), location or new_folder(spark, "catalog")
+    lake = Lake(spark, f"swipes_{uuid4().hex}", f"{location}/lake", table_format)
+    incoming = AppendTable(spark, new_folder(spark, "incoming"), schemas.LAKE)
+    is_early = F.col("ingest_time") < instant(pause_at)
+
+    def create_outdated() -> None:
+        create_namespace(spark, lake.namespace, location)
+        outdated = blank_region_as_null(history).drop("ingest_date")
+        outdated.write.saveAsTable(lake.table, table_format, path=lake.root.fresh("outdated").qualified)
+        lake.create_trends_view()
+
+    def stream_in(rows: DataFrame) -> None:
+        incoming.append(rows)
+        finish(start_batches(incoming.stream(), lake.store, StreamRun(lake.checkpoint, every=None)))
+
+    steps = {
+        "outdated": create_outdated,
+        "reset": lake.reset,
+        "loaded": lambda: stream_in(history.where(is_early)),
+        "compacted": lambda: compact(Lake.named(spark, lake.table)),
+        "resumed": lambda: stream_in(history.where(~is_early)),
+    }
+    reports = []
+    for stage, step in steps.items():
+        step()
+        reports.append(materialize(_seen_by_readers(lake).select(F.lit(stage).alias("stage"), "*"), stage))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _seen_by_readers(lake: CatalogLake) -> DataFrame:
+    """The view's rows, each with the table's size. An empty table gives one row of zeros."""
+    table, trends = lake.spark.table(lake.table), lake.spark.table(lake.trends_view)
+    if not (rows := table.count()):
+        blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in trends.schema]
+        trends = lake.spark.range(1).select(*blanks).fillna(0)
+    return trends.withColumns({"table_rows": F.lit(rows).cast("bigint"), "table_columns": F.lit(len(table.columns))})
+
+
+CATALOG_LAKE_MAINTENANCE_SQL = f"""
+WITH whole AS ({STORED_LAKE}), early AS (FROM whole WHERE ingest_time < '{MAINTENANCE_TIME}'), trends AS (
+    SELECT unnest(['outdated', 'resumed']) AS stage, * FROM ({trends_of("whole")})
+    UNION ALL SELECT unnest(['loaded', 'compacted']), * FROM ({trends_of("early")})
+)
+SELECT stage, swipe_date, region, subscription_tier, coalesce(total_swipes, 0) AS total_swipes,
+       coalesce(total_likes, 0) AS total_likes,
+       coalesce(sum(total_swipes) OVER (PARTITION BY stage), 0)::BIGINT AS table_rows,
+       if(stage = 'outdated', 7, 8) AS table_columns
+FROM (SELECT unnest(['outdated', 'reset', 'loaded', 'compacted', 'resumed']) AS stage) LEFT JOIN trends USING (stage)
+"""
+
+
 def lake_slice(
     spark: SparkSession,
     sf_dir: str,

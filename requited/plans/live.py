@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requited.operators.matching import latest_ingest_time
+from requited.operators.ordering import sorted_with_serial
 from requited.operators.records import decode_swipes
 from requited.plans.sql_parts import DECODED_MATCHES, DECODED_SWIPES, REQUEST_WAITS, both_sides, replayed
 from requited.sources.inputs import read_input
 from requited.sources.logs import EARLIEST, MATCH_TOPIC, MAX_BATCH_RECORDS, SWIPE_TOPIC
 from requited.sources.warehouse import Warehouse
+from requited.streaming.arrival_matcher import ARRIVAL_ORDER, ArrivalMatcher, with_arrival_times
 from requited.streaming.consumers import read_notifications, start_match_consumer
 from requited.streaming.end_to_end import run_live_path
 from requited.streaming.matcher import LikeExpiry, publish_match_stream, published_matches, start_matcher, waiting_likes
@@ -45,6 +47,30 @@ FROM steps WHERE outcome = 'matched'
 """
 
 
+def lossless_matching_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Match the swipe log in order of arrival, and read back what became of every like.
+
+    Waits expire by arrival times as well, so a like counts however old its own time is.
+    """
+    records = sorted_with_serial(with_arrival_times(read_input(spark, sf_dir, "swipe_log")), ARRIVAL_ORDER)
+    replay = _matcher_replay(records, F.col("_serial"), min_segments=2)
+    matcher = ArrivalMatcher(Warehouse.fresh(spark))
+    replay.feed(lambda delivered: matcher.start(delivered, replay.run))
+    return matcher.read()
+
+
+LOSSLESS_MATCHING_STREAM_SQL = f"""
+WITH RECURSIVE {DECODED_SWIPES},
+arrivals AS (
+    SELECT * REPLACE (max(log_time) OVER (PARTITION BY log_partition ORDER BY log_offset) AS ingest_time)
+    FROM decoded_swipes
+), {replayed("steps", "arrivals", _LOG_ORDER)}
+SELECT log_partition, log_offset, user_id, target_id, ingest_time AS arrived_at, outcome,
+       ingest_time - to_microseconds(us - wait_us) AS waiting_since
+FROM steps
+"""
+
+
 def out_of_order_matching_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match on a swipe log whose partitions race each other, by putting its likes back in time order first.
 

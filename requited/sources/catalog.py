@@ -8,6 +8,7 @@ from requited.functions.times import DAY, micros
 from requited.operators.trends import TRENDS_VIEW
 
 PARTITION = ("ingest_date", "region")
+LAKE_TABLE = "swipes"
 
 
 def quoted(text: str) -> str:
@@ -48,28 +49,37 @@ def create_namespace(spark: SparkSession, name: str, location: str | None) -> No
 
 
 class CatalogLake:
-    """A namespace, such as ``catalog.raw``, with the table ``swipes`` and the trends view over it.
+    """A namespace, such as ``catalog.raw``, with a table of swipes and the trends view over it.
 
     This suits a table format such as Iceberg or Delta, which brings its own streaming sink and compaction.
-    :class:`requited.sources.lake.Lake` adds both for plain Parquet.
+    :class:`requited.sources.lake.Lake` adds both for plain Parquet or ORC.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, table_format: str = "parquet", location: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        table_format: str = "parquet",
+        location: str | None = None,
+        name: str = LAKE_TABLE,
+    ):
         self.spark, self.namespace, self.table_format, self._location = spark, namespace, table_format, location
-        self.table, self.trends_view = f"{namespace}.swipes", f"{namespace}.{TRENDS_VIEW}"
+        self.table = f"{namespace}.{name}"
+        self.trends_view = f"{namespace}.{TRENDS_VIEW}" if name == LAKE_TABLE else f"{self.table}_{TRENDS_VIEW}"
 
     def set_up(self) -> None:
         """Create the namespace, the table and the trends view where absent."""
         create_namespace(self.spark, self.namespace, self._location)
         create_table(self.spark, self.table, schemas.LAKE, PARTITION, None, self.table_format)
-        self._create_trends_view()
+        self.create_trends_view()
 
     def trends(self) -> DataFrame:
         """The trends view over all that has been committed so far."""
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.trends_view)
 
-    def _create_trends_view(self) -> None:
+    def create_trends_view(self) -> None:
+        """Create the view unless it exists. It finds the table by name, so it outlasts a reset."""
         day_start = f"unix_micros(ingest_time) - pmod(unix_micros(ingest_time), {micros(DAY)})"
         self.spark.sql(
             f"""

@@ -1,4 +1,4 @@
-"""The swipe lake: the enriched history as a Parquet table of Spark's catalog, partitioned by ingest day and region.
+"""The swipe lake: the enriched history as a table of Spark's catalog, partitioned by ingest day and region.
 
 Spark has no atomic write to such a table. Rows are therefore written to a staging folder first, and moved in only
 once they are complete; after a stop, the next job finishes the move. A rewritten partition gets a new folder, to
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from requited import schemas
 from requited.operators.enrichment import blank_region_as_null
 from requited.session import PARTITIONED_WRITE_SETTINGS, temporary_settings
-from requited.sources.catalog import PARTITION, CatalogLake, create_namespace, create_table, quoted
-from requited.sources.paths import SharedPath
+from requited.sources.catalog import LAKE_TABLE, PARTITION, CatalogLake, create_namespace, create_table, quoted
+from requited.sources.paths import OwnPath, SharedPath
 from requited.sources.tables import Batch, WriteConflictError, folder_name
 
+FILE_FORMATS = ("parquet", "orc")
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _PLAN = "_plan.json"
 _APPENDED = "appended-"
@@ -68,10 +70,22 @@ class PartitionFolder(NamedTuple):
 class Lake(CatalogLake):
     """Rows of ``schemas.LAKE``. There is no key, and an empty region is stored as null. One job writes at a time."""
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str):
-        super().__init__(spark, namespace)
+    def __init__(
+        self, spark: SparkSession, namespace: str, location: str, table_format: str = "parquet", name: str = LAKE_TABLE
+    ):
+        if table_format not in FILE_FORMATS:
+            raise ValueError(f"maintain a table in {table_format} with the commands of that format")
+        super().__init__(spark, namespace, table_format, name=name)
         self.root = SharedPath(spark, location)
         self._folder: SharedPath | None = None
+        # The files with which this run began a partition's folder, by that folder.
+        self._own_files: dict[str, list[OwnPath]] = defaultdict(list)
+
+    @classmethod
+    def at(cls, spark: SparkSession, table: str, location: str, table_format: str = "parquet") -> "Lake":
+        """The lake under any catalog name, whatever the catalog holds there now."""
+        namespace, _, name = table.rpartition(".")
+        return cls(spark, namespace or spark.catalog.currentDatabase(), location, table_format, name)
 
     @classmethod
     def named(cls, spark: SparkSession, table: str) -> "Lake":
@@ -79,7 +93,8 @@ class Lake(CatalogLake):
         folder = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get("folder", "")
         if "/life=" not in folder:
             raise ValueError(f"{table} is not a warehouse's lake; maintain it with the commands of its table format")
-        return cls(spark, table.rpartition(".")[0], folder.rpartition("/")[0])
+        details = {name: value for name, value, _ in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        return cls.at(spark, table, folder.rpartition("/")[0], details["Provider"])
 
     @property
     def folder(self) -> SharedPath:
@@ -103,7 +118,6 @@ class Lake(CatalogLake):
 
     def reset(self) -> None:
         """Drop the table, whatever its shape, and create it anew in an empty folder. The old files are retired."""
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.trends_view}")
         if self.spark.catalog.tableExists(self.table):
             if self.spark.catalog.getTable(self.table).tableType != "EXTERNAL":
                 raise ValueError(f"dropping the managed table {self.table} would delete its files; drop it yourself")
@@ -115,7 +129,7 @@ class Lake(CatalogLake):
     def partitions(self, days: Iterable[str] = ("ingest_date=*",)) -> list[PartitionFolder]:
         """The folder and the files that each partition has now."""
         files = defaultdict(list)
-        for path in self.folder.find(f"{_any_of(days)}/version=*/region=*/*.parquet"):
+        for path in self.folder.find(f"{_any_of(days)}/version=*/region=*/*.{self.table_format}"):
             folder, _, name = path.rpartition("/")
             files[folder].append(name)
         return [found._replace(files=tuple(files[found.path])) for found in _latest(_all_folders(self.folder, days))]
@@ -147,9 +161,9 @@ class Lake(CatalogLake):
         if (self.folder / "_done" / name).exists():
             return
         with temporary_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
-            rows.select(*schemas.LAKE.names).write.parquet(draft.uri, partitionBy=PARTITION)
-            reader = rows.sparkSession.read.schema(schemas.LAKE)
-            if expected_rows is not None and (written := reader.parquet(draft.uri).count()) != expected_rows:
+            rows.select(*schemas.LAKE.names).write.save(draft.uri, self.table_format, partitionBy=PARTITION)
+            reader = rows.sparkSession.read.format(self.table_format).schema(schemas.LAKE)
+            if expected_rows is not None and (written := reader.load(draft.uri).count()) != expected_rows:
                 draft.discard()
                 raise RowCountError(f"a rewrite of {self.table} gave {written} rows instead of {expected_rows}")
         if replacing and not set(replacing) <= set(self.partitions({old.day for old in replacing})):
@@ -166,6 +180,12 @@ class Lake(CatalogLake):
         rewritten = [self.folder / old.path for old in sorted(set(folders) - set(_latest(folders)))]
         return [folder.uri for folder in [*earlier_lives, *rewritten]]
 
+    def discard_own_retired_files(self) -> None:
+        """Remove at once those files of rewritten partitions that this run has written itself."""
+        for folder in self.retired_folders():
+            for file in self._own_files.pop(folder, []):
+                file.discard()
+
     def _lives(self) -> list[int]:
         return [int(life) for life in self.root.partition_values("life")]
 
@@ -175,9 +195,9 @@ class Lake(CatalogLake):
             return
         folder = self.root / f"life={max(self._lives(), default=0)}"
         create_namespace(self.spark, self.namespace, self.root.qualified.rpartition("/")[0])
-        if create_table(self.spark, self.table, schemas.LAKE, PARTITION, folder.qualified):
+        if create_table(self.spark, self.table, schemas.LAKE, PARTITION, folder.qualified, self.table_format):
             self._add_partitions(folder, _latest(_all_folders(folder)))
-        self._create_trends_view()
+        self.create_trends_view()
         for name in ("_staged", "_done"):
             (folder / name).make_folder()
         self._folder = folder
@@ -199,10 +219,14 @@ class Lake(CatalogLake):
         plan = (staged / _PLAN).read_json()
         new = [PartitionFolder(*names) for names in plan["new"]]
         versions = {folder.day: folder.version for folder in new}
+        homes = {folder.name: self.folder / folder.path for folder in new}
         for path in staged.find("ingest_date=*/region=*/part-*"):
             partition, _, file = path.rpartition("/")
             if partition in plan["appended"]:
                 (staged / path).move_file(self.folder / f"{plan['appended'][partition]}/{_APPENDED}{file}")
+            elif isinstance(staged, OwnPath):
+                home = homes[partition]
+                self._own_files[home.uri].append(OwnPath(self.spark, (home / file).uri, home))
         for drained in plan["appended"].keys() & staged.find(f"{_any_of(versions)}/region=*"):
             (staged / drained).publish_as(staged / drained.replace("/", "/_"))
         for day in staged.find(_any_of(versions)):

@@ -49,6 +49,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

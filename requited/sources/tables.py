@@ -170,14 +170,14 @@ class Increments(Versions):
     IS_PRIVATE = False
 
     def parts(self, version: int) -> list[int]:
-        """The versions that together hold all that was added up to this one."""
-        parts, span = [], 1
-        while version:
-            while version % (span * self.RADIX) == 0:
+        """The versions that together hold the table at this one. Counting starts over when the table is replaced."""
+        parts, span, base = [], 1, self.progress().get("replaced_at", 0)
+        while version > base:
+            while (version - base) % (span * self.RADIX) == 0:
                 span *= self.RADIX
             parts.append(version)
             version -= span
-        return parts
+        return [*parts, base] if base else parts
 
     def read(self) -> DataFrame:
         return self._read(self.parts(self.latest()))
@@ -185,18 +185,25 @@ class Increments(Versions):
     def add(
         self,
         rows: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         batch: Batch | None = None,
         progress: Progress | None = None,
     ) -> None:
         """Store what ``reduce`` leaves of ``rows`` and of the versions that this one takes in, once per batch."""
         if not self.has(batch):
             version = self.latest() + 1
-            if taken_in := set(self.parts(version - 1)) - set(self.parts(version)):
+            parts = self.parts(version)
+            if taken_in := set(self.parts(version - 1)) - set(parts):
                 rows = rows.select(*self.schema.names).union(self._read(taken_in))
             written = self.publish(version, reduce(rows), batch, progress)
-            if self.IS_PRIVATE:
-                self._tidy_up(written, self.parts(version))
+            if not self.IS_PRIVATE:
+                self._own = {part: folder for part, folder in self._own.items() if part in parts}
+            self._tidy_up(written, parts)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Of the versions that they supersede, this run removes those that it wrote."""
+        version = self.latest() + 1
+        self._tidy_up(self.publish(version, rows, None, {"replaced_at": version}), [version])
 
     def retired_folders(self) -> list[str]:
         """Folders that are no longer read. They stay for older readers, until retention removes them."""

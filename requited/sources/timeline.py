@@ -55,6 +55,12 @@ class Timeline(UpsertTable):
         super().upsert(rows, batch)
         self._update_partitions()
 
+    def replace(self, puts: DataFrame) -> None:
+        """Keep only these puts."""
+        self.set_up()
+        self.changes.replace(puts)
+        self._update_partitions()
+
     def restore(self, items: DataFrame) -> None:
         """Load a backup, once. Any put replaces a restored item."""
         self.upsert(items.select(*schemas.TIMELINE_ITEM.names, write_position()), Batch("restore", 0))
@@ -65,12 +71,9 @@ class Timeline(UpsertTable):
 
     def _update_partitions(self) -> None:
         """A put that is seen twice does no harm, so readers are right between the two statements as well."""
-
-        def partitions_at(version: int) -> set[str]:
-            return {f"PARTITION (version = {part})" for part in self.changes.parts(version)}
-
         if latest := self.changes.latest():
-            now, before = partitions_at(latest), partitions_at(latest - 1)
+            now = {f"PARTITION (version={part})" for part in self.changes.parts(latest)}
+            before = {f"PARTITION ({name})" for (name,) in self._spark.sql(f"SHOW PARTITIONS {self.table}").collect()}
             self._spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(now)}")
             if before - now:
                 self._spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {', '.join(before - now)}")

@@ -10,7 +10,7 @@ from requited.sources.lake import Lake
 from requited.sources.logs import MATCH_TOPIC, SWIPE_TOPIC, FileLog, Log
 from requited.sources.paths import SharedPath
 from requited.sources.scratch import new_folder
-from requited.sources.tables import AppendTable
+from requited.sources.tables import AppendTable, Increments
 from requited.sources.timeline import Timeline
 
 
@@ -34,6 +34,7 @@ class Warehouse:
         self.lake = Lake(spark, namespace, self.table_location("lake"))
         self.timeline = Timeline(spark, namespace, self.table_location("timeline"))
         self.notifications = AppendTable(spark, self.table_location("notifications"), schemas.NOTIFICATION, "json")
+        self.deliveries = Increments(spark, self.table_location("deliveries"), schemas.MATCH_DELIVERY)
 
     @classmethod
     def fresh(cls, spark: SparkSession, swipe_log: Log | None = None, match_log: Log | None = None) -> "Warehouse":

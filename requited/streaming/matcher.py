@@ -1,6 +1,7 @@
 """The live matcher, and the stream of likes that run out unanswered."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from requited.schemas import LONG, TEXT, TIME, columns
 from requited.sources.logs import LATEST, Log
 from requited.sources.tables import AppendTable, Batch
 from requited.streaming.runtime import StreamRun, start_stateful
-from requited.streaming.wait_state import EXPIRED, MATCHED, WaitPolicy, stored_waits, wait_events
+from requited.streaming.wait_state import EXPIRED, LIKE_OUTCOMES, MATCHED, WaitPolicy, stored_waits, wait_events
 
 EXPIRED_LIKE = columns(request_id=LONG, waiting_user_id=TEXT, awaited_user_id=TEXT, expired_at=TIME, repeat_likes=LONG)
 
@@ -37,10 +38,17 @@ def _matches(events: DataFrame) -> DataFrame:
 
 def _rejects(events: DataFrame) -> DataFrame:
     restored = {"log_partition": F.col("log_partition").cast("int"), "log_time": F.timestamp_micros("liked_us")}
-    records = events.where(~F.col("event").isin(MATCHED, EXPIRED)).withColumns(restored)
+    records = events.where(~F.col("event").isin(*LIKE_OUTCOMES, EXPIRED)).withColumns(restored)
     return rejected(records.withColumnRenamed("event", "reason"), "swipe_log")
 
 
+def publish_events(events: DataFrame, batch: Batch, sink: Log, quarantine: AppendTable | None) -> None:
+    """Send the matches among one batch of wait events to ``sink``, and the rejects to ``quarantine``."""
+    sink.publish(encode_matches(_matches(events), "matched_at", "origin_id"), batch)
+    if quarantine is not None:
+        quarantine.append(_rejects(events).hint("rebalance"), batch)
+
+
 def publish_match_stream(
     swipes: DataFrame,
     sink: Log,
@@ -49,12 +57,7 @@ def publish_match_stream(
     quarantine: AppendTable | None = None,
 ) -> StreamingQuery:
     """Start publishing the matches among decoded swipe records to ``sink``, and the rejects to ``quarantine``."""
-
-    def store(events: DataFrame, batch: Batch) -> None:
-        sink.publish(encode_matches(_matches(events), "matched_at", "origin_id"), batch)
-        if quarantine is not None:
-            quarantine.append(_rejects(events).hint("rebalance"), batch)
-
+    store = partial(publish_events, sink=sink, quarantine=quarantine)
     return start_stateful(wait_events(swipes, "log_time", policy, run).where(F.col("event") != EXPIRED), store, run)
 
 

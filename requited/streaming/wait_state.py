@@ -25,13 +25,14 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from requited.functions.pairs import PAIR, has_both_ids, unordered_pair
 from requited.functions.times import HOUR, micros
 from requited.operators.like_history import LIKE_LIFETIME
-from requited.operators.wait_rule import find_waits
+from requited.operators.wait_rule import DUPLICATE, MATCHED, STORED, Waits, find_waits
 from requited.schemas import BYTES, FLAG, LONG, TEXT, columns
 from requited.sources.inputs import no_rows
 from requited.streaming.clock import BEGINNING, confirmed_time
 from requited.streaming.runtime import StreamRun
 
-MATCHED, EXPIRED = "matched", "expired"
+EXPIRED = "expired"
+LIKE_OUTCOMES = (STORED, DUPLICATE, MATCHED)
 _LIKED, _TICK = "liked", "tick"
 
 _SHARDS_PER_PARTITION = 4
@@ -43,7 +44,7 @@ _TIE_BREAK = ("origin_id", "log_partition", "log_offset")
 _IDS = columns(user_lo=TEXT, user_hi=TEXT)
 _WAIT = columns(from_lo=FLAG, liked_us=LONG, repeats=LONG, **dict.fromkeys(_TIE_BREAK, LONG))
 _LIKE = columns(_IDS, _WAIT)
-_EVENT = columns(_LIKE, event=TEXT, payload=BYTES)
+_EVENT = columns(_LIKE, event=TEXT, payload=BYTES, wait_us=LONG)
 _CALENDAR_PAGE = "user_lo array<string>, user_hi array<string>"
 
 
@@ -58,12 +59,15 @@ class WaitPolicy:
     grace: timedelta = timedelta(days=10)
 
 
-def wait_events(swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun) -> DataFrame:
+def wait_events(
+    swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun, every_like: bool = False
+) -> DataFrame:
     """One ``event`` per wait that ends: ``MATCHED``, with the completing like, or ``EXPIRED``, with the first.
 
     The column ``time`` is the clock. Likes of one instant are ordered by ``origin_id``, ``log_partition`` and
     ``log_offset``, as far as ``swipes`` has them. ``repeats`` counts the waiter's further likes. A record with a
     ``reason`` to be rejected passes through with that as its event, so that the stream is decoded only once.
+    With ``every_like``, each like is an event, one of ``LIKE_OUTCOMES``, and ``wait_us`` is the start of its wait.
     """
 
     def column(name: str, default: object) -> Column:
@@ -81,11 +85,12 @@ def wait_events(swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun
         *[column(name, 0) for name in ("repeats", *_TIE_BREAK)],
         column("reason", _LIKED).alias("event"),
         F.when(is_rejected, column("payload", None)).alias("payload"),
+        column("wait_us", 0),
     )
     spread = F.when(F.col("event") == _LIKED, F.xxhash64(*PAIR)).otherwise(F.xxhash64(*_TIE_BREAK))
     dealt, with_shard = events.withColumn("shard", F.pmod(spread, F.lit(shards))), columns(_EVENT, shard=LONG)
     by_shard = dealt.mapInArrow(partial(_with_ticks, shards), with_shard).groupBy("shard")
-    return by_shard.transformWithStateInPandas(_ShardWaits(policy), _EVENT, "append", "none")
+    return by_shard.transformWithStateInPandas(_ShardWaits(policy, every_like), _EVENT, "append", "none")
 
 
 def stored_waits(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -110,7 +115,8 @@ def _with_ticks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             counts.append(len(times))
     if counts:
         median = _lower_median(np.array(medians), np.array(counts))
-        tick = dict(dict.fromkeys(_TIE_BREAK, 0), event=_TICK, from_lo=True, liked_us=median, repeats=sum(counts))
+        unused = dict.fromkeys([*_TIE_BREAK, "wait_us"], 0)
+        tick = dict(unused, event=_TICK, from_lo=True, liked_us=median, repeats=sum(counts))
         yield pa.RecordBatch.from_pylist([{**tick, "shard": shard} for shard in range(shards)], batch.schema)
 
 
@@ -120,7 +126,8 @@ class _ShardWaits(StatefulProcessor):
     The calendar has, for each hour in which waits began, one page of pairs per batch; ``pages`` counts them.
     """
 
-    def __init__(self, policy: WaitPolicy):
+    def __init__(self, policy: WaitPolicy, every_like: bool):
+        self._every_like = every_like
         self._lifetime_us, self._grace_us = micros(policy.lifetime), micros(policy.grace)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -144,7 +151,7 @@ class _ShardWaits(StatefulProcessor):
         return (result for result in results if len(result))
 
     def _apply(self, new_likes: pd.DataFrame, pages: dict[int, int]) -> pd.DataFrame:
-        """Replay the like behind each pair's stored wait, followed by its new ones. Returns the waits that end."""
+        """Replay the like behind each pair's stored wait, followed by its new ones. Returns the events."""
         pairs = dict.fromkeys(zip(new_likes["user_lo"], new_likes["user_hi"])) if pages else {}
         stored = {pair: tuple(wait) for pair in pairs if (wait := self._waits.getValue(pair))}
         earlier = pd.DataFrame([(*pair, *wait) for pair, wait in stored.items()], columns=_LIKE.names)
@@ -161,7 +168,11 @@ class _ShardWaits(StatefulProcessor):
 
         live = {like[:2]: like[2:] for like in outcomes[is_live].itertuples(index=False, name=None)}
         self._store(stored, live, pages)
-        return outcomes.assign(event=np.where(waits.matched, MATCHED, EXPIRED), payload=None)[~is_live]
+        began_us = likes["liked_us"].to_numpy()[waits.first]
+        if self._every_like:
+            return _like_events(likes, waits, began_us)[likes.index >= len(stored)]
+        endings = np.where(waits.matched, MATCHED, EXPIRED)
+        return outcomes.assign(event=endings, payload=None, wait_us=began_us)[~is_live]
 
     def _store(self, before: dict[tuple, tuple], after: dict[tuple, tuple], pages: dict[int, int]) -> None:
         for pair in before.keys() - after.keys():
@@ -183,9 +194,17 @@ class _ShardWaits(StatefulProcessor):
                 for pair in zip(*self._calendar.getValue((hour, page))):
                     if (wait := self._waits.getValue(pair)) and _hour(wait) == hour:
                         self._waits.removeKey(pair)
-                        expired.append((*pair, *wait, EXPIRED, None))
+                        expired.append((*pair, *wait))
                 self._calendar.removeKey((hour, page))
-        return pd.DataFrame(expired, columns=_EVENT.names)
+        waits = pd.DataFrame(expired, columns=_LIKE.names)
+        return waits.assign(event=EXPIRED, payload=None, wait_us=waits["liked_us"])
+
+
+def _like_events(likes: pd.DataFrame, waits: Waits, began_us: np.ndarray) -> pd.DataFrame:
+    outcomes = np.full(len(likes), DUPLICATE, object)
+    outcomes[waits.first] = STORED
+    outcomes[waits.last[waits.matched]] = MATCHED
+    return likes.assign(event=outcomes, payload=None, wait_us=np.repeat(began_us, waits.last - waits.first + 1))
 
 
 def _hour(wait: tuple) -> int:

@@ -2,7 +2,7 @@ import pytest
 
 from requited import schemas
 from requited.cli import REQUEST_STREAMS, main
-from tests.helpers import add_records, assert_rows, frame, record, swipes
+from tests.helpers import START, add_records, assert_rows, frame, record, swipes
 
 
 @pytest.fixture
@@ -99,3 +99,24 @@ def test_an_unreadable_table_is_an_error(cli, tmp_path):
 def test_a_job_runs_by_name(cli, spark, awkward_dir, tmp_path):
     cli("run-job", "recent_matches", awkward_dir, "--output", str(tmp_path / "result"))
     assert spark.read.parquet(str(tmp_path / "result")).count() == 50
+
+
+def test_matching_on_arrival(cli, warehouse, requests):
+    cli("publish-swipes", requests)
+    cli("match-on-arrival", "--once")
+    assert warehouse.match_log.read().count() == 1
+
+
+def test_the_care_of_accounts(cli, warehouse, stored):
+    users = stored("users", schemas.USER, [("A", "elite", "NORTH"), ("B", "plus", "NORTH")])
+    history = [("A", target, True, 0, START, START.date(), "plus", "NORTH") for target in ("B", "closed")]
+    cli("load-lake", stored("history", schemas.LAKE, history))
+    cli("load-deliveries", stored("feed", schemas.MATCH_DELIVERY, [(0, "m", "A", "closed", 10**12, START)]))
+    assert "|1      |2    |" in cli("outages")
+    assert "|A      |2      |elite" in cli("user-history", "--users", users, "2025-04-01")
+
+    heading, *folders = cli("erase-closed", users).splitlines()
+    assert heading.startswith("Not complete") and folders == cli("retired").splitlines() and len(folders) == 2
+    assert_rows(warehouse.lake.read().select("target_id"), [("B",)])
+    cli("reset-lake", warehouse.lake.table)
+    assert "empty" in cli("verify", warehouse.lake.table)

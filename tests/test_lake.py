@@ -188,6 +188,24 @@ def test_a_reset_replaces_a_table_of_another_shape(spark, tmp_path, warehouse):
     assert spark.read.parquet(str(tmp_path / "stale")).count() == 3
 
 
+def test_a_lake_of_any_name_and_format_keeps_its_view_through_maintenance(spark, tmp_path, warehouse):
+    name = f"{warehouse.namespace}.history"
+    lake = Lake.at(spark, name, (tmp_path / "history").as_uri(), "orc")
+
+    def seen_by_another_session():
+        other = spark.newSession()
+        return other.table(name).count(), [row.total_swipes for row in other.table(lake.trends_view).collect()]
+
+    for user in "ab":
+        lake.store(frame(spark, schemas.LAKE, [lake_row(user, "NORTH")]))
+    spark.sql(f"ALTER VIEW {lake.trends_view} SET TBLPROPERTIES (made = 'once')")
+    assert compact(Lake.named(spark, name))[1:3] == (2, 1)
+    assert seen_by_another_session() == (2, [2])
+    Lake.named(spark, name).reset()
+    assert seen_by_another_session() == (0, [])
+    assert dict(spark.sql(f"SHOW TBLPROPERTIES {lake.trends_view}").collect())["made"] == "once"
+
+
 def test_the_view_follows_later_writes_and_a_new_catalog_recovers_the_table(spark, warehouse):
     lake, region = warehouse.lake, "it's ${odd}, 100% \\ {a,b}"
     for total in (1, 2):

@@ -12,6 +12,7 @@ from requited.operators.timelines import merge_deliveries, timeline_pages
 from requited.sources import logs, tables
 from requited.sources.logs import EARLIEST, LATEST, FileLog
 from requited.sources.tables import AppendTable
+from requited.streaming.arrival_matcher import ArrivalMatcher, with_arrival_times
 from requited.streaming.consumers import publish_swipes, read_notifications, start_match_consumer
 from requited.streaming.end_to_end import start_live_path
 from requited.streaming.matcher import LikeExpiry, published_matches, start_matcher
@@ -94,6 +95,36 @@ def test_neither_a_late_reply_nor_a_wrong_clock_loses_a_match(warehouse, run):
     assert_rows(catch_up(warehouse, run), [(4, "a", "b"), (5, "c", "d")])
 
 
+def test_by_arrival_no_stamp_matters_and_a_repeated_batch_keeps_its_match_id(warehouse, run):
+    matcher = ArrivalMatcher(warehouse)
+    ahead = like_record(1, "wrong", "clock", START + 36_500 * DAY)
+    add_records(warehouse.swipe_log, like_record(0, "a", "b"), ahead, like_record(2, "a", "b"), record(3, BROKEN))
+    finish(matcher.follow(run))
+    add_records(warehouse.swipe_log, like_record(4, "b", "a", START - 400 * DAY))
+    with stopped_before_commit("matches"):
+        finish(matcher.follow(run))
+    finish(matcher.follow(run))
+
+    first, _, _, reply = outcomes = matcher.read().orderBy("log_offset").toArrow().to_pylist()
+    assert [like["outcome"] for like in outcomes] == ["stored", "stored", "duplicate", "matched"]
+    assert reply["waiting_since"] == first["arrived_at"] < reply["arrived_at"]
+    published = published_matches(warehouse.match_log).select("log_offset", "matched_at")
+    assert_rows(published, [(4, reply["arrived_at"])])
+    assert_rows(matcher.quarantine.read().select("log_offset", "log_time", "reason"), [(3, START, "malformed")])
+
+
+def test_by_arrival_a_wait_is_freed_though_its_pair_never_returns(spark, tmp_path, warehouse, run):
+    likes = [like_record(n, user, "z", START + day * DAY) for n, (user, day) in enumerate(zip("abc", (0, 16, -9)))]
+    records = with_arrival_times(frame(spark, schemas.LOG_RECORD, likes))
+    arrivals, matcher = AppendTable(spark, str(tmp_path / "arrivals"), records.schema), ArrivalMatcher(warehouse)
+    for offset in range(3):
+        arrivals.append(records.where(records.log_offset == offset).coalesce(1))
+    finish(matcher.start(arrivals.stream(max_bytes=1), run))
+    later = START + 16 * DAY
+    assert_rows(matcher.read().select("user_id", "arrived_at"), [("a", START), ("b", later), ("c", later)])
+    assert_rows(stored_waits(spark, run).select("user_lo"), [("b",), ("c",)])
+
+
 def test_a_backlog_with_a_hot_pair_is_matched_in_order_and_in_bounded_batches(spark, warehouse, run, monkeypatch):
     likes = ["A>B" if n % 6 == 0 else "B>A" if n % 3 == 0 else f"{n % 7}>{n % 5}" for n in range(600)]
     script = " ".join(f"{like}@{number / 9}" for number, like in enumerate(likes))
