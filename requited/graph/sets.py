@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requited.operators.ordering import sorted_with_serial
+from requited.operators.ordering import sorted_with_serial, with_position
 from requited.sources.scratch import WorkingTable, materialize
 
 
@@ -43,17 +43,30 @@ class Kinds:
         self.entries = entries.drop("size").join(first_owners, "owner")
 
 
-def count_shared(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def with_rest(entries: DataFrame) -> DataFrame:
+    """Each ``member``, ``owner`` and ``size`` with the ``rest``: how many of the set's members are no rarer."""
+    ranked = with_position(entries, ["member"], "position", within=["owner"])
+    return ranked.select("member", "owner", "size", (F.col("size") - F.col("position") + 1).alias("rest"))
+
+
+def as_bit_words(entries: DataFrame) -> DataFrame:
+    """The sets as stored rows of ``owner``, ``word`` and ``bits``, each for 64 consecutive member numbers."""
+    by_word = entries.groupBy("owner", F.expr("member DIV 64").alias("word"))
+    return materialize(by_word.agg(F.expr("bit_or(shiftleft(1L, int(member % 64)))").alias("bits")), "bit-words")
+
+
+def count_shared(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """Those of the pairs (``one``, ``one_size``, ``other``, ``other_size``) that have members in common, and how many.
 
-    Each member of the smaller set is looked up in the larger.
+    Each of the smaller set's bit words is looked up in the larger.
     """
     sides = [F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("owner")) for side in ("one", "other")]
     probes = pairs.withColumns({"smaller": F.least(*sides)["owner"], "larger": F.greatest(*sides)["owner"]})
-    held = entries.select("owner", "member")
+    in_both = F.col("smaller_bits").bitwiseAND(F.col("larger_bits"))
     return (
-        probes.join(held.toDF("smaller", "member"), "smaller")
-        .join(held.toDF("larger", "member"), ["larger", "member"], "semi")
+        probes.join(words.toDF("smaller", "word", "smaller_bits"), "smaller")
+        .join(words.toDF("larger", "word", "larger_bits"), ["larger", "word"])
+        .where(in_both != 0)
         .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum(F.bit_count(in_both)).alias("shared"))
     )

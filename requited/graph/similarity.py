@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requited.functions.pairs import unordered_pair
-from requited.graph.sets import Kinds, NumberedSets, count_shared
+from requited.graph.overlaps import largest_overlaps
+from requited.graph.sets import Kinds, NumberedSets, as_bit_words, count_shared, with_rest
 from requited.operators.joins import join_in_tiles
-from requited.operators.ordering import top_per_group, with_position
+from requited.operators.ordering import top_per_group
 from requited.sources.scratch import materialize
 
 # MinHash bands have this many rows, and are so many that a pair right at the threshold is missed this rarely.
 _BAND_ROWS = 5
 _MISS_RATE = 0.02
 
+_KIND_OVERLAP = ("one_kind", "other_kind", "overlap")
+
 
 def lookalike_swipers(edges: DataFrame, min_targets: int = 10, min_jaccard: float = 0.5, crowd: int = 200) -> DataFrame:
     """Pairs of users whose liked targets have a Jaccard similarity of at least ``min_jaccard``.
@@ -24,7 +27,7 @@ def lookalike_swipers(edges: DataFrame, min_targets: int = 10, min_jaccard: floa
     """
     sets = NumberedSets(edges.select("src", "dst"), min_targets)
     kinds = Kinds(sets.entries)
-    different = count_shared(_lookalike_candidates(kinds.entries, min_jaccard, crowd), kinds.entries)
+    different = count_shared(_lookalike_candidates(kinds.entries, min_jaccard, crowd), as_bit_words(kinds.entries))
     identical = kinds.of_owner.where("owner = kind").select("kind", "size", "kind", "size", "size")
     alike = different.union(identical).withColumn("jaccard", _jaccard()).where(F.col("jaccard") >= min_jaccard)
 
@@ -50,9 +53,7 @@ def _lookalike_candidates(entries: DataFrame, min_jaccard: float, crowd: int) ->
     """
     threshold = min_jaccard - 1e-9
     overlap_share = threshold / (1 + threshold)
-    ranked = with_position(entries, ["member"], "position", within=["owner"])
-    ranked = ranked.select("member", "owner", "size", (F.col("size") - F.col("position") + 1).alias("rest"))
-    rarest = materialize(ranked.where(F.col("rest") >= threshold * F.col("size")), "rare-targets")
+    rarest = materialize(with_rest(entries).where(F.col("rest") >= threshold * F.col("size")), "rare-targets")
     crowded = materialize(rarest.groupBy("member").count().where(F.col("count") > crowd), "crowded-targets")
     in_crowds = entries.join(rarest.join(crowded, "member", "semi").select("owner").distinct(), "owner")
     as_larger = rarest.join(crowded, "member", "anti")
@@ -87,8 +88,7 @@ def similar_targets(edges: DataFrame, min_shared: int = 3, size: int = 10, proli
     """For each target, the ``size`` others who share the most fans with it, and at least ``min_shared``.
 
     An ordinary fan votes for each two of their few targets. Prolific fans are added to the counts afterwards by
-    :func:`_with_prolific_fans`, so every fan counts. That step pairs up the different combinations of prolific fans
-    that targets have, so it is quadratic in their number: cheap for a few such fans, but not for dozens that overlap.
+    :func:`_with_prolific_fans`, so every fan counts, but their targets are paired only where a list could change.
     """
     sets = NumberedSets(edges.select("dst", "src"), min_shared)
     is_prolific = F.col("holders") > prolific_likes
@@ -130,15 +130,16 @@ def _with_prolific_fans(pairs: DataFrame, kinds: Kinds, min_shared: int, size: i
     pairs = materialize(pairs.where(F.col("shared") + at_most >= min_shared), "voted-pairs")
 
     voted_kinds = pairs.select("one_kind", "one_size", "other_kind", "other_size").dropna()
-    overlaps = count_shared(_could_share(kinds.entries, min_shared).union(voted_kinds).distinct(), kinds.entries)
-    overlaps = overlaps.select("one", "other", "shared").toDF("one_kind", "other_kind", "overlap")
-    overlaps = materialize(overlaps, "kind-overlaps")
+    words = as_bit_words(kinds.entries)
+    counted = count_shared(voted_kinds.toDF("one", "one_size", "other", "other_size").distinct(), words)
+    overlaps = materialize(counted.select("one", "other", "shared").toDF(*_KIND_OVERLAP), "kind-overlaps")
     completed = pairs.join(overlaps, ["one_kind", "other_kind"], "left").select(
         "one", "other", (F.col("shared") + F.coalesce("overlap", F.lit(0))).alias("shared")
     )
 
     firsts = top_per_group(kinds.of_owner, ["kind"], ["owner"], size + 1, "place").select("kind", "owner")
-    offered = overlaps.where(F.col("overlap") >= min_shared).join(firsts.toDF("other_kind", "other"), "other_kind")
+    closest = largest_overlaps(kinds.entries, words, min_shared, size + 1).toDF(*_KIND_OVERLAP)
+    offered = closest.join(firsts.toDF("other_kind", "other"), "other_kind")
     shortlists = top_per_group(offered, ["one_kind"], [F.desc("overlap"), "other"], size + 1, "place")
     unvoted = kinds.of_owner.toDF("one", "one_kind", "size").join(materialize(shortlists, "shortlists"), "one_kind")
     return (
@@ -147,11 +148,3 @@ def _with_prolific_fans(pairs: DataFrame, kinds: Kinds, min_shared: int, size: i
         .groupBy("one", "other")
         .agg(F.max("shared").alias("shared"))
     )
-
-
-def _could_share(entries: DataFrame, members: int) -> DataFrame:
-    """Pairs of sets that may have this many members in common: they meet outside their ``members`` - 1 busiest."""
-    busiest = top_per_group(entries, ["owner"], [F.desc("member")], members - 1, "place")
-    rarer = entries.join(busiest, ["member", "owner"], "anti").select("member", "owner", "size")
-    one, other = (rarer.toDF("member", side, f"{side}_size") for side in ("one", "other"))
-    return join_in_tiles(one, other, "member").drop("member")

@@ -10,9 +10,10 @@ import pytest
 
 from requited import schemas
 from requited.functions.times import EPOCH, SECOND
-from requited.graph import centrality, components, similarity, triangles
+from requited.graph import centrality, components, overlaps, similarity, triangles
 from requited.graph.communities import like_communities
 from requited.graph.pairing import exclusive_pairs
+from requited.graph.sets import count_shared
 from requited.sources.scratch import WorkingTable
 from tests import models
 from tests.helpers import assert_rows, frame
@@ -91,6 +92,30 @@ def test_similar_targets_are_exact_wherever_the_line_to_prolific_fans_lies(spark
     assert rows_of(result) == sorted(models.similar_targets(crowd, 3, 4))
 
 
+def random_likes(fans, targets, share):
+    draw = random.Random(7)
+    return [(fan, target) for fan in names("f", fans) for target in names("t", targets) if draw.random() < share]
+
+
+def test_the_targets_of_many_overlapping_prolific_fans_are_not_all_paired_up(spark):
+    edges, verified = random_likes(fans=30, targets=1000, share=0.3), []
+
+    def record_pairs(pairs, words):
+        verified.extend(pairs.select("one", "other").collect())
+        return count_shared(pairs, words)
+
+    with patch.object(overlaps, "count_shared", record_pairs):
+        result = similarity.similar_targets(frame(spark, EDGE, edges), size=3, prolific_likes=100)
+    assert rows_of(result) == sorted(models.similar_targets(edges, 3, 3))
+    assert len(set(verified)) == len(verified) < 80 * 1000
+
+
+def test_similar_targets_are_exact_with_more_prolific_fans_than_a_sketch_has_bits(spark):
+    edges = random_likes(fans=200, targets=100, share=0.2)
+    result = similarity.similar_targets(frame(spark, EDGE, edges), prolific_likes=15)
+    assert rows_of(result) == sorted(models.similar_targets(edges, 3, 10))
+
+
 @pytest.mark.parametrize("min_jaccard", [0.3, 0.5, 1.0])
 def test_no_lookalike_is_missed(spark, crowd, min_jaccard):
     twins = [(f"twin {number}", target) for number in range(3) for target in names("u", 6)]
