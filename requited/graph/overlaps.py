@@ -30,6 +30,8 @@ def largest_overlaps(entries: DataFrame, words: DataFrame, min_shared: int, plac
     """
     sketches = WorkingTable(words.groupBy("owner").agg(F.bit_or("bits").alias("sketch")), "sketches")
     early = with_rest(entries).where(F.col("rest") >= min_shared).join(sketches.rows, "owner")
+    # Few rows can meet many, so they are spread over the tasks however small they are.
+    early = early.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "owner")
     early = materialize(early.select("member", "owner", "size", "rest", "sketch"), "early-members")
     one, other = (
         early.toDF("member", side, f"{side}_size", f"{side}_rest", f"{side}_sketch") for side in ("one", "other")
