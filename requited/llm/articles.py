@@ -56,7 +56,7 @@ class _Part:
         if self.tag == SLOT:
             self._weigh_slot(may_be_fixed=self.in_article and parent.tag in _CAPTIONS)
             return
-        expected = known.children if known else []
+        expected = known.children_facing(item.children) if known else []
         for child, counterpart in align(in_groups_of(item.children, expected), expected):
             if child and (part := _Part(child, counterpart, self)._content(self)):
                 self.parts += part.parts if part.tag == GROUP else [part]

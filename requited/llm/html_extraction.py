@@ -2,47 +2,57 @@
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from requited.llm.articles import main_text
 from requited.llm.frames import unused_name
 from requited.llm.urls import host_of
-from requited.llm.wrappers import Item, forget_rare_items, from_json, generalise, page_expression, to_json
+from requited.llm.wrappers import Item, from_json, from_pieces, generalise, page_expression, to_json, to_pieces
 from requited.sources.scratch import materialize
 
 # A host's page shapes are aligned in this many lanes side by side, and then the lanes with each other.
 _LANES = 64
 _SHAPE_CHARS_HELD = 1 << 20
-_WRAPPERS = pa.schema({"host": pa.string(), "lane": pa.int32(), "wrapper": pa.string()})
+# A wrapper of up to so many items takes in shapes one by one. A larger one waits for another of like size.
+_SMALL_WRAPPER = 2000
+_WRAPPERS = pa.schema(
+    dict(host=pa.string(), lane=pa.int32(), piece=pa.int32(), wrapper=pa.string(), child_counts=pa.list_(pa.int32()))
+)
 
 
 def infer_wrappers(pages: DataFrame, max_items: int = 2000) -> DataFrame:
-    """One ``wrapper`` (JSON) for each ``host``, aligned with every one of its pages.
+    """The ``wrapper`` (JSON) of each ``host``, aligned with every one of its pages.
 
     No HTML is shuffled: a task adds up its pages of the same shape and sends one small expression for each shape.
-    Shapes are aligned in sorted order, so the result does not depend on partitioning. A wrapper that outgrows
-    ``max_items`` forgets its rarest items, and such parts of a page are then judged by themselves.
+    Shapes are aligned in sorted order, so the result does not depend on partitioning. ``max_items`` bounds a row, not
+    a wrapper: a larger one takes several rows, which are numbered by ``piece`` and have ``child_counts``.
     """
 
-    def align_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        runs = groupby(rows, itemgetter("host", "lane"))
-        aligned = ({"host": host, "lane": lane, "wrapper": _align_all(run, max_items)} for (host, lane), run in runs)
-        return (pa.RecordBatch.from_pylist(list(some), _WRAPPERS) for some in batched(aligned, 256))
+    def align_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(
+            {"host": host, "lane": lane, "wrapper": to_json(wrapper)} for host, lane, wrapper in _align_runs(batches)
+        )
 
-    def aligned_by_lane(expressions: DataFrame) -> DataFrame:
-        ordered = expressions.repartition("host", "lane").sortWithinPartitions("host", "lane", "shape")
-        return ordered.mapInArrow(align_runs, "host string, lane int, wrapper string")
+    def align_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(
+            {"host": host, "piece": piece, "wrapper": text, "child_counts": child_counts}
+            for host, _, wrapper in _align_runs(batches)
+            for piece, (text, child_counts) in enumerate(to_pieces(wrapper, max_items))
+        )
 
     hosted = pages.select(host_of("url").alias("host"), "html").dropna()
     shapes = hosted.mapInArrow(_sum_by_shape, "host string, shape string, wrapper string")
-    lanes = aligned_by_lane(shapes.withColumns({"lane": F.pmod(F.hash("shape"), _LANES), "shape": F.xxhash64("shape")}))
-    hosts = aligned_by_lane(lanes.withColumns({"shape": F.col("lane"), "lane": F.lit(0)}))
+    dealt = shapes.withColumns({"lane": F.pmod(F.hash("shape"), _LANES), "shape": F.xxhash64("shape")})
+    lanes = _by_lane(dealt, "shape").mapInArrow(align_lanes, from_arrow_schema(_WRAPPERS))
+    gathered = lanes.select("host", "wrapper", F.col("lane").alias("shape"), F.lit(0).alias("lane"))
+    hosts = _by_lane(gathered, "shape").mapInArrow(align_hosts, from_arrow_schema(_WRAPPERS))
     return materialize(hosts.drop("lane").hint("rebalance"), "wrappers")
 
 
@@ -52,16 +62,56 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataF
     ``wrappers`` default to those of the pages themselves. A page without a host or a wrapper is its own wrapper. A
     page that is null, empty or all menus has an empty text. Markup may be unbalanced or cut off.
     """
-    host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
-    known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper").toDF(host, wrapper)
+    known = infer_wrappers(pages) if wrappers is None else wrappers
+    is_piece = F.col("child_counts").isNotNull() if "child_counts" in known.columns else F.lit(False)
+    host = unused_name(pages, "host")
+    hosted, pieces = pages.withColumn(host, host_of("url")), known.where(is_piece)
+    if pieces.isEmpty():
+        return _read_through_rows(hosted, host, known).drop(host)
+    large = pieces.where(F.col("piece") == 0).select(F.col("host").alias(host))
+    by_rows = _read_through_rows(hosted.join(large, host, "anti"), host, known.where(~is_piece))
+    return by_rows.unionByName(_read_through_pieces(hosted.join(large, host, "semi"), host, pieces)).drop(host)
+
+
+def _read_through_rows(pages: DataFrame, host: str, wrappers: DataFrame) -> DataFrame:
+    """A wrapper that fits in a row travels with each page."""
 
     def extract(htmls: pa.Array, host_wrappers: pa.Array) -> pa.Array:
         parsed = lru_cache(256)(lambda text: text and from_json(text))
         texts = (main_text(html.as_py() or "", parsed(text.as_py())) for html, text in zip(htmls, host_wrappers))
         return pa.array(texts, pa.string(), size=len(htmls))
 
-    wrapped = pages.withColumn(host, host_of("url")).join(known, host, "left")
-    return wrapped.withColumn("text", F.arrow_udf(extract, "string")("html", wrapper)).drop(host, wrapper)
+    wrapper = unused_name(pages, "wrapper")
+    wrapped = pages.join(wrappers.select("host", "wrapper").toDF(host, wrapper), host, "left")
+    return wrapped.withColumn("text", F.arrow_udf(extract, "string")("html", wrapper)).drop(wrapper)
+
+
+def _read_through_pieces(pages: DataFrame, host: str, pieces: DataFrame) -> DataFrame:
+    """A larger wrapper travels once to each lane of its host's pages, where it is sorted ahead of them."""
+    lane = F.pmod(F.hash("url", "html"), _LANES)
+    dealt = pages.select(F.col(host).alias("host"), lane.alias("lane"), F.struct("*").alias("page"))
+    copies = pieces.join(dealt.select("host", "lane").distinct(), "host")
+    ordered = _by_lane(dealt.unionByName(copies, allowMissingColumns=True), F.asc_nulls_last("piece"))
+    read = ordered.mapInArrow(_read_lanes, StructType([ordered.schema["page"]]).add("text", "string"))
+    return read.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
+
+
+def _read_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces, wrapper = [], None
+    for batch in batches:
+        texts = []
+        for text, child_counts, html in zip(batch["wrapper"], batch["child_counts"], batch["page"].field("html")):
+            if text.is_valid:
+                pieces.append((text.as_py(), child_counts.as_py()))
+                continue
+            if pieces:
+                pieces, wrapper = [], from_pieces(pieces)
+            texts.append(main_text(html.as_py() or "", wrapper))
+        yield pa.record_batch({"page": batch["page"].drop_null(), "text": pa.array(texts, pa.string())})
+
+
+def _by_lane(rows: DataFrame, order: Column | str) -> DataFrame:
+    return rows.repartition("host", "lane").sortWithinPartitions("host", "lane", order)
 
 
 def _sum_by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,11 +137,30 @@ def _sum_by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield flush()
 
 
-def _align_all(rows: Iterable[dict], max_items: int) -> str:
+def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    some, held = [], 0
+    for row in rows:
+        some.append(row)
+        if (held := held + len(row["wrapper"])) > _SHAPE_CHARS_HELD:
+            yield pa.RecordBatch.from_pylist(some, _WRAPPERS)
+            some, held = [], 0
+    if some:
+        yield pa.RecordBatch.from_pylist(some, _WRAPPERS)
+
+
+def _align_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Item]]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return ((host, lane, _align_all(run)) for (host, lane), run in groupby(rows, itemgetter("host", "lane")))
+
+
+def _align_all(rows: Iterable[dict]) -> Item:
     """Expressions of one shape are added up first, so that it does not matter how many tasks have sent them."""
-    by_shape = groupby(rows, itemgetter("shape"))
-    totals = (reduce(generalise, (from_json(row["wrapper"]) for row in same)) for _, same in by_shape)
-    wrapper = forget_rare_items(next(totals), max_items)
-    for total in totals:
-        wrapper = forget_rare_items(generalise(wrapper, total), max_items)
-    return to_json(wrapper)
+    waiting: list[tuple[int, Item]] = []
+    for _, same in groupby(rows, itemgetter("shape")):
+        wrapper = reduce(generalise, (from_json(row["wrapper"]) for row in same))
+        size = len(wrapper.walk())
+        while waiting and waiting[-1][0] <= max(_SMALL_WRAPPER, 2 * size):
+            wrapper = generalise(waiting.pop()[1], wrapper)
+            size = len(wrapper.walk())
+        waiting.append((size, wrapper))
+    return reduce(generalise, (wrapper for _, wrapper in waiting))

@@ -10,8 +10,9 @@ slot. Where tags differ, the stretch is a further round of a repeated group if i
 
 import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
+from itertools import batched, islice
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -22,6 +23,8 @@ SLOT, GROUP, PAGE = "#", "()", "body"
 
 # The most items that one round of a repeated group is searched for. Longer rounds become optional items instead.
 _MAX_ROUND = 4
+# Among more children than this, those that a page needs are looked up rather than scanned for.
+_FEW_CHILDREN = 32
 
 # A text's position in its page, the text, and how many of its characters are in links.
 Block = tuple[int, str, int]
@@ -64,6 +67,7 @@ class Item:
     pages: int = 0
     usage: Usage | None = None
     blocks: list[Block] = field(default_factory=list)
+    _places: dict[str, list[int]] | None = None
 
     @property
     def tag(self) -> str:
@@ -76,6 +80,18 @@ class Item:
             items += item.children
         return items
 
+    def children_facing(self, items: list["Item"]) -> list["Item"]:
+        """The children that ``items`` could align with, and one of each stretch between, so that they align alike."""
+        if len(self.children) <= _FEW_CHILDREN:
+            return self.children
+        if self._places is None:
+            self._places = {}
+            for place, child in enumerate(self.children):
+                self._places.setdefault(_first_key(child), []).append(place)
+        places = [place for key in set(map(_first_key, items)) for place in self._places.get(key, ())]
+        with_gaps = {0, *places, *(place + 1 for place in places)} - {len(self.children)}
+        return [self.children[place] for place in sorted(with_gaps)]
+
     def __str__(self) -> str:
         inner = "".join(map(str, self.children))
         body = SLOT if self.label == SLOT else inner if self.label == GROUP else f"<{self.label}>{inner}</{self.tag}>"
@@ -117,15 +133,33 @@ def generalise(wrapper: Item, other: Item) -> Item:
         wrapper.usage = wrapper.usage and wrapper.usage.plus(other.usage)
         return wrapper
     ours, theirs = in_groups_of(wrapper.children, other.children), in_groups_of(other.children, wrapper.children)
-    wrapper.children = []
+    wrapper.children, wrapper._places = [], None
     for one, another in align(ours, theirs):
         wrapper.children.append(generalise(one, another) if one and another else one or another)
         wrapper.children[-1].optional |= not (one and another)
     return wrapper
 
 
-def align(ours: list[Item], theirs: list[Item], by_opening: bool = True) -> Iterator[tuple[Item | None, Item | None]]:
-    """Both sequences side by side, with None opposite a mismatch. Items that also open alike are paired first."""
+def align(ours: list[Item], theirs: list[Item]) -> Iterable[tuple[Item | None, Item | None]]:
+    """Both sequences side by side, in our order, with None opposite a mismatch.
+
+    Named elements find each other even out of order, since two wrappers can have met a host's layouts in any order.
+    """
+    if [item.key for item in ours] == [item.key for item in theirs]:
+        return zip(ours, theirs)
+    pairs, strays = list(_align_in_order(ours, theirs)), {}
+    for one, other in reversed(pairs):
+        if not one and " " in other.key:
+            strays.setdefault(other.key, []).append(other)
+    moved = {one: strays[one.key].pop() for one, other in pairs if not other and strays.get(one.key)}
+    taken = set(moved.values())
+    return [(one, moved.get(one, other)) for one, other in pairs if other not in taken]
+
+
+def _align_in_order(
+    ours: list[Item], theirs: list[Item], by_opening: bool = True
+) -> Iterator[tuple[Item | None, Item | None]]:
+    """Pairs that keep the order of both sequences. Items that also open alike are paired first."""
     if [item.key for item in ours] == [item.key for item in theirs]:
         yield from zip(ours, theirs)
         return
@@ -135,7 +169,7 @@ def align(ours: list[Item], theirs: list[Item], by_opening: bool = True) -> Iter
         if verdict == "equal":
             yield from zip(ones, others)
         elif verdict == "replace" and by_opening:
-            yield from align(ones, others, by_opening=False)
+            yield from _align_in_order(ones, others, by_opening=False)
         else:
             yield from [*((one, None) for one in ones), *((None, other) for other in others)]
 
@@ -152,16 +186,6 @@ def in_groups_of(items: list[Item], model: list[Item]) -> list[Item]:
     return items
 
 
-def forget_rare_items(wrapper: Item, max_items: int) -> Item:
-    """Halve a wrapper that has outgrown ``max_items``, keeping the items that most pages have."""
-    items = wrapper.walk()
-    if len(items) > max_items:
-        kept = set(sorted(items, key=lambda item: -item.pages)[: max(1, max_items // 2)])
-        for item in kept:
-            item.children = [child for child in item.children if child in kept]
-    return wrapper
-
-
 def to_json(wrapper: Item) -> str:
     def fields(item: Item) -> list:
         children = [*map(fields, item.children)]
@@ -178,6 +202,29 @@ def from_json(text: str) -> Item:
     return item(json.loads(text))
 
 
+def to_pieces(wrapper: Item, max_items: int) -> Iterator[tuple[str, list[int] | None]]:
+    """The whole wrapper as JSON texts of at most ``max_items`` items each.
+
+    One that does not fit is listed level by level, and each piece comes with its items' numbers of children.
+    """
+    items = wrapper.walk()
+    if len(items) <= max_items:
+        yield to_json(wrapper), None
+        return
+    for some in batched(items, max(1, max_items - 1)):
+        listed = Item(GROUP, GROUP, [replace(item, children=[]) for item in some])
+        yield to_json(listed), [len(item.children) for item in some]
+
+
+def from_pieces(pieces: list[tuple[str, list[int]]]) -> Item:
+    """The wrapper that did not fit in one of :func:`to_pieces`."""
+    items = [item for text, _ in pieces for item in from_json(text).children]
+    below = islice(items, 1, None)
+    for item, count in zip(items, (count for _, counts in pieces for count in counts)):
+        item.children = list(islice(below, count))
+    return items[0]
+
+
 def _identity(items: list[Item]) -> int:
     """A hash on which copies of a page agree even if their menus and adverts rotate."""
     for tags in (("article", "main"), ("h1", "p"), (PAGE,)):
@@ -187,6 +234,11 @@ def _identity(items: list[Item]) -> int:
     return xxh3_64_intdigest("\n".join(texts).encode())
 
 
+def _first_key(item: Item) -> str:
+    """An item's key, or that of a group's first member."""
+    return item.key.partition(",")[0]
+
+
 def _opening(item: Item) -> tuple[str, ...]:
     return (item.key, item.children[0].key) if item.children else (item.key,)
 

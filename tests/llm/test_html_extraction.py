@@ -4,6 +4,7 @@ import random
 import re
 from functools import reduce
 from html import unescape
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -157,6 +158,22 @@ def test_a_host_without_a_template_keeps_a_small_wrapper_and_all_its_text(spark)
     assert all(row.text == str(row.page_id) for row in with_main_text(pages, wrappers).collect())
 
 
+def test_a_host_with_many_layouts_gives_the_same_texts_under_any_bound(spark):
+    layouts, samples = map("".join, product("klmnopqr", repeat=2)), [made_up_page("opaque", at) for at in range(25)]
+    pages = [(html.replace('class="x', f'class="{name}x'), text) for name in layouts for html, text in samples]
+    rows = [(at, f"http://many.example/{at}", html) for at, (html, _) in enumerate(pages)]
+    rows += [(-3, "http://many.example/", None), (-2, None, "<p>no address"), (-1, "http://b.example/", "<p>other")]
+    given_pages = with_clashing_columns(table(spark, PAGES, rows))
+    unbounded = infer_wrappers(given_pages, max_items=10**9)
+    assert len(from_json(unbounded.where("host = 'many.example'").first().wrapper).walk()) > 2000
+    for wrappers in (unbounded, None, infer_wrappers(given_pages, max_items=50)):
+        extracted = with_main_text(given_pages, wrappers)
+        assert extracted.columns == [*given_pages.columns, "text"]
+        texts = [row.text for row in sorted(extracted.collect())]
+        assert texts == ["", "no address", "other", *(text for _, text in pages)]
+    assert_clashing_columns_survive(extracted)
+
+
 def test_empty_table(spark):
     assert with_main_text(table(spark, PAGES, [])).collect() == []
 
