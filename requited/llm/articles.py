@@ -9,8 +9,10 @@ import re
 
 from requited.llm.wrappers import GROUP, PAGE, SLOT, Block, Item, align, in_groups_of, page_expression
 
-# A slot is template text if it is the same on at least this many pages that are not all copies.
+# A slot is template text if it is the same on at least this many pages that are not all copies. Amid an article's
+# prose, this share of the pages with its container must have it too: a rarer one is what some near copies share.
 _MIN_TEMPLATE_PAGES = 3
+_MIN_TEMPLATE_SHARE = 0.25
 _MAX_LINK_SHARE = 0.7
 
 # Elements, and class, id and role words, that mark an article.
@@ -32,6 +34,9 @@ _DESCRIBES_ANOTHER = re.compile(r"(no|has|with|without)[-_]")
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _CAPTIONS = _HEADINGS | {"th", "dt"}
 _PROSE = _HEADINGS | {SLOT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
+# Markup of running text, which says nothing of a page's layout. In an article, that goes for tables too.
+_TEXT_MARKUP = _PROSE | {GROUP, "li", "dt", "dd", "figcaption"}
+_TABLE_MARKUP = frozenset(("table", "caption", "tr", "td", "th"))
 _BOXES = frozenset(("div", "section", "article"))
 _MENU_HOLDERS = frozenset((PAGE, "div", "section", "center", "ul", "ol", "table"))
 
@@ -39,6 +44,8 @@ _MENU_HOLDERS = frozenset((PAGE, "div", "section", "center", "ul", "ol", "table"
 def main_text(html: str, wrapper: Item | None) -> str:
     """The blocks of the page's article, one to a line. Without a wrapper the page is its own."""
     article, headline = _find_article(_Part(page_expression(html), wrapper, None))
+    if body := _fixed_body(article):
+        article, headline = _find_article(_Part(page_expression(html), wrapper, None, body))
     blocks = [*(headline.blocks() if headline and not article.headline else []), *_without_comments(article)]
     return "\n".join(text for _, text, _ in sorted(blocks))
 
@@ -47,18 +54,25 @@ class _Part:
     """An item of a page, judged by the ``model`` in the wrapper that it aligns with, or by itself if there is none.
 
     ``parts`` are the children that may belong to an article, and ``weight`` is the prose that they usually hold.
+    ``fixed`` are the slots below it that were taken for template text, which those in ``spared`` never are.
     """
 
-    def __init__(self, item: Item, known: Item | None, parent: "_Part | None"):
+    def __init__(self, item: Item, known: Item | None, parent: "_Part | None", spared: frozenset[Item] = frozenset()):
         self.item, self.model, self.tag, self.words = item, known or item, item.tag, _words_of(item.label)
         self.has_landmark, self.headline, self.parts = self.tag in _LANDMARKS, None, []
         self.in_article = self.has_landmark or bool(self.words & _ARTICLE_WORDS or parent and parent.in_article)
+        is_text = self.tag in _TEXT_MARKUP or self.in_article and self.tag in _TABLE_MARKUP
+        self.parent, self.container, self.fixed = parent, parent.container if is_text else self, []
         if self.tag == SLOT:
-            self._weigh_slot(may_be_fixed=self.in_article and parent.tag in _CAPTIONS)
+            self._weigh_slot(may_be_fixed=known in spared or self.in_article and parent.tag in _CAPTIONS)
             return
         expected = known.children_facing(item.children) if known else []
-        for child, counterpart in align(in_groups_of(item.children, expected), expected):
-            if child and (part := _Part(child, counterpart, self)._content(self)):
+        self._aligned = [pair for pair in align(in_groups_of(item.children, expected), expected) if pair[0]]
+        for child, counterpart in self._aligned:
+            part = _Part(child, counterpart, self, spared)
+            if part.fixed and not _is_marked_off(child):
+                self.fixed += part.fixed
+            if part := part._content(self):
                 self.parts += part.parts if part.tag == GROUP else [part]
         self.weight = sum(part.weight for part in self.parts)
         self.link_weight = sum(part.link_weight for part in self.parts)
@@ -70,9 +84,16 @@ class _Part:
         usage, pages = self.model.usage, self.model.pages
         is_constant = usage.low_text == usage.high_text and usage.low_page != usage.high_page
         is_template = is_constant and pages >= _MIN_TEMPLATE_PAGES and not may_be_fixed
+        if is_template and pages < _MIN_TEMPLATE_SHARE * self.container.model.pages:
+            is_template = not self.container._holds_prose()
+        self.fixed = [self] if is_template else []
         self.weight = 0 if is_template else (usage.chars - usage.link_chars) / pages
         self.link_weight = 0 if is_template else usage.link_chars / pages
 
+    def _holds_prose(self) -> bool:
+        texts = (known for _, known in self._aligned if known and known.tag in _TEXT_MARKUP)
+        return self.in_article or any(map(_has_changing_prose, texts))
+
     def _content(self, parent: "_Part") -> "_Part | None":
         """This part; or just the headline, if it is an article's header; or nothing, if it is no content."""
         size = self.weight + self.link_weight
@@ -118,6 +139,31 @@ def _find_article(page: _Part) -> tuple[_Part, _Part | None]:
     return here, headline
 
 
+def _fixed_body(article: _Part) -> frozenset[Item]:
+    """Where only the headline ever changes, the slots of the fixed prose that is nearest to it."""
+    here = article if article.parts else None
+    while here and not _has_changing_prose(here.model):
+        slots = [slot for slot in here.fixed if slot.parent.tag not in _HEADINGS]
+        if prose := [slot for slot in slots if slot.item.usage.link_chars <= _MAX_LINK_SHARE * slot.item.usage.chars]:
+            body = max(prose, key=lambda slot: (slot.parent.tag in _TEXT_MARKUP, slot.item.usage.chars)).container
+            return frozenset(slot.model for slot in slots if slot.container is body)
+        here = None if here.tag in _LANDMARKS else here.parent
+    return frozenset()
+
+
+def _has_changing_prose(model: Item) -> bool:
+    if model.tag == SLOT:
+        usage = model.usage
+        return usage.low_text != usage.high_text and usage.link_chars <= _MAX_LINK_SHARE * usage.chars
+    inner = (child for child in model.children if child.tag not in _HEADINGS and not _is_marked_off(child))
+    return any(map(_has_changing_prose, inner))
+
+
+def _is_marked_off(item: Item) -> bool:
+    words = _words_of(item.label)
+    return item.tag in _FOREIGN_TAGS or item.tag in _FRAME_TAGS or bool(words & _FOREIGN_WORDS or words & _FRAME_WORDS)
+
+
 def _would_split_the_article(here: _Part, best: _Part) -> bool:
     own = sum(part.weight for part in here.parts if part.tag in _PROSE and part.tag != "h1")
     rivals = [part for part in here.parts if part.tag not in _PROSE and part is not best and not part.is_thread()]

@@ -130,6 +130,42 @@ def test_a_wrapper_separates_articles_from_the_rest(template):
         assert main_text(html, wrapper) == text
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div class=xa>{}</div>"])
+@pytest.mark.parametrize("block", ["<blockquote><p>shared</blockquote>", "<pre>shared</pre>", "<ul><li>shared</ul>"])
+def test_a_block_that_only_near_copies_have_is_no_template_text(frame, block):
+    pages = [
+        frame.format(f"<h1>title {at}</h1><p>body {at}</p>{block * (at < 3)}<div class=xe>fixed</div>")
+        for at in range(20)
+    ]
+    wrapper = wrapper_of(*pages)
+    for at, html in enumerate(pages):
+        assert main_text(html, wrapper) == f"title {at}\nbody {at}" + "\nshared" * (at < 3)
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<article><h1>{}</h1><p>one<p>two</p><div class=xe>a longer fixed notice</div></article>",
+        "<div class=xa><div class=xb><h1>{}</h1></div><div class=xc><p>one<p>two</div></div>",
+    ],
+)
+def test_pages_that_differ_only_in_the_headline_keep_their_body(article):
+    pages = [f"<nav>menu</nav>{article.format(at)}<div class=xh><p>a longer fixed notice</div>" for at in range(6)]
+    wrapper = wrapper_of(*pages)
+    assert [main_text(html, wrapper) for html in pages] == [f"{at}\none\ntwo" for at in range(6)]
+
+
+def test_the_notice_beside_a_rare_layout_is_template_text():
+    pages = [f"<div class=xa><h1>{at}</h1><p>body {at}</div>" for at in range(20)]
+    pages += [f"<div class=xb><h1>{at}</h1><p>body {at}</div><p>a long fixed notice" for at in range(3)]
+    assert main_text(pages[-1], wrapper_of(*pages)) == "2\nbody 2"
+
+
+def test_a_notice_does_not_stand_in_for_a_missing_body():
+    pages = [f"<article><h1>{at}</h1>{f'<p>body {at}</p>' * at}<div class=xe><p>fixed</div>" for at in range(6)]
+    assert main_text(pages[0], wrapper_of(*pages)) == "0"
+
+
 def test_hosts_and_odd_rows(spark):
     pages = [
         (f"https://{name}.example/{number}", *made_up_page(name, number)) for name in TEMPLATES for number in range(25)
