@@ -5,8 +5,15 @@ changes. That shows where a host keeps its articles, even on a page whose articl
 which texts are part of the template. What a page says about itself, such as ``<nav>``, is believed as well.
 """
 
-import re
-
+from requited.llm.html_marks import (
+    ARTICLE_WORDS,
+    FOREIGN_TAGS,
+    FOREIGN_WORDS,
+    FRAME_TAGS,
+    FRAME_WORDS,
+    LANDMARKS,
+    words_of,
+)
 from requited.llm.wrappers import GROUP, PAGE, SLOT, Block, Item, align, in_groups_of, page_expression
 
 # A slot is template text if it is the same on at least this many pages that are not all copies. Amid an article's
@@ -15,22 +22,6 @@ _MIN_TEMPLATE_PAGES = 3
 _MIN_TEMPLATE_SHARE = 0.25
 _MAX_LINK_SHARE = 0.7
 
-# Elements, and class, id and role words, that mark an article.
-_LANDMARKS = frozenset(("article", "main"))
-_ARTICLE_WORDS = frozenset(("article", "post", "entry", "story"))
-# Those that mark what is no part of one.
-_FOREIGN_TAGS = frozenset(("nav", "aside", "footer", "menu", "dialog"))
-_FOREIGN_WORDS = frozenset("comment comments replies discussion related recommended teaser hidden".split())
-# Those that say so too, unless the article lies inside.
-_FRAME_TAGS = frozenset(("header", "form"))
-_FRAME_WORDS = frozenset(
-    """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
-    breadcrumbs pagination header masthead footer contentinfo copyright sidebar complementary widget cookie cookies
-    consent notice alert popup modal newsletter subscribe signup login search share social""".split()
-)
-# Names such as "has-sidebar" speak of another element.
-_DESCRIBES_ANOTHER = re.compile(r"(no|has|with|without)[-_]")
-
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _CAPTIONS = _HEADINGS | {"th", "dt"}
 _PROSE = _HEADINGS | {SLOT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
@@ -58,9 +49,9 @@ class _Part:
     """
 
     def __init__(self, item: Item, known: Item | None, parent: "_Part | None", spared: frozenset[Item] = frozenset()):
-        self.item, self.model, self.tag, self.words = item, known or item, item.tag, _words_of(item.label)
-        self.has_landmark, self.headline, self.parts = self.tag in _LANDMARKS, None, []
-        self.in_article = self.has_landmark or bool(self.words & _ARTICLE_WORDS or parent and parent.in_article)
+        self.item, self.model, self.tag, self.words = item, known or item, item.tag, words_of(item.label)
+        self.has_landmark, self.headline, self.parts = self.tag in LANDMARKS, None, []
+        self.in_article = self.has_landmark or bool(self.words & ARTICLE_WORDS or parent and parent.in_article)
         is_text = self.tag in _TEXT_MARKUP or self.in_article and self.tag in _TABLE_MARKUP
         self.parent, self.container, self.fixed = parent, parent.container if is_text else self, []
         if self.tag == SLOT:
@@ -99,9 +90,9 @@ class _Part:
         size = self.weight + self.link_weight
         if self.has_landmark and self.headline:
             return self
-        if not size or self.tag in _FOREIGN_TAGS or self.words & _FOREIGN_WORDS and not self.headline:
+        if not size or self.tag in FOREIGN_TAGS or self.words & FOREIGN_WORDS and not self.headline:
             return None
-        if (self.tag in _FRAME_TAGS or self.words & _FRAME_WORDS) and not self.has_landmark:
+        if (self.tag in FRAME_TAGS or self.words & FRAME_WORDS) and not self.has_landmark:
             if "header" in (self.tag, *self.words):
                 return self.headline if self.in_article else None
             return self if self.headline and self.weight > 4 * self.headline.weight else None
@@ -119,11 +110,6 @@ class _Part:
         return [*self.item.blocks, *(block for part in self.parts for block in part.blocks())]
 
 
-def _words_of(label: str) -> set[str]:
-    names = [name for name in label.split()[1:] if not _DESCRIBES_ANOTHER.match(name)]
-    return {word for name in names for word in re.split("[-_]+", name)}
-
-
 def _promise(part: _Part) -> tuple[bool, bool, float]:
     return part.has_landmark, bool(part.headline) or not part.is_thread(), part.weight
 
@@ -147,7 +133,7 @@ def _fixed_body(article: _Part) -> frozenset[Item]:
         if prose := [slot for slot in slots if slot.item.usage.link_chars <= _MAX_LINK_SHARE * slot.item.usage.chars]:
             body = max(prose, key=lambda slot: (slot.parent.tag in _TEXT_MARKUP, slot.item.usage.chars)).container
             return frozenset(slot.model for slot in slots if slot.container is body)
-        here = None if here.tag in _LANDMARKS else here.parent
+        here = None if here.tag in LANDMARKS else here.parent
     return frozenset()
 
 
@@ -160,8 +146,8 @@ def _has_changing_prose(model: Item) -> bool:
 
 
 def _is_marked_off(item: Item) -> bool:
-    words = _words_of(item.label)
-    return item.tag in _FOREIGN_TAGS or item.tag in _FRAME_TAGS or bool(words & _FOREIGN_WORDS or words & _FRAME_WORDS)
+    words = words_of(item.label)
+    return item.tag in FOREIGN_TAGS or item.tag in FRAME_TAGS or bool(words & FOREIGN_WORDS or words & FRAME_WORDS)
 
 
 def _would_split_the_article(here: _Part, best: _Part) -> bool:

@@ -1,12 +1,16 @@
 """A page as a balanced stream of block-level tags and text blocks, however sloppy its markup."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
+from requited.llm.html_marks import marks_of
+
 OPEN, TEXT, CLOSE = range(3)
+Token = tuple[int, str, int]
 
-# Elements nested deeper than this still break the text, but no longer structure it.
+# A container with this many levels both above and below it is flattened, unless it marks its content anew.
 MAX_DEPTH = 64
 
 # HTML's block-level elements. Any other tag, except a custom element, is inline and leaves the text unbroken.
@@ -40,13 +44,46 @@ _NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-def tokens(html: str) -> Iterator[tuple[int, str, int]]:
+def tokens(html: str) -> Iterator[Token]:
     """``(OPEN, label, 0)``, ``(TEXT, block, characters in links)`` and ``(CLOSE, "", 0)``, in page order.
 
     A label is the tag followed by the element's class, id and role names, less their digits. In a block, character
     references are decoded and white space is collapsed; empty blocks are skipped.
     """
+    nested = list(_nested_tokens(html))
+    return iter(nested) if len(nested) <= 4 * MAX_DEPTH else _flattened(nested)
+
+
+def _flattened(nested: list[Token]) -> Iterator[Token]:
+    """The tokens without the middle of very deep nests. There are only so many marks, so the depth is bounded."""
+    middle, path = set(), [[-1, 0]]
+    for at, (kind, _, _) in enumerate(nested):
+        if kind == OPEN:
+            path.append([at, 0])
+        elif kind == CLOSE:
+            start, levels_below = path.pop()
+            path[-1][1] = max(path[-1][1], levels_below + 1)
+            if len(path) > MAX_DEPTH and levels_below >= MAX_DEPTH:
+                middle.add(start)
+    if not middle:
+        yield from nested
+        return
+    opened = [(True, frozenset())]
+    for at, token in enumerate(nested):
+        kind, label, _ = token
+        is_kept, marks = opened.pop() if kind == CLOSE else (True, opened[-1][1])
+        if at in middle:
+            new_marks = marks_of(label) - marks
+            is_kept, marks = bool(new_marks), marks | new_marks
+        if kind == OPEN:
+            opened.append((is_kept, marks))
+        if is_kept:
+            yield token
+
+
+def _nested_tokens(html: str) -> Iterator[Token]:
     open_tags: list[str] = []
+    open_counts: dict[str, int] = defaultdict(int)
     pending: list[str] = []
     in_link, link_chars = False, 0
     for text, is_end, tag, attributes in _text_and_tags(html):
@@ -64,11 +101,14 @@ def tokens(html: str) -> Iterator[tuple[int, str, int]]:
         if tag in _BREAKS:
             continue
         in_link = in_link and not is_end
+        if is_end and not open_counts[tag]:
+            continue
         for _ in range(_ended_elements(open_tags, tag, is_end)):
-            open_tags.pop()
+            open_counts[open_tags.pop()] -= 1
             yield CLOSE, "", 0
-        if not is_end and len(open_tags) < MAX_DEPTH:
+        if not is_end:
             open_tags.append(tag)
+            open_counts[tag] += 1
             yield OPEN, " ".join([tag, *_names(attributes.lower())]) if attributes else tag, 0
     for _ in open_tags:
         yield CLOSE, "", 0
@@ -85,9 +125,11 @@ def _text_and_tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _ended_elements(open_tags: list[str], tag: str, is_end: bool) -> int:
-    if is_end:
-        return open_tags[::-1].index(tag) + 1 if tag in open_tags else 0
     ended = 0
+    if is_end:
+        while open_tags[-1 - ended] != tag:
+            ended += 1
+        return ended + 1
     while ended < len(open_tags) and open_tags[-1 - ended] in ("p", *_IMPLIED_ENDS.get(tag, ())):
         ended += 1
     return ended

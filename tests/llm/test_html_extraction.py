@@ -106,6 +106,17 @@ def test_a_page_by_itself(html, text):
     assert main_text(html, None) == text
 
 
+@pytest.mark.parametrize("depth", [64, 130, 5000])
+@pytest.mark.parametrize("box", ["<div>", "<div class=xa>"])
+def test_marks_apply_at_any_depth(depth, box):
+    page = """<nav>menu</nav><div><a href=/>link</a></div><h1>T</h1><p>x</p><div class=ad>advert</div>
+        <p hidden>unseen</p><p>y</p><aside>beside</aside><div id=comments>reply</div><footer>end</footer>"""
+    assert main_text(box * depth + page, None) == "T\nx\ny"
+    nest = box * depth + "{}" + "</div>" * depth
+    html = nest.format(f"<h1>T</h1><p>x</p><div class=ad>{nest.format('advert')}more of it</div><p>y</p>")
+    assert main_text(html, None) == main_text(html, wrapper_of(html, html)) == "T\nx\ny"
+
+
 MARKUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> <td> <br> <dd> <nav> </nav> a b".split())).map(
     "".join
 )
