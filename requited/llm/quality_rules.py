@@ -7,7 +7,9 @@ clean corpus loses nothing.
 
 N-grams are taken in two views, each with its own multinomials: the words themselves, and their shapes (case,
 digits, punctuation, and whether a word echoes the last). Shapes are learnt from few texts and carry over to other
-subjects and languages.
+subjects and languages. The mean over the words alone counts instead if it is lower, so that ordinary case and
+punctuation cannot save spam. A text's words are counted once for all its copies and near copies, which would
+otherwise make them look untrusted.
 """
 
 import string
@@ -16,20 +18,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from requited.llm.frames import over_texts, sum_vectors, with_fields
+from requited.llm.frames import MAX_BROADCAST_IDS, over_texts, sum_vectors, with_fields
 from requited.llm.text_stats import SYMBOLS, TextStats
 from requited.llm.words import Words, chunks, scramble, window_hashes
+from requited.sources.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MIN_LOG_RATIO = -0.5
 
+_WORD_VIEW = 0
 _BUCKET_BITS = 16
 _PSEUDO_COUNT = 2.0
 # The most that one n-gram of words, and one of shapes, can weigh either way. Words weigh less, because a clean
 # text with many copies in the raw corpus makes its own words look untrusted.
 _MAX_EVIDENCE = np.array([[0.7], [4.0]])
+# Texts are near copies if they agree on one of so many min-hashes of their passages of so many words.
+_MIN_HASHES, _PASSAGE_WORDS = 4, 5
 _SHAPE_OF_BYTE = np.frombuffer(
     bytes.maketrans(
         (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(0x80, 0x100)),
@@ -80,11 +87,12 @@ def _verdict(docs: DataFrame, trusted: DataFrame, min_log_ratio: float) -> Colum
 
     def judge_quality(texts: pa.Array) -> pa.Array:
         stats = TextStats(Words(texts))
-        sums, ngrams = np.zeros(len(texts)), np.zeros(len(texts))
-        for owners, buckets in _ngram_buckets(stats):
-            sums += np.bincount(owners, log_ratios.value[buckets], len(texts))
-            ngrams += np.bincount(owners, minlength=len(texts))
-        scores = sums / np.maximum(ngrams, 1)
+        sums, ngrams = np.zeros((2, len(_MAX_EVIDENCE), len(texts)))
+        for view, owners, buckets in _ngram_buckets(stats):
+            sums[view] += np.bincount(owners, log_ratios.value[buckets], len(texts))
+            ngrams[view] += np.bincount(owners, minlength=len(texts))
+        of_words = sums[_WORD_VIEW] / np.maximum(ngrams[_WORD_VIEW], 1)
+        scores = np.minimum(of_words, sums.sum(axis=0) / np.maximum(ngrams.sum(axis=0), 1))
         n_words, repeated = stats.words.counts, stats.repeated_words()
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
         counts = [n_words, stats.word_chars(), stats.count_of(SYMBOLS), stats.duplicate_lines(), repeated]
@@ -103,22 +111,48 @@ def _shape_hashes(stats: TextStats) -> np.ndarray:
     return scramble(shapes)
 
 
-def _ngram_buckets(stats: TextStats) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and the bucket of every n-gram, for each view and length."""
+def _ngram_buckets(stats: TextStats) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each view and length: the view, and the text and the bucket of every n-gram."""
     views = stats.hashes, _shape_hashes(stats)
     for length in (1, 2):
         starts = stats.words.window_starts(length)
         for view, hashes in enumerate(views):
             buckets = (window_hashes(hashes, length)[starts] >> (64 - _BUCKET_BITS)).view(np.int64)
-            yield stats.words.owners[starts], buckets + (view << _BUCKET_BITS)
+            yield view, stats.words.owners[starts], buckets + (view << _BUCKET_BITS)
+
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """Of each text, the least hash in each class of its passages that it has."""
+    stats, none = TextStats(Words(texts)), np.iinfo(np.int64).max
+    least = np.full((len(texts), _MIN_HASHES), none)
+    if len(starts := stats.words.window_starts(_PASSAGE_WORDS)):
+        hashes = window_hashes(stats.hashes, _PASSAGE_WORDS)[starts].view(np.int64)
+        np.minimum.at(least.ravel(), stats.words.owners[starts] * _MIN_HASHES + hashes % _MIN_HASHES, hashes)
+    offsets = np.append(0, np.cumsum((least != none).sum(axis=1)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), least[least != none])
+
+
+def _with_copies(docs: DataFrame) -> DataFrame:
+    """Each ``text`` with its number of ``copies``, near ones included. Texts are shuffled only if many have any."""
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    sketches = materialize(texts.select("text_hash", over_texts(_min_hashes, "array<long>").alias("keys")), "sketches")
+    keys = sketches.select("text_hash", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").count().where(F.col("count") > 1)
+    copied = materialize(keys.join(shared, "key").groupBy("text_hash").agg(F.max("count").alias("copies")), "copies")
+    counted = texts.join(F.broadcast(copied) if copied.count() <= MAX_BROADCAST_IDS else copied, "text_hash", "left")
+    return counted.select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
 
 
 def _bucket_counts(docs: DataFrame) -> np.ndarray:
     size = len(_MAX_EVIDENCE) << _BUCKET_BITS
 
     def count_ngrams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        shares = 1 / batch["copies"].to_numpy()
         for texts in chunks(batch["text"]):
-            for _, buckets in _ngram_buckets(TextStats(Words(texts))):
-                yield np.bincount(buckets, minlength=size)
+            for view, owners, buckets in _ngram_buckets(TextStats(Words(texts))):
+                yield np.bincount(buckets, shares[owners] if view == _WORD_VIEW else None, size)
+            shares = shares[len(texts) :]
 
-    return sum_vectors(docs.select("text"), count_ngrams, size).reshape(len(_MAX_EVIDENCE), -1)
+    # Sums of fractions depend on their order in the last digits, which single precision leaves out.
+    counts = sum_vectors(_with_copies(docs), count_ngrams, size).astype(np.float32)
+    return counts.astype(float).reshape(len(_MAX_EVIDENCE), -1)

@@ -69,6 +69,24 @@ def test_the_ratio_rejects_junk_but_not_a_clean_text_with_many_untrusted_copies(
     assert keep_quality(docs, docs.limit(0)).count() == 270
 
 
+def test_words_alone_reject_spam_but_no_copies_of_a_clean_text(spark):
+    # Keyword spam with the case and punctuation of prose, made up for the test.
+    chance, keywords = random.Random(7), "casino jackpot bonus cheap pills loans prize click offer cash win".split()
+
+    def keyword_like(word):
+        keyword = chance.choice(keywords)
+        return keyword.capitalize() if word[0].istitle() else keyword
+
+    spam = [re.sub(r"\w+", keyword_like, prose(f"spam {number}", 100)) for number in range(40)]
+    words = prose("edited", 100).split()
+    edited = [" ".join([*words[:at], "wenry", *words[at + 1 :]]) for at in range(90)]
+    clean = [prose(number, 100) for number in range(150)] + [prose("copied", 100)] * 90 + edited
+    docs = documents(spark, enumerate([*clean, *spam]))
+    judged = with_quality_verdict(docs, docs.where("doc_id < 100")).collect()
+    assert not any(row.base_failed for row in judged)
+    assert sorted(row.doc_id for row in judged if row.kept) == list(range(len(clean)))
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert keep_quality(nothing, nothing).collect() == []
