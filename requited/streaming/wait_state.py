@@ -17,7 +17,6 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -36,8 +35,6 @@ LIKE_OUTCOMES = (STORED, DUPLICATE, MATCHED)
 _LIKED, _TICK = "liked", "tick"
 
 _SHARDS_PER_PARTITION = 4
-# So many of a batch's tasks tell all shards what time their likes show, which also wakes the idle shards.
-_TICKING_TASKS = 8
 _HOUR_US = micros(HOUR)
 
 _TIE_BREAK = ("origin_id", "log_partition", "log_offset")
@@ -106,11 +103,14 @@ def _lower_median(values: np.ndarray, weights: np.ndarray) -> int:
 
 
 def _with_ticks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The events, then a tick for every shard with the median time of this task's likes, and their number."""
-    is_ticking, medians, counts = TaskContext.get().partitionId() < _TICKING_TASKS, [], []
+    """The events, then a tick for every shard with the median time of this task's likes, and their number.
+
+    Every task ticks, so each shard, even an idle one, reads the clock off the whole batch.
+    """
+    medians, counts = [], []
     for batch in batches:
         yield batch
-        if is_ticking and len(times := batch.filter(batch["user_lo"].is_valid())["liked_us"].to_numpy()):
+        if len(times := batch.filter(batch["user_lo"].is_valid())["liked_us"].to_numpy()):
             medians.append(_lower_median(times, np.ones(len(times))))
             counts.append(len(times))
     if counts:

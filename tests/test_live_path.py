@@ -2,13 +2,17 @@ import json
 import time
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from requited import schemas
 from requited.functions.times import DAY, EPOCH, HOUR, MICROSECOND, MINUTE
 from requited.operators.matching import detect_matches
 from requited.operators.timelines import merge_deliveries, timeline_pages
+from requited.session import temporary_settings
 from requited.sources import logs, tables
 from requited.sources.logs import EARLIEST, LATEST, FileLog
 from requited.sources.tables import AppendTable
@@ -95,6 +99,22 @@ def test_neither_a_late_reply_nor_a_wrong_clock_loses_a_match(warehouse, run):
     assert_rows(catch_up(warehouse, run), [(4, "a", "b"), (5, "c", "d")])
 
 
+def test_a_wrong_clock_in_the_first_tasks_of_a_wide_batch_frees_no_wait(spark, tmp_path, run):
+    folder, schema = tmp_path / "requests", to_arrow_schema(schemas.SWIPE_REQUEST)
+    folder.mkdir()
+    # Each file gets a task of its own, the largest files first.
+    for file, (likes, day) in enumerate([(20, 365)] * 8 + [(10, 0)] * 24):
+        rows = [(100 * file + n, f"user {file} {n}", "z", True, 0, START + day * DAY) for n in range(likes)]
+        named = [dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{file}.parquet")
+    expiry = LikeExpiry(spark, str(tmp_path / "expiries"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert spark.read.parquet(str(folder)).rdd.getNumPartitions() == 32
+        finish(expiry.start(spark.readStream.schema(schemas.SWIPE_REQUEST).parquet(str(folder)), run))
+    assert expiry.read().count() == 0
+    assert stored_waits(spark, run).count() == 400
+
+
 def test_by_arrival_no_stamp_matters_and_a_repeated_batch_keeps_its_match_id(warehouse, run):
     matcher = ArrivalMatcher(warehouse)
     ahead = like_record(1, "wrong", "clock", START + 36_500 * DAY)
