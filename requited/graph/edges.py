@@ -1,11 +1,18 @@
 """The graphs that swipes and matches form, and their compact numbered form."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from requited.functions.pairs import is_like_of_another, unordered_pair
+from requited.functions.pairs import is_between_two_users, is_like_of_another, unordered_pair
 from requited.operators.ordering import sorted_with_serial
-from requited.sources.scratch import WorkingTable, materialize
+from requited.session import temporary_settings
+from requited.sources.scratch import WorkingTable, bucketed, materialize
+
+# Edges are stored in one bucket for each core, as far as these sizes allow.
+_MIN_BUCKET_EDGES, _MAX_BUCKET_EDGES = 100_000, 2_000_000
 
 
 def like_edges(swipes: DataFrame) -> DataFrame:
@@ -38,19 +45,33 @@ def degree() -> Column:
 class Adjacency:
     """Edges packed into lists per source, for jobs that send values along the same edges many times.
 
-    Each step then shuffles and sorts one row per list instead of one per edge. A hub's targets are dealt by hash
-    into as many lists as keep each near ``list_length``.
+    The lists are stored in ``buckets`` by source, so a step shuffles only the values, and broadcasts nothing. A hub's
+    targets are dealt by hash into as many lists as keep each near ``list_length``.
     """
 
     def __init__(self, edges: DataFrame, list_length: int = 1000):
+        size, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+        self.buckets = max(1, min(cores, size // _MIN_BUCKET_EDGES), math.ceil(size / _MAX_BUCKET_EDGES))
         hubs = materialize(edges.groupBy("src").count().where(F.col("count") > list_length), "hubs")
         list_number = F.pmod(F.xxhash64("dst"), F.ceil(F.col("count") / list_length))
         lists = edges.join(hubs, "src", "left").groupBy("src", list_number).agg(F.collect_list("dst").alias("targets"))
-        self._lists = materialize(lists.select(F.col("src").alias("node"), "targets"), "adjacency")
+        self._lists = self.store(self.aligned(lists.select(F.col("src").alias("node"), "targets")), "adjacency")
+
+    def aligned(self, rows: DataFrame, key: str = "node") -> DataFrame:
+        """``rows`` partitioned like the buckets."""
+        return rows.repartition(self.buckets, key)
+
+    def store(self, aligned_rows: DataFrame, label: str, key: str = "node") -> DataFrame:
+        """Store a table in as many buckets as the lists have."""
+        return bucketed(aligned_rows, label, key, self.buckets)
+
+    def with_targets(self, values: DataFrame) -> DataFrame:
+        """Each row of ``values`` with each list of ``targets`` of its ``node``."""
+        return self._lists.join(values.hint("shuffle_hash"), "node")
 
     def send(self, values: DataFrame) -> DataFrame:
         """A copy of each row of ``values`` for every edge out of its ``node``, under the node at the other end."""
-        return self._lists.join(values, "node").withColumn("node", F.explode("targets")).select(*values.columns)
+        return self.with_targets(values).withColumn("node", F.explode("targets")).select(*values.columns)
 
 
 class NumberedGraph:
@@ -62,18 +83,19 @@ class NumberedGraph:
     """
 
     def __init__(self, edges: DataFrame):
-        named = WorkingTable(edges, "edges")
-        ends = named.rows.select(F.posexplode(F.array("src", "dst")).alias("end", "user_id"))
-        degrees = ends.groupBy("user_id").agg(
-            F.count_if(F.col("end") == 0).alias("out_degree"), F.count_if(F.col("end") == 1).alias("in_degree")
-        )
-        order = [degree().desc(), F.xxhash64("user_id"), "user_id"]
-        self.users = sorted_with_serial(degrees, order).select(F.col("_serial").alias("node"), *degrees.columns)
-        numbers = self.users.select("user_id", "node")
-        numbered = named.rows.join(numbers.toDF("src", "from_node"), "src").join(numbers.toDF("dst", "to_node"), "dst")
-        named.update(numbered.drop("src", "dst").withColumnsRenamed({"from_node": "src", "to_node": "dst"}))
-        self.edges = named.rows
-        self.edge_count = named.count
+        with temporary_settings(edges.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+            named = WorkingTable(edges, "edges")
+        self.users = _numbered(_degrees(named.rows))
+        key = _short_key(self.users)
+        keyed = named.rows.dropna(subset=["src", "dst"]).withColumns({end: key(end) for end in ("src", "dst")})
+        self._store_edges(keyed, key, named)
+
+    def _store_edges(self, keyed: DataFrame, key: Callable[[str], Column], table: WorkingTable) -> None:
+        numbers = self.users.select(key("user_id"), "node")
+        numbered = keyed.join(numbers.toDF("src", "from_node"), "src").join(numbers.toDF("dst", "to_node"), "dst")
+        table.update(numbered.drop("src", "dst").withColumnsRenamed({"from_node": "src", "to_node": "dst"}))
+        self.edges = table.rows
+        self.edge_count = table.count
 
     def with_ids(self, rows: DataFrame, *names: str) -> DataFrame:
         """Replace the node numbers in these columns by user ids."""
@@ -89,3 +111,37 @@ class NumberedGraph:
         members = materialize(labelled, "members")
         groups = members.groupBy("label").agg(F.min("user_id").alias(id_column), F.count("*").alias(size_column))
         return members.join(materialize(groups, "groups"), "label").drop("label")
+
+
+class DecisionGraph(NumberedGraph):
+    """One edge from each user to each other user they have swiped on, ``liked`` if any of those swipes is a like.
+
+    Ids are set aside before the swipes are merged, so none is shuffled or stored once per edge.
+    """
+
+    def __init__(self, swipes: DataFrame):
+        swipes = swipes.where(is_between_two_users())
+        ids = materialize(swipes.select(F.explode(F.array("user_id", "target_id")).alias("id")).distinct(), "ids")
+        key = _short_key(ids.toDF("user_id"))
+        pairs = swipes.groupBy(key("user_id").alias("src"), key("target_id").alias("dst"))
+        keyed = WorkingTable(pairs.agg(F.bool_or(F.col("is_like").eqNullSafe(True)).alias("liked")), "edges")
+        degrees = _degrees(keyed.rows).join(ids, F.col("user_id") == key("id"))
+        self.users = _numbered(degrees.withColumn("user_id", F.col("id")).drop("id"))
+        self._store_edges(keyed.rows, key, keyed)
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "user_id"))
+    return ends.groupBy("user_id").agg(
+        F.count_if(F.col("end") == 0).alias("out_degree"), F.count_if(F.col("end") == 1).alias("in_degree")
+    )
+
+
+def _numbered(degrees: DataFrame) -> DataFrame:
+    order = [degree().desc(), F.xxhash64("user_id"), "user_id"]
+    return sorted_with_serial(degrees, order).select(F.col("_serial").alias("node"), *degrees.columns)
+
+
+def _short_key(users: DataFrame) -> Callable[[str], Column]:
+    """What is shuffled in place of an id: its hash or, if two users share one, the id itself."""
+    return F.xxhash64 if users.groupBy(F.xxhash64("user_id")).count().where("count > 1").isEmpty() else F.col

@@ -1,17 +1,20 @@
 """Recommending new people from what the users around one have liked."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from requited.functions.pairs import is_between_two_users
 from requited.graph.communities import find_pools
-from requited.graph.edges import NumberedGraph
+from requited.graph.edges import DecisionGraph
 from requited.operators.ordering import top_per_group, with_position
 from requited.sources.scratch import WorkingTable, materialize
 
 # A pool's own opinion is blended with that of this many average users, which matters for small pools.
 _PRIOR_USERS = 5
 _PLACES_PER_ROW = 10_000
+# The people whom a user has swiped on are held in one row up to this number, and in a row each beyond it.
+_PROLIFIC_SWIPES = 500
+# The overall ranking is filed as that of this pool.
+_EVERYONE = -1
 
 
 def recommend_targets(swipes: DataFrame, size: int = 10) -> DataFrame:
@@ -21,12 +24,7 @@ def recommend_targets(swipes: DataFrame, size: int = 10) -> DataFrame:
     pool's likers who like them. The pool's ranking and the overall ranking together always hold a user's best
     candidates, so nobody is compared with everybody.
     """
-    decisions = (
-        swipes.where(is_between_two_users())
-        .groupBy(F.col("user_id").alias("src"), F.col("target_id").alias("dst"))
-        .agg(F.bool_or(F.col("is_like").eqNullSafe(True)).alias("liked"))
-    )
-    graph = NumberedGraph(decisions)
+    graph = DecisionGraph(swipes)
     likes = graph.edges.where("liked")
     pools = find_pools(graph).toDF("src", "pool")
     likers = WorkingTable(pools.join(likes.select("src").distinct(), "src"), "likers")
@@ -35,24 +33,64 @@ def recommend_targets(swipes: DataFrame, size: int = 10) -> DataFrame:
     in_pool = likes.join(likers.rows, "src").groupBy("pool", "dst").count().join(overall, "dst")
     in_pool = in_pool.select("pool", "dst", (F.col("votes") + F.col("count")).alias("votes"))
 
-    everyone = F.lit(-1).alias("pool")
+    everyone = F.lit(_EVERYONE).alias("pool")
     votes = materialize(in_pool.union(overall.select(everyone, "dst", "votes")), "votes")
-    readers = likers.rows.select("src", F.explode(F.array("pool", everyone)).alias("pool"))
-    ruled_out = graph.edges.select("src", "dst").union(likers.rows.select("src", "src"))
-    listed = _first_open_places(votes, readers, ruled_out, size)
-    offers = listed.groupBy("src", "dst").agg(F.max("votes").alias("votes"))
-
+    rankings = materialize(with_position(votes, [F.desc("votes"), "dst"], "place", within=["pool"]), "rankings")
     pool_sizes = materialize(likers.rows.groupBy("pool").count(), "pool-sizes")
-    best = top_per_group(offers, ["src"], [F.desc("votes"), "dst"], size, "rec_rank")
-    scored = best.join(likers.rows, "src").join(pool_sizes, "pool")
+    swipers = graph.users.select(F.col("node").alias("src"), "user_id", "out_degree")
+    members = materialize(likers.rows.join(pool_sizes, "pool").join(swipers, "src"), "members")
+
+    is_prolific = F.col("out_degree") > _PROLIFIC_SWIPES
+    best = _best_from_heads(rankings, members.where(~is_prolific), graph.edges, size).unionByName(
+        _best_at_any_depth(rankings, materialize(members.where(is_prolific), "prolific"), graph.edges, size)
+    )
     score = F.col("votes") / (F.col("count") + _PRIOR_USERS)
-    numbered = scored.select("src", "rec_rank", "dst", score).toDF("user_id", "rec_rank", "target_id", "score")
-    return graph.with_ids(numbered, "user_id", "target_id")
+    numbered = best.select("user_id", "rec_rank", F.col("dst").alias("target_id"), score.alias("score"))
+    return graph.with_ids(numbered, "target_id")
+
+
+def _best_from_heads(rankings: DataFrame, members: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+    """The best candidates of ordinary swipers, who cannot have used up a ranking's head. Each takes a single row."""
+    entries = F.sort_array(F.collect_list(F.struct("place", "dst", "votes"))).alias("head")
+    heads = rankings.where(F.col("place") <= _PROLIFIC_SWIPES + 1 + size).groupBy("pool").agg(entries)
+    heads = materialize(heads.selectExpr("pool", "head.dst AS pool_dst", "head.votes AS pool_votes"), "heads")
+    overall = heads.where(F.col("pool") == _EVERYONE).drop("pool").toDF("overall_dst", "overall_votes")
+    swiped = edges.join(members.hint("shuffle_hash"), "src").groupBy("src", "user_id", "pool", "count")
+    readers = swiped.agg(F.array_append(F.collect_list("dst"), F.col("src")).alias("ruled_out"))
 
+    def first_open(ranking: str) -> Column:
+        within_reach = F.slice(f"{ranking}_dst", 1, F.size("ruled_out") + size)
+        return F.slice(F.array_except(within_reach, "ruled_out"), 1, size)
 
-def _first_open_places(votes: DataFrame, readers: DataFrame, ruled_out: DataFrame, size: int) -> DataFrame:
+    def offers(ranking: str, candidates: Column) -> Column:
+        def offer(dst: Column) -> Column:
+            votes = F.element_at(f"{ranking}_votes", F.array_position(f"{ranking}_dst", dst).cast("int"))
+            return F.struct((-votes).alias("minus_votes"), dst.alias("dst"))
+
+        return F.transform(candidates, offer)
+
+    # Whoever is in both rankings has more votes in the pool's.
+    others = F.array_except(first_open("overall"), first_open("pool"))
+    best = F.slice(F.sort_array(F.concat(offers("pool", first_open("pool")), offers("overall", others))), 1, size)
+    with_heads = readers.join(heads.hint("shuffle_hash"), "pool").crossJoin(F.broadcast(overall))
+    listed = with_heads.select("user_id", "count", F.posexplode(best).alias("place", "offer"))
+    return listed.selectExpr("user_id", "count", "place + 1 AS rec_rank", "offer.dst", "-offer.minus_votes AS votes")
+
+
+def _best_at_any_depth(rankings: DataFrame, members: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+    """The best candidates of swipers who may have ruled out any number of people."""
+    readers = members.select("src", F.explode(F.array("pool", F.lit(_EVERYONE))).alias("pool"))
+    swiped = edges.join(members, "src", "semi").select("src", "dst")
+    ruled_out = materialize(swiped.union(members.select("src", "src")), "ruled-out")
+    listed = _first_open_places(rankings, readers, ruled_out, size)
+    offers = listed.groupBy("src", "dst").agg(F.max("votes").alias("votes"))
+    best = top_per_group(offers, ["src"], [F.desc("votes"), "dst"], size, "rec_rank")
+    return best.join(members, "src").select("user_id", "count", "rec_rank", "dst", "votes")
+
+
+def _first_open_places(rankings: DataFrame, readers: DataFrame, ruled_out: DataFrame, size: int) -> DataFrame:
     """The top of each reader's ranking, deep enough to keep ``size`` entries after those ruled out for them."""
-    rankings = materialize(with_position(votes, [F.desc("votes"), "dst"], "place", within=["pool"]), "rankings")
+    rankings = rankings.join(readers, "pool", "semi")
     taken = ruled_out.join(readers, "src").join(rankings, ["pool", "dst"]).select("src", "pool", "place")
     # Only places within reach can push an open one down: the first ``size`` plus one for each that is ruled out.
     reach = materialize(ruled_out.groupBy("src").agg((F.count("*") + size).alias("reach")), "reach")

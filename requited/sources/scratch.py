@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, intermediate_folder(rows.sparkSession, label))
 
 
+def bucketed(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Store ``rows`` in buckets, so that later joins on ``key`` shuffle only their other side.
+
+    Rows that come partitioned in that way give one file per bucket. Spark learns of buckets only through the catalog,
+    but needs the entry no longer than it takes to open the table.
+    """
+    return _store_in_buckets(rows, intermediate_folder(rows.sparkSession, label), key, buckets)
+
+
+def _store_in_buckets(rows: DataFrame, folder: SharedPath, key: str, buckets: int) -> DataFrame:
+    spark, name = rows.sparkSession, f"spark_catalog.default.requited_{uuid4().hex}"
+    try:
+        with temporary_settings(spark, INTERMEDIATE_SETTINGS):
+            rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder.qualified)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class WorkingTable:
     """The current state of an iterative job. Storing a new state removes the one before it.
 
@@ -96,6 +116,21 @@ class WorkingTable:
             previous.discard()
 
 
+class BucketedWorkingTable:
+    """Like :class:`WorkingTable`, with ``rows`` stored as by :func:`bucketed`, and without measures."""
+
+    def __init__(self, rows: DataFrame, label: str, key: str, buckets: int):
+        self._home, self._layout = intermediate_folder(rows.sparkSession, label), (key, buckets)
+        self._folder: OwnPath | None = None
+        self.update(rows)
+
+    def update(self, rows: DataFrame) -> None:
+        previous, self._folder = self._folder, self._home.fresh("state")
+        self.rows = _store_in_buckets(rows, self._folder, *self._layout)
+        if previous:
+            previous.discard()
+
+
 class GrowingTable:
     """Results that an iterative job settles step by step, read at the end as one table."""
 
