@@ -1,18 +1,26 @@
 """Pools of users who mostly deal with one another."""
 
 import math
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requited.graph.edges import Adjacency, NumberedGraph, at_end, both_ways, degree
-from requited.sources.scratch import WorkingTable, materialize, scratch_scope
+from requited.graph.parcels import hub_degrees
+from requited.graph.pool_links import PoolLinks
+from requited.operators.ordering import sorted_with_serial
+from requited.schemas import LONG, columns
+from requited.sources.inputs import no_rows
+from requited.sources.scratch import WorkingTable, scratch_scope
 
 # Some nodes sit each step out. Otherwise neighbours would keep swapping pools with each other.
 _MOVING_PERCENT = 80
 # A step that gains nothing is undone and tried with other nodes sitting out, this many times in all.
 _ATTEMPTS = 3
+# A node's pool when the links were counted (origin), its pool now (home), and the best one for it (wish).
+_UNSETTLED = columns(node=LONG, degree=LONG, seed=LONG, origin=LONG, home=LONG, wish=LONG)
 
 
 def find_pools(graph: NumberedGraph) -> DataFrame:
@@ -20,47 +28,69 @@ def find_pools(graph: NumberedGraph) -> DataFrame:
 
     A node moves to the pool that has the most edges to it beyond what that pool's volume leads one to expect. This
     correction stops a hub from drawing everyone into one pool. It ends when modularity no longer rises.
+
+    Most steps move few nodes, so a step stores and shuffles only those that have moved since the links were last
+    counted, or wish to. The links are counted anew once that has cost as much as a count does.
     """
-    adjacency = Adjacency(both_ways(graph.edges))
+    adjacency, hubs, total_volume = Adjacency(both_ways(graph.edges)), hub_degrees(graph.users), 2.0 * graph.edge_count
     # Labels and turns come from the user's id, so the pools do not depend on how Spark partitioned the data.
-    seed = F.shiftrightunsigned(F.xxhash64("user_id"), 1)
-    best = graph.users.select("node", degree(), seed, seed, seed).toDF("node", "degree", "seed", "home", "wish")
-    state, best_quality, failures = WorkingTable(best, "pools"), -math.inf, 0
-    # Up to constants, the sum of the gains is the modularity.
-    measures = {"quality": F.sum(F.col("gain").cast("decimal(38)")), "restless": F.expr("count_if(wish <> home)")}
-    for step in count():
-        with scratch_scope():
+    seeded = graph.users.select("node", degree(), F.shiftrightunsigned(F.xxhash64("user_id"), 1))
+    ranked = sorted_with_serial(seeded.toDF("node", "degree", "seed"), ["seed"])
+    facts = adjacency.store(adjacency.aligned(ranked.select("node", "degree", "seed")), "pool-nodes")
+    counted = WorkingTable(ranked.select("node", "degree", F.col("_serial").alias("label")), "pools")
+    measures = {
+        # Up to constants, the sum of the gains is the modularity.
+        "quality": F.sum("gain"),
+        "restless": F.expr("count_if(wish <> home)"),
+        "edges": F.sum("degree"),
+    }
+    best = no_rows(graph.edges.sparkSession, _UNSETTLED)
+    kept, tried = (WorkingTable(best, "pool-moves") for _ in range(2))
+    best_quality, failures, spent = -math.inf, 0, math.inf
+    with ExitStack() as since_count:
+        for step in count():
             may_move = F.pmod(F.xxhash64("seed", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
-            moved = best.withColumn("label", F.when(may_move, F.col("wish")).otherwise(F.col("home")))
-            state.update(_best_moves(moved, adjacency, 2.0 * graph.edge_count), **measures)
-        if (state.measured["quality"] or 0) > best_quality:
-            best, best_quality, failures = state.rows.select(*best.columns), state.measured["quality"], 0
-        else:
-            best, failures = state.rows.select("node", "degree", "seed", "former.*"), failures + 1
-        if failures == _ATTEMPTS or not (failures or state.measured["restless"]):
-            return best.select("node", F.col("home").alias("label"))
+            trial = best.withColumn("label", F.when(may_move, F.col("wish")).otherwise(F.col("home")))
+            moves = trial.where("label <> origin")
+            if spent > total_volume:
+                since_count.close()
+                since_count.enter_context(scratch_scope())
+                if step:
+                    counted.update(_relabelled(counted.rows, trial, "label"))
+                links = PoolLinks(counted.rows, adjacency, hubs, total_volume)
+                trial, moves, spent = trial.withColumn("origin", F.col("label")), None, 0
+            tried.update(_unsettled(links.choices(moves), moves, facts, adjacency), **measures)
+            if (tried.measured["quality"] or 0) > best_quality:
+                kept, tried = tried, kept
+                best, best_quality, failures = kept.rows.drop("gain"), kept.measured["quality"], 0
+            else:
+                best, failures = trial.drop("label"), failures + 1
+            if failures == _ATTEMPTS or not (failures or kept.measured["restless"]):
+                break
+            # A move is told twice along each edge: for the pool that is left, and for the one that is joined.
+            spent += 2 * kept.measured["edges"]
+    counted.update(_relabelled(counted.rows.drop("degree"), best, "home"))
+    return counted.rows
 
 
-def _best_moves(nodes: DataFrame, adjacency: Adjacency, total_volume: float) -> DataFrame:
-    """Each node's pool (``home``), its ``gain`` there, and the best of that and its neighbours' pools (``wish``)."""
-    volumes = materialize(nodes.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
-    labels = nodes.select("node", "label")
-    facts = nodes.selectExpr("node", "degree", "seed", "label AS home", "struct(home, wish) AS former")
-    options = (
-        labels.withColumn("links", F.lit(0))
-        .union(adjacency.send(labels).withColumn("links", F.lit(1)))
-        .groupBy("node", "label")
-        .agg(F.sum("links").alias("links"))
-        .join(volumes, "label")
-        .join(facts, "node")
-    )
-    is_home = F.col("label") == F.col("home")
-    others_volume = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-    gain = F.col("links") * total_volume - F.col("degree").cast("double") * others_volume
-    tie_break = F.col("label") / 2.0**64
-    return options.groupBy(*facts.columns).agg(
-        F.max_by("label", gain + tie_break).alias("wish"), F.max(F.when(is_home, gain)).alias("gain")
+def _relabelled(nodes: DataFrame, changes: DataFrame, new_label: str) -> DataFrame:
+    joined = nodes.join(changes.select("node", F.col(new_label).alias("new")).hint("shuffle_hash"), "node", "left")
+    return joined.withColumn("label", F.coalesce("new", "label")).drop("new")
+
+
+def _unsettled(choices: DataFrame, moves: DataFrame | None, facts: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """The nodes that have moved or wish to, and a row without a node that has the ``gain`` of all."""
+    if moves is None:
+        rows = choices.withColumn("origin", F.col("home"))
+    else:
+        rows = choices.unionByName(moves.selectExpr("node", "origin", "label AS home"), allowMissingColumns=True)
+    merged = adjacency.aligned(rows).groupBy("node").agg(
+        F.coalesce(F.max("origin"), F.max("home")).alias("origin"),
+        F.max("home").alias("home"),
+        F.coalesce(F.max(F.struct("wish_gain", "wish"))["wish"], F.max("home")).alias("wish"),
+        F.sum(F.col("gain").cast("decimal(38)")).alias("gain"),
     )
+    return facts.join(merged.hint("shuffle_hash"), "node", "right")
 
 
 def like_communities(edges: DataFrame) -> DataFrame:
