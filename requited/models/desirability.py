@@ -1,16 +1,23 @@
 """Rating appeal and choosiness together."""
 
-from itertools import count
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requited.functions.pairs import is_between_two_users
-from requited.graph.edges import NumberedGraph
-from requited.models.classifier import clamp, logistic
-from requited.sources.scratch import WorkingTable
+from requited.graph.edges import Adjacency, DecisionGraph
+from requited.graph.parcels import PARCEL, along_edges, hub_degrees, pack, unpack
+from requited.models.classifier import clamp
+from requited.sources.scratch import BucketedWorkingTable
 
 _RATINGS = ("choosiness", "appeal")
+_SUMS = "node long, excess double, variance double"
+# A rating is sent for a pass (0), for a like, or as the receiver's own.
+_LIKE, _OWN = 1, 2
 
 
 def rate_users(swipes: DataFrame, tolerance: float = 0.015) -> DataFrame:
@@ -20,69 +27,81 @@ def rate_users(swipes: DataFrame, tolerance: float = 0.015) -> DataFrame:
     alternate between the two kinds of rating. The loss's Hessian is diagonally dominant by 1, so once no gradient
     exceeds ``tolerance``, no rating is further than that from the optimum.
     """
-    decisions = (
-        swipes.where(is_between_two_users() & F.col("is_like").isNotNull())
-        .groupBy(F.col("user_id").alias("src"), F.col("target_id").alias("dst"))
-        .agg(F.bool_or("is_like").alias("liked"))
-    )
-    graph = NumberedGraph(decisions)
-    steps = {name: clamp(F.col(f"{name}_gradient") / F.col(f"{name}_curvature"), 1.0) for name in _RATINGS}
-    measures = {
-        "steepest": F.max(F.greatest(*[F.abs(f"{name}_gradient") for name in _RATINGS])),
-        "ratings": F.count_if("swiped") + F.count_if("was_swiped"),
-        **{name: F.sum(F.col("choosiness") + F.col("appeal") - step) for name, step in steps.items()},
-    }
+    graph = DecisionGraph(swipes.where(F.col("is_like").isNotNull()))
+    if not graph.edge_count:
+        return _report(graph, graph.users.select("node", *[F.lit(0.0).alias(name) for name in _RATINGS]))
+    hubs = list(hub_degrees(graph.users))
+    senders = {"choosiness": _decisions_from(graph, "dst", "src"), "appeal": _decisions_from(graph, "src", "dst")}
+    # A rating with no decision behind it is null until the end.
     ratings = graph.users.select(
         "node",
-        (F.col("out_degree") > 0).alias("swiped"),
-        (F.col("in_degree") > 0).alias("was_swiped"),
-        *[F.lit(0.0).alias(name) for name in _RATINGS],
+        F.when(F.col("out_degree") > 0, 0.0).alias("choosiness"),
+        F.when(F.col("in_degree") > 0, 0.0).alias("appeal"),
     )
-    state = WorkingTable(_with_derivatives(ratings, graph.edges), "ratings", **measures)
-    for turn in count():
-        if not state.count or state.measured["steepest"] <= tolerance:
-            break
-        moving = _RATINGS[turn % 2]
-        # Shifting all ratings alike changes no prediction, so the penalty wants their mean at 0.
-        mean = state.measured[moving] / state.measured["ratings"]
-        ratings = state.rows.withColumn(moving, F.col(moving) - steps[moving]).select(
-            "node",
-            "swiped",
-            "was_swiped",
-            F.when(F.col("swiped"), F.col("choosiness") - mean).otherwise(0.0).alias("choosiness"),
-            F.when(F.col("was_swiped"), F.col("appeal") - mean).otherwise(0.0).alias("appeal"),
-        )
-        state.update(_with_derivatives(ratings, graph.edges), **measures)
-    return graph.users.join(state.rows, "node").select(
+    # Shifting all ratings alike changes no prediction, so the penalty wants their mean at 0.
+    next_mean = (F.sum("choosiness") + F.sum("appeal") - F.sum("step")) / (F.count("choosiness") + F.count("appeal"))
+
+    def with_step(ratings: DataFrame, name: str) -> DataFrame:
+        return _with_step(ratings.select("node", *_RATINGS), name, senders[name], hubs, tolerance)
+
+    moving, resting = _RATINGS
+    state = BucketedWorkingTable(with_step(ratings, moving), "ratings", "node", senders[moving].buckets)
+    while True:
+        steep, mean = state.rows.agg(F.count_if("is_steep"), next_mean).first()
+        if not steep and not with_step(state.rows, resting).where("is_steep").count():
+            return _report(graph, state.rows)
+        ratings = state.rows.withColumns({moving: F.col(moving) - F.col("step") - mean, resting: F.col(resting) - mean})
+        moving, resting = resting, moving
+        state.update(with_step(ratings, moving))
+
+
+def _report(graph: DecisionGraph, ratings: DataFrame) -> DataFrame:
+    return graph.users.join(ratings, "node").select(
         "user_id",
         F.col("out_degree").alias("decisions_made"),
         F.col("in_degree").alias("decisions_received"),
-        "appeal",
-        "choosiness",
+        *[F.coalesce(name, F.lit(0.0)).alias(name) for name in ("appeal", "choosiness")],
     )
 
 
-def _with_derivatives(ratings: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Add the loss's gradient and curvature in each of a user's two ratings."""
-    rated = decisions.join(ratings.select(F.col("node").alias("src"), "choosiness"), "src").join(
-        ratings.select(F.col("node").alias("dst"), "appeal"), "dst"
-    )
-    chance = logistic(F.col("appeal") - F.col("choosiness"))
-    terms = rated.withColumn("chance", chance).select(
-        F.posexplode(F.array("src", "dst")).alias("role", "node"),
-        (F.col("chance") - F.col("liked").cast("double")).alias("excess"),
-        (F.col("chance") * (1 - F.col("chance"))).alias("variance"),
-    )
-    sums = terms.groupBy("node").agg(
-        *[
-            F.sum(F.when(F.col("role") == role, F.col(term)).otherwise(0.0)).alias(f"{name}_{term}")
-            for role, name in enumerate(_RATINGS)
-            for term in ("excess", "variance")
-        ]
-    )
-    return ratings.join(sums, "node").select(
-        *ratings.columns,
-        (F.col("choosiness") - F.col("choosiness_excess")).alias("choosiness_gradient"),
-        (F.col("appeal") + F.col("appeal_excess")).alias("appeal_gradient"),
-        *[(1 + F.col(f"{name}_variance")).alias(f"{name}_curvature") for name in _RATINGS],
-    )
+def _decisions_from(graph: DecisionGraph, sender: str, receiver: str) -> Adjacency:
+    """The decisions by one of their users. A target is twice the other user's node, plus one for a like."""
+    return Adjacency(graph.edges.select(sender, 2 * F.col(receiver) + F.col("liked").cast("long")).toDF("src", "dst"))
+
+
+def _with_step(ratings: DataFrame, name: str, decisions: Adjacency, hubs: list[int], tolerance: float) -> DataFrame:
+    """Add the Newton ``step`` in the rating ``name``, and whether the loss ``is_steep`` in it.
+
+    The decisions stay where they are stored. Each user's other rating travels along them to the block of the user at
+    the far end. A hub's decisions are spread over all blocks, so each of them gets the hub's own rating.
+    """
+    (other,) = set(_RATINGS) - {name}
+    blocks = decisions.buckets
+    theirs = decisions.with_targets(ratings.select("node", F.col(other).alias("rating"), F.lit(False).alias("is_own")))
+    copies = F.sequence(F.lit(0), F.when(F.col("node").isin(hubs), blocks - 1).otherwise(0))
+    own = ratings.dropna(subset=name).select(F.explode(copies), F.array(2 * F.col("node")), name, F.lit(True))
+    parcels = theirs.union(own).mapInArrow(partial(_address, blocks, hubs), PARCEL)
+    sums = decisions.aligned(parcels, "block").groupBy("block").applyInArrow(lambda sent: _sum_terms(name, sent), _SUMS)
+    totals = decisions.aligned(sums).groupBy("node").sum("excess", "variance").toDF("node", "excess", "variance")
+    gradient = F.col(name) + F.col("excess")
+    step = clamp(F.coalesce(gradient / (1 + F.col("variance")), F.lit(0.0)), 1.0)
+    rated = ratings.join(totals.hint("shuffle_hash"), "node", "left")
+    return rated.select(*ratings.columns, step.alias("step"), (F.abs(gradient) > tolerance).alias("is_steep"))
+
+
+def _address(blocks: int, hubs: list[int], lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, senders, targets in along_edges(lists):
+        sender, rating, is_own = (rows[name].to_numpy()[senders] for name in ("node", "rating", "is_own"))
+        node, kind = targets // 2, np.where(is_own, _OWN, targets % 2)
+        yield pack((node + sender * np.isin(node, hubs)) % blocks, node, kind, rating.view(np.int64))
+
+
+def _sum_terms(name: str, parcels: pa.Table) -> pa.Table:
+    """What one block's decisions add to the gradient (``excess``) and the curvature (``variance``) in a rating."""
+    node, kind, rating = unpack(3, parcels)
+    rating, is_own, (user, nodes) = rating.view(float), kind == _OWN, pd.factorize(node)
+    own = np.bincount(user, rating * is_own)
+    direction = 1 if name == "appeal" else -1
+    chance = ~is_own / (1 + np.exp(direction * (rating - own[user])))
+    excess, variance = np.bincount(user, chance - (kind == _LIKE)), np.bincount(user, chance * (1 - chance))
+    return pa.table({"node": nodes, "excess": direction * excess, "variance": variance})
