@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from requited.graph.components import component_labels
 from requited.graph.edges import Adjacency, NumberedGraph, at_end, both_ways, degree
+from requited.session import ITERATION_SETTINGS, temporary_settings
 from requited.sources.scratch import GrowingTable, WorkingTable, materialize, scratch_scope
 
 # Following all chains at once costs about as much as this many plain rounds.
@@ -39,7 +40,13 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     shuffle, so those of a hub never meet in one task. A drop moves one link a round, so now and then it is
     passed down whole chains in one go.
     """
-    graph = NumberedGraph(edges)
+    with temporary_settings(edges.sparkSession, ITERATION_SETTINGS):
+        graph = NumberedGraph(edges)
+        users = graph.users.join(_settled_cores(graph).hint("shuffle_hash"), "node")
+    return users.select("user_id", degree().alias("partners"), F.col("core").alias("core_number"))
+
+
+def _settled_cores(graph: NumberedGraph) -> DataFrame:
     adjacency = Adjacency(both_ways(graph.edges))
     changes = {"changes": F.count_if("changed")}
     state = WorkingTable(graph.users.select("node", degree().alias("core")), "cores")
@@ -52,8 +59,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         revised = state.rows.join(estimates, "node").select("node", core, core < F.col("core"))
         state.update(revised.toDF("node", "core", "changed"), **changes)
         if not state.measured["changes"]:
-            users = graph.users.join(state.rows, "node")
-            return users.select("user_id", degree().alias("partners"), F.col("core").alias("core_number"))
+            return state.rows
         if number % _ROUNDS_PER_SHORTCUT == 0:
             with scratch_scope():
                 state.update(_drop_along_chains(state.rows.select("node", "core"), graph.edges))

@@ -19,6 +19,12 @@ STEP_SETTINGS = {
 # A stored intermediate table replaces its lineage, so the shuffle files behind it need not wait for a collection.
 INTERMEDIATE_SETTINGS = {**STEP_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A broadcast passes through the driver, which adds up when a job joins a new table of all its nodes in every step.
+ITERATION_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
 # A small write to many partitions spends its time opening files, so it stays spread over the cores.
 PARTITIONED_WRITE_SETTINGS = {**STEP_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB"}
 
