@@ -1,15 +1,15 @@
 """The matching rule on a stream, with each pair's live wait in Spark's state store.
 
-Pairs are dealt by hash into shards. Python is called once per shard and micro-batch, and reads and writes only the
-entries of the pairs that the batch has. One pair's likes of one batch do meet in a call, as a few numbers each, so
-the sources bound their batches.
+Pairs are dealt by hash into shards, and within a shard into pages of a few hundred waits, since a call to the state
+store costs far more than a wait's bytes do. Python is called once per shard and micro-batch, and reads and writes only
+the pages in which something happens. One pair's likes of one batch do meet in a call, as Arrow columns, so the
+sources bound their batches.
 
 There is no watermark: every like is applied, however late or early its time. The stream's clock only decides when
 an expired wait leaves the store.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -17,8 +17,10 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from requited.functions.pairs import PAIR, has_both_ids, unordered_pair
@@ -27,22 +29,26 @@ from requited.operators.like_history import LIKE_LIFETIME
 from requited.operators.wait_rule import DUPLICATE, MATCHED, STORED, Waits, find_waits
 from requited.schemas import BYTES, FLAG, LONG, TEXT, columns
 from requited.sources.inputs import no_rows
-from requited.streaming.clock import BEGINNING, confirmed_time
+from requited.streaming.clock import BEGINNING, END, confirmed_time
 from requited.streaming.runtime import StreamRun
 
 EXPIRED = "expired"
 LIKE_OUTCOMES = (STORED, DUPLICATE, MATCHED)
-_LIKED, _TICK = "liked", "tick"
+_LIKED = "liked"
 
 _SHARDS_PER_PARTITION = 4
 _HOUR_US = micros(HOUR)
+_WAITS_PER_PAGE = 512
+# What a task holds at a time: events on their way to the shards, pages of state, and events as Python objects.
+_DEALT_BYTES, _OPEN_PAGES, _OUTPUT_ROWS = 16 << 20, 128, 10_000
 
 _TIE_BREAK = ("origin_id", "log_partition", "log_offset")
 _IDS = columns(user_lo=TEXT, user_hi=TEXT)
 _WAIT = columns(from_lo=FLAG, liked_us=LONG, repeats=LONG, **dict.fromkeys(_TIE_BREAK, LONG))
 _LIKE = columns(_IDS, _WAIT)
 _EVENT = columns(_LIKE, event=TEXT, payload=BYTES, wait_us=LONG)
-_CALENDAR_PAGE = "user_lo array<string>, user_hi array<string>"
+_PAGE, _DEALT = (to_arrow_schema(columns(base, spread=LONG)) for base in (_LIKE, _EVENT))
+_DELIVERY = columns(shard=LONG, events=BYTES, median_us=LONG, likes=LONG)
 
 
 @dataclass(frozen=True)
@@ -85,8 +91,8 @@ def wait_events(
         column("wait_us", 0),
     )
     spread = F.when(F.col("event") == _LIKED, F.xxhash64(*PAIR)).otherwise(F.xxhash64(*_TIE_BREAK))
-    dealt, with_shard = events.withColumn("shard", F.pmod(spread, F.lit(shards))), columns(_EVENT, shard=LONG)
-    by_shard = dealt.mapInArrow(partial(_with_ticks, shards), with_shard).groupBy("shard")
+    dealt = events.withColumn("spread", F.shiftrightunsigned(spread, 1))
+    by_shard = dealt.mapInArrow(partial(_deliveries, shards), _DELIVERY).groupBy("shard")
     return by_shard.transformWithStateInPandas(_ShardWaits(policy, every_like), _EVENT, "append", "none")
 
 
@@ -94,7 +100,27 @@ def stored_waits(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The waits in the state store of a stream built on :func:`wait_events`, one row each."""
     if not run.has_state(spark):
         return no_rows(spark, _LIKE)
-    return run.read_state(spark, stateVarName="waits").select("user_map_key.*", "user_map_value.*")
+    return run.read_state(spark, stateVarName="waits").select("user_map_value.*").mapInArrow(_waits_in_pages, _LIKE)
+
+
+def _waits_in_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for page in batch["waits"]:
+            yield from _unpacked([page.as_py()], _PAGE).select(_LIKE.names).to_batches()
+
+
+def _packed(rows: pa.Table) -> bytes:
+    return rows.combine_chunks().to_batches()[0].serialize().to_pybytes()
+
+
+def _unpacked(parts: Iterable[bytes], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_batches([pa.ipc.read_record_batch(pa.py_buffer(part), schema) for part in parts], schema)
+
+
+def _split(rows: pa.Table, keys: np.ndarray) -> dict[int, pa.Table]:
+    order = np.argsort(keys)
+    rows, groups = rows.take(order), np.unique(keys[order], return_index=True, return_counts=True)
+    return {int(key): rows.slice(start, size) for key, start, size in zip(*groups)}
 
 
 def _lower_median(values: np.ndarray, weights: np.ndarray) -> int:
@@ -102,28 +128,37 @@ def _lower_median(values: np.ndarray, weights: np.ndarray) -> int:
     return int(values[order][np.searchsorted(2 * np.cumsum(weights[order]), weights.sum())])
 
 
-def _with_ticks(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The events, then a tick for every shard with the median time of this task's likes, and their number.
+def _deliveries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The events, packed by shard, then a tick for every shard with the median time and number of this task's likes.
 
     Every task ticks, so each shard, even an idle one, reads the clock off the whole batch.
     """
-    medians, counts = [], []
+
+    def deal(median_us: int = 0, likes: int = 0) -> pa.RecordBatch:
+        events = pa.Table.from_batches(held) if held else _DEALT.empty_table()
+        packed = {shard: _packed(own) for shard, own in _split(events, events["spread"].to_numpy() % shards).items()}
+        held.clear()
+        rows = [(shard, packed.get(shard), median_us, likes) for shard in (range(shards) if likes else packed)]
+        return pa.RecordBatch.from_pylist([dict(zip(_DELIVERY.names, row)) for row in rows], to_arrow_schema(_DELIVERY))
+
+    held, medians, counts = [], [], []
     for batch in batches:
-        yield batch
-        if len(times := batch.filter(batch["user_lo"].is_valid())["liked_us"].to_numpy()):
+        held.append(batch)
+        if len(times := batch["liked_us"].filter(batch["user_lo"].is_valid()).to_numpy()):
             medians.append(_lower_median(times, np.ones(len(times))))
             counts.append(len(times))
+        if sum(events.nbytes for events in held) >= _DEALT_BYTES:
+            yield deal()
     if counts:
-        median = _lower_median(np.array(medians), np.array(counts))
-        unused = dict.fromkeys([*_TIE_BREAK, "wait_us"], 0)
-        tick = dict(unused, event=_TICK, from_lo=True, liked_us=median, repeats=sum(counts))
-        yield pa.RecordBatch.from_pylist([{**tick, "shard": shard} for shard in range(shards)], batch.schema)
+        yield deal(_lower_median(np.array(medians), np.array(counts)), sum(counts))
+    elif held:
+        yield deal()
 
 
 class _ShardWaits(StatefulProcessor):
-    """A shard's ``waits`` by pair, and a calendar by which the expired ones are found without a scan.
+    """A shard's ``waits`` in pages by the hash of their pair. The pages double in number as they fill.
 
-    The calendar has, for each hour in which waits began, one page of pairs per batch; ``pages`` counts them.
+    The summary has the hour in which each page's oldest wait began, so the expired ones are found without a scan.
     """
 
     def __init__(self, policy: WaitPolicy, every_like: bool):
@@ -131,82 +166,98 @@ class _ShardWaits(StatefulProcessor):
         self._lifetime_us, self._grace_us = micros(policy.lifetime), micros(policy.grace)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._waits = handle.getMapState("waits", _IDS, _WAIT)
-        self._calendar = handle.getMapState("calendar", "hour long, page long", _CALENDAR_PAGE)
-        self._summary = handle.getValueState("summary", "median_us long, hours array<long>, pages array<long>")
+        self._waits = handle.getMapState("waits", columns(page=LONG), columns(waits=BYTES))
+        self._summary = handle.getValueState("summary", columns(median_us=LONG, waits=LONG, first_hours=BYTES))
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        events = pd.concat(rows, ignore_index=True)[_EVENT.names]
-        likes, ticks = events[events["event"] == _LIKED], events[events["event"] == _TICK]
-        median_us, hours, page_counts = self._summary.get() or (BEGINNING, [], [])
-        pages = defaultdict(int, zip(hours, page_counts))
-
-        results = [events[~events["event"].isin([_LIKED, _TICK])]]
-        if len(likes):
-            results.append(self._apply(likes[_LIKE.names], pages))
+        deliveries = pd.concat(rows, ignore_index=True)
+        events, ticks = _unpacked(deliveries["events"].dropna(), _DEALT), deliveries[deliveries["likes"] > 0]
+        for result in self._handle(events, ticks):
+            for start in range(0, len(result), _OUTPUT_ROWS):
+                yield result.slice(start, _OUTPUT_ROWS).select(_EVENT.names).to_pandas(use_threads=False)
+
+    def _handle(self, events: pa.Table, ticks: pd.DataFrame) -> Iterator[pa.Table]:
+        is_like = pc.equal(events["event"], _LIKED)
+        yield events.filter(pc.invert(is_like))
+        likes = events.select(_PAGE.names).filter(is_like)
+        median_us, size, packed_hours = self._summary.get() or (BEGINNING, 0, np.int64(END).tobytes())
+        first_kept = BEGINNING
         if len(ticks):
-            previous_us, median_us = median_us, _lower_median(ticks["liked_us"].to_numpy(), ticks["repeats"].to_numpy())
-            results.append(self._expire(confirmed_time(median_us, ticks["repeats"].sum(), previous_us), pages))
-        self._summary.update((median_us, list(pages), list(pages.values())))
-        return (result for result in results if len(result))
-
-    def _apply(self, new_likes: pd.DataFrame, pages: dict[int, int]) -> pd.DataFrame:
-        """Replay the like behind each pair's stored wait, followed by its new ones. Returns the events."""
-        pairs = dict.fromkeys(zip(new_likes["user_lo"], new_likes["user_hi"])) if pages else {}
-        stored = {pair: tuple(wait) for pair in pairs if (wait := self._waits.getValue(pair))}
-        earlier = pd.DataFrame([(*pair, *wait) for pair, wait in stored.items()], columns=_LIKE.names)
-        likes = pd.concat([earlier, new_likes] if stored else [new_likes], ignore_index=True)
-
-        numbers: dict[tuple[str, str], int] = {}
-        pair = np.array([numbers.setdefault(ids, len(numbers)) for ids in zip(likes["user_lo"], likes["user_hi"])])
-        order = np.lexsort([*map(likes.get, reversed(_TIE_BREAK)), likes["liked_us"], likes.index >= len(stored), pair])
-        likes, new_pair = likes.iloc[order], np.diff(pair[order], prepend=-1) != 0
+            previous_us, median_us = median_us, _lower_median(ticks["median_us"].to_numpy(), ticks["likes"].to_numpy())
+            now_us = confirmed_time(median_us, ticks["likes"].sum(), previous_us)
+            first_kept = (now_us - self._lifetime_us - self._grace_us) // _HOUR_US
+
+        hours_before = np.frombuffer(packed_hours, np.int64)
+        pages, most_waits = len(hours_before), size + pc.count_distinct(likes["spread"]).as_py()
+        while pages * _WAITS_PER_PAGE < most_waits:
+            pages *= 2
+        first_hours = np.append(hours_before, np.full(pages - len(hours_before), END))
+        liked_pages = _pages(likes, len(hours_before))
+        is_due = (hours_before < first_kept) | (pages > len(hours_before))
+        is_due[liked_pages] = True
+        due = np.flatnonzero(is_due)
+        turns = _split(likes, np.searchsorted(due, liked_pages) // _OPEN_PAGES)
+        for turn, opened in enumerate(np.split(due, range(_OPEN_PAGES, len(due), _OPEN_PAGES))):
+            filled = opened[hours_before[opened] != END].tolist()
+            stored = live = _unpacked([self._waits.getValue((page,))[0] for page in filled], _PAGE).combine_chunks()
+            if turn in turns:
+                outcomes, live = self._apply(stored, turns[turn])
+                yield outcomes
+            is_over = _hours(live) < first_kept
+            yield _as_events(live.filter(is_over), EXPIRED, live["liked_us"].to_numpy()[is_over])
+            live = live.filter(~is_over)
+            self._store(filled, live, first_hours)
+            size += len(live) - len(stored)
+        self._summary.update((median_us, size, first_hours.tobytes()))
+
+    def _apply(self, stored: pa.Table, new_likes: pa.Table) -> tuple[pa.Table, pa.Table]:
+        """Replay the like behind each pair's stored wait, followed by its new ones. Returns events and live waits."""
+        is_touched = pc.is_in(stored["spread"], new_likes["spread"])
+        likes = pa.concat_tables([stored.filter(is_touched), new_likes]).combine_chunks()
+        is_new = np.arange(len(likes)) >= len(likes) - len(new_likes)
+        lo, hi = (likes[name].chunk(0).dictionary_encode().indices.to_numpy().astype(np.int64) for name in PAIR)
+        pair = lo * len(likes) + hi
+        order = np.lexsort([*[likes[name].to_numpy() for name in (*reversed(_TIE_BREAK), "liked_us")], is_new, pair])
+        likes, new_pair = likes.take(order), np.diff(pair[order], prepend=-1) != 0
         waits = find_waits(new_pair, likes["from_lo"].to_numpy(), likes["liked_us"].to_numpy(), self._lifetime_us)
         repeats = likes["repeats"].to_numpy()[waits.first] + waits.last - waits.first - waits.matched
-        outcomes = likes.iloc[np.where(waits.matched, waits.last, waits.first)].assign(repeats=repeats)
+        outcomes = likes.take(np.where(waits.matched, waits.last, waits.first))
+        outcomes = outcomes.set_column(_PAGE.get_field_index("repeats"), "repeats", pa.array(repeats))
         is_live = np.append(new_pair[1:], True)[waits.last] & ~waits.matched
 
-        live = {like[:2]: like[2:] for like in outcomes[is_live].itertuples(index=False, name=None)}
-        self._store(stored, live, pages)
+        live = pa.concat_tables([stored.filter(pc.invert(is_touched)), outcomes.filter(is_live)])
         began_us = likes["liked_us"].to_numpy()[waits.first]
         if self._every_like:
-            return _like_events(likes, waits, began_us)[likes.index >= len(stored)]
-        endings = np.where(waits.matched, MATCHED, EXPIRED)
-        return outcomes.assign(event=endings, payload=None, wait_us=began_us)[~is_live]
-
-    def _store(self, before: dict[tuple, tuple], after: dict[tuple, tuple], pages: dict[int, int]) -> None:
-        for pair in before.keys() - after.keys():
-            self._waits.removeKey(pair)
-        begun = defaultdict(list)
-        for pair, wait in after.items() - before.items():
-            self._waits.updateValue(pair, wait)
-            if pair not in before or _hour(before[pair]) != _hour(wait):
-                begun[_hour(wait)].append(pair)
-        for hour, pairs in begun.items():
-            self._calendar.updateValue((hour, pages[hour]), tuple(map(list, zip(*pairs))))
-            pages[hour] += 1
-
-    def _expire(self, now_us: int, pages: dict[int, int]) -> pd.DataFrame:
-        """Remove and return the waits of the hours that lie a lifetime and the grace in the past."""
-        first_kept, expired = (now_us - self._lifetime_us - self._grace_us) // _HOUR_US, []
-        for hour in [hour for hour in pages if hour < first_kept]:
-            for page in range(pages.pop(hour)):
-                for pair in zip(*self._calendar.getValue((hour, page))):
-                    if (wait := self._waits.getValue(pair)) and _hour(wait) == hour:
-                        self._waits.removeKey(pair)
-                        expired.append((*pair, *wait))
-                self._calendar.removeKey((hour, page))
-        waits = pd.DataFrame(expired, columns=_LIKE.names)
-        return waits.assign(event=EXPIRED, payload=None, wait_us=waits["liked_us"])
-
-
-def _like_events(likes: pd.DataFrame, waits: Waits, began_us: np.ndarray) -> pd.DataFrame:
-    outcomes = np.full(len(likes), DUPLICATE, object)
-    outcomes[waits.first] = STORED
-    outcomes[waits.last[waits.matched]] = MATCHED
-    return likes.assign(event=outcomes, payload=None, wait_us=np.repeat(began_us, waits.last - waits.first + 1))
-
-
-def _hour(wait: tuple) -> int:
-    _, liked_us, *_ = wait
-    return liked_us // _HOUR_US
+            return _like_events(likes, waits, began_us).filter(is_new[order]), live
+        return _as_events(outcomes, pc.if_else(waits.matched, MATCHED, EXPIRED), began_us).filter(~is_live), live
+
+    def _store(self, opened: list[int], live: pa.Table, first_hours: np.ndarray) -> None:
+        """Replace the opened pages by these waits."""
+        pages = _split(live, _pages(live, len(first_hours)))
+        for page in set(opened) - pages.keys():
+            self._waits.removeKey((page,))
+            first_hours[page] = END
+        for page, waits in pages.items():
+            self._waits.updateValue((page,), (_packed(waits),))
+            first_hours[page] = _hours(waits).min()
+
+
+def _as_events(likes: pa.Table, event: str | pa.Array, wait_us: np.ndarray) -> pa.Table:
+    named = likes.append_column("event", pa.repeat(event, len(likes)) if isinstance(event, str) else event)
+    return named.append_column("payload", pa.nulls(len(likes), pa.binary())).append_column("wait_us", pa.array(wait_us))
+
+
+def _like_events(likes: pa.Table, waits: Waits, began_us: np.ndarray) -> pa.Table:
+    outcomes = np.full(len(likes), LIKE_OUTCOMES.index(DUPLICATE))
+    outcomes[waits.first] = LIKE_OUTCOMES.index(STORED)
+    outcomes[waits.last[waits.matched]] = LIKE_OUTCOMES.index(MATCHED)
+    return _as_events(likes, pa.array(LIKE_OUTCOMES).take(outcomes), np.repeat(began_us, waits.last - waits.first + 1))
+
+
+def _pages(waits: pa.Table, pages: int) -> np.ndarray:
+    """The page of each pair, from other bits of its hash than those that chose the shard."""
+    return (waits["spread"].to_numpy() >> 32) % pages
+
+
+def _hours(waits: pa.Table) -> np.ndarray:
+    return waits["liked_us"].to_numpy() // _HOUR_US
