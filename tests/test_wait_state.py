@@ -44,3 +44,12 @@ def test_many_waits_are_stored_and_freed_in_few_calls():
     assert len(shard.store.mock_calls) < 200
     assert pairs_with("expired", shard.feed(likes([-1] * 100, 16))) == list(range(20_000))
     assert len(shard.store.mock_calls) < 200 and len(shard.pages) == 1
+
+
+def test_replies_find_their_waits_after_the_pages_have_doubled(monkeypatch):
+    monkeypatch.setattr(wait_state, "_OPEN_PAGES", 3)
+    shard = Shard()
+    for first, end in [(0, 300), (300, 3000), (3000, 20_000)]:
+        shard.feed(likes(range(first, end), 0))
+    assert pairs_with("matched", shard.feed(likes(range(0, 40_000, 2), 1, False))) == list(range(0, 20_000, 2))
+    assert len(shard.store.mock_calls) < 200
