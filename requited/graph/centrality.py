@@ -16,7 +16,8 @@ _ROUNDS_PER_SHORTCUT = 16
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each user's ``score``; they sum to 1. The score of users who like nobody is shared among everyone."""
-    graph = NumberedGraph(edges)
+    with temporary_settings(edges.sparkSession, ITERATION_SETTINGS):
+        graph = NumberedGraph(edges)
     adjacency = Adjacency(graph.edges)
     # Scores are kept at a mean of 1 and scaled at the end.
     measures = {"unspent": F.sum(F.when(F.col("out_degree") == 0, F.col("score")).otherwise(0.0))}
@@ -29,7 +30,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         everyone = state.rows.select("node", "out_degree").unionByName(received, allowMissingColumns=True)
         scores = everyone.groupBy("node").agg(F.max("out_degree").alias("out_degree"), score.alias("score"))
         state.update(scores, **measures)
-    return graph.users.join(state.rows, "node").select("user_id", (F.col("score") / max(users, 1)).alias("score"))
+    scored = graph.users.join(state.rows.hint("shuffle_hash"), "node")
+    return scored.select("user_id", (F.col("score") / max(users, 1)).alias("score"))
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:

@@ -30,3 +30,9 @@ def test_no_step_of_the_core_numbers_broadcasts(spark, plans):
     cores = centrality.core_numbers(frame(spark, EDGE, [*combinations("abc", 2), ("c", "d")]))
     assert_rows(cores, [("a", 2, 2), ("b", 2, 2), ("c", 3, 2), ("d", 1, 1)])
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_no_step_of_pagerank_broadcasts(spark, plans):
+    scores = centrality.pagerank(frame(spark, EDGE, [("a", "b")]), iterations=2, damping=0.5)
+    assert_rows(scores, [("a", 0.40625), ("b", 0.59375)])
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
