@@ -53,3 +53,12 @@ def test_replies_find_their_waits_after_the_pages_have_doubled(monkeypatch):
         shard.feed(likes(range(first, end), 0))
     assert pairs_with("matched", shard.feed(likes(range(0, 40_000, 2), 1, False))) == list(range(0, 20_000, 2))
     assert len(shard.store.mock_calls) < 200
+
+
+def test_a_held_up_reply_opens_one_page_of_a_large_state():
+    shard = Shard()
+    shard.feed(likes(range(10_000), 0))
+    shard.feed(likes(range(10_000, 20_000), 9))
+    assert pairs_with("matched", shard.feed(likes([7], 1, False))) == [7]
+    assert [name for name, _, _ in shard.store.mock_calls] == ["getValue", "updateValue"]
+    assert max(len(page) for (page,) in shard.pages.values()) < 50_000
