@@ -5,14 +5,15 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requited.functions.pairs import PAIR
 from requited.functions.times import instant, utc_date
-from requited.operators.like_history import LIKE_LIFETIME, LikeHistory, request_likes
+from requited.operators.like_history import HOT_PAIR_LIKES, LIKE, LIKE_LIFETIME, LikeHistory, request_likes
 from requited.operators.matching import is_matched, is_pending, match_columns
 from requited.schemas import DATE, LONG, TEXT, TIME, columns
 from requited.session import PARTITIONED_WRITE_SETTINGS, temporary_settings
 from requited.sources.inputs import no_rows
 from requited.sources.paths import SharedPath
-from requited.sources.scratch import intermediate_folder, scratch_scope
+from requited.sources.scratch import WorkingTable, intermediate_folder, scratch_scope
 
 _MATCH = columns(request_id=LONG, first_request_id=LONG, user_a_id=TEXT, user_b_id=TEXT, matched_at=TIME, match_id=TEXT)
 _WAIT = columns(_MATCH, waiting_since=TIME)
@@ -44,10 +45,8 @@ class DailyMatcher:
             raise ValueError(f"cannot run {day} after {finished[-1]}: days must be run in order")
         start, end = (instant(datetime.combine(day, moment)) for moment in (time.min, time.max))
         likes = request_likes(requests.where(F.col("ingest_time").between(start, end)))
-        if finished:
-            likes = likes.unionByName(self._pending_after(finished[-1]))
+        waits = self._continued(self._pending_after(finished[-1]) if finished else no_rows(self.spark, LIKE), likes)
         status = F.when(is_matched(), "matched").when(is_pending(self.lifetime, end), "pending").otherwise("expired")
-        waits = LikeHistory(likes).waits(self.lifetime)
         since = F.timestamp_micros("liked_us").alias("waiting_since")
         draft = self.root.new_draft()
         waits.select(*match_columns(), since, status.alias("status")).write.partitionBy("status").parquet(draft.uri)
@@ -84,6 +83,19 @@ class DailyMatcher:
             )
         )
 
+    def _continued(self, carried: DataFrame, likes: DataFrame) -> DataFrame:
+        """All waits after a day's likes. Most carried waits get no like on that day, and need no replay.
+
+        Pairs are told by their hash, which only picks a wait's route: a needless replay leaves it as it is.
+        """
+        sizes = likes.groupBy(F.hash(*PAIR).alias("pair_hash")).count()
+        active = WorkingTable(sizes, "active-pairs", most_likes=F.max("count"))
+        is_active = F.hash(*PAIR) == F.col("pair_hash")
+        touched, idle = (carried.join(active.rows, is_active, how) for how in ("semi", "anti"))
+        hot_likes = HOT_PAIR_LIKES if (active.measured["most_likes"] or 0) >= HOT_PAIR_LIKES else None
+        replayed = LikeHistory(likes.unionByName(touched), hot_likes).waits(self.lifetime)
+        return replayed.unionByName(idle, allowMissingColumns=True)
+
     def _waits(self) -> DataFrame:
         self.root.make_folder()
         return self.spark.read.schema(columns(_WAIT, run_date=DATE, status=TEXT)).parquet(self.root.uri)

@@ -147,3 +147,19 @@ def test_daily_runs_can_be_stopped_and_repeated(spark, tmp_path):
     assert_rows(matcher.summary(), [(day, *row) for day, row in zip(days, counts)])
     with pytest.raises(ValueError, match="in order"):
         matcher.run_day(days[1] + DAY, requests)
+
+
+def test_a_daily_run_replays_only_the_waits_whose_pair_has_a_like_that_day(spark, tmp_path, monkeypatch):
+    requests = frame(spark, SWIPE_REQUEST, swipes("A>B C>D E>F G>H B>A@1 C>D@1"))
+    matcher = DailyMatcher(spark, str(tmp_path / "waits"))
+    days = [(START + number * DAY).date() for number in (0, 1)]
+    replayed = []
+
+    def count_likes(likes, *limits):
+        replayed.append(likes.count())
+        return LikeHistory(likes, *limits)
+
+    monkeypatch.setattr("requited.operators.daily_matching.LikeHistory", count_likes)
+    matcher.catch_up(requests)
+    assert replayed == [4, 4]
+    assert_rows(matcher.summary(), [(days[0], 4, 0, 0, 4), (days[1], 0, 1, 0, 3)])
