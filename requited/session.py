@@ -34,6 +34,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Rows that hold packed events are large, and a Python worker keeps several copies of a batch of them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
 }
 
 SESSION_SETTINGS = {

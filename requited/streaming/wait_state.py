@@ -40,7 +40,7 @@ _SHARDS_PER_PARTITION = 4
 _HOUR_US = micros(HOUR)
 _WAITS_PER_PAGE = 512
 # What a task holds at a time: events on their way to the shards, pages of state, and events as Python objects.
-_DEALT_BYTES, _OPEN_PAGES, _OUTPUT_ROWS = 16 << 20, 128, 10_000
+_DEALT_BYTES, _OPEN_PAGES, _OUTPUT_ROWS = 2 << 20, 16, 10_000
 
 _TIE_BREAK = ("origin_id", "log_partition", "log_offset")
 _IDS = columns(user_lo=TEXT, user_hi=TEXT)
@@ -171,15 +171,16 @@ class _ShardWaits(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
         deliveries = pd.concat(rows, ignore_index=True)
-        events, ticks = _unpacked(deliveries["events"].dropna(), _DEALT), deliveries[deliveries["likes"] > 0]
-        for result in self._handle(events, ticks):
+        events = _unpacked(deliveries.pop("events").dropna(), _DEALT).combine_chunks()
+        for result in self._handle(events, deliveries[deliveries["likes"] > 0]):
             for start in range(0, len(result), _OUTPUT_ROWS):
                 yield result.slice(start, _OUTPUT_ROWS).select(_EVENT.names).to_pandas(use_threads=False)
+        pa.default_memory_pool().release_unused()
 
     def _handle(self, events: pa.Table, ticks: pd.DataFrame) -> Iterator[pa.Table]:
         is_like = pc.equal(events["event"], _LIKED)
         yield events.filter(pc.invert(is_like))
-        likes = events.select(_PAGE.names).filter(is_like)
+        likes, is_like = events.select(_PAGE.names), is_like.to_numpy()
         median_us, size, packed_hours = self._summary.get() or (BEGINNING, 0, np.int64(END).tobytes())
         first_kept = BEGINNING
         if len(ticks):
@@ -188,20 +189,20 @@ class _ShardWaits(StatefulProcessor):
             first_kept = (now_us - self._lifetime_us - self._grace_us) // _HOUR_US
 
         hours_before = np.frombuffer(packed_hours, np.int64)
-        pages, most_waits = len(hours_before), size + pc.count_distinct(likes["spread"]).as_py()
+        pages, most_waits = len(hours_before), size + len(np.unique(likes["spread"].to_numpy()[is_like]))
         while pages * _WAITS_PER_PAGE < most_waits:
             pages *= 2
         first_hours = np.append(hours_before, np.full(pages - len(hours_before), END))
         liked_pages = _pages(likes, len(hours_before))
         is_due = (hours_before < first_kept) | (pages > len(hours_before))
-        is_due[liked_pages] = True
+        is_due[liked_pages[is_like]] = True
         due = np.flatnonzero(is_due)
-        turns = _split(likes, np.searchsorted(due, liked_pages) // _OPEN_PAGES)
+        turns = np.where(is_like, np.searchsorted(due, liked_pages) // _OPEN_PAGES, -1)
         for turn, opened in enumerate(np.split(due, range(_OPEN_PAGES, len(due), _OPEN_PAGES))):
             filled = opened[hours_before[opened] != END].tolist()
             stored = live = _unpacked([self._waits.getValue((page,))[0] for page in filled], _PAGE).combine_chunks()
-            if turn in turns:
-                outcomes, live = self._apply(stored, turns[turn])
+            if len(new_likes := likes.filter(turns == turn)):
+                outcomes, live = self._apply(stored, new_likes)
                 yield outcomes
             is_over = _hours(live) < first_kept
             yield _as_events(live.filter(is_over), EXPIRED, live["liked_us"].to_numpy()[is_over])

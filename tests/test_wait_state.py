@@ -62,3 +62,10 @@ def test_a_held_up_reply_opens_one_page_of_a_large_state():
     assert pairs_with("matched", shard.feed(likes([7], 1, False))) == [7]
     assert [name for name, _, _ in shard.store.mock_calls] == ["getValue", "updateValue"]
     assert max(len(page) for (page,) in shard.pages.values()) < 50_000
+
+
+def test_the_likes_of_a_hot_pair_become_python_objects_only_in_portions(monkeypatch):
+    monkeypatch.setattr(wait_state, "_DEALT_BYTES", 100_000)
+    frames = Shard(every_like=True).feed(*[likes([1] * 5000, 0)] * 7, likes([1], 1, False))
+    assert max(map(len, frames)) <= 10_000
+    assert pd.concat(frames)["event"].tolist() == ["stored", *["duplicate"] * 34_999, "matched"]
