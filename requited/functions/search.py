@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark interprets a lambda row by row, so a search of up to this many boundaries is spelled out and gets compiled.
+_FEW_BOUNDARIES = 15
+
 
 def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal. It reaches the JVM as one string, where ``lit`` would take a call per element."""
@@ -15,6 +18,15 @@ def constant_array(values: Sequence, element_type: str) -> Column:
 def count_up_to(value: Column, boundaries: Sequence, element_type: str) -> Column:
     """How many of the sorted ``boundaries`` are at most ``value``, by binary search; 0 for a null."""
     constants = constant_array(boundaries, element_type)
+
+    def between(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(constants[middle] <= value, between(middle + 1, high)).otherwise(between(low, middle))
+
+    if 0 < len(boundaries) <= _FEW_BOUNDARIES:
+        return between(0, len(boundaries))
     strides = constant_array([2**bit for bit in reversed(range(len(boundaries).bit_length()))], "int")
 
     def advance(count: Column, stride: Column) -> Column:

@@ -1,12 +1,15 @@
 """The swipe log's proto3 payload.
 
-Writing has one shortest form, which built-in functions produce. Reading must accept whatever a producer may send,
-so it is left to the ``protobuf`` package, one Arrow batch at a time.
+Writing has one shortest form, which built-in functions produce. Reading must accept whatever a producer may send:
+that form is read column-wise from an Arrow batch, and every other is left to the ``protobuf`` package.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,6 +25,8 @@ SWIPE_FIELDS = (
 )
 # The most bits in the number that starts a field: a string's length, or the value itself.
 _VARINT_BITS = {"TYPE_STRING": 31, "TYPE_BOOL": 1, "TYPE_INT64": 64}
+# The byte that announces a field: its number, then its wire type.
+_TAGS = {name: number << 3 | (2 if kind == "TYPE_STRING" else 0) for number, name, kind in SWIPE_FIELDS}
 
 
 def _swipe_message() -> tuple[type, type[Exception]]:
@@ -39,6 +44,35 @@ def _swipe_message() -> tuple[type, type[Exception]]:
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("Swipe")), message.DecodeError
 
 
+def _plain_swipes(payloads: pa.BinaryArray) -> tuple[pa.StructArray, np.ndarray]:
+    """Read all payloads as shortest messages with two short ASCII ids. Returns the swipes, and for which that holds."""
+    _, offsets, data = payloads.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(payloads) + 1, 4 * payloads.offset).astype(np.int64)
+    at, end, cuts = bounds[:-1], bounds[1:], []
+    byte = partial(np.frombuffer(data or b"\0", np.uint8).take, mode="clip")
+    is_plain = payloads.is_valid().to_numpy(zero_copy_only=False)
+    for tag in (_TAGS["user_id"], _TAGS["target_id"]):
+        length = byte(at + 1)
+        is_plain &= (byte(at) == tag) & (length < 128)
+        cuts += [at + 2, at := at + 2 + length]
+    is_like = (at < end) & (byte(at) == _TAGS["is_like"]) & (byte(at + 1) == 1)
+    at = at + 2 * is_like
+    goes_on = (at < end) & (byte(at) == _TAGS["event_timestamp"])
+    at, time = at + goes_on, np.zeros(len(payloads), np.int64)
+    for shift in range(0, 63, 7):
+        group = byte(at) * goes_on
+        time |= (group & 127).astype(np.int64) << shift
+        at, goes_on = at + goes_on, group > 127
+    is_plain &= ~goes_on & (at == end)
+
+    # Each payload is cut into four pieces, of which the first and third are its ids.
+    edges = np.minimum(cuts, end).T.astype(np.int32).ravel()
+    pieces = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), data)
+    ids = [pieces.take(np.arange(first, len(pieces), 4)) for first in (0, 2)]
+    is_plain &= pc.and_(*map(pc.string_is_ascii, ids)).to_numpy(zero_copy_only=False)
+    return pa.StructArray.from_arrays([*ids, is_like, time], schemas.SWIPE.names), is_plain
+
+
 def _decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     message_class, malformed = _swipe_message()
     swipe = message_class()
@@ -52,9 +86,11 @@ def _decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return None
         return swipe.user_id, swipe.target_id, swipe.is_like, swipe.event_timestamp
 
-    for payloads in batches:
-        rows = [fields(payload) for payload in payloads.to_numpy(zero_copy_only=False)]
-        yield pa.array(rows, to_arrow_type(schemas.SWIPE))
+    for payloads in filter(len, batches):
+        plain, is_plain = _plain_swipes(payloads.cast(pa.binary()))
+        rows = [fields(payload) for payload in payloads.filter(~is_plain).to_numpy(zero_copy_only=False)]
+        places = np.where(is_plain, np.arange(len(plain)), len(plain) - 1 + np.cumsum(~is_plain))
+        yield pa.concat_arrays([plain, pa.array(rows, to_arrow_type(schemas.SWIPE))]).take(places)
 
 
 def parse_swipe(payload: Column) -> Column:
@@ -63,27 +99,28 @@ def parse_swipe(payload: Column) -> Column:
     return F.arrow_udf(_decode, schemas.SWIPE).asNondeterministic()(payload)
 
 
-def _varint(number: Column, bits: int) -> Column:
-    """A number in groups of seven bits, lowest first. All but the last byte have their top bit set."""
-    every_byte = F.lit(bytes(range(256)))
+def _varint(number: Column, bits: int) -> list[Column]:
+    """A number in groups of seven bits, lowest first; none for 0 or null. All but the last have their top bit set."""
+    every_byte, known = F.lit(bytes(range(256))), F.coalesce(number, F.lit(0))
 
     def group(shift: int) -> Column:
-        rest = F.shiftrightunsigned(number, shift)
-        byte = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
-        return F.substring(every_byte, byte.cast("int") + 1, (rest != 0).cast("int"))
+        rest = F.shiftrightunsigned(known, shift)
+        goes_on = (F.shiftrightunsigned(rest, 7) != 0).cast("int")
+        byte = rest.bitwiseAND(127).cast("int").bitwiseOR(F.shiftleft(goes_on, 7))
+        return F.substring(every_byte, byte + 1, (rest != 0).cast("int"))
 
-    return F.concat(*map(group, range(0, bits, 7)))
+    return [group(shift) for shift in range(0, bits, 7)]
 
 
 def swipe_payload() -> Column:
     """The row's four swipe fields as the shortest message. A field that is null, empty, false or 0 is left out."""
 
-    def field(number: int, name: str, kind: str) -> Column:
+    def field(name: str, kind: str) -> list[Column]:
         if kind == "TYPE_STRING":
-            wire_type, leading, text = 2, F.octet_length(name), F.col(name).cast("binary")
+            leading, text = F.octet_length(name), [F.coalesce(F.col(name).cast("binary"), F.lit(b""))]
         else:
-            wire_type, leading, text = 0, F.col(name).cast("bigint"), F.lit(b"")
-        tag = F.lit(bytes([number << 3 | wire_type]))
-        return F.when(leading != 0, F.concat(tag, _varint(leading, _VARINT_BITS[kind]), text)).otherwise(b"")
+            leading, text = F.col(name).cast("bigint"), []
+        tag = F.when(leading != 0, bytes([_TAGS[name]])).otherwise(b"")
+        return [tag, *_varint(leading, _VARINT_BITS[kind]), *text]
 
-    return F.concat(*[field(*definition) for definition in SWIPE_FIELDS])
+    return F.concat(*[part for _, name, kind in SWIPE_FIELDS for part in field(name, kind)])

@@ -183,7 +183,7 @@ def swipe_to_timeline_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send the requests down the whole live path, and read back the timeline that results."""
     requests = read_input(spark, sf_dir, "swipe_requests")
     replay = _matcher_replay(requests, F.unix_micros("ingest_time"), min_segments=2)
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.fresh(spark, swipe_log=replay.onward_log(SWIPE_TOPIC))
     for _ in replay.deliveries():
         run_live_path(warehouse, replay.stream(), replay.run)
     return warehouse.timeline.items()

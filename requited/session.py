@@ -19,6 +19,17 @@ STEP_SETTINGS = {
 # A stored intermediate table replaces its lineage, so the shuffle files behind it need not wait for a collection.
 INTERMEDIATE_SETTINGS = {**STEP_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# For files that a stream will read.
+STREAMED_FILE_SETTINGS = {
+    **STEP_SETTINGS,
+    # One task reads a whole row group. At the default of 128 MB, a micro-batch has fewer of them than there are cores.
+    "parquet.block.size": str(4 << 20),
+    # Each of these small groups would build its dictionaries anew.
+    "parquet.enable.dictionary": "false",
+    # They also take little memory, so a task can fill several folders at once without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 # A broadcast passes through the driver, which adds up when a job joins a new table of all its nodes in every step.
 ITERATION_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

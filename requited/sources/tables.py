@@ -13,7 +13,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from requited.session import STEP_SETTINGS, temporary_settings
+from requited.session import STEP_SETTINGS, STREAMED_FILE_SETTINGS, temporary_settings
 from requited.sources.inputs import no_rows
 from requited.sources.paths import OwnPath, SharedPath
 
@@ -65,7 +65,7 @@ class _Folders:
     def _draft(self, rows: DataFrame, is_sorted: bool) -> OwnPath:
         """Sorted rows go into small files that a stream will read in their order."""
         draft, file_rows = self.root.new_draft(), _ORDERED_FILE_ROWS if is_sorted else 0
-        with temporary_settings(rows.sparkSession, STEP_SETTINGS):
+        with temporary_settings(rows.sparkSession, STREAMED_FILE_SETTINGS if is_sorted else STEP_SETTINGS):
             rows.select(*self.schema.names).write.save(draft.uri, self.file_format, maxRecordsPerFile=file_rows)
         if is_sorted:
             draft.date_files_in_order()

@@ -58,7 +58,7 @@ def publish_match_stream(
 ) -> StreamingQuery:
     """Start publishing the matches among decoded swipe records to ``sink``, and the rejects to ``quarantine``."""
     store = partial(publish_events, sink=sink, quarantine=quarantine)
-    return start_stateful(wait_events(swipes, "log_time", policy, run).where(F.col("event") != EXPIRED), store, run)
+    return start_stateful(wait_events(swipes, "log_time", policy, run, expiries=False), store, run)
 
 
 def start_matcher(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requited.functions.search import count_up_to
-from requited.session import STEP_SETTINGS, temporary_settings
+from requited.session import STREAMED_FILE_SETTINGS, temporary_settings
 from requited.sources.logs import FileLog, per_partition
 from requited.sources.scratch import shared_folder
 from requited.streaming.runtime import StreamRun, finish
@@ -51,7 +51,7 @@ class Replay:
         if self.segments > _FEW_SEGMENTS:
             # Otherwise every task could leave a small file in every segment.
             segmented = segmented.hint("rebalance", "segment")
-        with temporary_settings(self._spark, STEP_SETTINGS):
+        with temporary_settings(self._spark, STREAMED_FILE_SETTINGS):
             segmented.write.partitionBy("segment").parquet(self._staged.uri)
         self._waiting = [f"segment={number}" for number in sorted(self._staged.partition_values("segment"), key=int)]
 
@@ -59,6 +59,10 @@ class Replay:
         """The delivered log records as a log. A segment is bounded, but not sorted, so it is read as one batch."""
         return FileLog(self._spark, self._delivered.uri, topic, max_batch_bytes=None)
 
+    def onward_log(self, topic: str) -> FileLog:
+        """An empty log for a stage that passes each segment on. The next stage takes it as one batch as well."""
+        return FileLog(self._spark, f"{self.output}/{topic}", topic, max_batch_bytes=None)
+
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
         return self._spark.readStream.load(self._delivered.uri, "parquet", self._schema, recursiveFileLookup=True)

@@ -18,12 +18,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from requited.functions.pairs import PAIR, has_both_ids, unordered_pair
+from requited.functions.search import constant_array
 from requited.functions.times import HOUR, micros
 from requited.operators.like_history import LIKE_LIFETIME
 from requited.operators.wait_rule import DUPLICATE, MATCHED, STORED, Waits, find_waits
@@ -37,6 +38,7 @@ LIKE_OUTCOMES = (STORED, DUPLICATE, MATCHED)
 _LIKED = "liked"
 
 _SHARDS_PER_PARTITION = 4
+_CANDIDATES_PER_KEY = 16
 _HOUR_US = micros(HOUR)
 _WAITS_PER_PAGE = 512
 # What a task holds at a time: events on their way to the shards, pages of state, and events as Python objects.
@@ -63,7 +65,7 @@ class WaitPolicy:
 
 
 def wait_events(
-    swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun, every_like: bool = False
+    swipes: DataFrame, time: str, policy: WaitPolicy, run: StreamRun, every_like: bool = False, expiries: bool = True
 ) -> DataFrame:
     """One ``event`` per wait that ends: ``MATCHED``, with the completing like, or ``EXPIRED``, with the first.
 
@@ -71,6 +73,7 @@ def wait_events(
     ``log_offset``, as far as ``swipes`` has them. ``repeats`` counts the waiter's further likes. A record with a
     ``reason`` to be rejected passes through with that as its event, so that the stream is decoded only once.
     With ``every_like``, each like is an event, one of ``LIKE_OUTCOMES``, and ``wait_us`` is the start of its wait.
+    Without ``expiries``, expired waits are freed all the same, but make no event.
     """
 
     def column(name: str, default: object) -> Column:
@@ -80,6 +83,7 @@ def wait_events(
     spark = swipes.sparkSession
     partitions = run.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = run.pinned(spark, "shards", lambda: partitions * _SHARDS_PER_PARTITION)
+    keys = run.pinned(spark, "shard-keys", lambda: _state_keys(spark, run, shards, partitions))
     is_rejected = column("reason", _LIKED) != _LIKED
     events = swipes.where(is_rejected | F.col("is_like") & has_both_ids()).select(
         *unordered_pair(),
@@ -92,8 +96,22 @@ def wait_events(
     )
     spread = F.when(F.col("event") == _LIKED, F.xxhash64(*PAIR)).otherwise(F.xxhash64(*_TIE_BREAK))
     dealt = events.withColumn("spread", F.shiftrightunsigned(spread, 1))
-    by_shard = dealt.mapInArrow(partial(_deliveries, shards), _DELIVERY).groupBy("shard")
-    return by_shard.transformWithStateInPandas(_ShardWaits(policy, every_like), _EVENT, "append", "none")
+    deliveries = dealt.mapInArrow(partial(_deliveries, shards), _DELIVERY)
+    by_shard = deliveries.withColumn("shard", constant_array(keys, "bigint")[F.col("shard")]).groupBy("shard")
+    return by_shard.transformWithStateInPandas(_ShardWaits(policy, every_like, expiries), _EVENT, "append", "none")
+
+
+def _state_keys(spark: SparkSession, run: StreamRun, shards: int, partitions: int) -> list[int]:
+    """A state key for each shard, such that Spark's hash gives every partition equally many.
+
+    Under their own numbers, which older checkpoints use, the fullest partition can get twice its share.
+    """
+    if run.has_state(spark):
+        return list(range(shards))
+    partition = F.pmod(F.hash("id"), F.lit(partitions))
+    turn = F.row_number().over(Window.partitionBy(partition).orderBy("id"))
+    candidates = spark.range(_CANDIDATES_PER_KEY * shards).withColumn("turn", turn)
+    return [key for key, _ in candidates.orderBy("turn", "id").take(shards)]
 
 
 def stored_waits(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -123,6 +141,18 @@ def _split(rows: pa.Table, keys: np.ndarray) -> dict[int, pa.Table]:
     return {int(key): rows.slice(start, size) for key, start, size in zip(*groups)}
 
 
+def _in_portions(results: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """The same events in full portions, since handing a frame to Spark takes milliseconds however small it is."""
+    held = to_arrow_schema(_EVENT).empty_table()
+    for result in filter(len, results):
+        held = pa.concat_tables([held, result.select(_EVENT.names)])
+        while len(held) >= _OUTPUT_ROWS:
+            yield held.slice(0, _OUTPUT_ROWS)
+            held = held.slice(_OUTPUT_ROWS)
+    if len(held):
+        yield held
+
+
 def _lower_median(values: np.ndarray, weights: np.ndarray) -> int:
     order = np.argsort(values)
     return int(values[order][np.searchsorted(2 * np.cumsum(weights[order]), weights.sum())])
@@ -161,8 +191,8 @@ class _ShardWaits(StatefulProcessor):
     The summary has the hour in which each page's oldest wait began, so the expired ones are found without a scan.
     """
 
-    def __init__(self, policy: WaitPolicy, every_like: bool):
-        self._every_like = every_like
+    def __init__(self, policy: WaitPolicy, every_like: bool, expiries: bool = True):
+        self._every_like, self._expiries = every_like, expiries
         self._lifetime_us, self._grace_us = micros(policy.lifetime), micros(policy.grace)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -172,9 +202,8 @@ class _ShardWaits(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
         deliveries = pd.concat(rows, ignore_index=True)
         events = _unpacked(deliveries.pop("events").dropna(), _DEALT).combine_chunks()
-        for result in self._handle(events, deliveries[deliveries["likes"] > 0]):
-            for start in range(0, len(result), _OUTPUT_ROWS):
-                yield result.slice(start, _OUTPUT_ROWS).select(_EVENT.names).to_pandas(use_threads=False)
+        for portion in _in_portions(self._handle(events, deliveries[deliveries["likes"] > 0])):
+            yield portion.to_pandas(use_threads=False)
         pa.default_memory_pool().release_unused()
 
     def _handle(self, events: pa.Table, ticks: pd.DataFrame) -> Iterator[pa.Table]:
@@ -198,15 +227,19 @@ class _ShardWaits(StatefulProcessor):
         is_due[liked_pages[is_like]] = True
         due = np.flatnonzero(is_due)
         turns = np.where(is_like, np.searchsorted(due, liked_pages) // _OPEN_PAGES, -1)
+        by_turn = np.argsort(turns)
+        starts = np.searchsorted(turns[by_turn], np.arange(len(due) // _OPEN_PAGES + 2))
         for turn, opened in enumerate(np.split(due, range(_OPEN_PAGES, len(due), _OPEN_PAGES))):
             filled = opened[hours_before[opened] != END].tolist()
             stored = live = _unpacked([self._waits.getValue((page,))[0] for page in filled], _PAGE).combine_chunks()
-            if len(new_likes := likes.filter(turns == turn)):
+            if len(new_likes := likes.take(by_turn[starts[turn] : starts[turn + 1]])):
                 outcomes, live = self._apply(stored, new_likes)
                 yield outcomes
             is_over = _hours(live) < first_kept
-            yield _as_events(live.filter(is_over), EXPIRED, live["liked_us"].to_numpy()[is_over])
-            live = live.filter(~is_over)
+            if is_over.any():
+                if self._expiries:
+                    yield _as_events(live.filter(is_over), EXPIRED, live["liked_us"].to_numpy()[is_over])
+                live = live.filter(~is_over)
             self._store(filled, live, first_hours)
             size += len(live) - len(stored)
         self._summary.update((median_us, size, first_hours.tobytes()))
@@ -230,7 +263,8 @@ class _ShardWaits(StatefulProcessor):
         began_us = likes["liked_us"].to_numpy()[waits.first]
         if self._every_like:
             return _like_events(likes, waits, began_us).filter(is_new[order]), live
-        return _as_events(outcomes, pc.if_else(waits.matched, MATCHED, EXPIRED), began_us).filter(~is_live), live
+        is_event = ~is_live if self._expiries else waits.matched
+        return _as_events(outcomes, pc.if_else(waits.matched, MATCHED, EXPIRED), began_us).filter(is_event), live
 
     def _store(self, opened: list[int], live: pa.Table, first_hours: np.ndarray) -> None:
         """Replace the opened pages by these waits."""

@@ -61,6 +61,27 @@ def test_a_wait_survives_restarts_and_its_match_is_published_once(warehouse, run
     assert_rows(catch_up(warehouse, resized), [(2, "a", "b"), (3, "a", "c")])
 
 
+def test_every_state_partition_gets_equally_many_shards(spark, warehouse, run):
+    add_records(warehouse.swipe_log, like_record(0, "a", "b"))
+    catch_up(warehouse, StreamRun(run.checkpoint, every=None, state_partitions=5))
+    shards = run.read_state(spark, stateVarName="summary").groupBy("partition_id").count()
+    assert_rows(shards, [(partition, 4) for partition in range(5)])
+
+
+def test_a_checkpoint_that_names_no_shard_keys_keeps_its_waits(warehouse, run, monkeypatch):
+    pinned = StreamRun.pinned
+
+    def by_number(run, spark, name, choose):
+        return list(range(8)) if name == "shard-keys" else pinned(run, spark, name, choose)
+
+    add_records(warehouse.swipe_log, *[like_record(n, str(n), "z") for n in range(50)])
+    with monkeypatch.context() as older:
+        older.setattr(StreamRun, "pinned", by_number)
+        catch_up(warehouse, run)
+    add_records(warehouse.swipe_log, *[like_record(50 + n, "z", str(n)) for n in range(50)])
+    assert_rows(catch_up(warehouse, run), [(50 + n, str(n), "z") for n in range(50)])
+
+
 def test_starting_at_the_latest_position_skips_history_only_once(warehouse, run):
     add_records(warehouse.swipe_log, like_record(0, "a", "b"))
     catch_up(warehouse, run, LATEST)

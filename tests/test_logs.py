@@ -5,6 +5,7 @@ from requited import schemas
 from requited.functions.times import SECOND
 from requited.operators.log_gaps import offset_gaps
 from requited.operators.records import encode_swipes
+from requited.session import temporary_settings
 from requited.sources import logs
 from requited.sources.inputs import read_input
 from requited.sources.logs import FileLog, KafkaLog, from_kafka_rows, open_log, to_kafka_rows
@@ -23,6 +24,16 @@ def test_a_stream_of_requests_gives_the_same_log_as_a_table(spark, tmp_path, awk
     assert bag(streamed.read()) == bag(at_once.read())
 
 
+def test_a_segment_that_one_task_wrote_is_read_by_several(spark):
+    rows = spark.range(600_000, numPartitions=1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    replay = Replay(rows, F.col("id"), min_segments=2)
+    for _ in replay.deliveries():
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+            delivered = spark.read.parquet(replay._delivered.uri)
+            sizes = [size for _, size in delivered.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < sum(sizes) / 2
+
+
 @pytest.mark.parametrize("block_offsets", [1, 4, 1000])
 def test_gaps_are_found_inside_and_between_blocks(spark, block_offsets):
     offsets = [2, 3, 4, 6, 7, 20, 21, 24]

@@ -1,11 +1,15 @@
 """The two wire formats. The broken payloads are made up for these tests."""
 
 import json
+import re
 from itertools import product
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from requited import schemas
+from requited.functions import swipe_payload
 from requited.operators import records
 from requited.sources.tables import SnapshotTable
 from tests.awkward_tables import IDS
@@ -108,6 +112,40 @@ def test_swipes_are_encoded_in_the_shortest_form_and_read_back(spark):
     assert_rows(records.decode_swipes(log, strict=True).select(*schemas.SWIPE.names), with_defaults)
 
 
+def test_the_swipe_encoder_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    frame(spark, schemas.SWIPE_REQUEST, [(0, "a", "b", True, 5, START)]).write.parquet(folder := str(tmp_path / "sent"))
+    records.encode_swipes(spark.read.parquet(folder)).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_ordinary_swipes_are_not_parsed_one_by_one(monkeypatch):
+    parser = Mock(**{"ParseFromString.side_effect": AssertionError})
+    monkeypatch.setattr(swipe_payload, "_swipe_message", lambda: (lambda: parser, ValueError))
+    sent = list(product(["a", "y" * 127], ["bob"], [False, True], [0, 1, 128, 1733600000000, 2**63 - 1]))
+    (decoded,) = swipe_payload._decode([pa.array([swipe_message(*swipe) for swipe in sent])])
+    assert [tuple(swipe.values()) for swipe in decoded.to_pylist()] == sent
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_every_damaged_swipe_is_read_as_protobuf_reads_it(kind):
+    message, malformed = swipe_payload._swipe_message()
+
+    def expected(payload):
+        try:
+            return {name: getattr(message.FromString(payload), name) for name in schemas.SWIPE.names}
+        except (malformed, UnicodeDecodeError, TypeError):
+            return None
+
+    damaged = [None]
+    for whole in [swipe_message("al", "b", liked, time) for liked in (False, True) for time in (0, 300, 2**63 - 1, -1)]:
+        for at in range(len(whole) + 1):
+            damaged += [whole[:at], whole[at:], *[whole[:at] + bytes([byte]) + whole[at + 1 :] for byte in range(256)]]
+    for payloads in (damaged, [None], [b""]):
+        for batch in (pa.array(payloads, kind), pa.array([b"before", *payloads], kind)[1:]):
+            (decoded,) = swipe_payload._decode([batch])
+            assert decoded.to_pylist() == list(map(expected, payloads))
+
+
 def test_usable_match_payloads(spark):
     decoded = records.decode_matches(log_of(spark, USABLE_MATCHES)).select("log_offset", *schemas.MATCH.names, "reason")
     assert_rows(decoded, [(offset, "m", "a", *fields, None) for offset, fields in enumerate(USABLE_MATCHES.values())])

@@ -2,12 +2,14 @@
 
 import random
 import re
+from bisect import bisect_right
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from requited import schemas
+from requited.functions.search import count_up_to
 from requited.graph.edges import Adjacency
 from requited.operators.enrichment import UserDimension, enrich_swipes
 from requited.operators.joins import join_in_tiles
@@ -57,6 +59,15 @@ def test_preceding_aggregates_equal_a_window(readings):
     assert bag(with_preceding(readings, ["step"], F.floor(F.col("step") / 7), aggregates, ["group"])) == bag(expected)
 
 
+@pytest.mark.parametrize("length", [0, 1, 2, 11, 15, 16])
+def test_a_search_equals_bisection_and_a_short_one_is_compiled(spark, length):
+    boundaries = [number // 2 * 2 for number in range(length)]
+    values = spark.range(-2, 18).select(F.nullif("id", F.lit(-2)).alias("value"))
+    counted = values.select("value", count_up_to(F.col("value"), boundaries, "bigint"))
+    assert set(bag(counted)) == {(None, 0), *[(value, bisect_right(boundaries, value)) for value in range(-1, 18)]}
+    assert ("lambdafunction" in plan_of(counted)) == (length in (0, 16))
+
+
 def test_a_tiled_join_equals_a_plain_one(readings):
     left, right = readings.select("group", "step"), readings.select("group", "value").where("value < 3")
     assert bag(join_in_tiles(left, right, "group", tile_rows=150)) == bag(left.join(right, "group"))

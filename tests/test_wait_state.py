@@ -1,6 +1,7 @@
 """A shard of the live matcher on large batches, with a dictionary in place of the state store."""
 
 from datetime import timedelta
+from functools import partial
 from unittest.mock import Mock
 
 import pandas as pd
@@ -69,3 +70,19 @@ def test_the_likes_of_a_hot_pair_become_python_objects_only_in_portions(monkeypa
     frames = Shard(every_like=True).feed(*[likes([1] * 5000, 0)] * 7, likes([1], 1, False))
     assert max(map(len, frames)) <= 10_000
     assert pd.concat(frames)["event"].tolist() == ["stored", *["duplicate"] * 34_999, "matched"]
+
+
+def test_the_events_of_many_pages_leave_in_one_frame():
+    shard = Shard()
+    shard.feed(likes(range(20_000), 0))
+    frames = shard.feed(likes(range(0, 20_000, 10), 1, False))
+    assert len(frames) == 1 and pairs_with("matched", frames) == list(range(0, 20_000, 10))
+
+
+def test_waits_are_freed_without_events_where_nobody_wants_expiries(monkeypatch):
+    monkeypatch.setattr(wait_state, "_ShardWaits", partial(wait_state._ShardWaits, expiries=False))
+    shard = Shard()
+    shard.feed(likes(range(20_000), 0))
+    frames = shard.feed(likes([7] * 100, 16), likes([7], 17, False))
+    assert pd.concat(frames)["event"].tolist() == ["matched"]
+    assert not shard.pages
