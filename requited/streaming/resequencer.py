@@ -19,6 +19,7 @@ from requited.streaming.recent_rows import RecentRows
 from requited.streaming.runtime import StreamRun, start_batches
 
 _BLOCK_OFFSETS = 10_000
+_STAMP = ["log_offset", "log_partition", "log_time"]
 
 
 class Resequencer:
@@ -65,7 +66,7 @@ class Resequencer:
         new_clocks = {key: max(clocks.get(key, BEGINNING), shown.get(key, BEGINNING)) for key in self._partitions}
         complete_before = min(new_clocks.values(), default=BEGINNING) - self._lateness_us
 
-        judged = materialize(self._judge(records, clocks).where(~is_valid() | F.col("is_like")), "judged")
+        judged = materialize(self._judge(records, clocks), "judged")
         likes = judged.where(is_valid()).select(*POSITIONED_SWIPE.names)
         due = self.held.read().unionByName(likes).where(F.unix_micros("log_time") < complete_before)
         self._quarantine.append(rejected(judged, "swipe_log"), batch)
@@ -76,9 +77,16 @@ class Resequencer:
         self.ordered.append(likes.orderBy(*LOG_POSITION.names), batch, is_sorted=True)
 
     def _judge(self, records: DataFrame, clocks: dict[str, int]) -> DataFrame:
-        """Decode the records, and give the late ones that ``reason``."""
+        """The timely likes, decoded, and the late or undecodable records, with their ``reason`` and payload."""
+        late = materialize(self._late_stamps(records.select(*_STAMP), clocks), "late").withColumn("late", F.lit("late"))
+        marked = records.select(*LOG_POSITION.names, "payload").join(late, _STAMP, "left")
+        decoded = decode_swipes(marked).withColumn("reason", F.coalesce("late", "reason"))
+        kept = decoded.where(~is_valid() | F.col("is_like"))
+        return kept.select(*POSITIONED_SWIPE.names, "reason", F.when(~is_valid(), F.col("payload")).alias("payload"))
+
+    def _late_stamps(self, stamps: DataFrame, clocks: dict[str, int]) -> DataFrame:
+        """Lateness follows from positions and times alone, so no payload is shuffled or sorted to find it."""
         block = floor_div(F.col("log_offset"), _BLOCK_OFFSETS)
-        timed = with_preceding(records, ["log_offset"], block, {"shown": (F.max, "log_time")}, ["log_partition"])
+        timed = with_preceding(stamps, ["log_offset"], block, {"shown": (F.max, "log_time")}, ["log_partition"])
         clock = F.greatest(F.unix_micros("shown"), per_partition(clocks))
-        is_late = F.unix_micros("log_time") < clock - self._lateness_us
-        return decode_swipes(timed).withColumn("reason", F.when(is_late, "late").otherwise(F.col("reason")))
+        return timed.where(F.unix_micros("log_time") < clock - self._lateness_us).select(*_STAMP).distinct()
