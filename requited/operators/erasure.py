@@ -1,16 +1,17 @@
 """Erasing closed accounts from the lake, the timeline and the notification history."""
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Container, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from requited.operators.timelines import owner_of_item
 from requited.schemas import LONG, TEXT, TIME, columns
 from requited.sources.catalog import PARTITION
-from requited.sources.lake import Lake
+from requited.sources.lake import Lake, PartitionFolder
 from requited.sources.paths import SharedPath
 from requited.sources.scratch import materialize, scratch_scope
 from requited.sources.tables import AppendTable
@@ -20,12 +21,18 @@ LAKE, TIMELINE, FEED = "swipe_lake", "match_timeline", "match_feed"
 RECEIPT = columns(table_name=TEXT, rows_before=LONG, rows_erased=LONG, rows_kept=LONG, folders_left=LONG, at=TIME)
 # The lake is rewritten in groups of this many partitions, which is the most that a failure can cost.
 _PARTITIONS_PER_SWAP = 500
+# A place is what is rewritten as a whole: a partition of the lake, or another table, whose partition is null.
+_PLACE = pa.schema({"table_name": pa.string(), "ingest_date": pa.date32(), "region": pa.string()})
 
 
 class _Count(NamedTuple):
     before: int
     erased: int
 
+    @property
+    def kept(self) -> int:
+        return self.before - self.erased
+
 
 def named_users(table: str) -> tuple[Column, Column]:
     """``first_id`` and ``second_id``, the two users whom a row of this table names."""
@@ -39,7 +46,7 @@ def named_users(table: str) -> tuple[Column, Column]:
 
 def stored_pairs(warehouse: Warehouse) -> DataFrame:
     """``table_name``, ``first_id`` and ``second_id`` for every row that the three tables hold now."""
-    return _pairs(warehouse, warehouse.timeline.read())
+    return _pairs(warehouse, warehouse.timeline.read()).drop(*PARTITION)
 
 
 def receipts(warehouse: Warehouse) -> AppendTable:
@@ -61,22 +68,61 @@ def erase_closed_accounts(warehouse: Warehouse, open_accounts: DataFrame) -> lis
     warehouse.set_up()
     # A put that was overwritten is no item any more, but is still in the files.
     puts = timeline.changes.read()
-    named = _pairs(warehouse, puts).select(F.explode(F.array("first_id", "second_id")).alias("user_id"))
-    closed = materialize(named.dropna().distinct().subtract(open_accounts.select("user_id").distinct()), "closed")
-
-    left = _sign_off(warehouse, LAKE, _erase_from_lake(lake, closed), lake.retired_folders())
-    items = _erase_from_table(_marked(timeline.read(), TIMELINE, closed), timeline.replace)
-    if not items.erased and _count(_marked(puts, TIMELINE, closed)).erased:
-        timeline.replace(timeline.read())
+    closed, sighted = _find_closed(_pairs(warehouse, puts), open_accounts)
+    folders = lake.partitions()
+    known = {place for key, place in _places(warehouse, folders).items() if key in sighted}
+
+    left = _sign_off(warehouse, LAKE, _erase_from_lake(lake, folders, closed, known), lake.retired_folders())
+    if (TIMELINE, None, None) in known or _count(_marked(puts, TIMELINE, closed)).erased:
+        items = _erase_from_table(_marked(timeline.read(), TIMELINE, closed), timeline.replace)
+    else:
+        items = _Count(timeline.read().count(), 0)
     left += _sign_off(warehouse, TIMELINE, items, timeline.changes.retired_folders())
-    deliveries = _erase_from_table(_marked(feed.read(), FEED, closed), feed.replace)
+    marked = _marked(feed.read(), FEED, closed)
+    if (FEED, None, None) in known or (deliveries := _count(marked)).erased:
+        deliveries = _erase_from_table(marked, feed.replace)
     return left + _sign_off(warehouse, FEED, deliveries, feed.retired_folders())
 
 
 def _pairs(warehouse: Warehouse, timeline: DataFrame) -> DataFrame:
+    """The two users and the place of every row."""
     tables = {LAKE: warehouse.lake.read(), TIMELINE: timeline, FEED: warehouse.deliveries.read()}
-    pairs = [rows.select(F.lit(name).alias("table_name"), *named_users(name)) for name, rows in tables.items()]
-    return reduce(DataFrame.union, pairs)
+    pairs = [
+        rows.select(F.lit(name).alias("table_name"), *named_users(name), *(PARTITION if name == LAKE else ()))
+        for name, rows in tables.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pairs)
+
+
+def _place_key() -> Column:
+    """A number for a row's place. Unlike a text, it can be aggregated without sorting the rows."""
+    return F.xxhash64(*_PLACE.names).alias("place")
+
+
+def _places(warehouse: Warehouse, folders: Sequence[PartitionFolder]) -> dict[int, tuple]:
+    """Every place, by its key."""
+    places = [(TIMELINE, None, None), (FEED, None, None), *[(LAKE, *folder.partition) for folder in folders]]
+    rows = warehouse.spark.createDataFrame(pa.table(list(zip(*places)), schema=_PLACE))
+    return {key: tuple(place) for key, *place in rows.select(_place_key(), *_PLACE.names).collect()}
+
+
+def _find_closed(pairs: DataFrame, open_accounts: DataFrame) -> tuple[DataFrame, set[int]]:
+    """The closed accounts, and the keys of some places that name them, which therefore need not be searched.
+
+    Each account points to one of its places. That is picked by a hash, so that together they point to many.
+    """
+    named = pairs.select(_place_key(), F.explode(F.array("first_id", "second_id")).alias("user_id"))
+    still_open = open_accounts.select("user_id", F.lit(True).alias("is_open"))
+    closed = (
+        named.unionByName(still_open, allowMissingColumns=True)
+        .dropna(subset="user_id")
+        .groupBy("user_id")
+        .agg(F.max("is_open").alias("is_open"), F.min_by("place", F.xxhash64("user_id", "place")).alias("place"))
+        .where("is_open IS NULL")
+    )
+    sighted = Observation()
+    ids = materialize(closed.observe(sighted, F.collect_set("place").alias("places")).select("user_id"), "closed")
+    return ids, set(sighted.get["places"])
 
 
 def _marked(rows: DataFrame, table: str, closed: DataFrame) -> DataFrame:
@@ -87,35 +133,51 @@ def _marked(rows: DataFrame, table: str, closed: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("first_closed", "second_closed").isNotNull().alias("is_erased"))
 
 
+def _totals() -> tuple[Column, Column]:
+    return F.count("*").alias("before"), F.count_if("is_erased").alias("erased")
+
+
 def _count(marked: DataFrame) -> _Count:
-    return _Count(*marked.agg(F.count("*"), F.count_if("is_erased")).first())
+    return _Count(*marked.agg(*_totals()).first())
+
+
+def _kept(marked: DataFrame, counted: Observation) -> DataFrame:
+    """The rows that stay. Write them without another shuffle: only the last stage counts a retried task once."""
+    return marked.observe(counted, *_totals()).where("NOT is_erased")
 
 
 def _erase_from_table(marked: DataFrame, replace: Callable[[DataFrame], None]) -> _Count:
-    count = _count(marked)
-    if count.erased:
-        replace(marked.where("NOT is_erased"))
-    return count
-
-
-def _erase_from_lake(lake: Lake, closed: DataFrame) -> _Count:
-    """Rewrite only the partitions that name a closed account, checking the number of kept rows before each swap."""
-    totals = _marked(lake.read(), LAKE, closed).groupBy(*PARTITION).agg(F.count("*"), F.count_if("is_erased"))
-    counts = {(day, region): _Count(*count) for day, region, *count in totals.collect()}
-    kept = {partition: count.before - count.erased for partition, count in counts.items() if count.erased}
-    affected = [folder for folder in lake.partitions() if folder.partition in kept]
+    counted = Observation()
+    replace(_kept(marked, counted))
+    return _Count(**counted.get)
+
+
+def _erase_from_lake(lake: Lake, folders: Sequence[PartitionFolder], closed: DataFrame, known: Container) -> _Count:
+    """Rewrite only the partitions that name a closed account. Those not ``known`` to do so are searched first."""
+    unknown = {folder for folder in folders if (LAKE, *folder.partition) not in known}
+    totals = _marked(lake.read(unknown), LAKE, closed).groupBy(*PARTITION).agg(*_totals())
+    searched = {(day, region): _Count(*count) for day, region, *count in totals.collect()}
+    found = {partition for partition, count in searched.items() if count.erased}
+    affected = [folder for folder in folders if folder not in unknown or folder.partition in found]
+    counts = [count for count in searched.values() if not count.erased]
     for start in range(0, len(affected), _PARTITIONS_PER_SWAP):
-        group = affected[start : start + _PARTITIONS_PER_SWAP]
-        rows = _marked(lake.read(group), LAKE, closed).where("NOT is_erased").hint("rebalance", *PARTITION)
-        lake.write(rows, replacing=group, expected_rows=sum(kept[folder.partition] for folder in group))
+        counts.append(_erase_from_partitions(lake, affected[start : start + _PARTITIONS_PER_SWAP], closed))
     lake.discard_own_retired_files()
-    return _Count(sum(count.before for count in counts.values()), sum(count.erased for count in counts.values()))
+    return _Count(sum(count.before for count in counts), sum(count.erased for count in counts))
+
+
+def _erase_from_partitions(lake: Lake, group: Sequence[PartitionFolder], closed: DataFrame) -> _Count:
+    """Rewrite these partitions, checking the number of kept rows before the swap."""
+    counted = Observation()
+    rows = _kept(_marked(lake.read(group), LAKE, closed).hint("rebalance", *PARTITION), counted)
+    lake.write(rows, replacing=group, expected_rows=lambda: _Count(**counted.get).kept)
+    return _Count(**counted.get)
 
 
 def _sign_off(warehouse: Warehouse, table: str, count: _Count, retired: list[str]) -> list[str]:
     """Write a table's receipt, and return those of its retired folders that still hold data."""
     left = [folder for folder in retired if SharedPath(warehouse.spark, folder).size()]
-    values = [*map(F.lit, (table, *count, count.before - count.erased, len(left))), F.current_timestamp()]
+    values = [*map(F.lit, (table, *count, count.kept, len(left))), F.current_timestamp()]
     receipt = [value.cast(field.dataType).alias(field.name) for value, field in zip(values, RECEIPT)]
     receipts(warehouse).append(warehouse.spark.range(1, numPartitions=1).select(*receipt))
     return left

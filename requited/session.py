@@ -39,6 +39,9 @@ ITERATION_SETTINGS = {
 # A small write to many partitions spends its time opening files, so it stays spread over the cores.
 PARTITIONED_WRITE_SETTINGS = {**STEP_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB"}
 
+# Rows in the lake replace their lineage too, so a series of writes keeps the shuffle files of only one.
+LAKE_WRITE_SETTINGS = {**INTERMEDIATE_SETTINGS, **PARTITIONED_WRITE_SETTINGS}
+
 # Unless the session says otherwise, stream state is kept off the heap, and a batch uploads only its changes.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -8,7 +8,7 @@ which the catalog is then pointed, so no stored file is changed or removed:
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from requited import schemas
 from requited.operators.enrichment import blank_region_as_null
-from requited.session import PARTITIONED_WRITE_SETTINGS, temporary_settings
+from requited.session import LAKE_WRITE_SETTINGS, temporary_settings
 from requited.sources.catalog import LAKE_TABLE, PARTITION, CatalogLake, create_namespace, create_table, quoted
 from requited.sources.paths import OwnPath, SharedPath
 from requited.sources.tables import Batch, WriteConflictError, folder_name
@@ -150,18 +150,20 @@ class Lake(CatalogLake):
         batch: Batch | None = None,
         replacing: Sequence[PartitionFolder] = (),
         label: str = "",
-        expected_rows: int | None = None,
+        expected_rows: int | Callable[[], int] | None = None,
     ) -> None:
         """Add ``rows`` as they are partitioned, at most once per batch, in place of what ``replacing`` holds.
 
         Nothing is stored if those partitions have changed meanwhile, or if the files lack the ``expected_rows``.
+        A number that is only known once the rows are written can be given as a function.
         """
         self.set_up()
         name, draft = folder_name(batch), self.folder.fresh("draft")
         if (self.folder / "_done" / name).exists():
             return
-        with temporary_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
+        with temporary_settings(rows.sparkSession, LAKE_WRITE_SETTINGS):
             rows.select(*schemas.LAKE.names).write.save(draft.uri, self.table_format, partitionBy=PARTITION)
+            expected_rows = expected_rows() if callable(expected_rows) else expected_rows
             reader = rows.sparkSession.read.format(self.table_format).schema(schemas.LAKE)
             if expected_rows is not None and (written := reader.load(draft.uri).count()) != expected_rows:
                 draft.discard()

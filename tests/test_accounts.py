@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,8 +7,10 @@ from pyspark.sql import functions as F
 
 from requited import schemas
 from requited.functions.times import DAY
+from requited.operators import erasure
 from requited.operators.erasure import FEED, LAKE, TIMELINE, erase_closed_accounts, receipts, stored_pairs
 from requited.operators.user_history import UserHistory
+from requited.session import temporary_settings
 from requited.sources.timeline import write_position
 from requited.sources.warehouse import Warehouse
 from tests.helpers import START, assert_rows, bag, frame, stopped_before_commit
@@ -96,3 +99,37 @@ def test_files_of_an_earlier_run_are_reported_and_not_removed(spark, warehouse,
     assert set(files_naming("gone", warehouse)) == set(before)
     assert {str(file.parent) for file in before} <= set(left)
     assert set(bag(receipts(later).read(), "table_name", "folders_left")) == {(LAKE, 2), (TIMELINE, 2), (FEED, 1)}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_a_place_where_a_closed_account_was_found_is_not_searched_again(spark, warehouse, monkeypatch, broadcast_limit):
+    swipes = 2 * [("a", "w"), (None, None)] + [("v", "w"), ("x", None, 0, None, "N/1"), ("a", None, 1)]
+    warehouse.lake.store(frame(spark, schemas.LAKE, [lake_row(*swipe) for swipe in swipes]))
+    warehouse.timeline.restore(frame(spark, schemas.TIMELINE_ITEM, [("USER#y", "1", None, "m"), ("y", "1", "a", "m")]))
+    warehouse.deliveries.add(frame(spark, schemas.MATCH_DELIVERY, 2 * [(0, "m", "a", "z", 1, START)]))
+    compared, mark = Counter(), erasure._marked
+
+    def count_rows(rows, table, closed):
+        compared[table] += rows.count()
+        return mark(rows, table, closed)
+
+    monkeypatch.setattr(erasure, "_marked", count_rows)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        erase_closed_accounts(warehouse, frame(spark, schemas.USER, [{"user_id": "a"}, {"user_id": None}]))
+    assert compared == {LAKE: 7, TIMELINE: 2, FEED: 2}
+    assert_rows(stored_pairs(warehouse), 2 * [(LAKE, None, None)] + [(LAKE, "a", None), (TIMELINE, None, "a")])
+    assert_rows(receipts(warehouse).read().drop("at"), [(LAKE, 7, 4, 3, 0), (TIMELINE, 2, 1, 1, 0), (FEED, 2, 2, 0, 0)])
+
+
+def test_an_account_named_only_by_an_overwritten_put_leaves_the_files(spark, warehouse):
+    warehouse.timeline.restore(frame(spark, schemas.TIMELINE_ITEM, [("USER#a", "1", "gone", "m")]))
+    put = frame(spark, schemas.TIMELINE_ITEM, [("USER#a", "1", "a", "n")])
+    warehouse.timeline.upsert(put.select("*", write_position(log_offset=F.lit(1))))
+    assert erase_closed_accounts(warehouse, frame(spark, schemas.USER, [{"user_id": "a"}])) == []
+    assert not files_naming("gone", warehouse)
+    assert_rows(receipts(warehouse).read().drop("at"), [(LAKE, 0, 0, 0, 0), (TIMELINE, 1, 0, 1, 0), (FEED, 0, 0, 0, 0)])
+
+
+def test_an_empty_warehouse_gets_receipts_of_zero(spark, warehouse):
+    assert erase_closed_accounts(warehouse, frame(spark, schemas.USER, [])) == []
+    assert_rows(receipts(warehouse).read().drop("at"), [(table, 0, 0, 0, 0) for table in (LAKE, TIMELINE, FEED)])
