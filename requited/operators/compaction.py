@@ -45,8 +45,8 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES, group_bytes:
     files hold as many rows as the old, and a run that was stopped goes on with the groups that are left.
     """
     lake.set_up()
-    label, report = f"z{target_file_bytes}", CompactionReport()
-    due = {folder.partition: folder for folder in lake.partitions() if folder.label != label}
+    label, report = _label(target_file_bytes), CompactionReport()
+    due = {folder.partition: folder for folder in due_partitions(lake, target_file_bytes)}
     totals = _files(lake.read(due.values())).groupBy(*PARTITION).agg(F.sum("bytes"), F.sum("rows")).collect()
     contents = sorted(_Contents(due[day, region], size, rows) for day, region, size, rows in totals)
     for group in _groups_of_days(contents, group_bytes):
@@ -60,6 +60,15 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES, group_bytes:
     return report
 
 
+def due_partitions(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> list[PartitionFolder]:
+    """The partitions that changed since they were last compacted to this file size."""
+    return [folder for folder in lake.partitions() if folder.label != _label(target_file_bytes)]
+
+
+def _label(target_file_bytes: int) -> str:
+    return f"z{target_file_bytes}"
+
+
 def _groups_of_days(contents: Sequence[_Contents], group_bytes: int) -> Iterator[list[_Contents]]:
     group: list[_Contents] = []
     for _, of_day in groupby(contents, lambda part: part.folder.day):

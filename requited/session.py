@@ -42,6 +42,13 @@ PARTITIONED_WRITE_SETTINGS = {**STEP_SETTINGS, "spark.sql.adaptive.coalesceParti
 # Rows in the lake replace their lineage too, so a series of writes keeps the shuffle files of only one.
 LAKE_WRITE_SETTINGS = {**INTERMEDIATE_SETTINGS, **PARTITIONED_WRITE_SETTINGS}
 
+# Only Spark's newer file readers can answer a count from the files' footers.
+FOOTER_COUNT_SETTINGS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.orc.aggregatePushdown": "true",
+}
+
 # Unless the session says otherwise, stream state is kept off the heap, and a batch uploads only its changes.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

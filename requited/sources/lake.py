@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from requited import schemas
 from requited.operators.enrichment import blank_region_as_null
-from requited.session import LAKE_WRITE_SETTINGS, temporary_settings
+from requited.session import FOOTER_COUNT_SETTINGS, LAKE_WRITE_SETTINGS, temporary_settings
 from requited.sources.catalog import LAKE_TABLE, PARTITION, CatalogLake, create_namespace, create_table, quoted
 from requited.sources.paths import OwnPath, SharedPath
 from requited.sources.tables import Batch, WriteConflictError, folder_name
@@ -140,6 +140,10 @@ class Lake(CatalogLake):
         rows = self.spark.table(self.table).select(*schemas.LAKE.names)
         return rows if partitions is None else rows.where(_in_partitions([found.partition for found in partitions]))
 
+    def read_except(self, partitions: Collection[PartitionFolder]) -> DataFrame:
+        """The table without these partitions."""
+        return self.read().where(~_in_partitions([found.partition for found in partitions]))
+
     def store(self, rows: DataFrame, batch: Batch | None = None, replacing: Sequence[PartitionFolder] = ()) -> None:
         """Add lake rows, gathered into few files per partition. A crowded partition is split over several tasks."""
         self.write(blank_region_as_null(rows).hint("rebalance", *PARTITION), batch, replacing)
@@ -164,8 +168,7 @@ class Lake(CatalogLake):
         with temporary_settings(rows.sparkSession, LAKE_WRITE_SETTINGS):
             rows.select(*schemas.LAKE.names).write.save(draft.uri, self.table_format, partitionBy=PARTITION)
             expected_rows = expected_rows() if callable(expected_rows) else expected_rows
-            reader = rows.sparkSession.read.format(self.table_format).schema(schemas.LAKE)
-            if expected_rows is not None and (written := reader.load(draft.uri).count()) != expected_rows:
+            if expected_rows is not None and (written := self._count_rows(draft)) != expected_rows:
                 draft.discard()
                 raise RowCountError(f"a rewrite of {self.table} gave {written} rows instead of {expected_rows}")
         if replacing and not set(replacing) <= set(self.partitions({old.day for old in replacing})):
@@ -188,6 +191,10 @@ class Lake(CatalogLake):
             for file in self._own_files.pop(folder, []):
                 file.discard()
 
+    def _count_rows(self, draft: SharedPath) -> int:
+        with temporary_settings(self.spark, FOOTER_COUNT_SETTINGS):
+            return self.spark.read.load(draft.uri, self.table_format, schemas.LAKE).count()
+
     def _lives(self) -> list[int]:
         return [int(life) for life in self.root.partition_values("life")]
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from requited.operators.compaction import compact
+from requited.operators.compaction import compact, due_partitions
 from requited.operators.enrichment import UserDimension
 from requited.sources.lake import RowCountError
 from requited.sources.logs import EARLIEST
@@ -45,8 +45,13 @@ def run_analytics_path(warehouse: Warehouse, users: UserDimension, expected_rows
     """
     lake = warehouse.lake
     finish(start_lake_ingestion(warehouse, users, every=None))
-    expected_rows = lake.read().count() if expected_rows is None else expected_rows
-    compact(lake)
+    if expected_rows is None:
+        # Compaction counts the partitions that are due. Which those are is only settled once no write is left staged.
+        lake.set_up()
+        untouched_rows = lake.read_except(due_partitions(lake)).count()
+        expected_rows = untouched_rows + compact(lake).rows_before
+    else:
+        compact(lake)
     if (stored_rows := lake.read().count()) != expected_rows:
         raise RowCountError(f"{lake.table} holds {stored_rows} rows instead of {expected_rows}")
     return lake.trends()

@@ -26,6 +26,7 @@ from tests.helpers import (
     forget_last_batch,
     frame,
     like_record,
+    plan_of,
     record,
     stopped_before_commit,
 )
@@ -254,3 +255,44 @@ def test_catalog_ingestion_gathers_its_files(spark, tmp_path, warehouse, users):
     lake.set_up()
     finish(start_catalog_ingestion(warehouse.swipe_log, users, lake, StreamRun(str(tmp_path / "run"), every=None)))
     assert lake.trends().first().total_swipes == 40 and len(spark.table(lake.table).inputFiles()) <= 2
+
+
+def swipes_on(spark, *days):
+    """A lake row without ids or region for each of these days."""
+    times = [START + number * DAY for number in days]
+    return frame(spark, schemas.LAKE, [{"ingest_time": time, "ingest_date": time.date()} for time in times])
+
+
+def test_the_analytics_path_does_not_count_what_compaction_counts(spark, warehouse, dimension, monkeypatch):
+    warehouse.lake.store(swipes_on(spark, 0))
+    compact(warehouse.lake)
+    warehouse.lake.store(swipes_on(spark, 1, 1, 2))
+    frames = type(warehouse.lake.read())
+    scanned, count = [], frames.count
+
+    def note_count(rows):
+        if "PushedAggregation: [COUNT(*)]" not in plan_of(rows.groupBy().count()):
+            scanned.append(count(rows))
+        return count(rows)
+
+    monkeypatch.setattr(frames, "count", note_count)
+    trends = run_analytics_path(warehouse, dimension)
+    assert scanned == [1, 4]
+    assert_rows(trends, [(START + number * DAY, None, None, total, 0) for number, total in enumerate((1, 2, 1))])
+
+
+def test_the_analytics_path_finishes_a_stopped_compaction_and_notices_a_loss(spark, warehouse, dimension, monkeypatch):
+    warehouse.lake.store(swipes_on(spark, 0, 0))
+    with stopped_before_commit(f"ingest_date={START.date()}"):
+        compact(warehouse.lake)
+    assert_rows(run_analytics_path(warehouse, dimension), [(START, None, None, 2, 0)])
+
+    def lose_first_day(lake):
+        report = compact(lake)
+        lake.write(swipes_on(spark), replacing=lake.partitions()[:1], expected_rows=0)
+        return report
+
+    warehouse.lake.store(swipes_on(spark, 1))
+    monkeypatch.setattr("requited.streaming.end_to_end.compact", lose_first_day)
+    with pytest.raises(RowCountError, match="1 rows instead of 3"):
+        run_analytics_path(warehouse, dimension)
