incremental_daily_matching: read the stored waits once

Symptom: Every daily run went over all stored waits twice and read its day's passes, and the summary read a waiting like again for each day that it had waited.
Evidence: A run's plan had both a semi and an anti join over the pending waits, and the summary scanned every run's pending partition. The query's counters were not measured.
Fix: One join writes the idle waits and sets aside those that need a replay. A run opens only its day's likes, and the summary reads each wait once and takes pending as a running total. The stored table is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 875 -> 1021 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 5.16 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2127 -> 2352 s, shuffle 8.25 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 61.46 -> 31.79 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 261 MB; with hot keys, at 1 GB of input CPU 1014 -> 971 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 4.74 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from requited.functions.pairs import PAIR
@@ -12,7 +12,7 @@ from requited.operators.matching import is_matched, is_pending, match_columns
 from requited.schemas import DATE, LONG, TEXT, TIME, columns
 from requited.session import PARTITIONED_WRITE_SETTINGS, temporary_settings
 from requited.sources.inputs import no_rows
-from requited.sources.paths import SharedPath
+from requited.sources.paths import OwnPath, SharedPath
 from requited.sources.scratch import WorkingTable, intermediate_folder, scratch_scope
 
 _MATCH = columns(request_id=LONG, first_request_id=LONG, user_a_id=TEXT, user_b_id=TEXT, matched_at=TIME, match_id=TEXT)
@@ -45,21 +45,20 @@ class DailyMatcher:
             raise ValueError(f"cannot run {day} after {finished[-1]}: days must be run in order")
         start, end = (instant(datetime.combine(day, moment)) for moment in (time.min, time.max))
         likes = request_likes(requests.where(F.col("ingest_time").between(start, end)))
-        waits = self._continued(self._pending_after(finished[-1]) if finished else no_rows(self.spark, LIKE), likes)
+        carried = self._pending_after(finished[-1]) if finished else no_rows(self.spark, LIKE)
         status = F.when(is_matched(), "matched").when(is_pending(self.lifetime, end), "pending").otherwise("expired")
-        since = F.timestamp_micros("liked_us").alias("waiting_since")
         draft = self.root.new_draft()
-        waits.select(*match_columns(), since, status.alias("status")).write.partitionBy("status").parquet(draft.uri)
+        self._write_continued(carried, likes, status, draft)
         if not draft.publish_as(self.root / f"run_date={day}"):
             draft.discard()
 
     @scratch_scope()
     def catch_up(self, requests: DataFrame) -> None:
-        """Run every day of ``requests`` in order. They are split by day once, so each run reads only its own."""
+        """Run every day of ``requests`` in order. They are split by day once, so each run reads only its likes."""
         by_day = intermediate_folder(self.spark, "requests-by-day").uri
         dated = requests.withColumn("day", utc_date("ingest_time"))
         with temporary_settings(self.spark, PARTITIONED_WRITE_SETTINGS):
-            dated.hint("rebalance", "day").write.partitionBy("day").parquet(by_day)
+            dated.hint("rebalance", "day").write.partitionBy("day", "is_like").parquet(by_day)
         for day in SharedPath(self.spark, by_day).partition_values("day"):
             own_requests = self.spark.read.schema(requests.schema).parquet(f"{by_day}/day={day}")
             self.run_day(date.fromisoformat(day), own_requests)
@@ -69,32 +68,41 @@ class DailyMatcher:
         return self._waits().where(F.col("status") == "matched").select(*_MATCH.names)
 
     def summary(self) -> DataFrame:
-        """Per run: the waits it started (``stored``), ``matched``, saw ``expired`` and left ``pending``."""
-        days = F.lit([day.isoformat() for day in self.finished_days()]).cast("array<date>")
+        """Per run: the waits it started (``stored``), ``matched``, saw ``expired`` and left ``pending``.
+
+        Each wait is read once: from the run that ended it or, if it is still open, from the last run.
+        """
+        finished = self.finished_days()
+        days = F.lit([day.isoformat() for day in finished]).cast("array<date>")
         runs = self.spark.range(1).select(F.explode(days).alias("run_date"))
-        started_that_day = utc_date("waiting_since") == F.col("run_date")
+        waits = self._waits().where((F.col("status") != "pending") | (F.col("run_date") == F.array_max(days)))
+        start_and_end = F.create_map(F.lit("stored"), utc_date("waiting_since"), "status", "run_date")
+        change = F.col("stored") - F.col("matched") - F.col("expired")
         return (
-            self._waits()
+            waits.select(F.explode(start_and_end).alias("event", "run_date"))
             .unionByName(runs, allowMissingColumns=True)
             .groupBy("run_date")
-            .agg(
-                F.count_if(started_that_day).alias("stored"),
-                *[F.count_if(F.col("status") == status).alias(status) for status in ("matched", "expired", "pending")],
-            )
+            .agg(*[F.count_if(F.col("event") == event).alias(event) for event in ("stored", "matched", "expired")])
+            .withColumn("pending", F.sum(change).over(Window.orderBy("run_date")))
         )
 
-    def _continued(self, carried: DataFrame, likes: DataFrame) -> DataFrame:
-        """All waits after a day's likes. Most carried waits get no like on that day, and need no replay.
+    def _write_continued(self, carried: DataFrame, likes: DataFrame, status: Column, draft: OwnPath) -> None:
+        """Write all waits after a day's likes. Most carried waits get no like on that day, and need no replay.
 
+        One pass over the carried waits writes those to their final place, and sets the others aside as touched.
         Pairs are told by their hash, which only picks a wait's route: a needless replay leaves it as it is.
         """
         sizes = likes.groupBy(F.hash(*PAIR).alias("pair_hash")).count()
         active = WorkingTable(sizes, "active-pairs", most_likes=F.max("count"))
-        is_active = F.hash(*PAIR) == F.col("pair_hash")
-        touched, idle = (carried.join(active.rows, is_active, how) for how in ("semi", "anti"))
+        routed = carried.join(active.rows, F.hash(*PAIR) == F.col("pair_hash"), "left")
+        unanswered = routed.withColumns(dict.fromkeys(("reply_us", "reply_id"), F.lit(None).cast(LONG)))
+        _add_waits(unanswered, F.when(F.col("pair_hash").isNull(), status).otherwise("touched"), draft)
+
+        touched = draft / "status=touched"
         hot_likes = HOT_PAIR_LIKES if (active.measured["most_likes"] or 0) >= HOT_PAIR_LIKES else None
-        replayed = LikeHistory(likes.unionByName(touched), hot_likes).waits(self.lifetime)
-        return replayed.unionByName(idle, allowMissingColumns=True)
+        replayed = LikeHistory(likes.unionByName(self._likes_behind(touched)), hot_likes).waits(self.lifetime)
+        _add_waits(replayed, status, draft)
+        touched.discard()
 
     def _waits(self) -> DataFrame:
         self.root.make_folder()
@@ -102,7 +110,14 @@ class DailyMatcher:
 
     def _pending_after(self, day: date) -> DataFrame:
         """The likes behind the waits that this day's run left open."""
-        folder = self.root / f"run_date={day}" / "status=pending"
+        return self._likes_behind(self.root / f"run_date={day}" / "status=pending")
+
+    def _likes_behind(self, folder: SharedPath) -> DataFrame:
         waits = self.spark.read.schema(_WAIT).parquet(folder.uri) if folder.exists() else no_rows(self.spark, _WAIT)
         likes = waits.select("first_request_id", "user_a_id", "user_b_id", "waiting_since", F.lit(True))
         return request_likes(likes.toDF("request_id", "user_id", "target_id", "ingest_time", "is_like"))
+
+
+def _add_waits(waits: DataFrame, status: Column, draft: OwnPath) -> None:
+    rows = waits.select(*match_columns(), F.timestamp_micros("liked_us").alias("waiting_since"), status.alias("status"))
+    rows.write.parquet(draft.uri, mode="append", partitionBy="status")

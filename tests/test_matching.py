@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from requited.functions.times import DAY, HOUR
 from requited.operators.daily_matching import DailyMatcher
@@ -15,8 +16,9 @@ from requited.operators.like_history import LikeHistory, request_likes
 from requited.operators.matching import detect_matches, pending_likes, swipe_outcomes
 from requited.operators.wait_rule import outcome_batches, wait_batches
 from requited.schemas import SWIPE_REQUEST
+from requited.session import temporary_settings
 from tests import models
-from tests.helpers import START, assert_rows, bag, frame, stopped_before_commit, swipes
+from tests.helpers import START, assert_rows, bag, frame, plan_of, stopped_before_commit, swipes
 
 CASES = {
     "reciprocal": ("A>B B>A", ["AB"]),
@@ -163,3 +165,35 @@ def test_a_daily_run_replays_only_the_waits_whose_pair_has_a_like_that_day(spark
     matcher.catch_up(requests)
     assert replayed == [4, 4]
     assert_rows(matcher.summary(), [(days[0], 4, 0, 0, 4), (days[1], 0, 1, 0, 3)])
+
+
+def test_a_daily_run_scans_the_stored_waits_once(spark, tmp_path, monkeypatch):
+    requests = frame(spark, SWIPE_REQUEST, swipes("A>B C>D B>A@1"))
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        DailyMatcher(spark, str(tmp_path / "waits")).catch_up(requests)
+    assert "".join(plans).count("status=pending") == 1
+    assert {folder.name for folder in tmp_path.glob("waits/*/status=*")} == {"status=matched", "status=pending"}
+
+
+def test_the_summary_of_odd_requests_needs_only_the_last_state(spark, tmp_path):
+    rows = 2 * swipes("A>B C>C >A E!F@1 B>A@2 G>H@2 H>G@2 A>B@2 C>C@16")
+    rows += [{**rows[4], "request_id": 9 + n, name: None} for n, name in enumerate(("user_id", "target_id", "is_like"))]
+    matcher = DailyMatcher(spark, str(tmp_path / "waits"))
+    matcher.catch_up(frame(spark, SWIPE_REQUEST, []))
+    assert_rows(matcher.summary(), [])
+
+    matcher.catch_up(frame(spark, SWIPE_REQUEST, rows))
+    counts = {0: (3, 0, 0, 3), 1: (0, 0, 0, 3), 2: (4, 3, 0, 4), 16: (1, 0, 2, 3)}
+    expected = [((START + number * DAY).date(), *row) for number, row in counts.items()]
+    assert_rows(matcher.summary(), expected)
+    # The damage is made up for the test, so that reading an earlier state would fail.
+    for file in tmp_path.glob(f"waits/run_date={START.date()}/status=pending/*.parquet"):
+        file.write_bytes(b"damaged")
+    assert_rows(matcher.summary(), expected)
